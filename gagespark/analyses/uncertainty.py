@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.clipping import clip_repeatedly
 from gagespark.distributed.ordering import with_position
-from gagespark.distributed.staging import staged
+from gagespark.distributed.staging import over_all_cores, staged
 from gagespark.operators.repeatability import BY_PARAMETER, repeatability, unit_ranges
 from gagespark.operators.selection import retained_rows
 from gagespark.operators.validation import valid_measurements
@@ -89,7 +89,8 @@ def bootstrap_interval(
 
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
     intervals = (
-        blocks.mapInPandas(resample, "parameter_name string, resample int, part double")
+        over_all_cores(blocks, "parameter_name", "block")
+        .mapInPandas(resample, "parameter_name string, resample int, part double")
         .groupBy("parameter_name", "resample")
         .agg((F.sum("part") / d2).alias("estimate"))
         .groupBy("parameter_name")

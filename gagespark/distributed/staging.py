@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -42,6 +42,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return rows.join(lookup(rows.groupBy(*keys).agg(*aggregates)), list(keys))
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for work that is heavy for its bytes, which Spark would merge into a few tasks."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
+def per_group(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group small summaries by `keys` for a fit in NumPy, with the groups spread over all cores."""
+    return over_all_cores(rows, *keys).groupBy(*keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

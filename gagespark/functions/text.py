@@ -19,14 +19,18 @@ _WHITE_SPACE_SQL = "".join(f"\\u{code_point:04x}" for code_point in WHITE_SPACE)
 
 
 def trimmed(name: str) -> Column:
-    """The named column as text without white space at either end. Null becomes empty.
+    """The named column as text without white space at either end. Null becomes empty."""
+    return F.expr(trim_sql(f"CAST(`{name}` AS STRING)")).alias(name)
+
+
+def trim_sql(cell: str) -> str:
+    """The same as SQL text, for the SQL expression `cell`.
 
     Most cells begin and end with a visible ASCII character. Those skip `btrim`, which decodes the
     whole cell and would otherwise cost several times as much as the scan.
     """
-    cell = f"CAST(`{name}` AS STRING)"
-    is_tight = f"{cell} BETWEEN '!' AND '~' AND substr(binary({cell}), -1) BETWEEN X'21' AND X'7E'"
-    return F.expr(f"coalesce(if({is_tight}, {cell}, btrim({cell}, '{_WHITE_SPACE_SQL}')), '')").alias(name)
+    is_tight = f"{cell} >= '!' AND {cell} < '~' AND substr(binary({cell}), -1) BETWEEN binary('!') AND binary('~')"
+    return f"coalesce(if({is_tight}, {cell}, btrim({cell}, '{_WHITE_SPACE_SQL}')), '')"
 
 
 def is_pass(result: Column | str) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gagespark.distributed.ordering import top_rows
 from gagespark.distributed.staging import run_together, staged
 from gagespark.jobs.exports import quarantined
-from gagespark.operators.file_studies import bind_files, file_log, study_files
+from gagespark.operators.columns import FIELD_COLUMNS
+from gagespark.operators.file_studies import failed_files, study_files, with_read_verdict
 from gagespark.operators.validation import OK
 from gagespark.sources.exports import scan_files
 from gagespark.sources.store import Batch, Journal, KeyedTable, Store
@@ -22,7 +23,8 @@ QUARANTINED_FILES = Journal(
 )
 
 QUARANTINED_RECORDS = Journal(
-    "quarantined_records", "file_id bigint, record_no bigint, reason string, cells array<string>"
+    "quarantined_records",
+    "file_id bigint, record_no bigint, reason string, " + ", ".join(f"{name} string" for name in FIELD_COLUMNS),
 )
 
 TESTER_SUMMARIES = KeyedTable(
@@ -57,12 +59,11 @@ def load_tester_summaries(store: Store, export_files: DataFrame) -> None:
 def merge_measurements(store: Store, export_files: DataFrame) -> None:
     """Insert the files' records into `MERGED_MEASUREMENTS`, or update those of older exports."""
     with store.next_batch() as batch:
-        scanned = scan_files(_not_yet_loaded(batch, export_files))
-        verdicts = bind_files(scanned.files).fillna({"verdict": OK})
-        reason = F.coalesce(*[F.when(F.col(name) == "", f"empty_{name}") for name in ("serial", "test_id", "parameter_name")])
-        records = file_log(scanned).withColumn("reason", reason).withColumnRenamed("row_ord", "record_no")
-        keyed = records.where(F.isnull("reason")).join(scanned.files.select("file_id", "exported_at"), "file_id")
-        winners = _newer_than_stored(batch, MERGED_MEASUREMENTS, keyed, "record_no")
+        files, records = scan_files(_not_yet_loaded(batch, export_files), FIELD_COLUMNS)
+        verdicts = staged(with_read_verdict(files).fillna({"verdict": OK}))
+        empty = [F.when(F.col(name) == "", f"empty_{name}") for name in ("serial", "test_id", "parameter_name")]
+        records = records.join(failed_files(verdicts), "file_id", "left_anti").withColumn("reason", F.coalesce(*empty))
+        winners = _newer_than_stored(batch, MERGED_MEASUREMENTS, records.where(F.isnull("reason")), "record_no")
         run_together(
             store.spark,
             lambda: batch.upsert(MERGED_MEASUREMENTS, winners),

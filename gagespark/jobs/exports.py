@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gagespark.distributed.staging import run_together, staged
 from gagespark.jobs.distribution import write_chart_tables
 from gagespark.operators.charts import Charts
-from gagespark.operators.file_studies import bind_files, column_bindings, failed_files, study_files
+from gagespark.operators.file_studies import column_bindings, failed_files, study_files, with_read_verdict
 from gagespark.operators.repeatability import rank_parameters
 from gagespark.operators.validation import OK, parse_numbers
 from gagespark.settings import D2, MAX_RUNS
@@ -16,19 +16,20 @@ from gagespark.sources.logs import write_table
 
 def scan_exports(export_files: DataFrame, output: str) -> DataFrame:
     """Return the cells of the well-formed files, and put the malformed ones whole into `quarantine`."""
-    scanned = scan_files(export_files)
-    faults = scanned.files.where(F.isnotnull("fault")).select("file_id", F.col("fault").alias("detail"))
+    files, records = scan_files(export_files, ["cells"])
+    files = staged(files)
+    faults = files.where(F.isnotnull("fault")).select("file_id", F.col("fault").alias("detail"))
     write_table(export_files.join(faults, "file_id"), f"{output}/quarantine")
-    return file_cells(scanned)
+    return file_cells(files, records)
 
 
 def resolve_export_columns(export_files: DataFrame, output: str) -> DataFrame:
     """Return how each file's headers bind, and list those that lack a column in `unbound_files`."""
-    bound = bind_files(scan_files(export_files).files)
-    unbound = bound.where(F.isnull("fault") & F.isnotnull("header") & (F.col("missing") != ""))
+    files = staged(with_read_verdict(scan_files(export_files, []).files))
+    unbound = files.where(F.isnull("fault") & F.isnotnull("header") & (F.col("missing") != ""))
     report = unbound.select("file_id", "file_name", "missing", F.col("header").alias("available"))
     write_table(report, f"{output}/unbound_files")
-    return column_bindings(bound)
+    return column_bindings(files)
 
 
 def judge_exports(export_files: DataFrame, output: str, max_runs: int = MAX_RUNS) -> DataFrame:
@@ -44,11 +45,10 @@ def run_export_studies(export_files: DataFrame, output: str, max_runs: int = MAX
     Every table written has a `file_id` column: `summaries` and the chart tables of the files that
     pass, `filtered` for every readable file, and `quarantine` with the failed files whole.
     """
-    studies = study_files(export_files, max_runs, d2)
-    retained = staged(studies.retained)
-    filtered = retained.select("file_id", F.col("row_ord").alias("record_no"), "cells")
+    studies = study_files(export_files, max_runs, d2, with_cells=True)
+    filtered = studies.retained.select("file_id", F.col("row_ord").alias("record_no"), "cells")
     headers = studies.verdicts.where(F.isnotnull("n_retained")).select("file_id", F.lit(0), "header")
-    of_good_files = retained.join(studies.verdicts.where(F.col("verdict") == OK), "file_id", "left_semi")
+    of_good_files = studies.retained.join(studies.verdicts.where(F.col("verdict") == OK), "file_id", "left_semi")
     summaries, *_ = run_together(
         export_files.sparkSession,
         lambda: write_table(rank_parameters(studies.summaries, ["file_id"]), f"{output}/summaries"),

@@ -59,15 +59,19 @@ class Study:
 
     @cached_property
     def retained(self) -> DataFrame:
-        """The rows of each unit's latest passing runs, with their numbers, `status` and original cells."""
-        retained = selection.retained_rows(self.passing, self.settings.max_runs)
-        columns = [*validation.MEASUREMENT_COLUMNS, "result", "status", "source"]
-        return staged(validation.classify_rows(retained).select(*columns))
+        """The rows of each unit's latest passing runs, with their original cells."""
+        return staged(selection.retained_rows(self.passing, self.settings.max_runs).drop("tester_name", "loaded_at"))
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        """The retained rows with their numbers and `status`."""
+        classified = validation.classify_rows(self.retained).withColumn("source", validation.rejected_cells())
+        return staged(classified.drop("comparator", "value_raw", "lower_raw", "upper_raw"))
 
     @property
     def measurements(self) -> DataFrame:
         """The retained rows that are valid."""
-        return self.retained.where(F.col("status") == validation.OK)
+        return self.classified.where(F.col("status") == validation.OK)
 
     @cached_property
     def findings(self) -> DataFrame:
@@ -101,7 +105,7 @@ def run_study(
     forced, differing limits. The filtered rows and the reports are written even if a check fails.
     """
     study = Study(read_log(spark, source) if isinstance(source, str) else source, settings)
-    write_filtered(study.retained, output)
+    run_together(spark, lambda: write_filtered(study.retained, output), lambda: study.tester)
     write_reports(study, output)
     checks.enforce(study.findings)
     write_summary(study.summary, output)
@@ -127,15 +131,15 @@ def write_rejects(classified: DataFrame, output: str) -> DataFrame:
 
 def write_reports(study: Study, output: str) -> None:
     """Write the runs per unit, the skipped rows, the totals and the failed checks, and log the totals."""
-    retained, reports = study.retained, f"{output}/reports"
+    classified, reports = study.classified, f"{output}/reports"
     retention = selection.run_retention(study.passing, study.settings.max_runs)
     totals, *_ = run_together(
         study.spark,
-        lambda: write_table(validation.processing_totals(retained), f"{reports}/totals").first(),
+        lambda: write_table(validation.processing_totals(classified), f"{reports}/totals").first(),
         lambda: write_table(study.findings, f"{reports}/failed_checks"),
         lambda: write_table(retention, f"{reports}/run_retention"),
-        lambda: write_table(selection.serial_summary(retained), f"{reports}/serial_summary"),
-        lambda: write_rejects(retained, output),
+        lambda: write_table(selection.serial_summary(classified), f"{reports}/serial_summary"),
+        lambda: write_rejects(classified, output),
     )
     logger.info("%d rows retained, %d processed, %d skipped, %d units", *totals)
 
@@ -181,7 +185,7 @@ def _write_bundle(study: Study, output: str) -> DataFrame:
 def _write_charts(study: Study, folder: str) -> dict[str, DataFrame]:
     """The summary stands without charts, so their failure only warns and empties the earlier ones."""
     try:
-        charts = Charts(study.retained, bin_fraction=study.settings.bin_fraction)
+        charts = Charts(study.classified, bin_fraction=study.settings.bin_fraction)
         warn_of_inverted_limits(charts)
         return write_chart_tables(charts, folder)
     except Exception:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import staged, with_group_totals
+from gagespark.distributed.staging import per_group, staged, with_group_totals
 from gagespark.models.routes import route_stops, unit_routes
 
 # The largest system, in route stops, that one task solves. Larger ones are iterated by Spark.
@@ -30,7 +30,7 @@ def fit_tester_bias(readings: DataFrame, max_stops_per_task: int = MAX_STOPS_PER
         *_TESTER, "route", "n", (F.col("units") * F.col("n")).alias("weight"), _off_route_mean("mean_level").alias("gap")
     )
     shared = with_group_totals(shared, ["parameter_name"], (F.count("*") <= max_stops_per_task).alias("fits_in_task"))
-    biases = shared.where("fits_in_task").groupBy("parameter_name").applyInPandas(
+    biases = per_group(shared.where("fits_in_task"), "parameter_name").applyInPandas(
         _solve_in_task, "parameter_name string, tester_name string, bias double"
     )
     large = shared.where(~F.col("fits_in_task"))

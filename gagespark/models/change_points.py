@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup
+from gagespark.distributed.staging import lookup, per_group
 from gagespark.functions.clock import floor_time
 from gagespark.functions.numbers import has_tolerance, near_limits
 from gagespark.operators.database import has_start, has_tester, is_check_unit
@@ -50,7 +50,7 @@ def change_points(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
             F.percentile_approx("temperature", 0.5).alias("temperature"),
         )
     )
-    changes = hours.drop("hour").groupBy(*_SERIES).applyInPandas(_find_changes, _CHANGES)
+    changes = per_group(hours.drop("hour"), *_SERIES).applyInPandas(_find_changes, _CHANGES)
     return changes.withColumn("change_date", F.col("changed_at").cast("date"))
 
 

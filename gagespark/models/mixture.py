@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.staging import lookup, per_group, staged
 from gagespark.functions.numbers import within_limits
 from gagespark.operators.database import is_production_unit
 
@@ -49,12 +49,10 @@ def two_population_mixture(readings: DataFrame) -> DataFrame:
     )
     z, centre, scale, weight, sigma = map(F.col, ["z", "centre", "scale", "weight_low", "sigma"])
     standardised = values.join(lookup(scales), "parameter_name").withColumn("z", F.try_divide(F.col("value") - centre, scale))
-    fits = (
-        standardised.groupBy("parameter_name", F.floor(F.asinh(z) * _BINS_PER_DEVIATION).alias("bin"))
-        .agg(F.count("*").alias("n"), F.avg(z).alias("mean"), F.var_pop(z).alias("variance"))
-        .groupBy("parameter_name")
-        .applyInPandas(_fit, _FIT)
+    bins = standardised.groupBy("parameter_name", F.floor(F.asinh(z) * _BINS_PER_DEVIATION).alias("bin")).agg(
+        F.count("*").alias("n"), F.avg(z).alias("mean"), F.var_pop(z).alias("variance")
     )
+    fits = per_group(bins, "parameter_name").applyInPandas(_fit, _FIT)
 
     peaks = [F.log(share) - ((z - F.col(mean)) / sigma) ** 2 / 2 for share, mean in ((weight, "low"), (1 - weight, "high"))]
     log_density = F.greatest(*peaks) + F.log1p(F.exp(-F.abs(peaks[0] - peaks[1]))) - F.log(sigma)

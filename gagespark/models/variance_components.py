@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.staging import lookup, per_group, staged
 from gagespark.functions.numbers import has_tolerance, near_limits
 from gagespark.models.routes import route_stops, unit_routes
 from gagespark.operators.database import has_tester, is_production_unit
@@ -40,7 +40,8 @@ def variance_components(readings: DataFrame) -> DataFrame:
     units = staged(unit_routes(rows.join(lookup(centres), "parameter_name").withColumn("value", F.col("value") - F.col("centre"))))
     stops = staged(route_stops(units))
 
-    fits = stops.groupBy("parameter_name").cogroup(_level_products(units).groupBy("parameter_name")).applyInPandas(_fit, _FIT)
+    products = per_group(_level_products(units), "parameter_name")
+    fits = per_group(stops, "parameter_name").cogroup(products).applyInPandas(_fit, _FIT)
     designs = stops.groupBy("parameter_name").agg(
         F.sum(F.col("units") * F.col("n")).alias("n_readings"),
         F.sum(F.when(F.col("stop_no") == 0, F.col("units"))).alias("n_units"),

@@ -74,8 +74,17 @@ def bind_log(raw: DataFrame, required: Collection[str] | None = None) -> DataFra
         raise MissingColumnsError(["row_ord"], header)
 
     cells = [f"_{position}" for position in range(len(header))]
-    fields = [(F.lit("") if at is None else trimmed(cells[at])).alias(column) for column, at in positions.items()]
-    source = [F.col(cell).alias(name) for cell, name in zip(cells, header) if name != FILE_POSITION]
-    arrival = [F.col(cells[header.index("loaded_at")]).alias("loaded_at")] if "loaded_at" in header else []
-    row_ord = F.col(cells[header.index(order)]).cast("bigint").alias("row_ord")
-    return raw.toDF(*cells).select(row_ord, *fields, *arrival, F.struct(*source).alias("source"))
+    named = {name: cells[header.index(name)] for name in header}
+    # Removing nulls in a step of its own halves the code that Spark generates for trimming.
+    texts = [
+        f"'' AS {column}" if at is None else f"coalesce(CAST({cells[at]} AS STRING), '') AS {column}"
+        for column, at in positions.items()
+    ]
+    arrival = [f"{named['loaded_at']} AS loaded_at"] if "loaded_at" in header else []
+    source = F.struct(*[F.expr(cell).alias(name) for cell, name in zip(cells, header) if name != FILE_POSITION])
+    return (
+        raw.toDF(*cells)
+        .withColumn("source", source)
+        .selectExpr(f"CAST({named[order]} AS BIGINT) AS row_ord", *texts, *arrival, "source")
+        .withColumns({column: trimmed(column) for column in FIELD_COLUMNS})
+    )

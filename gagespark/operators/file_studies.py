@@ -2,18 +2,17 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.staging import staged
 from gagespark.functions.numbers import percent_of_tolerance
-from gagespark.functions.text import trimmed
-from gagespark.operators.columns import FIELD_COLUMNS, FIELDS, column_number
+from gagespark.operators.columns import FIELD_COLUMNS, FIELDS
 from gagespark.operators.repeatability import RESULT_COLUMNS, repeatability, unit_ranges
 from gagespark.operators.selection import passing_rows, retained_rows
 from gagespark.operators.validation import OK, classify_rows
 from gagespark.settings import D2, MAX_RUNS
-from gagespark.sources.exports import ScannedFiles, scan_files
+from gagespark.sources.exports import scan_files
 
 
 class FileStudies(NamedTuple):
@@ -28,60 +27,45 @@ class FileStudies(NamedTuple):
     summaries: DataFrame
 
 
-def bind_files(files: DataFrame) -> DataFrame:
-    """Add each field's `column_nos`, and the `verdict` and `detail` of a file that cannot be read."""
-    bound = files.withColumn("column_nos", F.array(*[column_number("header", field) for field in FIELDS]))
-    names = F.lit([field.logical_name for field in FIELDS])
-    missing = F.concat_ws(", ", F.zip_with(names, "column_nos", lambda name, number: F.when(number.isNull(), name)))
-    verdict = (
-        F.when(F.isnotnull("fault"), "malformed")
-        .when(F.col("n_records") == 0, "no_rows")
-        .when(F.col("missing") != "", "missing_column")
+def with_read_verdict(files: DataFrame) -> DataFrame:
+    """Add the `missing` columns, and the `verdict` and `detail` of each scanned file that cannot be read."""
+    unbound = F.zip_with(_logical_names(), "column_nos", lambda name, number: F.when(number.isNull(), name))
+    columns = F.format_string("missing columns: %s; available: %s", "missing", F.concat_ws(", ", "header"))
+    faults = _first_fault(
+        malformed=(F.isnotnull("fault"), F.col("fault")),
+        no_rows=(F.col("n_records") == 0, "no record follows a header"),
+        missing_column=(F.col("missing") != "", columns),
     )
-    unbound = F.format_string("missing columns: %s; available: %s", "missing", F.concat_ws(", ", "header"))
-    detail = (
-        F.when(F.isnotnull("fault"), F.col("fault"))
-        .when(F.col("n_records") == 0, "no record follows a header")
-        .when(F.col("missing") != "", unbound)
-    )
-    return bound.withColumn("missing", missing).withColumns({"verdict": verdict, "detail": detail})
+    return files.withColumn("missing", F.concat_ws(", ", unbound)).withColumns(faults)
 
 
-def column_bindings(bound: DataFrame) -> DataFrame:
+def column_bindings(files: DataFrame) -> DataFrame:
     """For each well-formed file with a header, the `header` and `column_no` of every logical column."""
-    names = F.lit([field.logical_name for field in FIELDS])
+    by_name = F.explode(F.map_from_arrays(_logical_names(), "column_nos")).alias("logical_name", "column_no")
     return (
-        bound.where(F.isnull("fault") & F.isnotnull("header"))
-        .select("file_id", "header", F.explode(F.map_from_arrays(names, "column_nos")).alias("logical_name", "column_no"))
+        files.where(F.isnull("fault") & F.isnotnull("header"))
+        .select("file_id", "header", by_name)
         .select("file_id", "logical_name", F.try_element_at("header", "column_no").alias("header"), "column_no")
     )
 
 
-def file_log(scanned: ScannedFiles) -> DataFrame:
-    """The records of the readable files as one log: `file_id`, `row_ord`, the trimmed fields and `cells`."""
-    readable = bind_files(scanned.files).where(F.isnull("verdict")).select("file_id", "column_nos")
-    picked = [f"element_at(cells, column_nos[{index}]) AS {column}" for index, column in enumerate(FIELD_COLUMNS)]
-    return (
-        scanned.records.join(lookup(readable), "file_id")
-        .selectExpr("file_id", "record_no AS row_ord", "cells", *picked)
-        .select("file_id", "row_ord", *map(trimmed, FIELD_COLUMNS), "cells")
-    )
-
-
-def study_files(export_files: DataFrame, max_runs: int = MAX_RUNS, d2: float = D2) -> FileStudies:
-    """Judge and summarise each file alone. No file can make the plan fail."""
-    scanned = scan_files(export_files)
-    log = file_log(scanned)
+def study_files(
+    export_files: DataFrame, max_runs: int = MAX_RUNS, d2: float = D2, with_cells: bool = False
+) -> FileStudies:
+    """Judge and summarise each file alone. With `with_cells`, retained rows also carry their untouched cells."""
+    files, records = scan_files(export_files, [*FIELD_COLUMNS, "cells"] if with_cells else FIELD_COLUMNS)
+    log = records.withColumnRenamed("record_no", "row_ord")
     retained = retained_rows(passing_rows(log), max_runs, ["file_id"])
     versions = staged(_limit_versions(retained, d2))
-    verdicts = staged(_verdicts(bind_files(scanned.files), log, versions))
+    verdicts = staged(_verdicts(with_read_verdict(files), log, versions))
     summaries = (
         versions.where(F.isnotnull("parameter_name"))
         .join(verdicts.where(F.col("verdict") == OK), "file_id", "left_semi")
         .withColumn("tolerance_pct", percent_of_tolerance("repeatability"))
         .select("file_id", *RESULT_COLUMNS)
     )
-    return FileStudies(verdicts, retained, summaries)
+    readable = verdicts.where(F.isnotnull("n_retained"))
+    return FileStudies(verdicts, retained.join(readable, "file_id", "left_semi"), summaries)
 
 
 def failed_files(verdicts: DataFrame) -> DataFrame:
@@ -97,7 +81,7 @@ def _limit_versions(retained: DataFrame, d2: float) -> DataFrame:
     return repeatability(unit_ranges(rows, keys), keys, d2)
 
 
-def _verdicts(bound: DataFrame, log: DataFrame, versions: DataFrame) -> DataFrame:
+def _verdicts(files: DataFrame, log: DataFrame, versions: DataFrame) -> DataFrame:
     name = F.col("parameter_name")
     counts = (
         versions.groupBy("file_id", "parameter_name")
@@ -114,31 +98,37 @@ def _verdicts(bound: DataFrame, log: DataFrame, versions: DataFrame) -> DataFram
         .groupBy("file_id")
         .agg(F.min_by("tester_name", "row_ord").alias("tester_name"))
     )
-
-    def outcome(verdict, detail):
-        return F.struct(F.lit(verdict).alias("verdict"), F.lit(detail).cast("string").alias("detail"))
-
-    readable = F.isnull("verdict")
-    judged = (
-        F.when(~readable, F.struct("verdict", "detail"))
-        .when(F.isnotnull("inconsistent"), outcome("inconsistent_limits", F.format_string("limits of %s differ", "inconsistent")))
-        .when(F.isnull("n_valid"), outcome("no_valid_rows", "no retained row is a complete two-sided measurement"))
-        .when(F.isnull("tester_name"), outcome("no_tester", "no record names a tester"))
-        .otherwise(outcome(OK, None))
+    faults = _first_fault(
+        inconsistent_limits=(F.isnotnull("inconsistent"), F.format_string("limits of %s differ", "inconsistent")),
+        no_valid_rows=(F.isnull("n_valid"), "no retained row is a complete two-sided measurement"),
+        no_tester=(F.isnull("tester_name"), "no record names a tester"),
     )
+    readable = F.isnull("verdict")
     return (
-        bound.join(counts, "file_id", "left")
+        files.join(counts, "file_id", "left")
         .join(testers, "file_id", "left")
         .select(
             "file_id",
             "file_name",
             "exported_at",
             "header",
-            judged["verdict"].alias("verdict"),
-            judged["detail"].alias("detail"),
+            F.coalesce("verdict", faults["verdict"], F.lit(OK)).alias("verdict"),
+            F.coalesce("detail", faults["detail"]).alias("detail"),
             F.when(F.isnull("fault"), F.col("n_records")).alias("n_records"),
             F.when(readable, F.zeroifnull("n_retained")).alias("n_retained"),
             F.when(readable, F.zeroifnull("n_valid")).alias("n_valid"),
-            "tester_name",
+            F.when(readable, F.col("tester_name")).alias("tester_name"),
         )
     )
+
+
+def _logical_names() -> Column:
+    return F.lit([field.logical_name for field in FIELDS])
+
+
+def _first_fault(**faults: tuple[Column, Column | str]) -> dict[str, Column]:
+    """The `verdict` and `detail` of the first fault whose condition holds; null if none does."""
+    return {
+        "verdict": F.coalesce(*[F.when(applies, verdict) for verdict, (applies, _) in faults.items()]),
+        "detail": F.coalesce(*[F.when(applies, detail) for applies, detail in faults.values()]),
+    }

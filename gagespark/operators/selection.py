@@ -21,7 +21,9 @@ def passing_rows(log: DataFrame) -> DataFrame:
 
 def distinct_runs(passing: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per unit and test id, with the greatest start text of its rows as `run_time`."""
-    return passing.groupBy(*scope, "serial", "test_id").agg(F.max("test_time").alias("run_time"))
+    # A maximum of text is found by sorting, which is fastest if the leading key differs in its first bytes.
+    runs = passing.groupBy("test_id", "serial", *scope).agg(F.max("test_time").alias("run_time"))
+    return runs.select(*scope, "serial", "test_id", "run_time")
 
 
 def latest_runs(runs: DataFrame, max_runs: int = MAX_RUNS, scope: Sequence[str] = ()) -> DataFrame:

@@ -50,8 +50,9 @@ def classify_rows(rows: DataFrame) -> DataFrame:
 
 def valid_measurements(rows: DataFrame) -> DataFrame:
     """The rows whose status is `ok`, typed. A value beyond its limits is still valid."""
-    two_sided = rows.where(F.col("comparator") == TWO_SIDED)
-    return where_parsed(classify_rows(two_sided), F.col("status") == OK).drop("status")
+    is_named = (F.col("parameter_name") != "") & (F.col("description") != "")
+    has_numbers = F.isnotnull("value") & F.isnotnull("lower_limit") & F.isnotnull("upper_limit")
+    return where_parsed(parse_numbers(rows.where(F.col("comparator") == TWO_SIDED)), is_named & has_numbers)
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -63,6 +64,11 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
+def rejected_cells() -> Column:
+    """A classified row's `source` if the reject report needs it, else null."""
+    return F.when(F.col("status") != OK, F.col("source")).alias("source")
+
+
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """The reject report: every row that is not `ok`, with its status and its original cells."""
     return classified.where(F.col("status") != OK).select("status", "source.*")

@@ -6,12 +6,12 @@ from gagespark.operators.columns import bind_log
 from gagespark.operators.database import readings
 from gagespark.operators.selection import passing_rows, retained_rows
 from gagespark.operators.validation import valid_measurements
-from gagespark.sources.tables import read_table
+from gagespark.sources.tables import read_table, spread_over_cores
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat log as stored."""
-    return read_table(spark, data_dir, "raw_measurements")
+    return spread_over_cores(read_table(spark, data_dir, "raw_measurements"))
 
 
 def read_passing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +41,5 @@ def read_database(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database's clean two-sided readings of passing runs."""
-    return readings(*read_database(spark, data_dir))
+    test_runs, test_outcomes = read_database(spark, data_dir)
+    return readings(test_runs, spread_over_cores(test_outcomes))

@@ -7,7 +7,7 @@ from gagespark.plans.inputs import read_raw
 from gagespark.sources.folders import new_folder
 from gagespark.sources.replay import split_into_loads
 from gagespark.sources.store import Store
-from gagespark.sources.tables import read_table
+from gagespark.sources.tables import read_table, spread_over_cores
 from gagespark.streaming import database, inbox, log
 from gagespark.streaming.runner import backfill
 
@@ -93,4 +93,4 @@ def stream_export_inbox(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return {name: spread_over_cores(read_table(spark, data_dir, name)) for name in names}

@@ -106,8 +106,8 @@ def classify_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     """Each retained row with the first check that it fails. Writes the reject report."""
     output = output or new_folder(spark, "classify_rows")
     columns = ["row_ord", "serial", "parameter_name", *NUMBERS, "status"]
-    rejected_cells = F.when(F.col("status") != validation.OK, F.col("source")).alias("source")
-    classified = staged(validation.classify_rows(read_retained(spark, data_dir)).select(*columns, rejected_cells))
+    classified = validation.classify_rows(read_retained(spark, data_dir))
+    classified = staged(classified.select(*columns, validation.rejected_cells()))
     job.write_rejects(classified, output)
     return classified.select(*columns)
 

@@ -4,12 +4,15 @@ Spark's CSV source wants one header for all files and forgives broken quoting. H
 one text value that regular expressions cut into records and cells, and a fault rejects the file.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import staged
+from gagespark.distributed.staging import over_all_cores, staged
+from gagespark.functions.text import trim_sql
+from gagespark.operators.columns import FIELD_COLUMNS, FIELDS, column_number
 
 # Records of one file that one task parses. A larger file is shared out.
 BLOCK_RECORDS = 1000
@@ -27,8 +30,9 @@ class ScannedFiles(NamedTuple):
     """The result of a scan.
 
     `files` has one row per file: `file_id`, `file_name`, `exported_at`, its `header` cells (null if it
-    is empty), `n_records` after the header, and the `fault` of its first malformed record, if any.
-    `records` has `file_id`, `record_no` from 1 and `cells`, for malformed files too.
+    is empty), the `column_nos` of the eleven fields, `n_records` after the header, and the `fault` of
+    its first malformed record, if any. `records` has `file_id`, `exported_at`, `record_no` from 1 and
+    the columns that were asked for. It includes the records of malformed files.
     """
 
     files: DataFrame
@@ -50,51 +54,59 @@ def as_export_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def scan_files(export_files: DataFrame, block_records: int = BLOCK_RECORDS) -> ScannedFiles:
-    """Parse and check every record of every file.
+def scan_files(export_files: DataFrame, keep: Sequence[str], block_records: int = BLOCK_RECORDS) -> ScannedFiles:
+    """Parse and check every record of every file, and `keep` its untouched `cells` or trimmed fields.
 
     Records end with LF or CRLF, and empty lines are skipped. A quoted cell may hold commas, line
     breaks and doubled quotes. Backslashes, lone CRs and byte-order marks are ordinary text.
     """
-    records = _split_records(export_files, block_records).withColumn("cells", _cells(F.col("record")))
+    fields = F.expr(f"transform(column_nos, number -> {trim_sql('get(cells, number - 1)')})")
     is_header = F.col("record_no") == 0
-    about_file = F.when(is_header, F.struct("file_name", "exported_at", "n_records")).alias("file")
-    records = staged(records.select("file_id", "record_no", "cells", _fault().alias("fault"), about_file))
-
-    first_faults = records.where(F.isnotnull("fault")).groupBy("file_id").agg(F.min_by("fault", "record_no").alias("fault"))
-    headers = records.where(is_header).select("file_id", "file.*", F.col("cells").alias("header"))
-    return ScannedFiles(
-        staged(headers.join(first_faults, "file_id", "left")),
-        records.where(~is_header).select("file_id", "record_no", "cells"),
+    about_file = F.struct("file_name", F.col("cells").alias("header"), "column_nos", "n_records")
+    rows = staged(
+        _split_records(export_files, block_records)
+        .withColumn("cells", _cells(F.col("record")))
+        .withColumns({"fields": fields, "fault": _fault(), "file": F.when(is_header, about_file)})
+        .withColumns({name: F.get("fields", index) for index, name in enumerate(FIELD_COLUMNS)})
+        .select("file_id", "exported_at", "record_no", "fault", "file", *keep)
     )
+    faults = rows.where(F.isnotnull("fault")).groupBy("file_id").agg(F.min_by("fault", "record_no").alias("fault"))
+    files = rows.where(is_header).select("file_id", "exported_at", "file.*").join(faults, "file_id", "left")
+    return ScannedFiles(files, rows.where(~is_header).drop("fault", "file"))
 
 
-def file_cells(scanned: ScannedFiles) -> DataFrame:
+def file_cells(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per cell of the well-formed files, with its column's header."""
-    headers = scanned.files.where(F.isnull("fault")).select("file_id", "header")
-    cells = scanned.records.join(headers, "file_id").select("*", F.posexplode("cells").alias("index", "cell"))
-    return cells.select(
-        "file_id", "record_no", (F.col("index") + 1).alias("column_no"), F.get("header", "index").alias("header"), "cell"
+    headers = files.where(F.isnull("fault")).select("file_id", "header")
+    return (
+        records.join(headers, "file_id")
+        .select("*", F.posexplode("cells").alias("index", "cell"))
+        .withColumns({"column_no": F.col("index") + 1, "header": F.get("header", "index")})
+        .select("file_id", "record_no", "column_no", "header", "cell")
     )
 
 
 def _split_records(export_files: DataFrame, block_records: int) -> DataFrame:
     """One row per `record`, the header being number 0. An empty file gives one null header."""
     text = F.replace(F.coalesce("content", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    files = export_files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0)).withColumns(
-        {"n_records": F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint"), "header": F.get("records", 0)}
-    )
-    blocks = files.withColumn("first", F.explode(F.sequence(F.lit(0), "n_records", F.lit(block_records)))).select(
-        "file_id",
-        "file_name",
-        "exported_at",
-        "n_records",
-        "first",
-        F.array_size(_cells(F.col("header"))).alias("width"),
-        F.slice("records", (F.col("first") + 1).cast("int"), block_records).alias("block"),
+    n_records = F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint")
+    blocks = (
+        export_files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .withColumns({"n_records": n_records, "header": _cells(F.get("records", 0))})
+        .withColumn("first", F.explode(F.sequence(F.lit(0), "n_records", F.lit(block_records))))
+        .select(
+            "file_id",
+            "file_name",
+            "exported_at",
+            "n_records",
+            "first",
+            F.array_size("header").alias("width"),
+            F.array(*[column_number("header", field) for field in FIELDS]).alias("column_nos"),
+            F.slice("records", (F.col("first") + 1).cast("int"), block_records).alias("block"),
+        )
     )
     return (
-        blocks.repartition("file_id", "first")
+        over_all_cores(blocks, "file_id", "first")
         .select("*", F.posexplode_outer("block").alias("offset", "record"))
         .withColumn("record_no", F.col("first") + F.zeroifnull("offset"))
     )

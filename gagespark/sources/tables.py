@@ -1,6 +1,7 @@
 """The plant's tables: their declared schemas and where they lie in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "raw_measurements": (
@@ -23,12 +24,26 @@ SCHEMAS = {
     "d2_lookup": "n_units int, n_trials int, d2 double",
 }
 
+_BLOCK_BITS = 11
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """Deal a freshly read table out, in blocks of its leading id, if its splits would leave most cores idle.
+
+    Test logs compress so well that a million rows can be a single split, which one core would then
+    trim and parse alone. A table of any real size is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * table.rdd.getNumPartitions() >= cores:
+        return table
+    return table.repartition(cores, F.shiftright(table.columns[0], _BLOCK_BITS))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table with the given schema and no rows."""
     return spark.createDataFrame([], schema).limit(0)

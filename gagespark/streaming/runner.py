@@ -1,6 +1,6 @@
 """Connecting streams to their sources and stores, and running them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def into_store(stream: DataFrame, store: Store, update: Callable[[Batch, DataFra
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/_checkpoint")
 
 
-def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
+def run_available(spark: SparkSession, writers: Iterable[DataStreamWriter]) -> None:
     """Start the writers, let them process all that has arrived, and stop them.
 
     No job here emits rows when its watermark moves, so the empty batch that would follow is left out.
@@ -66,7 +66,8 @@ def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
     spark.conf.set(_EMPTY_BATCHES, False)
     running = []
     try:
-        running.extend(writer.trigger(availableNow=True).start() for writer in writers)
+        for writer in writers:
+            running.append(writer.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
     finally:
@@ -90,4 +91,4 @@ def backfill(
     replay = Replay(tables, f"{output}/replay", arrival, n_loads)
     writers = job(*[read_inbox(replay.spark, replay.inbox(name), name) for name in tables])
     for _ in replay.deliveries():
-        run_available(replay.spark, *writers)
+        run_available(replay.spark, writers)
