@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import join_lookup
 from gagespark.distributed.ordering import with_neighbours, with_stretch_number
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.staging import staged
 from gagespark.functions.clock import loaded_late
 from gagespark.functions.numbers import has_tolerance, ordered_limits, percent_of_tolerance, within_limits
 from gagespark.functions.text import trimmed
@@ -144,7 +145,7 @@ def incomplete_runs(test_runs: DataFrame, test_outcomes: DataFrame, coverage_pct
         .where(100 * F.col("n_having") >= coverage_pct * F.col("n_runs"))
         .select("product_code", "parameter_name", (F.col("n_having") / F.col("n_runs")).alias("coverage"))
     )
-    lacking = runs.join(lookup(expected), "product_code").join(measured, ["test_id", "parameter_name"], "left_anti")
+    lacking = join_lookup(runs, expected, ["product_code"]).join(measured, ["test_id", "parameter_name"], "left_anti")
     return lacking.select("test_id", "parameter_name", "serial", "product_code", "coverage")
 
 
@@ -164,7 +165,7 @@ def integrity_findings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFr
     originals = test_outcomes.groupBy(*content).agg(F.min("outcome_id").alias("outcome_id"))
     offenders = {
         "runs_without_outcomes": run_ids.join(outcome_ids.select("test_id").distinct(), "test_id", "left_anti"),
-        "outcomes_without_run": outcome_ids.join(lookup(run_ids), "test_id", "left_anti"),
+        "outcomes_without_run": join_lookup(outcome_ids, run_ids, ["test_id"], "left_anti"),
         "repeated_outcomes": outcome_ids.join(originals, "outcome_id", "left_anti"),
     }
     findings = [ids.withColumns({"check_name": F.lit(name), "n_rows": F.lit(1)}) for name, ids in offenders.items()]

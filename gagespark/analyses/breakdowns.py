@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gagespark.analyses.designs import with_looked_up_d2
+from gagespark.distributed.joins import join_lookup, with_group_totals
 from gagespark.distributed.ordering import top_rows
-from gagespark.distributed.staging import lookup, staged, with_group_totals
+from gagespark.distributed.staging import staged
 from gagespark.functions.numbers import has_tolerance, ordered_limits, percent_of_tolerance, within_limits
 from gagespark.operators.repeatability import newest_limits, repeatability, tolerance_use, unit_ranges
 from gagespark.operators.selection import distinct_runs, latest_runs, retained_rows
@@ -76,7 +77,7 @@ def worst_units(measurements: DataFrame, n: int = 5, d2: float = D2) -> DataFram
     positive = ranges.where(F.col("value_range") > 0)
     worst = staged(top_rows(positive, ["parameter_name"], [F.desc("value_range"), "serial"], n, "unit_rank"))
     rest = (
-        ranges.join(lookup(worst), unit, "left_anti")
+        join_lookup(ranges, worst, unit, "left_anti")
         .groupBy("parameter_name")
         .agg(F.sum("value_range").alias("rest_sum"), F.count("*").alias("rest_units"))
     )
@@ -109,7 +110,7 @@ def guard_band_risk(measurements: DataFrame, d2: float = D2, sigmas: float = GUA
     value = F.col("value")
     at_risk = within_limits() & ((value < F.col("guarded_lower")) | (value > F.col("guarded_upper")))
     return (
-        rows.join(lookup(guards), keys)
+        join_lookup(rows, guards, keys)
         .groupBy(*guards.columns)
         .agg(
             F.count_if(at_risk).alias("n_at_risk"),

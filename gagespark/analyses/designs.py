@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import join_lookup, with_group_totals
 from gagespark.distributed.ordering import top_rows
-from gagespark.distributed.staging import with_group_totals
 from gagespark.functions.numbers import if_positive, spread
 from gagespark.operators.database import READING_ORDER, has_tester, listed_units
 from gagespark.operators.repeatability import unit_ranges
@@ -33,7 +33,7 @@ def with_looked_up_d2(results: DataFrame, d2_lookup: DataFrame, trials: str = "n
 def grr_with_d2_lookup(readings: DataFrame, study_units: DataFrame, d2_lookup: DataFrame) -> DataFrame:
     """Each study on the units with its most common number of repeated readings, with the matching `d2`."""
     listed = listed_units(study_units)
-    repeated = unit_ranges(readings.join(listed, "serial", "left_semi")).where(F.col("n") >= 2)
+    repeated = unit_ranges(_of_listed(readings, listed)).where(F.col("n") >= 2)
     designs = (
         repeated.join(listed, "serial")
         .groupBy(*STUDY, F.col("n").alias("n_trials"))
@@ -51,7 +51,7 @@ def grr_with_reproducibility(
     Reproducibility is the spread of the testers' means, less what their own noise explains of it.
     """
     listed = listed_units(study_units)
-    newest = top_rows(_on_testers(readings, listed), CELL, [F.desc(name) for name in READING_ORDER], trials)
+    newest = top_rows(_of_listed(readings.where(has_tester()), listed), CELL, [F.desc(name) for name in READING_ORDER], trials)
     testers = (
         _crossed_cells(newest, listed)
         .groupBy(*STUDY, "tester_name")
@@ -92,7 +92,7 @@ def anova_components(readings: DataFrame, study_units: DataFrame) -> DataFrame:
     listed = listed_units(study_units)
     n = F.col("n")
     testers = (
-        _crossed_cells(_on_testers(readings, listed), listed)
+        _crossed_cells(_of_listed(readings.where(has_tester()), listed), listed)
         .groupBy(*STUDY, "tester_name")
         .agg(
             F.count("*").alias("units"),
@@ -121,8 +121,8 @@ def anova_components(readings: DataFrame, study_units: DataFrame) -> DataFrame:
     return studies.where((F.col("n_testers") >= 2) & (F.col("n_units") >= 2))
 
 
-def _on_testers(readings: DataFrame, listed: DataFrame) -> DataFrame:
-    return readings.where(has_tester()).join(listed, "serial", "left_semi")
+def _of_listed(readings: DataFrame, listed: DataFrame) -> DataFrame:
+    return join_lookup(readings, listed.select("serial").distinct(), ["serial"], "left_semi")
 
 
 def _crossed_cells(readings: DataFrame, listed: DataFrame) -> DataFrame:

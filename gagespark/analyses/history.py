@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import join_lookup
 from gagespark.distributed.staging import staged
 from gagespark.functions.clock import month_of
 from gagespark.operators.repeatability import unit_ranges
@@ -26,14 +27,15 @@ def month_end_summaries(log: DataFrame, months: Sequence[date], settings: StudyS
     They are computed once per such era, summed per parameter, and only then spread over the months.
     """
     passing = passing_rows(log).withColumn("loaded_in", month_of("loaded_at"))
-    passing = passing.where(F.col("loaded_in") <= max(months, default=date.min))
+    passing = passing.where(F.col("loaded_in") <= max(months, default=None))
     era = ["since", "until"]
     known = F.col("loaded_in") <= F.col("since")
 
     loads = staged(distinct_runs(passing, ["loaded_in"]).withColumnRenamed("run_time", "test_time"))
     changes = loads.select("serial", F.col("loaded_in").alias("since")).distinct()
-    eras = staged(changes.withColumn("until", F.lead("since").over(Window.partitionBy("serial").orderBy("since"))))
-    kept = latest_runs(distinct_runs(loads.join(eras, "serial").where(known), era), settings.max_runs, era)
+    eras = changes.withColumn("until", F.lead("since").over(Window.partitionBy("serial").orderBy("since")))
+    runs = distinct_runs(join_lookup(loads, eras, ["serial"]).where(known), era)
+    kept = latest_runs(runs, settings.max_runs, era)
 
     measurements = valid_measurements(passing.join(kept, ["serial", "test_id"]).where(known))
     totals = (

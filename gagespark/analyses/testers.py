@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gagespark.distributed.components import smallest_reachable
+from gagespark.distributed.joins import join_lookup, with_group_totals
 from gagespark.distributed.ordering import top_rows, with_neighbours, with_position
 from gagespark.distributed.pairs import pair_moments
-from gagespark.distributed.staging import lookup, staged, with_group_totals
+from gagespark.distributed.staging import staged
 from gagespark.functions.clock import month_of
 from gagespark.functions.numbers import spread
 from gagespark.operators.database import (
@@ -85,17 +86,16 @@ def pair_bias(readings: DataFrame) -> DataFrame:
     )
 
 
-def noise_correlation(readings: DataFrame, min_runs: int = MIN_COMMON_RUNS) -> DataFrame:
+def noise_correlation(levels: DataFrame, min_runs: int = MIN_COMMON_RUNS) -> DataFrame:
     """How the repeat noise of two parameters moves together, which points to a shared instrument.
 
-    A run's noise is its greatest reading minus the mean of those of the same unit on the same tester.
+    A run's noise is its level minus the mean of those of the same unit on the same tester.
     """
     cell = ["parameter_name", "serial", "tester_name"]
-    levels = readings.groupBy(*cell, "test_id").agg(F.max("value").alias("level"))
-    residuals = (
-        with_group_totals(levels, cell, F.when(spread("level") > 0, F.avg("level")).alias("cell_mean"))
-        .where(F.isnotnull("cell_mean"))
-        .select(F.lit(""), "test_id", "parameter_name", F.col("level") - F.col("cell_mean"))
+    levels = staged(levels.select(*cell, "test_id", "level"))
+    cells = levels.groupBy(*cell).agg(F.avg("level").alias("mean"), spread("level").alias("range"))
+    residuals = levels.join(staged(cells.where(F.col("range") > 0)), cell).select(
+        F.lit(""), "test_id", "parameter_name", F.col("level") - F.col("mean")
     )
     return pair_moments(residuals.toDF("scope", "group", "item", "value"), min_runs).select(
         F.col("item_a").alias("parameter_a"),
@@ -131,6 +131,7 @@ def _direct_links(visits: DataFrame) -> DataFrame:
         F.floor(number / _WORD_BITS).alias("word"),
         F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % _WORD_BITS).cast("int")).alias("bit"),
     )
-    unit_sets = visits.join(lookup(testers), "tester_name").groupBy("serial", "word").agg(F.bit_or("bit").alias("bits"))
+    numbered = join_lookup(visits, testers, ["tester_name"])
+    unit_sets = numbered.groupBy("serial", "word").agg(F.bit_or("bit").alias("bits"))
     partners = visits.join(unit_sets, "serial").groupBy("tester_name", "word").agg(F.bit_or("bits").alias("bits"))
     return partners.groupBy("tester_name").agg((F.sum(F.bit_count("bits")) - 1).alias("n_linked"))

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.staging import staged
 
 # Takes the mean and the sample standard deviation, and gives the least and greatest value that stay.
 Rule = Callable[[float, float], tuple[float, float]]
@@ -41,7 +42,7 @@ def clip_repeatedly(values: DataFrame, key: str, value: str, rule: Rule, buckets
 
     share_of_range = F.try_divide(F.col("value") - F.col("least"), F.col("greatest") - F.col("least"))
     while not (unsettled := state.where(~F.col("settled"))).isEmpty():
-        remaining = values.join(lookup(unsettled), "key").where(F.col("value").between(F.col("least"), F.col("greatest")))
+        remaining = join_lookup(values, unsettled, ["key"]).where("value BETWEEN least AND greatest")
         advanced = _advance(remaining, rule, F.floor(share_of_range * buckets))
         state = staged(state.where("settled").union(advanced))
     return state.select(F.col("key").alias(key), "n_values", "n_kept", "rounds", "mean", "std_dev")

@@ -10,12 +10,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.staging import staged
 
 Order = Sequence[Column | str]
 
 # Rows of one group that `with_neighbours` hands to one task.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2048
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -29,7 +30,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
     sizes = chunks.groupBy(*group, "_chunk").agg(F.count("*").alias("_rows"), F.min("_seq").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_chunk")) - F.col("_rows")
     shifts = sizes.select(*keys, "_chunk", (rows_before - F.col("_first")).alias("_shift"))
-    return chunks.join(lookup(shifts), [*keys, "_chunk"]).select(
+    return join_lookup(chunks, shifts, [*keys, "_chunk"]).select(
         *rows.columns, (F.col("_seq") + F.col("_shift")).alias(name)
     )
 
@@ -102,7 +103,8 @@ def with_stretch_number(
     across = Window.partitionBy(*keys).orderBy("_chunk")
     continued = F.count_if(F.col("_first").eqNullSafe(F.lag("_last").over(across))).over(across)
     shift = F.sum("_stretches").over(across) - F.col("_stretches") - continued
-    return local.join(lookup(chunks.select(*keys, "_chunk", shift.alias("_shift"))), [*keys, "_chunk"]).select(
+    shifts = chunks.select(*keys, "_chunk", shift.alias("_shift"))
+    return join_lookup(local, shifts, [*keys, "_chunk"]).select(
         *rows.columns, (F.col("_local") + F.col("_shift")).alias(name)
     )
 

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import Lookup
 from gagespark.distributed.ordering import top_rows
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.staging import staged
 
 # Groups of up to this many items are cheap enough to fold.
 NARROW_GROUP = 256
@@ -43,9 +44,9 @@ def pair_moments(levels: DataFrame, min_common: int, narrow_group: int = NARROW_
     if widest.isEmpty():
         parts = _fold(levels)
     else:
-        widest = lookup(widest)
-        parts = staged(_fold(levels.join(widest, ["scope", "group"], "left_anti")))
-        of_widest = levels.join(widest, ["scope", "group"], "left_semi")
+        set_aside = Lookup(widest, ["scope", "group"])
+        parts = staged(_fold(set_aside.join(levels, "left_anti")))
+        of_widest = set_aside.join(levels, "left_semi")
         parts = parts.unionByName(_look_up(parts.select(*_PAIR).distinct(), of_widest))
     return _merge(parts).where(F.col("n") >= min_common)
 

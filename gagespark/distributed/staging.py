@@ -1,19 +1,14 @@
-"""Computing a result once, joining it back, and running independent jobs side by side."""
+"""Computing a result once, spreading heavy work, and running independent jobs side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from gagespark.sources.folders import shared_folder
 
-# The most that `lookup` will broadcast.
-BROADCAST_BYTES = 32 * 2**20
-
-_ROW_OVERHEAD_BYTES = 32
+MAX_CONCURRENT_JOBS = 8
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -22,31 +17,14 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Stage the smaller side of a join, and mark it for broadcast if its measured size allows.
-
-    A larger table is shuffled. Being staged, it gets a shuffle of its own, which adaptive execution
-    needs in order to split the hot keys of the other side.
-    """
-    rows = staged(rows)
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return rows
-    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    size = rows.select(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group, like a window would, but without gathering a group in a task."""
-    rows = staged(rows)
-    return rows.join(lookup(rows.groupBy(*keys).agg(*aggregates)), list(keys))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle should have to occupy the cluster."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` for work that is heavy for its bytes, which Spark would merge into a few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def per_group(rows: DataFrame, *keys: str) -> GroupedData:
@@ -56,14 +34,6 @@ def per_group(rows: DataFrame, *keys: str) -> GroupedData:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
-
-
-def _field_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return 16 + 4 * F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("long")
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return 16 + F.zeroifnull(F.octet_length(field.name)).cast("long")
-    return 8

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 
 class StudyError(ValueError):
-    """The input cannot give a trustworthy study."""
+    """The input or the settings cannot give a trustworthy study."""
 
 
 class MissingColumnsError(StudyError):

@@ -60,7 +60,8 @@ class Study:
     @cached_property
     def retained(self) -> DataFrame:
         """The rows of each unit's latest passing runs, with their original cells."""
-        return staged(selection.retained_rows(self.passing, self.settings.max_runs).drop("tester_name", "loaded_at"))
+        retained = selection.retained_rows(self.passing, self.settings.max_runs)
+        return staged(retained.drop("result", "tester_name", "loaded_at"))
 
     @cached_property
     def classified(self) -> DataFrame:

@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.staging import staged
 from gagespark.functions.numbers import spread
 from gagespark.operators.database import is_production_unit
 from gagespark.sources.logs import write_table
@@ -19,62 +20,76 @@ from gagespark.sources.logs import write_table
 # Added to the diagonal of the covariance, so that perfectly correlated features can be inverted.
 RIDGE = 0.01
 
-_RUN = ["test_id", "serial", "product_code"]
+_PRODUCT = ["product_code"]
+_RUN = ["test_id", "serial", *_PRODUCT]
 
 
-def score_anomalies(readings: DataFrame, output: str) -> DataFrame:
-    """Fit each product's model, save it as `product_models` below `output`, and score the runs with it."""
-    levels = staged(run_levels(readings))
-    return score_runs(levels, write_table(fit_product_models(levels), f"{output}/product_models"))
+def score_anomalies(levels: DataFrame, output: str) -> DataFrame:
+    """Fit each product's model to run levels, save it as `product_models` below `output`, and score the runs."""
+    of_products = levels.where(is_production_unit() & (F.col("product_code") != ""))
+    levels = staged(of_products.select(*_RUN, "parameter_name", "level"))
+    features = staged(_features(levels))
+    vectors = staged(_vectors(levels, features))
+    models = write_table(features.join(_precisions(vectors), _PRODUCT), f"{output}/product_models")
+    return _scores(vectors, models)
 
 
-def run_levels(readings: DataFrame) -> DataFrame:
-    """The `level` of each parameter in each production run of a known product: its greatest reading."""
-    of_products = readings.where(is_production_unit() & (F.col("product_code") != ""))
-    return of_products.groupBy(*_RUN, "parameter_name").agg(F.max("value").alias("level"))
+def score_runs(levels: DataFrame, models: DataFrame) -> DataFrame:
+    """Score later runs with saved models: the squared distance per feature, about 1 for an ordinary run."""
+    return _scores(_vectors(levels, models), models)
+
+
+def _features(levels: DataFrame) -> DataFrame:
+    """Per product, the parameters that vary and occur in half of its runs, with their mean and deviation."""
+    runs = levels.groupBy(*_PRODUCT).agg(F.count_distinct("test_id").alias("n_runs"))
+    parameters = levels.groupBy(*_PRODUCT, "parameter_name").agg(
+        F.count("*").alias("n"),
+        F.avg("level").alias("mean"),
+        F.stddev_pop("level").alias("std_dev"),
+        spread("level").alias("range"),
+    )
+    return (
+        parameters.where(F.col("range") > 0)
+        .join(runs, _PRODUCT)
+        .where(2 * F.col("n") >= F.col("n_runs"))
+        .groupBy(*_PRODUCT)
+        .agg(F.sort_array(F.collect_list(F.struct("parameter_name", "mean", "std_dev"))).alias("features"))
+    )
 
 
-def fit_product_models(levels: DataFrame) -> DataFrame:
-    """One row per product: its `features` with their mean and deviation, and their `precision` matrix."""
-    runs = levels.groupBy("product_code").agg(F.count_distinct("test_id").alias("n_runs"))
-    features = staged(
-        levels.groupBy("product_code", "parameter_name")
-        .agg(F.count("*").alias("n"), F.avg("level").alias("mean"), F.stddev_pop("level").alias("std_dev"), spread("level").alias("range"))
-        .join(runs, "product_code")
-        .where((2 * F.col("n") >= F.col("n_runs")) & (F.col("range") > 0))
-        .groupBy("product_code")
-        .agg(F.sort_array(F.collect_list(F.struct("parameter_name", "mean", "std_dev"))).alias("features"))
+def _vectors(levels: DataFrame, models: DataFrame) -> DataFrame:
+    """One row per run of a modelled product, with `z`: its standardised features, 0 where one is missing."""
+    features = models.select(*_PRODUCT, F.posexplode("features").alias("index", "feature"))
+    standardised = F.try_divide(F.col("level") - F.col("mean"), F.col("std_dev"))
+    entries = F.collect_list(F.when(F.isnotnull("index"), F.struct("index", standardised)))
+    runs = (
+        join_lookup(levels, features.select(*_PRODUCT, "index", "feature.*"), [*_PRODUCT, "parameter_name"], "left")
+        .groupBy(*_RUN)
+        .agg(F.map_from_entries(entries).alias("present"))
     )
-    precisions = (
-        _vectors(levels, features)
-        .select("product_code", "z")
+    z = F.transform(F.sequence(F.lit(0), "last"), lambda index: F.zeroifnull(F.try_element_at("present", index)))
+    sizes = models.select(*_PRODUCT, (F.size("features") - 1).alias("last"))
+    return join_lookup(runs, sizes, _PRODUCT).select(*_RUN, z.alias("z"))
+
+
+def _precisions(vectors: DataFrame) -> DataFrame:
+    """Per product, the inverse of its vectors' covariance."""
+    return (
+        vectors.select(*_PRODUCT, "z")
         .mapInPandas(_sum_products, "product_code string, entry int, total double, n_runs bigint")
-        .groupBy("product_code", "entry")
+        .groupBy(*_PRODUCT, "entry")
         .agg((F.sum("total") / F.sum("n_runs")).alias("covariance"))
-        .groupBy("product_code")
+        .groupBy(*_PRODUCT)
         .applyInPandas(_invert, "product_code string, precision array<array<double>>")
     )
-    return features.join(precisions, "product_code")
-
-
-def score_runs(levels: DataFrame, models: DataFrame) -> DataFrame:
-    """Each run's squared distance from its product's mean, per feature. Ordinary runs score about 1."""
-    n_features = F.size("z")
-    distance = _dot(F.col("z"), F.transform("precision", lambda row: _dot(row, F.col("z"))))
-    return _vectors(levels, models).select(*_RUN, n_features.alias("n_features"), (distance / n_features).alias("score"))
 
 
-def _vectors(levels: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per run, with its product's model and `z`: the standardised features, 0 where missing."""
-    features = models.select("product_code", F.inline("features"))
-    standardised = F.try_divide(F.col("level") - F.col("mean"), F.col("std_dev"))
-    runs = (
-        levels.join(lookup(features), ["product_code", "parameter_name"], "left")
-        .groupBy(*_RUN)
-        .agg(F.map_from_entries(F.collect_list(F.when(F.isnotnull("mean"), F.struct("parameter_name", standardised)))).alias("by_name"))
+def _scores(vectors: DataFrame, models: DataFrame) -> DataFrame:
+    z, n_features = F.col("z"), F.size("z")
+    distance = _dot(z, F.transform("precision", lambda row: _dot(row, z)))
+    return join_lookup(vectors, models.select(*_PRODUCT, "precision"), _PRODUCT).select(
+        *_RUN, n_features.alias("n_features"), (distance / n_features).alias("score")
     )
-    z = F.transform("features.parameter_name", lambda name: F.zeroifnull(F.try_element_at("by_name", name)))
-    return runs.join(lookup(models), "product_code").withColumn("z", z)
 
 
 def _dot(left: Column, right: Column) -> Column:

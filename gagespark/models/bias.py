@@ -11,8 +11,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import per_group, staged, with_group_totals
+from gagespark.distributed.joins import with_group_totals
+from gagespark.distributed.staging import per_group, staged
 from gagespark.models.routes import route_stops, unit_routes
+from gagespark.operators.database import has_tester, is_production_unit
 
 # The largest system, in route stops, that one task solves. Larger ones are iterated by Spark.
 MAX_STOPS_PER_TASK = 2_000_000
@@ -25,7 +27,8 @@ _TESTER = ["parameter_name", "tester_name"]
 
 def fit_tester_bias(readings: DataFrame, max_stops_per_task: int = MAX_STOPS_PER_TASK) -> DataFrame:
     """Per parameter and tester: `n_readings`, the `n_shared` units also read elsewhere, and the `bias`."""
-    stops = staged(route_stops(unit_routes(readings)))
+    units = unit_routes(readings.where(is_production_unit() & has_tester()), ["parameter_name"])
+    stops = staged(route_stops(units, ["parameter_name"]))
     shared = stops.where("shared").select(
         *_TESTER, "route", "n", (F.col("units") * F.col("n")).alias("weight"), _off_route_mean("mean_level").alias("gap")
     )

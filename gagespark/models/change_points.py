@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, per_group
+from gagespark.distributed.staging import per_group
 from gagespark.functions.clock import floor_time
 from gagespark.functions.numbers import has_tolerance, near_limits
 from gagespark.operators.database import has_start, has_tester, is_check_unit
@@ -23,8 +23,8 @@ MIN_SEGMENT = 8
 # Twice the log-likelihood ratio that a change needs, beyond an allowance for the length of the series.
 EVIDENCE = 14.0
 
-# Local standard deviations from the running median at which a lone reading is clipped.
-SPIKE_SIGMAS = 3.5
+# Local standard deviations from the running median beyond which a lone reading is a spike.
+SPIKE_SIGMAS = 5
 
 _SERIES = ["tester_name", "parameter_name", "description"]
 
@@ -34,15 +34,14 @@ _CHANGES = (
 )
 
 
-def change_points(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """One row per change, dated by the first reading after it.
+def change_points(readings: DataFrame) -> DataFrame:
+    """One row per change in readings that carry a `temperature`, dated by the first reading after it.
 
     For `kind` `offset`, `before` and `after` are the check unit's level on either side. For `noise`
     they are its standard deviation. A name with several descriptions is several series.
     """
     hours = (
         readings.where(is_check_unit() & has_tester() & has_start() & has_tolerance() & near_limits())
-        .join(lookup(temperatures), "test_id", "left")
         .groupBy(*_SERIES, floor_time("test_start_time", timedelta(hours=1)).alias("hour"))
         .agg(
             F.min("test_start_time").alias("start"),
@@ -82,10 +81,10 @@ def _find_changes(series: pd.DataFrame) -> pd.DataFrame:
 
 
 def _without_spikes(level: pd.Series, resolution: float) -> np.ndarray:
-    """Pull lone wild readings in to the running median, which a lasting step takes with it."""
+    """Replace lone wild readings by the running median, which a lasting step takes with it."""
     typical = level.rolling(5, center=True, min_periods=1).median()
     noise = level.diff().abs().rolling(4 * MIN_SEGMENT, center=True, min_periods=1).median().clip(lower=resolution)
-    return level.clip(typical - SPIKE_SIGMAS * noise, typical + SPIKE_SIGMAS * noise).to_numpy()
+    return level.mask((level - typical).abs() > SPIKE_SIGMAS * noise, typical).to_numpy()
 
 
 def _offset_steps(level: np.ndarray, causes: np.ndarray, floor: float, needed: float):

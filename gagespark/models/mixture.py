@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, per_group, staged
+from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.staging import per_group, staged
 from gagespark.functions.numbers import within_limits
 from gagespark.operators.database import is_production_unit
 
@@ -48,7 +49,8 @@ def two_population_mixture(readings: DataFrame) -> DataFrame:
         .where((F.col("n_readings") >= MIN_READINGS) & (F.col("n_distinct") >= MIN_DISTINCT_VALUES))
     )
     z, centre, scale, weight, sigma = map(F.col, ["z", "centre", "scale", "weight_low", "sigma"])
-    standardised = values.join(lookup(scales), "parameter_name").withColumn("z", F.try_divide(F.col("value") - centre, scale))
+    scaled = join_lookup(values, scales, ["parameter_name"])
+    standardised = scaled.withColumn("z", F.try_divide(F.col("value") - centre, scale))
     bins = standardised.groupBy("parameter_name", F.floor(F.asinh(z) * _BINS_PER_DEVIATION).alias("bin")).agg(
         F.count("*").alias("n"), F.avg(z).alias("mean"), F.var_pop(z).alias("variance")
     )
@@ -57,7 +59,7 @@ def two_population_mixture(readings: DataFrame) -> DataFrame:
     peaks = [F.log(share) - ((z - F.col(mean)) / sigma) ** 2 / 2 for share, mean in ((weight, "low"), (1 - weight, "high"))]
     log_density = F.greatest(*peaks) + F.log1p(F.exp(-F.abs(peaks[0] - peaks[1]))) - F.log(sigma)
     return (
-        standardised.join(lookup(fits), "parameter_name")
+        join_lookup(standardised, fits, ["parameter_name"])
         .groupBy(
             "parameter_name",
             "n_readings",

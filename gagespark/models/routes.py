@@ -5,34 +5,33 @@ same route enter a linear model in the same way, so their sums are all that a fi
 of routes depends on the plant's testers and retest habits, and hardly on the number of units.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.operators.database import has_tester, is_production_unit
-
 
-def unit_routes(readings: DataFrame) -> DataFrame:
-    """One row per parameter and production unit, with its `route` and its `stops`.
+def unit_routes(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group of `keys` and unit, with its `stops` and a hash of its `route`.
 
     A stop has its tester, the number `n` of readings, their mean `level` and their `squares` around it.
     """
     squares = (F.var_pop("value") * F.count("*")).alias("squares")
     units = (
-        readings.where(is_production_unit() & has_tester())
-        .groupBy("parameter_name", "serial", "tester_name")
+        readings.groupBy("serial", *keys, "tester_name")
         .agg(F.count("*").alias("n"), F.avg("value").alias("level"), squares)
-        .groupBy("parameter_name", "serial")
+        .groupBy("serial", *keys)
         .agg(F.sort_array(F.collect_list(F.struct("tester_name", "n", "level", "squares"))).alias("stops"))
     )
-    return units.select("parameter_name", F.to_json(F.struct("stops.tester_name", "stops.n")).alias("route"), "stops")
+    return units.select(*keys, F.xxhash64("stops.tester_name", "stops.n").alias("route"), "stops")
 
 
-def route_stops(units: DataFrame) -> DataFrame:
+def route_stops(units: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per stop of a route: its `units`, the mean and variance of their levels, and their `repeat_squares`."""
     shared = (F.size("stops") > 1).alias("shared")
     return (
-        units.select("parameter_name", "route", shared, F.posexplode("stops").alias("stop_no", "stop"))
-        .groupBy("parameter_name", "route", "shared", "stop_no", "stop.tester_name", "stop.n")
+        units.select(*keys, "route", shared, F.posexplode("stops").alias("stop_no", "stop"))
+        .groupBy(*keys, "route", "shared", "stop_no", "stop.tester_name", "stop.n")
         .agg(
             F.count("*").alias("units"),
             F.avg("stop.level").alias("mean_level"),

@@ -52,9 +52,11 @@ def cluster_shapes(readings: DataFrame, output: str, n_clusters: int = CLUSTERS)
 
 
 def _with_cluster(shapes: DataFrame, n_clusters: int) -> DataFrame:
-    if shapes.isEmpty():
-        return shapes.withColumn("cluster", F.lit(0))
+    """Spark's k-means fails unless its seeding meets `k` distinct points, so it gets a step for each."""
+    k = min(n_clusters, shapes.select("shape").distinct().count())
+    if k < 2:
+        return staged(shapes.withColumn("cluster", F.lit(0)))
     vectors = shapes.withColumn("features", array_to_vector("shape"))
-    starts = [KMeans(k=n_clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(STARTS)]
+    starts = [KMeans(k=k, initSteps=k, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(STARTS)]
     models = run_together(shapes.sparkSession, *[partial(start.fit, vectors) for start in starts])
     return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(vectors)

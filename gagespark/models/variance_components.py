@@ -10,45 +10,89 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import lookup, per_group, staged
+from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.ordering import with_position
+from gagespark.distributed.staging import per_group, staged
 from gagespark.functions.numbers import has_tolerance, near_limits
 from gagespark.models.routes import route_stops, unit_routes
 from gagespark.operators.database import has_tester, is_production_unit
 
 EFFECTS = ("unit", "tester", "interaction")
 
-_FIT = "parameter_name string, var_unit double, var_tester double, var_interaction double, var_repeat double, converged boolean"
+# The most testers that one fit takes. A larger fleet is cut into blocks of neighbouring names.
+MAX_TESTERS_PER_FIT = 256
+
+_BLOCK = ["parameter_name", "block"]
+
+_FIT = (
+    "parameter_name string, block bigint, n_readings bigint, n_units bigint, n_testers bigint, "
+    "var_unit double, var_tester double, var_interaction double, var_repeat double, mean double, converged boolean"
+)
 
 # Bounds on the logarithm of an effect's variance over the repeat variance. The lower one stands for 0.
 _LOG_RATIO_BOUNDS = (-14.0, 20.0)
 
 
-def variance_components(readings: DataFrame) -> DataFrame:
+def variance_components(readings: DataFrame, max_testers: int = MAX_TESTERS_PER_FIT) -> DataFrame:
     """Per parameter, the size of its design and the variance of each effect.
 
     Check units are not one physical unit, and a value more than a whole tolerance beyond its limits
     is a bad contact, so neither counts. A component is null if the design cannot tell it from another
     one, which then includes it. All are null if no unit was read twice with different values on one
     tester. `grr_pct` is the gauge's share of the total standard deviation.
+
+    With more than `max_testers` testers, each block of them is fitted on all its readings and the
+    estimates are pooled; a unit then counts once in every block that read it.
     """
     usable = is_production_unit() & has_tester() & (near_limits() | ~has_tolerance())
     rows = staged(readings.where(usable).select("parameter_name", "serial", "tester_name", "value"))
-    centres = rows.groupBy("parameter_name").agg(F.avg("value").alias("centre"))
-    units = staged(unit_routes(rows.join(lookup(centres), "parameter_name").withColumn("value", F.col("value") - F.col("centre"))))
-    stops = staged(route_stops(units))
-
-    products = per_group(_level_products(units), "parameter_name")
-    fits = per_group(stops, "parameter_name").cogroup(products).applyInPandas(_fit, _FIT)
-    designs = stops.groupBy("parameter_name").agg(
-        F.sum(F.col("units") * F.col("n")).alias("n_readings"),
-        F.sum(F.when(F.col("stop_no") == 0, F.col("units"))).alias("n_units"),
-        F.count_distinct("tester_name").alias("n_testers"),
-    )
+    units = staged(unit_routes(_centred_in_blocks(rows, max_testers), _BLOCK))
+    stops = per_group(route_stops(units, _BLOCK), *_BLOCK)
+    # Spark loses the columns of a cogroup's second side unless its keys are distinct attributes.
+    products = per_group(_level_products(units.toDF(*units.columns)), *_BLOCK)
+
+    def pooled(name: str, size: str) -> Column:
+        weight = F.when(F.isnotnull(name), F.col(size))
+        return F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name)
+
     gauge = F.col("var_repeat") + F.zeroifnull("var_tester") + F.zeroifnull("var_interaction")
-    return designs.join(fits, "parameter_name").withColumn("grr_pct", 100 * F.sqrt(F.try_divide(gauge, gauge + F.col("var_unit"))))
+    return (
+        stops.cogroup(products)
+        .applyInPandas(_fit, _FIT)
+        .groupBy("parameter_name")
+        .agg(
+            *[F.sum(size).alias(size) for size in ("n_readings", "n_units", "n_testers")],
+            pooled("var_unit", "n_units"),
+            _pooled_tester_variance().alias("var_tester"),
+            pooled("var_interaction", "n_units"),
+            pooled("var_repeat", "n_readings"),
+            F.bool_and("converged").alias("converged"),
+        )
+        .withColumn("grr_pct", 100 * F.sqrt(F.try_divide(gauge, gauge + F.col("var_unit"))))
+    )
+
+
+def _pooled_tester_variance() -> Column:
+    """Aggregate: the variance of the testers within their blocks together with that between the blocks."""
+    testers, mean = F.when(F.isnotnull("var_tester"), F.col("n_testers")), F.col("mean")
+    between = F.sum(testers * mean**2) - F.sum(testers * mean) ** 2 / F.sum(testers)
+    squares = F.sum((testers - 1) * F.col("var_tester")) + F.when(F.count(testers) > 1, between).otherwise(0)
+    return squares / (F.sum(testers) - 1)
+
+
+def _centred_in_blocks(rows: DataFrame, max_testers: int) -> DataFrame:
+    """The rows with their tester's `block`, and values near 0 so that sums of squares keep their digits."""
+    tester = ["parameter_name", "tester_name"]
+    means = rows.groupBy(*tester).agg(F.avg("value").alias("mean"))
+    testers = (
+        with_position(means, ["parameter_name"], ["tester_name"], "position")
+        .withColumn("block", F.floor(F.col("position") / max_testers))
+        .withColumn("centre", F.avg("mean").over(Window.partitionBy("parameter_name")))
+    )
+    return join_lookup(rows, testers, tester).withColumn("value", F.col("value") - F.col("centre"))
 
 
 def _level_products(units: DataFrame) -> DataFrame:
@@ -67,8 +111,8 @@ def _level_products(units: DataFrame) -> DataFrame:
 
     return (
         units.withColumn("totals", F.transform(F.array_distinct("stops.n"), total_of))
-        .select("parameter_name", "route", F.inline(F.flatten(F.transform("totals", products_with))))
-        .groupBy("parameter_name", "route", "n_a", "n_b")
+        .select(*_BLOCK, "route", F.inline(F.flatten(F.transform("totals", products_with))))
+        .groupBy(*_BLOCK, "route", "n_a", "n_b")
         .agg(F.sum("product").alias("product"))
     )
 
@@ -96,8 +140,8 @@ class _Likelihood:
         tester_repeats = self.units.sum() > self.n_testers
         return np.array([several_units, self.n_testers > 1 and (shared or tester_repeats), shared and tester_repeats])
 
-    def evaluate(self, ratios: np.ndarray) -> tuple[float, float]:
-        """Minus twice the log-likelihood, and the repeat variance, at these ratios of `EFFECTS` to it."""
+    def evaluate(self, ratios: np.ndarray) -> tuple[float, float, float]:
+        """Minus twice the log-likelihood, the repeat variance and the mean, at these variance ratios."""
         unit, tester, interaction = ratios
         weight, weight_a, weight_b = (1 / (interaction + 1 / n) for n in (self.n, self.n_a, self.n_b))
         route_weight = np.bincount(self.route, weight)
@@ -113,20 +157,22 @@ class _Likelihood:
 
         system = np.eye(size) + tester * information
         mean_weights, scores = np.linalg.solve(system, np.column_stack([information.sum(axis=1), score])).T
-        residual = self.repeat_squares + squares - tester * score @ scores - scores.sum() ** 2 / mean_weights.sum()
+        mean = scores.sum() / mean_weights.sum()
+        residual = self.repeat_squares + squares - tester * score @ scores - mean * scores.sum()
         log_volume = (
             self.route_units @ np.log1p(unit * route_weight)
             - self.units @ np.log(weight)
             + np.linalg.slogdet(system)[1]
             + np.log(mean_weights.sum())
         )
-        return log_volume + self.freedom * np.log(residual), residual / self.freedom
+        return log_volume + self.freedom * np.log(residual), residual / self.freedom, mean
 
 
 def _fit(stops: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
-    name = stops["parameter_name"].iat[0]
+    sizes = stops["units"] @ stops["n"], stops["units"][stops["stop_no"] == 0].sum(), stops["tester_name"].nunique()
+    design = (*stops[_BLOCK].iloc[0], *sizes)
     if not stops["repeat_squares"].sum() > 0:
-        return pd.DataFrame([(name, None, None, None, None, None)])
+        return pd.DataFrame([(*design, *[None] * 6)])
     likelihood = _Likelihood(stops.sort_values(["route", "stop_no"]), products.sort_values(["route", "n_a", "n_b"]))
     free = likelihood.identifiable()
 
@@ -136,8 +182,8 @@ def _fit(stops: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
         return full
 
     logs, converged = _minimise(lambda logs: likelihood.evaluate(ratios(logs))[0], np.zeros(free.sum()))
-    repeat = likelihood.evaluate(ratios(logs))[1]
-    return pd.DataFrame([(name, *np.where(free, ratios(logs) * repeat, np.nan), repeat, converged)])
+    _, repeat, mean = likelihood.evaluate(ratios(logs))
+    return pd.DataFrame([(*design, *np.where(free, ratios(logs) * repeat, np.nan), repeat, mean, converged)])
 
 
 def _minimise(cost: Callable[[np.ndarray], float], point: np.ndarray, max_steps: int = 100) -> tuple[np.ndarray, bool]:

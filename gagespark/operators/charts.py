@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import Lookup
 from gagespark.distributed.ordering import top_rows, with_position
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.staging import staged
 from gagespark.functions.numbers import ordered_limits
 from gagespark.functions.text import file_stem
 from gagespark.settings import BIN_FRACTION, CHART_MARGIN
@@ -34,9 +35,17 @@ class Charts:
         self.rows = staged(named.select(*self.keys, *columns, "lower_limit", "upper_limit"))
 
     @cached_property
-    def windows(self) -> DataFrame:
-        """The windows of the charts that have limits, ready to be joined to the rows."""
-        return lookup(with_window(self._first_limits()))
+    def windows(self) -> Lookup:
+        """The window of each chart that has limits, with `n_bins` and `bin_width` unless they are equal.
+
+        The order of the operations is part of the result: rounding makes 25 bins of limits 0 and 1,
+        but 24 of limits 0 and 10.
+        """
+        span = F.col("y_max") - F.col("y_min")
+        wanted_width = (F.col("upper_limit") - F.col("lower_limit")) * self.bin_fraction
+        n_bins = F.nullifzero(F.ceil(F.try_divide(span, wanted_width)).try_cast("int"))
+        windows = with_window(self._first_limits()).withColumns({"n_bins": n_bins, "bin_width": span / n_bins})
+        return Lookup(windows, self.keys)
 
     def specs(self) -> DataFrame:
         """Every chart with its description and its limits as they stand, null if it has none."""
@@ -70,11 +79,8 @@ class Charts:
     def bins(self) -> DataFrame:
         """The equal bins that cover each window, numbered from 0. Equal limits give none."""
         number = F.col("bin")
-        return (
-            self._grids()
-            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)))
-            .select(*self.keys, "bin", _edge(number).alias("bin_lo"), _edge(number + 1).alias("bin_hi"))
-        )
+        bins = self.windows.table.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)))
+        return bins.select(*self.keys, "bin", _edge(number).alias("bin_lo"), _edge(number + 1).alias("bin_hi"))
 
     def histogram(self) -> DataFrame:
         """The `frequency` of every bin of the charts that have a value.
@@ -82,8 +88,8 @@ class Charts:
         A bin holds its lower edge, and the last one also its upper edge. Values off the chart count nowhere.
         """
         frequencies = (
-            self.rows.where(F.isnotnull("value"))
-            .join(self._grids(), self.keys)
+            self._zoned()
+            .where(F.isnotnull("value") & F.isnotnull("n_bins"))
             .groupBy(*self.keys, _bin_of(F.col("value")).alias("bin"))
             .count()
             .groupBy(*self.keys)
@@ -106,13 +112,17 @@ class Charts:
 
     def overview(self) -> DataFrame:
         """One row per chart: its window, its units, its values by zone and its number of bins."""
-        counts = (
+        n_values = F.count("value")
+        return (
             self._zoned()
             .groupBy(*self.keys, "y_min", "y_max")
-            .agg(F.count_distinct("serial").alias("n_serials"), F.count("value").alias("n_values"), *_zone_counts())
+            .agg(
+                F.count_distinct("serial").alias("n_serials"),
+                n_values.alias("n_values"),
+                *_zone_counts(),
+                F.zeroifnull(F.when(n_values > 0, F.max("n_bins"))).alias("n_bins"),
+            )
         )
-        n_bins = F.zeroifnull(F.when(F.col("n_values") > 0, F.col("n_bins")))
-        return counts.join(self._grids().select(*self.keys, "n_bins"), self.keys, "left").withColumn("n_bins", n_bins)
 
     def _first_rows(self, rows: DataFrame, *preference: Column) -> DataFrame:
         return top_rows(rows, self.keys, [*preference, "serial", F.desc("test_time"), F.desc("row_ord")], 1)
@@ -125,29 +135,14 @@ class Charts:
         return self._first_rows(self.rows, F.col("description") == "").select(*self.keys, "description")
 
     def _zoned(self) -> DataFrame:
-        """The rows with their `zone`, which is null without a value or a window."""
+        """The rows with their window and `zone`, which is null without a value or a window."""
         value = F.col("value")
         zone = (
             F.when(value < F.col("y_min"), "below")
             .when(value <= F.col("y_max"), "in")
             .when(value > F.col("y_max"), "above")
         )
-        bounds = self.windows.select(*self.keys, "y_min", "y_max")
-        return self.rows.join(bounds, self.keys, "left").withColumn("zone", zone)
-
-    def _grids(self) -> DataFrame:
-        """The number and width of each window's bins.
-
-        The order of the operations is part of the result: rounding makes 25 bins of limits 0 and 1,
-        but 24 of limits 0 and 10.
-        """
-        span = F.col("y_max") - F.col("y_min")
-        wanted_width = (F.col("upper_limit") - F.col("lower_limit")) * self.bin_fraction
-        return (
-            self.windows.withColumn("n_bins", F.ceil(F.try_divide(span, wanted_width)).try_cast("int"))
-            .where(F.col("n_bins") > 0)
-            .select(*self.keys, "y_min", "y_max", "n_bins", (span / F.col("n_bins")).alias("bin_width"))
-        )
+        return self.windows.join(self.rows.drop("lower_limit", "upper_limit"), "left").withColumn("zone", zone)
 
 
 def with_window(specs: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import join_lookup
 from gagespark.functions.numbers import has_tolerance, is_finite
 from gagespark.functions.text import is_pass, trimmed
-from gagespark.settings import CHECK_UNIT, TWO_SIDED
+from gagespark.settings import CHECK_UNIT, TEMPERATURE_PARAMETER, TWO_SIDED
 
 RUN_COLUMNS = ["test_id", "serial_num", "result", "test_start_time", "tester_name", "product_code"]
 OUTCOME_COLUMNS = [
@@ -47,19 +48,18 @@ def extract_rows(test_runs: DataFrame, test_outcomes: DataFrame, units: DataFram
     return pairs.select(*units.drop("serial_num").columns, *RUN_COLUMNS, *OUTCOME_COLUMNS)
 
 
+def trimmed_runs(test_runs: DataFrame) -> DataFrame:
+    """The run rows with trimmed text, and the unit called `serial`."""
+    texts = [trimmed("serial_num").alias("serial"), *map(trimmed, ["result", "tester_name", "product_code"])]
+    return test_runs.select("test_id", *texts, "test_start_time", "loaded_at")
+
+
 def clean_runs(test_runs: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
-    """One row per run that meets `where`, with `test_id` and the given columns.
+    """One row per trimmed run that meets `where`, with `test_id` and the given columns.
 
-    Text is trimmed, and the unit is called `serial`. Copies of a run are exact, so they collapse
-    before any shuffle.
+    Copies of a run are exact, so they collapse before any shuffle.
     """
-    runs = test_runs.select(
-        "test_id",
-        trimmed("serial_num").alias("serial"),
-        *map(trimmed, ["result", "tester_name", "product_code"]),
-        "test_start_time",
-        "loaded_at",
-    )
+    runs = trimmed_runs(test_runs)
     return (runs if where is None else runs.where(where)).select("test_id", *columns).distinct()
 
 
@@ -104,13 +104,29 @@ def has_start() -> Column:
     return F.isnotnull("test_start_time")
 
 
+def passing_runs(test_runs: DataFrame) -> DataFrame:
+    """Each passing run once, with its unit, tester, product and start."""
+    return clean_runs(test_runs, "serial", "tester_name", "product_code", "test_start_time", where=is_passing_run())
+
+
 def readings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
-    """The measured outcomes of passing runs, with their run's unit, tester, product and start.
+    """The measured outcomes of passing runs, with their run. Repeated outcomes count; a copied run counts once."""
+    return measured_outcomes(test_outcomes).join(passing_runs(test_runs), "test_id")
 
-    Repeated outcomes all count; a copied run counts once.
-    """
-    columns = ["serial", "tester_name", "product_code", "test_start_time"]
-    return measured_outcomes(test_outcomes).join(clean_runs(test_runs, *columns, where=is_passing_run()), "test_id")
+
+def readings_with_temperature(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
+    """`readings` with their run's air `temperature`: the greatest finite one that it logged, or null."""
+    is_temperature = (F.col("parameter_name") == TEMPERATURE_PARAMETER) & is_finite("value")
+    logged = clean_outcomes(test_outcomes).where(is_temperature)
+    temperatures = logged.groupBy("test_id").agg(F.max("value").alias("temperature"))
+    runs = passing_runs(test_runs).join(temperatures, "test_id", "left")
+    return join_lookup(measured_outcomes(test_outcomes), runs, ["test_id"])
+
+
+def run_levels(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
+    """The `level` of each parameter in each passing run, which is its greatest reading, with the run."""
+    levels = measured_outcomes(test_outcomes).groupBy("test_id", "parameter_name").agg(F.max("value").alias("level"))
+    return levels.join(passing_runs(test_runs), "test_id")
 
 
 def listed_units(study_units: DataFrame) -> DataFrame:

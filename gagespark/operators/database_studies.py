@@ -61,31 +61,30 @@ def run_database_studies(
 def study_readiness(studies: DataFrame, study_units: DataFrame, test_runs: DataFrame) -> DataFrame:
     """Whether each study has enough passing runs of every listed unit, all on one tester."""
     needs = study_settings(studies).select("study_id", F.col("max_runs").alias("runs_needed"))
-    listed = listed_units(study_units)
     visits = (
         clean_runs(test_runs, "serial", "tester_name", "result")
         .groupBy("serial", "tester_name")
         .agg(F.count_if(is_pass("result")).alias("n_passed"))
     )
-    listed_visits = staged(listed.join(visits, "serial", "left"))
+    listed_visits = staged(listed_units(study_units).join(needs, "study_id").join(visits, "serial", "left"))
     testers = (
         listed_visits.where(has_tester() & (F.col("n_passed") > 0))
         .groupBy("study_id")
         .agg(F.count_distinct("tester_name").alias("n_testers"))
     )
-    units = listed_visits.groupBy("study_id", "serial").agg(F.sum("n_passed").alias("n_passed"))
-    counts = (
-        needs.join(units, "study_id", "left")
-        .groupBy("study_id", "runs_needed")
+    units = (
+        listed_visits.groupBy("study_id", "serial")
+        .agg((F.sum("n_passed") >= F.max("runs_needed")).alias("has_enough"))
+        .groupBy("study_id")
         .agg(
-            F.count("serial").alias("n_listed"),
-            (F.count("serial") - F.count("n_passed")).alias("n_unknown"),
-            F.count_if(F.col("n_passed") < F.col("runs_needed")).alias("n_short"),
-            F.count_if(F.col("n_passed") >= F.col("runs_needed")).alias("n_ready"),
+            F.count("*").alias("n_listed"),
+            F.count_if(F.isnull("has_enough")).alias("n_unknown"),
+            F.count_if(~F.col("has_enough")).alias("n_short"),
+            F.count_if("has_enough").alias("n_ready"),
         )
     )
     ready = (F.col("n_listed") > 0) & (F.col("n_ready") == F.col("n_listed")) & (F.col("n_testers") == 1)
-    return counts.join(testers, "study_id", "left").fillna({"n_testers": 0}).withColumn("ready", ready)
+    return needs.join(units, "study_id", "left").join(testers, "study_id", "left").fillna(0).withColumn("ready", ready)
 
 
 def _extracted_runs(settings: DataFrame, study_units: DataFrame, test_runs: DataFrame, outcomes: DataFrame) -> DataFrame:

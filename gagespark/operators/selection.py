@@ -49,14 +49,10 @@ def run_retention(passing: DataFrame, max_runs: int = MAX_RUNS) -> DataFrame:
 
 
 def serial_summary(retained: DataFrame) -> DataFrame:
-    """Per unit, its distinct tests and passing tests, ordered by serial. Empty test ids don't count."""
-    tests = (
-        retained.where(F.col("test_id") != "")
-        .groupBy("serial", "test_id")
-        .agg(F.bool_or(is_pass("result")).alias("passed"))
-    )
-    return (
-        tests.groupBy("serial")
-        .agg(F.count("*").alias("total_tests"), F.count_if("passed").alias("passing_tests"))
-        .orderBy("serial")
-    )
+    """Per unit, the distinct tests among its retained rows or runs, ordered by serial.
+
+    Empty test ids don't count. Only passing rows are retained, so all these tests are passing tests.
+    """
+    tests = F.count_distinct("test_id")
+    units = retained.where(F.col("test_id") != "").groupBy("serial")
+    return units.agg(tests.alias("total_tests"), tests.alias("passing_tests")).orderBy("serial")

@@ -1,5 +1,7 @@
 """The inputs that the named queries share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gagespark.operators.columns import bind_log
@@ -39,7 +41,9 @@ def read_database(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return read_table(spark, data_dir, "test_runs"), read_table(spark, data_dir, "test_outcomes")
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database's clean two-sided readings of passing runs."""
+def read_readings(
+    spark: SparkSession, data_dir: str, combine: Callable[[DataFrame, DataFrame], DataFrame] = readings
+) -> DataFrame:
+    """The database's clean readings of passing runs, or whatever else `combine` makes of runs and outcomes."""
     test_runs, test_outcomes = read_database(spark, data_dir)
-    return readings(test_runs, spread_over_cores(test_outcomes))
+    return combine(test_runs, spread_over_cores(test_outcomes))

@@ -7,12 +7,7 @@ from gagespark.plans.inputs import read_raw
 from gagespark.sources.folders import new_folder
 from gagespark.sources.replay import split_into_loads
 from gagespark.sources.store import Store
-from gagespark.sources.tables import read_table, spread_over_cores
-from gagespark.streaming import database, inbox, log
-from gagespark.streaming.runner import backfill
-
-# A backfill delivers rows strictly in order of arrival, so the streams can forget old state.
-REPLAY_DISORDER = "1 minute"
+from gagespark.streaming.catalog import STREAMS
 
 
 def incremental_unit_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,70 +22,43 @@ def incremental_unit_ranges(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_ingest_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows landed per load date, as typed measurements or in quarantine with a reason."""
-    output = output or new_folder(spark, "stream_ingest_measurements")
-    backfill(_tables(spark, data_dir, "raw_measurements"), output, lambda raw: log.ingest_measurements(raw, output))
-    return log.landed_rows(spark, output)
+    return _backfill("ingest_measurements", spark, data_dir, output)
 
 
 def stream_latest_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each unit's three newest passing runs, kept current as rows arrive."""
-    output = output or new_folder(spark, "stream_latest_runs")
-    store = Store(spark, output)
-    backfill(_tables(spark, data_dir, "raw_measurements"), output, lambda raw: log.track_latest_runs(raw, store))
-    return store.read(incremental.LATEST_RUNS)
+    return _backfill("latest_runs", spark, data_dir, output)
 
 
 def stream_grr_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The summary of the forced study, kept current as the log grows."""
-    output = output or new_folder(spark, "stream_grr_summary")
-    store = Store(spark, output)
-    backfill(_tables(spark, data_dir, "raw_measurements"), output, lambda raw: log.track_summary(raw, store))
-    return store.read(incremental.SUMMARY)
+    return _backfill("grr_summary", spark, data_dir, output)
 
 
 def stream_limit_conflicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alerts on the parameters that have arrived with more than one pair of limits."""
-    output = output or new_folder(spark, "stream_limit_conflicts")
-    store = Store(spark, output)
-    tables = _tables(spark, data_dir, "test_outcomes")
-    backfill(tables, output, lambda outcomes: database.alert_on_limit_conflicts(outcomes, store))
-    return store.read(database.LIMIT_ALERTS)
+    return _backfill("limit_conflicts", spark, data_dir, output)
 
 
 def stream_extract_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The run stream joined to the outcome stream under the extract's filter."""
-    output = output or new_folder(spark, "stream_extract_join")
-    tables = _tables(spark, data_dir, "test_runs", "test_outcomes")
-    backfill(tables, output, lambda runs, outcomes: database.join_extract(runs, outcomes, output, REPLAY_DISORDER))
-    return database.read_joined_extract(spark, output)
+    return _backfill("extract_join", spark, data_dir, output)
 
 
 def stream_tester_yield(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each tester's passing share per eight-hour shift, with late runs counted apart."""
-    output = output or new_folder(spark, "stream_tester_yield")
-    store = Store(spark, output)
-    tables = _tables(spark, data_dir, "test_runs")
-    backfill(tables, output, lambda runs: database.track_shift_yield(runs, store, REPLAY_DISORDER))
-    return store.read(database.SHIFTS)
+    return _backfill("tester_yield", spark, data_dir, output)
 
 
 def stream_repeat_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Back-to-back repeats of a unit on one tester, which can serve as study data."""
-    output = output or new_folder(spark, "stream_repeat_sessions")
-    store = Store(spark, output)
-    tables = _tables(spark, data_dir, "test_runs")
-    backfill(tables, output, lambda runs: database.track_sessions(runs, store, REPLAY_DISORDER))
-    return database.repeat_sessions(store)
+    return _backfill("repeat_sessions", spark, data_dir, output)
 
 
 def stream_export_inbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ledger of an inbox in which every arriving file is run as a strict study."""
-    output = output or new_folder(spark, "stream_export_inbox")
-    store = Store(spark, output)
-    tables = _tables(spark, data_dir, "export_files")
-    backfill(tables, output, lambda files: inbox.watch_inbox(files, store), arrival="exported_at")
-    return store.read(inbox.LEDGER)
+    return _backfill("export_inbox", spark, data_dir, output)
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: spread_over_cores(read_table(spark, data_dir, name)) for name in names}
+def _backfill(name: str, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    return STREAMS[name].backfill(spark, data_dir, output or new_folder(spark, f"stream_{name}"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gagespark.analyses import approximate, production, testers
 from gagespark.jobs.database import count_units_tested
+from gagespark.operators.database import run_levels
 from gagespark.plans.inputs import read_database, read_readings
 from gagespark.sources.folders import new_folder
 from gagespark.sources.tables import read_table
@@ -26,7 +27,7 @@ def tester_pair_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_noise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameters whose repeat noise moves together."""
-    return testers.noise_correlation(read_readings(spark, data_dir))
+    return testers.noise_correlation(read_readings(spark, data_dir, run_levels))
 
 
 def comparable_tester_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def run_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's distinct tests and passing tests in the filtered data, ordered by serial."""
-    return selection.serial_summary(read_retained(spark, data_dir))
+    return selection.serial_summary(latest_runs(spark, data_dir))
 
 
 def parse_numerics(spark: SparkSession, data_dir: str) -> DataFrame:

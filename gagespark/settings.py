@@ -3,6 +3,8 @@
 import math
 from dataclasses import dataclass
 
+from gagespark.errors import StudyError
+
 # Passing runs that a study keeps of each unit.
 MAX_RUNS = 3
 
@@ -22,6 +24,9 @@ TWO_SIDED = "GELE"
 # The serial that every tester's own check unit carries. It is not one physical unit.
 CHECK_UNIT = "CHECK-UNIT"
 
+# The outcome under which a run logs its air temperature.
+TEMPERATURE_PARAMETER = "ambient_temp"
+
 
 @dataclass(frozen=True)
 class StudySettings:
@@ -35,4 +40,4 @@ class StudySettings:
     def __post_init__(self):
         for name in ("max_runs", "d2", "bin_fraction"):
             if not 0 < getattr(self, name) < math.inf:
-                raise ValueError(f"{name} must be positive and finite, not {getattr(self, name)}")
+                raise StudyError(f"{name} must be positive and finite, not {getattr(self, name)}")

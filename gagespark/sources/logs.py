@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gagespark.distributed.joins import join_lookup
 from gagespark.distributed.ordering import with_position
-from gagespark.distributed.staging import lookup, staged
+from gagespark.distributed.staging import staged
 from gagespark.errors import StudyError
 from gagespark.operators.columns import FILE_POSITION
 
-# Commas, doubled quotes, and cells exactly as they are.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Commas, doubled quotes, and cells exactly as they are. Left unset, the second escape would swallow NULs.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A CSV file whose cells may hold line breaks cannot be split, so no file is allowed to grow large.
 RECORDS_PER_CSV_FILE = 1_000_000
@@ -84,7 +90,7 @@ def with_row_order(rows: DataFrame) -> DataFrame:
     landed = staged(rows.toDF(*cells).select(*cells, *[f"_metadata.{name}" for name in split], in_task))
     splits = with_position(landed.select(*split).distinct(), [], split, "split_no")
     position = F.shiftleft("split_no", _ROW_BITS) + F.col("in_task")
-    return landed.join(lookup(splits), split).select(*cells, position).toDF(*rows.columns, FILE_POSITION)
+    return join_lookup(landed, splits, split).select(*cells, position).toDF(*rows.columns, FILE_POSITION)
 
 
 def distinct_names(header: list[str]) -> list[str]:

@@ -1 +1 @@
-"""Streaming jobs. Each takes streaming DataFrames and a folder, and can be restarted from that folder."""
+"""Streaming jobs. Each takes streaming DataFrames and a store, and can be restarted from that store."""

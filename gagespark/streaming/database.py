@@ -1,15 +1,15 @@
-"""Streams over the test database's runs and outcomes. See `with_arrival` for `max_disorder`."""
+"""Streams over the test database's runs and outcomes."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from gagespark.distributed.staging import with_group_totals
+from gagespark.distributed.joins import with_group_totals
+from gagespark.distributed.staging import run_together
 from gagespark.functions.clock import clock_micros, floor_time, in_micros, loaded_late
-from gagespark.functions.text import is_pass, trimmed
+from gagespark.functions.text import is_pass
 from gagespark.operators.database import (
     clean_outcomes,
     extractable_outcomes,
@@ -17,9 +17,11 @@ from gagespark.operators.database import (
     has_start,
     has_tester,
     has_two_limits,
+    trimmed_runs,
 )
-from gagespark.sources.store import Batch, KeyedTable, Store
-from gagespark.streaming.runner import into_store, with_arrival, without_copies
+from gagespark.sources.store import Batch, Journal, KeyedTable, Store
+from gagespark.sources.tables import SCHEMAS
+from gagespark.streaming.runner import into_store
 
 SHIFT = timedelta(hours=8)
 
@@ -30,9 +32,6 @@ MIN_SESSION_PASSES = 3
 # How far apart a run and its outcome may be loaded and still be matched.
 MATCH_WINDOW = timedelta(hours=24)
 
-# Parts into which the outcomes of one run are split in the join's state.
-JOIN_SALTS = 4
-
 _LIMIT_PAIR = (
     "parameter_name string, lower_limit double, upper_limit double, n_outcomes bigint, "
     "first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
@@ -56,13 +55,18 @@ SESSIONS = KeyedTable(
     key=("serial", "tester_name"),
 )
 
-EXTRACT_SCHEMA = (
+SEEN_RUNS = Journal("seen_runs", SCHEMAS["test_runs"])
+
+EARLY_OUTCOMES = Journal("early_outcomes", SCHEMAS["test_outcomes"])
+
+EXTRACT = Journal(
+    "extract",
     "outcome_id bigint, test_id bigint, serial_num string, test_start_time timestamp_ntz, tester_name string, "
-    "parameter_name string, description string, param_value_float double, lower_limit double, upper_limit double"
+    "parameter_name string, description string, param_value_float double, lower_limit double, upper_limit double",
 )
 
 
-def alert_on_limit_conflicts(test_outcomes: DataFrame, store: Store) -> list[DataStreamWriter]:
+def alert_on_conflicts(test_outcomes: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep in `LIMIT_ALERTS` every pair of limits of the parameters that have arrived with more than one."""
     pairs = (
         clean_outcomes(test_outcomes)
@@ -78,63 +82,29 @@ def alert_on_limit_conflicts(test_outcomes: DataFrame, store: Store) -> list[Dat
     return [into_store(pairs, store, _update_alerts).outputMode("update")]
 
 
-def join_extract(
-    test_runs: DataFrame, test_outcomes: DataFrame, output: str, max_disorder: str | None = None, salts: int = JOIN_SALTS
-) -> list[DataStreamWriter]:
-    """Append to `extract` every extractable outcome with its run, whichever of the two arrives first."""
-    runs = extractable_runs(test_runs).select("test_id", "serial_num", "test_start_time", "tester_name", "loaded_at")
-    runs = without_copies(runs, max_disorder).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    outcomes = with_arrival(extractable_outcomes(test_outcomes), max_disorder, "outcome_arrived")
-    outcomes = outcomes.withColumn("salt", F.pmod(F.hash("outcome_id"), F.lit(salts)))
-    in_time = F.col("outcome_arrived").between(F.col("arrived") - MATCH_WINDOW, F.col("arrived") + MATCH_WINDOW)
-    matches = outcomes.join(runs, ["test_id", "salt"]).where(in_time).select(*StructType.fromDDL(EXTRACT_SCHEMA).names)
-    return [matches.writeStream.format("parquet").options(path=f"{output}/extract", checkpointLocation=f"{output}/_checkpoint")]
+def join_extract(test_runs: DataFrame, test_outcomes: DataFrame, store: Store) -> list[DataStreamWriter]:
+    """Append to `EXTRACT` every extractable outcome with its run, whichever of the two arrives first.
 
-
-def read_joined_extract(spark: SparkSession, output: str) -> DataFrame:
-    """What `join_extract` has written."""
-    return spark.read.schema(EXTRACT_SCHEMA).parquet(f"{output}/extract")
+    An outcome has only one run, so only those that arrive before it have to be remembered. Spark's
+    symmetric stream join would hold every outcome as state, and all of one run in one task.
+    """
+    runs = extractable_runs(test_runs).select(F.struct("*").alias("run"))
+    outcomes = extractable_outcomes(test_outcomes).where(F.isnotnull("test_id")).select(F.struct("*").alias("outcome"))
+    return [into_store(runs.unionByName(outcomes, allowMissingColumns=True), store, _update_extract)]
 
 
-def track_shift_yield(test_runs: DataFrame, store: Store, max_disorder: str | None = None) -> list[DataStreamWriter]:
+def track_shift_yield(test_runs: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep each tester's passing share per shift in `SHIFTS`. Late runs reopen their shift and count apart."""
-    runs = test_runs.where(has_start()).select(
-        "test_id",
-        "loaded_at",
-        trimmed("tester_name"),
-        floor_time("test_start_time", SHIFT).alias("shift_start"),
-        is_pass(trimmed("result")).alias("passed"),
-        loaded_late().alias("late"),
-    )
-    late = F.col("late")
-    shifts = (
-        without_copies(runs, max_disorder)
-        .groupBy(*SHIFTS.key)
-        .agg(
-            F.count_if(~late).alias("n_runs"),
-            F.count_if(~late & F.col("passed")).alias("n_passed"),
-            F.count_if(late).alias("n_late"),
-        )
-        .withColumn("pass_rate", F.try_divide("n_passed", "n_runs"))
-    )
-    return [into_store(shifts, store, lambda batch, changed: batch.upsert(SHIFTS, changed)).outputMode("update")]
+    return [into_store(test_runs.where(has_start()), store, _update_shifts)]
 
 
-def track_sessions(test_runs: DataFrame, store: Store, max_disorder: str | None = None) -> list[DataStreamWriter]:
+def track_sessions(test_runs: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep the back-to-back runs of each unit on each tester in `SESSIONS`.
 
     Spark's session windows report a session only once a watermark has closed it for good. Here a
     session shows at once, and a run that comes weeks late can still join two of them.
     """
-    runs = test_runs.select(
-        "test_id",
-        "loaded_at",
-        "test_start_time",
-        trimmed("serial_num").alias("serial"),
-        trimmed("tester_name"),
-        is_pass(trimmed("result")).alias("passed"),
-    ).where((F.col("serial") != "") & has_tester() & has_start())
-    return [into_store(without_copies(runs, max_disorder), store, _update_sessions)]
+    return [into_store(test_runs.where(has_start()), store, _update_sessions)]
 
 
 def repeat_sessions(store: Store, min_passes: int = MIN_SESSION_PASSES) -> DataFrame:
@@ -150,18 +120,62 @@ def _update_alerts(batch: Batch, changed: DataFrame) -> None:
     batch.upsert(LIMIT_ALERTS, pairs.where(F.col("n_pairs") > 1).withColumn("is_first", arrival == F.col("earliest")))
 
 
-def _update_sessions(batch: Batch, runs: DataFrame) -> None:
+def _loaded_near(rows: DataFrame, reach: timedelta = timedelta(0)) -> Column:
+    """Whether a stored row was loaded within `reach` of the span of `rows`. Parquet skips all older files."""
+    ends = rows.select(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
+    return F.col("loaded_at").between(first - reach, last + reach)
+
+
+def _first_seen(batch: Batch, test_runs: DataFrame) -> DataFrame:
+    """The runs that no earlier batch brought, each once. Copies are exact, so they share their load time."""
+    seen = batch.before(SEEN_RUNS).where(_loaded_near(test_runs))
+    return batch.write(SEEN_RUNS, test_runs.distinct().join(seen, "test_id", "left_anti"))
+
+
+def _update_extract(batch: Batch, arrived: DataFrame) -> None:
+    runs, outcomes = (arrived.where(F.isnotnull(side)).select(f"{side}.*") for side in ("run", "outcome"))
+    new_runs = _first_seen(batch, runs)
+    known_runs = batch.after(SEEN_RUNS).where(_loaded_near(outcomes, MATCH_WINDOW))
+    waiting = batch.before(EARLY_OUTCOMES).where(_loaded_near(new_runs, MATCH_WINDOW))
+
+    def matches(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
+        pairs = outcomes.join(runs.withColumnRenamed("loaded_at", "run_loaded_at"), "test_id")
+        return pairs.where(F.abs(F.col("loaded_at") - F.col("run_loaded_at")) <= MATCH_WINDOW)
+
+    run_together(
+        batch.store.spark,
+        lambda: batch.write(EXTRACT, matches(outcomes, known_runs).unionByName(matches(waiting, new_runs))),
+        lambda: batch.write(EARLY_OUTCOMES, outcomes.join(known_runs, "test_id", "left_anti")),
+    )
+
+
+def _update_shifts(batch: Batch, test_runs: DataFrame) -> None:
+    late = loaded_late()
+    counted = {"n_runs": ~late, "n_passed": ~late & is_pass("result"), "n_late": late}
+    arrived = trimmed_runs(_first_seen(batch, test_runs)).select(
+        "tester_name",
+        floor_time("test_start_time", SHIFT).alias("shift_start"),
+        *[counts.cast("bigint").alias(name) for name, counts in counted.items()],
+    )
+    stored = batch.before(SHIFTS, only=arrived.select(*SHIFTS.key).distinct()).drop("pass_rate")
+    shifts = stored.unionByName(arrived).groupBy(*SHIFTS.key).agg(*[F.sum(name).alias(name) for name in counted])
+    batch.upsert(SHIFTS, shifts.withColumn("pass_rate", F.try_divide("n_passed", "n_runs")))
+
+
+def _update_sessions(batch: Batch, test_runs: DataFrame) -> None:
     """Merge new runs with the stored sessions of their units.
 
     Runs within one period of the gap's length always share a session, and are pooled first. That
     leaves a unit at most two rows per hour, however many runs it has.
     """
     key = SESSIONS.key
+    runs = trimmed_runs(_first_seen(batch, test_runs)).where((F.col("serial") != "") & has_tester())
     arrived = runs.groupBy(*key, floor_time("test_start_time", SESSION_GAP).alias("period")).agg(
         F.min("test_start_time").alias("session_start"),
         F.max("test_start_time").alias("session_end"),
         F.count("*").alias("n_runs"),
-        F.count_if("passed").alias("n_passed"),
+        F.count_if(is_pass("result")).alias("n_passed"),
     )
     in_time = Window.partitionBy(*key).orderBy("session_start")
     reached = F.max(clock_micros("session_end")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))

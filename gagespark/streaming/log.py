@@ -1,6 +1,6 @@
 """Streams over the flat measurement log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +16,7 @@ from gagespark.streaming.runner import into_store
 LANDED_TABLES = ("measurements", "quarantine")
 
 
-def ingest_measurements(raw: DataFrame, output: str) -> list[DataStreamWriter]:
+def ingest_measurements(raw: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Append usable rows, typed, to `measurements`, and the others with their cells to `quarantine`.
 
     Both tables are partitioned by load date. Spark's file sink records the files of each finished
@@ -31,15 +31,15 @@ def ingest_measurements(raw: DataFrame, output: str) -> list[DataStreamWriter]:
     return [
         table.writeStream.format("parquet")
         .partitionBy("load_date")
-        .options(path=f"{output}/{name}", checkpointLocation=f"{output}/_checkpoints/{name}")
+        .options(path=f"{store.root}/{name}", checkpointLocation=f"{store.root}/_checkpoints/{name}")
         for name, table in zip(LANDED_TABLES, (usable, unusable))
     ]
 
 
-def landed_rows(spark: SparkSession, output: str) -> DataFrame:
+def landed_rows(store: Store) -> DataFrame:
     """How many rows `ingest_measurements` has written per load date and status."""
-    reader = spark.read.schema("status string, load_date date")
-    usable, unusable = (reader.parquet(f"{output}/{name}") for name in LANDED_TABLES)
+    reader = store.spark.read.schema("status string, load_date date")
+    usable, unusable = (reader.parquet(f"{store.root}/{name}") for name in LANDED_TABLES)
     return usable.union(unusable).groupBy("load_date", "status").agg(F.count("*").alias("n_rows"))
 
 

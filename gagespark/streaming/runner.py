@@ -1,19 +1,18 @@
-"""Connecting streams to their sources and stores, and running them."""
+"""Connecting streams to their sources and stores, and running them.
 
-from collections.abc import Callable, Iterable, Mapping
+Loads reach the plant's tables up to weeks late and none may be lost, so no job here uses a
+watermark. What a job must remember lies in its store rather than in the executors' memory.
+"""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gagespark.distributed.staging import staged
-from gagespark.functions.clock import clock_micros
-from gagespark.sources.replay import Replay
 from gagespark.sources.store import Batch, Store
 from gagespark.sources.tables import SCHEMAS
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def read_inbox(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in `folder` or below it, as a stream with the declared schema of `table`."""
@@ -23,21 +22,6 @@ def read_inbox(spark: SparkSession, folder: str, table: str, max_files_per_batch
     return reader.parquet(folder)
 
 
-def with_arrival(stream: DataFrame, max_disorder: str | None, name: str = "arrived") -> DataFrame:
-    """Add `loaded_at` as an event time called `name`.
-
-    `max_disorder`, such as `"1 hour"`, is the caller's promise of how far rows are delivered out of
-    `loaded_at` order. It lets Spark forget old state. Without it no row is ever too late, and state is kept.
-    """
-    stream = stream.withColumn(name, F.timestamp_micros(clock_micros("loaded_at")))
-    return stream.withWatermark(name, max_disorder) if max_disorder else stream
-
-
-def without_copies(test_runs: DataFrame, max_disorder: str | None) -> DataFrame:
-    """Each run once. Copies are exact, so they share their arrival time however late the run is."""
-    return with_arrival(test_runs, max_disorder).dropDuplicates(["test_id", "arrived"])
-
-
 def into_store(stream: DataFrame, store: Store, update: Callable[[Batch, DataFrame], object]) -> DataStreamWriter:
     """A writer that makes every micro-batch one batch of the store, exactly once.
 
@@ -57,13 +41,8 @@ def into_store(stream: DataFrame, store: Store, update: Callable[[Batch, DataFra
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/_checkpoint")
 
 
-def run_available(spark: SparkSession, writers: Iterable[DataStreamWriter]) -> None:
-    """Start the writers, let them process all that has arrived, and stop them.
-
-    No job here emits rows when its watermark moves, so the empty batch that would follow is left out.
-    """
-    setting = spark.conf.get(_EMPTY_BATCHES)
-    spark.conf.set(_EMPTY_BATCHES, False)
+def run_available(writers: Iterable[DataStreamWriter]) -> None:
+    """Start the writers from their checkpoints, let them process all that has arrived, and stop them."""
     running = []
     try:
         for writer in writers:
@@ -71,24 +50,5 @@ def run_available(spark: SparkSession, writers: Iterable[DataStreamWriter]) -> N
         for query in running:
             query.awaitTermination()
     finally:
-        spark.conf.set(_EMPTY_BATCHES, setting)
         for query in running:
             query.stop()
-
-
-def backfill(
-    tables: Mapping[str, DataFrame],
-    output: str,
-    job: Callable[..., list[DataStreamWriter]],
-    arrival: str = "loaded_at",
-    n_loads: int = 3,
-) -> None:
-    """Feed stored tables to a job in order of arrival, restarting it from its checkpoint for every load.
-
-    `job` gets one stream per table. The loads are kept in `replay` below the job's `output` folder,
-    so a backfill that was stopped resumes when it is called again.
-    """
-    replay = Replay(tables, f"{output}/replay", arrival, n_loads)
-    writers = job(*[read_inbox(replay.spark, replay.inbox(name), name) for name in tables])
-    for _ in replay.deliveries():
-        run_available(replay.spark, writers)

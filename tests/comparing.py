@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, and with rows written out by hand."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame
 from gagespark.plans.definitions import sql_definition
 from gagespark.sources.tables import SCHEMAS
 
+# A number in the summary file. Beyond the precision of a double, formatters print different digits.
+_FIVE_DECIMALS = re.compile(r"-?\d+\.\d{5}")
+
 
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition `name` gives on the tables in `data_dir`."""
@@ -25,9 +29,15 @@ def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
     return defined_result(name, data_dir).to_pandas()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of its SQL definition."""
-    actual, expected = result.toArrow(), defined_result(name, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = defined_result(name, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     if "tolerance_pct" in actual.schema.names:
@@ -66,4 +76,6 @@ def _sort_key(row: tuple) -> tuple:
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-11) or (math.isnan(got) and math.isnan(wanted))
+    if all(isinstance(cell, str) and _FIVE_DECIMALS.fullmatch(cell) for cell in (got, wanted)):
+        return math.isclose(float(got), float(wanted), rel_tol=1e-14)
     return got == wanted
