@@ -42,5 +42,8 @@ def units_tested(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("parameter_name", "period")
-        .agg(F.sum("n_readings").alias("n_readings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_units"))
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_units"),
+        )
     )

@@ -11,7 +11,14 @@ from gagespark.distributed.staging import staged
 from gagespark.functions.clock import loaded_late
 from gagespark.functions.numbers import has_tolerance, ordered_limits, percent_of_tolerance, within_limits
 from gagespark.functions.text import trimmed
-from gagespark.operators.database import READING_ORDER, clean_outcomes, clean_runs, has_start, has_tester, is_passing_run
+from gagespark.operators.database import (
+    READING_ORDER,
+    clean_outcomes,
+    clean_runs,
+    has_start,
+    has_tester,
+    is_passing_run,
+)
 from gagespark.operators.validation import parse_numbers
 from gagespark.settings import TWO_SIDED
 
@@ -62,7 +69,8 @@ def ignored_parameters(passing: DataFrame) -> DataFrame:
 def limit_change_history(readings: DataFrame) -> DataFrame:
     """The periods in which a tester used the same limits for a parameter and description."""
     keys, limits = ["tester_name", "parameter_name", "description"], ["lower_limit", "upper_limit"]
-    dated = readings.where(has_tester() & has_start() & (F.col("description") != "")).select(*keys, *limits, *READING_ORDER)
+    dated = readings.where(has_tester() & has_start() & (F.col("description") != ""))
+    dated = dated.select(*keys, *limits, *READING_ORDER)
     periods = staged(
         with_stretch_number(dated, keys, READING_ORDER, limits, "period_no")
         .groupBy(*keys, "period_no", *limits)
@@ -100,7 +108,9 @@ def gauge_resolution(readings: DataFrame) -> DataFrame:
     """How finely each parameter is read: the smallest `step` between values, and the commonest value."""
     keys = ["parameter_name", "lower_limit", "upper_limit"]
     values = readings.where(has_tolerance()).groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    gaps = with_neighbours(values, keys, ["value"], lambda window: {"gap": F.col("value") - F.lag("value").over(window)}, before=1)
+    gaps = with_neighbours(
+        values, keys, ["value"], lambda window: {"gap": F.col("value") - F.lag("value").over(window)}, before=1
+    )
     return gaps.groupBy(*keys).agg(
         F.sum("n").alias("n_readings"),
         F.count("*").alias("n_distinct"),
@@ -130,7 +140,9 @@ def out_of_limit_passes(readings: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_runs(test_runs: DataFrame, test_outcomes: DataFrame, coverage_pct: int = EXPECTED_COVERAGE_PCT) -> DataFrame:
+def incomplete_runs(
+    test_runs: DataFrame, test_outcomes: DataFrame, coverage_pct: int = EXPECTED_COVERAGE_PCT
+) -> DataFrame:
     """Passing runs that lack a parameter which nearly all runs of their product have.
 
     Listing the expected parameters of every run gives hardly more rows than there are outcomes,
@@ -139,9 +151,12 @@ def incomplete_runs(test_runs: DataFrame, test_outcomes: DataFrame, coverage_pct
     taken = is_passing_run() & (F.col("product_code") != "")
     runs = staged(clean_runs(test_runs, "serial", "product_code", where=taken))
     measured = staged(clean_outcomes(test_outcomes).select("test_id", "parameter_name").distinct())
-    having = measured.join(runs, "test_id").groupBy("product_code", "parameter_name").agg(F.count("*").alias("n_having"))
+    products = runs.groupBy("product_code").agg(F.count("*").alias("n_runs"))
     expected = (
-        having.join(runs.groupBy("product_code").agg(F.count("*").alias("n_runs")), "product_code")
+        measured.join(runs, "test_id")
+        .groupBy("product_code", "parameter_name")
+        .agg(F.count("*").alias("n_having"))
+        .join(products, "product_code")
         .where(100 * F.col("n_having") >= coverage_pct * F.col("n_runs"))
         .select("product_code", "parameter_name", (F.col("n_having") / F.col("n_runs")).alias("coverage"))
     )
@@ -175,5 +190,8 @@ def integrity_findings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFr
 
 def count_findings(findings: DataFrame) -> DataFrame:
     """`n_found` for every integrity check, also those that found nothing."""
-    totals = [F.zeroifnull(F.sum(F.when(F.col("check_name") == name, F.col("n_rows")))).alias(name) for name in INTEGRITY_CHECKS]
+    totals = [
+        F.zeroifnull(F.sum(F.when(F.col("check_name") == name, F.col("n_rows")))).alias(name)
+        for name in INTEGRITY_CHECKS
+    ]
     return findings.agg(*totals).unpivot([], None, "check_name", "n_found")

@@ -98,7 +98,8 @@ def worst_units(measurements: DataFrame, n: int = 5, d2: float = D2) -> DataFram
 def guard_band_risk(measurements: DataFrame, d2: float = D2, sigmas: float = GUARD_BAND_SIGMAS) -> DataFrame:
     """Limits narrowed by the tester's noise, and the readings that passed within that noise of a limit."""
     keys = ["parameter_name", "lower_limit", "upper_limit"]
-    rows = staged(where_parsed(measurements, has_tolerance()).withColumns(ordered_limits()).select(*keys, "serial", "value"))
+    ordered = where_parsed(measurements, has_tolerance()).withColumns(ordered_limits())
+    rows = staged(ordered.select(*keys, "serial", "value"))
     band = sigmas * F.col("repeatability")
     guards = repeatability(unit_ranges(rows, keys), keys, d2).select(
         *keys,

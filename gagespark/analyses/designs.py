@@ -51,7 +51,8 @@ def grr_with_reproducibility(
     Reproducibility is the spread of the testers' means, less what their own noise explains of it.
     """
     listed = listed_units(study_units)
-    newest = top_rows(_of_listed(readings.where(has_tester()), listed), CELL, [F.desc(name) for name in READING_ORDER], trials)
+    newest_first = [F.desc(name) for name in READING_ORDER]
+    newest = top_rows(_of_listed(readings.where(has_tester()), listed), CELL, newest_first, trials)
     testers = (
         _crossed_cells(newest, listed)
         .groupBy(*STUDY, "tester_name")
@@ -140,5 +141,6 @@ def _crossed_cells(readings: DataFrame, listed: DataFrame) -> DataFrame:
         .withColumns({"unit_testers": F.count("*").over(unit), "unit_mean": F.avg("cell_mean").over(unit)})
         .withColumn("deviation", F.col("cell_mean") - F.col("unit_mean"))
     )
-    in_studies = with_group_totals(cells.join(listed, "serial"), STUDY, F.count_distinct("tester_name").alias("study_testers"))
+    study_testers = F.count_distinct("tester_name").alias("study_testers")
+    in_studies = with_group_totals(cells.join(listed, "serial"), STUDY, study_testers)
     return in_studies.where(F.col("unit_testers") == F.col("study_testers"))

@@ -24,7 +24,8 @@ CLIP_SIGMAS = 4
 
 def first_pass_yield(test_runs: DataFrame) -> DataFrame:
     """First-run and final yield by the product and tester of each unit's first run, with subtotals."""
-    runs = clean_runs(test_runs, "serial", "result", "product_code", "tester_name", "test_start_time", where=is_production_unit())
+    columns = ["serial", "result", "product_code", "tester_name", "test_start_time"]
+    runs = clean_runs(test_runs, *columns, where=is_production_unit())
     passed = is_pass("result").alias("passed")
     units = runs.groupBy("serial").agg(
         F.count("*").alias("runs"),

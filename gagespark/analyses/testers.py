@@ -66,7 +66,8 @@ def control_chart(readings: DataFrame) -> DataFrame:
 
     series = series.select("outcome_id", *keys, "test_start_time", "value")
     chart = with_neighbours(series, keys, READING_ORDER, baseline, before=BASELINE_READINGS)
-    return chart.withColumn("alarm", F.abs(F.col("value") - F.col("baseline_mean")) > ALARM_SIGMAS * F.col("baseline_sd"))
+    distance = F.abs(F.col("value") - F.col("baseline_mean"))
+    return chart.withColumn("alarm", distance > ALARM_SIGMAS * F.col("baseline_sd"))
 
 
 def pair_bias(readings: DataFrame) -> DataFrame:

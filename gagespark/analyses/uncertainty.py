@@ -96,8 +96,13 @@ def bootstrap_interval(
         .groupBy("parameter_name")
         .agg(F.percentile("estimate", tails).alias("ends"))
     )
-    ends = [F.coalesce(F.get("ends", index), "repeatability").alias(name) for index, name in enumerate(["ci_low", "ci_high"])]
-    return results.join(intervals, "parameter_name", "left").select("parameter_name", "n_units", "repeatability", *ends)
+    return results.join(intervals, "parameter_name", "left").select(
+        "parameter_name",
+        "n_units",
+        "repeatability",
+        F.coalesce(F.get("ends", 0), "repeatability").alias("ci_low"),
+        F.coalesce(F.get("ends", 1), "repeatability").alias("ci_high"),
+    )
 
 
 def _resampled_means(block, resamples: int, block_units: int) -> np.ndarray:

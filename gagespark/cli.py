@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = StudySettings(options.max_runs, options.d2, options.force, options.bin_fraction)
+    settings = StudySettings(options.max_runs, options.d2, options.force, options.bin_fraction, options.draw)
     if options.study_id is None:
         log = read_log(spark, options.input, options.format, multiline=not options.single_line)
     else:
@@ -50,7 +50,8 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = StudySettings(bin_fraction=options.bin_fraction)
-    return analyse_distributions(spark, options.input, options.output, settings.bin_fraction).orderBy("parameter_name")
+    overview = analyse_distributions(spark, options.input, options.output, settings.bin_fraction, options.draw)
+    return overview.orderBy("parameter_name")
 
 
 def _exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -74,18 +75,19 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, selection, bins = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    common, selection, drawing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     common.add_argument("--rows", type=int, default=20, help="rows of the result to show (default: %(default)s)")
     selection.add_argument("--max-runs", type=int, default=MAX_RUNS, help="runs kept per unit (default: %(default)s)")
     selection.add_argument("--d2", type=float, default=D2, help="divisor of the mean range (default: %(default)s)")
-    bins.add_argument("--bin-fraction", type=float, default=BIN_FRACTION, help="bin width as a share of the tolerance")
+    drawing.add_argument("--bin-fraction", type=float, default=BIN_FRACTION, help="bin width, in tolerances")
+    drawing.add_argument("--no-images", dest="draw", action="store_false", help="write the charts only as tables")
 
     parser = argparse.ArgumentParser(prog="gagespark", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    study = commands.add_parser("study", parents=[common, selection, bins], help="run a study on a measurement log")
+    study = commands.add_parser("study", parents=[common, selection, drawing], help="run a study on a measurement log")
     study.add_argument("input", help="headed CSV or table; with --study-id, the output folder of an extract")
     study.add_argument("output", help="folder for the filtered rows, reports, summary and bundle")
     study.add_argument("-f", "--force", action="store_true", help="go on although a parameter's limits differ")
@@ -94,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--study-id", type=int, help="take this study's rows from a database extract")
     study.set_defaults(run=_study)
 
-    charts = commands.add_parser("charts", parents=[common, bins], help="chart a filtered CSV")
+    charts = commands.add_parser("charts", parents=[common, drawing], help="chart a filtered CSV")
     charts.add_argument("input", help="the filtered CSV")
     charts.add_argument("output", help="folder for the chart tables")
     charts.set_defaults(run=_charts)

@@ -52,7 +52,8 @@ def pair_moments(levels: DataFrame, min_common: int, narrow_group: int = NARROW_
 
 
 def _fold(levels: DataFrame) -> DataFrame:
-    groups = levels.groupBy("scope", "group").agg(F.sort_array(F.collect_list(F.struct("item", "value"))).alias("members"))
+    members = F.sort_array(F.collect_list(F.struct("item", "value")))
+    groups = levels.groupBy("scope", "group").agg(members.alias("members"))
     return groups.where(F.size("members") > 1).select("scope", "members").mapInArrow(_fold_task, _SCHEMA)
 
 
@@ -103,7 +104,8 @@ def _fold_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [_pool(pd.concat(parts))]
     for total in parts:
         texts = pa.array(list(codes))
-        yield pa.record_batch({name: texts.take(total[name].values) if name in _PAIR else total[name] for name in total})
+        names = {name: texts.take(total[name].to_numpy()) for name in _PAIR}
+        yield pa.record_batch({**total, **names})
 
 
 def _pool(parts: pd.DataFrame) -> pd.DataFrame:

@@ -36,6 +36,11 @@ def spread(name: str) -> Column:
     return F.max(name) - F.min(name)
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def share(condition: Column | str) -> Column:
     """Aggregate: the share of the rows for which `condition` holds."""
     return F.try_divide(F.count_if(condition), F.count("*"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gagespark.distributed.staging import run_together, staged
-from gagespark.jobs.distribution import CHART_TABLES, warn_of_inverted_limits, write_chart_tables
+from gagespark.jobs import distribution
 from gagespark.operators import checks, selection, validation
 from gagespark.operators.charts import Charts
 from gagespark.operators.columns import bind_log
@@ -185,11 +185,15 @@ def _write_bundle(study: Study, output: str) -> DataFrame:
 
 def _write_charts(study: Study, folder: str) -> dict[str, DataFrame]:
     """The summary stands without charts, so their failure only warns and empties the earlier ones."""
+    distribution.blank_chart_pages(study.spark, folder)
     try:
         charts = Charts(study.classified, bin_fraction=study.settings.bin_fraction)
-        warn_of_inverted_limits(charts)
-        return write_chart_tables(charts, folder)
+        distribution.warn_of_inverted_limits(charts)
+        tables = distribution.write_chart_tables(charts, folder)
+        if study.settings.draw:
+            distribution.write_chart_pages(charts, folder)
+        return tables
     except Exception:
         logger.warning("the distribution analysis failed; the bundle has no charts", exc_info=True)
         nothing = empty_table(study.spark, "parameter_name string")
-        return {name: write_table(nothing, f"{folder}/{name}") for name in CHART_TABLES}
+        return {name: write_table(nothing, f"{folder}/{name}") for name in distribution.CHART_TABLES}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import join_lookup
 from gagespark.distributed.staging import staged
-from gagespark.functions.numbers import spread
+from gagespark.functions.numbers import array_sum, spread
 from gagespark.operators.database import is_production_unit
 from gagespark.sources.logs import write_table
 
@@ -93,7 +93,7 @@ def _scores(vectors: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
 def _sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,7 +101,8 @@ def _sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for product, runs in batch.groupby("product_code"):
             z = np.stack(runs["z"])
             totals = (z.T @ z).ravel()
-            yield pd.DataFrame({"product_code": product, "entry": np.arange(totals.size), "total": totals, "n_runs": len(z)})
+            entries = pd.DataFrame({"entry": np.arange(totals.size), "total": totals})
+            yield entries.assign(product_code=product, n_runs=len(z))
 
 
 def _invert(entries: pd.DataFrame) -> pd.DataFrame:

@@ -30,7 +30,11 @@ def fit_tester_bias(readings: DataFrame, max_stops_per_task: int = MAX_STOPS_PER
     units = unit_routes(readings.where(is_production_unit() & has_tester()), ["parameter_name"])
     stops = staged(route_stops(units, ["parameter_name"]))
     shared = stops.where("shared").select(
-        *_TESTER, "route", "n", (F.col("units") * F.col("n")).alias("weight"), _off_route_mean("mean_level").alias("gap")
+        *_TESTER,
+        "route",
+        "n",
+        (F.col("units") * F.col("n")).alias("weight"),
+        _off_route_mean("mean_level").alias("gap"),
     )
     shared = with_group_totals(shared, ["parameter_name"], (F.count("*") <= max_stops_per_task).alias("fits_in_task"))
     biases = per_group(shared.where("fits_in_task"), "parameter_name").applyInPandas(
@@ -97,8 +101,10 @@ def _solve_on_cluster(stops: DataFrame) -> DataFrame:
             state.join(pulls, _TESTER)
             .withColumn("image", direction + F.col("pull"))
             .withColumn("step", error / dot(direction, image))
-            .withColumns({"bias": F.col("bias") + F.col("step") * direction, "residual": residual - F.col("step") * image})
-            .withColumns({"direction": residual + dot(residual, residual) / error * direction, "error": dot(residual, residual)})
+            .withColumn("bias", F.col("bias") + F.col("step") * direction)
+            .withColumn("residual", residual - F.col("step") * image)
+            .withColumn("direction", residual + dot(residual, residual) / error * direction)
+            .withColumn("error", dot(residual, residual))
         )
         state = staged(state.where(~is_open).unionByName(stepped.select(*state.columns)))
     return state.select(*_TESTER, "bias")

@@ -76,7 +76,8 @@ def _find_changes(series: pd.DataFrame) -> pd.DataFrame:
     ]
     key = series[_SERIES].iloc[0]
     return pd.DataFrame(
-        [(*key, series["start"][at], kind, before, after, at - start, stop - at, evidence) for kind, start, at, stop, before, after, evidence in changes]
+        (*key, series["start"][at], kind, before, after, at - start, stop - at, evidence)
+        for kind, start, at, stop, before, after, evidence in changes
     )
 
 

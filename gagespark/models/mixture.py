@@ -56,8 +56,9 @@ def two_population_mixture(readings: DataFrame) -> DataFrame:
     )
     fits = per_group(bins, "parameter_name").applyInPandas(_fit, _FIT)
 
-    peaks = [F.log(share) - ((z - F.col(mean)) / sigma) ** 2 / 2 for share, mean in ((weight, "low"), (1 - weight, "high"))]
-    log_density = F.greatest(*peaks) + F.log1p(F.exp(-F.abs(peaks[0] - peaks[1]))) - F.log(sigma)
+    low = F.log(weight) - ((z - F.col("low")) / sigma) ** 2 / 2
+    high = F.log(1 - weight) - ((z - F.col("high")) / sigma) ** 2 / 2
+    log_density = F.greatest(low, high) + F.log1p(F.exp(-F.abs(low - high))) - F.log(sigma)
     return (
         join_lookup(standardised, fits, ["parameter_name"])
         .groupBy(
@@ -79,15 +80,17 @@ def _fit(bins: pd.DataFrame) -> pd.DataFrame:
 
     def improve(in_low: np.ndarray):
         """One iteration for many fits at once. Each row says how far each bin belongs to the lower peak."""
-        masses = [in_low * share, (1 - in_low) * share]
-        low, high = (mass @ mean / np.maximum(mass.sum(axis=1), 1e-300) for mass in masses)
-        squares = [(mean - peak[:, None]) ** 2 for peak in (low, high)]
-        variance = within_bins + (masses[0] * squares[0] + masses[1] * squares[1]).sum(axis=1)
-        weight = masses[0].sum(axis=1).clip(MIN_WEIGHT, 1 - MIN_WEIGHT)
-        peaks = [np.log(w)[:, None] - square / (2 * variance[:, None]) for w, square in zip((weight, 1 - weight), squares)]
-        mixed = np.logaddexp(*peaks)
+        low_mass, high_mass = in_low * share, (1 - in_low) * share
+        low, high = (mass @ mean / np.maximum(mass.sum(axis=1), 1e-300) for mass in (low_mass, high_mass))
+        low_squares, high_squares = (mean - low[:, None]) ** 2, (mean - high[:, None]) ** 2
+        variance = within_bins + (low_mass * low_squares + high_mass * high_squares).sum(axis=1)
+        weight = low_mass.sum(axis=1).clip(MIN_WEIGHT, 1 - MIN_WEIGHT)
+
+        low_peak = np.log(weight)[:, None] - low_squares / (2 * variance[:, None])
+        high_peak = np.log(1 - weight)[:, None] - high_squares / (2 * variance[:, None])
+        mixed = np.logaddexp(low_peak, high_peak)
         gain = mixed @ share + (1 - np.log(variance) - within_bins / variance) / 2
-        return np.exp(peaks[0] - mixed), gain, np.column_stack([weight, low, high, np.sqrt(variance)])
+        return np.exp(low_peak - mixed), gain, np.column_stack([weight, low, high, np.sqrt(variance)])
 
     in_low, gain, fits = improve(np.tri(len(share)))
     starts = pd.Series(np.nan_to_num(gain)).groupby(np.searchsorted(_START_SHARES, share.cumsum())).idxmax().to_numpy()

@@ -45,7 +45,8 @@ def failure_features(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFram
     flags = [*bands, *map(F.col, ["several_missed", "previous_passed", "previous_failed", "failed_before_that"])]
     features = array_to_vector(F.array(*[F.when(flag, 1.0).otherwise(0.0) for flag in flags]))
     failures = failed_runs(test_runs).join(misses, "test_id", "left")
-    return failures.select("test_id", "serial", "test_start_time", "next_start", "next_passed", features.alias("features"))
+    columns = ["test_id", "serial", "test_start_time", "next_start", "next_passed"]
+    return failures.select(*columns, features.alias("features"))
 
 
 def train(failures: DataFrame, model_path: str) -> None:
@@ -54,7 +55,7 @@ def train(failures: DataFrame, model_path: str) -> None:
     Half an observation of each outcome serves as a prior, which keeps the odds finite when the
     history is short or knows only one outcome.
     """
-    observed = failures.select(F.col("next_passed").cast("double").alias("label"), "features", F.lit(1.0).alias("weight"))
+    observed = failures.selectExpr("double(next_passed) AS label", "features", "double(1) AS weight")
     featureless = array_to_vector(F.array_repeat(F.lit(0.0), _N_FEATURES))
     prior = failures.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), featureless, F.lit(0.5))
     model = LogisticRegression(regParam=0.01, standardization=False, weightCol="weight").fit(observed.union(prior))
@@ -64,7 +65,8 @@ def train(failures: DataFrame, model_path: str) -> None:
 def score(failures: DataFrame, model_path: str) -> DataFrame:
     """Each failure's `pass_probability` under the saved model."""
     predictions = LogisticRegressionModel.load(model_path).transform(failures)
-    return predictions.select("test_id", "serial", "next_passed", vector_to_array("probability")[1].alias("pass_probability"))
+    probability = vector_to_array("probability")[1].alias("pass_probability")
+    return predictions.select("test_id", "serial", "next_passed", probability)
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.staging import run_together, staged
-from gagespark.functions.numbers import has_tolerance, ordered_limits, share
+from gagespark.functions.numbers import array_sum, has_tolerance, ordered_limits, share
 from gagespark.operators.database import has_tester
 from gagespark.sources.logs import write_table
 
@@ -45,7 +45,7 @@ def cluster_shapes(readings: DataFrame, output: str, n_clusters: int = CLUSTERS)
     mean_shape = F.array(*[F.avg(F.col("shape")[number]) for number in range(BANDS)])
     clusters = members.groupBy("cluster").agg(F.count("*").alias("n_histograms"), mean_shape.alias("mean_shape"))
     squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(array_sum(squares))
     return members.join(write_table(clusters, f"{output}/cluster_shapes"), "cluster").select(
         *_KEYS, "n_readings", "cluster", distance.alias("distance")
     )

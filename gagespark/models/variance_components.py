@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gagespark.distributed.joins import join_lookup
 from gagespark.distributed.ordering import with_position
 from gagespark.distributed.staging import per_group, staged
-from gagespark.functions.numbers import has_tolerance, near_limits
+from gagespark.functions.numbers import array_sum, has_tolerance, near_limits
 from gagespark.models.routes import route_stops, unit_routes
 from gagespark.operators.database import has_tester, is_production_unit
 
@@ -99,21 +99,19 @@ def _level_products(units: DataFrame) -> DataFrame:
     """What the squared weighted sum of a unit's levels needs, added up per route.
 
     A stop's weight depends only on its number of readings. So the levels are first summed by that
-    number, of which a unit has one or two, and only those sums are multiplied.
+    number, and only those sums are multiplied. That gives fewer products than twice the readings.
     """
 
     def total_of(n):
         levels = F.filter("stops", lambda stop: stop["n"] == n)["level"]
-        return F.struct(n.alias("n"), F.aggregate(levels, F.lit(0.0), lambda total, level: total + level).alias("total"))
-
-    def products_with(a):
-        return F.transform("totals", lambda b: F.struct(a["n"].alias("n_a"), b["n"].alias("n_b"), (a["total"] * b["total"]).alias("product")))
+        return F.struct(n.alias("n"), array_sum(levels).alias("total"))
 
     return (
         units.withColumn("totals", F.transform(F.array_distinct("stops.n"), total_of))
-        .select(*_BLOCK, "route", F.inline(F.flatten(F.transform("totals", products_with))))
+        .select("*", F.inline("totals").alias("n_a", "total_a"))
+        .select("*", F.inline("totals").alias("n_b", "total_b"))
         .groupBy(*_BLOCK, "route", "n_a", "n_b")
-        .agg(F.sum("product").alias("product"))
+        .agg(F.sum(F.col("total_a") * F.col("total_b")).alias("product"))
     )
 
 
@@ -151,7 +149,8 @@ class _Likelihood:
         size, mass = self.n_testers, self.units * weight
         coupling = (mass * shrink[self.route])[self.row] * weight[self.column]
         information = np.diag(np.bincount(self.tester, mass))
-        information -= np.bincount(self.tester[self.row] * size + self.tester[self.column], coupling, size**2).reshape(size, size)
+        entry = self.tester[self.row] * size + self.tester[self.column]
+        information -= np.bincount(entry, coupling, size**2).reshape(size, size)
         score = np.bincount(self.tester, mass * (self.mean - unit_effect[self.route]))
         squares = weight @ self.squares - (shrink[self.product_route] * weight_a * weight_b) @ self.product
 

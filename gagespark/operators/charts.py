@@ -47,14 +47,29 @@ class Charts:
         windows = with_window(self._first_limits()).withColumns({"n_bins": n_bins, "bin_width": span / n_bins})
         return Lookup(windows, self.keys)
 
+    @cached_property
+    def axis(self) -> DataFrame:
+        """Each unit's position `x_pos` on the scatter axis of each chart."""
+        return serial_axis(self.rows, self.keys)
+
     def specs(self) -> DataFrame:
         """Every chart with its description and its limits as they stand, null if it has none."""
         return self._descriptions().join(self._first_limits(), self.keys, "left")
 
+    def zoned_rows(self) -> DataFrame:
+        """The rows with their window and `zone`, which is null without a value or a window."""
+        value = F.col("value")
+        zone = (
+            F.when(value < F.col("y_min"), "below")
+            .when(value <= F.col("y_max"), "in")
+            .when(value > F.col("y_max"), "above")
+        )
+        return self.windows.join(self.rows.drop("lower_limit", "upper_limit"), "left").withColumn("zone", zone)
+
     def scatter_points(self) -> DataFrame:
         """Every numeric reading at its unit's position, with its zone."""
-        points = self._zoned().where(F.isnotnull("value"))
-        return points.join(serial_axis(self.rows, self.keys), [*self.keys, "serial"]).select(
+        points = self.zoned_rows().where(F.isnotnull("value"))
+        return points.join(self.axis, [*self.keys, "serial"]).select(
             "row_ord", *self.keys, "serial", "test_id", "x_pos", "value", "zone"
         )
 
@@ -64,7 +79,7 @@ class Charts:
         A point's `weight` is the number of points that it stands for. The sample takes the smallest
         hashes of the row numbers, so it is the same on every run.
         """
-        points = self._zoned().where(F.isnotnull("value")).select("row_ord", *self.keys, "serial", "value", "zone")
+        points = self.zoned_rows().where(F.isnotnull("value")).select("row_ord", *self.keys, "serial", "value", "zone")
         is_off_chart = F.coalesce(F.col("zone") != "in", F.lit(False))
         others = points.where(~is_off_chart)
         weights = others.groupBy(*self.keys).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
@@ -74,7 +89,7 @@ class Charts:
 
     def overflow_counts(self) -> DataFrame:
         """Per chart and unit, how many values lie below, in and above the window."""
-        return self._zoned().groupBy(*self.keys, "serial").agg(*_zone_counts())
+        return self.zoned_rows().groupBy(*self.keys, "serial").agg(*_zone_counts())
 
     def bins(self) -> DataFrame:
         """The equal bins that cover each window, numbered from 0. Equal limits give none."""
@@ -88,7 +103,7 @@ class Charts:
         A bin holds its lower edge, and the last one also its upper edge. Values off the chart count nowhere.
         """
         frequencies = (
-            self._zoned()
+            self.zoned_rows()
             .where(F.isnotnull("value") & F.isnotnull("n_bins"))
             .groupBy(*self.keys, _bin_of(F.col("value")).alias("bin"))
             .count()
@@ -114,7 +129,7 @@ class Charts:
         """One row per chart: its window, its units, its values by zone and its number of bins."""
         n_values = F.count("value")
         return (
-            self._zoned()
+            self.zoned_rows()
             .groupBy(*self.keys, "y_min", "y_max")
             .agg(
                 F.count_distinct("serial").alias("n_serials"),
@@ -134,16 +149,6 @@ class Charts:
     def _descriptions(self) -> DataFrame:
         return self._first_rows(self.rows, F.col("description") == "").select(*self.keys, "description")
 
-    def _zoned(self) -> DataFrame:
-        """The rows with their window and `zone`, which is null without a value or a window."""
-        value = F.col("value")
-        zone = (
-            F.when(value < F.col("y_min"), "below")
-            .when(value <= F.col("y_max"), "in")
-            .when(value > F.col("y_max"), "above")
-        )
-        return self.windows.join(self.rows.drop("lower_limit", "upper_limit"), "left").withColumn("zone", zone)
-
 
 def with_window(specs: DataFrame) -> DataFrame:
     """Order the limits, flag `inverted` ones, and add the chart's window from `y_min` to `y_max`."""

@@ -65,7 +65,8 @@ def clean_runs(test_runs: DataFrame, *columns: str, where: Column | None = None)
 
 def clean_outcomes(test_outcomes: DataFrame) -> DataFrame:
     """The outcomes that have a name, with trimmed text and the reading as `value`."""
-    outcomes = test_outcomes.withColumns({name: trimmed(name) for name in ("parameter_name", "description", "comparator")})
+    texts = ("parameter_name", "description", "comparator")
+    outcomes = test_outcomes.withColumns({name: trimmed(name) for name in texts})
     return outcomes.withColumnRenamed("param_value_float", "value").where(F.col("parameter_name") != "")
 
 

@@ -39,23 +39,9 @@ def run_database_studies(
     outcomes = extractable_outcomes(test_outcomes)
     runs = staged(_extracted_runs(settings, study_units, test_runs, outcomes))
     results = staged(_results(_kept_runs(runs, settings), outcomes))
-
-    extracts = runs.groupBy("study_id").agg(F.bool_or("has_tester").alias("has_tester"))
-    limits = results.groupBy("study_id").agg(F.min(F.when(F.col("limits_differ"), F.col("parameter_name"))).alias("parameter_name"), F.count("*").alias("n_parameters"))
-    stopped_by_limits = F.isnotnull("parameter_name") & ~F.col("forced")
-    reason = (
-        F.when(F.isnull("has_tester"), "empty_extract")
-        .when(stopped_by_limits, "inconsistent_limits")
-        .when(F.isnull("n_parameters"), "no_valid_rows")
-        .when(~F.col("has_tester"), "no_tester")
-    )
-    failures = staged(
-        settings.join(extracts, "study_id", "left")
-        .join(limits, "study_id", "left")
-        .select("study_id", reason.alias("reason"), F.when(stopped_by_limits, F.col("parameter_name")).alias("parameter_name"))
-        .where(F.isnotnull("reason"))
-    )
-    return DatabaseStudies(results.join(failures, "study_id", "left_anti").select("study_id", *RESULT_COLUMNS), failures)
+    failures = staged(_failures(settings, runs, results))
+    summaries = results.join(failures, "study_id", "left_anti").select("study_id", *RESULT_COLUMNS)
+    return DatabaseStudies(summaries, failures)
 
 
 def study_readiness(studies: DataFrame, study_units: DataFrame, test_runs: DataFrame) -> DataFrame:
@@ -87,7 +73,9 @@ def study_readiness(studies: DataFrame, study_units: DataFrame, test_runs: DataF
     return needs.join(units, "study_id", "left").join(testers, "study_id", "left").fillna(0).withColumn("ready", ready)
 
 
-def _extracted_runs(settings: DataFrame, study_units: DataFrame, test_runs: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _extracted_runs(
+    settings: DataFrame, study_units: DataFrame, test_runs: DataFrame, outcomes: DataFrame
+) -> DataFrame:
     """One row per study and run of its extract. Copied run rows become a weight, not repeated rows."""
     runs = (
         extractable_runs(test_runs)
@@ -141,3 +129,25 @@ def _results(kept: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     limits_differ = (F.min("least_limits") != F.max("greatest_limits")).alias("limits_differ")
     return tolerance_use(ranges, keys, F.col("d2"), limits_differ)
+
+
+def _failures(settings: DataFrame, runs: DataFrame, results: DataFrame) -> DataFrame:
+    """The studies that their gate stops, with the `reason` and any `parameter_name` whose limits differ."""
+    extracts = runs.groupBy("study_id").agg(F.bool_or("has_tester").alias("has_tester"))
+    parameters = results.groupBy("study_id").agg(
+        F.count("*").alias("n_parameters"),
+        F.min(F.when(F.col("limits_differ"), F.col("parameter_name"))).alias("inconsistent"),
+    )
+    stopping_parameter = F.when(~F.col("forced"), F.col("inconsistent"))
+    reason = (
+        F.when(F.isnull("has_tester"), "empty_extract")
+        .when(stopping_parameter.isNotNull(), "inconsistent_limits")
+        .when(F.isnull("n_parameters"), "no_valid_rows")
+        .when(~F.col("has_tester"), "no_tester")
+    )
+    return (
+        settings.join(extracts, "study_id", "left")
+        .join(parameters, "study_id", "left")
+        .select("study_id", reason.alias("reason"), stopping_parameter.alias("parameter_name"))
+        .where(F.isnotnull("reason"))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gagespark.jobs.distribution import analyse_distributions
 from gagespark.jobs.study import write_filtered
-from gagespark.operators import charts
+from gagespark.operators import charts, drawing
 from gagespark.operators.validation import parse_numbers
 from gagespark.plans.inputs import read_retained
 from gagespark.sources.folders import new_folder
@@ -61,5 +61,10 @@ def chart_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _charts(spark, data_dir).catalog()
 
 
+def chart_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter's scatter and histogram, drawn from all its readings as an SVG image."""
+    return drawing.chart_images(_charts(spark, data_dir))
+
+
 def _charts(spark: SparkSession, data_dir: str) -> charts.Charts:
     return charts.Charts(parse_numbers(read_retained(spark, data_dir)))

@@ -10,8 +10,10 @@ WITH cells AS (
     QUALIFY count(*) OVER (PARTITION BY study_id, parameter_name, serial)
             = count(DISTINCT tester_name) OVER (PARTITION BY study_id, parameter_name)
 ), means AS (
-    SELECT *, avg(mean) OVER unit AS unit_mean, avg(mean) OVER tester AS tester_mean, avg(mean) OVER study AS grand_mean,
-           tester_name = min(tester_name) OVER study AS on_first_tester, serial = min(serial) OVER study AS of_first_unit
+    SELECT *, avg(mean) OVER unit AS unit_mean, avg(mean) OVER tester AS tester_mean,
+           avg(mean) OVER study AS grand_mean,
+           tester_name = min(tester_name) OVER study AS on_first_tester,
+           serial = min(serial) OVER study AS of_first_unit
     FROM crossed
     WINDOW study AS (PARTITION BY study_id, parameter_name),
            unit AS (PARTITION BY study_id, parameter_name, serial),

@@ -3,7 +3,8 @@ WITH newest AS (
     SELECT * FROM readings JOIN listed_units USING (serial)
     WHERE tester_name <> ''
     QUALIFY row_number() OVER (
-        PARTITION BY study_id, parameter_name, serial, tester_name ORDER BY test_start_time DESC NULLS LAST, outcome_id DESC
+        PARTITION BY study_id, parameter_name, serial, tester_name
+        ORDER BY test_start_time DESC NULLS LAST, outcome_id DESC
     ) <= 3
 ), cells AS (
     SELECT study_id, parameter_name, serial, tester_name,

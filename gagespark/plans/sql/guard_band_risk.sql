@@ -1,6 +1,7 @@
 -- uses: valid_measurements
 WITH ordered AS (
-    SELECT parameter_name, least(lower_limit, upper_limit) AS lo, greatest(lower_limit, upper_limit) AS hi, serial, value
+    SELECT parameter_name, least(lower_limit, upper_limit) AS lo, greatest(lower_limit, upper_limit) AS hi,
+           serial, value
     FROM valid_measurements
     WHERE lower_limit <> upper_limit
 ), guards AS (

@@ -1,6 +1,7 @@
 -- uses: log_rows
 WITH named AS (
-    SELECT *, comparator <> 'GELE' AS ignored, count(*) OVER (PARTITION BY parameter_name, tester_name, comparator) AS uses
+    SELECT *, comparator <> 'GELE' AS ignored,
+           count(*) OVER (PARTITION BY parameter_name, tester_name, comparator) AS uses
     FROM log_rows
     WHERE passed AND parameter_name <> ''
 )
@@ -10,7 +11,8 @@ SELECT parameter_name, tester_name, count(*) AS n_rows, count(*) FILTER (ignored
        bool_and(ignored) AS hidden,
        EXISTS (
            FROM named other
-           WHERE other.parameter_name = own.parameter_name AND other.tester_name <> own.tester_name AND NOT other.ignored
+           WHERE other.parameter_name = own.parameter_name AND other.tester_name <> own.tester_name
+             AND NOT other.ignored
        ) AS gele_elsewhere
 FROM named own
 GROUP BY parameter_name, tester_name

@@ -7,6 +7,7 @@ WITH counts (table_name, n_rows) AS (
     UNION ALL SELECT 'scatter_points', count(*) FROM scatter_points
     UNION ALL SELECT 'histogram', count(*) FROM histogram
 )
-SELECT (SELECT 'grr_summary_' || regexp_replace(tester_name, '[^A-Za-z0-9_-]', '_', 'g') FROM resolve_tester) AS folder, *
+SELECT (SELECT 'grr_summary_' || regexp_replace(tester_name, '[^A-Za-z0-9_-]', '_', 'g') FROM resolve_tester)
+           AS folder, *
 FROM counts
 WHERE EXISTS (FROM run_study)

@@ -26,6 +26,7 @@ WITH extracted AS (
 )
 SELECT study_id, parameter_name, sum(n)::BIGINT AS count,
        arg_min(lo, serial) AS lower_limit, arg_min(hi, serial) AS upper_limit,
-       avg(value_range) / divisor AS repeatability, 100 * repeatability / abs(upper_limit - lower_limit) AS tolerance_pct
+       avg(value_range) / divisor AS repeatability,
+       100 * repeatability / abs(upper_limit - lower_limit) AS tolerance_pct
 FROM units
 GROUP BY study_id, divisor, parameter_name

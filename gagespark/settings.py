@@ -30,12 +30,17 @@ TEMPERATURE_PARAMETER = "ambient_temp"
 
 @dataclass(frozen=True)
 class StudySettings:
-    """How a study is run. With `force`, differing limits of a parameter warn instead of stopping it."""
+    """How a study is run.
+
+    With `force`, differing limits of a parameter warn instead of stopping it. With `draw`, the
+    charts are also delivered as images.
+    """
 
     max_runs: int = MAX_RUNS
     d2: float = D2
     force: bool = False
     bin_fraction: float = BIN_FRACTION
+    draw: bool = False
 
     def __post_init__(self):
         for name in ("max_runs", "d2", "bin_fraction"):

@@ -43,8 +43,7 @@ class Replay:
         self.n_loads = n_loads
         if "inbox" not in list_names(self.spark, folder):
             number = load_number(tables[self.names[0]], arrival, n_loads)
-            writers = {name: rows.withColumn("load", number).write.partitionBy("load") for name, rows in tables.items()}
-            run_together(self.spark, *[partial(writers[name].parquet, self._waiting(name), "overwrite") for name in tables])
+            run_together(self.spark, *[partial(self._cut, name, rows, number) for name, rows in tables.items()])
         for name in self.names:
             make_folder(self.spark, self.inbox(name))
 
@@ -60,5 +59,8 @@ class Replay:
                     move_folder(self.spark, f"{self._waiting(name)}/load={load}", f"{self.inbox(name)}/{load}")
             yield load
 
+    def _cut(self, name: str, rows: DataFrame, number: Column) -> None:
+        rows.withColumn("load", number).write.mode("overwrite").partitionBy("load").parquet(self._waiting(name))
+
     def _waiting(self, name: str) -> str:
         return f"{self.folder}/waiting/{name}"

@@ -116,7 +116,8 @@ def _update_alerts(batch: Batch, changed: DataFrame) -> None:
     batch.upsert(LIMIT_PAIRS, changed)
     affected = batch.after(LIMIT_PAIRS).join(changed.select("parameter_name").distinct(), "parameter_name", "left_semi")
     arrival = F.struct("first_loaded_at", "first_outcome_id")
-    pairs = with_group_totals(affected, ["parameter_name"], F.count("*").alias("n_pairs"), F.min(arrival).alias("earliest"))
+    totals = [F.count("*").alias("n_pairs"), F.min(arrival).alias("earliest")]
+    pairs = with_group_totals(affected, ["parameter_name"], *totals)
     batch.upsert(LIMIT_ALERTS, pairs.where(F.col("n_pairs") > 1).withColumn("is_first", arrival == F.col("earliest")))
 
 

@@ -232,7 +232,8 @@ def _odd_database(draw: random.Random) -> tuple[list[dict], list[dict]]:
                 "comparator": draw.choice(_COMPARATORS),
                 "loaded_at": loaded_at + draw.choice([tick] * 4 + [day, -day, day + tick, -day - tick]),
             }
-            for column, number in dict(param_value_float=draw.choice(values), lower_limit=lower, upper_limit=upper).items():
+            numbers = {"param_value_float": draw.choice(values), "lower_limit": lower, "upper_limit": upper}
+            for column, number in numbers.items():
                 outcome[column] = draw.choice([None, math.nan, -math.inf]) if draw.random() < 0.04 else number
             outcomes += [outcome] * draw.choice([1] * 15 + [2])
     draw.shuffle(outcomes)

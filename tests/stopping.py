@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -12,7 +12,8 @@ from gagespark.sources import store
 @contextmanager
 def stopped_before_commit() -> Iterator[None]:
     """The job in the block writes all its tables, and dies before it marks the batch as finished."""
-    with patch.object(store, "make_folder", side_effect=OSError("power cut")), pytest.raises(Exception, match="power cut"):
+    die = Mock(side_effect=OSError("power cut"))
+    with patch.object(store, "make_folder", die), pytest.raises(Exception, match="power cut"):
         yield
 
 

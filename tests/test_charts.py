@@ -1,12 +1,16 @@
+from pathlib import Path
+from xml.etree import ElementTree
+
 import numpy as np
 import pytest
 
 from gagespark import MissingColumnsError
-from gagespark.jobs.distribution import analyse_distributions
+from gagespark.jobs.distribution import analyse_distributions, write_chart_pages
+from gagespark.operators import drawing
 from gagespark.operators.charts import Charts
 from gagespark.operators.columns import bind_log
 from gagespark.operators.validation import parse_numbers
-from gagespark.plans.charts import scatter_sample
+from gagespark.plans.charts import chart_images, scatter_sample
 from tests.comparing import assert_same_rows, defined_frame
 from tests.plant import csv_text, table
 
@@ -40,7 +44,8 @@ def test_charts_without_limits_tolerance_or_values_have_no_bins(spark):
         ],
     )
     assert charts.histogram().isEmpty()
-    assert_same_rows(charts.scatter_points().select("parameter_name", "zone"), [("a-b", None), ("a/b", "in"), ("d", "in")])
+    zones = charts.scatter_points().select("parameter_name", "zone")
+    assert_same_rows(zones, [("a-b", None), ("a/b", "in"), ("d", "in")])
     assert_same_rows(
         charts.catalog().select("file_stem", "has_data"),
         [("a_b_Voltage_png", True), ("a_b_Voltage_png", True), ("c_png", False), ("d_Voltage_png", True)],
@@ -74,5 +79,36 @@ def test_a_thinned_scatter_keeps_outliers_weights_and_shape(spark, request, tabl
         drawn = sample[sample.row_ord.isin(everything.row_ord)]
         assert len(drawn) == min(len(everything), 200), name
         assert drawn.weight.sum() == pytest.approx(len(everything))
-        shares = [np.searchsorted(np.sort(rows.value), everything.value, "right") / len(rows) for rows in (drawn, everything)]
-        assert np.abs(shares[0] - shares[1]).max() < 0.2
+        for value in everything.value.unique():
+            assert abs((drawn.value <= value).mean() - (everything.value <= value).mean()) < 0.2
+
+
+def readings_shown(image, kind):
+    return sum(int(mark[0].text.split()[0]) for mark in image.iterfind(f"*[@class='{kind}']"))
+
+
+def test_images_account_for_every_reading(spark, odd_dir):
+    overview = defined_frame("distribution_analysis", odd_dir)
+    in_bins = overview.n_in * (overview.n_bins > 0)
+    expected = zip(overview.parameter_name, overview.n_in, overview.n_below + overview.n_above, in_bins)
+    images = {name: ElementTree.fromstring(svg) for name, _, svg in chart_images(spark, odd_dir).collect()}
+    shown = [(name, *[readings_shown(images[name], kind) for kind in ("in", "off", "bar")]) for name in images]
+    assert_same_rows(shown, expected)
+
+
+def test_an_image_of_many_units_stays_small_and_puts_values_at_their_height(spark):
+    rows = [{"serial_num": str(unit), "param_value_float": "10"} for unit in range(5000)]
+    image = ElementTree.fromstring(drawing.chart_images(charts_of(spark, rows)).first().svg)
+    dots = image.findall("*[@class='in']")
+    assert len(dots) == drawing.SCATTER_WIDTH / drawing.CELL and readings_shown(image, "in") == 5000
+    assert {float(dot.get("cy")) for dot in dots} == {drawing.TOP + drawing.HEIGHT / 12}
+
+
+def test_pages_hold_the_images_with_text_from_the_log_escaped(spark, output):
+    # A made-up description that would run as a script if it were not escaped.
+    write_chart_pages(charts_of(spark, [{"description": '<script>"%s" &\n\xb5</script>'}]), output)
+    (page,) = Path(output).glob("chart_pages/*.htm")
+    heading, image = page.read_text(encoding="utf-8").splitlines()
+    assert heading.startswith('<!doctype html><meta charset="utf-8">')
+    title = ElementTree.fromstring(image).find("*[@class='heading']").text
+    assert title == 'Scatter Plot for volt - <script>"%s" & \xb5</script>'

@@ -12,7 +12,8 @@ from tests.plant import NEW_YEAR, table
 def test_one_study_of_an_extract_goes_straight_into_the_study_job(spark, output):
     starts = [NEW_YEAR + timedelta(microseconds=micros) for micros in (0, 1, 10, 10**6)]
     runs = [{"test_id": 9 - number, "test_start_time": start} for number, start in enumerate(starts)]
-    outcomes = [{"test_id": 9 - number, "param_value_float": x} for number, x in enumerate([100, 1e-7, 1, 1.7140001, 3])]
+    values = [100, 1e-7, 1, 1.7140001, 3]
+    outcomes = [{"test_id": 9 - number, "param_value_float": value} for number, value in enumerate(values)]
     neighbour = 7 + database.EXTRACT_BUCKETS
     database.write_extract(
         table(spark, "test_runs", [*runs, {"test_id": 5, "serial_num": "B"}]),

@@ -121,7 +121,7 @@ def test_clipping_equals_a_loop_over_the_values(spark, buckets):
         kept = [value for value in values if low <= value <= high]
         return (len(kept), rounds, mean, std_dev) if kept == values else clipped(kept, rounds + 1)
 
-    values = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, x double")
+    values = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], ["name", "x"])
     expected = [(name, len(group), *clipped(group)) for name, group in groups.items()]
     assert_same_rows(clip_repeatedly(values, "name", "x", rule, buckets), expected)
 

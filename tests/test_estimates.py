@@ -58,7 +58,8 @@ def test_quantiles_are_readings_of_nearly_the_right_rank(spark, data_dir):
 
 def test_sketches_count_units_within_five_percent(spark, data_dir):
     readings = defined_frame("readings", data_dir).dropna(subset="test_start_time")
-    periods = pd.concat([readings.assign(period=period) for period in (readings.test_start_time.dt.strftime("%Y-%m"), "all")])
+    months = readings.test_start_time.dt.strftime("%Y-%m")
+    periods = pd.concat([readings.assign(period=months), readings.assign(period="all")])
     exact = periods.groupby(["parameter_name", "period"]).serial.agg(["size", "nunique"])
     estimates = monitoring.approx_units_tested(spark, data_dir).toPandas().set_index(exact.index.names).sort_index()
     assert estimates.n_readings.equals(exact["size"])
@@ -96,17 +97,19 @@ def test_bootstrap_intervals_follow_the_standard_error(spark, data_dir):
 @pytest.mark.parametrize("block_units", [7, 4096])
 def test_resampling_in_blocks_equals_plain_resampling(spark, block_units):
     draw = np.random.default_rng(0)
-    ranges = {"even": draw.uniform(5, 6, 100), "one wild unit": np.r_[draw.uniform(0, 1, 99), 9.9e37], "two": [1.0, 3.0]}
+    ranges = {"even": draw.uniform(5, 6, 100), "one wild": np.r_[draw.uniform(0, 1, 99), 9.9e37], "two": [1.0, 3.0]}
     measurements = units_with_ranges(spark, **ranges)
     intervals = uncertainty.bootstrap_interval(measurements, d2=1.0, block_units=block_units).collect()
     for name, n_units, _, low, high in intervals:
         means = draw.choice(ranges[name], (50_000, n_units)).mean(axis=1)
         assert [low, high] == pytest.approx(np.percentile(means, [2.5, 97.5]), abs=0.3 * means.std())
-    assert_same_rows(uncertainty.bootstrap_interval(measurements.repartition(3), d2=1.0, block_units=block_units), intervals)
+    again = uncertainty.bootstrap_interval(measurements.repartition(3), d2=1.0, block_units=block_units)
+    assert_same_rows(again, intervals)
 
 
 def test_groups_of_testers_follow_chains_of_shared_units(spark, data_dir):
-    runs = defined_frame("clean_runs", data_dir).query("passed and tester_name != '' and serial not in ('', 'CHECK-UNIT')")
+    runs = defined_frame("clean_runs", data_dir)
+    runs = runs.query("passed and tester_name != '' and serial not in ('', 'CHECK-UNIT')")
     linked = runs.merge(runs, on="serial").groupby("tester_name_x").tester_name_y.agg(set).to_dict()
     reached = dict(linked)
     for _ in linked:

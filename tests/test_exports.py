@@ -57,7 +57,8 @@ def parse_by_character(text):
 def test_every_short_text_is_parsed_as_by_character(spark):
     bodies = ["".join(text) for length in range(7) for text in itertools.product('a,"\n\r', repeat=length)]
     texts = bodies + [f"x,y\n{body}" for body in bodies] + ["x\n" + "\\\n" * 7 + '"' + 'a""\n' * 100_000 + '"']
-    scanned = scan_files(table(spark, "export_files", [{"content": text} for text in texts]), ["cells"], block_records=2)
+    export_files = table(spark, "export_files", [{"content": text} for text in texts])
+    scanned = scan_files(export_files, ["cells"], block_records=2)
     parsed = dict(enumerate(map(parse_by_character, texts)))
 
     malformed = {row.file_id for row in scanned.files.where(F.isnotnull("fault")).select("file_id").collect()}
@@ -84,7 +85,8 @@ def test_malformed_files_are_quarantined_whole_with_their_first_fault(spark, out
 
 def test_unbound_files_are_reported_with_their_columns(spark, files, output):
     exports.resolve_export_columns(files, output)
-    assert_same_rows(spark.read.parquet(f"{output}/unbound_files"), [(3, "missing_column", "serial", list(LOG_ROW)[1:])])
+    report = spark.read.parquet(f"{output}/unbound_files")
+    assert_same_rows(report, [(3, "missing_column", "serial", list(LOG_ROW)[1:])])
 
 
 def test_each_verdict_is_explained(spark, files, output):
@@ -103,10 +105,8 @@ def test_a_failed_file_keeps_its_filtered_rows_and_stops_no_other(spark, files,
     assert file_ids("quarantine") == {1, 2, 3, 4, 5, 6}
     assert file_ids("chart_catalog") == file_ids("scatter_points") == file_ids("histogram") == {0}
     filtered = spark.read.parquet(f"{output}/filtered").where("file_id IN (0, 4)")
-    assert_same_rows(
-        filtered.selectExpr("file_id", "record_no", "cells[8]"),
-        [(0, 0, "param_value_float"), (0, 1, "5"), (0, 2, " 6.714 "), (4, 0, "param_value_float"), (4, 1, "5"), (4, 2, "5")],
-    )
+    values = [row.cells[8] for row in filtered.orderBy("file_id", "record_no").collect()]
+    assert values == ["param_value_float", "5", " 6.714 ", "param_value_float", "5", "5"]
 
 
 def test_a_newer_export_replaces_all_rows_of_its_tester(spark, output):
@@ -148,4 +148,5 @@ def test_a_merge_quarantines_skipped_files_and_records(spark, output):
     export_loads.merge_measurements(store, table(spark, "export_files", [{"content": text} for text in contents]))
     assert_same_rows(store.read(export_loads.MERGED_MEASUREMENTS).select("value_raw"), [("last",)])
     assert_same_rows(store.read(export_loads.QUARANTINED_RECORDS).select("record_no", "reason"), [(2, "empty_test_id")])
-    assert_same_rows(store.read(export_loads.QUARANTINED_FILES).select("verdict", "content"), [("malformed", contents[1])])
+    quarantined = store.read(export_loads.QUARANTINED_FILES)
+    assert_same_rows(quarantined.select("verdict", "content"), [("malformed", contents[1])])

@@ -29,7 +29,8 @@ def test_trimming_removes_exactly_the_unicode_white_space(spark):
 
 
 @given(st.lists(st.text("0123456789+-.eE dDfFxXpP,_\x01", max_size=7), min_size=400, max_size=400))
-@example(["NaN", "Inf", "-inf", "+Infinity", "1e999", "-1e999", "1e-999", "0x1p2", "-0X.8P1", "\N{FULLWIDTH DIGIT ONE}"])
+@example(["NaN", "Inf", "-inf", "+Infinity", "1e999", "-1e999", "1e-999"])
+@example(["0x1p2", "-0X.8P1", "\N{FULLWIDTH DIGIT ONE}"])
 @example([a + b + c + d for a in ["", *"+-.1\x01"] for b in "1.e" for c in "1.e+-d" for d in ["", *"1.fD\x01"]])
 def test_only_finite_decimals_are_numbers(spark, texts):
     expected = [float(text) if DECIMAL.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]

@@ -81,7 +81,8 @@ def test_a_late_run_joins_two_sessions(spark, tmp_path):
 
     feed = Feed(spark, tmp_path, "repeat_sessions")
     assert feed.run(test_runs=runs(0, 1, 2, 62, 63, 64)).count() == 2
-    assert_same_rows(feed.run(test_runs=runs(32, 32, 1)), [("A", "BENCH", NEW_YEAR, NEW_YEAR + timedelta(minutes=64), 7, 7)])
+    joined = feed.run(test_runs=runs(32, 32, 1))
+    assert_same_rows(joined, [("A", "BENCH", NEW_YEAR, NEW_YEAR + timedelta(minutes=64), 7, 7)])
 
 
 def test_the_alert_comes_with_the_second_pair_of_limits(spark, tmp_path):

@@ -81,7 +81,8 @@ def test_variance_components_equal_reml_on_the_full_covariance_matrix(spark):
 def test_a_fleet_fitted_in_blocks_recovers_the_planted_variances(spark):
     readings = as_readings(spark, unplanned_readings(n_units=3000, n_testers=24))
     fit = variance_components.variance_components(readings, max_testers=8).first()
-    assert [fit.var_unit, fit.var_tester, fit.var_interaction, fit.var_repeat] == pytest.approx([9, 4, 1, 0.25], rel=0.15)
+    fitted = [fit.var_unit, fit.var_tester, fit.var_interaction, fit.var_repeat]
+    assert fitted == pytest.approx([9, 4, 1, 0.25], rel=0.15)
 
 
 def test_components_that_a_design_cannot_show_are_null(spark):
@@ -89,7 +90,9 @@ def test_components_that_a_design_cannot_show_are_null(spark):
     rows = pd.DataFrame({"parameter_name": names, "serial": list("AABBABAA"), "value": [0.0, 2, 10, 12, 1, 2, 1, 3]})
     fits = variance_components.variance_components(as_readings(spark, rows))
     assert_same_rows(
-        fits.selectExpr("parameter_name", "round(var_unit, 1)", "var_tester", "var_interaction", "round(var_repeat, 2)"),
+        fits.selectExpr(
+            "parameter_name", "round(var_unit, 1)", "var_tester", "var_interaction", "round(var_repeat, 2)"
+        ),
         [("one tester", 49.0, None, None, 2.0), ("no repeats", *[None] * 4), ("one unit", None, None, None, 2.0)],
     )
 
@@ -169,7 +172,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, request, tables, output
         levels = levels.loc[:, (2 * levels.count() >= len(levels)) & (levels.nunique() > 1)]
         z = ((levels - levels.mean()) / levels.std(ddof=0)).fillna(0).to_numpy()
         scores = np.sum(z * np.linalg.solve(z.T @ z / len(z) + 0.01 * np.eye(z.shape[1]), z.T).T, axis=1)
-        expected += [(*run, product, z.shape[1], s / z.shape[1]) for run, s in zip(levels.index.tolist(), scores) if z.size]
+        if width := z.shape[1]:
+            expected += [(*run, product, width, score / width) for run, score in zip(levels.index.tolist(), scores)]
     assert_same_rows(models.run_anomaly_scores(spark, data_dir, output), expected)
 
     some_runs = read_readings(spark, data_dir, run_levels).where(f"test_id = {expected[0][0]}")
@@ -219,7 +223,8 @@ def test_abrupt_changes_are_found_and_drift_weather_and_spikes_are_not(spark):
     shared = {"serial": "CHECK-UNIT", "description": "", "temperature": temperature, "day": day}
     rows = pd.concat(pd.DataFrame({"tester_name": name, "value": values, **shared}) for name, values in series.items())
     start = f"TIMESTAMP_NTZ '{NEW_YEAR}' + make_dt_interval(day) AS test_start_time"
-    found = change_points.change_points(as_readings(spark, rows).selectExpr("*", start)).orderBy("tester_name").collect()
+    readings = as_readings(spark, rows).selectExpr("*", start)
+    found = change_points.change_points(readings).orderBy("tester_name").collect()
 
     planted = [("noisier", "noise", 90, 5), ("step", "offset", 60, 4), ("step on a drift", "offset", 100, -5)]
     assert [(row.tester_name, row.kind) for row in found] == [change[:2] for change in planted]

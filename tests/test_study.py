@@ -95,7 +95,7 @@ def test_selection_of_the_newest_run(spark, rows, expected):
 def test_differing_limits_come_from_the_smallest_serials_newest_row(spark):
     rows = [
         {"serial_num": "B", "test_start_time": "2026", "upper_limit": "30"},
-        {"test_id": "2", "test_start_time": "2025-02", "lower_limit": "20", "upper_limit": "0", "param_value_float": "7"},
+        {"test_start_time": "2025-02", "lower_limit": "20", "upper_limit": "0", "param_value_float": "7"},
         {},
     ]
     measurements = valid_measurements(bind_log(table(spark, "raw_measurements", rows)))
@@ -126,7 +126,7 @@ def test_a_forced_study_warns_and_a_rerun_replaces_its_bundle(spark, output, cap
     assert "tester names differ: ../a b and other" in caplog.text
     assert "limits of volt are inverted: 11.0 > 10.0" in caplog.text
 
-    monkeypatch.setattr(job, "write_chart_tables", lambda *_: 1 / 0)
+    monkeypatch.setattr(job.distribution, "write_chart_tables", lambda *_: 1 / 0)
     result = job.run_study(spark, table(spark, "raw_measurements", rows[:1]), output, forced)
     assert "the distribution analysis failed" in caplog.text
     counts = {"raw": 1, "filtered": 1, "summary": 1, "chart_catalog": 0, "scatter_points": 0, "histogram": 0}
@@ -135,7 +135,8 @@ def test_a_forced_study_warns_and_a_rerun_replaces_its_bundle(spark, output, cap
 
 
 def test_headers_bind_by_priority_and_then_from_the_left(spark):
-    header = "serial serial_num pon.test_id start_time pon.result tester_name param_name desc comp value value lower upper"
+    header = "serial serial_num pon.test_id start_time pon.result tester_name"
+    header += " param_name desc comp value value lower upper"
     cells = [f"cell {number}" for number in range(13)]
     bound = bind_log(spark.createDataFrame([(*cells, 0)]).toDF(*header.split(), "row_ord")).drop("source").first()
     assert (bound.serial, bound.test_id, bound.value_raw, bound.upper_raw) == ("cell 1", "cell 2", "cell 9", "cell 12")
@@ -143,7 +144,7 @@ def test_headers_bind_by_priority_and_then_from_the_left(spark):
 
 def test_missing_columns_are_named_with_the_available_ones(spark):
     raw = table(spark, "raw_measurements", []).drop("tester_name").withColumnRenamed("serial_num", "Serial_Num")
-    with pytest.raises(MissingColumnsError, match="missing columns: serial, tester_name; available: row_ord, Serial_Num"):
+    with pytest.raises(MissingColumnsError, match="columns: serial, tester_name; available: row_ord, Serial_Num"):
         bind_log(raw)
 
 
