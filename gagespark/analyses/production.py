@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.clipping import clip_repeatedly
 from gagespark.distributed.ordering import with_neighbours
-from gagespark.functions.numbers import has_tolerance, is_finite, ordered_limits, share, within_limits
+from gagespark.functions.numbers import has_tolerance, is_finite, ordered_limits, share, unless_constant, within_limits
 from gagespark.functions.text import is_fail, is_pass
 from gagespark.operators.database import (
     READING_ORDER,
@@ -88,7 +88,11 @@ def process_capability(readings: DataFrame) -> DataFrame:
         .groupBy(*keys, "serial")
         .agg(F.max_by("value", F.struct(*READING_ORDER)).alias("value"))
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_units"), F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_dev"))
+        .agg(
+            F.count("*").alias("n_units"),
+            F.avg("value").alias("mean_value"),
+            unless_constant("value", F.stddev_samp("value")).alias("std_dev"),
+        )
     )
     lower, upper, mean, std_dev = map(F.col, ["lower_limit", "upper_limit", "mean_value", "std_dev"])
     pp = F.try_divide(upper - lower, 6 * std_dev)

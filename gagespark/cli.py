@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gagespark.errors import StudyError
@@ -33,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("gagespark").setLevel(logging.INFO)
     try:
         options.run(build_session(options.master), options).show(options.rows, truncate=40)
-    except StudyError as error:
+    except (StudyError, AnalysisException, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -18,8 +18,8 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should have to occupy the cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a shuffle should have: one per core, or more if the session asks for that."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

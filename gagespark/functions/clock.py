@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A run counts as late if it is loaded more than this long after its start.
 LATE_AFTER = timedelta(hours=24)
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def in_micros(duration: timedelta) -> int:
     """A duration in microseconds."""
@@ -20,14 +22,19 @@ def in_micros(duration: timedelta) -> int:
 
 def clock_micros(name: str) -> Column:
     """Microseconds on the plant clock from 1970-01-01 to the named timestamp."""
-    elapsed = f"CAST(`{name}` - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6))"
+    elapsed = f"CAST(`{name}` - {_EPOCH} AS DECIMAL(18, 6))"
     return F.expr(f"CAST({elapsed} * 1000000 AS BIGINT)")
 
 
+def clock_time(micros: Column) -> Column:
+    """The inverse of `clock_micros`."""
+    return F.expr(_EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def floor_time(name: str, step: timedelta) -> Column:
     """The start of the period of length `step` that holds the timestamp, counted from midnight."""
-    into_period = F.pmod(clock_micros(name), F.lit(in_micros(step)))
-    return F.col(name) - into_period * F.expr("INTERVAL '0.000001' SECOND")
+    micros = clock_micros(name)
+    return clock_time(micros - F.pmod(micros, F.lit(in_micros(step))))
 
 
 def month_of(name: str) -> Column:

@@ -36,6 +36,11 @@ def spread(name: str) -> Column:
     return F.max(name) - F.min(name)
 
 
+def unless_constant(name: str, dispersion: Column) -> Column:
+    """Aggregate: `dispersion`, but exactly 0 for equal values, of which merging partial means leaves a trace."""
+    return dispersion * F.signum(spread(name))
+
+
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of doubles."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

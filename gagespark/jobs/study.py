@@ -5,17 +5,20 @@ Below the output folder it writes:
 - `filtered`: CSV of the retained rows with their original cells, before any validation
 - `reports`: runs per unit, rejected rows, totals and failed checks
 - `summary`: one CSV with the parameters, worst first
-- `grr_summary_<tester>`: the raw, filtered, summary and chart tables, and last their `manifest`
+- `grr_summary_<tester>`: the raw, filtered, summary and chart tables, and last their `manifest`,
+  which also records the library version and the settings
 """
 
 import logging
 import re
+from dataclasses import asdict
 from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gagespark import __version__
 from gagespark.distributed.staging import run_together, staged
 from gagespark.jobs import distribution
 from gagespark.operators import checks, selection, validation
@@ -180,7 +183,8 @@ def _write_bundle(study: Study, output: str) -> DataFrame:
         table.select(F.lit(name).alias("folder"), F.lit(table_name).alias("table_name"), F.count("*").alias("n_rows"))
         for table_name, table in {"raw": raw, "filtered": filtered, "summary": summary, **charts}.items()
     ]
-    return write_table(reduce(DataFrame.union, counts), f"{folder}/manifest")
+    provenance = {name: F.lit(value) for name, value in {"version": __version__, **asdict(study.settings)}.items()}
+    return write_table(reduce(DataFrame.union, counts).withColumns(provenance), f"{folder}/manifest").drop(*provenance)
 
 
 def _write_charts(study: Study, folder: str) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.staging import per_group
-from gagespark.functions.clock import floor_time
+from gagespark.functions.clock import clock_micros, clock_time, floor_time, in_micros
 from gagespark.functions.numbers import has_tolerance, near_limits
 from gagespark.operators.database import has_start, has_tester, is_check_unit
 
@@ -29,7 +29,7 @@ SPIKE_SIGMAS = 5
 _SERIES = ["tester_name", "parameter_name", "description"]
 
 _CHANGES = (
-    "tester_name string, parameter_name string, description string, changed_at timestamp_ntz, kind string, "
+    "tester_name string, parameter_name string, description string, changed_at bigint, kind string, "
     "before double, after double, n_before int, n_after int, evidence double"
 )
 
@@ -44,13 +44,15 @@ def change_points(readings: DataFrame) -> DataFrame:
         readings.where(is_check_unit() & has_tester() & has_start() & has_tolerance() & near_limits())
         .groupBy(*_SERIES, floor_time("test_start_time", timedelta(hours=1)).alias("hour"))
         .agg(
-            F.min("test_start_time").alias("start"),
+            F.min(clock_micros("test_start_time")).alias("start"),
             F.percentile_approx("value", 0.5).alias("level"),
             F.percentile_approx("temperature", 0.5).alias("temperature"),
         )
     )
     changes = per_group(hours.drop("hour"), *_SERIES).applyInPandas(_find_changes, _CHANGES)
-    return changes.withColumn("change_date", F.col("changed_at").cast("date"))
+    # Times travel as numbers because pandas cannot hold placeholder dates such as the year 9999.
+    changed_at = clock_time(F.col("changed_at"))
+    return changes.withColumns({"changed_at": changed_at, "change_date": changed_at.cast("date")})
 
 
 def _find_changes(series: pd.DataFrame) -> pd.DataFrame:
@@ -58,7 +60,7 @@ def _find_changes(series: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame()
     series = series.sort_values("start", ignore_index=True)
     resolution = np.diff(np.unique(series["level"])).min()
-    days = (series["start"] - series["start"].iat[0]) / timedelta(days=1)
+    days = (series["start"] - series["start"].iat[0]) / in_micros(timedelta(days=1))
     warmth = (series["temperature"] - series["temperature"].median()).fillna(0.0)
     causes = np.column_stack([np.ones(len(series)), *[cause for cause in (days, warmth) if cause.nunique() > 1]])
     needed = EVIDENCE + 2 * np.log(len(series))

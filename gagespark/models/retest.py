@@ -49,8 +49,8 @@ def failure_features(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFram
     return failures.select(*columns, features.alias("features"))
 
 
-def train(failures: DataFrame, model_path: str) -> None:
-    """Fit the model to labelled failures and save it.
+def train(failures: DataFrame, output: str) -> None:
+    """Fit the model to labelled failures and save it as `retest_model` below `output`.
 
     Half an observation of each outcome serves as a prior, which keeps the odds finite when the
     history is short or knows only one outcome.
@@ -59,12 +59,12 @@ def train(failures: DataFrame, model_path: str) -> None:
     featureless = array_to_vector(F.array_repeat(F.lit(0.0), _N_FEATURES))
     prior = failures.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), featureless, F.lit(0.5))
     model = LogisticRegression(regParam=0.01, standardization=False, weightCol="weight").fit(observed.union(prior))
-    model.write().overwrite().save(model_path)
+    model.write().overwrite().save(f"{output}/retest_model")
 
 
-def score(failures: DataFrame, model_path: str) -> DataFrame:
-    """Each failure's `pass_probability` under the saved model."""
-    predictions = LogisticRegressionModel.load(model_path).transform(failures)
+def score(failures: DataFrame, output: str) -> DataFrame:
+    """Each failure's `pass_probability` under the model saved below `output`."""
+    predictions = LogisticRegressionModel.load(f"{output}/retest_model").transform(failures)
     probability = vector_to_array("probability")[1].alias("pass_probability")
     return predictions.select("test_id", "serial", "next_passed", probability)
 
@@ -92,7 +92,7 @@ def backtest(test_runs: DataFrame, test_outcomes: DataFrame, output: str, cutoff
     Writes the `retest_model` and its `retest_model_quality` on those later failures below `output`.
     """
     failures = staged(failure_features(test_runs, test_outcomes))
-    train(failures.where(F.col("next_start").cast("date") < cutoff), f"{output}/retest_model")
-    scored = score(failures.where(F.col("test_start_time").cast("date") >= cutoff), f"{output}/retest_model")
+    train(failures.where(F.col("next_start").cast("date") < cutoff), output)
+    scored = score(failures.where(F.col("test_start_time").cast("date") >= cutoff), output)
     write_table(quality(scored), f"{output}/retest_model_quality")
     return scored

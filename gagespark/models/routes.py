@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gagespark.functions.numbers import unless_constant
+
 
 def unit_routes(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group of `keys` and unit, with its `stops` and a hash of its `route`.
 
     A stop has its tester, the number `n` of readings, their mean `level` and their `squares` around it.
     """
-    squares = (F.var_pop("value") * F.count("*")).alias("squares")
+    squares = unless_constant("value", F.var_pop("value") * F.count("*")).alias("squares")
     units = (
         readings.groupBy("serial", *keys, "tester_name")
         .agg(F.count("*").alias("n"), F.avg("value").alias("level"), squares)

@@ -19,6 +19,8 @@ MIN_READINGS = 20
 # k-means finds a local optimum, so the best of this many seeded starts is kept.
 STARTS = 6
 
+_SHAPES_PER_TASK = 50_000
+
 _KEYS = ["tester_name", "parameter_name"]
 
 
@@ -41,7 +43,7 @@ def cluster_shapes(readings: DataFrame, output: str, n_clusters: int = CLUSTERS)
 
     The mean shapes are written to `cluster_shapes` below `output`.
     """
-    members = _with_cluster(staged(histogram_shapes(readings).sortWithinPartitions(*_KEYS)), n_clusters)
+    members = _with_cluster(staged(histogram_shapes(readings)), n_clusters)
     mean_shape = F.array(*[F.avg(F.col("shape")[number]) for number in range(BANDS)])
     clusters = members.groupBy("cluster").agg(F.count("*").alias("n_histograms"), mean_shape.alias("mean_shape"))
     squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) ** 2)
@@ -52,11 +54,14 @@ def cluster_shapes(readings: DataFrame, output: str, n_clusters: int = CLUSTERS)
 
 
 def _with_cluster(shapes: DataFrame, n_clusters: int) -> DataFrame:
-    """Spark's k-means fails unless its seeding meets `k` distinct points, so it gets a step for each."""
-    k = min(n_clusters, shapes.select("shape").distinct().count())
+    n_shapes, n_distinct = shapes.select(F.count("*"), F.count_distinct("shape")).first()
+    k = min(n_clusters, n_distinct)
     if k < 2:
         return staged(shapes.withColumn("cluster", F.lit(0)))
-    vectors = shapes.withColumn("features", array_to_vector("shape"))
+    # Seeding draws by partition and position. This layout depends on the data alone, so reruns agree anywhere.
+    laid_out = shapes.repartition(1 + n_shapes // _SHAPES_PER_TASK, *_KEYS).sortWithinPartitions(*_KEYS)
+    vectors = staged(laid_out.withColumn("features", array_to_vector("shape")))
+    # Spark's k-means fails unless its seeding meets k distinct points, so it gets a step for each.
     starts = [KMeans(k=k, initSteps=k, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(STARTS)]
     models = run_together(shapes.sparkSession, *[partial(start.fit, vectors) for start in starts])
     return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(vectors)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gagespark.analyses import audits
 from gagespark.jobs.database import audit_sources
+from gagespark.operators.database import readings
 from gagespark.plans.inputs import read_database, read_passing, read_readings
 from gagespark.sources.folders import new_folder
 
@@ -31,7 +32,7 @@ def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_limit_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings beyond their own limits in runs that passed."""
-    return audits.out_of_limit_passes(read_readings(spark, data_dir))
+    return audits.out_of_limit_passes(readings(*read_database(spark, data_dir)))
 
 
 def gauge_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:

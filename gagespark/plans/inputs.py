@@ -12,10 +12,15 @@ from gagespark.sources.tables import read_table, spread_over_cores
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat log as stored."""
+    """The flat log as stored, for queries that do much with each row."""
     return spread_over_cores(read_table(spark, data_dir, "raw_measurements"))
 
 
+def read_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat log with its fields trimmed, for queries that only filter or count."""
+    return bind_log(read_table(spark, data_dir, "raw_measurements"))
+
+
 def read_passing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passing rows of the flat log, trimmed."""
     return passing_rows(bind_log(read_raw(spark, data_dir)))

@@ -10,8 +10,8 @@ from gagespark.errors import StudyError
 from gagespark.jobs import study as job
 from gagespark.operators import checks, selection, validation
 from gagespark.operators import repeatability as grr
-from gagespark.operators.columns import FIELD_COLUMNS, bind_log
-from gagespark.plans.inputs import read_measurements, read_passing, read_raw, read_retained
+from gagespark.operators.columns import FIELD_COLUMNS
+from gagespark.plans.inputs import read_bound, read_measurements, read_raw, read_retained
 from gagespark.settings import StudySettings
 from gagespark.sources.folders import new_folder
 from gagespark.sources.logs import read_csv
@@ -63,17 +63,17 @@ def write_summary(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the log with its eleven fields bound by header and trimmed."""
-    return bind_log(read_raw(spark, data_dir)).select("row_ord", *FIELD_COLUMNS)
+    return read_bound(spark, data_dir).select("row_ord", *FIELD_COLUMNS)
 
 
 def passing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed rows of the log that passed and name a unit."""
-    return read_passing(spark, data_dir).select("row_ord", *FIELD_COLUMNS)
+    return selection.passing_rows(read_bound(spark, data_dir)).select("row_ord", *FIELD_COLUMNS)
 
 
 def distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passing run of every unit, with the time by which it is ranked."""
-    return selection.distinct_runs(read_passing(spark, data_dir))
+    return selection.distinct_runs(passing_rows(spark, data_dir))
 
 
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def retained_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit, the passing runs found and the runs that the study keeps."""
-    return selection.run_retention(read_passing(spark, data_dir))
+    return selection.run_retention(passing_rows(spark, data_dir))
 
 
 def serial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,13 +129,13 @@ def limit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors and warnings of the study's gate, with and without the force flag."""
-    findings = checks.failed_checks(bind_log(read_raw(spark, data_dir)), read_measurements(spark, data_dir))
+    findings = checks.failed_checks(read_bound(spark, data_dir), read_measurements(spark, data_dir))
     return checks.with_severity(findings, False, True)
 
 
 def resolve_tester(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tester that names the study, and the first name that conflicts with it."""
-    return checks.resolve_tester(bind_log(read_raw(spark, data_dir)))
+    return checks.resolve_tester(read_bound(spark, data_dir))
 
 
 def unit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ _WELL_QUOTED = rf"^{_CELL}(?:,{_CELL})*+\z"
 _LEFT_OPEN = rf'^(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
 _CELL_TEXT = f'"?+((?<="){_QUOTED_TEXT}|[^",]*+)"?+,'
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class ScannedFiles(NamedTuple):
     """The result of a scan.
@@ -39,13 +41,10 @@ class ScannedFiles(NamedTuple):
     records: DataFrame
 
 
-def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The files of a folder in the shape of the `export_files` table."""
-    return as_export_files(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
-
-
-def as_export_files(binary_files: DataFrame) -> DataFrame:
-    """Reshape Spark's `binaryFile` source, batch or stream. A file saved again gets a new id."""
+def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv", streaming: bool = False) -> DataFrame:
+    """The files of a folder, or a stream of those that arrive in it, shaped like the `export_files` table."""
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE)
+    binary_files = reader.option("pathGlobFilter", pattern).load(folder)
     return binary_files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

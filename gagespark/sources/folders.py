@@ -1,12 +1,16 @@
-"""Folders on the cluster's file system. Nothing here deletes anything."""
+"""Folders on the cluster's file system."""
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Data files, markers, checksums and partitions.
+_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
@@ -37,6 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier version of its table, and refuses a folder that holds anything else."""
+    foreign = [name for name in list_names(rows.sparkSession, folder) if not _TABLE_ENTRY.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not a table that Spark wrote: it holds {foreign[0]}")
+    return rows.write.mode("overwrite").option("path", folder)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents, unless they exist."""
     file_system, path = _locate(spark, folder)

@@ -1,7 +1,9 @@
 """Logs and results as headed CSV or as tables, read and written by Spark's own file sources."""
 
+import re
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,6 +13,7 @@ from gagespark.distributed.ordering import with_position
 from gagespark.distributed.staging import staged
 from gagespark.errors import StudyError
 from gagespark.operators.columns import FILE_POSITION
+from gagespark.sources.folders import replacing
 
 # Commas, doubled quotes, and cells exactly as they are. Left unset, the second escape would swallow NULs.
 CSV_DIALECT = {
@@ -23,6 +26,8 @@ CSV_DIALECT = {
 # A CSV file whose cells may hold line breaks cannot be split, so no file is allowed to grow large.
 RECORDS_PER_CSV_FILE = 1_000_000
 
+_CSV_FAULT = re.compile(r"(Malformed CSV record|Unescaped quote|CSV header does not conform).{0,200}")
+
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -34,15 +39,15 @@ def write_csv(
 
     Timestamps are written so that they sort as text. With `records_per_file` 0, a task writes one file.
     """
-    writer = rows.write.mode("overwrite").partitionBy(list(partition_by)).options(**CSV_DIALECT)
+    writer = replacing(rows, path).partitionBy(list(partition_by)).options(**CSV_DIALECT)
     writer.options(maxRecordsPerFile=records_per_file, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(path, header=True, emptyValue="")
+    writer.save(format="csv", header=True, emptyValue="")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier version, and return it as read from there."""
     rows = rows.toDF(*distinct_names(rows.columns))
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -69,12 +74,20 @@ def read_csv(spark: SparkSession, path: str, header: list[str] | None = None, mu
 def read_log(spark: SparkSession, path: str, file_format: str | None = None, multiline: bool = True) -> DataFrame:
     """A measurement log from CSV or any table format of Spark, with its rows in a defined order.
 
-    Without `file_format`, a path that ends in `.parquet` is Parquet and any other is CSV.
+    Without `file_format`, a path that ends in `.parquet` is Parquet and any other is CSV. CSV is
+    parsed here, once and in full, and raises `StudyError` if it is malformed.
     """
     file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
-    if file_format == "csv":
-        return with_row_order(read_csv(spark, path, multiline=multiline))
-    return with_row_order(spark.read.format(file_format).load(path))
+    if file_format != "csv":
+        return with_row_order(spark.read.format(file_format).load(path))
+    try:
+        rows = read_csv(spark, path, multiline=multiline)
+        return staged(rows) if "row_ord" in rows.columns else with_row_order(rows)
+    except Py4JJavaError as error:
+        fault = _CSV_FAULT.search(str(error))
+        if fault is None:
+            raise
+        raise StudyError(f"{path} is malformed: {fault[0]}") from error
 
 
 def with_row_order(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.staging import run_together
 from gagespark.functions.clock import clock_micros
-from gagespark.sources.folders import list_names, make_folder, move_folder
+from gagespark.sources.folders import list_names, make_folder, move_folder, replacing
 
 _QUANTILE_ACCURACY = 100
 
@@ -60,7 +60,7 @@ class Replay:
             yield load
 
     def _cut(self, name: str, rows: DataFrame, number: Column) -> None:
-        rows.withColumn("load", number).write.mode("overwrite").partitionBy("load").parquet(self._waiting(name))
+        replacing(rows.withColumn("load", number), self._waiting(name)).save(format="parquet", partitionBy="load")
 
     def _waiting(self, name: str) -> str:
         return f"{self.folder}/waiting/{name}"

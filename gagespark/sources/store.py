@@ -5,7 +5,7 @@ only see marked batches, so a job that stops half-way loses nothing and doubles
 attempt takes the same number and writes over the unmarked folders.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gagespark.sources.folders import list_names, make_folder
+from gagespark.sources.folders import list_names, make_folder, replacing
 
 # A keyed table is written in full every so many batches, and as changes in between. Readers start
 # at the last full version, so its older folders can be expired.
 FULL_VERSION_EVERY = 16
 
 _MARKERS = "_batches"
+_BOOKKEEPING = "_version int, _deleted boolean"
 
 
 @dataclass(frozen=True)
@@ -88,18 +89,20 @@ class Batch:
             return self._read(table, range(self.number)[-1:])
 
         last_full = (self.number - 1) // FULL_VERSION_EVERY * FULL_VERSION_EVERY
-        versions = self._read(table, range(last_full, self.number), "_version int, _deleted boolean")
+        key, later = list(table.key), range(last_full + 1, self.number)
+        full, changes = (self._read(table, numbers, _BOOKKEEPING) for numbers in ([last_full], later))
         if only is not None:
-            versions = versions.join(only.select(*table.key), list(table.key), "left_semi")
-        if self.number - last_full > 1:
-            newest = F.max("_version").over(Window.partitionBy(*table.key))
-            versions = versions.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest"))
-        return versions.where(~F.col("_deleted")).select(*_columns(table))
+            full, changes = (rows.join(only.select(*key), key, "left_semi") for rows in (full, changes))
+        if len(later) > 1:
+            is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*key))
+            changes = changes.withColumn("_deleted", F.col("_deleted") | ~is_newest)
+        current = full.join(changes, key, "left_anti").unionByName(changes) if later else full
+        return current.where(~F.col("_deleted")).select(*_columns(table))
 
     def write(self, table: Journal | Snapshot, rows: DataFrame) -> DataFrame:
         """Add `rows` to a journal, or make them the snapshot. Returns them as stored."""
-        rows.select(*_columns(table)).write.mode("overwrite").parquet(self._folder(table, self.number))
-        return self._read(table, range(self.number, self.number + 1))
+        self._save(table, rows.select(*_columns(table)))
+        return self._read(table, [self.number])
 
     def upsert(self, table: KeyedTable, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Let `rows` replace all rows of their keys. A key in `touched` that has no row is deleted."""
@@ -110,8 +113,7 @@ class Batch:
         if self.number > 0 and self.number % FULL_VERSION_EVERY == 0:
             unchanged = self.before(table).join(changes.select(*table.key), list(table.key), "left_anti")
             changes = changes.unionByName(unchanged.withColumn("_deleted", F.lit(False)))
-        versioned = changes.withColumn("_version", F.lit(self.number))
-        versioned.write.mode("overwrite").parquet(self._folder(table, self.number))
+        self._save(table, changes.withColumn("_version", F.lit(self.number)))
 
     def after(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table with what this batch has written to it."""
@@ -120,7 +122,10 @@ class Batch:
     def _folder(self, table: Table, number: int) -> str:
         return f"{self.store.root}/{table.name}/batch={number}"
 
-    def _read(self, table: Table, numbers: range, *bookkeeping: str) -> DataFrame:
+    def _save(self, table: Table, rows: DataFrame) -> None:
+        replacing(rows, self._folder(table, self.number)).save(format="parquet")
+
+    def _read(self, table: Table, numbers: Iterable[int], *bookkeeping: str) -> DataFrame:
         reader = self.store.spark.read.schema(", ".join([table.schema, *bookkeeping]))
         return reader.option("recursiveFileLookup", True).parquet(*[self._folder(table, n) for n in numbers])
 

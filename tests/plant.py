@@ -215,7 +215,7 @@ def _odd_database(draw: random.Random) -> tuple[list[dict], list[dict]]:
             "test_id": test_id,
             "serial_num": draw.choice(_SERIALS),
             "result": draw.choice(_RESULTS),
-            "test_start_time": None if draw.random() < 0.05 else start,
+            "test_start_time": draw.choice([None, None, datetime(9999, 12, 1)]) if draw.random() < 0.08 else start,
             "tester_name": draw.choice(_TESTERS),
             "product_code": draw.choice(["P", "P", " P", "Q", "", None]),
             "loaded_at": loaded_at,

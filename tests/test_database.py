@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from gagespark.analyses.production import process_capability
 from gagespark.analyses.testers import noise_correlation
 from gagespark.jobs import database
 from gagespark.jobs.study import Study
@@ -67,3 +68,16 @@ def test_constant_noise_has_no_correlation(spark):
     levels += [("b", str(unit), "", 3 * unit + run, run * (unit + 0.1)) for unit in range(20) for run in (1, 2)]
     levels = spark.createDataFrame(levels, ["parameter_name", "serial", "tester_name", "test_id", "level"])
     assert_same_rows(noise_correlation(levels), [("a", "b", 20, None)])
+
+
+def test_equal_values_have_no_capability_however_they_are_partitioned(spark, like_a_cluster):
+    readings = spark.range(0, 3000, 1, 7).selectExpr(
+        "string(id % 50) AS parameter_name",
+        "string(id) AS serial",
+        "id AS outcome_id",
+        "0 AS test_start_time",
+        "0.1d * (id % 50) AS value",
+        "0d AS lower_limit",
+        "9d AS upper_limit",
+    )
+    assert_same_rows(process_capability(readings).select("std_dev", "pp", "ppk").distinct(), [(0.0, None, None)])

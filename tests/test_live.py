@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gagespark.jobs import incremental
 from gagespark.jobs.history import backfill_history
 from gagespark.settings import StudySettings
+from gagespark.sources.exports import read_export_folder
 from gagespark.sources.store import Store
 from gagespark.sources.tables import read_table
 from gagespark.streaming.catalog import STREAMS
@@ -101,6 +102,15 @@ def test_a_file_that_arrives_twice_is_published_once(spark, tmp_path):
     assert (store.read(PUBLISHED_SUMMARIES).count(), store.read(QUARANTINED_FILES).count()) == (1, 1)
 
 
+def test_a_folder_of_csv_files_can_be_watched(spark, tmp_path, output):
+    job = STREAMS["export_inbox"]
+    (tmp_path / "inbox").mkdir()
+    for number, rows in enumerate([[{}], [{"result": "fail"}]]):
+        (tmp_path / "inbox" / f"{number}.csv").write_text(csv_text(rows))
+        run_available(job.writers([read_export_folder(spark, str(tmp_path / "inbox"), streaming=True)], output))
+    assert_same_rows(job.result(spark, output).select("verdict"), [("ok",), ("no_valid_rows",)])
+
+
 def test_a_displaced_run_leaves_and_can_return_with_all_its_readings(spark, output):
     store = Store(spark, output)
 
