@@ -1,35 +1,39 @@
 """Keeping a study current while its log grows.
 
-A new run pushes an old one out, and a range cannot be taken back. The store therefore keeps what
-each run contributed, and a load recomputes the ranges of just the units that it touches.
+A new run pushes an old one out, and a range cannot be taken back. The store therefore keeps the
+parsed readings, and a load recomputes the ranges of just the units that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import run_together, staged
+from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.staging import staged
 from gagespark.operators.columns import bind_log
-from gagespark.operators.repeatability import newest_limits, tolerance_use
+from gagespark.operators.repeatability import BY_PARAMETER, newest_limits, tolerance_use, unit_ranges
 from gagespark.operators.selection import distinct_runs, latest_runs, passing_rows
-from gagespark.operators.validation import valid_measurements
+from gagespark.operators.validation import OK, classify_rows
 from gagespark.settings import MAX_RUNS, StudySettings
 from gagespark.sources.store import Batch, Journal, KeyedTable, Snapshot, Store
 
-_STATISTICS = (
-    "n bigint, min_value double, max_value double, last_loaded_at timestamp_ntz, "
-    "newest struct<test_time: string, row_ord: bigint, lower_limit: double, upper_limit: double>"
-)
-
 APPLIED_LOADS = Journal("applied_loads", "load_id string")
 
-RUN_READINGS = Journal("run_readings", f"serial string, test_id string, parameter_name string, {_STATISTICS}")
+PASSING_ROWS = Journal(
+    "passing_rows",
+    "row_ord bigint, serial string, test_id string, test_time string, parameter_name string, value double, "
+    "lower_limit double, upper_limit double, status string, loaded_at timestamp_ntz",
+)
 
 LATEST_RUNS = KeyedTable(
     "latest_runs", "serial string, test_id string, run_time string, run_rank int", key=("serial",)
 )
 
 UNIT_RANGES = KeyedTable(
-    "unit_ranges", f"parameter_name string, serial string, value_range double, {_STATISTICS}", key=("serial",)
+    "unit_ranges",
+    "parameter_name string, serial string, n bigint, min_value double, max_value double, value_range double, "
+    "last_loaded_at timestamp_ntz, "
+    "newest struct<test_time: string, row_ord: bigint, lower_limit: double, upper_limit: double>",
+    key=("serial",),
 )
 
 SUMMARY = Snapshot(
@@ -65,32 +69,16 @@ def update_latest_runs(batch: Batch, passing: DataFrame, max_runs: int = MAX_RUN
 
 def update_study(batch: Batch, passing: DataFrame, settings: StudySettings = StudySettings()) -> None:
     """Fold new passing rows into `UNIT_RANGES` and refresh the forced `SUMMARY` from the ranges."""
-    contributions = (
-        valid_measurements(passing)
-        .groupBy("serial", "test_id", "parameter_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            newest_limits(),
-        )
-    )
-    latest, _ = run_together(
-        batch.store.spark,
-        lambda: update_latest_runs(batch, passing, settings.max_runs),
-        lambda: batch.write(RUN_READINGS, contributions),
-    )
-    ranges = (
-        batch.after(RUN_READINGS)
-        .join(latest, ["serial", "test_id"], "left_semi")
-        .groupBy("parameter_name", "serial")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("min_value").alias("min_value"),
-            *[F.max(name).alias(name) for name in ("max_value", "last_loaded_at", "newest")],
-        )
-        .withColumn("value_range", F.col("max_value") - F.col("min_value"))
+    latest = update_latest_runs(batch, batch.write(PASSING_ROWS, classify_rows(passing)), settings.max_runs)
+    valid = batch.after(PASSING_ROWS).where(F.col("status") == OK)
+    run = ["serial", "test_id"]
+    ranges = unit_ranges(
+        join_lookup(valid, latest.select(*run), run, "left_semi"),
+        BY_PARAMETER,
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        newest_limits(),
     )
     batch.upsert(UNIT_RANGES, ranges, touched=latest.where(F.col("run_rank") == 1))
     batch.write(SUMMARY, tolerance_use(batch.after(UNIT_RANGES), d2=settings.d2))

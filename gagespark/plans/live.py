@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gagespark.jobs import incremental
-from gagespark.plans.inputs import read_raw
 from gagespark.sources.folders import new_folder
 from gagespark.sources.replay import split_into_loads
 from gagespark.sources.store import Store
+from gagespark.sources.tables import read_table, spread_over_cores
 from gagespark.streaming.catalog import STREAMS
 
 
@@ -14,10 +14,10 @@ def incremental_unit_ranges(spark: SparkSession, data_dir: str, output: str | No
     """The per-unit ranges behind the summary, kept current over three loads."""
     output = output or new_folder(spark, "incremental_unit_ranges")
     store = Store(spark, output)
-    for number, load in enumerate(split_into_loads(read_raw(spark, data_dir), "loaded_at", 3)):
+    raw = spread_over_cores(read_table(spark, data_dir, "raw_measurements"), parts=3)
+    for number, load in enumerate(split_into_loads(raw, "loaded_at", 3)):
         incremental.apply_load(store, f"backfill-{number}", load)
-    ranges = store.read(incremental.UNIT_RANGES)
-    return ranges.select("parameter_name", "serial", "n", "min_value", "max_value", "value_range", "last_loaded_at")
+    return store.read(incremental.UNIT_RANGES).drop("newest")
 
 
 def stream_ingest_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,31 +2,22 @@
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import run_together
-from gagespark.functions.clock import clock_micros
+from gagespark.distributed.staging import run_together, task_count
 from gagespark.sources.folders import list_names, make_folder, move_folder, replacing
 
 _QUANTILE_ACCURACY = 100
-
-
-def load_number(rows: DataFrame, arrival: str, n_loads: int) -> Column:
-    """An expression that puts the rows into loads of similar size, numbered from 0 by arrival time."""
-    if n_loads == 1:
-        return F.lit(0)
-    arrived = clock_micros(arrival)
-    shares = [load / n_loads for load in range(1, n_loads)]
-    ends = rows.select(F.percentile_approx(arrived, shares, _QUANTILE_ACCURACY * n_loads)).first()[0] or []
-    return sum(((arrived > end).cast("int") for end in ends), F.lit(0))
+_MIN_ROWS_PER_FILE = 50_000
 
 
 def split_into_loads(rows: DataFrame, arrival: str, n_loads: int) -> list[DataFrame]:
-    """All rows, cut into `n_loads` consecutive loads by the timestamp column `arrival`."""
-    number = load_number(rows, arrival, n_loads)
-    return [rows.where(number == load) for load in range(n_loads)]
+    """All rows, cut into `n_loads` consecutive loads of similar size by the timestamp column `arrival`."""
+    later = [F.lit(True), *_is_after_each_load(rows, arrival, n_loads), F.lit(False)]
+    return [rows.where(after_previous & ~after_this) for after_previous, after_this in pairwise(later)]
 
 
 class Replay:
@@ -42,7 +33,8 @@ class Replay:
         self.names = list(tables)
         self.n_loads = n_loads
         if "inbox" not in list_names(self.spark, folder):
-            number = load_number(tables[self.names[0]], arrival, n_loads)
+            later = _is_after_each_load(tables[self.names[0]], arrival, n_loads)
+            number = sum((is_later.cast("int") for is_later in later), F.lit(0))
             run_together(self.spark, *[partial(self._cut, name, rows, number) for name, rows in tables.items()])
         for name in self.names:
             make_folder(self.spark, self.inbox(name))
@@ -60,7 +52,19 @@ class Replay:
             yield load
 
     def _cut(self, name: str, rows: DataFrame, number: Column) -> None:
-        replacing(rows.withColumn("load", number), self._waiting(name)).save(format="parquet", partitionBy="load")
+        """Write the loads, each in enough files to occupy the cluster although it comes from few splits."""
+        rows_per_file = max(rows.count() // (self.n_loads * task_count(self.spark)), _MIN_ROWS_PER_FILE)
+        writer = replacing(rows.withColumn("load", number), self._waiting(name))
+        writer.save(format="parquet", partitionBy="load", maxRecordsPerFile=rows_per_file)
 
     def _waiting(self, name: str) -> str:
         return f"{self.folder}/waiting/{name}"
+
+
+def _is_after_each_load(rows: DataFrame, arrival: str, n_loads: int) -> list[Column]:
+    """For every load but the last, the condition that a row arrived after it."""
+    if n_loads == 1:
+        return []
+    ends = F.percentile_approx(arrival, [load / n_loads for load in range(1, n_loads)], _QUANTILE_ACCURACY * n_loads)
+    ends = rows.select(ends.cast("array<string>")).first()[0] or []
+    return [F.col(arrival) > F.lit(end).cast("timestamp_ntz") for end in ends]

@@ -19,6 +19,9 @@ from gagespark.sources.folders import list_names, make_folder, replacing
 # at the last full version, so its older folders can be expired.
 FULL_VERSION_EVERY = 16
 
+# Small row groups let several tasks read one file, and let a filter on load time skip most of it.
+ROWS_PER_ROW_GROUP = 250_000
+
 _MARKERS = "_batches"
 _BOOKKEEPING = "_version int, _deleted boolean"
 
@@ -123,7 +126,8 @@ class Batch:
         return f"{self.store.root}/{table.name}/batch={number}"
 
     def _save(self, table: Table, rows: DataFrame) -> None:
-        replacing(rows, self._folder(table, self.number)).save(format="parquet")
+        writer = replacing(rows, self._folder(table, self.number))
+        writer.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP).save(format="parquet")
 
     def _read(self, table: Table, numbers: Iterable[int], *bookkeeping: str) -> DataFrame:
         reader = self.store.spark.read.schema(", ".join([table.schema, *bookkeeping]))

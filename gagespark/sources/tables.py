@@ -32,14 +32,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread_over_cores(table: DataFrame) -> DataFrame:
+def spread_over_cores(table: DataFrame, parts: int = 1) -> DataFrame:
     """Deal a freshly read table out, in blocks of its leading id, if its splits would leave most cores idle.
 
     Test logs compress so well that a million rows can be a single split, which one core would then
-    trim and parse alone. A table of any real size is returned as it is.
+    trim and parse alone. `parts` says in how many slices the table will be processed, one after the
+    other. A table of any real size is returned as it is.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if 2 * table.rdd.getNumPartitions() >= cores:
+    if 2 * table.rdd.getNumPartitions() >= cores * parts:
         return table
     return table.repartition(cores, F.shiftright(table.columns[0], _BLOCK_BITS))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gagespark.distributed.joins import with_group_totals
-from gagespark.distributed.staging import run_together
+from gagespark.distributed.staging import run_together, staged
 from gagespark.functions.clock import clock_micros, floor_time, in_micros, loaded_late
 from gagespark.functions.text import is_pass
 from gagespark.operators.database import (
@@ -113,6 +113,7 @@ def repeat_sessions(store: Store, min_passes: int = MIN_SESSION_PASSES) -> DataF
 
 
 def _update_alerts(batch: Batch, changed: DataFrame) -> None:
+    changed = staged(changed)
     batch.upsert(LIMIT_PAIRS, changed)
     affected = batch.after(LIMIT_PAIRS).join(changed.select("parameter_name").distinct(), "parameter_name", "left_semi")
     arrival = F.struct("first_loaded_at", "first_outcome_id")
@@ -135,6 +136,7 @@ def _first_seen(batch: Batch, test_runs: DataFrame) -> DataFrame:
 
 
 def _update_extract(batch: Batch, arrived: DataFrame) -> None:
+    arrived = staged(arrived)
     runs, outcomes = (arrived.where(F.isnotnull(side)).select(f"{side}.*") for side in ("run", "outcome"))
     new_runs = _first_seen(batch, runs)
     known_runs = batch.after(SEEN_RUNS).where(_loaded_near(outcomes, MATCH_WINDOW))

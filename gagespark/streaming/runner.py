@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gagespark.distributed.staging import staged
 from gagespark.sources.store import Batch, Store
 from gagespark.sources.tables import SCHEMAS
 
@@ -30,12 +29,13 @@ def into_store(stream: DataFrame, store: Store, update: Callable[[Batch, DataFra
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        rows = staged(rows)
         finished = store.finished_batches()
         if batch_id == finished:
             with store.next_batch() as batch:
                 update(batch, rows)
-        elif batch_id != finished - 1:
+        elif batch_id == finished - 1:
+            rows.write.mode("append").format("noop").save()
+        else:
             raise RuntimeError(f"{store.root} holds {finished} batches, but its stream is at batch {batch_id}")
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/_checkpoint")
