@@ -1,9 +1,12 @@
-"""Studies that follow the design actually measured: its own `d2`, and several testers."""
+"""Studies that follow the design actually measured: its own `d2`, and several testers.
+
+The functions take any readings, but are cheapest on `listed_readings`.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup, with_group_totals
+from gagespark.distributed.joins import with_group_totals
 from gagespark.distributed.ordering import top_rows
 from gagespark.functions.numbers import if_positive, spread
 from gagespark.operators.database import READING_ORDER, has_tester, listed_units
@@ -33,7 +36,7 @@ def with_looked_up_d2(results: DataFrame, d2_lookup: DataFrame, trials: str = "n
 def grr_with_d2_lookup(readings: DataFrame, study_units: DataFrame, d2_lookup: DataFrame) -> DataFrame:
     """Each study on the units with its most common number of repeated readings, with the matching `d2`."""
     listed = listed_units(study_units)
-    repeated = unit_ranges(_of_listed(readings, listed)).where(F.col("n") >= 2)
+    repeated = unit_ranges(readings).where(F.col("n") >= 2)
     designs = (
         repeated.join(listed, "serial")
         .groupBy(*STUDY, F.col("n").alias("n_trials"))
@@ -52,7 +55,7 @@ def grr_with_reproducibility(
     """
     listed = listed_units(study_units)
     newest_first = [F.desc(name) for name in READING_ORDER]
-    newest = top_rows(_of_listed(readings.where(has_tester()), listed), CELL, newest_first, trials)
+    newest = top_rows(readings.where(has_tester()), CELL, newest_first, trials)
     testers = (
         _crossed_cells(newest, listed)
         .groupBy(*STUDY, "tester_name")
@@ -93,7 +96,7 @@ def anova_components(readings: DataFrame, study_units: DataFrame) -> DataFrame:
     listed = listed_units(study_units)
     n = F.col("n")
     testers = (
-        _crossed_cells(_of_listed(readings.where(has_tester()), listed), listed)
+        _crossed_cells(readings.where(has_tester()), listed)
         .groupBy(*STUDY, "tester_name")
         .agg(
             F.count("*").alias("units"),
@@ -122,10 +125,6 @@ def anova_components(readings: DataFrame, study_units: DataFrame) -> DataFrame:
     return studies.where((F.col("n_testers") >= 2) & (F.col("n_units") >= 2))
 
 
-def _of_listed(readings: DataFrame, listed: DataFrame) -> DataFrame:
-    return join_lookup(readings, listed.select("serial").distinct(), ["serial"], "left_semi")
-
-
 def _crossed_cells(readings: DataFrame, listed: DataFrame) -> DataFrame:
     """Per study, the cells with repeated readings of those units that have one on each of its testers."""
     unit = Window.partitionBy("serial", "parameter_name")

@@ -43,12 +43,14 @@ def run_export_studies(export_files: DataFrame, output: str, max_runs: int = MAX
     """Run each file as a strict study, and return the ranked summaries.
 
     Every table written has a `file_id` column: `summaries` and the chart tables of the files that
-    pass, `filtered` for every readable file, and `quarantine` with the failed files whole.
+    pass, `filtered` for every readable file, with its header as record 0, and `quarantine` with the
+    failed files whole.
     """
-    studies = study_files(export_files, max_runs, d2, with_cells=True)
-    filtered = studies.retained.select("file_id", F.col("row_ord").alias("record_no"), "cells")
-    headers = studies.verdicts.where(F.isnotnull("n_retained")).select("file_id", F.lit(0), "header")
-    of_good_files = studies.retained.join(studies.verdicts.where(F.col("verdict") == OK), "file_id", "left_semi")
+    studies = study_files(export_files, max_runs, d2, keep_rows=True)
+    is_readable = F.isnotnull("n_retained")
+    filtered = studies.retained_where(is_readable).select("file_id", F.col("row_ord").alias("record_no"), "cells")
+    headers = studies.verdicts.where(is_readable).select("file_id", F.lit(0), "header")
+    of_good_files = studies.retained_where(F.col("verdict") == OK)
     summaries, *_ = run_together(
         export_files.sparkSession,
         lambda: write_table(rank_parameters(studies.summaries, ["file_id"]), f"{output}/summaries"),

@@ -44,7 +44,7 @@ def extract_rows(test_runs: DataFrame, test_outcomes: DataFrame, units: DataFram
     Any other column of `units`, such as `study_id`, tells lists apart and leads the result.
     """
     listed = extractable_runs(test_runs).join(units.distinct(), "serial_num")
-    pairs = listed.join(extractable_outcomes(test_outcomes), "test_id")
+    pairs = join_lookup(extractable_outcomes(test_outcomes), listed, ["test_id"])
     return pairs.select(*units.drop("serial_num").columns, *RUN_COLUMNS, *OUTCOME_COLUMNS)
 
 
@@ -133,3 +133,9 @@ def run_levels(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
 def listed_units(study_units: DataFrame) -> DataFrame:
     """The distinct, trimmed, non-empty `serial`s of every study's list."""
     return study_units.select("study_id", trimmed("serial_num").alias("serial")).where(F.col("serial") != "").distinct()
+
+
+def listed_readings(test_runs: DataFrame, test_outcomes: DataFrame, study_units: DataFrame) -> DataFrame:
+    """`readings` of the units that some study lists. While their runs are few, no outcome is shuffled."""
+    runs = passing_runs(test_runs).join(listed_units(study_units), "serial", "left_semi")
+    return join_lookup(measured_outcomes(test_outcomes), runs, ["test_id"])

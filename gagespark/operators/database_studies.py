@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import join_lookup
 from gagespark.distributed.ordering import top_rows
 from gagespark.distributed.staging import staged
 from gagespark.functions.numbers import if_positive, is_finite, spread
@@ -36,8 +37,9 @@ def run_database_studies(
 ) -> DatabaseStudies:
     """Extract, select, validate, gate and summarise every study. One failure stops no other."""
     settings = study_settings(studies)
-    outcomes = extractable_outcomes(test_outcomes)
-    runs = staged(_extracted_runs(settings, study_units, test_runs, outcomes))
+    listed = staged(_listed_runs(settings, study_units, test_runs))
+    outcomes = staged(_outcomes_of(listed, test_outcomes))
+    runs = staged(listed.join(outcomes.select("test_id").distinct(), "test_id", "left_semi"))
     results = staged(_results(_kept_runs(runs, settings), outcomes))
     failures = staged(_failures(settings, runs, results))
     summaries = results.join(failures, "study_id", "left_anti").select("study_id", *RESULT_COLUMNS)
@@ -73,20 +75,30 @@ def study_readiness(studies: DataFrame, study_units: DataFrame, test_runs: DataF
     return needs.join(units, "study_id", "left").join(testers, "study_id", "left").fillna(0).withColumn("ready", ready)
 
 
-def _extracted_runs(
-    settings: DataFrame, study_units: DataFrame, test_runs: DataFrame, outcomes: DataFrame
-) -> DataFrame:
-    """One row per study and run of its extract. Copied run rows become a weight, not repeated rows."""
+def _listed_runs(settings: DataFrame, study_units: DataFrame, test_runs: DataFrame) -> DataFrame:
+    """One row per study and extractable run of its units. Copied run rows become a weight, not repeated rows."""
     runs = (
         extractable_runs(test_runs)
         .groupBy("test_id", "serial_num", "test_start_time", (trimmed("tester_name") != "").alias("has_tester"))
         .agg(F.count("*").alias("copies"))
     )
     listed = study_units.select("study_id", "serial_num").distinct().join(settings, "study_id")
-    return (
-        runs.join(listed, "serial_num")
-        .join(outcomes.select("test_id").distinct(), "test_id", "left_semi")
-        .withColumn("serial", trimmed("serial_num"))
+    return runs.join(listed, "serial_num").withColumn("serial", trimmed("serial_num"))
+
+
+def _outcomes_of(runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
+    """The extractable outcomes of the runs, and whether each `is_valid`. This is the only scan of the outcomes."""
+    wanted = join_lookup(extractable_outcomes(test_outcomes), runs.select("test_id").distinct(), ["test_id"])
+    is_named = (trimmed("parameter_name") != "") & (trimmed("description") != "")
+    is_valid = is_named & is_finite("param_value_float") & is_finite("lower_limit") & is_finite("upper_limit")
+    return wanted.select(
+        "test_id",
+        F.col("outcome_id").alias("row_ord"),
+        trimmed("parameter_name"),
+        F.col("param_value_float").alias("value"),
+        "lower_limit",
+        "upper_limit",
+        is_valid.alias("is_valid"),
     )
 
 
@@ -99,25 +111,11 @@ def _kept_runs(runs: DataFrame, settings: DataFrame) -> DataFrame:
 
 def _results(kept: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The summary rows of every study before its gate, flagged where `limits_differ`."""
-    valid = outcomes.select(
-        "test_id",
-        F.col("outcome_id").alias("row_ord"),
-        trimmed("parameter_name"),
-        trimmed("description"),
-        F.col("param_value_float").alias("value"),
-        "lower_limit",
-        "upper_limit",
-    ).where(
-        (F.col("parameter_name") != "")
-        & (F.col("description") != "")
-        & is_finite("value")
-        & is_finite("lower_limit")
-        & is_finite("upper_limit")
-    )
     keys = ["study_id", "d2", "parameter_name"]
     limits = F.struct("lower_limit", "upper_limit")
     ranges = (
-        valid.join(kept.withColumnRenamed("test_start_time", "test_time"), "test_id")
+        outcomes.where("is_valid")
+        .join(kept.withColumnRenamed("test_start_time", "test_time"), "test_id")
         .groupBy(*keys, "serial")
         .agg(
             F.sum("copies").alias("n"),

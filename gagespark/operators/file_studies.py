@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import join_lookup
 from gagespark.distributed.staging import staged
 from gagespark.functions.numbers import percent_of_tolerance
 from gagespark.operators.columns import FIELD_COLUMNS, FIELDS
@@ -19,13 +20,17 @@ class FileStudies(NamedTuple):
     """The studies of a set of files.
 
     `verdicts` has one row per file, whose `detail` explains a verdict other than `ok`. `retained`
-    holds the selected rows of every readable file, and `summaries` the results of the `ok` files.
+    holds the selected rows of all files, and `summaries` the results of the `ok` ones.
     """
 
     verdicts: DataFrame
     retained: DataFrame
     summaries: DataFrame
 
+    def retained_where(self, of_verdict: Column) -> DataFrame:
+        """The selected rows of the files whose row in `verdicts` meets a condition."""
+        return join_lookup(self.retained, self.verdicts.where(of_verdict).select("file_id"), ["file_id"])
+
 
 def with_read_verdict(files: DataFrame) -> DataFrame:
     """Add the `missing` columns, and the `verdict` and `detail` of each scanned file that cannot be read."""
@@ -50,12 +55,13 @@ def column_bindings(files: DataFrame) -> DataFrame:
 
 
 def study_files(
-    export_files: DataFrame, max_runs: int = MAX_RUNS, d2: float = D2, with_cells: bool = False
+    export_files: DataFrame, max_runs: int = MAX_RUNS, d2: float = D2, keep_rows: bool = False
 ) -> FileStudies:
-    """Judge and summarise each file alone. With `with_cells`, retained rows also carry their untouched cells."""
-    files, records = scan_files(export_files, [*FIELD_COLUMNS, "cells"] if with_cells else FIELD_COLUMNS)
+    """Judge and summarise each file alone. With `keep_rows`, retained rows are staged with their `cells`."""
+    files, records = scan_files(export_files, [*FIELD_COLUMNS, "cells"] if keep_rows else FIELD_COLUMNS)
     log = records.withColumnRenamed("record_no", "row_ord")
     retained = retained_rows(passing_rows(log), max_runs, ["file_id"])
+    retained = staged(retained) if keep_rows else retained
     versions = staged(_limit_versions(retained, d2))
     verdicts = staged(_verdicts(with_read_verdict(files), log, versions))
     summaries = (
@@ -64,8 +70,7 @@ def study_files(
         .withColumn("tolerance_pct", percent_of_tolerance("repeatability"))
         .select("file_id", *RESULT_COLUMNS)
     )
-    readable = verdicts.where(F.isnotnull("n_retained"))
-    return FileStudies(verdicts, retained.join(readable, "file_id", "left_semi"), summaries)
+    return FileStudies(verdicts, retained, summaries)
 
 
 def failed_files(verdicts: DataFrame) -> DataFrame:

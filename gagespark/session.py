@@ -9,7 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Test logs compress about 25-fold, so even a small Parquet file is worth splitting.
+    # Test logs compress about 25-fold. Even a small Parquet file is worth splitting, and too large to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "25",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A study generates more classes than the default cache of 100 holds.

@@ -1,12 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from gagespark.session import build_session
 from tests.plant import odd_plant, write_tables
+from tests.sessions import LIKE_A_CLUSTER, session_settings
 
 # Each example is a whole table, so a few of them go a long way.
 settings.register_profile(
@@ -29,28 +31,15 @@ def spark():
 
 @pytest.fixture
 def configure(spark):
-    """Changes session settings for the length of one test."""
-    earlier = {}
-
-    def change(key, value):
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    """Changes a session setting for the length of one test."""
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session_settings(spark, {key: value}))
 
 
 @pytest.fixture
-def like_a_cluster(configure):
-    """Makes small data take the paths of large data: many partitions, and no broadcasts."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "7")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.gagespark.broadcastBytes", "0")
+def like_a_cluster(spark):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Iterated, sampled and sketched results against their plain computation."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -99,12 +101,12 @@ def test_resampling_in_blocks_equals_plain_resampling(spark, block_units):
     draw = np.random.default_rng(0)
     ranges = {"even": draw.uniform(5, 6, 100), "one wild": np.r_[draw.uniform(0, 1, 99), 9.9e37], "two": [1.0, 3.0]}
     measurements = units_with_ranges(spark, **ranges)
-    intervals = uncertainty.bootstrap_interval(measurements, d2=1.0, block_units=block_units).collect()
+    bootstrap = partial(uncertainty.bootstrap_interval, resamples=20_000, d2=1.0, block_units=block_units)
+    intervals = bootstrap(measurements).collect()
     for name, n_units, _, low, high in intervals:
         means = draw.choice(ranges[name], (50_000, n_units)).mean(axis=1)
-        assert [low, high] == pytest.approx(np.percentile(means, [2.5, 97.5]), abs=0.3 * means.std())
-    again = uncertainty.bootstrap_interval(measurements.repartition(3), d2=1.0, block_units=block_units)
-    assert_same_rows(again, intervals)
+        assert [low, high] == pytest.approx(np.percentile(means, [2.5, 97.5]), abs=0.1 * means.std())
+    assert_same_rows(bootstrap(measurements.repartition(3)), intervals)
 
 
 def test_groups_of_testers_follow_chains_of_shared_units(spark, data_dir):

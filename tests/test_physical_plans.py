@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from gagespark.operators.database import extractable_runs
 from gagespark.plans import database, monitoring, study, variants
+from gagespark.sources.tables import read_table
 from tests.comparing import physical_plan
 
 
@@ -33,8 +35,14 @@ def test_scans_read_only_the_columns_that_are_used(spark, small_dir):
 
 
 def test_the_extracts_filters_reach_the_scans(spark, small_dir):
-    plan = physical_plan(database.extract_filter(spark, small_dir), "formatted")
-    assert "EqualTo(result,pass)" in plan and "EqualTo(comparator,GELE)" in plan
+    runs = extractable_runs(read_table(spark, small_dir, "test_runs"))
+    assert "EqualTo(result,pass)" in physical_plan(runs, "formatted")
+    assert "EqualTo(comparator,GELE)" in physical_plan(database.extract_filter(spark, small_dir), "formatted")
+
+
+def test_an_extract_of_few_units_shuffles_no_outcome(spark, small_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "hashpartitioning" not in physical_plan(database.extract_filter(spark, small_dir))
 
 
 @pytest.mark.parametrize(

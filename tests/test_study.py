@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from gagespark import MissingColumnsError, StudyError, StudySettings
 from gagespark.jobs import study as job
@@ -102,6 +104,24 @@ def test_differing_limits_come_from_the_smallest_serials_newest_row(spark):
     assert_same_rows(grr_summary(measurements, d2=2.0), [("volt", 3, 20.0, 0.0, 0.5, 0.0, 0.5, 2.5)])
 
 
+@given(
+    readings=st.lists(st.tuples(st.sampled_from("ABC"), st.integers(0, 5), st.integers(-50, 50)), min_size=30),
+    shift=st.integers(-1000, 1000),
+    scale=st.sampled_from([-2, 1e-7, 2.5e7]),
+)
+def test_the_percentage_depends_on_neither_the_unit_of_measure_nor_the_partitioning(spark, readings, shift, scale):
+    def percentages(convert, partitions):
+        limits = {"lower_limit": str(convert(0)), "upper_limit": str(convert(10))}
+        rows = [
+            {"serial_num": serial, "test_id": str(run), "param_value_float": str(convert(value)), **limits}
+            for serial, run, value in readings
+        ]
+        log = bind_log(table(spark, "raw_measurements", rows).repartition(partitions))
+        return grr_summary(valid_measurements(retained_rows(passing_rows(log)))).select("count", "tolerance_pct")
+
+    assert_same_rows(percentages(lambda value: (value + shift) * scale, 5), percentages(float, 1))
+
+
 @pytest.mark.parametrize(
     "rows, force, check",
     [
