@@ -1,10 +1,11 @@
 """Finding when a tester's offset or noise changed abruptly, from the readings of its check unit.
 
 Steady drift, air temperature and lone spikes are no reason for a new study, so they are accounted
-for first. Spark reduces each series to hourly medians; a task thus sees at most one row per hour.
+for first. Noise is judged from the differences between successive readings, which also shows an
+instrument that sticks. Spark reduces each series to hourly medians, so a task sees one row per hour.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -59,23 +60,27 @@ def _find_changes(series: pd.DataFrame) -> pd.DataFrame:
     if len(series) < 2 * MIN_SEGMENT or series["level"].nunique() < 2:
         return pd.DataFrame()
     series = series.sort_values("start", ignore_index=True)
-    resolution = np.diff(np.unique(series["level"])).min()
     days = (series["start"] - series["start"].iat[0]) / in_micros(timedelta(days=1))
     warmth = (series["temperature"] - series["temperature"].median()).fillna(0.0)
     causes = np.column_stack([np.ones(len(series)), *[cause for cause in (days, warmth) if cause.nunique() > 1]])
     needed = EVIDENCE + 2 * np.log(len(series))
-    floor = resolution**2 / 12
+    # No gauge shows less noise than half its resolution. Without this floor, a few equal readings would be a change.
+    resolution = np.diff(np.unique(series["level"])).min()
+    floor = (resolution / 2) ** 2
 
     level = _without_spikes(series["level"], resolution)
     steps, fitted, jumps = _offset_steps(level, causes, floor, needed)
-    squares = (level - fitted) ** 2
     changes = [
-        ("offset", start, at, stop, fitted[at] - jumps[at], fitted[at], evidence)
-        for start, at, stop, evidence in _with_segments(steps, len(level))
-    ] + [
-        ("noise", start, at, stop, squares[start:at].mean() ** 0.5, squares[at:stop].mean() ** 0.5, evidence)
-        for start, at, stop, evidence in _with_segments(dict(_noise_steps(squares + floor, 0, needed)), len(level))
+        ("offset", start, at, stop, fitted[at] - jumps[at], fitted[at], steps[at])
+        for start, at, stop in _between_neighbours(steps, len(level))
     ]
+    squares = (np.diff(level, prepend=level[1]) - jumps) ** 2 / 2
+    for start, at, stop in _between_neighbours(_noise_steps(squares + floor, needed), len(level)):
+        before, after, both = squares[start:at], squares[at:stop], squares[start:stop]
+        costs = [_noise_cost((part + floor).sum(), len(part)) for part in (before, after, both)]
+        evidence = costs[2] - costs[0] - costs[1]
+        changes.append(("noise", start, at, stop, before.mean() ** 0.5, after.mean() ** 0.5, evidence))
+
     key = series[_SERIES].iloc[0]
     return pd.DataFrame(
         (*key, series["start"][at], kind, before, after, at - start, stop - at, evidence)
@@ -93,7 +98,7 @@ def _without_spikes(level: pd.Series, resolution: float) -> np.ndarray:
 def _offset_steps(level: np.ndarray, causes: np.ndarray, floor: float, needed: float):
     """Add to the regression the step that explains most, for as long as one explains enough.
 
-    Returns the evidence of each step by position, the fitted levels, and the size of each step.
+    Returns the evidence of each step by position, the fitted levels, and the jump at each position.
     """
     position, centred, steps = np.arange(len(level)), level - level.mean(), {}
     while True:
@@ -106,28 +111,33 @@ def _offset_steps(level: np.ndarray, causes: np.ndarray, floor: float, needed: f
         total = residual @ residual + len(level) * floor
         evidence = -len(level) * np.log(max(1 - saving.max() / total, 1e-12))
         if not evidence > needed:
-            sizes = np.linalg.lstsq(design, centred)[0][causes.shape[1] :]
-            return steps, level - residual, dict(zip(steps, sizes))
+            jumps = np.zeros(len(level))
+            jumps[list(steps)] = np.linalg.lstsq(design, centred)[0][causes.shape[1] :]
+            return steps, level - residual, jumps
         steps[int(saving.argmax())] = evidence
 
 
-def _noise_steps(squares: np.ndarray, offset: int, needed: float) -> Iterator[tuple[int, float]]:
-    """Split where the variance differs most between the sides, and go on in each side."""
-    n = len(squares)
-    left = np.arange(MIN_SEGMENT, n - MIN_SEGMENT + 1)
-    if not len(left):
-        return
-    left_mean, right_mean = squares.cumsum()[left - 1] / left, squares[::-1].cumsum()[n - left - 1] / (n - left)
-    evidence = n * np.log(squares.mean()) - left * np.log(left_mean) - (n - left) * np.log(right_mean)
-    if evidence.max() > needed:
-        at = int(left[evidence.argmax()])
-        yield offset + at, evidence.max()
-        yield from _noise_steps(squares[:at], offset, needed)
-        yield from _noise_steps(squares[at:], offset + at, needed)
+def _noise_cost(total: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Minus twice the log-likelihood of a segment. Successive differences overlap, so each counts two thirds."""
+    return 2 / 3 * n * np.log(total / n)
+
+
+def _noise_steps(squares: np.ndarray, needed: float) -> list[int]:
+    """The cheapest division into segments of constant variance, each step costing `needed`."""
+    totals = np.r_[0, squares.cumsum()]
+    cheapest, last_step = np.r_[0, np.full(len(squares), np.inf)], np.zeros(len(totals), dtype=int)
+    for stop in range(MIN_SEGMENT, len(totals)):
+        starts = np.arange(stop - MIN_SEGMENT + 1)
+        sums = np.maximum(totals[stop] - totals[starts], squares.min() * (stop - starts))
+        costs = cheapest[starts] + _noise_cost(sums, stop - starts) + needed
+        cheapest[stop], last_step[stop] = costs.min(), costs.argmin()
+    steps = [len(squares)]
+    while last_step[steps[-1]] > 0:
+        steps.append(int(last_step[steps[-1]]))
+    return steps[1:]
 
 
-def _with_segments(steps: dict[int, float], length: int) -> Iterator[tuple[int, int, int, float]]:
+def _between_neighbours(steps: Iterable[int], length: int) -> Iterator[tuple[int, int, int]]:
     """Each step between the start of the segment before it and the end of the one after it."""
     bounds = [0, *sorted(steps), length]
-    for start, at, stop in zip(bounds, bounds[1:], bounds[2:]):
-        yield start, at, stop, steps[at]
+    return zip(bounds, bounds[1:], bounds[2:])

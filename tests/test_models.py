@@ -219,14 +219,16 @@ def test_abrupt_changes_are_found_and_drift_weather_and_spikes_are_not(spark):
         "spikes": draw.normal(200.0 * np.isin(day, [3, 9, 20, 31])),
         "coarse": draw.normal(0 * day, 0.2).round(),
         "constant": 0.0 * day,
+        "stuck for a month": draw.normal(0 * day).round(2) * ((day < 50) | (day >= 80)),
     }
     shared = {"serial": "CHECK-UNIT", "description": "", "temperature": temperature, "day": day}
     rows = pd.concat(pd.DataFrame({"tester_name": name, "value": values, **shared}) for name, values in series.items())
     start = f"TIMESTAMP_NTZ '{NEW_YEAR}' + make_dt_interval(day) AS test_start_time"
     readings = as_readings(spark, rows).selectExpr("*", start)
-    found = change_points.change_points(readings).orderBy("tester_name").collect()
+    found = change_points.change_points(readings).orderBy("tester_name", "changed_at").collect()
 
     planted = [("noisier", "noise", 90, 5), ("step", "offset", 60, 4), ("step on a drift", "offset", 100, -5)]
+    planted += [("stuck for a month", "noise", 50, -1), ("stuck for a month", "noise", 80, 1)]
     assert [(row.tester_name, row.kind) for row in found] == [change[:2] for change in planted]
     for row, (_, _, on_day, size) in zip(found, planted):
         assert abs(row.changed_at - NEW_YEAR - timedelta(days=on_day)) <= timedelta(days=2)

@@ -26,6 +26,7 @@ def test_the_summary_shuffles_the_measurements_once_and_windows_only_runs(spark,
         "test_id, serial",
     ]
     assert "row_number(), 3, Partial" in plan
+    assert "description" not in "".join(re.findall(r"\) Exchange\nInput .*", plan))
     assert not re.search("Python|Pandas|Arrow|SinglePartition", plan)
 
 
