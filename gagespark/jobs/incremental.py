@@ -1,7 +1,8 @@
 """Keeping a study current while its log grows.
 
 A new run pushes an old one out, and a range cannot be taken back. The store therefore keeps the
-parsed readings, and a load recomputes the ranges of just the units that it touches.
+parsed readings, and a load recomputes the ranges of just the units that it touches. All loads of
+a store must keep the same number of runs.
 """
 
 from pyspark.sql import DataFrame

@@ -50,11 +50,10 @@ def classify_rows(rows: DataFrame) -> DataFrame:
 
 def valid_measurements(rows: DataFrame) -> DataFrame:
     """The rows whose status is `ok`, typed. A value beyond its limits is still valid."""
-    is_named = (F.col("parameter_name") != "") & (F.col("description") != "")
-    # This filter is meant to sink into the scan, so that descriptions never enter a shuffle.
-    complete = rows.where(is_named & (F.col("comparator") == TWO_SIDED))
+    # This filter is meant to sink into the scan, so that neither of its columns enters a shuffle.
+    described = rows.where((F.col("comparator") == TWO_SIDED) & (F.col("description") != ""))
     has_numbers = F.isnotnull("value") & F.isnotnull("lower_limit") & F.isnotnull("upper_limit")
-    return where_parsed(parse_numbers(complete), has_numbers)
+    return where_parsed(parse_numbers(described), has_numbers & (F.col("parameter_name") != ""))
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Replaying a stored table in the order in which it arrived, to backfill an incremental job or a stream."""
 
 from collections.abc import Iterator, Mapping
+from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -8,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.staging import run_together, task_count
+from gagespark.functions.clock import clock_micros, clock_time, in_micros
 from gagespark.sources.folders import list_names, make_folder, move_folder, replacing
 
-_QUANTILE_ACCURACY = 100
+_HOUR = in_micros(timedelta(hours=1))
 _MIN_ROWS_PER_FILE = 50_000
 
 
@@ -62,9 +64,13 @@ class Replay:
 
 
 def _is_after_each_load(rows: DataFrame, arrival: str, n_loads: int) -> list[Column]:
-    """For every load but the last, the condition that a row arrived after it."""
+    """For every load but the last, the condition that a row arrived after it.
+
+    The cuts come from exact counts per hour. A job that resumes therefore finds the same loads again.
+    """
     if n_loads == 1:
         return []
-    ends = F.percentile_approx(arrival, [load / n_loads for load in range(1, n_loads)], _QUANTILE_ACCURACY * n_loads)
-    ends = rows.select(ends.cast("array<string>")).first()[0] or []
-    return [F.col(arrival) > F.lit(end).cast("timestamp_ntz") for end in ends]
+    hours = rows.groupBy(F.floor(clock_micros(arrival) / _HOUR).alias("hour")).count()
+    last_hours = F.percentile("hour", [load / n_loads for load in range(1, n_loads)], F.col("count"))
+    ends = [(int(hour) + 1) * _HOUR for hour in hours.select(last_hours).first()[0] or []]
+    return [F.col(arrival) >= clock_time(F.lit(end)) for end in ends]

@@ -19,7 +19,7 @@ from gagespark.sources.folders import list_names, make_folder, replacing
 # at the last full version, so its older folders can be expired.
 FULL_VERSION_EVERY = 16
 
-# Small row groups let several tasks read one file, and let a filter on load time skip most of it.
+# Small row groups let several tasks read one file, and let a filter on load date skip most of it.
 ROWS_PER_ROW_GROUP = 250_000
 
 _MARKERS = "_batches"

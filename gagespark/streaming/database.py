@@ -55,9 +55,9 @@ SESSIONS = KeyedTable(
     key=("serial", "tester_name"),
 )
 
-SEEN_RUNS = Journal("seen_runs", SCHEMAS["test_runs"])
+SEEN_RUNS = Journal("seen_runs", SCHEMAS["test_runs"] + ", load_date date")
 
-EARLY_OUTCOMES = Journal("early_outcomes", SCHEMAS["test_outcomes"])
+EARLY_OUTCOMES = Journal("early_outcomes", SCHEMAS["test_outcomes"] + ", load_date date")
 
 EXTRACT = Journal(
     "extract",
@@ -122,17 +122,21 @@ def _update_alerts(batch: Batch, changed: DataFrame) -> None:
     batch.upsert(LIMIT_ALERTS, pairs.where(F.col("n_pairs") > 1).withColumn("is_first", arrival == F.col("earliest")))
 
 
+def _with_load_date(rows: DataFrame) -> DataFrame:
+    """Parquet can skip row groups by a date, but not by a timestamp without a zone."""
+    return rows.withColumn("load_date", F.col("loaded_at").cast("date"))
+
+
 def _loaded_near(rows: DataFrame, reach: timedelta = timedelta(0)) -> Column:
-    """Whether a stored row was loaded within `reach` of the span of `rows`. Parquet skips all older files."""
-    ends = rows.select(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
-    first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
-    return F.col("loaded_at").between(first - reach, last + reach)
+    """Whether a stored row's `load_date` is within `reach` of the span in which `rows` were loaded."""
+    ends = [(F.min("loaded_at") - reach).cast("date"), (F.max("loaded_at") + reach).cast("date")]
+    return F.col("load_date").between(*rows.select(*ends).first())
 
 
 def _first_seen(batch: Batch, test_runs: DataFrame) -> DataFrame:
     """The runs that no earlier batch brought, each once. Copies are exact, so they share their load time."""
     seen = batch.before(SEEN_RUNS).where(_loaded_near(test_runs))
-    return batch.write(SEEN_RUNS, test_runs.distinct().join(seen, "test_id", "left_anti"))
+    return batch.write(SEEN_RUNS, _with_load_date(test_runs.distinct().join(seen, "test_id", "left_anti")))
 
 
 def _update_extract(batch: Batch, arrived: DataFrame) -> None:
@@ -143,13 +147,13 @@ def _update_extract(batch: Batch, arrived: DataFrame) -> None:
     waiting = batch.before(EARLY_OUTCOMES).where(_loaded_near(new_runs, MATCH_WINDOW))
 
     def matches(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
-        pairs = outcomes.join(runs.withColumnRenamed("loaded_at", "run_loaded_at"), "test_id")
+        pairs = outcomes.join(runs.withColumnRenamed("loaded_at", "run_loaded_at"), "test_id").drop("load_date")
         return pairs.where(F.abs(F.col("loaded_at") - F.col("run_loaded_at")) <= MATCH_WINDOW)
 
     run_together(
         batch.store.spark,
         lambda: batch.write(EXTRACT, matches(outcomes, known_runs).unionByName(matches(waiting, new_runs))),
-        lambda: batch.write(EARLY_OUTCOMES, outcomes.join(known_runs, "test_id", "left_anti")),
+        lambda: batch.write(EARLY_OUTCOMES, _with_load_date(outcomes.join(known_runs, "test_id", "left_anti"))),
     )
 
 

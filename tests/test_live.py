@@ -12,6 +12,7 @@ from gagespark.jobs import incremental
 from gagespark.jobs.history import backfill_history
 from gagespark.settings import StudySettings
 from gagespark.sources.exports import read_export_folder
+from gagespark.sources.replay import split_into_loads
 from gagespark.sources.store import Store
 from gagespark.sources.tables import read_table
 from gagespark.streaming.catalog import STREAMS
@@ -67,6 +68,17 @@ def test_a_batch_that_is_landed_again_doubles_no_row(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{feed.output}/quarantine").select("param_value_float"), [(" 1,25 ",)])
 
 
+def test_loads_hold_every_row_once_and_are_the_same_however_the_table_is_split(spark, small_dir):
+    def loads(rows):
+        return [sorted(load.toArrow()["row_ord"].to_pylist()) for load in split_into_loads(rows, "loaded_at", 3)]
+
+    raw = read_table(spark, small_dir, "raw_measurements")
+    first, second, third = loads(raw)
+    assert sorted(first + second + third) == sorted(raw.toArrow()["row_ord"].to_pylist())
+    assert len(first) == pytest.approx(len(third), rel=0.2)
+    assert loads(raw.repartition(9)) == [first, second, third]
+
+
 def test_a_stopped_backfill_resumes(spark, odd_dir, output):
     job = STREAMS["tester_yield"]
     with stopped_after_commit():
