@@ -7,17 +7,17 @@ from gagespark.distributed.components import smallest_reachable
 from gagespark.distributed.joins import join_lookup, with_group_totals
 from gagespark.distributed.ordering import top_rows, with_neighbours, with_position
 from gagespark.distributed.pairs import pair_moments
-from gagespark.distributed.staging import staged
+from gagespark.distributed.staging import run_together, staged
 from gagespark.functions.clock import month_of
 from gagespark.functions.numbers import spread
 from gagespark.operators.database import (
     READING_ORDER,
-    clean_runs,
     has_start,
     has_tester,
     is_check_unit,
     is_passing_run,
     is_production_unit,
+    trimmed_runs,
 )
 from gagespark.operators.repeatability import repeatability, unit_ranges
 from gagespark.settings import D2, MAX_RUNS
@@ -109,13 +109,11 @@ def noise_correlation(levels: DataFrame, min_runs: int = MIN_COMMON_RUNS) -> Dat
 def comparable_groups(test_runs: DataFrame) -> DataFrame:
     """The groups of testers that chains of shared units connect, each named after its smallest member."""
     taken = is_passing_run() & is_production_unit() & has_tester()
-    visits = staged(clean_runs(test_runs, "serial", "tester_name", where=taken).drop("test_id").distinct())
+    visits = staged(trimmed_runs(test_runs).where(taken).select("serial", "tester_name").distinct())
     hubs = visits.select("tester_name", F.min("tester_name").over(Window.partitionBy("serial")).alias("hub"))
-    members = (
-        _direct_links(visits)
-        .join(smallest_reachable(hubs).toDF("tester_name", "root"), "tester_name", "left")
-        .withColumn("group_name", F.coalesce("root", "tester_name"))
-    )
+    links, roots = run_together(visits.sparkSession, lambda: _direct_links(visits), lambda: smallest_reachable(hubs))
+    members = links.join(roots.toDF("tester_name", "root"), "tester_name", "left")
+    members = members.withColumn("group_name", F.coalesce("root", "tester_name"))
     sized = with_group_totals(members, ["group_name"], F.count("*").alias("group_size"))
     return sized.select("tester_name", "group_name", "group_size", "n_linked")
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import Lookup
+from gagespark.distributed.joins import Lookup, join_lookup
 from gagespark.distributed.ordering import top_rows
 from gagespark.distributed.staging import staged
 
@@ -39,18 +39,27 @@ def pair_moments(levels: DataFrame, min_common: int, narrow_group: int = NARROW_
     are exactly 0 for a constant series. `sp_ab` is the centred sum of products.
     """
     levels = staged(levels.select("scope", "group", "item", "value"))
-    wide = levels.groupBy("scope", "group").count().where(F.col("count") > narrow_group)
-    widest = staged(top_rows(wide, ["scope"], [F.desc("count"), "group"], min_common - 1))
-    if widest.isEmpty():
+    if _wide_groups(levels, narrow_group).isEmpty():
         parts = _fold(levels)
     else:
-        set_aside = Lookup(widest, ["scope", "group"])
-        parts = staged(_fold(set_aside.join(levels, "left_anti")))
-        of_widest = set_aside.join(levels, "left_semi")
-        parts = parts.unionByName(_look_up(parts.select(*_PAIR).distinct(), of_widest))
+        parts = _fold_around_widest(levels, min_common, narrow_group)
     return _merge(parts).where(F.col("n") >= min_common)
 
 
+def _wide_groups(levels: DataFrame, narrow_group: int) -> DataFrame:
+    return levels.groupBy("scope", "group").count().where(F.col("count") > narrow_group)
+
+
+def _fold_around_widest(levels: DataFrame, min_common: int, narrow_group: int) -> DataFrame:
+    """Gives the same pairs. An item in fewer than `min_common` groups is in none of them, and is not folded."""
+    frequent = levels.groupBy("scope", "item").count().where(F.col("count") >= min_common)
+    levels = staged(join_lookup(levels, frequent, ["scope", "item"], "left_semi").select(*levels.columns))
+    widest = top_rows(_wide_groups(levels, narrow_group), ["scope"], [F.desc("count"), "group"], min_common - 1)
+    set_aside = Lookup(widest, ["scope", "group"])
+    parts = staged(_fold(set_aside.join(levels, "left_anti")))
+    return parts.unionByName(_look_up(parts.select(*_PAIR).distinct(), set_aside.join(levels, "left_semi")))
+
+
 def _fold(levels: DataFrame) -> DataFrame:
     members = F.sort_array(F.collect_list(F.struct("item", "value")))
     groups = levels.groupBy("scope", "group").agg(members.alias("members"))
