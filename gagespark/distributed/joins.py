@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from gagespark.distributed.staging import staged, task_count
+from gagespark.distributed.staging import staged, staged_with_totals, task_count
 
 # The session setting for the largest table, in bytes, that is broadcast, and its default.
 BROADCAST_SETTING = "spark.gagespark.broadcastBytes"
@@ -24,10 +24,11 @@ class Lookup:
     """A staged and measured table that can be joined to rows by `keys`, as often as needed."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = staged(table)
-        self.keys = list(keys)
         row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-        size = self.table.select(F.sum(row_bytes)).first()[0] or 0
+        self.table, totals = staged_with_totals(table, size=F.sum(row_bytes))
+        self.keys = list(keys)
+        size = totals["size"] or 0
+        self.is_empty = size == 0
         self.is_small = size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -54,8 +55,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     There are fewer such keys than tasks, and only their rows of `table` are repeated. A row's part
     follows from its input partition, so a retried task sends it to the same place.
     """
-    counts = staged(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    task_share = (counts.select(F.sum("_rows")).first()[0] or 1) / task_count(rows.sparkSession)
+    counts, totals = staged_with_totals(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), all=F.sum("_rows"))
+    task_share = (totals["all"] or 1) / task_count(rows.sparkSession)
     hot = counts.where(F.col("_rows") > task_share).select(*keys, F.ceil(F.col("_rows") / task_share).alias("_parts"))
     parts = F.coalesce("_parts", F.lit(1))
 

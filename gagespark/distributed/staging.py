@@ -4,9 +4,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 
-from gagespark.sources.folders import shared_folder
+from gagespark.sources.folders import new_folder, shared_folder
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -17,6 +17,20 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Stage `rows`, and compute the named aggregates over all of them in the same job."""
+    totals = Observation()
+    kept = staged(rows.observe(totals, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return kept, totals.get
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like `staged`, but as a Parquet table, of which later steps read only the columns and rows they need."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have: one per core, or more if the session asks for that."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
