@@ -66,11 +66,12 @@ class CoverTree(NamedTuple):
         """The points under these nodes."""
         return ranges(self.start[nodes], self.size[nodes])
 
+    def children(self, nodes: np.ndarray) -> np.ndarray:
+        return ranges(self.first_child[nodes], self.n_children[nodes])
+
     def divide(self, nodes: np.ndarray) -> list[np.ndarray]:
         """One step down: the two halves of several siblings, or the children of a single node."""
-        if len(nodes) > 1:
-            return np.array_split(nodes, 2)
-        return [ranges(self.first_child[nodes], self.n_children[nodes])]
+        return np.array_split(nodes, 2) if len(nodes) > 1 else [self.children(nodes)]
 
 
 def _cover(around: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
@@ -105,19 +106,26 @@ class DualTreeSearch:
         self.scored_pairs = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Descend both trees together, siblings in batches, and return query ids, data ids and scores."""
+        """Descend both trees together, and return query ids, data ids and scores.
+
+        Of a query node and a data node, the wider one is opened first. Small siblings travel in batches.
+        """
+        queries, data = self.queries, self.data
         pending = [(np.array([0]), np.array([0]))]
         while pending:
             groups, nodes = self._prune(*pending.pop())
-            n_queries, n_points = self.queries.size[groups].sum(), self.data.size[nodes].sum()
+            n_queries = queries.size[groups].sum()
             if n_queries == 0:
                 continue
-            if n_queries * n_points <= DIRECT_PAIRS:
-                self._score(self.queries.members(groups), self.data.members(nodes))
-            elif n_queries > n_points:
-                pending.extend((part, nodes) for part in self.queries.divide(groups))
+            wider = (data.radius[nodes] > queries.radius[groups[0]]) & (data.n_children[nodes] > 0)
+            if n_queries * data.size[nodes].sum() <= DIRECT_PAIRS:
+                self._score(queries.members(groups), data.members(nodes))
+            elif n_queries <= LEAF_POINTS:
+                pending.extend((groups, part) for part in data.divide(nodes))
+            elif len(groups) == 1 and wider.any():
+                pending.append((groups, np.concatenate([nodes[~wider], data.children(nodes[wider])])))
             else:
-                pending.extend((groups, part) for part in self.data.divide(nodes))
+                pending.extend((part, nodes) for part in queries.divide(groups))
         found = self.scores > -np.inf
         return self.queries.ids[found.nonzero()[0]], self.ids[found], self.scores[found]
 
