@@ -99,24 +99,32 @@ class PageLayout:
         return "\n\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
     def _furniture(self, own_text: Sequence[int], in_link: Sequence[bool]) -> list[bool]:
+        """What its tag, role or name gives away, and menus. A wrapper of the headline and most prose is neither."""
         tags = [element.tag for element in self.elements]
-        text = self._totals(own_text)
-        link_text = self._totals([size * link for size, link in zip(own_text, in_link)])
-        links = self._totals([tag == "a" for tag in tags])
+        link_text = [size * link for size, link in zip(own_text, in_link)]
+        prose = self._totals([size - linked for size, linked in zip(own_text, link_text)])
         landmarks = self._totals([tag in ("main", "h1") for tag in tags])
         in_code = self._inherited([tag in ("pre", "code") for tag in tags])
+        text, links = list(own_text), [int(tag == "a") for tag in tags]
 
         def is_furniture(number: int, tag: str) -> bool:
             if tag in _FURNITURE_TAGS or _is_set_aside(self.elements[number].attributes):
                 return True
-            if landmarks[number] and 2 * (text[number] - link_text[number]) > text[0] - link_text[0]:
+            if landmarks[number] and 2 * prose[number] > prose[0]:
                 return False
             if tag == "form" or (not in_code[number] and self._is_called(number, _FURNITURE_WORDS)):
                 return True
             mostly_links = links[number] >= _MENU_LINKS and link_text[number] >= _MENU_LINK_SHARE * text[number]
             return mostly_links and tag in ("ul", "ol", "div", "td", "section")
 
-        return [is_furniture(number, tag) for number, tag in enumerate(tags)]
+        # From the inside out, so that the links of a menu do not make the box around it one too.
+        furniture = [False] * len(tags)
+        for number in range(len(tags) - 1, 0, -1):
+            furniture[number] = is_furniture(number, tags[number])
+            if not furniture[number]:
+                for counts in (text, link_text, links):
+                    counts[self.elements[number].parent] += counts[number]
+        return furniture
 
     def _scores(self) -> list[float]:
         """Each container's prose, counting less the deeper it is nested in other containers."""
