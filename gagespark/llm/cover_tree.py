@@ -16,6 +16,8 @@ BASE = 1.3
 LEAF_POINTS = 32
 # So few pairs of points are cheaper to score in one matrix product than to prune further.
 DIRECT_PAIRS = 2**16
+# Until a group has its k scores nothing can be pruned, so those are taken from its most promising pairs.
+FIRST_PAIRS = 2**12
 # Relative widening of every bound, so that rounding never prunes a true result.
 _SLACK = 1e-9
 
@@ -114,13 +116,14 @@ class DualTreeSearch:
         pending = [(np.array([0]), np.array([0]))]
         while pending:
             groups, nodes = self._prune(*pending.pop())
-            n_queries = queries.size[groups].sum()
-            if n_queries == 0:
+            members = queries.members(groups)
+            if len(members) == 0:
                 continue
             wider = (data.radius[nodes] > queries.radius[groups[0]]) & (data.n_children[nodes] > 0)
-            if n_queries * data.size[nodes].sum() <= DIRECT_PAIRS:
-                self._score(queries.members(groups), data.members(nodes))
-            elif n_queries <= LEAF_POINTS:
+            has_scores = self.scores[members, -1].min() > -np.inf
+            if len(members) * data.size[nodes].sum() <= (DIRECT_PAIRS if has_scores else FIRST_PAIRS):
+                self._score(members, data.members(nodes))
+            elif len(members) <= LEAF_POINTS:
                 pending.extend((groups, part) for part in data.divide(nodes))
             elif len(groups) == 1 and wider.any():
                 pending.append((groups, np.concatenate([nodes[~wider], data.children(nodes[wider])])))
