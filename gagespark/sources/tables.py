@@ -22,6 +22,10 @@ SCHEMAS = {
     "studies": "study_id bigint, requested_at timestamp_ntz, max_runs int, d2 double, force_limits boolean",
     "study_units": "study_id bigint, serial_num string",
     "d2_lookup": "n_units int, n_trials int, d2 double",
+    "monitor_readings": (
+        "reading_id bigint, tester_name string, parameter_name string, measured_at timestamp_ntz, "
+        "param_value_float double, loaded_at timestamp_ntz"
+    ),
 }
 
 _BLOCK_BITS = 11

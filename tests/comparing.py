@@ -3,10 +3,12 @@
 import math
 import re
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from gagespark.plans.definitions import sql_definition
@@ -34,6 +36,18 @@ def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many are read from them in all."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(counted, table.schema), rows_read
+
+
 def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of its SQL definition."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
@@ -54,7 +68,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        assert got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted))), f"{got} != {wanted}"
+        is_close = partial(_close, noise=_noise_around_zero(wanted))
+        assert got == wanted or (len(got) == len(wanted) and all(map(is_close, got, wanted))), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -73,9 +88,15 @@ def _sort_key(row: tuple) -> tuple:
     return repr(exact), [f"{cell + 0.0:.5e}" for cell in row if isinstance(cell, float)]
 
 
-def _close(got: object, wanted: object) -> bool:
+def _noise_around_zero(row: tuple) -> float:
+    """What rounding may leave of a 0, going by the row's greatest double. A row of tiny values allows next to none."""
+    greatest = max((abs(cell) for cell in row if isinstance(cell, float) and math.isfinite(cell)), default=0.0)
+    return max(1e-11 * min(greatest, 1.0), 1e-27)
+
+
+def _close(got: object, wanted: object, noise: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
-        return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-11) or (math.isnan(got) and math.isnan(wanted))
+        return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=noise) or (math.isnan(got) and math.isnan(wanted))
     if all(isinstance(cell, str) and _FIVE_DECIMALS.fullmatch(cell) for cell in (got, wanted)):
         return math.isclose(float(got), float(wanted), rel_tol=1e-14)
     return got == wanted

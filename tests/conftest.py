@@ -43,13 +43,20 @@ def like_a_cluster(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(sample_root):
+    return f"{sample_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_root):
+    return f"{sample_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -130,6 +130,15 @@ def odd_plant(seed: int) -> dict[str, list[dict]]:
             for _ in range(30)
         ],
         "study_units": [{"study_id": draw.randrange(2, 33), "serial_num": draw.choice(units)} for _ in range(110)],
+        "monitor_readings": [
+            {
+                "tester_name": ["T1", " T1", "", None][number % 4],
+                "parameter_name": ["volt", "volt", "fixed", "fixed", " ", None][number % 6],
+                "measured_at": None if number % 17 == 0 else NEW_YEAR + timedelta(hours=number // 7),
+                "param_value_float": [5.0, 5.0, 5.0, number % 6 / 9, None, math.nan, math.inf, 1e300][number % 11 % 8],
+            }
+            for number in range(900)
+        ],
         "d2_lookup": [
             {"n_units": n_units, "n_trials": n_trials, "d2": 0.0 if n_trials == 5 else n_trials**0.5 + 1 / n_units}
             for n_units in (1, 2, 5)
