@@ -165,7 +165,10 @@ def incomplete_runs(
 
 
 def integrity_findings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
-    """One row per check and offending `test_id` or `outcome_id`, with the `n_rows` that it counts for."""
+    """One row per check and offending `test_id` or `outcome_id`, with the `n_rows` that it counts for.
+
+    One aggregate of the outcomes finds their runs and their repeated contents. Only those are joined back.
+    """
     runs = test_runs.groupBy(
         "test_id",
         (trimmed("serial_num") == "").cast("int").alias("runs_without_serial"),
@@ -175,13 +178,19 @@ def integrity_findings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFr
     ).agg((F.count("*") - 1).alias("copied_run_rows"))
     of_runs = runs.unpivot("test_id", None, "check_name", "n_rows").where(F.col("n_rows") > 0)
 
-    run_ids, outcome_ids = test_runs.select("test_id").distinct(), test_outcomes.select("test_id", "outcome_id")
-    content = [name for name in test_outcomes.columns if name not in ("outcome_id", "loaded_at")]
-    originals = test_outcomes.groupBy(*content).agg(F.min("outcome_id").alias("outcome_id"))
+    content = F.struct(*[name for name in test_outcomes.columns if name not in ("outcome_id", "loaded_at")])
+    outcomes = test_outcomes.select("test_id", "outcome_id", content.alias("content"))
+    groups = outcomes.groupBy("content").agg(F.when(F.count("*") > 1, F.min("outcome_id")).alias("original"))
+    repeated = F.when(F.isnotnull("original"), F.col("content")).alias("content")
+    seen = staged(groups.select("content.test_id", repeated, "original").distinct())
+
+    run_ids, measured_ids = test_runs.select("test_id").distinct(), seen.select("test_id").distinct()
+    unknown = staged(measured_ids.join(run_ids, "test_id", "left_anti").toDF("unknown_id"))
+    copies = outcomes.join(seen.drop("test_id").dropna(), "content")
     offenders = {
-        "runs_without_outcomes": run_ids.join(outcome_ids.select("test_id").distinct(), "test_id", "left_anti"),
-        "outcomes_without_run": join_lookup(outcome_ids, run_ids, ["test_id"], "left_anti"),
-        "repeated_outcomes": outcome_ids.join(originals, "outcome_id", "left_anti"),
+        "runs_without_outcomes": run_ids.join(measured_ids, "test_id", "left_anti"),
+        "outcomes_without_run": outcomes.join(unknown, F.col("test_id").eqNullSafe(F.col("unknown_id")), "left_semi"),
+        "repeated_outcomes": copies.where(F.col("outcome_id") > F.col("original")),
     }
     findings = [ids.withColumns({"check_name": F.lit(name), "n_rows": F.lit(1)}) for name, ids in offenders.items()]
     united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), findings, of_runs)

@@ -31,16 +31,18 @@ class Lookup:
         self.is_empty = size == 0
         self.is_small = size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", split_by: str | None = None) -> DataFrame:
         """`rows` joined to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table, self.keys, how, split_by)
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", split_by: str | None = None
+) -> DataFrame:
     """Join `rows` to a table that is needed only once."""
-    return Lookup(table, keys).join(rows, how)
+    return Lookup(table, keys).join(rows, how, split_by)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -49,11 +51,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return join_lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", split_by: str | None = None
+) -> DataFrame:
     """A shuffled join in which a key with more than one task's share of `rows` is split into parts.
 
     There are fewer such keys than tasks, and only their rows of `table` are repeated. A row's part
-    follows from its input partition, so a retried task sends it to the same place.
+    follows from its column `split_by`, or else from its input partition, so a retried task sends it to
+    the same place.
     """
     counts, totals = staged_with_totals(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), all=F.sum("_rows"))
     task_share = (totals["all"] or 1) / task_count(rows.sparkSession)
@@ -63,7 +68,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_parts")
 
-    split = with_salt(rows, F.spark_partition_id() % parts)
+    split = with_salt(rows, F.pmod(F.xxhash64(split_by) if split_by else F.spark_partition_id(), parts))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

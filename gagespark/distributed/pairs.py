@@ -23,6 +23,9 @@ from gagespark.distributed.staging import staged
 # Groups of up to this many items are cheap enough to fold.
 NARROW_GROUP = 256
 
+# A task hands its partial results on, and starts afresh, when it holds so many rows.
+HELD_PAIRS = 1_000_000
+
 _SERIES = ("a", "b", "diff")
 _PRODUCTS = {"ss_a": ("a", "a"), "ss_b": ("b", "b"), "ss_diff": ("diff", "diff"), "sp_ab": ("a", "b")}
 _PAIR = ["scope", "item_a", "item_b"]
@@ -76,7 +79,7 @@ def _look_up(pairs: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def _merge(parts: DataFrame) -> DataFrame:
-    """Pool the parts of each pair, of which there is about one per task."""
+    """Pool the parts of each pair, of which there are a few per task."""
     pair, n = Window.partitionBy(*_PAIR), F.col("n")
     anchored = parts.withColumns({name: F.col(f"mean_{name}") - F.min(f"mean_{name}").over(pair) for name in _SERIES})
     shift = {name: F.sum(n * F.col(name)) / F.sum(n) for name in _SERIES}
@@ -96,6 +99,10 @@ def _fold_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.array([codes.setdefault(text, len(codes)) for text in encoded.dictionary.to_pylist()])
         return known[encoded.indices.to_numpy()]
 
+    def decoded(total: pd.DataFrame) -> pa.RecordBatch:
+        texts = pa.array(list(codes))
+        return pa.record_batch({**total, **{name: texts.take(total[name].to_numpy()) for name in _PAIR}})
+
     parts = []
     for batch in batches:
         widths = batch["members"].value_lengths().to_numpy()
@@ -110,11 +117,12 @@ def _fold_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = {"scope": scope[first], "item_a": item[first], "item_b": item[first + distance], "n": 1}
             moments = {"mean_a": a, "mean_b": b, "mean_diff": a - b, **dict.fromkeys(_PRODUCTS, 0.0)}
             parts.append(_pool(pd.DataFrame(pairs | moments)))
-        parts = [_pool(pd.concat(parts))]
-    for total in parts:
-        texts = pa.array(list(codes))
-        names = {name: texts.take(total[name].to_numpy()) for name in _PAIR}
-        yield pa.record_batch({**total, **names})
+            if sum(map(len, parts)) > HELD_PAIRS:
+                parts = [_pool(pd.concat(parts))]
+                if len(parts[0]) > HELD_PAIRS // 2:
+                    yield decoded(parts.pop())
+    if parts:
+        yield decoded(_pool(pd.concat(parts)))
 
 
 def _pool(parts: pd.DataFrame) -> pd.DataFrame:

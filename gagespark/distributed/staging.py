@@ -17,7 +17,7 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def staged_with_totals(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Stage `rows`, and compute the named aggregates over all of them in the same job."""
     totals = Observation()
     kept = staged(rows.observe(totals, *(aggregate.alias(name) for name, aggregate in aggregates.items())))

@@ -43,7 +43,7 @@ def extract_rows(test_runs: DataFrame, test_outcomes: DataFrame, units: DataFram
 
     Any other column of `units`, such as `study_id`, tells lists apart and leads the result.
     """
-    listed = extractable_runs(test_runs).join(units.distinct(), "serial_num")
+    listed = join_lookup(extractable_runs(test_runs), units.distinct(), ["serial_num"], split_by="test_id")
     pairs = join_lookup(extractable_outcomes(test_outcomes), listed, ["test_id"])
     return pairs.select(*units.drop("serial_num").columns, *RUN_COLUMNS, *OUTCOME_COLUMNS)
 
@@ -115,13 +115,13 @@ def readings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
     return measured_outcomes(test_outcomes).join(passing_runs(test_runs), "test_id")
 
 
-def readings_with_temperature(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
-    """`readings` with their run's air `temperature`: the greatest finite one that it logged, or null."""
+def readings_with_temperature(test_runs: DataFrame, test_outcomes: DataFrame, where: Column | None = None) -> DataFrame:
+    """`readings` of the runs that meet `where`, with the greatest finite air `temperature` that each logged, or null."""
     is_temperature = (F.col("parameter_name") == TEMPERATURE_PARAMETER) & is_finite("value")
     logged = clean_outcomes(test_outcomes).where(is_temperature)
     temperatures = logged.groupBy("test_id").agg(F.max("value").alias("temperature"))
-    runs = passing_runs(test_runs).join(temperatures, "test_id", "left")
-    return join_lookup(measured_outcomes(test_outcomes), runs, ["test_id"])
+    runs = passing_runs(test_runs) if where is None else passing_runs(test_runs).where(where)
+    return measured_outcomes(test_outcomes).join(runs.join(temperatures, "test_id", "left"), "test_id")
 
 
 def run_levels(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:

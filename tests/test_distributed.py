@@ -127,7 +127,8 @@ def test_clipping_equals_a_loop_over_the_values(spark, buckets):
 
 
 @pytest.mark.parametrize("narrow_group", [2, 256])
-def test_pair_moments_equal_those_of_all_pairs(spark, configure, narrow_group):
+def test_pair_moments_equal_those_of_all_pairs(spark, configure, monkeypatch, narrow_group):
+    monkeypatch.setattr("gagespark.distributed.pairs.HELD_PAIRS", 20)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     draw, levels, pairs = random.Random(0), [], defaultdict(list)
     for scope, group in itertools.product("xy", range(60)):
