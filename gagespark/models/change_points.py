@@ -1,22 +1,24 @@
-"""Finding when a tester's offset or noise changed abruptly, from the readings of its check unit.
+"""Finding when a tester's offset or noise changed abruptly, from its readings of something that stays the same.
 
-Steady drift, air temperature and lone spikes are no reason for a new study, so they are accounted
-for first. Noise is judged from the differences between successive readings, which also shows an
-instrument that sticks. Spark reduces each series to hourly medians, so a task sees one row per hour.
+Steady drift, air temperature, lone wild readings and a change in how often it is checked are no reason
+for a new study, so they are accounted for. Spark sets the wild readings aside and reduces each series to
+sums per hour, which lose nothing that the fit needs. A task therefore sees one row per hour.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from gagespark.distributed.ordering import with_neighbours
 from gagespark.distributed.staging import per_group
 from gagespark.functions.clock import clock_micros, clock_time, floor_time, in_micros
-from gagespark.functions.numbers import has_tolerance, near_limits
-from gagespark.operators.database import has_start, has_tester, is_check_unit
+from gagespark.functions.numbers import has_tolerance
+from gagespark.functions.text import trimmed
+from gagespark.operators.database import has_tester, is_check_unit
 
 # Hours with readings that must lie on each side of a change.
 MIN_SEGMENT = 8
@@ -24,120 +26,226 @@ MIN_SEGMENT = 8
 # Twice the log-likelihood ratio that a change needs, beyond an allowance for the length of the series.
 EVIDENCE = 14.0
 
-# Local standard deviations from the running median beyond which a lone reading is a spike.
-SPIKE_SIGMAS = 5
+# The smallest changes worth a new study: a step in standard deviations, and a factor on the noise.
+MIN_STEP = 1.0
+MIN_NOISE_FACTOR = 1.4
 
-_SERIES = ["tester_name", "parameter_name", "description"]
+# A reading is wild if it is so many typical differences between neighbours from their median.
+WILD_DIFFERENCES = 5
+
+# Instruments report an overload as 9.9e37.
+OVERLOAD = 9e37
+
+# Readings on either side from which the typical level, and the typical difference, are taken.
+_LEVEL_REACH, _NOISE_REACH = 3, 12
 
 _CHANGES = (
-    "tester_name string, parameter_name string, description string, changed_at bigint, kind string, "
-    "before double, after double, n_before int, n_after int, evidence double"
+    "changed_at bigint, kind string, before double, after double, n_before bigint, n_after bigint, "
+    "evidence double, n_wild bigint"
 )
 
 
-def change_points(readings: DataFrame) -> DataFrame:
-    """One row per change in readings that carry a `temperature`, dated by the first reading after it.
+def check_unit_changes(readings: DataFrame) -> DataFrame:
+    """`change_points` of the check units' readings, which carry a `temperature`, by tester, name and description."""
+    checks = readings.where(is_check_unit() & has_tester() & has_tolerance())
+    keys = ["tester_name", "parameter_name", "description"]
+    return change_points(checks.withColumnRenamed("test_start_time", "measured_at"), keys)
+
+
+def self_check_changes(monitor_readings: DataFrame) -> DataFrame:
+    """`change_points` of the testers' automatic readings of their built-in standards, by tester and parameter."""
+    keys = ["tester_name", "parameter_name"]
+    checks = monitor_readings.select(*map(trimmed, keys), "measured_at", F.col("param_value_float").alias("value"))
+    named = checks.where(has_tester() & (F.col("parameter_name") != ""))
+    return change_points(named.withColumn("temperature", F.lit(None).cast("double")), keys)
 
-    For `kind` `offset`, `before` and `after` are the check unit's level on either side. For `noise`
-    they are its standard deviation. A name with several descriptions is several series.
+
+def change_points(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per change in each series of `value`s, dated by the first reading of the hour that follows it.
+
+    For `kind` `offset`, `before` and `after` are the level on either side. For `noise` they are the standard
+    deviation of one reading. `n_before` and `n_after` count the readings up to the next change of that kind,
+    and `n_wild` those of the series that were set aside as lone, overloaded or not finite. A step of any
+    size that lasts is not wild. Readings without a value or `measured_at` are ignored, and copies count once.
     """
+    readings = readings.select(*keys, "measured_at", "value", "temperature").dropna(subset=["measured_at", "value"])
+    value, temperature = (F.when(~F.col("wild"), F.col(name)) for name in ("value", "temperature"))
     hours = (
-        readings.where(is_check_unit() & has_tester() & has_start() & has_tolerance() & near_limits())
-        .groupBy(*_SERIES, floor_time("test_start_time", timedelta(hours=1)).alias("hour"))
+        _with_wild_flag(readings.distinct(), keys)
+        .groupBy(*keys, floor_time("measured_at", timedelta(hours=1)).alias("hour"))
         .agg(
-            F.min(clock_micros("test_start_time")).alias("start"),
-            F.percentile_approx("value", 0.5).alias("level"),
-            F.percentile_approx("temperature", 0.5).alias("temperature"),
+            F.min(clock_micros("measured_at")).alias("start"),
+            F.count_if("wild").alias("n_wild"),
+            F.min(F.nullifzero("difference")).alias("resolution"),
+            F.count(value).alias("n"),
+            F.avg(value).alias("level"),
+            (F.var_pop(value) * F.count(value)).alias("syy"),
+            F.avg(temperature).alias("temperature"),
+            F.zeroifnull(F.regr_sxx(value, temperature)).alias("sxx"),
+            F.zeroifnull(F.regr_sxy(value, temperature)).alias("sxy"),
         )
     )
-    changes = per_group(hours.drop("hour"), *_SERIES).applyInPandas(_find_changes, _CHANGES)
+
+    def find_changes(series: pd.DataFrame) -> pd.DataFrame:
+        filled = series[series["n"] > 0].sort_values("start")
+        if len(filled) < 2 * MIN_SEGMENT or not series["resolution"].min() > 0:
+            return pd.DataFrame()
+        key, n_wild = series[list(keys)].iloc[0], series["n_wild"].sum()
+        return pd.DataFrame((*key, *change, n_wild) for change in _Series(filled, series["resolution"].min()).changes())
+
+    schema = ", ".join([*(f"{key} string" for key in keys), _CHANGES])
+    changes = per_group(hours.drop("hour"), *keys).applyInPandas(find_changes, schema)
     # Times travel as numbers because pandas cannot hold placeholder dates such as the year 9999.
     changed_at = clock_time(F.col("changed_at"))
     return changes.withColumns({"changed_at": changed_at, "change_date": changed_at.cast("date")})
 
 
-def _find_changes(series: pd.DataFrame) -> pd.DataFrame:
-    if len(series) < 2 * MIN_SEGMENT or series["level"].nunique() < 2:
-        return pd.DataFrame()
-    series = series.sort_values("start", ignore_index=True)
-    days = (series["start"] - series["start"].iat[0]) / in_micros(timedelta(days=1))
-    warmth = (series["temperature"] - series["temperature"].median()).fillna(0.0)
-    causes = np.column_stack([np.ones(len(series)), *[cause for cause in (days, warmth) if cause.nunique() > 1]])
-    needed = EVIDENCE + 2 * np.log(len(series))
-    # No gauge shows less noise than half its resolution. Without this floor, a few equal readings would be a change.
-    resolution = np.diff(np.unique(series["level"])).min()
-    floor = (resolution / 2) ** 2
-
-    level = _without_spikes(series["level"], resolution)
-    steps, fitted, jumps = _offset_steps(level, causes, floor, needed)
-    changes = [
-        ("offset", start, at, stop, fitted[at] - jumps[at], fitted[at], steps[at])
-        for start, at, stop in _between_neighbours(steps, len(level))
-    ]
-    squares = (np.diff(level, prepend=level[1]) - jumps) ** 2 / 2
-    for start, at, stop in _between_neighbours(_noise_steps(squares + floor, needed), len(level)):
-        before, after, both = squares[start:at], squares[at:stop], squares[start:stop]
-        costs = [_noise_cost((part + floor).sum(), len(part)) for part in (before, after, both)]
-        evidence = costs[2] - costs[0] - costs[1]
-        changes.append(("noise", start, at, stop, before.mean() ** 0.5, after.mean() ** 0.5, evidence))
-
-    key = series[_SERIES].iloc[0]
-    return pd.DataFrame(
-        (*key, series["start"][at], kind, before, after, at - start, stop - at, evidence)
-        for kind, start, at, stop, before, after, evidence in changes
-    )
-
-
-def _without_spikes(level: pd.Series, resolution: float) -> np.ndarray:
-    """Replace lone wild readings by the running median, which a lasting step takes with it."""
-    typical = level.rolling(5, center=True, min_periods=1).median()
-    noise = level.diff().abs().rolling(4 * MIN_SEGMENT, center=True, min_periods=1).median().clip(lower=resolution)
-    return level.mask((level - typical).abs() > SPIKE_SIGMAS * noise, typical).to_numpy()
-
+def _with_wild_flag(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `wild`, and the `difference` from the reading before. A running median follows a lasting step at once."""
+    sane = F.when(F.abs("value") < OVERLOAD, F.col("value"))
+
+    def neighbours(in_time: WindowSpec) -> dict[str, Column]:
+        return {
+            "difference": F.abs(sane - F.lag(sane).over(in_time)),
+            "around": F.collect_list(sane).over(in_time.rowsBetween(-_LEVEL_REACH, _LEVEL_REACH)),
+            "earlier": F.collect_list(sane).over(in_time.rowsBetween(-_NOISE_REACH, -1)),
+            "later": F.collect_list(sane).over(in_time.rowsBetween(1, _NOISE_REACH)),
+        }
+
+    def median(values: Column) -> Column:
+        return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))
+
+    def typical_difference(side: str) -> Column:
+        differences = F.zip_with(side, F.slice(side, 2, _NOISE_REACH), lambda first, second: F.abs(first - second))
+        return F.when(F.size(side) > _NOISE_REACH / 2, median(differences))
+
+    order = ["measured_at", F.xxhash64("value", "temperature")]
+    rows = with_neighbours(readings, keys, order, neighbours, before=_NOISE_REACH, after=_NOISE_REACH)
+    reach = WILD_DIFFERENCES * F.greatest(typical_difference("earlier"), typical_difference("later"))
+    return rows.withColumn("wild", F.coalesce(F.abs(sane - median(F.col("around"))) > reach, sane.isNull()))
+
+
+class _Series:
+    """The hours of one series. An hour's level weighs as its readings do, over the noise at that time."""
+
+    def __init__(self, hours: pd.DataFrame, resolution: float):
+        self.start, self.n = hours["start"].to_numpy(), hours["n"].to_numpy()
+        self.centre = hours["level"].median()
+        self.level = hours["level"].to_numpy() - self.centre
+        self.syy, self.sxy, self.sxx = (hours[name].to_numpy() for name in ("syy", "sxy", "sxx"))
+        self.days = (self.start - self.start[0]) / in_micros(timedelta(days=1))
+        self.warmth = (hours["temperature"] - hours["temperature"].mean()).fillna(0.0).to_numpy()
+        self.needed = EVIDENCE + 2 * np.log(len(hours))
+        # No gauge shows less noise than half its resolution. Without this floor, equal readings would be a change.
+        self.floor = max(resolution / 2, 1e-6 * np.abs(self.level).max()) ** 2
+
+    def changes(self) -> Iterator[tuple]:
+        """Steps are only clear against the right noise, and noise without the steps, so each is fitted twice."""
+        squares, freedom = self._noise_sums(0.0, [])
+        calm = squares / freedom <= np.quantile(squares / freedom, 0.95)
+        variance = np.full(len(self.n), squares[calm].sum() / freedom[calm].sum())
+        for _ in range(2):
+            steps, warming = self._steps(variance + self.floor)
+            squares, freedom = self._noise_sums(warming, steps)
+            noise_steps = _noise_steps(squares + self.floor * freedom, freedom, self.needed)
+            starts = [0, *noise_steps]
+            variances = np.add.reduceat(squares, starts) / np.add.reduceat(freedom, starts)
+            variance = np.repeat(variances, np.diff([*starts, len(self.n)]))
+
+        for at, sizes in self._with_sizes(steps):
+            before, after, evidence = steps[at]
+            yield self.start[at], "offset", self.centre + before, self.centre + after, *sizes, evidence
+        for at, sizes in self._with_sizes(noise_steps):
+            quieter, noisier = np.sort(variance[at - 1 : at + 1]) + self.floor
+            if noisier >= MIN_NOISE_FACTOR**2 * quieter:
+                yield self.start[at], "noise", *np.sqrt(variance[at - 1 : at + 1]), *sizes, noise_steps[at]
+
+    def _noise_sums(self, warming: float, steps: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Each hour's squared noise and its degrees of freedom: within it, and in its move from the hour before.
+
+        Successive moves overlap, so each counts two thirds. The hours that may hold a step do not count.
+        """
+        within = np.maximum(self.syy - 2 * warming * self.sxy + warming**2 * self.sxx, 0)
+        moves = np.diff(self.level - warming * self.warmth) ** 2 / (1 / self.n[1:] + 1 / self.n[:-1])
+        counts = np.ones(len(self.n))
+        for at in steps:
+            counts[at - 1 : at + 2] = 0
+        return counts * (within + 2 / 3 * np.r_[moves[0], moves]), counts * (self.n - 1 + 2 / 3)
+
+    def _steps(self, variance: np.ndarray) -> tuple[dict[int, tuple[float, float, float]], float]:
+        """The levels around each abrupt step and its evidence, by position, and the effect of one degree."""
+        hour, weight = np.arange(len(self.n)), self.n / variance
+        evidence, mixed = self._candidate_steps(np.sqrt(weight))
+        weight[mixed] = 0
+        design = np.column_stack([np.ones(len(hour)), self.days, self.warmth, *[hour >= at for at in evidence]])
+        _, drift, warming, *jumps = fit = np.linalg.lstsq(design * weight[:, None] ** 0.5, self.level * weight**0.5)[0]
+
+        # Many readings would also fit steps to a curved drift. A true step shows in the hours right beside it.
+        adjusted, steps = self.level - drift * self.days - warming * self.warmth, {}
+        for at, jump in zip(evidence, jumps):
+            sides = slice(at - MIN_SEGMENT, at), slice(at, at + MIN_SEGMENT)
+            before, after = (np.average(adjusted[side], weights=weight[side]) for side in sides)
+            error = np.sqrt(sum(1 / weight[side].sum() for side in sides))
+            is_abrupt = abs(after - before - jump) <= max(abs(jump) / 2, 3 * error)
+            if is_abrupt and jump**2 >= MIN_STEP**2 * max(variance[side].max() for side in sides):
+                steps[at] = design[at] @ fit - jump, design[at] @ fit, evidence[at]
+        return steps, warming
+
+    def _candidate_steps(self, scale: np.ndarray) -> tuple[dict[int, float], list[int]]:
+        """Add to the regression the step that explains most, for as long as one explains enough.
+
+        Returns each step's evidence by position, and the hours beside them that may mix both levels.
+        """
+        hour, residual = np.arange(len(scale)), self.level * scale
+        unexplained, basis = _tail_sums(scale**2), np.zeros((0, len(scale)))
+        evidence, mixed = {}, []
+        is_open = (hour >= MIN_SEGMENT) & (hour <= len(hour) - MIN_SEGMENT)
+        causes = [np.ones(len(hour)), self.days, self.warmth]
+        while True:
+            for cause in causes:
+                direction = cause * scale - basis.T @ (basis @ (cause * scale))
+                if (size := np.linalg.norm(direction)) > 1e-9 * np.linalg.norm(cause * scale):
+                    basis = np.vstack([basis, direction / size])
+                    residual = residual - basis[-1] * (basis[-1] @ residual)
+                    unexplained = unexplained - _tail_sums(basis[-1] * scale) ** 2
+            saving = is_open * _tail_sums(residual * scale) ** 2 / np.maximum(unexplained, 1e-3 * scale.min() ** 2)
+            at = int(saving.argmax())
+            if not saving[at] > self.needed:
+                return evidence, mixed
+            evidence[at] = saving[at]
+            is_open &= np.abs(hour - at) >= MIN_SEGMENT
+            beside = [other for other in (at - 1, at) if self.n[other] > 1]
+            mixed += beside
+            causes = [hour >= at, *[hour == other for other in beside]]
+
+    def _with_sizes(self, steps: Iterable[int]) -> Iterator[tuple[int, tuple[int, int]]]:
+        """Each position, in order, with the readings of the segments before and after it."""
+        sizes = np.add.reduceat(self.n, [0, *sorted(steps)])
+        return zip(sorted(steps), zip(sizes, sizes[1:]))
+
+
+def _tail_sums(values: np.ndarray) -> np.ndarray:
+    return values[::-1].cumsum()[::-1]
+
+
+def _noise_steps(squares: np.ndarray, freedom: np.ndarray, needed: float) -> dict[int, float]:
+    """The cheapest division into segments of constant variance, each step costing `needed`, with their evidence."""
+    totals, counts = np.r_[0, squares.cumsum()], np.r_[0, freedom.cumsum()]
+    least_variance = (squares[freedom > 0] / freedom[freedom > 0]).min()
+
+    def cost(start: np.ndarray | int, stop: int) -> np.ndarray:
+        """Minus twice the log-likelihood of a segment."""
+        count = counts[stop] - counts[start]
+        return count * np.log(np.maximum((totals[stop] - totals[start]) / count, least_variance))
 
-def _offset_steps(level: np.ndarray, causes: np.ndarray, floor: float, needed: float):
-    """Add to the regression the step that explains most, for as long as one explains enough.
-
-    Returns the evidence of each step by position, the fitted levels, and the jump at each position.
-    """
-    position, centred, steps = np.arange(len(level)), level - level.mean(), {}
-    while True:
-        design = np.column_stack([causes, *[position >= at for at in steps]])
-        basis = np.linalg.qr(design)[0]
-        residual = centred - basis @ (basis.T @ centred)
-        unexplained = len(level) - position - (basis[::-1].cumsum(axis=0)[::-1] ** 2).sum(axis=1)
-        is_clear = np.abs(position[:, None] - [0, *steps, len(level)]).min(axis=1) >= MIN_SEGMENT
-        saving = is_clear * residual[::-1].cumsum()[::-1] ** 2 / np.maximum(unexplained, 1e-6)
-        total = residual @ residual + len(level) * floor
-        evidence = -len(level) * np.log(max(1 - saving.max() / total, 1e-12))
-        if not evidence > needed:
-            jumps = np.zeros(len(level))
-            jumps[list(steps)] = np.linalg.lstsq(design, centred)[0][causes.shape[1] :]
-            return steps, level - residual, jumps
-        steps[int(saving.argmax())] = evidence
-
-
-def _noise_cost(total: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Minus twice the log-likelihood of a segment. Successive differences overlap, so each counts two thirds."""
-    return 2 / 3 * n * np.log(total / n)
-
-
-def _noise_steps(squares: np.ndarray, needed: float) -> list[int]:
-    """The cheapest division into segments of constant variance, each step costing `needed`."""
-    totals = np.r_[0, squares.cumsum()]
     cheapest, last_step = np.r_[0, np.full(len(squares), np.inf)], np.zeros(len(totals), dtype=int)
     for stop in range(MIN_SEGMENT, len(totals)):
         starts = np.arange(stop - MIN_SEGMENT + 1)
-        sums = np.maximum(totals[stop] - totals[starts], squares.min() * (stop - starts))
-        costs = cheapest[starts] + _noise_cost(sums, stop - starts) + needed
+        costs = cheapest[starts] + cost(starts, stop) + needed
         cheapest[stop], last_step[stop] = costs.min(), costs.argmin()
-    steps = [len(squares)]
-    while last_step[steps[-1]] > 0:
-        steps.append(int(last_step[steps[-1]]))
-    return steps[1:]
-
-
-def _between_neighbours(steps: Iterable[int], length: int) -> Iterator[tuple[int, int, int]]:
-    """Each step between the start of the segment before it and the end of the one after it."""
-    bounds = [0, *sorted(steps), length]
-    return zip(bounds, bounds[1:], bounds[2:])
+    bounds = [len(squares)]
+    while bounds[0] > 0:
+        bounds.insert(0, int(last_step[bounds[0]]))
+    return {
+        at: cost(start, stop) - cost(start, at) - cost(at, stop) for start, at, stop in zip(bounds, bounds[1:], bounds[2:])
+    }

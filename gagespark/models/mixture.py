@@ -5,16 +5,20 @@ maximisation from many starts, and Spark then scores that fit on the readings th
 its own mean and variance, so the binned likelihood never overstates the true one.
 """
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.joins import Lookup, join_lookup
 from gagespark.distributed.staging import per_group, staged
 from gagespark.functions.numbers import within_limits
 from gagespark.operators.database import is_production_unit
 
+logger = logging.getLogger(__name__)
+
 MIN_READINGS = 100
 MIN_DISTINCT_VALUES = 20
 
@@ -27,15 +31,16 @@ _BINS_PER_DEVIATION = 64
 # Fits start from the best split of the readings between each two of these shares.
 _START_SHARES = (0.003, 0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97, 0.997)
 
-_MAX_ITERATIONS = 300
+_MAX_ITERATIONS = 3000
 
-_FIT = "parameter_name string, weight_low double, low double, high double, sigma double"
+_FIT = "parameter_name string, weight_low double, low double, high double, sigma double, converged boolean"
 
 
 def two_population_mixture(readings: DataFrame) -> DataFrame:
     """Per parameter, two means with a common deviation, and the fit's `gain` over a single peak.
 
-    The gain is in natural log-likelihood per reading; one population leaves it near 0.
+    The gain is in natural log-likelihood per reading; one population leaves it near 0. A fit that is
+    still improving when the iterations run out is returned as it stands, with a warning.
     """
     values = staged(readings.where(is_production_unit() & within_limits()).select("parameter_name", "value"))
     scales = (
@@ -54,13 +59,15 @@ def two_population_mixture(readings: DataFrame) -> DataFrame:
     bins = standardised.groupBy("parameter_name", F.floor(F.asinh(z) * _BINS_PER_DEVIATION).alias("bin")).agg(
         F.count("*").alias("n"), F.avg(z).alias("mean"), F.var_pop(z).alias("variance")
     )
-    fits = per_group(bins, "parameter_name").applyInPandas(_fit, _FIT)
+    fits = Lookup(per_group(bins, "parameter_name").applyInPandas(_fit, _FIT), ["parameter_name"])
+    for fit in fits.table.where(~F.col("converged")).orderBy("parameter_name").toLocalIterator():
+        logger.warning("the two-peak fit of %s did not converge", fit.parameter_name)
 
     low = F.log(weight) - ((z - F.col("low")) / sigma) ** 2 / 2
     high = F.log(1 - weight) - ((z - F.col("high")) / sigma) ** 2 / 2
     log_density = F.greatest(low, high) + F.log1p(F.exp(-F.abs(low - high))) - F.log(sigma)
     return (
-        join_lookup(standardised, fits, ["parameter_name"])
+        fits.join(standardised)
         .groupBy(
             "parameter_name",
             "n_readings",
@@ -98,7 +105,7 @@ def _fit(bins: pd.DataFrame) -> pd.DataFrame:
     for _ in range(_MAX_ITERATIONS):
         before = gain
         in_low, gain, fits = improve(in_low)
-        if (gain - before).max() < 1e-6:
+        if converged := (gain - before).max() < 1e-6:
             break
     weight, low, high, sigma = fits[gain.argmax()] if gain.max() > 0 else (0.5, 0.0, 0.0, 1.0)
-    return pd.DataFrame([(bins["parameter_name"].iat[0], weight, min(low, high), max(low, high), sigma)])
+    return pd.DataFrame([(bins["parameter_name"].iat[0], weight, *sorted((low, high)), sigma, converged)])

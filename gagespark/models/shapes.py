@@ -1,5 +1,6 @@
 """Sorting the histograms of all testers and parameters into a few typical shapes, by k-means."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,12 +13,15 @@ from gagespark.functions.numbers import array_sum, has_tolerance, ordered_limits
 from gagespark.operators.database import has_tester
 from gagespark.sources.logs import write_table
 
+logger = logging.getLogger(__name__)
+
 BANDS = 10
 CLUSTERS = 5
 MIN_READINGS = 20
 
 # k-means finds a local optimum, so the best of this many seeded starts is kept.
 STARTS = 6
+MAX_ITERATIONS = 100
 
 _SHAPES_PER_TASK = 50_000
 
@@ -62,6 +66,9 @@ def _with_cluster(shapes: DataFrame, n_clusters: int) -> DataFrame:
     laid_out = shapes.repartition(1 + n_shapes // _SHAPES_PER_TASK, *_KEYS).sortWithinPartitions(*_KEYS)
     vectors = staged(laid_out.withColumn("features", array_to_vector("shape")))
     # Spark's k-means fails unless its seeding meets k distinct points, so it gets a step for each.
-    starts = [KMeans(k=k, initSteps=k, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(STARTS)]
-    models = run_together(shapes.sparkSession, *[partial(start.fit, vectors) for start in starts])
-    return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(vectors)
+    settings = {"k": k, "initSteps": k, "maxIter": MAX_ITERATIONS, "predictionCol": "cluster"}
+    starts = [partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(STARTS)]
+    best = min(run_together(shapes.sparkSession, *starts), key=lambda model: round(model.summary.trainingCost, 9))
+    if best.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("the clusters of histogram shapes did not converge in %d iterations", MAX_ITERATIONS)
+    return best.transform(vectors)

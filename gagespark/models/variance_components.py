@@ -1,178 +1,162 @@
 """Variance components from unplanned production data, by restricted maximum likelihood (REML).
 
 A reading is modelled as a mean plus independent normal effects of its unit, its tester, the two
-together, and the repeat. Spark reduces the readings to sums per route. From those, one task per
-parameter evaluates the exact likelihood: the units drop out in closed form, and what remains is one
-matrix with a row per tester.
+together, and the repeat. The units drop out of the likelihood in closed form. What is left of a unit
+depends only on its design, the numbers of its readings per tester, so Spark adds the units up by design
+and pair of testers. One likelihood per parameter is then maximised exactly from those sums, whose
+number follows the fleet and not the units. Testers that no chain of units connects are solved apart.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
-from gagespark.distributed.ordering import with_position
+from gagespark.distributed.joins import Lookup
 from gagespark.distributed.staging import per_group, staged
-from gagespark.functions.numbers import array_sum, has_tolerance, near_limits
-from gagespark.models.routes import route_stops, unit_routes
+from gagespark.functions.numbers import has_tolerance, near_limits
+from gagespark.models.routes import unit_routes
 from gagespark.operators.database import has_tester, is_production_unit
 
 EFFECTS = ("unit", "tester", "interaction")
 
-# The most testers that one fit takes. A larger fleet is cut into blocks of neighbouring names.
-MAX_TESTERS_PER_FIT = 256
-
-_BLOCK = ["parameter_name", "block"]
+_SIZES = ["n_readings", "n_units", "n_testers"]
 
 _FIT = (
-    "parameter_name string, block bigint, n_readings bigint, n_units bigint, n_testers bigint, "
-    "var_unit double, var_tester double, var_interaction double, var_repeat double, mean double, converged boolean"
+    "parameter_name string, n_readings bigint, n_units bigint, n_testers bigint, "
+    "var_unit double, var_tester double, var_interaction double, var_repeat double, converged boolean"
 )
 
 # Bounds on the logarithm of an effect's variance over the repeat variance. The lower one stands for 0.
 _LOG_RATIO_BOUNDS = (-14.0, 20.0)
 
 
-def variance_components(readings: DataFrame, max_testers: int = MAX_TESTERS_PER_FIT) -> DataFrame:
-    """Per parameter, the size of its design and the variance of each effect.
-
-    Check units are not one physical unit, and a value more than a whole tolerance beyond its limits
-    is a bad contact, so neither counts. A component is null if the design cannot tell it from another
-    one, which then includes it. All are null if no unit was read twice with different values on one
-    tester. `grr_pct` is the gauge's share of the total standard deviation.
+def variance_components(readings: DataFrame) -> DataFrame:
+    """Per parameter, the size of its design, the variance of each effect, and whether the fit `converged`.
 
-    With more than `max_testers` testers, each block of them is fitted on all its readings and the
-    estimates are pooled; a unit then counts once in every block that read it.
+    Check units are not one physical unit, and do not count. Nor does a value more than a whole tolerance
+    beyond its limits, which is a bad contact; `n_excluded` says how many there were. A component is null
+    if the design cannot tell it from another one, which then includes it. All are null if no unit was read
+    twice with different values on one tester. `grr_pct` is the gauge's share of the total standard deviation.
     """
-    usable = is_production_unit() & has_tester() & (near_limits() | ~has_tolerance())
-    rows = staged(readings.where(usable).select("parameter_name", "serial", "tester_name", "value"))
-    units = staged(unit_routes(_centred_in_blocks(rows, max_testers), _BLOCK))
-    stops = per_group(route_stops(units, _BLOCK), *_BLOCK)
-    # Spark loses the columns of a cogroup's second side unless its keys are distinct attributes.
-    products = per_group(_level_products(units.toDF(*units.columns)), *_BLOCK)
-
-    def pooled(name: str, size: str) -> Column:
-        weight = F.when(F.isnotnull(name), F.col(size))
-        return F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name)
-
+    usable_value = F.when(near_limits() | ~has_tolerance(), F.col("value")).alias("value")
+    rows = readings.where(is_production_unit() & has_tester())
+    rows = staged(rows.select("parameter_name", "serial", "tester_name", usable_value))
+    totals = [F.avg("value").alias("centre"), F.count_if(F.isnull("value")).alias("n_excluded")]
+    parameters = Lookup(rows.groupBy("parameter_name").agg(*totals), ["parameter_name"])
+    # Values near 0 let the sums of products keep their digits.
+    centred = parameters.join(rows.dropna()).withColumn("value", F.col("value") - F.col("centre"))
+    sums = _tester_pair_sums(unit_routes(centred, ["parameter_name"]))
     gauge = F.col("var_repeat") + F.zeroifnull("var_tester") + F.zeroifnull("var_interaction")
     return (
-        stops.cogroup(products)
+        per_group(sums, "parameter_name")
         .applyInPandas(_fit, _FIT)
-        .groupBy("parameter_name")
-        .agg(
-            *[F.sum(size).alias(size) for size in ("n_readings", "n_units", "n_testers")],
-            pooled("var_unit", "n_units"),
-            _pooled_tester_variance().alias("var_tester"),
-            pooled("var_interaction", "n_units"),
-            pooled("var_repeat", "n_readings"),
-            F.bool_and("converged").alias("converged"),
-        )
         .withColumn("grr_pct", 100 * F.sqrt(F.try_divide(gauge, gauge + F.col("var_unit"))))
+        .join(parameters.table.drop("centre"), "parameter_name", "right")
+        .fillna(0, _SIZES)
     )
 
 
-def _pooled_tester_variance() -> Column:
-    """Aggregate: the variance of the testers within their blocks together with that between the blocks."""
-    testers, mean = F.when(F.isnotnull("var_tester"), F.col("n_testers")), F.col("mean")
-    between = F.sum(testers * mean**2) - F.sum(testers * mean) ** 2 / F.sum(testers)
-    squares = F.sum((testers - 1) * F.col("var_tester")) + F.when(F.count(testers) > 1, between).otherwise(0)
-    return squares / (F.sum(testers) - 1)
-
-
-def _centred_in_blocks(rows: DataFrame, max_testers: int) -> DataFrame:
-    """The rows with their tester's `block`, and values near 0 so that sums of squares keep their digits."""
-    tester = ["parameter_name", "tester_name"]
-    means = rows.groupBy(*tester).agg(F.avg("value").alias("mean"))
-    testers = (
-        with_position(means, ["parameter_name"], ["tester_name"], "position")
-        .withColumn("block", F.floor(F.col("position") / max_testers))
-        .withColumn("centre", F.avg("mean").over(Window.partitionBy("parameter_name")))
-    )
-    return join_lookup(rows, testers, tester).withColumn("value", F.col("value") - F.col("centre"))
-
-
-def _level_products(units: DataFrame) -> DataFrame:
-    """What the squared weighted sum of a unit's levels needs, added up per route.
-
-    A stop's weight depends only on its number of readings. So the levels are first summed by that
-    number, and only those sums are multiplied. That gives fewer products than twice the readings.
-    """
-
-    def total_of(n):
-        levels = F.filter("stops", lambda stop: stop["n"] == n)["level"]
-        return F.struct(n.alias("n"), array_sum(levels).alias("total"))
-
+def _tester_pair_sums(units: DataFrame) -> DataFrame:
+    """Sums over the units of one design that two testers, or one with itself, read `n_a` and `n_b` times."""
     return (
-        units.withColumn("totals", F.transform(F.array_distinct("stops.n"), total_of))
-        .select("*", F.inline("totals").alias("n_a", "total_a"))
-        .select("*", F.inline("totals").alias("n_b", "total_b"))
-        .groupBy(*_BLOCK, "route", "n_a", "n_b")
-        .agg(F.sum(F.col("total_a") * F.col("total_b")).alias("product"))
+        units.select("*", F.xxhash64(F.sort_array("stops.n")).alias("design"), F.explode("stops").alias("a"))
+        .select("parameter_name", "design", "a", F.posexplode("stops").alias("stop_no", "b"))
+        .groupBy(
+            "parameter_name",
+            "design",
+            *[F.col(f"{side}.tester_name").alias(f"tester_{side}") for side in "ab"],
+            *[F.col(f"{side}.n").alias(f"n_{side}") for side in "ab"],
+        )
+        .agg(
+            F.count("*").alias("units"),
+            F.count_if(F.col("stop_no") == 0).alias("first_stops"),
+            F.sum("b.level").alias("levels"),
+            F.sum(F.col("a.level") * F.col("b.level")).alias("products"),
+            F.sum("b.squares").alias("repeat_squares"),
+        )
     )
 
 
 class _Likelihood:
     """The restricted likelihood of one parameter, with the repeat variance profiled out."""
 
-    def __init__(self, stops: pd.DataFrame, products: pd.DataFrame):
-        self.route, routes = pd.factorize(stops["route"])
-        self.tester, testers = pd.factorize(stops["tester_name"])
+    def __init__(self, sums: pd.DataFrame):
+        self.design = pd.factorize(sums["design"])[0]
+        self.a, testers = pd.factorize(sums["tester_a"])
+        self.b = testers.get_indexer(sums["tester_b"])
+        self.n_a, self.n_b, self.units, self.levels, self.products = (
+            sums[name].to_numpy(float) for name in ("n_a", "n_b", "units", "levels", "products")
+        )
+        # A tester's pair with itself holds what it read alone.
+        self.own = self.a == self.b
+        self.design_units = np.bincount(self.design, self.own * sums["first_stops"])
+        self.repeat_squares = sums["repeat_squares"][self.own].sum()
+        self.n_readings, self.n_units = int(self.own @ (self.units * self.n_a)), int(self.design_units.sum())
         self.n_testers = len(testers)
-        self.n, self.units, self.mean = (stops[name].to_numpy(float) for name in ("n", "units", "mean_level"))
-        self.squares = self.units * (stops["level_variance"].to_numpy() + self.mean**2)
-        self.route_units = self.units[stops["stop_no"].to_numpy() == 0]
-        self.repeat_squares = stops["repeat_squares"].sum()
-        self.freedom = self.units @ self.n - 1
-        self.product_route = routes.get_indexer(products["route"])
-        self.n_a, self.n_b, self.product = (products[name].to_numpy(float) for name in ("n_a", "n_b", "product"))
-        index = pd.DataFrame({"route": self.route}).reset_index()
-        self.row, self.column = index.merge(index, on="route")[["index_x", "index_y"]].to_numpy().T
+        self.system = _BlockSystem(self.a, self.b)
 
     def identifiable(self) -> np.ndarray:
         """Which of `EFFECTS` the design can tell apart."""
-        several_units, shared = self.route_units.sum() > 1, len(self.route) > len(self.route_units)
-        tester_repeats = self.units.sum() > self.n_testers
-        return np.array([several_units, self.n_testers > 1 and (shared or tester_repeats), shared and tester_repeats])
+        shared, tester_repeats = not self.own.all(), self.own @ self.units > self.n_testers
+        return np.array([self.n_units > 1, self.n_testers > 1 and (shared or tester_repeats), shared and tester_repeats])
 
-    def evaluate(self, ratios: np.ndarray) -> tuple[float, float, float]:
-        """Minus twice the log-likelihood, the repeat variance and the mean, at these variance ratios."""
+    def evaluate(self, ratios: np.ndarray) -> tuple[float, float]:
+        """Minus twice the log-likelihood, and the repeat variance, at these variance ratios."""
         unit, tester, interaction = ratios
-        weight, weight_a, weight_b = (1 / (interaction + 1 / n) for n in (self.n, self.n_a, self.n_b))
-        route_weight = np.bincount(self.route, weight)
-        shrink = unit / (1 + unit * route_weight)
-        unit_effect = shrink * np.bincount(self.route, weight * self.mean)
-
-        size, mass = self.n_testers, self.units * weight
-        coupling = (mass * shrink[self.route])[self.row] * weight[self.column]
-        information = np.diag(np.bincount(self.tester, mass))
-        entry = self.tester[self.row] * size + self.tester[self.column]
-        information -= np.bincount(entry, coupling, size**2).reshape(size, size)
-        score = np.bincount(self.tester, mass * (self.mean - unit_effect[self.route]))
-        squares = weight @ self.squares - (shrink[self.product_route] * weight_a * weight_b) @ self.product
-
-        system = np.eye(size) + tester * information
-        mean_weights, scores = np.linalg.solve(system, np.column_stack([information.sum(axis=1), score])).T
-        mean = scores.sum() / mean_weights.sum()
-        residual = self.repeat_squares + squares - tester * score @ scores - mean * scores.sum()
+        weight_a, weight_b = 1 / (interaction + 1 / self.n_a), 1 / (interaction + 1 / self.n_b)
+        design_weight = np.bincount(self.design, self.own * self.units * weight_a) / self.design_units
+        # The inverse covariance of one unit's levels, given the testers' effects.
+        precision = self.own * weight_a - (unit / (1 + unit * design_weight))[self.design] * weight_a * weight_b
+
+        information, score = self.units * precision, np.bincount(self.a, precision * self.levels)
+        right_sides = np.column_stack([np.bincount(self.a, information), score])
+        solution, log_determinant = self.system.solve(tester * information, right_sides)
+        mean_weights, scores = solution.T
+        explained = tester * score @ scores + scores.sum() ** 2 / mean_weights.sum()
+        residual = self.repeat_squares + precision @ self.products - explained
         log_volume = (
-            self.route_units @ np.log1p(unit * route_weight)
-            - self.units @ np.log(weight)
-            + np.linalg.slogdet(system)[1]
+            self.design_units @ np.log1p(unit * design_weight)
+            - (self.own * self.units) @ np.log(weight_a)
+            + log_determinant
             + np.log(mean_weights.sum())
         )
-        return log_volume + self.freedom * np.log(residual), residual / self.freedom, mean
-
-
-def _fit(stops: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
-    sizes = stops["units"] @ stops["n"], stops["units"][stops["stop_no"] == 0].sum(), stops["tester_name"].nunique()
-    design = (*stops[_BLOCK].iloc[0], *sizes)
-    if not stops["repeat_squares"].sum() > 0:
-        return pd.DataFrame([(*design, *[None] * 6)])
-    likelihood = _Likelihood(stops.sort_values(["route", "stop_no"]), products.sort_values(["route", "n_a", "n_b"]))
+        return log_volume + (self.n_readings - 1) * np.log(residual), residual / (self.n_readings - 1)
+
+
+class _BlockSystem:
+    """Equations of the identity plus a symmetric matrix with entries at (`a`, `b`), solved by connected group."""
+
+    def __init__(self, a: np.ndarray, b: np.ndarray):
+        group = np.arange(a.max() + 1)
+        while (group[a] != group[b]).any():
+            np.minimum.at(group, a, group[b])
+            group = group[group]
+        place = pd.Series(group).groupby(group).cumcount().to_numpy()
+        members_of, entries_of = (pd.Series(labels).groupby(labels).indices for labels in (group, group[a]))
+        self.blocks = [
+            (members_of[label], entries, place[a[entries]] * len(members_of[label]) + place[b[entries]])
+            for label, entries in entries_of.items()
+        ]
+
+    def solve(self, values: np.ndarray, right_sides: np.ndarray) -> tuple[np.ndarray, float]:
+        """The solutions and the logarithm of the determinant. Values at the same entry add up."""
+        solution, log_determinant = np.empty_like(right_sides), 0.0
+        for members, entries, cells in self.blocks:
+            size = len(members)
+            block = np.eye(size) + np.bincount(cells, values[entries], size**2).reshape(size, size)
+            solution[members] = np.linalg.solve(block, right_sides[members])
+            log_determinant += np.linalg.slogdet(block)[1]
+        return solution, log_determinant
+
+
+def _fit(sums: pd.DataFrame) -> pd.DataFrame:
+    likelihood = _Likelihood(sums.sort_values(["design", "tester_a", "tester_b", "n_a", "n_b"]))
+    design = (sums["parameter_name"].iat[0], likelihood.n_readings, likelihood.n_units, likelihood.n_testers)
+    if not likelihood.repeat_squares > 0:
+        return pd.DataFrame([(*design, *[None] * 5)])
     free = likelihood.identifiable()
 
     def ratios(logs: np.ndarray) -> np.ndarray:
@@ -181,8 +165,8 @@ def _fit(stops: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
         return full
 
     logs, converged = _minimise(lambda logs: likelihood.evaluate(ratios(logs))[0], np.zeros(free.sum()))
-    _, repeat, mean = likelihood.evaluate(ratios(logs))
-    return pd.DataFrame([(*design, *np.where(free, ratios(logs) * repeat, np.nan), repeat, mean, converged)])
+    repeat = likelihood.evaluate(ratios(logs))[1]
+    return pd.DataFrame([(*design, *np.where(free, ratios(logs) * repeat, np.nan), repeat, converged)])
 
 
 def _minimise(cost: Callable[[np.ndarray], float], point: np.ndarray, max_steps: int = 100) -> tuple[np.ndarray, bool]:

@@ -61,28 +61,49 @@ def unplanned_readings(n_units, n_testers):
     return pd.DataFrame(rows, columns=["serial", "tester_name", "value"])
 
 
-def test_variance_components_equal_reml_on_the_full_covariance_matrix(spark):
-    rows = unplanned_readings(n_units=40, n_testers=5)
+def reml_on_the_full_covariance_matrix(rows):
     effects = [indicators(rows.serial), indicators(rows.tester_name), indicators(rows.serial, rows.tester_name)]
-    kernels, y = np.array([*(effect @ effect.T for effect in effects), np.eye(len(rows))]), rows.value.to_numpy()
-    variances = np.ones(4)
-    for _ in range(30):
+    kernels, y = np.array([*(effect @ effect.T for effect in effects), np.eye(len(rows))]), rows.value.to_numpy() - 500
+    variances, before = np.array([9, 4, 1, 0.25]), 0
+    while not np.allclose(variances, before, rtol=1e-4):
         inverse = np.linalg.inv(np.tensordot(variances, kernels, 1))
         projection = inverse - np.outer(inverse.sum(0), inverse.sum(0)) / inverse.sum()
-        products = projection @ kernels
+        products, before = projection @ kernels, variances
         variances = np.linalg.solve(np.einsum("aij,bji->ab", products, products), y @ products @ projection @ y)
+    return variances
+
+
+def fitted_variances(fit):
+    return [fit.var_unit, fit.var_tester, fit.var_interaction, fit.var_repeat]
 
+
+def test_variance_components_equal_reml_on_the_full_covariance_matrix(spark):
+    elsewhere = unplanned_readings(n_units=15, n_testers=3).replace("^", "other ", regex=True)
+    rows = pd.concat([unplanned_readings(n_units=40, n_testers=5), elsewhere])
     open_contact = pd.DataFrame({"serial": ["unit 0", "CHECK-UNIT"], "tester_name": "tester 0", "value": [9.9e37, 0]})
     fit = variance_components.variance_components(as_readings(spark, pd.concat([rows, open_contact]))).first()
-    assert (fit.n_readings, fit.n_units, fit.n_testers, fit.converged) == (len(rows), 40, 5, True)
-    assert [fit.var_unit, fit.var_tester, fit.var_interaction, fit.var_repeat] == pytest.approx(variances, rel=2e-3)
+    assert (fit.n_readings, fit.n_excluded, fit.n_units, fit.n_testers, fit.converged) == (len(rows), 1, 55, 8, True)
+    assert fitted_variances(fit) == pytest.approx(reml_on_the_full_covariance_matrix(rows), rel=2e-3)
 
 
-def test_a_fleet_fitted_in_blocks_recovers_the_planted_variances(spark):
-    readings = as_readings(spark, unplanned_readings(n_units=3000, n_testers=24))
-    fit = variance_components.variance_components(readings, max_testers=8).first()
-    fitted = [fit.var_unit, fit.var_tester, fit.var_interaction, fit.var_repeat]
-    assert fitted == pytest.approx([9, 4, 1, 0.25], rel=0.15)
+def test_a_large_connected_fleet_has_one_exact_fit_whatever_its_testers_are_called(spark):
+    draw, n_testers = np.random.default_rng(0), 270
+    unit = np.repeat(np.arange(n_testers + 60), 3)
+    tester = (unit + np.tile([0, 0, 1], n_testers + 60)) % n_testers
+    effects = draw.normal(500, 3, len(unit))[unit] + draw.normal(0, 2, n_testers)[tester]
+    values = draw.normal(effects + draw.normal(size=(len(unit), n_testers))[unit, tester], 0.5)
+    rows = pd.DataFrame({"serial": unit.astype(str), "tester_name": tester.astype(str), "value": values})
+    renamed = rows.assign(parameter_name="renamed", tester_name=draw.permutation(n_testers)[tester].astype(str))
+    both = as_readings(spark, pd.concat([rows.assign(parameter_name="named"), renamed]))
+    first, second = variance_components.variance_components(both).collect()
+    assert (first.n_units, first.n_testers, first.converged) == (n_testers + 60, n_testers, True)
+    assert fitted_variances(first) == pytest.approx(reml_on_the_full_covariance_matrix(rows), rel=2e-3)
+    assert fitted_variances(second) == pytest.approx(fitted_variances(first), rel=1e-5)
+
+
+def test_a_fleet_recovers_the_planted_variances(spark):
+    fit = variance_components.variance_components(as_readings(spark, unplanned_readings(3000, 24))).first()
+    assert fit.n_units == 3000 and fitted_variances(fit) == pytest.approx([9, 4, 1, 0.25], rel=0.15)
 
 
 def test_components_that_a_design_cannot_show_are_null(spark):
@@ -130,6 +151,16 @@ def test_mixtures_are_as_good_as_the_best_of_many_plain_fits(spark):
         assert gain >= max(mixture_gain(values, weight, low, high, sigma)[0].max() - 0.003, -1e-9), name
 
 
+def test_fits_that_run_out_of_iterations_say_so(spark, output, monkeypatch, caplog):
+    monkeypatch.setattr(mixture, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(models.shapes, "MAX_ITERATIONS", 1)
+    values = np.random.default_rng(0).normal(0, 300, 400)
+    readings = as_readings(spark, pd.DataFrame({"tester_name": np.repeat(list("abcdefghij"), 40), "value": values}))
+    mixture.two_population_mixture(readings)
+    models.shapes.cluster_shapes(readings, output)
+    assert "fit of volt did not converge" in caplog.text and "shapes did not converge" in caplog.text
+
+
 def test_shape_clusters_are_nearly_the_best_and_repeatable(spark, medium_dir, output):
     readings = defined_frame("readings", medium_dir).query("tester_name != '' and lo < hi")
     band = np.floor((readings.value - readings.lo) / (readings.hi - readings.lo) * 10).clip(0, 9)
@@ -225,7 +256,7 @@ def test_abrupt_changes_are_found_and_drift_weather_and_spikes_are_not(spark):
     rows = pd.concat(pd.DataFrame({"tester_name": name, "value": values, **shared}) for name, values in series.items())
     start = f"TIMESTAMP_NTZ '{NEW_YEAR}' + make_dt_interval(day) AS test_start_time"
     readings = as_readings(spark, rows).selectExpr("*", start)
-    found = change_points.change_points(readings).orderBy("tester_name", "changed_at").collect()
+    found = change_points.check_unit_changes(readings).orderBy("tester_name", "changed_at").collect()
 
     planted = [("noisier", "noise", 90, 5), ("step", "offset", 60, 4), ("step on a drift", "offset", 100, -5)]
     planted += [("stuck for a month", "noise", 50, -1), ("stuck for a month", "noise", 80, 1)]
@@ -233,3 +264,52 @@ def test_abrupt_changes_are_found_and_drift_weather_and_spikes_are_not(spark):
     for row, (_, _, on_day, size) in zip(found, planted):
         assert abs(row.changed_at - NEW_YEAR - timedelta(days=on_day)) <= timedelta(days=2)
         assert math.isclose(row.after - row.before, size, rel_tol=0.3)
+
+
+@pytest.fixture(scope="module")
+def self_check_changes(spark):
+    """The changes found in series of 400 hours. Whatever happens in one does so in the middle of hour 200."""
+    draw, series = np.random.default_rng(1), []
+
+    def add(name, per_hour, per_hour_later, step=0.0, noise=1.0, bend=0.0, wild=()):
+        hours = np.r_[np.arange(0, 200, 1 / per_hour), np.arange(200, 400, 1 / per_hour_later)]
+        later = hours >= 200.5
+        values = draw.normal(step * later + bend * (hours / 400) ** 2, np.where(later, noise, 1))
+        values[50 : 50 + 20 * len(wild) : 20] = wild
+        series.append(pd.DataFrame({"tester_name": name, "minute": (60 * hours).round(), "param_value_float": values}))
+
+    for number in range(10):
+        add(f"more frequent {number}", 1, 12)
+    add("curved drift", 12, 12, bend=10)
+    for density in (1, 12):
+        add(f"noisier at {density}", density, density, noise=3)
+        add(f"small step at {density}", density, density, step=2, wild=[80, -9.9e37, np.inf])
+        add(f"huge step at {density}", density, density, step=40)
+    readings = spark.createDataFrame(pd.concat(series)).selectExpr(
+        "*", "'volt' AS parameter_name", f"TIMESTAMP_NTZ '{NEW_YEAR}' + make_dt_interval(0, 0, int(minute)) AS measured_at"
+    )
+    return change_points.self_check_changes(readings).collect()
+
+
+def test_neither_more_frequent_checks_nor_a_curved_drift_is_a_change(self_check_changes):
+    assert len(self_check_changes) == 6 and all(" at " in row.tester_name for row in self_check_changes)
+
+
+@pytest.mark.parametrize("density", [1, 12])
+@pytest.mark.parametrize(
+    "name, kind, levels", [("noisier", "noise", (1, 3)), ("small step", "offset", (0, 2)), ("huge step", "offset", (0, 40))]
+)
+def test_a_change_has_its_true_size_at_any_density(self_check_changes, density, name, kind, levels):
+    (row,) = [row for row in self_check_changes if row.tester_name == f"{name} at {density}"]
+    assert row.kind == kind and abs(row.changed_at - NEW_YEAR - timedelta(hours=200.5)) <= timedelta(hours=4)
+    assert (row.before, row.after) == pytest.approx(levels, abs=0.35)
+    assert row.n_before + row.n_after + row.n_wild == 400 * density and (row.n_wild >= 3 or name != "small step")
+
+
+def test_a_lasting_step_of_two_tolerances_is_found(spark):
+    values = np.random.default_rng(0).normal(40.0 * (np.arange(60) >= 30))
+    limits = {"lower_limit": -10.0, "upper_limit": 10.0, "description": "", "temperature": 22.0}
+    rows = as_readings(spark, pd.DataFrame({"serial": "CHECK-UNIT", "day": range(60), "value": values, **limits}))
+    readings = rows.selectExpr("*", f"TIMESTAMP_NTZ '{NEW_YEAR}' + make_dt_interval(day) AS test_start_time")
+    (row,) = change_points.check_unit_changes(readings).collect()
+    assert (row.changed_at, row.after - row.before) == (NEW_YEAR + timedelta(days=30), pytest.approx(40, abs=1.5))
