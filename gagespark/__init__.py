@@ -4,12 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
-from gagespark.errors import MissingColumnsError, StudyError
+from gagespark.errors import FailedChecksError, MissingColumnsError, StudyError
 from gagespark.settings import StudySettings
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-__all__ = ["MissingColumnsError", "StudyError", "StudySettings", "__version__"]
+__all__ = ["FailedChecksError", "MissingColumnsError", "StudyError", "StudySettings", "__version__"]
 
 # The few NumPy helpers that run in tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -42,11 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = StudySettings(options.max_runs, options.d2, options.force, options.bin_fraction, options.draw)
-    if options.study_id is None:
-        log = read_log(spark, options.input, options.format, multiline=not options.single_line)
-    else:
-        log = read_extract(spark, options.input, options.study_id)
-    return run_study(spark, log, options.output, settings).summary.orderBy("rank")
+    source = options.input if options.study_id is None else read_extract(spark, options.input, options.study_id)
+    return run_study(spark, source, options.output, settings, options.format).summary.orderBy("rank")
 
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -93,7 +90,6 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("output", help="folder for the filtered rows, reports, summary and bundle")
     study.add_argument("-f", "--force", action="store_true", help="go on although a parameter's limits differ")
     study.add_argument("--format", help="Spark data source of the input (default: parquet by suffix, else csv)")
-    study.add_argument("--single-line", action="store_true", help="no CSV cell holds a line break, so split files")
     study.add_argument("--study-id", type=int, help="take this study's rows from a database extract")
     study.set_defaults(run=_study)
 

@@ -7,6 +7,10 @@ class StudyError(ValueError):
     """The input or the settings cannot give a trustworthy study."""
 
 
+class FailedChecksError(StudyError):
+    """The log could be read, but it fails the checks of the study's gate."""
+
+
 class MissingColumnsError(StudyError):
     """The input has none of the accepted headers for one or more required columns."""
 

@@ -3,10 +3,12 @@
 Below the output folder it writes:
 
 - `filtered`: CSV of the retained rows with their original cells, before any validation
-- `reports`: runs per unit, rejected rows, totals and failed checks
+- `reports`: runs per unit, rejected rows and their faulty cells by row number, totals and failed checks
 - `summary`: one CSV with the parameters, worst first
 - `grr_summary_<tester>`: the raw, filtered, summary and chart tables, and last their `manifest`,
-  which also records the library version and the settings
+  which also records the library version, the settings and why the charts failed, if they did
+
+The log is read three times: for its outline, for the retained rows, and for the bundle's raw copy.
 """
 
 import logging
@@ -17,16 +19,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from gagespark import __version__
-from gagespark.distributed.staging import run_together, staged
+from gagespark.distributed.staging import run_together, staged, stored
+from gagespark.errors import StudyError
 from gagespark.jobs import distribution
 from gagespark.operators import checks, selection, validation
 from gagespark.operators.charts import Charts
 from gagespark.operators.columns import bind_log
 from gagespark.operators.repeatability import grr_summary, rank_parameters, worst_first
 from gagespark.settings import StudySettings
-from gagespark.sources.logs import read_log, write_csv, write_table
+from gagespark.sources.folders import lies_within, list_names
+from gagespark.sources.logs import clear_table, distinct_names, read_log, write_csv, write_table
 from gagespark.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
@@ -51,6 +56,9 @@ SUMMARY_SCHEMA = (
 MANIFEST_SCHEMA = "folder string, table_name string, n_rows bigint"
 
 
+REPORTS = ("totals", "run_retention", "serial_summary", "rejected_rows", "faulty_cells", "failed_checks", "tester")
+
+
 class Study:
     """The tables of one study. Each is computed when it is first used, and shared from then on."""
 
@@ -58,19 +66,20 @@ class Study:
         self.spark = raw.sparkSession
         self.settings = settings
         self.log = bind_log(raw)
-        self.passing = selection.passing_rows(self.log)
-
-    @cached_property
-    def retained(self) -> DataFrame:
-        """The rows of each unit's latest passing runs, with their original cells."""
-        retained = selection.retained_rows(self.passing, self.settings.max_runs)
-        return staged(retained.drop("result", "tester_name", "loaded_at"))
+        self.outline = staged(selection.log_outline(self.log))
+        self.runs = selection.distinct_runs(self.outline.where(F.isnotnull("test_time")))
 
     @cached_property
     def classified(self) -> DataFrame:
-        """The retained rows with their numbers and `status`."""
-        classified = validation.classify_rows(self.retained).withColumn("source", validation.rejected_cells())
-        return staged(classified.drop("comparator", "value_raw", "lower_raw", "upper_raw"))
+        """The rows of each unit's latest passing runs, with their numbers, `status` and original cells."""
+        latest = selection.latest_runs(self.runs, self.settings.max_runs)
+        retained = selection.passing_rows(self.log).join(latest, ["serial", "test_id"], "left_semi")
+        rows = validation.classify_rows(retained).select(*validation.MEASUREMENT_COLUMNS, "status", "source")
+        # A log may repeat a header, which Parquet does not allow.
+        cells = rows.schema["source"].dataType.toNullable()
+        storable = StructType([StructField(name, cell.dataType) for name, cell in zip(distinct_names(cells.names), cells)])
+        kept = stored(rows.withColumn("source", F.col("source").cast(storable)), "retained")
+        return kept.withColumn("source", F.col("source").cast(cells))
 
     @property
     def measurements(self) -> DataFrame:
@@ -80,7 +89,7 @@ class Study:
     @cached_property
     def findings(self) -> DataFrame:
         """The checks that the study fails, with their severity."""
-        return staged(checks.with_severity(checks.failed_checks(self.log, self.measurements), self.settings.force))
+        return checks.with_severity(checks.failed_checks(self.outline, self.measurements), self.settings.force)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -90,7 +99,7 @@ class Study:
     @cached_property
     def tester(self) -> Row:
         """The tester that names the study, and any name that conflicts with it."""
-        return checks.resolve_tester(self.log).first()
+        return checks.resolve_tester(self.outline).first()
 
 
 class StudyResult(NamedTuple):
@@ -101,25 +110,41 @@ class StudyResult(NamedTuple):
 
 
 def run_study(
-    spark: SparkSession, source: DataFrame | str, output: str, settings: StudySettings = StudySettings()
+    spark: SparkSession,
+    source: DataFrame | str,
+    output: str,
+    settings: StudySettings = StudySettings(),
+    file_format: str | None = None,
 ) -> StudyResult:
     """Run a study on a log, given as a DataFrame or as the path of a table or headed CSV.
 
-    Raises `StudyError` on a missing column, an empty log, no valid row, no tester name or, unless
-    forced, differing limits. The filtered rows and the reports are written even if a check fails.
+    The results of the last run in `output` are cleared first. Raises `StudyError` on malformed CSV, a
+    missing column, an empty log, no valid row, no tester name or, unless forced, differing limits. The
+    filtered rows and the reports are written even if a check fails. The summary stands without charts,
+    so their failure only warns, and is recorded in the stored manifest as `chart_error`.
     """
-    study = Study(read_log(spark, source) if isinstance(source, str) else source, settings)
-    run_together(spark, lambda: write_filtered(study.retained, output), lambda: study.tester)
-    write_reports(study, output)
-    checks.enforce(study.findings)
+    _clear_last_run(spark, output, [source] if isinstance(source, str) else source.inputFiles()[:1])
+    study = Study(read_log(spark, source, file_format) if isinstance(source, str) else source, settings)
+    run_together(spark, lambda: study.classified, lambda: study.tester)
+    run_together(
+        spark,
+        lambda: write_filtered(study.classified, output),
+        lambda: write_reports(study, output),
+        lambda: _pass_gate(study, output),
+        lambda: study.summary,
+    )
     write_summary(study.summary, output)
-    return StudyResult(study.summary, _write_bundle(study, output))
+    return StudyResult(study.summary, _write_bundle(study, output, needs_charts=False))
 
 
 def publish_study(study: Study, output: str) -> DataFrame:
-    """Pass the gate, publish the study's bundle, and return its manifest of tables and row counts."""
-    checks.enforce(study.findings)
-    return _write_bundle(study, output)
+    """Pass the gate, publish the study's bundle, and return its manifest of tables and row counts.
+
+    Other testers' bundles in `output` stay as they are. Any failure raises, and leaves the manifest empty.
+    """
+    run_together(study.spark, lambda: study.classified, lambda: study.tester)
+    _pass_gate(study, output)
+    return _write_bundle(study, output, needs_charts=True)
 
 
 def write_filtered(retained: DataFrame, output: str) -> str:
@@ -134,16 +159,18 @@ def write_rejects(classified: DataFrame, output: str) -> DataFrame:
 
 
 def write_reports(study: Study, output: str) -> None:
-    """Write the runs per unit, the skipped rows, the totals and the failed checks, and log the totals."""
+    """Write the tester, the runs per unit, the skipped rows and the totals, and log the totals."""
     classified, reports = study.classified, f"{output}/reports"
-    retention = selection.run_retention(study.passing, study.settings.max_runs)
+    retention = selection.run_retention(study.runs, study.settings.max_runs)
+    tester = study.spark.sql("SELECT string(:name) AS tester_name", {"name": study.tester.tester_name})
     totals, *_ = run_together(
         study.spark,
         lambda: write_table(validation.processing_totals(classified), f"{reports}/totals").first(),
-        lambda: write_table(study.findings, f"{reports}/failed_checks"),
         lambda: write_table(retention, f"{reports}/run_retention"),
         lambda: write_table(selection.serial_summary(classified), f"{reports}/serial_summary"),
         lambda: write_rejects(classified, output),
+        lambda: write_table(validation.faulty_cells(classified), f"{reports}/faulty_cells"),
+        lambda: write_table(tester, f"{reports}/tester"),
     )
     logger.info("%d rows retained, %d processed, %d skipped, %d units", *totals)
 
@@ -165,39 +192,59 @@ def bundle_name(tester_name: str) -> str:
     return "grr_summary_" + re.sub("[^A-Za-z0-9_-]", "_", tester_name)
 
 
-def _write_bundle(study: Study, output: str) -> DataFrame:
+def _clear_last_run(spark: SparkSession, output: str, inputs: list[str]) -> None:
+    """Empty what the last run left, its manifest first. Only the raw table of its bundle stays."""
+    tables = ["summary", "filtered", *[f"reports/{name}" for name in REPORTS]]
+    if list_names(spark, f"{output}/reports/tester"):
+        for (tester,) in spark.read.schema("tester_name string").parquet(f"{output}/reports/tester").dropna().take(1):
+            in_bundle = ["manifest", "summary", "filtered", *distribution.CHART_OUTPUTS]
+            tables = [f"{bundle_name(tester)}/{name}" for name in in_bundle] + tables
+    folders = [f"{output}/{table}" for table in tables]
+    if any(lies_within(spark, path, folder) for path in inputs for folder in folders):
+        raise StudyError(f"the log is a result of the last run in {output}; give this run another folder")
+    for folder in folders:
+        clear_table(spark, folder)
+
+
+def _pass_gate(study: Study, output: str) -> None:
+    checks.enforce(write_table(study.findings, f"{output}/reports/failed_checks"))
+
+
+def _write_bundle(study: Study, output: str, needs_charts: bool) -> DataFrame:
     """Replace the tester's bundle. Its manifest is empty for as long as its tables are being written."""
     if study.tester.inconsistent:
         logger.warning("tester names differ: %s and %s", study.tester.tester_name, study.tester.conflicting_name)
     name = bundle_name(study.tester.tester_name)
     folder = f"{output}/{name}"
     write_table(empty_table(study.spark, MANIFEST_SCHEMA), f"{folder}/manifest")
-    raw, filtered, summary, charts = run_together(
+    (charts, chart_error), raw, filtered, summary = run_together(
         study.spark,
+        lambda: _write_charts(study, folder, needs_charts),
         lambda: write_table(study.log.select("source.*"), f"{folder}/raw"),
-        lambda: write_table(study.retained.select("source.*"), f"{folder}/filtered"),
+        lambda: write_table(study.classified.select("source.*"), f"{folder}/filtered"),
         lambda: write_table(study.summary, f"{folder}/summary"),
-        lambda: _write_charts(study, folder),
     )
     counts = [
         table.select(F.lit(name).alias("folder"), F.lit(table_name).alias("table_name"), F.count("*").alias("n_rows"))
         for table_name, table in {"raw": raw, "filtered": filtered, "summary": summary, **charts}.items()
     ]
     provenance = {name: F.lit(value) for name, value in {"version": __version__, **asdict(study.settings)}.items()}
+    provenance["chart_error"] = F.lit(chart_error).cast("string")
     return write_table(reduce(DataFrame.union, counts).withColumns(provenance), f"{folder}/manifest").drop(*provenance)
 
 
-def _write_charts(study: Study, folder: str) -> dict[str, DataFrame]:
-    """The summary stands without charts, so their failure only warns and empties the earlier ones."""
-    distribution.blank_chart_pages(study.spark, folder)
+def _write_charts(study: Study, folder: str, needed: bool) -> tuple[dict[str, DataFrame], str | None]:
+    """The written chart tables. If they fail and are not `needed`, empty ones and the reason."""
     try:
-        charts = Charts(study.classified, bin_fraction=study.settings.bin_fraction)
-        distribution.warn_of_inverted_limits(charts)
-        tables = distribution.write_chart_tables(charts, folder)
-        if study.settings.draw:
-            distribution.write_chart_pages(charts, folder)
-        return tables
-    except Exception:
+        charts = Charts(study.classified, bin_fraction=study.settings.bin_fraction, stored=True)
+        return distribution.write_charts(charts, folder, study.settings.draw), None
+    except Exception as error:
+        if needed:
+            raise
         logger.warning("the distribution analysis failed; the bundle has no charts", exc_info=True)
-        nothing = empty_table(study.spark, "parameter_name string")
-        return {name: write_table(nothing, f"{folder}/{name}") for name in distribution.CHART_TABLES}
+        clear_table(study.spark, f"{folder}/chart_pages")
+        tables = {
+            name: write_table(empty_table(study.spark, schema), f"{folder}/{name}")
+            for name, schema in distribution.CHART_SCHEMAS.items()
+        }
+        return tables, f"{type(error).__name__}: {error}"

@@ -24,15 +24,19 @@ class Charts:
 
     Charts show more than the summary does: every row with a parameter name, whatever its comparator
     or description. A chart takes its limits and description from its first row that has them, the
-    smallest serial's newest row coming first.
+    smallest serial's newest row coming first. The rows are read several times, so they are staged
+    unless the caller says that they are already `stored`.
     """
 
-    def __init__(self, parsed: DataFrame, scope: Sequence[str] = (), bin_fraction: float = BIN_FRACTION):
+    def __init__(
+        self, parsed: DataFrame, scope: Sequence[str] = (), bin_fraction: float = BIN_FRACTION, stored: bool = False
+    ):
         self.keys = [*scope, "parameter_name"]
         self.bin_fraction = bin_fraction
         columns = ["row_ord", "serial", "test_id", "test_time", "description", "value"]
         named = parsed.where(F.col("parameter_name") != "")
-        self.rows = staged(named.select(*self.keys, *columns, "lower_limit", "upper_limit"))
+        rows = named.select(*self.keys, *columns, "lower_limit", "upper_limit")
+        self.rows = rows if stored else staged(rows)
 
     @cached_property
     def windows(self) -> Lookup:
@@ -56,6 +60,11 @@ class Charts:
         """Every chart with its description and its limits as they stand, null if it has none."""
         return self._descriptions().join(self._first_limits(), self.keys, "left")
 
+    def inverted_limits(self) -> DataFrame:
+        """The charts whose lower limit lies above their upper limit, with the limits as they stand."""
+        swapped = self.windows.table.where("inverted").select(*self.keys, "upper_limit", "lower_limit")
+        return swapped.toDF(*self.keys, "lower_limit", "upper_limit")
+
     def zoned_rows(self) -> DataFrame:
         """The rows with their window and `zone`, which is null without a value or a window."""
         value = F.col("value")

@@ -6,7 +6,7 @@ separately.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.ordering import top_rows
@@ -16,7 +16,17 @@ from gagespark.settings import MAX_RUNS
 
 def passing_rows(log: DataFrame) -> DataFrame:
     """The rows that name a unit and passed. Each row is judged alone, not by its run."""
-    return log.where((F.col("serial") != "") & is_pass("result"))
+    return log.where(_is_passing())
+
+
+def log_outline(log: DataFrame) -> DataFrame:
+    """One row per run and tester of the log: its first `row_ord`, and the newest `test_time` if a row passed.
+
+    It is all that choosing the runs, naming the tester and checking the log need to know.
+    """
+    return log.groupBy("test_id", "serial", "tester_name").agg(
+        F.min("row_ord").alias("row_ord"), F.max(F.when(_is_passing(), F.col("test_time"))).alias("test_time")
+    )
 
 
 def distinct_runs(passing: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -56,3 +66,7 @@ def serial_summary(retained: DataFrame) -> DataFrame:
     tests = F.count_distinct("test_id")
     units = retained.where(F.col("test_id") != "").groupBy("serial")
     return units.agg(tests.alias("total_tests"), tests.alias("passing_tests")).orderBy("serial")
+
+
+def _is_passing() -> Column:
+    return (F.col("serial") != "") & is_pass("result")

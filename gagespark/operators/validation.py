@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.functions.numbers import finite_decimal
+from gagespark.operators.columns import header_positions
 from gagespark.settings import TWO_SIDED
 
 OK = "ok"
 
+_OFFENDING_FIELD = {"invalid_value": "value_raw", "invalid_lower": "lower_raw", "invalid_upper": "upper_raw"}
+
 MEASUREMENT_COLUMNS = [
     "row_ord",
     "serial",
@@ -71,8 +74,25 @@ def rejected_cells() -> Column:
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
-    """The reject report: every row that is not `ok`, with its status and its original cells."""
-    return classified.where(F.col("status") != OK).select("status", "source.*")
+    """The reject report: every row that is not `ok`, with its status and its original cells.
+
+    `row_no` is the log's own `row_ord`, or else the number of the CSV record, the header being 1.
+    """
+    return classified.where(F.col("status") != OK).select(F.col("row_ord").alias("row_no"), "status", "source.*")
+
+
+def faulty_cells(classified: DataFrame) -> DataFrame:
+    """The rejected rows that someone should mend, with the offending value or limit as it stands in the log.
+
+    Empty numbers and other comparators are normal, and are left out. A missing field has no `cell`.
+    """
+    header = classified.schema["source"].dataType.names
+    positions = header_positions(header)
+    described = ["row_ord", "serial", "test_id", "parameter_name", "status"]
+    rows = classified.where(F.col("status").isin(*_OFFENDING_FIELD, "missing_field")).select(*described, "source.*")
+    cells = [F.when(F.col("status") == status, F.col(f"_{positions[name]}")) for status, name in _OFFENDING_FIELD.items()]
+    numbered = rows.toDF(*described, *[f"_{position}" for position in range(len(header))])
+    return numbered.select(*described, F.coalesce(*cells).cast("string").alias("cell")).withColumnRenamed("row_ord", "row_no")
 
 
 def processing_totals(classified: DataFrame) -> DataFrame:

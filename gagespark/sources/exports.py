@@ -11,19 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gagespark.distributed.staging import over_all_cores, staged
+from gagespark.functions.csv import is_left_open, record_cells
 from gagespark.functions.text import trim_sql
 from gagespark.operators.columns import FIELD_COLUMNS, FIELDS, column_number
 
 # Records of one file that one task parses. A larger file is shared out.
 BLOCK_RECORDS = 1000
 
-# All quantifiers are possessive, which keeps matching linear and off the stack for cells of any length.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_CELL = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+# Up to a line break outside quotes. Possessive quantifiers keep matching linear and off the stack.
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?+)++'
-_WELL_QUOTED = rf"^{_CELL}(?:,{_CELL})*+\z"
-_LEFT_OPEN = rf'^(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
-_CELL_TEXT = f'"?+((?<="){_QUOTED_TEXT}|[^",]*+)"?+,'
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -64,7 +60,7 @@ def scan_files(export_files: DataFrame, keep: Sequence[str], block_records: int
     about_file = F.struct("file_name", F.col("cells").alias("header"), "column_nos", "n_records")
     rows = staged(
         _split_records(export_files, block_records)
-        .withColumn("cells", _cells(F.col("record")))
+        .withColumn("cells", record_cells(F.col("record")))
         .withColumns({"fields": fields, "fault": _fault(), "file": F.when(is_header, about_file)})
         .withColumns({name: F.get("fields", index) for index, name in enumerate(FIELD_COLUMNS)})
         .select("file_id", "exported_at", "record_no", "fault", "file", *keep)
@@ -91,7 +87,7 @@ def _split_records(export_files: DataFrame, block_records: int) -> DataFrame:
     n_records = F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint")
     blocks = (
         export_files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .withColumns({"n_records": n_records, "header": _cells(F.get("records", 0))})
+        .withColumns({"n_records": n_records, "header": record_cells(F.get("records", 0))})
         .withColumn("first", F.explode(F.sequence(F.lit(0), "n_records", F.lit(block_records))))
         .select(
             "file_id",
@@ -111,19 +107,12 @@ def _split_records(export_files: DataFrame, block_records: int) -> DataFrame:
     )
 
 
-def _cells(record: Column) -> Column:
-    """The unquoted cells of a record, or null if its quotes are wrong."""
-    texts = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_TEXT), 1)
-    unescaped = F.transform(texts, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
-    return F.when(~record.contains('"'), F.split(record, ",", -1)).when(record.rlike(_WELL_QUOTED), unescaped)
-
-
 def _fault() -> Column:
     record, n_cells = F.col("record"), F.array_size("cells")
     reason = (
         F.when(record.isNull() | (n_cells == F.col("width")), None)
         .when(n_cells.isNotNull(), F.format_string("%d cells instead of %d", n_cells, "width"))
-        .when(record.rlike(_LEFT_OPEN), "a quote is never closed")
+        .when(is_left_open(record), "a quote is never closed")
         .otherwise("a quote is out of place")
     )
     place = F.when(F.col("record_no") == 0, "header").otherwise(F.format_string("record %d", "record_no"))

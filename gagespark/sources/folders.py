@@ -49,6 +49,12 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("path", folder)
 
 
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether `location` is `folder` or something below it, however each is spelt."""
+    inner, outer = (f"{system.makeQualified(path)}/" for system, path in (_locate(spark, location), _locate(spark, folder)))
+    return inner.startswith(outer)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents, unless they exist."""
     file_system, path = _locate(spark, folder)
@@ -56,13 +62,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give the folder `source` the unused name `target`."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file or folder `source` the unused name `target`."""
     file_system, path = _locate(spark, source)
     if not file_system.rename(path, _locate(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

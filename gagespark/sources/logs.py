@@ -1,9 +1,7 @@
-"""Logs and results as headed CSV or as tables, read and written by Spark's own file sources."""
+"""Logs and results as headed CSV or as tables."""
 
-import re
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,7 +11,9 @@ from gagespark.distributed.ordering import with_position
 from gagespark.distributed.staging import staged
 from gagespark.errors import StudyError
 from gagespark.operators.columns import FILE_POSITION
-from gagespark.sources.folders import replacing
+from gagespark.sources.csv_records import read_records
+from gagespark.sources.folders import list_names, replacing
+from gagespark.sources.tables import empty_table
 
 # Commas, doubled quotes, and cells exactly as they are. Left unset, the second escape would swallow NULs.
 CSV_DIALECT = {
@@ -23,11 +23,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A CSV file whose cells may hold line breaks cannot be split, so no file is allowed to grow large.
+# Most readers cannot split a CSV file whose cells may hold line breaks, so no file is allowed to grow large.
 RECORDS_PER_CSV_FILE = 1_000_000
 
-_CSV_FAULT = re.compile(r"(Malformed CSV record|Unescaped quote|CSV header does not conform).{0,200}")
-
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -51,16 +49,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, header: list[str] | None = None, multiline: bool = True) -> DataFrame:
-    """One headed CSV file, or a folder of them, as text under the names of the header.
+def clear_table(spark: SparkSession, path: str) -> None:
+    """Write an empty table over the one at `path`, if there is one, so that it cannot pass for a current result."""
+    if list_names(spark, path):
+        replacing(empty_table(spark, "nothing string, none string"), path).save(format="text", partitionBy="none")
+
+
+def read_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
+    """What `write_csv` wrote, exactly, as text under the names of the header. For logs, use `read_log`.
 
-    Repeated names stay as they are, and empty cells are null. A record that is read with too many
-    or too few cells is fatal. Turn `multiline` off if no cell holds a line break: a large file is
-    then read by many tasks.
+    Repeated names stay as they are, and empty cells are null. Each file is read by one task.
     """
-    reader = spark.read.options(
-        **CSV_DIALECT, multiLine=multiline, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR"
-    )
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
     if header is None:
         first = reader.csv(path).first()
         if first is None:
@@ -71,23 +71,20 @@ def read_csv(spark: SparkSession, path: str, header: list[str] | None = None, mu
     return reader.csv(path, schema, header=True, enforceSchema=names != header).toDF(*header)
 
 
-def read_log(spark: SparkSession, path: str, file_format: str | None = None, multiline: bool = True) -> DataFrame:
+def read_log(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """A measurement log from CSV or any table format of Spark, with its rows in a defined order.
 
     Without `file_format`, a path that ends in `.parquet` is Parquet and any other is CSV. CSV is
-    parsed here, once and in full, and raises `StudyError` if it is malformed.
+    parsed here, once, strictly and by many tasks, and raises `StudyError` if it is malformed. Its
+    empty cells are null, and its rows are ordered by their record number unless they have a `row_ord`.
     """
     file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if file_format != "csv":
         return with_row_order(spark.read.format(file_format).load(path))
-    try:
-        rows = read_csv(spark, path, multiline=multiline)
-        return staged(rows) if "row_ord" in rows.columns else with_row_order(rows)
-    except Py4JJavaError as error:
-        fault = _CSV_FAULT.search(str(error))
-        if fault is None:
-            raise
-        raise StudyError(f"{path} is malformed: {fault[0]}") from error
+    header, records = read_records(spark, path)
+    cells = [f"nullif(cells[{number}], '')" for number in range(len(header))]
+    rows = records.selectExpr(*cells, "position").toDF(*header, FILE_POSITION)
+    return rows.drop(FILE_POSITION) if "row_ord" in header else rows
 
 
 def with_row_order(rows: DataFrame) -> DataFrame:

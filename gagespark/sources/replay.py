@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.staging import run_together, task_count
 from gagespark.functions.clock import clock_micros, clock_time, in_micros
-from gagespark.sources.folders import list_names, make_folder, move_folder, replacing
+from gagespark.sources.folders import list_names, make_folder, move, replacing
 
 _HOUR = in_micros(timedelta(hours=1))
 _MIN_ROWS_PER_FILE = 50_000
@@ -50,7 +50,7 @@ class Replay:
         for load in range(self.n_loads):
             for name in self.names:
                 if f"load={load}" in list_names(self.spark, self._waiting(name)):
-                    move_folder(self.spark, f"{self._waiting(name)}/load={load}", f"{self.inbox(name)}/{load}")
+                    move(self.spark, f"{self._waiting(name)}/load={load}", f"{self.inbox(name)}/{load}")
             yield load
 
     def _cut(self, name: str, rows: DataFrame, number: Column) -> None:

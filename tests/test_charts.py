@@ -4,7 +4,7 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
-from gagespark import MissingColumnsError
+from gagespark import MissingColumnsError, StudyError
 from gagespark.jobs.distribution import analyse_distributions, write_chart_pages
 from gagespark.operators import drawing
 from gagespark.operators.charts import Charts
@@ -66,6 +66,10 @@ def test_a_filtered_file_needs_only_the_columns_that_charts_use(spark, tmp_path,
     with pytest.raises(MissingColumnsError, match="missing columns: upper_limit;"):
         analyse_distributions(spark, str(file), output)
 
+    file.write_text(csv_text([{}], header) + "ragged\n")
+    with pytest.raises(StudyError, match="row 3: 1 cells instead of 6"):
+        analyse_distributions(spark, str(file), output)
+
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_a_thinned_scatter_keeps_outliers_weights_and_shape(spark, request, tables):
@@ -102,6 +106,16 @@ def test_an_image_of_many_units_stays_small_and_puts_values_at_their_height(spar
     dots = image.findall("*[@class='in']")
     assert len(dots) == drawing.SCATTER_WIDTH / drawing.CELL and readings_shown(image, "in") == 5000
     assert {float(dot.get("cy")) for dot in dots} == {drawing.TOP + drawing.HEIGHT / 12}
+    spans = [dot[0].text.partition(" of ")[2].split(" to ") for dot in dots]
+    assert all(sum(first <= str(unit) <= last for first, last in spans) == 1 for unit in range(5000))
+    assert image.find("*[@class='notice']").text.startswith("One in 167 of the 5000 units is labelled")
+
+
+def test_a_mark_off_the_chart_names_its_unit(spark):
+    rows = [{"serial_num": "A"}, {"serial_num": "B<", "param_value_float": "99"}]
+    image = ElementTree.fromstring(drawing.chart_images(charts_of(spark, rows)).first().svg)
+    assert image.find("*[@class='off']")[0].text == "1 from 99.0000 to 99.0000 of B<"
+    assert image.find("*[@class='notice']") is None
 
 
 def test_pages_hold_the_images_with_text_from_the_log_escaped(spark, output):

@@ -1,10 +1,12 @@
 """The study job on logs that are small enough to check by hand."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from gagespark import MissingColumnsError, StudyError, StudySettings
 from gagespark.jobs import study as job
@@ -13,8 +15,8 @@ from gagespark.operators.repeatability import grr_summary
 from gagespark.operators.selection import passing_rows, retained_rows
 from gagespark.operators.validation import valid_measurements
 from gagespark.sources.logs import read_csv
-from tests.comparing import assert_same_rows
-from tests.plant import WORKED_EXAMPLE, table
+from tests.comparing import assert_same_rows, counting_reads
+from tests.plant import LOG_ROW, WORKED_EXAMPLE, csv_text, table
 
 
 def written_text(folder):
@@ -57,9 +59,10 @@ def test_the_reports_account_for_every_row(spark, example):
     assert_same_rows(report("run_retention"), [("SN-A", 4, 3), ("SN-B", 2, 2), ("SN-C", 1, 1)])
     assert_same_rows(report("serial_summary"), [("SN-A", 3, 3), ("SN-B", 2, 2), ("SN-C", 1, 1)])
     assert_same_rows(
-        report("rejected_rows").select("status", "param_value_float"),
-        [("empty_value", None), ("invalid_value", "abc"), ("other_comparator", "1")],
+        report("rejected_rows").select("row_no", "status", "param_value_float"),
+        [(13, "empty_value", None), (14, "other_comparator", "1"), (16, "invalid_value", "abc")],
     )
+    assert_same_rows(report("faulty_cells"), [(16, "SN-C", "C1", "iq", "invalid_value", "abc")])
     assert report("failed_checks").isEmpty()
 
 
@@ -152,6 +155,67 @@ def test_a_forced_study_warns_and_a_rerun_replaces_its_bundle(spark, output, cap
     counts = {"raw": 1, "filtered": 1, "summary": 1, "chart_catalog": 0, "scatter_points": 0, "histogram": 0}
     assert_same_rows(result.manifest, [("grr_summary____a_b", *count) for count in counts.items()])
     assert spark.read.parquet(f"{output}/grr_summary____a_b/scatter_points").isEmpty()
+    assert spark.read.parquet(f"{output}/grr_summary____a_b/manifest").first().chart_error.startswith("ZeroDivision")
+
+
+def test_failed_charts_keep_the_schemas_of_real_ones(spark, example):
+    bundle = example[1] / "grr_summary_BENCH-1"
+    assert spark.read.parquet(f"{bundle}/manifest").first().chart_error is None
+    for name, schema in job.distribution.CHART_SCHEMAS.items():
+        assert spark.read.parquet(f"{bundle}/{name}").schema == StructType.fromDDL(schema)
+
+
+def test_publishing_raises_on_a_chart_failure_and_leaves_the_manifest_empty(spark, output, monkeypatch):
+    monkeypatch.setattr(job.distribution, "write_chart_tables", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        job.publish_study(job.Study(table(spark, "raw_measurements", [{}])), output)
+    assert spark.read.parquet(f"{output}/grr_summary_BENCH/manifest").isEmpty()
+
+
+@pytest.mark.parametrize("log", [csv_text([{}, {"upper_limit": "11"}]), csv_text([{}]) + "ragged\n"])
+def test_a_failed_rerun_leaves_no_old_result(spark, example, tmp_path, log):
+    output = Path(shutil.copytree(example[1], tmp_path / "output"))
+    (tmp_path / "log.csv").write_text(log)
+    with pytest.raises(StudyError):
+        job.run_study(spark, str(tmp_path / "log.csv"), str(output))
+    assert not list(output.glob("summary/part-*"))
+    assert not any("SN-A" in file.read_text() for file in output.glob("filtered/part-*"))
+    assert {file.parent.name for file in output.glob("grr_summary_*/*/part-*")} == {"raw"}
+
+
+def test_a_study_never_clears_its_own_input(spark, example):
+    with pytest.raises(StudyError, match="another folder"):
+        job.run_study(spark, str(example[1] / "filtered"), str(example[1]))
+    assert written_text(example[1] / "summary")
+
+
+def test_a_study_reads_its_log_three_times(spark, output):
+    log, rows_read = counting_reads(table(spark, "raw_measurements", [{}] * 10))
+    job.run_study(spark, log, output)
+    assert rows_read.value == 3 * 10
+
+
+@pytest.mark.parametrize("entry_point", ["run", "publish", "charts"])
+def test_every_inverted_parameter_and_every_finding_is_reported(spark, tmp_path, output, caplog, entry_point):
+    rows = [{"parameter_name": f"p{number}", "lower_limit": lower} for number in range(1200) for lower in ("11", "12")]
+    log, forced, charts = table(spark, "raw_measurements", rows), StudySettings(force=True), f"{output}/grr_summary_BENCH"
+    if entry_point == "charts":
+        (tmp_path / "log.csv").write_text(csv_text(rows))
+        job.distribution.analyse_distributions(spark, str(tmp_path / "log.csv"), charts)
+    elif entry_point == "run":
+        job.run_study(spark, log, output, forced)
+    else:
+        job.publish_study(job.Study(log, forced), output)
+    assert caplog.text.count("are inverted: 12.0 > 10.0") == spark.read.parquet(f"{charts}/inverted_limits").count() == 1200
+    assert entry_point == "charts" or spark.read.parquet(f"{output}/reports/failed_checks").count() == 1200
+
+
+def test_a_log_with_a_repeated_header_keeps_it(spark, tmp_path, output):
+    (tmp_path / "log.csv").write_text(text := csv_text([{"upper_limit": " x "}], [*LOG_ROW, "test_id", ""]))
+    with pytest.raises(StudyError, match="no_valid_measurement"):
+        job.run_study(spark, str(tmp_path / "log.csv"), output)
+    assert text in [file.read_text() for file in Path(output).glob("filtered/*.csv")]
+    assert_same_rows(spark.read.parquet(f"{output}/reports/faulty_cells"), [(2, "A", "1", "volt", "invalid_upper", " x ")])
 
 
 def test_headers_bind_by_priority_and_then_from_the_left(spark):
