@@ -7,6 +7,7 @@ wins, so the split into batches, their order and loading one twice make no diffe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import Lookup
 from gagespark.distributed.ordering import top_rows
 from gagespark.distributed.staging import run_together, staged
 from gagespark.jobs.exports import quarantined
@@ -40,6 +41,7 @@ MERGED_MEASUREMENTS = KeyedTable(
     "result string, tester_name string, comparator string, value_raw string, lower_raw string, "
     "upper_raw string, file_id bigint, exported_at timestamp_ntz",
     key=("serial", "test_id", "parameter_name", "description"),
+    bucket_by="test_id",
 )
 
 
@@ -81,6 +83,9 @@ def _newer_than_stored(batch: Batch, table: KeyedTable, candidates: DataFrame, *
     """The newest candidate of each key, unless the table has that key from a newer export."""
     export = ["exported_at", "file_id"]
     newest = top_rows(candidates, table.key, [F.desc(name) for name in (*export, *tie_breaks)], 1)
-    stored = batch.before(table).select(*table.key, F.struct(*export).alias("stored_export")).distinct()
+    arriving = Lookup(candidates.select(*table.key).distinct(), table.key)
+    buckets = batch.store.buckets_of(arriving.table, table.bucket_by) if table.bucket_by else None
+    stored = arriving.join(batch.before(table, buckets=buckets), "left_semi")
+    stored = stored.select(*table.key, F.struct(*export).alias("stored_export")).distinct()
     is_newer = F.isnull("stored_export") | (F.struct(*export) > F.col("stored_export"))
     return newest.join(stored, list(table.key), "left").where(is_newer)

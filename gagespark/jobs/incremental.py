@@ -1,17 +1,19 @@
 """Keeping a study current while its log grows.
 
 A new run pushes an old one out, and a range cannot be taken back. The store therefore keeps the
-parsed readings, and a load recomputes the ranges of just the units that it touches. All loads of
-a store must keep the same number of runs.
+parsed readings, and a load recomputes the ranges of just the units that it touches. It reads their
+readings from the batches and buckets that hold them, and refreshes the summary from one partial sum per
+bucket. All loads of a store must keep the same number of runs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import join_lookup
-from gagespark.distributed.staging import staged
+from gagespark.distributed.staging import run_together, staged
+from gagespark.functions.numbers import percent_of_tolerance
 from gagespark.operators.columns import bind_log
-from gagespark.operators.repeatability import BY_PARAMETER, newest_limits, tolerance_use, unit_ranges
+from gagespark.operators.repeatability import BY_PARAMETER, newest_limits, unit_ranges
 from gagespark.operators.selection import distinct_runs, latest_runs, passing_rows
 from gagespark.operators.validation import OK, classify_rows
 from gagespark.settings import MAX_RUNS, StudySettings
@@ -23,10 +25,16 @@ PASSING_ROWS = Journal(
     "passing_rows",
     "row_ord bigint, serial string, test_id string, test_time string, parameter_name string, value double, "
     "lower_limit double, upper_limit double, status string, loaded_at timestamp_ntz",
+    bucket_by="serial",
+)
+
+# The batches that brought valid rows of each run.
+RUN_BATCHES = KeyedTable(
+    "run_batches", "serial string, test_id string, batch_no int", ("serial", "test_id", "batch_no"), bucket_by="serial"
 )
 
 LATEST_RUNS = KeyedTable(
-    "latest_runs", "serial string, test_id string, run_time string, run_rank int", key=("serial",)
+    "latest_runs", "serial string, test_id string, run_time string, run_rank int", key=("serial",), bucket_by="serial"
 )
 
 UNIT_RANGES = KeyedTable(
@@ -35,6 +43,14 @@ UNIT_RANGES = KeyedTable(
     "last_loaded_at timestamp_ntz, "
     "newest struct<test_time: string, row_ord: bigint, lower_limit: double, upper_limit: double>",
     key=("serial",),
+    bucket_by="serial",
+)
+
+BUCKET_SUMS = KeyedTable(
+    "bucket_sums",
+    "bucket int, parameter_name string, n bigint, n_units bigint, range_sum double, "
+    "first_unit struct<serial: string, lower_limit: double, upper_limit: double>",
+    key=("bucket",),
 )
 
 SUMMARY = Snapshot(
@@ -70,11 +86,19 @@ def update_latest_runs(batch: Batch, passing: DataFrame, max_runs: int = MAX_RUN
 
 def update_study(batch: Batch, passing: DataFrame, settings: StudySettings = StudySettings()) -> None:
     """Fold new passing rows into `UNIT_RANGES` and refresh the forced `SUMMARY` from the ranges."""
-    latest = update_latest_runs(batch, batch.write(PASSING_ROWS, classify_rows(passing)), settings.max_runs)
-    valid = batch.after(PASSING_ROWS).where(F.col("status") == OK)
-    run = ["serial", "test_id"]
+    run, is_valid = ["serial", "test_id"], F.col("status") == OK
+    arrived = batch.write(PASSING_ROWS, classify_rows(passing))
+    brought = arrived.where(is_valid).select(*run, F.lit(batch.number).alias("batch_no")).distinct()
+    latest, buckets, _ = run_together(
+        batch.store.spark,
+        lambda: update_latest_runs(batch, arrived, settings.max_runs),
+        lambda: batch.store.buckets_of(arrived, "serial"),
+        lambda: batch.upsert(RUN_BATCHES, brought),
+    )
+    holding = batch.after(RUN_BATCHES, latest.select(*run), buckets)
+    places = holding.select("batch_no", batch.store.bucket_of("serial")).distinct().collect()
     ranges = unit_ranges(
-        join_lookup(valid, latest.select(*run), run, "left_semi"),
+        join_lookup(batch.parts(PASSING_ROWS, places).where(is_valid), latest.select(*run), run, "left_semi"),
         BY_PARAMETER,
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -82,4 +106,31 @@ def update_study(batch: Batch, passing: DataFrame, settings: StudySettings = Stu
         newest_limits(),
     )
     batch.upsert(UNIT_RANGES, ranges, touched=latest.where(F.col("run_rank") == 1))
-    batch.write(SUMMARY, tolerance_use(batch.after(UNIT_RANGES), d2=settings.d2))
+    _refresh_summary(batch, buckets, settings.d2)
+
+
+def _refresh_summary(batch: Batch, buckets: list[int], d2: float) -> None:
+    """Add up the ranges of the touched buckets afresh, and the summary from the sums of all buckets."""
+    sums = (
+        batch.after(UNIT_RANGES, buckets=buckets)
+        .groupBy(batch.store.bucket_of("serial"), "parameter_name")
+        .agg(
+            F.sum("n").alias("n"),
+            F.count("*").alias("n_units"),
+            F.sum("value_range").alias("range_sum"),
+            F.min(F.struct("serial", "newest.lower_limit", "newest.upper_limit")).alias("first_unit"),
+        )
+    )
+    touched = batch.store.spark.range(batch.store.n_buckets).select(F.col("id").cast("int").alias("bucket"))
+    batch.upsert(BUCKET_SUMS, sums, touched.where(F.col("bucket").isin(buckets)).coalesce(1))
+    summary = (
+        batch.after(BUCKET_SUMS)
+        .groupBy("parameter_name")
+        .agg(
+            F.sum("n").alias("count"),
+            (F.sum("range_sum") / F.sum("n_units") / d2).alias("repeatability"),
+            F.min("first_unit").alias("first_unit"),
+        )
+        .select("*", "first_unit.*")
+    )
+    batch.write(SUMMARY, summary.withColumn("tolerance_pct", percent_of_tolerance("repeatability")))

@@ -3,22 +3,31 @@
 A batch writes one folder per table, `<root>/<table>/batch=<n>`, and then leaves a marker. Readers
 only see marked batches, so a job that stops half-way loses nothing and doubles nothing: the next
 attempt takes the same number and writes over the unmarked folders.
+
+A table that grows with the data is partitioned into buckets by a hash of its column `bucket_by`, so
+that a small batch reads only the buckets that it touches.
 """
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gagespark.sources.folders import list_names, make_folder, replacing
+from gagespark.sources.folders import list_names, make_folder, remove_own_folder, replacing
 
 # A keyed table is written in full every so many batches, and as changes in between. Readers start
 # at the last full version, so its older folders can be expired.
 FULL_VERSION_EVERY = 16
 
+# The session setting for the buckets of a new store, and its default. A store keeps its number for good.
+BUCKETS_SETTING = "spark.gagespark.storeBuckets"
+BUCKETS = 16
+
 # Small row groups let several tasks read one file, and let a filter on load date skip most of it.
 ROWS_PER_ROW_GROUP = 250_000
 
@@ -32,6 +41,7 @@ class Journal:
 
     name: str
     schema: str
+    bucket_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -40,6 +50,7 @@ class Snapshot:
 
     name: str
     schema: str
+    bucket_by = None
 
 
 @dataclass(frozen=True)
@@ -49,6 +60,7 @@ class KeyedTable:
     name: str
     schema: str
     key: tuple[str, ...]
+    bucket_by: str | None = None
 
 
 Table = Journal | Snapshot | KeyedTable
@@ -60,13 +72,31 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.own_versions: dict[str, int] = {}
+
+    @cached_property
+    def n_buckets(self) -> int:
+        """The buckets of the store's tables, as its markers record them."""
+        for marker in list_names(self.spark, f"{self.root}/{_MARKERS}")[:1]:
+            if "-" not in marker:
+                raise RuntimeError(f"{self.root} was written without buckets; load it again into a new folder")
+            return int(marker.split("-")[1])
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+
+    def bucket_of(self, column: str) -> Column:
+        """The `bucket` of a value in the tables that are bucketed by its column."""
+        return F.pmod(F.xxhash64(column), self.n_buckets).cast("int").alias("bucket")
+
+    def buckets_of(self, rows: DataFrame, column: str) -> list[int]:
+        """The buckets that `rows` touch."""
+        return [row.bucket for row in rows.select(self.bucket_of(column)).distinct().collect()]
 
     def finished_batches(self) -> int:
         """How many batches are complete, which is also the number of the next one."""
         return len(list_names(self.spark, f"{self.root}/{_MARKERS}"))
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The table after the last finished batch; of a keyed table, `only` the keys in that DataFrame."""
+        """The table after the last finished batch; see `Batch.before`."""
         return Batch(self, self.finished_batches()).before(table, only)
 
     @contextmanager
@@ -74,7 +104,14 @@ class Store:
         """A batch whose writes all become visible at once when the block ends without an error."""
         batch = Batch(self, self.finished_batches())
         yield batch
-        make_folder(self.spark, f"{self.root}/{_MARKERS}/{batch.number}")
+        make_folder(self.spark, f"{self.root}/{_MARKERS}/{batch.number}-{self.n_buckets}")
+        self._expire(before=(batch.number // FULL_VERSION_EVERY - 1) * FULL_VERSION_EVERY)
+
+    def _expire(self, before: int) -> None:
+        """Remove the superseded versions that this run wrote. One generation stays, for readers under way."""
+        for folder in [folder for folder, number in self.own_versions.items() if number < before]:
+            remove_own_folder(self.spark, folder)
+            del self.own_versions[folder]
 
 
 @dataclass(frozen=True)
@@ -84,18 +121,23 @@ class Batch:
     store: Store
     number: int
 
-    def before(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The table as the earlier batches left it."""
+    def before(self, table: Table, only: DataFrame | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The table as the earlier batches left it, or some of its `buckets`.
+
+        Of a keyed table, `only` selects the rows that match it in its columns, which are some of the key.
+        """
         if isinstance(table, Journal):
-            return self._read(table, range(self.number))
+            return self._read(table, range(self.number), buckets)
         if isinstance(table, Snapshot) or self.number == 0:
             return self._read(table, range(self.number)[-1:])
 
+        if buckets is None and only is not None and table.bucket_by in only.columns:
+            buckets = self.store.buckets_of(only, table.bucket_by)
         last_full = (self.number - 1) // FULL_VERSION_EVERY * FULL_VERSION_EVERY
         key, later = list(table.key), range(last_full + 1, self.number)
-        full, changes = (self._read(table, numbers, _BOOKKEEPING) for numbers in ([last_full], later))
+        full, changes = (self._read(table, numbers, buckets, _BOOKKEEPING) for numbers in ([last_full], later))
         if only is not None:
-            full, changes = (rows.join(only.select(*key), key, "left_semi") for rows in (full, changes))
+            full, changes = (rows.join(only, only.columns, "left_semi") for rows in (full, changes))
         if len(later) > 1:
             is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(*key))
             changes = changes.withColumn("_deleted", F.col("_deleted") | ~is_newest)
@@ -117,21 +159,39 @@ class Batch:
             unchanged = self.before(table).join(changes.select(*table.key), list(table.key), "left_anti")
             changes = changes.unionByName(unchanged.withColumn("_deleted", F.lit(False)))
         self._save(table, changes.withColumn("_version", F.lit(self.number)))
+        self.store.own_versions[self._folder(table, self.number)] = self.number
 
-    def after(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+    def after(self, table: Table, only: DataFrame | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The table with what this batch has written to it."""
-        return Batch(self.store, self.number + 1).before(table, only)
+        return Batch(self.store, self.number + 1).before(table, only, buckets)
+
+    def parts(self, table: Journal, places: Iterable[tuple[int, int]]) -> DataFrame:
+        """What was added to a journal by the given pairs of batch and bucket, this batch included."""
+        return self._read_folders(table.schema, self._bucket_folders(table, places))
 
     def _folder(self, table: Table, number: int) -> str:
         return f"{self.store.root}/{table.name}/batch={number}"
 
+    def _bucket_folders(self, table: Table, places: Iterable[tuple[int, int]]) -> list[str]:
+        wanted = {(self._folder(table, number), f"bucket={bucket}") for number, bucket in places}
+        found = ((folder, name) for folder in sorted(dict(wanted)) for name in list_names(self.store.spark, folder))
+        return ["/".join(place) for place in found if place in wanted]
+
     def _save(self, table: Table, rows: DataFrame) -> None:
-        writer = replacing(rows, self._folder(table, self.number))
+        partitions = ["bucket"] if table.bucket_by else []
+        if partitions:
+            rows = rows.select("*", self.store.bucket_of(table.bucket_by)).hint("rebalance", *partitions)
+        writer = replacing(rows, self._folder(table, self.number)).partitionBy(partitions)
         writer.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP).save(format="parquet")
 
-    def _read(self, table: Table, numbers: Iterable[int], *bookkeeping: str) -> DataFrame:
-        reader = self.store.spark.read.schema(", ".join([table.schema, *bookkeeping]))
-        return reader.option("recursiveFileLookup", True).parquet(*[self._folder(table, n) for n in numbers])
+    def _read(self, table: Table, numbers: Iterable[int], buckets: list[int] | None = None, *extra: str) -> DataFrame:
+        schema = ", ".join([table.schema, *extra])
+        if buckets is None or len(buckets) == self.store.n_buckets:
+            return self._read_folders(schema, [self._folder(table, number) for number in numbers])
+        return self._read_folders(schema, self._bucket_folders(table, product(numbers, buckets)))
+
+    def _read_folders(self, schema: str, folders: list[str]) -> DataFrame:
+        return self.store.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 def _columns(table: Table) -> list[str]:

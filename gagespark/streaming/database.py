@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gagespark.distributed.joins import with_group_totals
+from gagespark.distributed.joins import join_lookup, with_group_totals
 from gagespark.distributed.staging import run_together, staged
 from gagespark.functions.clock import clock_micros, floor_time, in_micros, loaded_late
 from gagespark.functions.text import is_pass
@@ -52,7 +52,8 @@ SESSIONS = KeyedTable(
     "sessions",
     "serial string, tester_name string, session_start timestamp_ntz, session_end timestamp_ntz, "
     "n_runs bigint, n_passed bigint",
-    key=("serial", "tester_name"),
+    key=("serial", "tester_name", "session_start"),
+    bucket_by="serial",
 )
 
 SEEN_RUNS = Journal("seen_runs", SCHEMAS["test_runs"] + ", load_date date")
@@ -171,12 +172,12 @@ def _update_shifts(batch: Batch, test_runs: DataFrame) -> None:
 
 
 def _update_sessions(batch: Batch, test_runs: DataFrame) -> None:
-    """Merge new runs with the stored sessions of their units.
+    """Merge new runs with the stored sessions that they may touch; a unit's other sessions are left alone.
 
     Runs within one period of the gap's length always share a session, and are pooled first. That
     leaves a unit at most two rows per hour, however many runs it has.
     """
-    key = SESSIONS.key
+    key = ["serial", "tester_name"]
     runs = trimmed_runs(_first_seen(batch, test_runs)).where((F.col("serial") != "") & has_tester())
     arrived = runs.groupBy(*key, floor_time("test_start_time", SESSION_GAP).alias("period")).agg(
         F.min("test_start_time").alias("session_start"),
@@ -184,12 +185,19 @@ def _update_sessions(batch: Batch, test_runs: DataFrame) -> None:
         F.count("*").alias("n_runs"),
         F.count_if(is_pass("result")).alias("n_passed"),
     )
+    arrived = staged(arrived)
+    gap = in_micros(SESSION_GAP)
+    first, last = (F.floor(clock_micros(name) / gap) for name in ("session_start", "session_end"))
+    reach = arrived.select(*key, F.explode(F.sequence(first - 1, last + 1)).alias("period_no"))
+    stored = batch.before(SESSIONS, buckets=batch.store.buckets_of(arrived, "serial"))
+    by_period = stored.withColumn("period_no", F.explode(F.sequence(first, last)))
+    nearby = staged(join_lookup(by_period, reach, [*key, "period_no"], "left_semi").drop("period_no").distinct())
+
     in_time = Window.partitionBy(*key).orderBy("session_start")
     reached = F.max(clock_micros("session_end")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     sessions = (
-        batch.before(SESSIONS, only=runs.select(*key).distinct())
-        .unionByName(arrived.drop("period"))
-        .withColumn("opens", clock_micros("session_start") - reached > in_micros(SESSION_GAP))
+        nearby.unionByName(arrived.drop("period"))
+        .withColumn("opens", clock_micros("session_start") - reached > gap)
         .withColumn("session_no", F.count_if("opens").over(in_time))
         .groupBy(*key, "session_no")
         .agg(
@@ -199,4 +207,4 @@ def _update_sessions(batch: Batch, test_runs: DataFrame) -> None:
             F.sum("n_passed").alias("n_passed"),
         )
     )
-    batch.upsert(SESSIONS, sessions)
+    batch.upsert(SESSIONS, sessions, touched=nearby)

@@ -13,7 +13,7 @@ from gagespark.jobs.history import backfill_history
 from gagespark.settings import StudySettings
 from gagespark.sources.exports import read_export_folder
 from gagespark.sources.replay import split_into_loads
-from gagespark.sources.store import Store
+from gagespark.sources.store import Batch, Store
 from gagespark.sources.tables import read_table
 from gagespark.streaming.catalog import STREAMS
 from gagespark.streaming.inbox import PUBLISHED_SUMMARIES, QUARANTINED_FILES
@@ -138,6 +138,35 @@ def test_a_displaced_run_leaves_and_can_return_with_all_its_readings(spark, outp
     assert_same_rows(store.read(incremental.SUMMARY).select("count", "repeatability"), [(2, 2 / 1.714)])
 
 
+def test_a_load_of_one_unit_reads_a_small_share_of_the_store(spark, output, monkeypatch):
+    def load(load_id, units, **cells):
+        rows = [{"serial_num": str(unit), "parameter_name": name, **cells} for unit in units for name in "abcde"]
+        incremental.apply_load(Store(spark, output), load_id, table(spark, "raw_measurements", rows))
+
+    def rows_in(*folders):
+        return sum(pq.read_metadata(file).num_rows for folder in folders for file in Path(folder).rglob("*.parquet"))
+
+    load("first", range(2000))
+    load("second", range(2000, 4000))
+    opened, read = [], Batch._read_folders
+    monkeypatch.setattr(Batch, "_read_folders", lambda *args: opened.extend(args[2]) or read(*args))
+    load("one unit", [7], test_id="2", param_value_float="9")
+    assert rows_in(*opened) < rows_in(output) / 15
+    assert not any("passing_rows/batch=1" in folder for folder in opened)
+    summary = Store(spark, output).read(incremental.SUMMARY).select("count", "repeatability")
+    assert_same_rows(summary, [(4001, 4 / 4000 / 1.714)] * 5)
+
+
+def test_a_new_run_rewrites_only_the_sessions_beside_it(spark, tmp_path):
+    def runs(*minutes):
+        return [{"test_id": minute, "test_start_time": NEW_YEAR + timedelta(minutes=minute)} for minute in minutes]
+
+    feed = Feed(spark, tmp_path, "repeat_sessions")
+    feed.run(test_runs=runs(*range(0, 30_000, 300)))
+    assert_same_rows(feed.run(test_runs=runs(570, 630)).select("n_runs"), [(3,)])
+    assert pq.read_table(f"{feed.output}/sessions/batch=1").num_rows == 2
+
+
 def test_rerunning_a_month_replaces_only_that_month(spark, odd_dir, output):
     raw, february = read_table(spark, odd_dir, "raw_measurements"), date(2025, 2, 1)
     history = backfill_history(raw, output).collect()
