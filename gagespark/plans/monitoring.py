@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gagespark.analyses import approximate, production, testers
-from gagespark.jobs.database import count_units_tested
+from gagespark.analyses import approximate, production, testers, verdicts
+from gagespark.jobs.database import count_units_tested, recall_suspect_units
 from gagespark.operators.database import run_levels
 from gagespark.plans.inputs import read_database, read_readings
 from gagespark.sources.folders import new_folder
@@ -45,6 +45,17 @@ def retest_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.retest_recovery(*read_database(spark, data_dir))
 
 
+def attribute_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often repeated runs of a unit reach the same verdict, within and between testers."""
+    return verdicts.attribute_agreement(*read_database(spark, data_dir))
+
+
+def suspect_unit_recall(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The units that a tester passed around a failed check. Writes the list of those to be tested again."""
+    output = output or new_folder(spark, "suspect_unit_recall")
+    return recall_suspect_units(read_table(spark, data_dir, "test_runs"), output)
+
+
 def process_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread and centring of the units against each parameter's tolerance."""
     return production.process_capability(read_readings(spark, data_dir))

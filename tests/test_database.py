@@ -1,12 +1,17 @@
 """What the database jobs write besides their results."""
 
 from datetime import timedelta
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from gagespark.analyses.production import process_capability
 from gagespark.analyses.testers import noise_correlation
+from gagespark.distributed import joins
 from gagespark.jobs import database
 from gagespark.jobs.study import Study
-from tests.comparing import assert_same_rows
+from gagespark.operators.database import extract_rows
+from tests.comparing import assert_same_rows, counting_reads
 from tests.plant import NEW_YEAR, table
 
 
@@ -15,17 +20,39 @@ def test_one_study_of_an_extract_goes_straight_into_the_study_job(spark, output)
     runs = [{"test_id": 9 - number, "test_start_time": start} for number, start in enumerate(starts)]
     values = [100, 1e-7, 1, 1.7140001, 3]
     outcomes = [{"test_id": 9 - number, "param_value_float": value} for number, value in enumerate(values)]
-    neighbour = 7 + database.EXTRACT_BUCKETS
     database.write_extract(
         table(spark, "test_runs", [*runs, {"test_id": 5, "serial_num": "B"}]),
         table(spark, "test_outcomes", outcomes),
-        table(spark, "study_units", [{"study_id": 7, "serial_num": "A"}, {"study_id": neighbour, "serial_num": "B"}]),
+        table(spark, "study_units", [{"study_id": 7, "serial_num": "A"}, {"study_id": 8, "serial_num": "B"}]),
         output,
     )
     summary = Study(database.read_extract(spark, output, 7)).summary
     assert_same_rows(summary, [("volt", 3, 0.0, 10.0, 1.0, 0.0, 1.0, 10.0, 1)])
 
 
+def test_a_larger_extract_has_more_buckets_and_not_larger_ones(spark, output):
+    units = table(spark, "study_units", [{"study_id": 32 * number, "serial_num": "A"} for number in range(300)])
+    database.write_extract(table(spark, "test_runs", [{}]), table(spark, "test_outcomes", [{"test_id": 0}]), units, output, 20)
+    assert max(len(file.read_text().splitlines()) for file in Path(output).glob("extract/*/*.csv")) < 2 * 20
+    assert database.read_extract(spark, output, 64).count() == 1
+
+
+def test_a_hot_unit_spans_several_tasks_when_its_list_is_not_broadcast(spark, like_a_cluster, monkeypatch):
+    runs = table(spark, "test_runs", [{"serial_num": "CHECK-UNIT"}] * 700).coalesce(1)
+    tables, measure = [], joins.Lookup.__init__
+    monkeypatch.setattr(joins.Lookup, "__init__", lambda self, *args: measure(self, *args) or tables.append(self.table))
+    units = spark.createDataFrame([("CHECK-UNIT",)], "serial_num string")
+    assert extract_rows(runs, table(spark, "test_outcomes", [{"test_id": 3}]), units).count() == 1
+    sizes = [row["count"] for row in tables[-1].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 700 and max(sizes) < 400
+
+
+def test_the_audit_reads_the_outcomes_three_times(spark, like_a_cluster, output):
+    outcomes, rows_read = counting_reads(table(spark, "test_outcomes", [{"test_id": 0}, {"test_id": 1}] * 5))
+    database.audit_sources(table(spark, "test_runs", [{}]), outcomes, output)
+    assert rows_read.value == 3 * 10
+
+
 def test_every_study_without_a_summary_has_its_reason(spark, output):
     serials = ["sound", "mixed", "mixed", "blank", "nameless", "unknown"]
     runs = [{"serial_num": "sound"}, {"serial_num": "mixed"}, {"serial_num": "blank"}]
