@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, *, anchor_byte
     )
     anchor_lengths = sorted({max(1, min_length // 4), min_length - min_length // 16, min_length})
     matches = _long_matches(texts.withColumn("copies", F.lit(1)), min_length, anchor_lengths, anchor_bytes)
-    marked = join_lookup(texts, _maximal_spans(matches), ["key"], "left")
+    # This join and the one that fetches the passages are in one plan, and so share one shuffle of the texts.
+    marked = texts.join(_maximal_spans(matches), "key", "left")
     return marked.withColumn("removed", F.coalesce("removed", F.array())).select(
         F.col("key").alias("doc_id"),
         F.length("text").cast("long").alias("n_bytes"),
@@ -72,20 +73,16 @@ def _long_matches(texts: DataFrame, min_length: int, anchor_lengths: Sequence[in
     distinct = shared.groupBy("anchor", "digest", "length").agg(
         F.min(F.struct("key", "start")).alias("first"), F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
     )
-    distinct = Lookup(distinct.select("first.*", "length", "anchor", "digest", "copies"), ["key"])
-    passages = distinct.join(texts.select("key", "text")).select(
-        "anchor", F.col("digest").alias("key"), "copies", F.substr("text", F.col("start") + 1, "length").alias("text")
-    )
-
-    loads = distinct.table.groupBy("anchor").agg(F.sum(F.col("copies") * (F.col("length") + 1)).alias("bytes"))
-    crowded = Lookup(loads.where(F.col("bytes") > min(anchor_bytes, ANCHOR_BYTES)).select("anchor"), ["anchor"])
-    if crowded.is_empty or not longer_anchors:
-        found = _search_shards(passages, min_length)
-    else:
-        passages = staged(passages)
-        found = _search_shards(crowded.join(passages, "left_anti"), min_length).union(
-            _long_matches(crowded.join(passages, "left_semi").drop("anchor"), min_length, longer_anchors, anchor_bytes)
-        )
+    distinct = staged(distinct.select("first.*", "length", "anchor", "digest", "copies"))
+    loads = distinct.groupBy("anchor").agg(F.sum(F.col("copies") * (F.col("length") + 1)).alias("bytes"))
+    is_crowded = (F.col("bytes") > min(anchor_bytes, ANCHOR_BYTES)) & F.lit(bool(longer_anchors))
+    crowded = Lookup(loads.where(is_crowded).select("anchor"), ["anchor"])
+
+    texts = texts.select("key", "text")
+    found = _search_shards(_passages(texts.join(crowded.join(distinct, "left_anti"), "key")), min_length)
+    if not crowded.is_empty:
+        again = staged(_passages(join_lookup(texts, crowded.join(distinct, "left_semi"), ["key"])))
+        found = found.union(_long_matches(again, min_length, longer_anchors, anchor_bytes))
     return shared.join(found.toDF("digest", "from", "to"), "digest").select(
         "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
     )
@@ -119,6 +116,12 @@ def _cut(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
     return texts.mapInArrow(cut_segments, schema)
 
 
+def _passages(located: DataFrame) -> DataFrame:
+    """The bytes of each segment, cut from its text, as a text of its own that is named by its digest."""
+    passage = F.substr("text", F.col("start") + 1, "length")
+    return located.select("anchor", F.col("digest").alias("key"), "copies", passage.alias("text"))
+
+
 def _search_shards(passages: DataFrame, min_length: int) -> DataFrame:
     """Fill shards with whole anchors and mark the long matches of each."""
 
