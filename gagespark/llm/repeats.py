@@ -4,7 +4,7 @@ One index of the whole corpus would not fit a task, so the corpus is sharded wit
 
 1. Texts are cut into segments such that equal windows have equal anchors. A segment whose anchor occurs
    nowhere else cannot hold a repeat.
-2. Identical segments collapse, so that a passage is indexed at most twice however often it occurs.
+2. Identical segments collapse, so that a passage is fetched once, with its count, however often it occurs.
 3. The rest are sharded by anchor. Each shard is indexed and streamed through its own index, and the
    matches that are long enough are marked in every occurrence of the segment.
 4. The segments of an anchor too crowded for one shard are cut again, by longer anchors.
@@ -24,14 +24,14 @@ from gagespark.distributed.staging import over_all_cores, staged
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.identity import one_row_per_id
-from gagespark.llm.run_length_index import CAPACITY, RunLengthIndex
+from gagespark.llm.run_length_index import RunLengthIndex
 from gagespark.llm.segments import Segmenter, Segments
 
 MIN_LENGTH = 400
 # Shards are filled to about this size, at which sorting their suffixes stays in the processor's cache.
 SHARD_BYTES = 2**18
-# The most that the last anchor of a shard may add to it.
-ANCHOR_BYTES = CAPACITY - SHARD_BYTES
+# An anchor whose distinct segments are larger than this is crowded.
+ANCHOR_BYTES = 2**21 - SHARD_BYTES
 
 _SLICE_BYTES = 2**23
 
@@ -64,17 +64,17 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, *, anchor_byte
 
 
 def _long_matches(texts: DataFrame, min_length: int, anchor_lengths: Sequence[int], anchor_bytes: int) -> DataFrame:
-    """Spans (`key`, `start`, `end`) that together cover the repeats of `texts`, each of which has 1 or 2 `copies`."""
+    """Spans (`key`, `start`, `end`) that together cover the repeats of `texts`, each of which occurs `copies` times."""
     anchor_length, *longer_anchors = anchor_lengths
     segments = staged(_cut(texts, min_length, anchor_length))
     recurring = segments.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("n_anchors")).alias("n"))
     shared = staged(segments.join(staged(recurring.where(F.col("n") > 1).select("anchor")), "anchor", "left_semi"))
 
     distinct = shared.groupBy("anchor", "digest", "length").agg(
-        F.min(F.struct("key", "start")).alias("first"), F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+        F.min(F.struct("key", "start")).alias("first"), F.sum("copies").alias("copies")
     )
     distinct = staged(distinct.select("first.*", "length", "anchor", "digest", "copies"))
-    loads = distinct.groupBy("anchor").agg(F.sum(F.col("copies") * (F.col("length") + 1)).alias("bytes"))
+    loads = distinct.groupBy("anchor").agg(F.sum(F.col("length") + 1).alias("bytes"))
     is_crowded = (F.col("bytes") > min(anchor_bytes, ANCHOR_BYTES)) & F.lit(bool(longer_anchors))
     crowded = Lookup(loads.where(is_crowded).select("anchor"), ["anchor"])
 
@@ -102,7 +102,7 @@ def _cut(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "key": batch["key"].take(found.text),
-                        "copies": batch["copies"].take(found.text),
+                        "copies": batch["copies"].take(found.text).cast(pa.int64()),
                         "start": found.start.astype(np.int32),
                         "length": found.length.astype(np.int32),
                         "anchor": found.anchor,
@@ -112,7 +112,7 @@ def _cut(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
                 )
 
     key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, copies int, start int, length int, anchor long, n_anchors long, digest binary"
+    schema = f"key {key_type}, copies long, start int, length int, anchor long, n_anchors long, digest binary"
     return texts.mapInArrow(cut_segments, schema)
 
 
@@ -128,7 +128,7 @@ def _search_shards(passages: DataFrame, min_length: int) -> DataFrame:
     def search_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, ["anchor"]):
             bounds = arrays.group_bounds(batch, ["anchor"])
-            loads = (pc.binary_length(batch["text"]).to_numpy() + 1) * batch["copies"].to_numpy()
+            loads = pc.binary_length(batch["text"]).to_numpy() + 1
             for first, end in arrays.portions(np.add.reduceat(loads, bounds[:-1]), SHARD_BYTES):
                 yield _mark_shard(batch.slice(bounds[first], bounds[end] - bounds[first]), min_length)
 
@@ -138,10 +138,9 @@ def _search_shards(passages: DataFrame, min_length: int) -> DataFrame:
 
 def _mark_shard(shard: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     """One span for each unbroken stretch of positions at which a long match starts."""
-    second_copies = shard["text"].filter(pc.greater(shard["copies"], 1))
-    data, offsets = arrays.flat_bytes(pa.concat_arrays([shard["text"], second_copies]))
-    is_long = RunLengthIndex(data, offsets).matching_statistics(len(shard)) >= min_length
-    passage = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(offsets)[: len(shard)])
+    data, offsets = arrays.flat_bytes(shard["text"])
+    is_long = RunLengthIndex(data, offsets, shard["copies"].to_numpy()).matching_statistics() >= min_length
+    passage = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(offsets))
     bounds = arrays.run_bounds(is_long, passage)
     marked = is_long[bounds[:-1]]
     starts, ends = bounds[:-1][marked], bounds[1:][marked] + min_length - 1

@@ -22,47 +22,49 @@ _COMPARED_AT_ONCE = 8
 class RunLengthIndex:
     """An index of byte strings that keeps a few numbers per run of their transform, and nothing per byte.
 
-    The more the strings repeat, the fewer runs there are.
+    The more the strings repeat, the fewer runs there are. Further `copies` of a string only lengthen runs,
+    because their suffixes lie next to its own, so they are never sorted.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, copies: np.ndarray):
         symbols = np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR)
         if len(symbols) >= CAPACITY:
             raise ValueError(f"a shard holds fewer than {CAPACITY} bytes")
         separators = offsets[1:] + np.arange(len(offsets) - 1)
-        row_of_suffix = _suffix_ranks(symbols)
-        suffix_of_row = np.empty_like(row_of_suffix)
-        suffix_of_row[row_of_suffix] = np.arange(len(symbols))
-        transform = symbols[suffix_of_row - 1]
+        ranks = _suffix_ranks(symbols)
+        suffixes = np.empty_like(ranks)
+        suffixes[ranks] = np.arange(len(symbols))
+        transform = symbols[suffixes - 1]
 
         self.lengths = np.diff(offsets)
-        self.end_rows = row_of_suffix[separators].astype(np.int64)
-        self.bounds = run_bounds(transform)
+        first_row = offsets_of(np.repeat(copies, self.lengths + 1)[suffixes])
+        runs = run_bounds(transform)
+        self.bounds, self.end_rows = first_row[runs], first_row[ranks[separators]]
         starts, sizes = self.bounds[:-1], np.diff(self.bounds)
 
         # One byte back, the rows of a run stay together, and the runs come to lie in the order of their symbols.
-        by_symbol = np.argsort(transform[starts], kind="stable")
+        by_symbol = np.argsort(transform[runs[:-1]], kind="stable")
         self.shift = np.empty_like(starts)
         self.shift[by_symbol] = offsets_of(sizes[by_symbol])[:-1] - starts[by_symbol]
 
         # There, the sample at the start of each run meets the sample at the end of the run before it.
-        first_sample = (suffix_of_row[starts[by_symbol]] - 1) % len(symbols)
-        last_sample = (suffix_of_row[(starts + sizes - 1)[by_symbol]] - 1) % len(symbols)
+        first_sample = (suffixes[runs[by_symbol]] - 1) % len(symbols)
+        last_sample = (suffixes[runs[by_symbol + 1] - 1] - 1) % len(symbols)
         shared = _common_lengths(symbols, first_sample[1:], last_sample[:-1])
         self.first_match, self.last_match = np.zeros_like(starts), np.zeros_like(starts)
         self.first_match[by_symbol[1:]] = self.last_match[by_symbol[:-1]] = shared
 
-    def matching_statistics(self, count: int) -> np.ndarray:
-        """For each byte of the first `count` strings, the longest match that starts there and elsewhere too.
+    def matching_statistics(self) -> np.ndarray:
+        """For each byte of the strings, the longest match that starts there and elsewhere too.
 
         The strings are streamed backwards through the index, side by side. A suffix's best match is in
         the row above or below its own. Inside a run that neighbour has the same byte before it, so the
         match grows by one. At the end of a run the match restarts from the sampled suffixes.
         """
-        offsets = offsets_of(self.lengths[:count])
+        offsets = offsets_of(self.lengths)
         statistics = np.zeros(offsets[-1], np.int32)
-        start, position, row = offsets[:-1], offsets[1:], self.end_rows[:count]
-        above = below = np.zeros(count, np.int64)
+        start, position, row = offsets[:-1], offsets[1:], self.end_rows
+        above = below = np.zeros_like(row)
         while (unfinished := position > start).any():
             start, position, row = start[unfinished], position[unfinished] - 1, row[unfinished]
             run = np.searchsorted(self.bounds, row, "right") - 1
