@@ -31,7 +31,7 @@ MIN_LENGTH = 400
 # Shards are filled to about this size, at which sorting their suffixes stays in the processor's cache.
 SHARD_BYTES = 2**18
 # An anchor whose distinct segments are larger than this is crowded.
-ANCHOR_BYTES = 2**21 - SHARD_BYTES
+ANCHOR_BYTES = 2**18
 
 _SLICE_BYTES = 2**23
 
