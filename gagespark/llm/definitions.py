@@ -36,7 +36,8 @@ WITH rules(verdict, host, path) AS (
         ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
 ), urls AS (
     SELECT page_id,
-        translate(regexp_extract(url, '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        translate(regexp_extract(url, '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )

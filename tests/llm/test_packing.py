@@ -16,6 +16,8 @@ from gagespark.llm.recipe import TOKENIZER_NAME
 from gagespark.llm.tokens import ID_TYPE, Encoder, token_pieces, tokenizer_file
 from tests.llm.corpus import documents, prose, rows_of
 
+PIECES = "doc_id long, piece int, length long"
+# Made-up fragments that normalisers and word splitters treat specially.
 AWKWARD = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2028\u0301\x00Σσİé4.'", "it", "'s", "ΟΔΟΣ", "<|endoftext|>", "\U0001f600"]
 
 
@@ -58,13 +60,15 @@ def test_sequences_give_every_document_back(spark, name):
     tokenizer = Tokenizer.from_file(path)
     whole = [tokenizer.encode(text or "", add_special_tokens=False).ids + [7] for text in texts]
     assert restored == {
-        (number, start // 64): ids[start : start + 64] for number, ids in enumerate(whole) for start in range(0, len(ids), 64)
+        (number, start // 64): ids[start : start + 64]
+        for number, ids in enumerate(whole)
+        for start in range(0, len(ids), 64)
     }
 
 
 def test_shards_waste_little_and_ignore_the_partitioning(spark):
     lengths = np.random.default_rng(0).lognormal(6, 1, 20_000).astype(int) % 2048 + 1
-    pieces = rows_of(spark, [(n, 0, size) for n, size in enumerate(lengths.tolist())], "doc_id long, piece int, length long")
+    pieces = rows_of(spark, [(number, 0, size) for number, size in enumerate(lengths.tolist())], PIECES)
     first, second = (
         sorted(pack_pieces(rows, shard_pieces=5000).select("doc_id", "sequence_id", "offset").collect())
         for rows in (pieces, pieces.repartition(7))
@@ -75,7 +79,7 @@ def test_shards_waste_little_and_ignore_the_partitioning(spark):
 
 def test_unusable_pieces_get_no_place_and_repeated_ones_share_theirs(spark):
     rows = [(1, 0, 6), (1, 0, 6), (2, 0, 4), (3, 0, 11), (4, 0, 0), (5, 0, None), (6, None, 1)]
-    packed = pack_pieces(rows_of(spark, rows, "doc_id long, piece int, length long"), 10)
+    packed = pack_pieces(rows_of(spark, rows, PIECES), 10)
     assert sorted((row.doc_id, row.sequence_id, row.offset) for row in packed.collect()) == [
         *[(1, 0, 0), (1, 0, 0), (2, 0, 6)],
         *[(number, None, None) for number in (3, 4, 5, 6)],

@@ -47,7 +47,10 @@ def test_the_payload_comes_back_whole_under_merged_headers(spark):
     payload = b"\r\n\r\n" + random.Random(0).randbytes(2_000_000)
     stored = 'ETag: "a"\r\nContent-Length: 9\r\nSet-Cookie: x\r\nSet-Cookie: y\r\nX-Note: é\r\n\tfolded\r\nX-Hop: old'
     fresh = 'etag:"a"\r\nContent-Length: 0\r\nSet-Cookie: z\r\nConnection: close, X-Hop\r\nX-Hop: new\r\nAge: 1:2'
-    records = [response("full", "http://a.org/é?x=1", 1, stored, payload), revisit("again", "HTTP://A.org:80/é?x=1#f", 2, fresh)]
+    records = [
+        response("full", "http://a.org/é?x=1", 1, stored, payload),
+        revisit("again", "HTTP://A.org:80/é?x=1#f", 2, fresh),
+    ]
     (row,) = resolve(spark, [*records, *records, None, b"", b"\xff\xfe not a record"]).collect()
     assert (row.outcome, row.response_id, row.payload) == ("resolved", "full", payload)
     assert [f"{name}={value}" for name, value in row.headers] == [
@@ -106,7 +109,8 @@ def test_only_the_latest_strictly_earlier_full_response_counts(spark):
 def test_a_url_that_spans_many_tasks_equals_brute_force(spark, like_a_cluster, configure):
     configure("spark.sql.shuffle.partitions", "20")
     draw = random.Random(1)
-    fetches = [(f"id{n}", f"http://a.org/{draw.choice([5] * 12 + [*range(12)])}", draw.randrange(90)) for n in range(600)]
+    urls = [f"http://a.org/{page}" for page in [*range(12), *[5] * 12]]
+    fetches = [(f"id{number}", draw.choice(urls), draw.randrange(90)) for number in range(600)]
     full, again = fetches[:30], fetches[30:]
     expected = {
         name: max(((at, other) for other, same, at in full if same == url and at < second), default=(0, None))[1]
