@@ -77,7 +77,7 @@ class Study:
         rows = validation.classify_rows(retained).select(*validation.MEASUREMENT_COLUMNS, "status", "source")
         # A log may repeat a header, which Parquet does not allow.
         cells = rows.schema["source"].dataType.toNullable()
-        storable = StructType([StructField(name, cell.dataType) for name, cell in zip(distinct_names(cells.names), cells)])
+        storable = StructType(list(map(StructField, distinct_names(cells.names), [cell.dataType for cell in cells])))
         kept = stored(rows.withColumn("source", F.col("source").cast(storable)), "retained")
         return kept.withColumn("source", F.col("source").cast(cells))
 

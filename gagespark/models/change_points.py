@@ -246,6 +246,5 @@ def _noise_steps(squares: np.ndarray, freedom: np.ndarray, needed: float) -> dic
     bounds = [len(squares)]
     while bounds[0] > 0:
         bounds.insert(0, int(last_step[bounds[0]]))
-    return {
-        at: cost(start, stop) - cost(start, at) - cost(at, stop) for start, at, stop in zip(bounds, bounds[1:], bounds[2:])
-    }
+    between_neighbours = zip(bounds, bounds[1:], bounds[2:])
+    return {at: cost(start, stop) - cost(start, at) - cost(at, stop) for start, at, stop in between_neighbours}

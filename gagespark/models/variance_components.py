@@ -101,7 +101,8 @@ class _Likelihood:
     def identifiable(self) -> np.ndarray:
         """Which of `EFFECTS` the design can tell apart."""
         shared, tester_repeats = not self.own.all(), self.own @ self.units > self.n_testers
-        return np.array([self.n_units > 1, self.n_testers > 1 and (shared or tester_repeats), shared and tester_repeats])
+        has_testers = self.n_testers > 1 and (shared or tester_repeats)
+        return np.array([self.n_units > 1, has_testers, shared and tester_repeats])
 
     def evaluate(self, ratios: np.ndarray) -> tuple[float, float]:
         """Minus twice the log-likelihood, and the repeat variance, at these variance ratios."""

@@ -116,7 +116,7 @@ def readings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
 
 
 def readings_with_temperature(test_runs: DataFrame, test_outcomes: DataFrame, where: Column | None = None) -> DataFrame:
-    """`readings` of the runs that meet `where`, with the greatest finite air `temperature` that each logged, or null."""
+    """`readings` of the runs that meet `where`, with the greatest finite air `temperature` of each, or null."""
     is_temperature = (F.col("parameter_name") == TEMPERATURE_PARAMETER) & is_finite("value")
     logged = clean_outcomes(test_outcomes).where(is_temperature)
     temperatures = logged.groupBy("test_id").agg(F.max("value").alias("temperature"))

@@ -88,11 +88,15 @@ def faulty_cells(classified: DataFrame) -> DataFrame:
     """
     header = classified.schema["source"].dataType.names
     positions = header_positions(header)
-    described = ["row_ord", "serial", "test_id", "parameter_name", "status"]
-    rows = classified.where(F.col("status").isin(*_OFFENDING_FIELD, "missing_field")).select(*described, "source.*")
-    cells = [F.when(F.col("status") == status, F.col(f"_{positions[name]}")) for status, name in _OFFENDING_FIELD.items()]
-    numbered = rows.toDF(*described, *[f"_{position}" for position in range(len(header))])
-    return numbered.select(*described, F.coalesce(*cells).cast("string").alias("cell")).withColumnRenamed("row_ord", "row_no")
+    described = ["serial", "test_id", "parameter_name", "status"]
+    status = F.col("status")
+    cells = [F.when(status == fault, F.col(f"_{positions[name]}")) for fault, name in _OFFENDING_FIELD.items()]
+    return (
+        classified.where(status.isin(*_OFFENDING_FIELD, "missing_field"))
+        .select("row_ord", *described, "source.*")
+        .toDF("row_no", *described, *[f"_{position}" for position in range(len(header))])
+        .select("row_no", *described, F.coalesce(*[cell.cast("string") for cell in cells]).alias("cell"))
+    )
 
 
 def processing_totals(classified: DataFrame) -> DataFrame:

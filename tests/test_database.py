@@ -32,7 +32,8 @@ def test_one_study_of_an_extract_goes_straight_into_the_study_job(spark, output)
 
 def test_a_larger_extract_has_more_buckets_and_not_larger_ones(spark, output):
     units = table(spark, "study_units", [{"study_id": 32 * number, "serial_num": "A"} for number in range(300)])
-    database.write_extract(table(spark, "test_runs", [{}]), table(spark, "test_outcomes", [{"test_id": 0}]), units, output, 20)
+    runs, outcomes = table(spark, "test_runs", [{}]), table(spark, "test_outcomes", [{"test_id": 0}])
+    database.write_extract(runs, outcomes, units, output, bucket_rows=20)
     assert max(len(file.read_text().splitlines()) for file in Path(output).glob("extract/*/*.csv")) < 2 * 20
     assert database.read_extract(spark, output, 64).count() == 1
 

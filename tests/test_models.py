@@ -285,9 +285,8 @@ def self_check_changes(spark):
         add(f"noisier at {density}", density, density, noise=3)
         add(f"small step at {density}", density, density, step=2, wild=[80, -9.9e37, np.inf])
         add(f"huge step at {density}", density, density, step=40)
-    readings = spark.createDataFrame(pd.concat(series)).selectExpr(
-        "*", "'volt' AS parameter_name", f"TIMESTAMP_NTZ '{NEW_YEAR}' + make_dt_interval(0, 0, int(minute)) AS measured_at"
-    )
+    measured_at = f"TIMESTAMP_NTZ '{NEW_YEAR}' + make_dt_interval(0, 0, int(minute)) AS measured_at"
+    readings = spark.createDataFrame(pd.concat(series)).selectExpr("*", "'volt' AS parameter_name", measured_at)
     return change_points.self_check_changes(readings).collect()
 
 
@@ -297,7 +296,8 @@ def test_neither_more_frequent_checks_nor_a_curved_drift_is_a_change(self_check_
 
 @pytest.mark.parametrize("density", [1, 12])
 @pytest.mark.parametrize(
-    "name, kind, levels", [("noisier", "noise", (1, 3)), ("small step", "offset", (0, 2)), ("huge step", "offset", (0, 40))]
+    "name, kind, levels",
+    [("noisier", "noise", (1, 3)), ("small step", "offset", (0, 2)), ("huge step", "offset", (0, 40))],
 )
 def test_a_change_has_its_true_size_at_any_density(self_check_changes, density, name, kind, levels):
     (row,) = [row for row in self_check_changes if row.tester_name == f"{name} at {density}"]

@@ -198,7 +198,8 @@ def test_a_study_reads_its_log_three_times(spark, output):
 @pytest.mark.parametrize("entry_point", ["run", "publish", "charts"])
 def test_every_inverted_parameter_and_every_finding_is_reported(spark, tmp_path, output, caplog, entry_point):
     rows = [{"parameter_name": f"p{number}", "lower_limit": lower} for number in range(1200) for lower in ("11", "12")]
-    log, forced, charts = table(spark, "raw_measurements", rows), StudySettings(force=True), f"{output}/grr_summary_BENCH"
+    log, forced = table(spark, "raw_measurements", rows), StudySettings(force=True)
+    charts = f"{output}/grr_summary_BENCH"
     if entry_point == "charts":
         (tmp_path / "log.csv").write_text(csv_text(rows))
         job.distribution.analyse_distributions(spark, str(tmp_path / "log.csv"), charts)
@@ -206,7 +207,8 @@ def test_every_inverted_parameter_and_every_finding_is_reported(spark, tmp_path,
         job.run_study(spark, log, output, forced)
     else:
         job.publish_study(job.Study(log, forced), output)
-    assert caplog.text.count("are inverted: 12.0 > 10.0") == spark.read.parquet(f"{charts}/inverted_limits").count() == 1200
+    assert caplog.text.count("are inverted: 12.0 > 10.0") == 1200
+    assert spark.read.parquet(f"{charts}/inverted_limits").count() == 1200
     assert entry_point == "charts" or spark.read.parquet(f"{output}/reports/failed_checks").count() == 1200
 
 
@@ -215,7 +217,8 @@ def test_a_log_with_a_repeated_header_keeps_it(spark, tmp_path, output):
     with pytest.raises(StudyError, match="no_valid_measurement"):
         job.run_study(spark, str(tmp_path / "log.csv"), output)
     assert text in [file.read_text() for file in Path(output).glob("filtered/*.csv")]
-    assert_same_rows(spark.read.parquet(f"{output}/reports/faulty_cells"), [(2, "A", "1", "volt", "invalid_upper", " x ")])
+    faulty = spark.read.parquet(f"{output}/reports/faulty_cells")
+    assert_same_rows(faulty, [(2, "A", "1", "volt", "invalid_upper", " x ")])
 
 
 def test_headers_bind_by_priority_and_then_from_the_left(spark):

@@ -24,8 +24,8 @@ def day(number):
 
 def logged(serial, values, **cells):
     """Log rows of one unit: a run for each value, the oldest first."""
-    run_cells = [{"test_id": str(n), "test_start_time": f"2025-0{n}"} for n in range(1, len(values) + 1)]
-    return [{"serial_num": serial, "param_value_float": str(value), **own, **cells} for own, value in zip(run_cells, values)]
+    runs = [{"test_id": str(n), "test_start_time": f"2025-0{n}"} for n in range(1, len(values) + 1)]
+    return [{"serial_num": serial, "param_value_float": str(value), **run, **cells} for run, value in zip(runs, values)]
 
 
 def read(serial, values, tester="BENCH", **cells):
@@ -101,7 +101,8 @@ def test_the_commonest_number_of_trials_is_the_greater_on_a_tie(run):
 
 
 def test_reproducibility_comes_from_the_newest_readings_of_units_on_every_tester(run):
-    tables = plant(read("A", [100, 1, 2, 3], "T1"), read("A", [7, 9], "T2"), read("B", [0, 9], "T1"), read("A", [5], "T3"))
+    on_first = read("A", [100, 1, 2, 3], "T1") + read("B", [0, 9], "T1")
+    tables = plant(on_first, read("A", [7, 9], "T2"), read("A", [5], "T3"))
     found = run(database.grr_with_reproducibility, study_units=listing("AB"), d2_lookup=divisors((1, 2, 1.5)), **tables)
     between = math.sqrt((6 / 1.5) ** 2 - (2 / D2) ** 2 / 2.5)
     assert_same_rows(found, [(0, "volt", 2, 1, 2 / D2, between, math.hypot(2 / D2, between))])
@@ -110,7 +111,8 @@ def test_reproducibility_comes_from_the_newest_readings_of_units_on_every_tester
 @pytest.mark.parametrize("unit", [1.0, 1e-7])
 def test_the_components_of_a_crossed_study_at_any_scale(run, unit):
     cells = {("A", "T1"): 1, ("A", "T2"): 5, ("B", "T1"): 11, ("B", "T2"): 19, ("C", "T1"): 70}
-    tables = plant(*[read(serial, [(mean - 1) * unit, (mean + 1) * unit], tester) for (serial, tester), mean in cells.items()])
+    values = {cell: [(mean - 1) * unit, (mean + 1) * unit] for cell, mean in cells.items()}
+    tables = plant(*[read(serial, own, tester) for (serial, tester), own in values.items()])
     found = run(database.grr_anova_components, study_units=listing("ABC", "A"), **tables)
     assert_same_rows(found, [(0, "volt", 2, 2, *[variance * unit**2 for variance in (2, 3, 16, 70)])])
 
@@ -118,7 +120,8 @@ def test_the_components_of_a_crossed_study_at_any_scale(run, unit):
 def test_a_study_is_ready_with_enough_passes_of_every_unit_on_one_tester(run):
     tables = plant(read("A", [0, 0]), read("B", [0]), read("B", [0], "T2", result="fail"), read("C", [0], "T2"))
     studies = [{"max_runs": runs} for runs in (2, 2, 0, 1, None)]
-    found = run(database.study_readiness, studies=studies, study_units=listing(["A", " A", "B", "X"], "A", "A", "AC"), **tables)
+    units = listing(["A", " A", "B", "X"], "A", "A", "AC")
+    found = run(database.study_readiness, studies=studies, study_units=units, **tables)
     assert_same_rows(
         found,
         [(0, 2, 3, 1, 1, 1, 1, False), (1, 2, 1, 0, 0, 1, 1, True), (2, 3, 1, 0, 1, 0, 1, False)]
@@ -127,7 +130,8 @@ def test_a_study_is_ready_with_enough_passes_of_every_unit_on_one_tester(run):
 
 
 def test_ignored_comparators_tie_to_the_smallest_text(run):
-    log = [{"comparator": "LE", "lower_limit": "10"}, {"comparator": "EQ"}, {}, {"comparator": "gele", "tester_name": ""}]
+    log = [{"comparator": "LE", "lower_limit": "10"}, {"comparator": "EQ"}, {}]
+    log += [{"comparator": "gele", "tester_name": ""}]
     assert_same_rows(
         run(audits.ignored_parameter_audit, raw_measurements=[*log, {"comparator": "LE", "result": "fail"}]),
         [("volt", "BENCH", 3, 2, 1, "EQ", False, False), ("volt", "", 1, 1, 1, "gele", True, True)],
@@ -182,7 +186,8 @@ def test_the_trend_compares_only_with_the_month_just_before(run):
 
 def test_an_alarm_needs_more_than_three_deviations_from_five_to_twenty_readings(run):
     calm = [-1, -1, 0, 1, 1]
-    tables = plant(read(CHECK, [*calm, 3], "T1"), read(CHECK, [*calm, 3.01], "T2"), read(CHECK, [20, *[0] * 20, 9], "T3"))
+    forgotten_jump = read(CHECK, [20, *[0] * 20, 9], "T3")
+    tables = plant(read(CHECK, [*calm, 3], "T1"), read(CHECK, [*calm, 3.01], "T2"), forgotten_jump)
     chart = run(monitoring.check_unit_control_chart, **tables).where("outcome_id IN (0, 4, 5, 11, 32, 33)")
     assert_same_rows(
         chart.select("outcome_id", "moving_range", "baseline_mean", "baseline_sd", "alarm"),
@@ -197,13 +202,15 @@ def test_a_unit_counts_for_the_tester_of_its_first_run(run):
     found = run(monitoring.first_pass_yield, **plant(read("A", [0], "T2"), undated_failure, tied, read(CHECK, [0])))
     assert_same_rows(
         found,
-        [("P", "T1", 1, 2, 0.0, 1.0), ("P", "T2", 1, 2, 1.0, 0.0), ("P", None, 2, 4, 0.5, 0.5), (None, None, 2, 4, 0.5, 0.5)],
+        [("P", "T1", 1, 2, 0.0, 1.0), ("P", "T2", 1, 2, 1.0, 0.0)]
+        + [("P", None, 2, 4, 0.5, 0.5), (None, None, 2, 4, 0.5, 0.5)],
     )
 
 
 def test_only_the_very_next_run_recovers_a_failure(run):
     aborted_between = read("B", [-1], result="FALSE") + read("B", [11], result="aborted") + read("B", [5])
-    tables = plant(read("A", [11, 12], result="fail"), read("A", [5]), aborted_between, read("C", [10, 11], result="fail"))
+    on_the_limit_first = read("C", [10, 11], result="fail")
+    tables = plant(read("A", [11, 12], result="fail"), read("A", [5]), aborted_between, on_the_limit_first)
     assert_same_rows(run(monitoring.retest_recovery, **tables), [("volt", 4, 3, 1, 1 / 3)])
 
 
