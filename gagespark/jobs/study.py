@@ -55,7 +55,6 @@ SUMMARY_SCHEMA = (
 
 MANIFEST_SCHEMA = "folder string, table_name string, n_rows bigint"
 
-
 REPORTS = ("totals", "run_retention", "serial_summary", "rejected_rows", "faulty_cells", "failed_checks", "tester")
 
 
@@ -126,15 +125,18 @@ def run_study(
     _clear_last_run(spark, output, [source] if isinstance(source, str) else source.inputFiles()[:1])
     study = Study(read_log(spark, source, file_format) if isinstance(source, str) else source, settings)
     run_together(spark, lambda: study.classified, lambda: study.tester)
-    run_together(
+    findings, *_ = run_together(
         spark,
+        lambda: _write_findings(study, output),
+        lambda: study.summary,
         lambda: write_filtered(study.classified, output),
         lambda: write_reports(study, output),
-        lambda: _pass_gate(study, output),
-        lambda: study.summary,
     )
-    write_summary(study.summary, output)
-    return StudyResult(study.summary, _write_bundle(study, output, needs_charts=False))
+    checks.enforce(findings)
+    manifest, _ = run_together(
+        spark, lambda: _write_bundle(study, output, needs_charts=False), lambda: write_summary(study.summary, output)
+    )
+    return StudyResult(study.summary, manifest)
 
 
 def publish_study(study: Study, output: str) -> DataFrame:
@@ -143,7 +145,7 @@ def publish_study(study: Study, output: str) -> DataFrame:
     Other testers' bundles in `output` stay as they are. Any failure raises, and leaves the manifest empty.
     """
     run_together(study.spark, lambda: study.classified, lambda: study.tester)
-    _pass_gate(study, output)
+    checks.enforce(_write_findings(study, output))
     return _write_bundle(study, output, needs_charts=True)
 
 
@@ -206,8 +208,8 @@ def _clear_last_run(spark: SparkSession, output: str, inputs: list[str]) -> None
         clear_table(spark, folder)
 
 
-def _pass_gate(study: Study, output: str) -> None:
-    checks.enforce(write_table(study.findings, f"{output}/reports/failed_checks"))
+def _write_findings(study: Study, output: str) -> DataFrame:
+    return write_table(study.findings, f"{output}/reports/failed_checks")
 
 
 def _write_bundle(study: Study, output: str, needs_charts: bool) -> DataFrame:

@@ -1,6 +1,8 @@
 """Folders on the cluster's file system."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -15,14 +17,15 @@ _TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="gagespark-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -51,7 +54,8 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
 
 def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether `location` is `folder` or something below it, however each is spelt."""
-    inner, outer = (f"{system.makeQualified(path)}/" for system, path in (_locate(spark, location), _locate(spark, folder)))
+    located = _locate(spark, location), _locate(spark, folder)
+    inner, outer = (f"{file_system.makeQualified(path)}/" for file_system, path in located)
     return inner.startswith(outer)
 
 

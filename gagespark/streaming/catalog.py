@@ -33,16 +33,22 @@ class StreamingJob:
         return self.read(Store(spark, output))
 
     def backfill(self, spark: SparkSession, data_dir: str, output: str, n_loads: int = 3) -> DataFrame:
-        """Stream the stored tables through the job in order of arrival, and return its result.
+        """Stream the stored tables through the job in `n_loads` batches or more, and return its result.
 
-        The job is restarted from its checkpoint for every load. The loads are kept in `replay` below
-        `output`, so a backfill that was stopped resumes when it is called again.
+        Tables of enough files are read in place. Others are first cut into loads by arrival, which are kept
+        in `replay` below `output`. A backfill that was stopped resumes when it is called again.
         """
-        tables = {name: spread_over_cores(read_table(spark, data_dir, name)) for name in self.tables}
-        replay = Replay(tables, f"{output}/replay", self.arrival, n_loads)
-        writers = self.writers([read_inbox(spark, replay.inbox(name), name) for name in self.tables], output)
-        for _ in replay.deliveries():
-            run_available(writers)
+        tables = {name: read_table(spark, data_dir, name) for name in self.tables}
+        per_load = {name: len(table.inputFiles()) // n_loads for name, table in tables.items()}
+        if n_loads > 1 and all(per_load.values()):
+            streams = [read_inbox(spark, f"{data_dir}/{name}.parquet", name, per_load[name]) for name in tables]
+            run_available(self.writers(streams, output))
+        else:
+            spread = {name: spread_over_cores(table) for name, table in tables.items()}
+            replay = Replay(spread, f"{output}/replay", self.arrival, n_loads)
+            writers = self.writers([read_inbox(spark, replay.inbox(name), name) for name in tables], output)
+            for _ in replay.deliveries():
+                run_available(writers)
         return self.result(spark, output)
 
 

@@ -88,6 +88,13 @@ def test_a_stopped_backfill_resumes(spark, odd_dir, output):
     assert Store(spark, output).finished_batches() == 3
 
 
+def test_a_table_of_many_files_is_backfilled_in_place(spark, odd_dir, tmp_path, output):
+    read_table(spark, odd_dir, "test_runs").repartition(6).write.parquet(f"{tmp_path}/test_runs.parquet")
+    result = STREAMS["tester_yield"].backfill(spark, str(tmp_path), output)
+    assert_matches_definition(result, "stream_tester_yield", odd_dir)
+    assert Store(spark, output).finished_batches() == 3 and not Path(output, "replay").exists()
+
+
 def test_a_late_run_joins_two_sessions(spark, tmp_path):
     def runs(*minutes):
         return [{"test_id": minute, "test_start_time": NEW_YEAR + timedelta(minutes=minute)} for minute in minutes]
