@@ -16,8 +16,10 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
-# A document stays if its language is at least as likely as all others together.
+# A document stays if its language is at least as likely as all others together, and that language's model
+# codes it shorter than its own bytes do. A text in an unknown language fails the second test.
 MIN_LANGUAGE_SCORE = 0.5
+MAX_BITS_PER_BYTE = 8.0
 
 # Telltale strings of a few broad topics. Anything else is `general`.
 TOPIC_KEYWORDS = {
