@@ -27,8 +27,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
     identified = identify_language(docs, train_language_model(docs))
-    accepted = identified.where(F.col("score") >= recipe.MIN_LANGUAGE_SCORE)
-    return accepted.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
+    fits = (F.col("score") >= recipe.MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < recipe.MAX_BITS_PER_BYTE)
+    return identified.where(fits).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
