@@ -10,7 +10,7 @@ from gagespark.distributed.staging import stored
 from tests.llm.corpus import by_id, edited, prose, rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-NO_TEXT, BLANK, NO_LETTER, UNLABELLED, LONG, SPACED_COPY, NEAR_COPY = range(100, 107)
+NO_TEXT, BLANK, NO_LETTER, UNLABELLED, LONG, SPACED_COPY, NEAR_COPY, FOREIGN = range(100, 108)
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,7 @@ def docs(spark):
         (LONG, prose(draw, 30_000), "en", "big", 0),
         (SPACED_COPY, rows[0][1] + "\n", "en", "big", 0),
         (NEAR_COPY, edited(draw, rows[1][1], 1), "en", "small", 0),
+        (FOREIGN, "ένα κείμενο σε άγνωστη γλώσσα", None, None, 0),
     ]
     return rows_of(spark, [*rows, rows[2], (None, "no id", "en", "big", 5)], SCHEMA)
 
@@ -33,7 +34,7 @@ def docs(spark):
 @pytest.mark.parametrize(
     "name, dropped",
     [
-        ("language_id", {NO_TEXT, BLANK, NO_LETTER}),
+        ("language_id", {NO_TEXT, BLANK, NO_LETTER, FOREIGN}),
         ("exact_dedup", {NO_TEXT, 0}),
         ("near_dedup", {SPACED_COPY, NEAR_COPY}),
     ],
@@ -42,7 +43,7 @@ def test_a_filter_drops_its_cases_and_nothing_else(spark, docs, name, dropped):
     kept = dict(STAGES)[name](spark, docs, "")
     assert tuple(kept.columns) == DOCUMENT_COLUMNS
     langs = by_id(kept, "lang")
-    assert langs.keys() == set(range(107)) - dropped
+    assert langs.keys() == set(range(108)) - dropped
     assert langs[UNLABELLED] == ("de" if name == "language_id" else None)
 
 
@@ -55,7 +56,7 @@ def test_mixing_thins_the_large_source(spark, docs):
 
 def test_packing_places_every_document_once(spark, docs):
     first_pieces = by_id(corpus_pipeline.pack_sequences(spark, docs, "").where("piece = 0"), "length")
-    assert first_pieces.keys() == set(range(107))
+    assert first_pieces.keys() == set(range(108))
     assert (first_pieces[NO_TEXT], first_pieces[LONG]) == (1, 2048)
 
 
@@ -63,7 +64,7 @@ def test_a_run_packs_only_what_every_stage_kept(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert 30 < len(packed) < 102
-    assert not packed & {NO_TEXT, BLANK, NO_LETTER, 0, NEAR_COPY}
+    assert not packed & {NO_TEXT, BLANK, NO_LETTER, FOREIGN, 0, NEAR_COPY}
 
 
 def test_no_documents_pass_through_every_stage(spark):
