@@ -53,8 +53,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, *, anchor_byte
     )
     anchor_lengths = sorted({max(1, min_length // 4), min_length - min_length // 16, min_length})
     matches = _long_matches(texts.withColumn("copies", F.lit(1)), min_length, anchor_lengths, anchor_bytes)
+    removed = matches.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     # This join and the one that fetches the passages are in one plan, and so share one shuffle of the texts.
-    marked = texts.join(_maximal_spans(matches), "key", "left")
+    marked = texts.join(removed, "key", "left")
     return marked.withColumn("removed", F.coalesce("removed", F.array())).select(
         F.col("key").alias("doc_id"),
         F.length("text").cast("long").alias("n_bytes"),
@@ -64,7 +65,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, *, anchor_byte
 
 
 def _long_matches(texts: DataFrame, min_length: int, anchor_lengths: Sequence[int], anchor_bytes: int) -> DataFrame:
-    """Spans (`key`, `start`, `end`) that together cover the repeats of `texts`, each of which occurs `copies` times."""
+    """The maximal spans (`key`, `start`, `end`) of repeats in `texts`, each of which occurs `copies` times."""
     anchor_length, *longer_anchors = anchor_lengths
     segments = staged(_cut(texts, min_length, anchor_length))
     recurring = segments.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("n_anchors")).alias("n"))
@@ -83,9 +84,10 @@ def _long_matches(texts: DataFrame, min_length: int, anchor_lengths: Sequence[in
     if not crowded.is_empty:
         again = staged(_passages(join_lookup(texts, crowded.join(distinct, "left_semi"), ["key"])))
         found = found.union(_long_matches(again, min_length, longer_anchors, anchor_bytes))
-    return shared.join(found.toDF("digest", "from", "to"), "digest").select(
+    in_texts = shared.join(found.toDF("digest", "from", "to"), "digest").select(
         "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
     )
+    return _maximal_spans(in_texts)
 
 
 def _cut(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
@@ -155,7 +157,7 @@ def _mark_shard(shard: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
 
 
 def _maximal_spans(matches: DataFrame) -> DataFrame:
-    """Join each text's overlapping and touching spans into the sorted array `removed`."""
+    """Join each text's overlapping and touching spans."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -163,8 +165,7 @@ def _maximal_spans(matches: DataFrame) -> DataFrame:
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy("key", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        .drop("span")
     )
 
 
