@@ -3,7 +3,7 @@
 1. Documents with the same words collapse into one set.
 2. All runs of the chosen-path search advance together. Spark splits a bucket until one task can hold
    it, and that task finishes the recursion.
-3. Candidates are connected into groups, and each group is compared exactly, in tiles of bounded size.
+3. Candidates are connected into groups, and the links within each group are checked exactly.
 
 No step writes out the pairs of a group. Tasks return only each set's number of links and one link
 that keeps it connected, so a pair that many runs find is still checked and counted once.
@@ -25,18 +25,15 @@ from gagespark.distributed.staging import over_all_cores, staged, staged_with_to
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.chosen_paths import SKETCH_SIZE, ChosenPaths, agreement
+from gagespark.llm.group_check import BLOCK_SETS, exact_links
 from gagespark.llm.identity import one_row_per_id
-from gagespark.llm.shingles import jaccard_matrix, word_shingles
+from gagespark.llm.shingles import word_shingles
 
 SHINGLE_WORDS = 5
-# A tile compares two blocks of a group, each of about so many sets and shingles at most.
-BLOCK_SETS = 512
-BLOCK_SHINGLES = 2**19
 
 _SLICE_BYTES = 2**21
 # Sets by which the density of a bucket too large for one task is estimated.
 _DENSITY_SAMPLE = 128
-_TILE = ["group", "low", "high"]
 
 
 def find_near_copies(
@@ -67,7 +64,10 @@ def find_near_copies(
         )
     )
     groups = smallest_reachable(_candidate_links(sets, search))
-    verified = staged(_verify(_tiles(texts, sets, groups, block_sets), search.threshold, words))
+    members = groups.union(groups.select("root", "root").distinct()).toDF("set_id", "group")
+    members = members.join(sets.select("set_id", "copies", "n_shingles"), "set_id")
+    members = join_lookup(texts.toDF("set_id", "text"), members, ["set_id"])
+    verified = staged(exact_links(members, search.threshold, words, block_sets))
     classes = smallest_reachable(verified.select("set_id", "linked_to")).toDF("set_id", "class_id")
     partners = verified.groupBy("set_id").agg(F.sum("partners").alias("partners"))
 
@@ -174,47 +174,5 @@ def _search_in_tasks(members: DataFrame, search: ChosenPaths) -> DataFrame:
     return by_bucket.mapInArrow(search_buckets, "set_id long, first long")
 
 
-def _tiles(texts: DataFrame, sets: DataFrame, groups: DataFrame, block_sets: int) -> DataFrame:
-    """The text of each grouped set, once for every pair of blocks (`low`, `high`) that its own `block` is in."""
-    members = groups.union(groups.select("root", "root").distinct()).toDF("set_id", "group")
-    members = staged(members.join(sets.select("set_id", "copies", "n_shingles"), "set_id"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES))
-    divided = members.groupBy("group").agg(F.least(n_blocks, F.count("*")).alias("n_blocks"))
-    members = join_lookup(members, divided.where(F.col("n_blocks") > 1), ["group"], "left").fillna({"n_blocks": 1})
-    return (
-        join_lookup(texts.toDF("set_id", "text"), members.drop("n_shingles"), ["set_id"])
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "set_id", "copies", "text")
-    )
-
-
-def _verify(tiles: DataFrame, threshold: float, words: int) -> DataFrame:
-    """For each tile's linked sets: the documents they are linked to there, and the smallest set they reach."""
-
-    def verify_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.whole_groups(arrays.text_slices(batches, _SLICE_BYTES), _TILE):
-            shingles, offsets = word_shingles(batch["text"], words)
-            sets = [np.unique_counts(shingles[start:end]).values for start, end in pairwise(offsets)]
-            ids, copies, block, low, high = (
-                batch[name].to_numpy() for name in ("set_id", "copies", "block", "low", "high")
-            )
-            partners, linked_to = np.zeros(len(ids), np.int64), ids.copy()
-            for start, end in pairwise(arrays.group_bounds(batch, _TILE)):
-                left, right = (np.flatnonzero(block[start:end] == side[start]) for side in (low, high))
-                similar = jaccard_matrix(sets[start:end], left, right) >= threshold
-                if low[start] == high[start]:
-                    similar = np.triu(similar, 1)
-                partners[start + left] += similar @ copies[start + right]
-                partners[start + right] += copies[start + left] @ similar
-                row, column = similar.nonzero()
-                linked_to[start:end] = ids[start + arrays.smallest_linked(end - start, left[row], right[column])]
-            yield pa.record_batch({"set_id": ids, "linked_to": linked_to, "partners": partners}).filter(partners > 0)
-
-    by_tile = over_all_cores(tiles, *_TILE).sortWithinPartitions(*_TILE, "set_id")
-    return by_tile.mapInArrow(verify_tiles, "set_id long, linked_to long, partners long")
-
-
 def _sketch_matrix(sketches: pa.Array) -> np.ndarray:
     return arrays.flat_bytes(sketches)[0].reshape(-1, SKETCH_SIZE)

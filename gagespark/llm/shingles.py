@@ -37,6 +37,12 @@ def word_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return scramble(hashes[ranges(word_offsets[:-1] + width * np.arange(len(counts)), counts)]), offsets_of(counts)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    shingles, offsets = word_shingles(texts, width)
+    return [np.unique_counts(shingles[start:end]).values for start, end in pairwise(offsets)]
+
+
 def jaccard_matrix(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of each of the sets numbered in `left` with each other one in `right`."""
     sizes = np.array([len(members) for members in sets])

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gagespark.llm import group_check
 from gagespark.llm.arrays import smallest_linked
 from gagespark.llm.chosen_paths import ChosenPaths
 from gagespark.llm.near_dedup import find_near_copies
@@ -54,6 +55,19 @@ def test_buckets_and_groups_too_large_for_a_task_give_the_same_result(spark, lik
     assert by_id(found, "class_id", "n_links", "kept") == brute_force(texts)
 
 
+@pytest.mark.parametrize("n_loose", [0, 12])
+def test_the_core_of_a_large_group_is_counted_and_not_compared(spark, monkeypatch, n_loose):
+    draw = random.Random(1)
+    page = prose(draw, 300)
+    texts = [f"{page} visitor {number}" for number in range(400)] + [f"{page} visitor 7"]
+    texts += [edited(draw, page, 3 + number // 2) for number in range(n_loose)]
+    compare, sent = group_check._compare, []
+    monkeypatch.setattr(group_check, "_compare", lambda tiles, *rest: sent.append(tiles) or compare(tiles, *rest))
+    found = find_near_copies(documents(spark, texts), block_sets=20)
+    assert by_id(found, "class_id", "n_links", "kept") == brute_force(texts)
+    assert sent[0].count() <= (400 + 22 * n_loose if n_loose else 0)
+
+
 @pytest.mark.parametrize("recall", [0.7, 0.95])
 def test_the_runs_reach_the_target_recall_for_pairs_at_the_threshold(recall):
     search, n_pairs = ChosenPaths(recall=recall, max_depth=6), 2000
