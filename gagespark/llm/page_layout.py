@@ -70,7 +70,8 @@ class PageLayout:
 
     def path(self, container: int) -> str:
         """The tags and names from the body down to a container, as in `body div.page article.post-*`."""
-        return " ".join(reversed([self._step(number) for number in self._outwards(container)]))
+        around = [self._step(number) for number in self._outwards(container)][1:]
+        return " ".join([*reversed(around), self._last_step(container)])
 
     def container_at(self, path: str) -> int | None:
         """The best-scored container with this path, if there is one that is not furniture."""
@@ -78,7 +79,8 @@ class PageLayout:
         depths = {0: 1}
         for number, element in enumerate(self.elements[1:], 1):
             depth = depths.get(element.parent, len(steps))
-            if depth < len(steps) and not self.dropped[number] and self._step(number) == steps[depth]:
+            step = self._last_step if depth == len(steps) - 1 else self._step
+            if depth < len(steps) and not self.dropped[number] and step(number) == steps[depth]:
                 depths[number] = depth + 1
         found = (number for number, depth in depths.items() if depth == len(steps))
         return max(found, key=self.scores.__getitem__, default=None)
@@ -130,10 +132,11 @@ class PageLayout:
         """Each container's prose, counting less the deeper it is nested in other containers."""
         gathered = list(map(float, self.own_prose))
         scores = [0.0] * len(gathered)
+        headlined = {element.parent for element in self.elements if element.tag == "h1"}
         for number, element in reversed(list(enumerate(self.elements))):
             if element.tag in _CONTAINERS:
                 announced = element.tag in ("article", "main") or self._is_called(number, _CONTENT_WORDS)
-                scores[number] = gathered[number] * (_CONTENT_BONUS if announced else 1)
+                scores[number] = gathered[number] * (_CONTENT_BONUS if announced or number in headlined else 1)
                 gathered[number] *= _INHERITED
             gathered[element.parent] += gathered[number]
         return scores
@@ -145,6 +148,12 @@ class PageLayout:
         general = {_SERIAL_NUMBER.sub("*", name) for name in self.names[number]}
         return ".".join([self.elements[number].tag, *sorted(general)])
 
+    def _last_step(self, number: int) -> str:
+        """A box without a name is told from its like by the tag that it opens with, as in `div>h1`."""
+        step = self._step(number)
+        opening = [child.tag for child in self.elements[number + 1 : number + 2] if child.parent == number]
+        return ">".join([step, *opening]) if step in ("div", "section", "td") else step
+
     def _outwards(self, number: int) -> Iterator[int]:
         while number:
             yield number

@@ -77,6 +77,15 @@ def test_the_hosts_vote_corrects_pages_that_would_be_misread_alone(spark, like_a
     assert by_id(extract_main_text(pages, paths), "text") == expected
 
 
+def test_boxes_without_names_are_told_apart_by_how_they_open(spark):
+    draw = random.Random(2)
+    stories = [prose(draw, 2 if number == 0 else 60) for number in range(6)]
+    layout = "<table><tr><td><b>About</b> {} <td><h1>Head</h1><p>{}</table>"
+    rows = [(number, "http://a.org/", layout.format(prose(draw, 30), story)) for number, story in enumerate(stories)]
+    found = by_id(extract_main_text(rows_of(spark, rows, SCHEMA)), "text", "container")
+    assert found == {number: (f"Head\n\n{story}", "body table tr td>h1") for number, story in enumerate(stories)}
+
+
 def test_odd_pages(spark):
     long = prose(random.Random(1), 300_000)
     rows = [(1, "http://a.org/", "<article>twice</article>")] * 2 + [
