@@ -1,7 +1,6 @@
 """The chosen-path join on word shingles."""
 
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,23 +9,10 @@ from gagespark.llm import group_check
 from gagespark.llm.arrays import smallest_linked
 from gagespark.llm.chosen_paths import ChosenPaths
 from gagespark.llm.near_dedup import find_near_copies
+from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose
 
 
-def brute_force(texts, threshold=0.8):
-    words = [(text or "").lower().split() for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1)) if own} for own in words]
-    classes, n_links = list(range(len(texts))), [0] * len(texts)
-    for left, right in combinations(range(len(texts)), 2):
-        common = len(sets[left] & sets[right])
-        if common and common / (len(sets[left]) + len(sets[right]) - common) >= threshold:
-            n_links[left] += 1
-            n_links[right] += 1
-            low, high = sorted((classes[left], classes[right]))
-            classes = [low if other == high else other for other in classes] if low < high else classes
-    return {number: (classes[number], n_links[number], classes[number] == number) for number in range(len(texts))}
-
-
 @pytest.fixture(scope="module")
 def texts():
     """A large group of near copies, a chain, pairs around the threshold, a common passage and odd texts."""
@@ -46,13 +32,14 @@ def texts():
 
 
 def test_classes_and_links_equal_brute_force(spark, texts):
-    assert by_id(find_near_copies(documents(spark, texts)), "class_id", "n_links", "kept") == brute_force(texts)
+    found = find_near_copies(documents(spark, texts))
+    assert by_id(found, "class_id", "n_links", "kept") == brute_force.near_copies(texts)
 
 
 def test_buckets_and_groups_too_large_for_a_task_give_the_same_result(spark, like_a_cluster, texts):
     search = ChosenPaths(small_bucket=4, task_bucket=20, max_depth=3, recall=0.9999)
     found = find_near_copies(documents(spark, texts), search, block_sets=25)
-    assert by_id(found, "class_id", "n_links", "kept") == brute_force(texts)
+    assert by_id(found, "class_id", "n_links", "kept") == brute_force.near_copies(texts)
 
 
 @pytest.mark.parametrize("n_loose", [0, 12])
@@ -64,7 +51,7 @@ def test_the_core_of_a_large_group_is_counted_and_not_compared(spark, monkeypatc
     compare, sent = group_check._compare, []
     monkeypatch.setattr(group_check, "_compare", lambda tiles, *rest: sent.append(tiles) or compare(tiles, *rest))
     found = find_near_copies(documents(spark, texts), block_sets=20)
-    assert by_id(found, "class_id", "n_links", "kept") == brute_force(texts)
+    assert by_id(found, "class_id", "n_links", "kept") == brute_force.near_copies(texts)
     assert sent[0].count() <= (400 + 22 * n_loose if n_loose else 0)
 
 
@@ -89,7 +76,8 @@ def test_a_long_chain_is_connected_within_a_task():
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_without_words_nothing_is_linked(spark, texts):
-    assert by_id(find_near_copies(documents(spark, texts)), "class_id", "n_links", "kept") == brute_force(texts)
+    found = find_near_copies(documents(spark, texts))
+    assert by_id(found, "class_id", "n_links", "kept") == brute_force.near_copies(texts)
 
 
 def test_unreachable_settings_are_refused():

@@ -15,7 +15,7 @@ from gagespark.llm import definitions, queries
 from gagespark.llm.recipe import MIX_BUDGET_SHARE, TOKENIZER_NAME
 from gagespark.llm.tokens import ID_TYPE, tokenizer_file
 from tests.comparing import assert_same_rows
-from tests.llm import test_near_dedup, test_repeats
+from tests.llm import brute_force
 from tests.llm.corpus import by_id
 
 
@@ -54,13 +54,13 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 def test_near_copies_equal_brute_force(spark, small_dir, texts):
     found = by_id(queries.near_copies(spark, small_dir), "class_id", "n_links", "kept")
-    assert found == test_near_dedup.brute_force(texts)
+    assert found == brute_force.near_copies(texts)
 
 
 def test_repeated_passages_equal_brute_force(spark, small_dir, texts):
     assert by_id(queries.repeated_passages(spark, small_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
         number: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for number, (size, spans, kept) in test_repeats.brute_force(texts, 400).items()
+        for number, (size, spans, kept) in brute_force.repeats(texts, 400).items()
     }
 
 

@@ -1,7 +1,6 @@
 """Removing repeated passages with run-length indexes."""
 
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -15,6 +14,7 @@ from gagespark.llm.repeats import remove_repeats
 from gagespark.llm.run_length_index import RunLengthIndex
 from gagespark.llm.segments import PIECE_WINDOWS, Segmenter
 from tests.comparing import physical_plan
+from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose
 
 BYTE_STRINGS = st.lists(st.lists(st.sampled_from([0, 97, 255]), max_size=40).map(bytes), min_size=1, max_size=6)
@@ -24,20 +24,6 @@ def index_of(strings, copies):
     return RunLengthIndex(*flat_bytes(pa.array(strings)), np.array(copies))
 
 
-def brute_force(texts, length):
-    texts = [(text or "").encode() for text in texts]
-    windows = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
-    expected = {}
-    for number, text in enumerate(texts):
-        marks = bytearray(len(text))
-        for at in range(len(text) - length + 1):
-            if windows[text[at : at + length]] > 1:
-                marks[at : at + length] = b"x" * length
-        spans = [match.span() for match in re.finditer(b"x+", marks)]
-        expected[number] = (len(text), spans, bytes(byte for byte, mark in zip(text, marks) if not mark))
-    return expected
-
-
 @settings(max_examples=200)
 @given(BYTE_STRINGS, st.lists(st.sampled_from([1, 1, 2, 5]), min_size=6, max_size=6))
 def test_matching_statistics_equal_brute_force(strings, copies):
@@ -76,7 +62,7 @@ def test_removed_spans_equal_brute_force(spark):
     texts += [passage[1000:1200], passage[1200:1400], f"I{passage[1000:1400]}J", "ab" * 50_000, "é" * 150 + "!"]
     texts += [long + long[1000:1450], long[PIECE_WINDOWS - 250 : PIECE_WINDOWS + 500]]
     found = by_id(remove_repeats(documents(spark, texts)), "n_bytes", "removed", "kept")
-    assert found == brute_force(texts, 400)
+    assert found == brute_force.repeats(texts, 400)
     assert [found[number][1] for number in (7, 8, 9, 11, 15)] == [[], [(0, 401)], [(1, 401)], [], []]
 
 
@@ -86,7 +72,7 @@ def test_anchors_too_crowded_for_a_shard_give_the_same_result(spark, like_a_clus
     parts = [passage[draw.randrange(30) :][: draw.choice([40, 60, 150])] for _ in range(150)]
     texts = [prose(draw, 12, "de") + part + prose(draw, 12, "de") for part in parts]
     found = remove_repeats(documents(spark, texts), 64, anchor_bytes=150)
-    assert by_id(found, "n_bytes", "removed", "kept") == brute_force(texts, 64)
+    assert by_id(found, "n_bytes", "removed", "kept") == brute_force.repeats(texts, 64)
 
 
 def test_the_texts_are_shuffled_only_once(spark, small_dir, like_a_cluster):
@@ -98,7 +84,8 @@ def test_the_texts_are_shuffled_only_once(spark, small_dir, like_a_cluster):
 
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
 def test_without_windows_nothing_is_removed(spark, texts):
-    assert by_id(remove_repeats(documents(spark, texts)), "n_bytes", "removed", "kept") == brute_force(texts, 400)
+    found = remove_repeats(documents(spark, texts))
+    assert by_id(found, "n_bytes", "removed", "kept") == brute_force.repeats(texts, 400)
 
 
 def test_a_shard_beyond_the_capacity_is_refused():
