@@ -22,6 +22,9 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # The tests' time goes into compiling code and creating files, not into the rows.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", options)
