@@ -22,7 +22,8 @@ GUARD_BAND_SIGMAS = 3
 def grr_by_tester(passing: DataFrame, max_runs: int = MAX_RUNS, d2: float = D2) -> DataFrame:
     """A separate study for every tester. `vs_median` compares it with the parameter's typical tester."""
     keys = ["tester_name", "parameter_name"]
-    retained = retained_rows(passing.where(F.col("tester_name") != ""), max_runs, ["tester_name"])
+    # A plain filter would trim the name once more, and make the scan's code too long for the JVM to compile.
+    retained = retained_rows(where_parsed(passing, F.col("tester_name") != ""), max_runs, ["tester_name"])
     results = tolerance_use(unit_ranges(valid_measurements(retained), keys, newest_limits()), keys, d2)
     noise = F.col("repeatability")
     typical = F.median(F.when(noise > 0, noise)).over(Window.partitionBy("parameter_name"))

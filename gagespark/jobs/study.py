@@ -30,8 +30,8 @@ from gagespark.operators.charts import Charts
 from gagespark.operators.columns import bind_log
 from gagespark.operators.repeatability import grr_summary, rank_parameters, worst_first
 from gagespark.settings import StudySettings
-from gagespark.sources.folders import lies_within, list_names
-from gagespark.sources.logs import clear_table, distinct_names, read_log, write_csv, write_table
+from gagespark.sources.folders import lies_within, list_names, set_aside
+from gagespark.sources.logs import distinct_names, read_log, write_csv, write_table
 from gagespark.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ REPORTS = ("totals", "run_retention", "serial_summary", "rejected_rows", "faulty
 
 
 class Study:
-    """The tables of one study. Each is computed when it is first used, and shared from then on."""
+    """The tables of one study. The log's outline is computed at once, and each other one when it is first used."""
 
     def __init__(self, raw: DataFrame, settings: StudySettings = StudySettings()):
         self.spark = raw.sparkSession
@@ -117,12 +117,12 @@ def run_study(
 ) -> StudyResult:
     """Run a study on a log, given as a DataFrame or as the path of a table or headed CSV.
 
-    The results of the last run in `output` are cleared first. Raises `StudyError` on malformed CSV, a
+    The results of the last run in `output` are set aside first. Raises `StudyError` on malformed CSV, a
     missing column, an empty log, no valid row, no tester name or, unless forced, differing limits. The
     filtered rows and the reports are written even if a check fails. The summary stands without charts,
     so their failure only warns, and is recorded in the stored manifest as `chart_error`.
     """
-    _clear_last_run(spark, output, [source] if isinstance(source, str) else source.inputFiles()[:1])
+    _set_aside_last_run(spark, output, [source] if isinstance(source, str) else source.inputFiles()[:1])
     study = Study(read_log(spark, source, file_format) if isinstance(source, str) else source, settings)
     run_together(spark, lambda: study.classified, lambda: study.tester)
     findings, *_ = run_together(
@@ -194,18 +194,16 @@ def bundle_name(tester_name: str) -> str:
     return "grr_summary_" + re.sub("[^A-Za-z0-9_-]", "_", tester_name)
 
 
-def _clear_last_run(spark: SparkSession, output: str, inputs: list[str]) -> None:
-    """Empty what the last run left, its manifest first. Only the raw table of its bundle stays."""
+def _set_aside_last_run(spark: SparkSession, output: str, inputs: list[str]) -> None:
+    """Clear `output` of what the last run left there, its manifest first."""
     tables = ["summary", "filtered", *[f"reports/{name}" for name in REPORTS]]
     if list_names(spark, f"{output}/reports/tester"):
         for (tester,) in spark.read.schema("tester_name string").parquet(f"{output}/reports/tester").dropna().take(1):
-            in_bundle = ["manifest", "summary", "filtered", *distribution.CHART_OUTPUTS]
+            in_bundle = ["manifest", "summary", "filtered", "raw", *distribution.CHART_OUTPUTS]
             tables = [f"{bundle_name(tester)}/{name}" for name in in_bundle] + tables
-    folders = [f"{output}/{table}" for table in tables]
-    if any(lies_within(spark, path, folder) for path in inputs for folder in folders):
+    if any(lies_within(spark, path, f"{output}/{table}") for path in inputs for table in tables):
         raise StudyError(f"the log is a result of the last run in {output}; give this run another folder")
-    for folder in folders:
-        clear_table(spark, folder)
+    set_aside(spark, output, tables)
 
 
 def _write_findings(study: Study, output: str) -> DataFrame:
@@ -244,7 +242,7 @@ def _write_charts(study: Study, folder: str, needed: bool) -> tuple[dict[str, Da
         if needed:
             raise
         logger.warning("the distribution analysis failed; the bundle has no charts", exc_info=True)
-        clear_table(study.spark, f"{folder}/chart_pages")
+        set_aside(study.spark, folder, ["chart_pages"])
         tables = {
             name: write_table(empty_table(study.spark, schema), f"{folder}/{name}")
             for name, schema in distribution.CHART_SCHEMAS.items()

@@ -1,15 +1,20 @@
 """Folders on the cluster's file system."""
 
 import atexit
+import posixpath
 import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SUPERSEDED = "_superseded"
+
 # Data files, markers, checksums and partitions.
 _TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
 
@@ -46,12 +51,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier version of its table, and refuses a folder that holds anything else."""
-    foreign = [name for name in list_names(rows.sparkSession, folder) if not _TABLE_ENTRY.match(name)]
-    if foreign:
-        raise FileExistsError(f"{folder} is not a table that Spark wrote: it holds {foreign[0]}")
+    _refuse_foreign_files(rows.sparkSession, folder)
     return rows.write.mode("overwrite").option("path", folder)
 
 
+def set_aside(spark: SparkSession, output: str, tables: Sequence[str]) -> None:
+    """Move the `tables` that an earlier run left below `output` to `_superseded`, where they cannot pass for current.
+
+    Nothing is deleted. Each call makes a folder of its own there, named by the time.
+    """
+    present = [table for table in tables if list_names(spark, f"{output}/{table}")]
+    for table in present:
+        _refuse_foreign_files(spark, f"{output}/{table}")
+    archive = f"{output}/{SUPERSEDED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    for table in present:
+        make_folder(spark, posixpath.dirname(f"{archive}/{table}"))
+        move(spark, f"{output}/{table}", f"{archive}/{table}")
+
+
 def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether `location` is `folder` or something below it, however each is spelt."""
     located = _locate(spark, location), _locate(spark, folder)
@@ -79,6 +96,12 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(path, True)
 
 
+def _refuse_foreign_files(spark: SparkSession, folder: str) -> None:
+    foreign = [name for name in list_names(spark, folder) if not _TABLE_ENTRY.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not a table that Spark wrote: it holds {foreign[0]}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -173,9 +173,9 @@ class Batch:
         return f"{self.store.root}/{table.name}/batch={number}"
 
     def _bucket_folders(self, table: Table, places: Iterable[tuple[int, int]]) -> list[str]:
-        wanted = {(self._folder(table, number), f"bucket={bucket}") for number, bucket in places}
-        found = ((folder, name) for folder in sorted(dict(wanted)) for name in list_names(self.store.spark, folder))
-        return ["/".join(place) for place in found if place in wanted]
+        wanted = {f"{self._folder(table, number)}/bucket={bucket}" for number, bucket in places}
+        batches = {folder.rpartition("/")[0] for folder in wanted}
+        return sorted(wanted & {f"{batch}/{name}" for batch in batches for name in list_names(self.store.spark, batch)})
 
     def _save(self, table: Table, rows: DataFrame) -> None:
         partitions = ["bucket"] if table.bucket_by else []

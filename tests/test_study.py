@@ -180,7 +180,8 @@ def test_a_failed_rerun_leaves_no_old_result(spark, example, tmp_path, log):
         job.run_study(spark, str(tmp_path / "log.csv"), str(output))
     assert not list(output.glob("summary/part-*"))
     assert not any("SN-A" in file.read_text() for file in output.glob("filtered/part-*"))
-    assert {file.parent.name for file in output.glob("grr_summary_*/*/part-*")} == {"raw"}
+    assert not list(output.glob("grr_summary_*/*"))
+    assert written_text(*output.glob("_superseded/*/summary")) == written_text(example[1] / "summary")
 
 
 def test_a_study_never_clears_its_own_input(spark, example):
