@@ -34,6 +34,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits. Like any beyond Unicode, it is a replacement character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 
 @dataclass
@@ -81,7 +83,8 @@ class HtmlTree:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self.runs.append(TextRun(self._paragraph, self._current, unescape(text)))
+            decoded = unescape(_ENDLESS_REFERENCE.sub("&#65533", text)) if "&" in text else text
+            self.runs.append(TextRun(self._paragraph, self._current, decoded))
             self._after_break &= text.isspace()
 
     def _start(self, tag: str, attributes: str) -> None:

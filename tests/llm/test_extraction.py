@@ -34,6 +34,7 @@ def alone(html):
         (f"<b><div class=post><p>{STORY}</b><p>End.</div>", f"{STORY}\n\nEnd."),
         ("<nav>Home</nav><footer>All rights</footer>", ""),
         ("</div>plain <a href='never closed", "plain"),
+        pytest.param(f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b", id="endless number"),
     ],
 )
 def test_markup_becomes_blocks_of_text(html, expected):
