@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import Lookup, join_lookup
@@ -56,11 +56,12 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, *, anchor_byte
     removed = matches.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     # This join and the one that fetches the passages are in one plan, and so share one shuffle of the texts.
     marked = texts.join(removed, "key", "left")
-    return marked.withColumn("removed", F.coalesce("removed", F.array())).select(
+    cut_text = F.arrow_udf(_without_spans, "binary")(F.when(F.isnotnull("removed"), F.col("text")), "removed")
+    return marked.select(
         F.col("key").alias("doc_id"),
         F.length("text").cast("long").alias("n_bytes"),
-        "removed",
-        _outside(F.col("text"), F.col("removed")).alias("kept"),
+        F.coalesce("removed", F.array()).alias("removed"),
+        F.coalesce(cut_text, "text").alias("kept"),
     )
 
 
@@ -80,9 +81,10 @@ def _long_matches(texts: DataFrame, min_length: int, anchor_lengths: Sequence[in
     crowded = Lookup(loads.where(is_crowded).select("anchor"), ["anchor"])
 
     texts = texts.select("key", "text")
-    found = _search_shards(_passages(texts.join(crowded.join(distinct, "left_anti"), "key")), min_length)
+    found = _search_shards(_passages(texts.join(_by_text(crowded.join(distinct, "left_anti")), "key")), min_length)
     if not crowded.is_empty:
-        again = staged(_passages(join_lookup(texts, crowded.join(distinct, "left_semi"), ["key"])))
+        wanted = _by_text(crowded.join(distinct, "left_semi"))
+        again = staged(_passages(join_lookup(texts, wanted.select("key"), ["key"], "left_semi").join(wanted, "key")))
         found = found.union(_long_matches(again, min_length, longer_anchors, anchor_bytes))
     in_texts = shared.join(found.toDF("digest", "from", "to"), "digest").select(
         "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
@@ -99,8 +101,7 @@ def _cut(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
             data, offsets = arrays.flat_bytes(batch["text"])
             if parts := list(segmenter.cut(data, offsets)):
                 found = Segments(*map(np.concatenate, zip(*parts)))
-                view, begins = memoryview(data), (offsets[found.text] + found.start).tolist()
-                digests = [xxhash.xxh3_128_digest(view[at : at + n]) for at, n in zip(begins, found.length.tolist())]
+                contents = _slices(data, offsets[found.text] + found.start, found.length)
                 yield pa.record_batch(
                     {
                         "key": batch["key"].take(found.text),
@@ -109,7 +110,7 @@ def _cut(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
                         "length": found.length.astype(np.int32),
                         "anchor": found.anchor,
                         "n_anchors": found.n_anchors,
-                        "digest": digests,
+                        "digest": list(map(xxhash.xxh3_128_digest, contents)),
                     }
                 )
 
@@ -118,10 +119,29 @@ def _cut(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
     return texts.mapInArrow(cut_segments, schema)
 
 
+def _by_text(segments: DataFrame) -> DataFrame:
+    """One row per text, so that a join does not copy a long text for each of its segments."""
+    wanted = F.struct("start", "length", "anchor", F.col("digest").alias("key"), "copies")
+    return segments.groupBy("key").agg(F.collect_list(wanted).alias("segments"))
+
+
 def _passages(located: DataFrame) -> DataFrame:
-    """The bytes of each segment, cut from its text, as a text of its own that is named by its digest."""
-    passage = F.substr("text", F.col("start") + 1, "length")
-    return located.select("anchor", F.col("digest").alias("key"), "copies", passage.alias("text"))
+    """The bytes of each text's `segments`, as texts of their own that are named by their digests."""
+
+    def cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches, _SLICE_BYTES):
+            data, offsets = arrays.flat_bytes(batch["text"])
+            segments = pa.RecordBatch.from_struct_array(batch["segments"].flatten())
+            begins = np.repeat(offsets[:-1], batch["segments"].value_lengths()) + segments["start"].to_numpy()
+            passages = pa.array(_slices(data, begins, segments["length"].to_numpy()), pa.binary())
+            yield segments.drop_columns(["start", "length"]).append_column("text", passages)
+
+    return located.select("text", "segments").mapInArrow(cut_out, "anchor long, key binary, copies long, text binary")
+
+
+def _slices(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> list[memoryview]:
+    view = memoryview(data)
+    return [view[begin : begin + length] for begin, length in zip(begins.tolist(), lengths.tolist())]
 
 
 def _search_shards(passages: DataFrame, min_length: int) -> DataFrame:
@@ -169,8 +189,12 @@ def _maximal_spans(matches: DataFrame) -> DataFrame:
     )
 
 
-def _outside(text: Column, spans: Column) -> Column:
-    """The bytes before, between and after sorted spans. The casts only relabel bytes, to join them in one pass."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start).cast("string"))
-    return F.concat_ws("", gaps).cast("binary")
+def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """The bytes before, between and after each text's sorted spans; null for a null text."""
+
+    def outside(text: bytes, spans: list[dict]) -> bytes:
+        starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
+        return b"".join(text[start:end] for start, end in zip(starts, ends))
+
+    rows = zip(texts.to_pylist(), removed.to_pylist())
+    return pa.array([None if text is None else outside(text, spans) for text, spans in rows], pa.binary())

@@ -75,6 +75,14 @@ def test_anchors_too_crowded_for_a_shard_give_the_same_result(spark, like_a_clus
     assert by_id(found, "n_bytes", "removed", "kept") == brute_force.repeats(texts, 64)
 
 
+def test_a_very_long_text_with_thousands_of_spans(spark):
+    draw = random.Random(3)
+    passages = [draw.randbytes(500).hex() for _ in range(3000)]
+    found = remove_repeats(documents(spark, ["<".join(passages), ">".join(passages)]))
+    spans = [(1001 * number, 1001 * number + 1000) for number in range(3000)]
+    assert by_id(found, "removed", "kept") == {0: (spans, b"<" * 2999), 1: (spans, b">" * 2999)}
+
+
 def test_the_texts_are_shuffled_only_once(spark, small_dir, like_a_cluster):
     found = remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet"))
     found.collect()
