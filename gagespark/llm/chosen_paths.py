@@ -35,7 +35,7 @@ class ChosenPaths:
     # In a bucket of at most so many sets, all pairs are compared.
     small_bucket: int = 32
     # A bucket of at most so many sets is searched to the end by one task.
-    task_bucket: int = 4096
+    task_bucket: int = 2048
     # After so many splits, all the sets of a bucket are candidates for each other.
     max_depth: int = 12
     seed: int = 0
