@@ -54,6 +54,8 @@ def text_slices(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow would otherwise keep all the memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

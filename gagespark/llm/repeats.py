@@ -33,7 +33,7 @@ SHARD_BYTES = 2**18
 # An anchor whose distinct segments are larger than this is crowded.
 ANCHOR_BYTES = 2**18
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**20
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, *, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
@@ -148,7 +148,7 @@ def _search_shards(passages: DataFrame, min_length: int) -> DataFrame:
     """Fill shards with whole anchors and mark the long matches of each."""
 
     def search_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.whole_groups(batches, ["anchor"]):
+        for batch in arrays.whole_groups(arrays.text_slices(batches, 8 * SHARD_BYTES), ["anchor"]):
             bounds = arrays.group_bounds(batch, ["anchor"])
             loads = pc.binary_length(batch["text"]).to_numpy() + 1
             for first, end in arrays.portions(np.add.reduceat(loads, bounds[:-1]), SHARD_BYTES):
@@ -196,5 +196,5 @@ def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
         starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
         return b"".join(text[start:end] for start, end in zip(starts, ends))
 
-    rows = zip(texts.to_pylist(), removed.to_pylist())
-    return pa.array([None if text is None else outside(text, spans) for text, spans in rows], pa.binary())
+    kept = [outside(text.as_py(), spans.as_py()) if text.is_valid else None for text, spans in zip(texts, removed)]
+    return pa.array(kept, pa.binary())
