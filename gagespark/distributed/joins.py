@@ -18,6 +18,8 @@ BROADCAST_BYTES = 32 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_OVERHEAD_BYTES = 16
+# Parts reach their tasks by a hash, and so often meet. Parts smaller than a task's share even that out.
+_PARTS_PER_SHARE = 4
 
 
 class Lookup:
@@ -45,6 +47,12 @@ def join_lookup(
     return Lookup(table, keys).join(rows, how, split_by)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """`table`, staged, and marked for a broadcast if its measured size allows. If not, it is joined like any other."""
+    measured = Lookup(table, [])
+    return F.broadcast(measured.table) if measured.is_small else measured.table
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window would, but without gathering a group in a task."""
     rows = staged(rows)
@@ -58,15 +66,18 @@ def salted_join(
 
     There are fewer such keys than tasks, and only their rows of `table` are repeated. A row's part
     follows from its column `split_by`, or else from its input partition, so a retried task sends it to
-    the same place.
+    the same place. Rows with a null key match nothing, but are split like any others.
     """
     counts, totals = staged_with_totals(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), all=F.sum("_rows"))
     task_share = (totals["all"] or 1) / task_count(rows.sparkSession)
-    hot = counts.where(F.col("_rows") > task_share).select(*keys, F.ceil(F.col("_rows") / task_share).alias("_parts"))
+    n_parts = F.ceil(_PARTS_PER_SHARE * F.col("_rows") / task_share)
+    hot = counts.where(F.col("_rows") > task_share).select(*keys, n_parts)
+    hot = hot.toDF(*[f"_hot_{key}" for key in keys], "_parts")
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_parts")
+        return side.join(F.broadcast(hot), is_hot, "left").withColumn("_salt", salt).drop(*hot.columns)
 
     split = with_salt(rows, F.pmod(F.xxhash64(split_by) if split_by else F.spark_partition_id(), parts))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))

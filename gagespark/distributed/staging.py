@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 
-from gagespark.sources.folders import new_folder, shared_folder
+from gagespark.sources.folders import new_folder, remove_own_folder, shared_folder
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -26,9 +26,29 @@ def staged_with_totals(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFr
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like `staged`, but as a Parquet table, of which later steps read only the columns and rows they need."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _through_parquet(rows, new_folder(rows.sparkSession, label))
+
+
+class LoopTable:
+    """A table that every step of a loop replaces. Only its newest version is kept in the shared folder.
+
+    A checkpoint hands Spark's size estimate on, and joins multiply estimates. If each step joins the table
+    to something staged from it, the estimate soon has millions of digits, and planning stalls. A Parquet
+    table is read back with its true size.
+    """
+
+    def __init__(self, label: str):
+        self.label = label
+        self.folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` and return them as stored. The version before them can no longer be read."""
+        folder = new_folder(rows.sparkSession, self.label)
+        written = _through_parquet(rows, folder)
+        if self.folder is not None:
+            remove_own_folder(rows.sparkSession, self.folder)
+        self.folder = folder
+        return written
 
 
 def task_count(spark: SparkSession) -> int:
@@ -51,3 +71,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.clipping import clip_repeatedly
 from gagespark.distributed.components import smallest_reachable
-from gagespark.distributed.joins import Lookup, salted_join
+from gagespark.distributed.joins import Lookup, salted_join, with_group_totals
 from gagespark.distributed.ordering import top_rows, with_neighbours, with_position, with_stretch_number
 from gagespark.distributed.pairs import pair_moments
-from gagespark.distributed.staging import staged
+from gagespark.distributed.staging import LoopTable, staged
+from gagespark.sources.folders import list_names
 from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -85,6 +86,22 @@ def test_a_salted_join_splits_the_hot_key(rows):
     assert largest_partition(staged(joined).where("key = 'hot'")) < 200
 
 
+def test_a_salted_join_splits_the_rows_without_a_key(rows):
+    keyless = rows.withColumn("key", F.nullif("key", F.lit("hot")))
+    joined = salted_join(keyless, rows.groupBy("key").count(), ["key"], "left")
+    assert largest_partition(staged(joined).where("key IS NULL")) < 200
+
+
+def test_a_loop_table_keeps_one_version_however_often_it_is_joined_to_itself(spark):
+    looped, folders = LoopTable("sums"), []
+    sums = spark.createDataFrame([("a", 1), ("a", 1)], "key string, n long")
+    for _ in range(3):
+        sums = looped.replace(with_group_totals(sums, ["key"], F.sum("n")).drop("n").toDF("key", "n"))
+        folders.append(looped.folder)
+    assert_same_rows(sums, [("a", 8), ("a", 8)])
+    assert [bool(list_names(spark, folder)) for folder in folders] == [False, False, True]
+
+
 def test_only_a_table_within_the_size_limit_is_broadcast(spark, configure):
     configure("spark.gagespark.broadcastBytes", "5000")
     ten_rows = spark.range(10)
