@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gagespark import __version__
+from gagespark.distributed.joins import broadcast_if_small
 from gagespark.distributed.staging import run_together, staged, stored
 from gagespark.errors import StudyError
 from gagespark.jobs import distribution
@@ -71,8 +72,8 @@ class Study:
     @cached_property
     def classified(self) -> DataFrame:
         """The rows of each unit's latest passing runs, with their numbers, `status` and original cells."""
-        latest = selection.latest_runs(self.runs, self.settings.max_runs)
-        retained = selection.passing_rows(self.log).join(latest, ["serial", "test_id"], "left_semi")
+        latest = selection.latest_runs(self.runs, self.settings.max_runs).select("serial", "test_id")
+        retained = selection.passing_rows(self.log).join(broadcast_if_small(latest), latest.columns, "left_semi")
         rows = validation.classify_rows(retained).select(*validation.MEASUREMENT_COLUMNS, "status", "source")
         # A log may repeat a header, which Parquet does not allow.
         cells = rows.schema["source"].dataType.toNullable()
@@ -108,6 +109,14 @@ class StudyResult(NamedTuple):
     manifest: DataFrame
 
 
+class _Bundle(NamedTuple):
+    """The written `tables` of a bundle that has no manifest yet, and why its charts failed, if they did."""
+
+    name: str
+    tables: dict[str, DataFrame]
+    chart_error: str | None
+
+
 def run_study(
     spark: SparkSession,
     source: DataFrame | str,
@@ -125,18 +134,15 @@ def run_study(
     _set_aside_last_run(spark, output, [source] if isinstance(source, str) else source.inputFiles()[:1])
     study = Study(read_log(spark, source, file_format) if isinstance(source, str) else source, settings)
     run_together(spark, lambda: study.classified, lambda: study.tester)
-    findings, *_ = run_together(
+    bundle, *_ = run_together(
         spark,
-        lambda: _write_findings(study, output),
-        lambda: study.summary,
+        lambda: _check_and_write_bundle(study, output, needs_charts=False),
         lambda: write_filtered(study.classified, output),
         lambda: write_reports(study, output),
     )
-    checks.enforce(findings)
-    manifest, _ = run_together(
-        spark, lambda: _write_bundle(study, output, needs_charts=False), lambda: write_summary(study.summary, output)
-    )
-    return StudyResult(study.summary, manifest)
+    summary = bundle.tables["summary"]
+    write_summary(summary, output)
+    return StudyResult(summary, _write_manifest(bundle, output, settings))
 
 
 def publish_study(study: Study, output: str) -> DataFrame:
@@ -145,8 +151,7 @@ def publish_study(study: Study, output: str) -> DataFrame:
     Other testers' bundles in `output` stay as they are. Any failure raises, and leaves the manifest empty.
     """
     run_together(study.spark, lambda: study.classified, lambda: study.tester)
-    checks.enforce(_write_findings(study, output))
-    return _write_bundle(study, output, needs_charts=True)
+    return _write_manifest(_check_and_write_bundle(study, output, needs_charts=True), output, study.settings)
 
 
 def write_filtered(retained: DataFrame, output: str) -> str:
@@ -206,12 +211,9 @@ def _set_aside_last_run(spark: SparkSession, output: str, inputs: list[str]) ->
     set_aside(spark, output, tables)
 
 
-def _write_findings(study: Study, output: str) -> DataFrame:
-    return write_table(study.findings, f"{output}/reports/failed_checks")
-
-
-def _write_bundle(study: Study, output: str, needs_charts: bool) -> DataFrame:
-    """Replace the tester's bundle. Its manifest is empty for as long as its tables are being written."""
+def _check_and_write_bundle(study: Study, output: str, needs_charts: bool) -> _Bundle:
+    """Pass the gate, then empty the manifest of the tester's bundle and replace its tables."""
+    checks.enforce(write_table(study.findings, f"{output}/reports/failed_checks"))
     if study.tester.inconsistent:
         logger.warning("tester names differ: %s and %s", study.tester.tester_name, study.tester.conflicting_name)
     name = bundle_name(study.tester.tester_name)
@@ -224,13 +226,20 @@ def _write_bundle(study: Study, output: str, needs_charts: bool) -> DataFrame:
         lambda: write_table(study.classified.select("source.*"), f"{folder}/filtered"),
         lambda: write_table(study.summary, f"{folder}/summary"),
     )
+    return _Bundle(name, {"raw": raw, "filtered": filtered, "summary": summary, **charts}, chart_error)
+
+
+def _write_manifest(bundle: _Bundle, output: str, settings: StudySettings) -> DataFrame:
+    """Mark the bundle as finished. This is the last write of a run."""
+    folder = F.lit(bundle.name).alias("folder")
     counts = [
-        table.select(F.lit(name).alias("folder"), F.lit(table_name).alias("table_name"), F.count("*").alias("n_rows"))
-        for table_name, table in {"raw": raw, "filtered": filtered, "summary": summary, **charts}.items()
+        table.select(folder, F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name, table in bundle.tables.items()
     ]
-    provenance = {name: F.lit(value) for name, value in {"version": __version__, **asdict(study.settings)}.items()}
-    provenance["chart_error"] = F.lit(chart_error).cast("string")
-    return write_table(reduce(DataFrame.union, counts).withColumns(provenance), f"{folder}/manifest").drop(*provenance)
+    provenance = {name: F.lit(value) for name, value in {"version": __version__, **asdict(settings)}.items()}
+    provenance["chart_error"] = F.lit(bundle.chart_error).cast("string")
+    manifest = reduce(DataFrame.union, counts).withColumns(provenance)
+    return write_table(manifest, f"{output}/{bundle.name}/manifest").drop(*provenance)
 
 
 def _write_charts(study: Study, folder: str, needed: bool) -> tuple[dict[str, DataFrame], str | None]:

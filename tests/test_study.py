@@ -172,6 +172,14 @@ def test_publishing_raises_on_a_chart_failure_and_leaves_the_manifest_empty(spar
     assert spark.read.parquet(f"{output}/grr_summary_BENCH/manifest").isEmpty()
 
 
+@pytest.mark.parametrize("step", ["write_filtered", "write_summary"])
+def test_a_study_that_fails_beside_its_bundle_leaves_the_manifest_empty(spark, output, monkeypatch, step):
+    monkeypatch.setattr(job, step, lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        job.run_study(spark, table(spark, "raw_measurements", [{}]), output)
+    assert spark.read.parquet(f"{output}/grr_summary_BENCH/manifest").isEmpty()
+
+
 @pytest.mark.parametrize("log", [csv_text([{}, {"upper_limit": "11"}]), csv_text([{}]) + "ragged\n"])
 def test_a_failed_rerun_leaves_no_old_result(spark, example, tmp_path, log):
     output = Path(shutil.copytree(example[1], tmp_path / "output"))
