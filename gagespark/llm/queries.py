@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import join_lookup
 from gagespark.llm import recipe
 from gagespark.llm.extraction import extract_main_text
 from gagespark.llm.language import identify_language, train_language_model
@@ -33,12 +34,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the rules and else by its path template.
 
     Besides the rules, the templates learn from pages whose path ends in the number of a labelled document.
+    A document with several labels is unwanted if any of them says so.
     """
     number = F.regexp_substr(url_path(F.col("url")), F.lit(r"(?<=/)[0-9]+(?=(/|\.\w+)?$)")).try_cast("long")
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
     unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", unwanted.alias("unwanted"))
-    return filter_urls(pages.join(labels, "doc_id", "left"), recipe.URL_RULES)
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.bool_or(unwanted).alias("unwanted"))
+    return filter_urls(join_lookup(pages, labels, ["doc_id"], "left"), recipe.URL_RULES)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

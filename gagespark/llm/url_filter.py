@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import join_lookup
-from gagespark.distributed.staging import staged, staged_with_totals
+from gagespark.distributed.staging import LoopTable, staged, staged_with_totals
 from gagespark.llm.urls import url_host, url_path
 
 WILDCARD = "*"
@@ -95,11 +95,12 @@ def _judge_shapes(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The `template` and `purity` of every host's path shapes."""
     segments = F.split(F.substr("shape", F.lit(2)), "/", settings.levels)
     paths, totals = staged_with_totals(shapes.withColumn("template", F.lit("")), depth=F.max(F.size(segments)))
+    grown = LoopTable("url_templates")
     for level in range(totals["depth"] or 0):
         paths = paths.withColumn("segment", F.get(segments, level))
         branches = _branches(paths.where(F.col("segment").isNotNull()), settings)
         paths = join_lookup(paths, branches, [*_NODE, "segment"], "left")
-        paths = staged(paths.withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch"))
+        paths = grown.replace(paths.withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch"))
     prior = settings.prior_unwanted + settings.prior_wanted
     purity = (F.sum("bad") + settings.prior_unwanted) / (F.sum("labels") + prior)
     templates = paths.groupBy(*_NODE).agg(purity.alias("purity"))

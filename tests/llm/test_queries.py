@@ -7,6 +7,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -44,6 +45,14 @@ def test_a_query_returns_what_its_statement_defines(spark, medium_dir, query, ta
     assert_same_rows(result, (row.values() for row in expected.to_pylist()))
 
 
+def test_a_page_whose_document_has_several_labels_is_judged_once(spark, tmp_path):
+    pages = {"page_id": [1, 2], "url": ["http://a.org/doc/7", None]}
+    labels = {"doc_id": [7, 7, None], "quality": [1, 0, 0], "toxic": [0, 0, 0]}
+    pq.write_table(pa.table(pages), tmp_path / "pages.parquet")
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    assert by_id(queries.url_verdicts(spark, str(tmp_path)), "purity") == pytest.approx({1: 2 / 4, 2: 1 / 3})
+
+
 def test_held_out_documents_get_their_language(spark, medium_dir):
     truth = pq.read_table(f"{medium_dir}/documents.parquet").to_pandas()
     found = queries.document_languages(spark, medium_dir).toPandas().merge(truth, on="doc_id", validate="1:1")

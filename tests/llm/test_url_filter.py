@@ -55,5 +55,13 @@ def test_a_very_deep_path_is_judged_whole_and_repeated_rows_all_count(spark):
     assert sorted((row.page_id, row.verdict) for row in judged.collect()) == [(1, "block")] * 8 + [(2, "allow")] * 8
 
 
+def test_every_level_of_a_deep_tree_keeps_its_own_segment(spark):
+    folders = "".join(f"/{slug(level)}" for level in range(9))
+    rows = [(n, f"http://a.org{folders}/{'bad' if n % 2 else 'good'}", bool(n % 2)) for n in range(16)]
+    judged = filter_urls(rows_of(spark, rows, SCHEMA), settings=TemplateSettings(levels=10))
+    verdicts = [(f"{folders}/good", "allow"), (f"{folders}/bad", "block")]
+    assert by_id(judged, "template", "verdict") == {n: verdicts[n % 2] for n in range(16)}
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert filter_urls(rows_of(spark, [], SCHEMA), URL_RULES).collect() == []
