@@ -1,60 +1,26 @@
 """Sampling a corpus so that its tokens meet target shares in several dimensions at once.
 
-Spark sums the tokens of every cell, such as one source, language and topic. Iterative proportional
-fitting (Deming and Stephan, 1940) rakes the cells' sampling rates until all marginals are met, and
-each document is then drawn at the rate of its cell.
+Spark sums the tokens of every cell, such as one source, language and topic. The cells' sampling rates
+are raked until all marginals are met, and each document is then drawn at the rate of its cell.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import join_lookup
-from gagespark.distributed.staging import staged, staged_with_totals
+from gagespark.distributed.staging import staged
 from gagespark.llm.identity import one_row_per_id
-
-# The cells are fitted in memory. Their number follows the categories, not the documents.
-MAX_CELLS = 2_000_000
-MAX_SWEEPS = 2000
-# The marginals are met when none is off by more than this share of the budget.
-TOLERANCE = 1e-7
+from gagespark.llm.raking import MEMORY_BYTES, TOLERANCE, Raking, Target
 
 _logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Target:
-    """The wanted shares of one dimension.
-
-    Categories named in `shares` get what is stated. The others divide the rest in proportion to their
-    tokens raised to `exponent`: 1 keeps their proportions and 0 makes them equal. A share that no
-    category with tokens can take is spread over those that have one.
-    """
-
-    shares: Mapping[object, float] = field(default_factory=dict)
-    exponent: float = 1.0
-
-    def __post_init__(self) -> None:
-        if min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + TOLERANCE:
-            raise ValueError("shares must not be negative or add up to more than 1")
-
-    def resolve(self, categories: Sequence[object], tokens: np.ndarray) -> np.ndarray:
-        """The share of each category, given the tokens that it has."""
-        named = np.array([category in self.shares for category in categories], bool)
-        stated = np.array([self.shares.get(category, 0.0) for category in categories]) * (tokens > 0)
-        weights = np.where(named | (tokens == 0), 0.0, np.maximum(tokens, 1.0) ** self.exponent)
-        shares = stated + max(0.0, 1 - sum(self.shares.values())) * _ratio(weights, weights.sum())
-        return _ratio(shares, shares.sum())
-
-
 @dataclass(frozen=True)
 class Mixture:
     """The decision on every document, and by what share of the budget the worst marginal is expected to be off."""
@@ -68,14 +34,21 @@ class Mixture:
 
 
 def mix_to_targets(
-    docs: DataFrame, targets: Mapping[str, Target], *, budget_share: float, max_rate: float = 1.0, seed: int = 0
+    docs: DataFrame,
+    targets: Mapping[str, Target],
+    *,
+    budget_share: float,
+    max_rate: float = 1.0,
+    seed: int = 0,
+    memory_bytes: int = MEMORY_BYTES,
 ) -> Mixture:
     """Draw `budget_share` of all `n_tokens`, with the shares that `targets` gives for the columns it names.
 
     The result has, for each `doc_id`, those columns, the calibrated `rate` and the `copies` drawn. Up to
     1 the rate is the probability of one copy; a higher `max_rate` lets scarce documents repeat. Draws
     depend on the id and `seed` alone. Targets that the corpus cannot meet are approached, with
-    precedence for the last, and reported by a warning and in the result.
+    precedence for the last, and reported by a warning and in the result. There may be any number of
+    categories: cells that take more than `memory_bytes` are raked on the cluster.
 
     Null is a category like any other. A null or negative token count is 0, and such a document is
     still drawn at its cell's rate. Rows without an id are left out, and rows that share an id count once.
@@ -83,17 +56,12 @@ def mix_to_targets(
     dimensions = list(targets)
     rows = one_row_per_id(docs, "doc_id", *dimensions, "n_tokens")
     rows = staged(rows.withColumn("n_tokens", F.greatest(F.col("n_tokens").cast("long"), F.lit(0))))
-    cells = rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("n_tokens"))
-    cells, totals = staged_with_totals(cells, cells=F.count("*"))
-    if totals["cells"] > MAX_CELLS:
-        raise ValueError(f"{totals['cells']} combinations of {dimensions} are too many; use coarser categories")
-    table = cells.toArrow().sort_by([(name, "ascending") for name in dimensions])
-    rates, worst_gap = _rake(table, targets, budget_share, max_rate)
-
-    cell = F.struct(*dimensions).alias("_cell")
-    fitted = docs.sparkSession.createDataFrame(table.append_column("rate", [rates])).select(cell, "rate")
+    cell = F.struct(*dimensions)
+    cells = rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("n_tokens")).select(cell.alias("cell"), "n_tokens")
+    rates, worst_gap = Raking(targets, budget_share, max_rate).fit(cells, memory_bytes)
+
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) / 2**52
-    drawn = join_lookup(rows.select("*", cell), fitted, ["_cell"]).select(
+    drawn = join_lookup(rows.withColumn("_cell", cell), rates.toDF("_cell", "rate"), ["_cell"]).select(
         *rows.columns, "rate", (F.floor("rate") + (draw < F.col("rate") % 1).cast("long")).alias("copies")
     )
     mixture = Mixture(drawn, worst_gap)
@@ -111,38 +79,3 @@ def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]], otherwise
     """The first topic with a keyword that `text` holds as written, for a corpus that has no topics of its own."""
     topics = [F.when(reduce(or_, map(text.contains, words)), topic) for topic, words in keywords.items()]
     return F.coalesce(*topics, F.lit(otherwise))
-
-
-def _rake(
-    cells: pa.Table, targets: Mapping[str, Target], budget_share: float, max_rate: float
-) -> tuple[np.ndarray, float]:
-    """Each cell's rate, a product of one factor per dimension cut off at `max_rate`, and the worst gap left."""
-    tokens = cells["n_tokens"].to_numpy().astype(float)
-    budget = budget_share * tokens.sum()
-    rates = np.full(len(tokens), float(budget_share))
-    if budget == 0:
-        return np.minimum(rates, max_rate), 0.0
-
-    marginals = []
-    for name, target in targets.items():
-        coded = pc.dictionary_encode(cells[name].combine_chunks(), null_encoding="encode")
-        category = coded.indices.to_numpy()
-        available = np.bincount(category, tokens)
-        marginals.append((category, budget * target.resolve(coded.dictionary.to_pylist(), available), available))
-
-    def drawn(category: np.ndarray) -> np.ndarray:
-        return np.bincount(category, tokens * np.minimum(rates, max_rate))
-
-    for _ in range(MAX_SWEEPS):
-        before = np.minimum(rates, max_rate)
-        for category, wanted, available in marginals:
-            factors = np.where(available > 0, _ratio(wanted, drawn(category)), 1.0)
-            rates = np.minimum(rates * factors[category], max_rate / TOLERANCE)
-        if tokens @ np.abs(np.minimum(rates, max_rate) - before) <= 1e-3 * TOLERANCE * budget:
-            break
-    worst_gap = max(np.abs(drawn(category) - wanted).max() for category, wanted, _ in marginals) / budget
-    return np.minimum(rates, max_rate), float(worst_gap)
-
-
-def _ratio(numerator: np.ndarray, denominator: np.ndarray | float) -> np.ndarray:
-    return np.divide(numerator, denominator, out=np.zeros(len(numerator)), where=denominator > 0)

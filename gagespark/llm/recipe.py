@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.llm.exact_dedup import find_exact_copies
-from gagespark.llm.mixing import Target, keyword_topic, mix_to_targets, word_count
+from gagespark.llm.mixing import keyword_topic, mix_to_targets, word_count
 from gagespark.llm.packing import SEQUENCE_TOKENS
+from gagespark.llm.raking import Target
 from gagespark.llm.tokens import token_pieces, tokenizer_file
 from gagespark.llm.url_filter import Rule
 

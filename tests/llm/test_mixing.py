@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gagespark.llm.mixing import Target, keyword_topic, mix_to_targets, word_count
+from gagespark.llm.mixing import keyword_topic, mix_to_targets, word_count
+from gagespark.llm.raking import Target
 from tests.llm.corpus import by_id, rows_of
 
 SCHEMA = "doc_id long, source string, lang string, n_tokens long"
@@ -67,6 +68,26 @@ def test_nulls_and_repeated_rows(spark):
     assert found == pytest.approx({1: 0.2, 2: 0.6, 3: 0.6, 4: 0.3})
 
 
+def assert_raked_alike_on_the_cluster(docs, targets, **options):
+    in_memory = mix_to_targets(docs, targets, **options)
+    on_cluster = mix_to_targets(docs, targets, **options, memory_bytes=0)
+    assert by_id(on_cluster.documents, "rate") == pytest.approx(by_id(in_memory.documents, "rate"))
+    assert by_id(on_cluster.documents, "copies") == by_id(in_memory.documents, "copies")
+    assert on_cluster.worst_gap == pytest.approx(in_memory.worst_gap, abs=1e-9)
+
+
+def test_cells_too_many_for_memory_get_the_same_rates(docs):
+    by_host = docs.withColumn("source", F.col("doc_id") % 500)
+    targets = {"lang": Target({"en": 0.5}), "source": Target(exponent=0.5)}
+    assert_raked_alike_on_the_cluster(by_host, targets, budget_share=0.4)
+
+
+def test_nulls_empty_cells_and_unmet_targets_are_raked_alike_on_the_cluster(spark, like_a_cluster):
+    rows = [(1, None, None, 300), (2, "a", None, 10), (3, "b", None, 0), (4, "unwanted", None, 50)]
+    targets = {"source": Target({"absent": 0.2, "unwanted": 0, None: 0.3}, exponent=0)}
+    assert_raked_alike_on_the_cluster(rows_of(spark, rows, SCHEMA), targets, budget_share=0.5)
+
+
 def test_no_documents_give_no_rows(spark):
     mixture = mix_to_targets(rows_of(spark, [], SCHEMA), {"source": Target()}, budget_share=0.5)
     assert mixture.converged and mixture.documents.collect() == []
