@@ -2,13 +2,14 @@
 
 Each such revisit is joined, as of its time, to the latest earlier full response for the same canonical
 URL. Validators are checked and headers are updated as an HTTP cache would (RFC 9111, 3.2 and 4.3.4).
-All of that is decided from the headers. Payloads are only moved once, at the end.
+All of that is decided from the headers. Payloads are only moved once, at the end. A response that many
+revisits share is copied to several tasks, so that they restore it side by side.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.joins import join_lookup, salted_join
 from gagespark.distributed.staging import staged
 from gagespark.llm.identity import one_row_per_id
 from gagespark.llm.urls import canonical_url
@@ -64,25 +65,29 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("record_id").alias("response_id"), F.struct("fetched_at", "payload_digest", "headers").alias("response")
     )
     resolved = F.col("outcome") == "resolved"
+    matched = captures.where(is_revisit).join(_latest_earlier_response(events), "record_id", "left")
     judged = (
-        captures.where(is_revisit)
-        .join(_latest_earlier_response(events), "record_id", "left")
-        .join(responses, "response_id", "left")
+        _look_up(matched, responses, "response_id")
         .withColumn("outcome", _outcome(F.col("response")))
-        .withColumn("payload_id", F.when(resolved, F.col("response_id")))
+        .select(
+            "record_id",
+            "url",
+            "canonical_url",
+            "fetched_at",
+            "outcome",
+            "response_id",
+            F.col("response.fetched_at").alias("response_fetched_at"),
+            F.when(resolved, _merged_headers(F.col("response.headers"), F.col("headers"))).alias("headers"),
+            F.when(resolved, F.col("response_id")).alias("payload_id"),
+        )
     )
     payloads = one_row_per_id(records, "record_id", "payload").toDF("payload_id", "payload")
-    return judged.join(payloads, "payload_id", "left").select(
-        "record_id",
-        "url",
-        "canonical_url",
-        "fetched_at",
-        "outcome",
-        "response_id",
-        F.col("response.fetched_at").alias("response_fetched_at"),
-        F.when(resolved, _merged_headers(F.col("response.headers"), F.col("headers"))).alias("headers"),
-        "payload",
-    )
+    return _look_up(judged, payloads, "payload_id").drop("payload_id")
+
+
+def _look_up(revisits: DataFrame, responses: DataFrame, key: str) -> DataFrame:
+    """A left join that is balanced by the number of revisits. Their bytes would hide how large it gets."""
+    return salted_join(staged(revisits), responses, [key], "left", split_by="record_id")
 
 
 def _latest_earlier_response(events: DataFrame) -> DataFrame:

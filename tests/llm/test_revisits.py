@@ -1,6 +1,7 @@
 """Resolving not-modified revisits in web archives. All records, and their damage, are made up."""
 
 import random
+from collections import Counter
 
 from gagespark.llm.revisits import resolve_revisits
 from gagespark.llm.urls import canonical_url
@@ -120,5 +121,12 @@ def test_a_url_that_spans_many_tasks_equals_brute_force(spark, like_a_cluster, c
     assert by_id(resolve(spark, records), "response_id") == expected
 
 
+def test_the_revisits_of_one_response_are_restored_by_many_tasks(spark, like_a_cluster):
+    url = "http://a.org/"
+    resolved = resolve(spark, [response("first", url, 0), *(revisit(f"id{n}", url, n) for n in range(1, 401))])
+    tasks = Counter(row.task for row in resolved.selectExpr("payload", "spark_partition_id() AS task").collect())
+    assert tasks.total() == 400 and max(tasks.values()) < 250
+
+
 def test_no_records_give_no_rows(spark):
     assert resolve(spark, []).collect() == []
