@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.components import smallest_reachable
 from gagespark.distributed.joins import Lookup, join_lookup
-from gagespark.distributed.staging import over_all_cores, staged, staged_with_totals
+from gagespark.distributed.staging import LoopTable, over_all_cores, staged, staged_with_totals
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.chosen_paths import SKETCH_SIZE, ChosenPaths, agreement
@@ -118,7 +118,7 @@ def _candidate_links(sets: DataFrame, search: ChosenPaths) -> DataFrame:
     """Links between sets that connect every pair which some run of the search finds."""
     sketches = sets.select("set_id", "sketch")
     members = sets.select("set_id", F.explode("buckets").alias("bucket"))
-    fitting, left_whole = [], []
+    fitting, left_whole, children = [], [], LoopTable("buckets")
     for depth in range(1, search.max_depth + 1):
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("set_id").alias("first"))
         sizes, totals = staged_with_totals(sizes.where(F.col("size") > 1), largest=F.max("size"))
@@ -133,7 +133,7 @@ def _candidate_links(sets: DataFrame, search: ChosenPaths) -> DataFrame:
         large = staged(members.where(~fits).join(sketches, "set_id"))
         dense = Lookup(_dense_buckets(large, search), ["bucket"])
         left_whole.append(dense.join(large, "left_semi"))
-        members = staged(_split(dense.join(large, "left_anti"), search))
+        members = children.replace(_split(dense.join(large, "left_anti"), search))
 
     searched = _search_in_tasks(reduce(DataFrame.unionByName, fitting).join(sketches, "set_id"), search)
     return reduce(DataFrame.unionByName, (rows.select("set_id", "first") for rows in left_whole), searched)
