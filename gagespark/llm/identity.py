@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from gagespark.distributed.joins import Lookup
 
 
-def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+def repeated_ids(rows: DataFrame, key: str) -> Lookup:
+    """The values of `key` that several rows share."""
+    return Lookup(rows.select(key).dropna().groupBy(key).count().where(F.col("count") > 1).select(key), [key])
+
+
+def one_row_per_id(rows: DataFrame, key: str, *columns: str, repeated: Lookup | None = None) -> DataFrame:
     """`key` and `columns`, without rows that have no key. Of rows that share a key, the greatest stays.
 
-    Repeats are found from the keys alone, so a table without any is never shuffled.
+    Repeats are found from the keys alone, so a table without any is never shuffled. A caller that already
+    has the `repeated` keys saves that scan.
     """
     rows = rows.select(key, *columns).where(F.col(key).isNotNull())
-    repeated = Lookup(rows.groupBy(key).count().where(F.col("count") > 1).select(key), [key])
+    repeated = repeated or repeated_ids(rows, key)
     if repeated.is_empty:
         return rows
     chosen = repeated.join(rows, "left_semi").groupBy(key).agg(F.max(F.struct(*columns)).alias("_row"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import join_lookup, salted_join
 from gagespark.distributed.staging import staged
-from gagespark.llm.identity import one_row_per_id
+from gagespark.llm.identity import one_row_per_id, repeated_ids
 from gagespark.llm.urls import canonical_url
 from gagespark.llm.warc import header_value
 
@@ -58,7 +58,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("profile").contains(NOT_MODIFIED_PROFILE), F.col("status") == 304
     )
     heads = staged(records.select("record_id", *_FIELDS, canonical_url(F.col("url")).alias("canonical_url")))
-    captures = one_row_per_id(heads.where(is_response | is_revisit), *heads.columns)
+    copied = repeated_ids(heads, "record_id")
+    captures = one_row_per_id(heads.where(is_response | is_revisit), *heads.columns, repeated=copied)
     captures = captures.withColumn("headers", F.coalesce("headers", F.array()))
     events = captures.select("canonical_url", "fetched_at", is_response.alias("is_response"), "record_id").dropna()
     responses = captures.where(is_response).select(
@@ -81,7 +82,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             F.when(resolved, F.col("response_id")).alias("payload_id"),
         )
     )
-    payloads = one_row_per_id(records, "record_id", "payload").toDF("payload_id", "payload")
+    payloads = one_row_per_id(records, "record_id", "payload", repeated=copied).toDF("payload_id", "payload")
     return _look_up(judged, payloads, "payload_id").drop("payload_id")
 
 
