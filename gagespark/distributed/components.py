@@ -1,13 +1,15 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges never grow in
-number, and even a long chain needs only a logarithmic number of steps.
+number, and even a long chain needs only a logarithmic number of steps. All edges of a component end
+up at its root, so the joins split a node that has very many.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import staged
+from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.staging import LoopTable
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -15,32 +17,35 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Roots themselves, and nodes without a link, have no row.
     """
-    ends = links.columns
+    ends, current = links.columns, LoopTable("edges")
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = staged(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = current.replace(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = staged(_small_star(_large_star(edges)))
+        for step in (_large_star, _small_star):
+            edges = current.replace(step(edges).distinct())
     return edges
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("root", "node")).toDF("node", "neighbour")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
-    around = _both_ways(edges).groupBy("node").agg(F.least(F.min("neighbour"), "node")).toDF("root", "smallest")
-    return edges.join(around, "root").select("node", F.col("smallest").alias("root"))
+    joined = join_lookup(edges, _smallest_below(edges).toDF("root", "smallest"), ["root"], "left", split_by="node")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its smaller neighbours, to the smallest of those."""
-    around = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(around, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    joined = join_lookup(edges, _smallest_below(edges), ["node"], split_by="root")
+    return joined.select(moved.alias("node"), F.col("smallest").alias("root"))
+
+
+def _smallest_below(edges: DataFrame) -> DataFrame:
+    """The `smallest` neighbour of every `node` that has a smaller one."""
+    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
+    both_ways = edges.union(edges.select("root", "node")).toDF("node", "neighbour")
+    nodes = both_ways.groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
     return nodes.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()

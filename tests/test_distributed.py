@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gagespark.distributed.clipping import clip_repeatedly
-from gagespark.distributed.components import smallest_reachable
+from gagespark.distributed.components import _large_star, _small_star, smallest_reachable
 from gagespark.distributed.joins import Lookup, salted_join, with_group_totals
 from gagespark.distributed.ordering import top_rows, with_neighbours, with_position, with_stretch_number
 from gagespark.distributed.pairs import pair_moments
@@ -119,6 +119,18 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     assert_same_rows(smallest_reachable(spark.createDataFrame(links, "a int, b int")), expected)
 
 
+@pytest.mark.parametrize("step, hub", [(_large_star, 1), (_small_star, 600)])
+def test_the_edges_of_a_hub_spread_over_several_tasks(spark, step, hub):
+    spokes = [(max(hub, node), min(hub, node)) for node in range(601) if node != hub]
+    assert largest_partition(staged(step(spark.createDataFrame(spokes, "node int, root int")))) < 300
+
+
+def test_the_rounds_of_a_long_chain_do_not_inflate_its_estimated_size(spark, configure):
+    configure("spark.gagespark.broadcastBytes", "100000")
+    roots = smallest_reachable(spark.range(12).select("id", (F.col("id") + 1).alias("next")))
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 @pytest.mark.parametrize("buckets", [4, 16_384])
 def test_clipping_equals_a_loop_over_the_values(spark, buckets):
     draw = np.random.default_rng(0)
