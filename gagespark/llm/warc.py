@@ -1,9 +1,44 @@
-"""Taking the records of web archives (WARC, ISO 28500) apart."""
+"""Reading web archives (WARC, ISO 28500) and taking their records apart."""
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gagespark.llm.arrays import Batches
+
 _BLANK_LINE = "\r\n\r\n"
+# What precedes every record but the first. A payload may hold the same bytes.
+_RECORD_MARK = b"\nWARC/1."
+_DECLARED_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*0*([0-9]{1,9})[ \t]*(?:\r\n|\Z)", re.IGNORECASE)
+_BATCH_RECORDS = 64
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The `file` and the binary `record` of every record in the `.warc.gz` and `.warc` files at or below `path`.
+
+    Spark's text reader streams each file, on any file system, in pieces that end where a record seems to start.
+    Declared lengths then tell which pieces belong together, so a payload may itself be an archive. A record that
+    declares no length, or one of a gigabyte or more, ends where the next seems to start. The last record of a plain
+    file may be cut short, but a damaged compressed file fails the job. An empty file gives no rows.
+    """
+
+    def pieces(names: str) -> DataFrame:
+        texts = spark.read.text(path, lineSep=_RECORD_MARK.decode(), pathGlobFilter=names, recursiveFileLookup=True)
+        return texts.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").cast("binary").alias("piece"),
+        )
+
+    # Spark never splits a compressed file, so only the pieces of plain ones must be brought back in order.
+    plain = pieces("*.warc").repartition("file").sortWithinPartitions("file", "split", "position")
+    return pieces("*.warc.gz").union(plain).mapInArrow(_join_pieces, "file string, record binary")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -44,6 +79,26 @@ def header_value(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda header: header["name"] == name), 0)["value"]
 
 
+def _join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
+    for file, own_rows in groupby(rows, itemgetter(0)):
+        records = _whole_records(piece.as_py() for _, piece in own_rows)
+        while some := list(islice(records, _BATCH_RECORDS)):
+            yield pa.record_batch({"file": [file] * len(some), "record": some})
+
+
+def _whole_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The records of one file, from the pieces between its record marks."""
+    for number, piece in enumerate(pieces):
+        record = bytearray(_RECORD_MARK.lstrip() if number else b"") + piece
+        head_end = record.find(_BLANK_LINE.encode())
+        declared = _DECLARED_LENGTH.search(record, 0, head_end)
+        size = head_end + len(_BLANK_LINE) + int(declared[1]) if declared else len(record)
+        while len(record) < size and (continued := next(pieces, None)) is not None:
+            record += _RECORD_MARK + continued
+        yield bytes(record[:size])
+
+
 def _field(name: str) -> Column:
     return header_value(F.col("fields"), name)
 

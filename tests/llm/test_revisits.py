@@ -1,11 +1,12 @@
 """Resolving not-modified revisits in web archives. All records, and their damage, are made up."""
 
+import gzip
 import random
 from collections import Counter
 
 from gagespark.llm.revisits import resolve_revisits
 from gagespark.llm.urls import canonical_url
-from gagespark.llm.warc import parse_records
+from gagespark.llm.warc import parse_records, read_archives
 from tests.llm.corpus import by_id, rows_of
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
@@ -130,3 +131,36 @@ def test_the_revisits_of_one_response_are_restored_by_many_tasks(spark, like_a_c
 
 def test_no_records_give_no_rows(spark):
     assert resolve(spark, []).collect() == []
+
+
+def test_archive_files_give_back_the_records_written_to_them(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    draw, nested = random.Random(0), response("nested", "http://b.org/", 0) * 300
+    payloads = [b"", b"\r\n\r\n", nested, b"\nWARC/1.", b"\nWARC/1.\nWARC/1.", draw.randbytes(100_000)]
+    payloads += [draw.randbytes(draw.randrange(200)) for _ in range(100)]
+    records = [response(f"r{number}", "http://a.org/WARC/1.1", 1, payload=body) for number, body in enumerate(payloads)]
+    files = {
+        "by_record.warc.gz": b"".join(map(gzip.compress, records)),
+        "as_one.warc.gz": gzip.compress(b"".join(records)),
+        "plain.warc": b"".join(records),
+    }
+    for name, content in {**files, "empty.warc": b"", "index.cdx": b"not an archive"}.items():
+        (tmp_path / name).write_bytes(content)
+    found = Counter((row.file.rpartition("/")[2], row.record) for row in read_archives(spark, str(tmp_path)).collect())
+    assert found == Counter((name, record.removesuffix(b"\r\n\r\n")) for name in files for record in records)
+
+
+def test_revisits_are_resolved_across_damaged_archive_files(spark, tmp_path):
+    url = "http://a.org/"
+    without_length = b"WARC/1.0\r\nWARC-Type: metadata\r\nContent-Length: many\r\n\r\nnotes\r\n\r\n"
+    cut_short = response("cut", url, 2, payload=b"a longer page")[:-10]
+    (tmp_path / "first.warc").write_bytes(without_length + response("full", url, 1) + cut_short)
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "second.warc.gz").write_bytes(gzip.compress(revisit("again", url, 3)))
+    resolved = resolve_revisits(parse_records(read_archives(spark, str(tmp_path))))
+    assert by_id(resolved, "outcome", "response_id", "payload") == {"again": ("resolved", "full", b"page")}
+
+
+def test_a_folder_without_archives_has_no_records(spark, tmp_path):
+    assert read_archives(spark, str(tmp_path)).isEmpty()
