@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import with_group_totals
-from gagespark.distributed.staging import per_group, staged
+from gagespark.distributed.staging import LoopTable, per_group, staged
 from gagespark.models.routes import route_stops, unit_routes
 from gagespark.operators.database import has_tester, is_production_unit
 
@@ -84,7 +84,8 @@ def _solve_on_cluster(stops: DataFrame) -> DataFrame:
         return F.sum(left * right).over(Window.partitionBy("parameter_name"))
 
     goal = (TOLERANCE * F.max("widest_gap").over(Window.partitionBy("parameter_name"))) ** 2
-    state = staged(
+    current = LoopTable("biases")
+    state = current.replace(
         stops.groupBy(*_TESTER)
         .agg(F.sum(F.col("weight") * F.col("gap")).alias("residual"), F.max(F.abs("gap")).alias("widest_gap"))
         .withColumns({"bias": F.lit(0.0), "direction": residual, "error": dot(residual, residual), "goal": goal})
@@ -106,5 +107,5 @@ def _solve_on_cluster(stops: DataFrame) -> DataFrame:
             .withColumn("direction", residual + dot(residual, residual) / error * direction)
             .withColumn("error", dot(residual, residual))
         )
-        state = staged(state.where(~is_open).unionByName(stepped.select(*state.columns)))
+        state = current.replace(state.where(~is_open).unionByName(stepped.select(*state.columns)))
     return state.select(*_TESTER, "bias")

@@ -47,6 +47,19 @@ def test_biases_minimise_the_penalised_squares(spark, request, tables, max_stops
         assert list(own.n_shared) == list(shared.groupby(rows.tester_name).nunique())
 
 
+def test_a_long_line_of_testers_is_solved_on_the_cluster_as_in_one_task(spark):
+    unit = np.repeat(np.arange(25), 2)
+    tester, values = unit + np.tile([0, 1], 25), np.random.default_rng(0).normal(size=len(unit))
+    rows = pd.DataFrame({"serial": unit.astype(str), "tester_name": tester.astype(str), "value": values})
+    # So many readings couple the testers tightly, and the solver needs a step for each tester.
+    readings = as_readings(spark, pd.concat([rows] * 40))
+    in_task, on_cluster = (
+        {row.tester_name: row.bias for row in bias.fit_tester_bias(readings, max_stops).collect()}
+        for max_stops in (10**6, 0)
+    )
+    assert on_cluster == pytest.approx(in_task, abs=1e-6)
+
+
 def unplanned_readings(n_units, n_testers):
     """Readings with unit, tester, interaction and repeat variances of 9, 4, 1 and 0.25."""
     draw = np.random.default_rng(0)
