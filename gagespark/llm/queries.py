@@ -1,18 +1,24 @@
 """Each corpus operator with its production settings, over a folder of Parquet tables."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.joins import join_lookup, with_group_totals
 from gagespark.llm import recipe
 from gagespark.llm.extraction import extract_main_text
+from gagespark.llm.filter_audit import audit_filters
 from gagespark.llm.language import identify_language, train_language_model
+from gagespark.llm.later_copies import flag_later_copies
 from gagespark.llm.near_dedup import find_near_copies
 from gagespark.llm.packing import pack_pieces
+from gagespark.llm.quality import judge_quality
 from gagespark.llm.repeats import remove_repeats
 from gagespark.llm.search import top_inner_products
 from gagespark.llm.url_filter import filter_urls
 from gagespark.llm.urls import url_path
+from gagespark.llm.vector_codes import compress_vectors
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +95,38 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = recipe.mixture(read_corpus_table(spark, data_dir, "documents"))
     kept = (F.col("copies") > 0).alias("kept")
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", F.col("rate").alias("probability"), kept)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's eight-byte code and error, its label's total error, and a digest of the codebooks.
+
+    Null labels are totalled together. A total that does not fit 64 bits is null.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    compression = compress_vectors(embeddings)
+    labels = embeddings.groupBy("vec_id").agg(F.struct(F.max("label")).alias("label"))
+    total = F.when(F.every(F.isnotnull("error")), F.try_sum("error")).alias("label_error")
+    digest = hashlib.sha256(",".join(map(str, compression.codebooks.ravel())).encode()).hexdigest()
+    return with_group_totals(compression.codes.join(labels, "vec_id"), ["label"], total).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, and whether it compresses like prose of its length."""
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source, what five filters remove at each step of each of their 120 orders.
+
+    A to D are `recipe.text_failures`, and E removes later copies. A document with several labels is good,
+    or toxic, if any of them says so.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    failures = [fails.alias(name) for name, fails in recipe.text_failures(F.col("text")).items()]
+    flagged = flag_later_copies(docs, F.col("source").alias("part"), *failures).withColumnRenamed("is_copy", "E")
+    good, toxic = (F.bool_or(F.col(name) == 1) for name in ("quality", "toxic"))
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
+    labelled = flagged.join(labels.agg(good.alias("good"), toxic.alias("toxic")), "doc_id", "left")
+    return audit_filters(labelled, {name: F.col(name) for name in "ABCDE"})

@@ -1,12 +1,13 @@
 """The production settings of the corpus operators, which the named queries and the pipeline share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.llm.exact_dedup import find_exact_copies
 from gagespark.llm.mixing import keyword_topic, mix_to_targets, word_count
 from gagespark.llm.packing import SEQUENCE_TOKENS
 from gagespark.llm.raking import Target
+from gagespark.llm.text_counts import vocabulary_counts
 from gagespark.llm.tokens import token_pieces, tokenizer_file
 from gagespark.llm.url_filter import Rule
 
@@ -57,3 +58,14 @@ def pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     path = tokenizer_file(TOKENIZER_NAME, tokenizer_dir)
     cut = token_pieces(docs, path, max_tokens=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
     return cut.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def text_failures(text: Column) -> dict[str, Column]:
+    """Whether a text is short (A), poor in words (B), full of capitals (C) or marked up (D). Null counts as empty."""
+    counts = vocabulary_counts(text)
+    return {
+        "A": counts["n_words"] < 200,
+        "B": 100 * counts["n_distinct_words"] < 50 * counts["n_words"],
+        "C": 100 * counts["n_capitals"] > 2 * counts["n_chars"],
+        "D": F.coalesce(text.rlike("[#$%&*|]"), F.lit(False)),
+    }

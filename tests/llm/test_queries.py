@@ -19,6 +19,15 @@ from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
 
+STATEMENTS = {
+    queries.nearest_embeddings: definitions.NEAREST_EMBEDDINGS,
+    queries.exact_copies: definitions.EXACT_COPIES,
+    queries.url_verdicts: definitions.RULED_URLS,
+    queries.vector_codes: definitions.VECTOR_CODES,
+    queries.quality_verdicts: definitions.QUALITY_COUNTS,
+    queries.filter_interactions: definitions.FILTER_INTERACTIONS,
+}
+
 
 @pytest.fixture(scope="module")
 def texts(small_dir):
@@ -27,21 +36,20 @@ def texts(small_dir):
     return table["text"].to_pylist()
 
 
-@pytest.mark.parametrize(
-    "query, table, statement",
-    [
-        (queries.nearest_embeddings, "embeddings", definitions.NEAREST_EMBEDDINGS),
-        (queries.exact_copies, "documents", definitions.EXACT_COPIES),
-        (queries.url_verdicts, "pages", definitions.RULED_URLS),
-    ],
-    ids=["nearest_embeddings", "exact_copies", "url_verdicts"],
-)
-def test_a_query_returns_what_its_statement_defines(spark, medium_dir, query, table, statement):
+def defined_rows(statement, data_dir):
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
-        expected = database.sql(statement).to_arrow_table()
-    result = query(spark, medium_dir).dropna().select(expected.column_names)
-    assert result.toArrow().schema.types == expected.schema.types
+        for table in ("documents", "embeddings", "pages", "labels"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return database.sql(statement).to_arrow_table()
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_corpus_dir"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_a_query_returns_what_its_statement_defines(spark, request, tables, query):
+    data_dir = request.getfixturevalue(tables)
+    expected, result = defined_rows(STATEMENTS[query], data_dir), query(spark, data_dir)
+    result = (result.dropna(subset="rule") if query is queries.url_verdicts else result).select(expected.column_names)
+    assert len(expected) and result.toArrow().schema.types == expected.schema.types
     assert_same_rows(result, (row.values() for row in expected.to_pylist()))
 
 
