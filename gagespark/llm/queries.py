@@ -80,13 +80,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much goes when all repeats of 400 bytes are removed, and a digest of the rest."""
+    """For every document, how much goes when all repeats of 400 bytes are removed, and a digest of the rest.
+
+    It also reports the passages of over fifty words that another document holds too, removed or not.
+    """
+    n_shared = F.aggregate("shared", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_shared.alias("n_shared_bytes"),
+        (F.size("shared") > 0).alias("has_duplicate_passage"),
     )
 
 

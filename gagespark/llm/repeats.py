@@ -1,192 +1,132 @@
 """Removing long passages that occur more than once in a corpus, with run-length indexes.
 
-One index of the whole corpus would not fit a task, so the corpus is sharded without losing a match:
-
-1. Texts are cut into segments such that equal windows have equal anchors. A segment whose anchor occurs
-   nowhere else cannot hold a repeat.
-2. Identical segments collapse, so that a passage is fetched once, with its count, however often it occurs.
-3. The rest are sharded by anchor. Each shard is indexed and streamed through its own index, and the
-   matches that are long enough are marked in every occurrence of the segment.
-4. The segments of an anchor too crowded for one shard are cut again, by longer anchors.
+One index of the whole corpus would not fit a task, so `sharding` deals the corpus into shards without
+losing a match. All shards are searched in one stage: each is indexed and streamed through its own index,
+and its matching statistics mark the long matches.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import Lookup, join_lookup
-from gagespark.distributed.staging import over_all_cores, staged
+from gagespark.distributed.staging import over_all_cores
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.identity import one_row_per_id
-from gagespark.llm.run_length_index import RunLengthIndex
-from gagespark.llm.segments import Segmenter, Segments
+from gagespark.llm.run_length_index import Matches, RunLengthIndex
+from gagespark.llm.segments import Passages
+from gagespark.llm.sharding import ANCHOR_BYTES, by_text, cut_out, joined_spans, shard_members
 
 MIN_LENGTH = 400
-# Shards are filled to about this size, at which sorting their suffixes stays in the processor's cache.
-SHARD_BYTES = 2**18
-# An anchor whose distinct segments are larger than this is crowded.
-ANCHOR_BYTES = 2**18
+# A passage of over fifty words is worth reporting, even if it has too few bytes to be removed.
+SHARED_WORDS = 51
+# Small shards are indexed together up to about this size, at which sorting their suffixes stays in the cache.
+INDEX_BYTES = 2**17
 
-_SLICE_BYTES = 2**20
 
-
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, *, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
-    """For each `doc_id`: `n_bytes`, the `removed` spans (`start`, exclusive `end`) and the `kept` bytes.
+def remove_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, *, shared_words: int = SHARED_WORDS, anchor_bytes: int = ANCHOR_BYTES
+) -> DataFrame:
+    """For each `doc_id`: `n_bytes`, the `removed` spans, the `kept` bytes, and the spans that are `shared`.
 
     A byte of the UTF-8 `text` is removed if it lies in `min_length` bytes that also start anywhere else,
     in the same document or another, overlapping or not. All occurrences go, and matches never cross
-    documents. Spans are maximal and in order. A cut may fall inside a character, so `kept` is binary.
+    documents. Spans have a `start` and an exclusive `end`, and are maximal and in order. A cut may fall
+    inside a character, so `kept` is binary.
+
+    Fifty words often have fewer bytes than that. So `shared` reports, without removing them, the passages that
+    another document holds too and that run from the last byte of a word into the `shared_words`-th word.
+    Such a passage is lengthened to half of `min_length` if it is shorter, and cut to all of it if longer.
 
     A null text counts as empty, and texts of any length are searched whole. Rows without an id are left
-    out, and rows that share an id count once.
+    out, rows that share an id count once, and no rows give none.
     """
-    if not 1 <= min_length <= SHARD_BYTES:
-        raise ValueError(f"min_length must be from 1 to {SHARD_BYTES}")
+    if not (2 <= min_length <= ANCHOR_BYTES and shared_words >= 2):
+        raise ValueError(f"min_length must be from 2 to {ANCHOR_BYTES}, and shared_words at least 2")
     texts = one_row_per_id(docs, "doc_id", "text").select(
         F.col("doc_id").alias("key"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     )
-    anchor_lengths = sorted({max(1, min_length // 4), min_length - min_length // 16, min_length})
-    matches = _long_matches(texts.withColumn("copies", F.lit(1)), min_length, anchor_lengths, anchor_bytes)
-    removed = matches.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-    # This join and the one that fetches the passages are in one plan, and so share one shuffle of the texts.
-    marked = texts.join(removed, "key", "left")
+    matches = _long_matches(texts, Passages(shared_words, min_length), anchor_bytes)
+
+    def spans(of_kind: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(of_kind, F.struct("start", "end"))))
+
+    found = matches.groupBy("key").agg(spans(~F.col("shared")).alias("removed"), spans(F.col("shared")).alias("shared"))
+    # This join and the one that fetches the stretches are in one plan, and so share one shuffle of the texts.
+    marked = texts.join(found, "key", "left")
     cut_text = F.arrow_udf(_without_spans, "binary")(F.when(F.isnotnull("removed"), F.col("text")), "removed")
     return marked.select(
         F.col("key").alias("doc_id"),
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("removed", F.array()).alias("removed"),
         F.coalesce(cut_text, "text").alias("kept"),
+        F.coalesce("shared", F.array()).alias("shared"),
     )
 
 
-def _long_matches(texts: DataFrame, min_length: int, anchor_lengths: Sequence[int], anchor_bytes: int) -> DataFrame:
-    """The maximal spans (`key`, `start`, `end`) of repeats in `texts`, each of which occurs `copies` times."""
-    anchor_length, *longer_anchors = anchor_lengths
-    segments = staged(_cut(texts, min_length, anchor_length))
-    recurring = segments.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("n_anchors")).alias("n"))
-    shared = staged(segments.join(staged(recurring.where(F.col("n") > 1).select("anchor")), "anchor", "left_semi"))
-
-    distinct = shared.groupBy("anchor", "digest", "length").agg(
-        F.min(F.struct("key", "start")).alias("first"), F.sum("copies").alias("copies")
+def _long_matches(texts: DataFrame, passages: Passages, anchor_bytes: int) -> DataFrame:
+    """The maximal spans (`key`, `start`, `end`) of repeated windows, and of passages that are `shared`."""
+    members = shard_members(texts, passages, anchor_bytes)
+    distinct = members.groupBy("shard", "name", (F.col("end") - F.col("start")).alias("length")).agg(
+        F.min(F.struct("key", "start")).alias("first"),
+        # A third copy would change no match.
+        F.least(F.count("*"), F.lit(2)).alias("copies"),
+        (F.min("key") != F.max("key")).alias("in_several"),
     )
-    distinct = staged(distinct.select("first.*", "length", "anchor", "digest", "copies"))
-    loads = distinct.groupBy("anchor").agg(F.sum(F.col("length") + 1).alias("bytes"))
-    is_crowded = (F.col("bytes") > min(anchor_bytes, ANCHOR_BYTES)) & F.lit(bool(longer_anchors))
-    crowded = Lookup(loads.where(is_crowded).select("anchor"), ["anchor"])
-
-    texts = texts.select("key", "text")
-    found = _search_shards(_passages(texts.join(_by_text(crowded.join(distinct, "left_anti")), "key")), min_length)
-    if not crowded.is_empty:
-        wanted = _by_text(crowded.join(distinct, "left_semi"))
-        again = staged(_passages(join_lookup(texts, wanted.select("key"), ["key"], "left_semi").join(wanted, "key")))
-        found = found.union(_long_matches(again, min_length, longer_anchors, anchor_bytes))
-    in_texts = shared.join(found.toDF("digest", "from", "to"), "digest").select(
-        "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
+    stretches = cut_out(texts, by_text(distinct.select("first.*", "length", "shard", "name", "copies", "in_several")))
+    in_texts = members.join(_search_shards(stretches, passages), "name").select(
+        "key", "shared", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
     )
-    return _maximal_spans(in_texts)
-
-
-def _cut(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
-    """The place, anchor and digest of every segment; its bytes are fetched later, if they are needed."""
-
-    def cut_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(min_length, anchor_length)
-        for batch in arrays.text_slices(batches, _SLICE_BYTES):
-            data, offsets = arrays.flat_bytes(batch["text"])
-            if parts := list(segmenter.cut(data, offsets)):
-                found = Segments(*map(np.concatenate, zip(*parts)))
-                contents = _slices(data, offsets[found.text] + found.start, found.length)
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"].take(found.text),
-                        "copies": batch["copies"].take(found.text).cast(pa.int64()),
-                        "start": found.start.astype(np.int32),
-                        "length": found.length.astype(np.int32),
-                        "anchor": found.anchor,
-                        "n_anchors": found.n_anchors,
-                        "digest": list(map(xxhash.xxh3_128_digest, contents)),
-                    }
-                )
-
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, copies long, start int, length int, anchor long, n_anchors long, digest binary"
-    return texts.mapInArrow(cut_segments, schema)
-
-
-def _by_text(segments: DataFrame) -> DataFrame:
-    """One row per text, so that a join does not copy a long text for each of its segments."""
-    wanted = F.struct("start", "length", "anchor", F.col("digest").alias("key"), "copies")
-    return segments.groupBy("key").agg(F.collect_list(wanted).alias("segments"))
+    return joined_spans(in_texts, ["shared"])
 
 
-def _passages(located: DataFrame) -> DataFrame:
-    """The bytes of each text's `segments`, as texts of their own that are named by their digests."""
+def _search_shards(stretches: DataFrame, passages: Passages) -> DataFrame:
+    """Fill indexes with whole shards, and mark the long matches in each stretch `from` and `to` a byte of it."""
 
-    def cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches, _SLICE_BYTES):
-            data, offsets = arrays.flat_bytes(batch["text"])
-            segments = pa.RecordBatch.from_struct_array(batch["segments"].flatten())
-            begins = np.repeat(offsets[:-1], batch["segments"].value_lengths()) + segments["start"].to_numpy()
-            passages = pa.array(_slices(data, begins, segments["length"].to_numpy()), pa.binary())
-            yield segments.drop_columns(["start", "length"]).append_column("text", passages)
-
-    return located.select("text", "segments").mapInArrow(cut_out, "anchor long, key binary, copies long, text binary")
-
-
-def _slices(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> list[memoryview]:
-    view = memoryview(data)
-    return [view[begin : begin + length] for begin, length in zip(begins.tolist(), lengths.tolist())]
-
-
-def _search_shards(passages: DataFrame, min_length: int) -> DataFrame:
-    """Fill shards with whole anchors and mark the long matches of each."""
-
-    def search_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.whole_groups(arrays.text_slices(batches, 8 * SHARD_BYTES), ["anchor"]):
-            bounds = arrays.group_bounds(batch, ["anchor"])
+    def search(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.whole_groups(arrays.text_slices(batches, 16 * INDEX_BYTES), ["shard"]):
+            bounds = arrays.group_bounds(batch, ["shard"])
             loads = pc.binary_length(batch["text"]).to_numpy() + 1
-            for first, end in arrays.portions(np.add.reduceat(loads, bounds[:-1]), SHARD_BYTES):
-                yield _mark_shard(batch.slice(bounds[first], bounds[end] - bounds[first]), min_length)
-
-    by_anchor = over_all_cores(passages, "anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(search_shards, "key binary, start int, end int")
-
-
-def _mark_shard(shard: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    """One span for each unbroken stretch of positions at which a long match starts."""
-    data, offsets = arrays.flat_bytes(shard["text"])
-    is_long = RunLengthIndex(data, offsets, shard["copies"].to_numpy()).matching_statistics() >= min_length
-    passage = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(offsets))
-    bounds = arrays.run_bounds(is_long, passage)
-    marked = is_long[bounds[:-1]]
-    starts, ends = bounds[:-1][marked], bounds[1:][marked] + min_length - 1
-    owner = passage[starts]
-    return pa.record_batch(
-        {
-            "key": shard["key"].take(owner),
-            "start": (starts - offsets[owner]).astype(np.int32),
-            "end": (ends - offsets[owner]).astype(np.int32),
-        }
-    )
-
-
-def _maximal_spans(matches: DataFrame) -> DataFrame:
-    """Join each text's overlapping and touching spans."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        matches.withColumn("after_gap", F.col("start") > reached)
-        .withColumn("span", F.count_if("after_gap").over(in_order))
-        .groupBy("key", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("span")
-    )
+            for first, end in arrays.portions(np.add.reduceat(loads, bounds[:-1]), INDEX_BYTES):
+                yield _mark(batch[bounds[first] : bounds[end]], passages)
+
+    by_shard = over_all_cores(stretches.drop("start", "length"), "shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(search, "name binary, shared boolean, from int, to int")
+
+
+def _mark(stretches: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
+    data, offsets = arrays.flat_bytes(stretches["text"])
+    matches = RunLengthIndex(data, offsets, stretches["copies"].to_numpy()).matching_statistics()
+
+    def as_spans(starts: np.ndarray, ends: np.ndarray, shared: bool) -> pa.RecordBatch:
+        """Join ascending matches where they overlap."""
+        opens = np.concatenate([[True], starts[1:] >= ends[:-1]])[: len(starts)]
+        starts, ends = starts[opens], ends[np.roll(opens, -1)]
+        owner = np.searchsorted(offsets, starts, "right") - 1
+        within = [(places - offsets[owner]).astype(np.int32) for places in (starts, ends)]
+        columns = [stretches["name"].take(owner), np.full(len(owner), shared), *within]
+        return pa.record_batch(columns, ["name", "shared", "from", "to"])
+
+    repeated = np.flatnonzero(matches.longest >= passages.window)
+    shared = _in_several_documents(stretches, matches, *passages.spans(data, offsets))
+    return pa.concat_batches([as_spans(repeated, repeated + passages.window, False), as_spans(*shared, True)])
+
+
+def _in_several_documents(
+    stretches: pa.RecordBatch, matches: Matches, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The passages that more than one document holds. Equal passages lie in consecutive rows of the index."""
+    order = np.argsort(matches.row[starts])
+    firsts = np.flatnonzero((matches.above[starts] < ends - starts)[order])
+    document = stretches["key"].dictionary_encode().indices.to_numpy()[owner[order]]
+    in_several = stretches["in_several"].to_numpy(zero_copy_only=False)[owner[order]]
+    differ = np.minimum.reduceat(document, firsts) < np.maximum.reduceat(document + in_several, firsts)
+    shared = np.sort(order[np.repeat(differ, np.diff(firsts, append=len(order)))])
+    return starts[shared], ends[shared]
 
 
 def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:

@@ -5,6 +5,8 @@ Bounded Space" (2020), and Boucher et al., "PHONI: Streamed Matching Statistics
 References" (2021).
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from gagespark.llm.arrays import offsets_of, run_bounds
@@ -19,6 +21,14 @@ _SEPARATOR, _FIRST_BYTE = 1, 2
 _COMPARED_AT_ONCE = 8
 
 
+class Matches(NamedTuple):
+    """For each byte: the `row` of its suffix, its match with the suffix `above`, and its `longest` match anywhere."""
+
+    row: np.ndarray
+    above: np.ndarray
+    longest: np.ndarray
+
+
 class RunLengthIndex:
     """An index of byte strings that keeps a few numbers per run of their transform, and nothing per byte.
 
@@ -54,25 +64,34 @@ class RunLengthIndex:
         self.first_match, self.last_match = np.zeros_like(starts), np.zeros_like(starts)
         self.first_match[by_symbol[1:]] = self.last_match[by_symbol[:-1]] = shared
 
-    def matching_statistics(self) -> np.ndarray:
-        """For each byte of the strings, the longest match that starts there and elsewhere too.
+    def matching_statistics(self) -> Matches:
+        """For each byte of the strings, how far its suffix matches those next to it in sorted order.
 
-        The strings are streamed backwards through the index, side by side. A suffix's best match is in
-        the row above or below its own. Inside a run that neighbour has the same byte before it, so the
-        match grows by one. At the end of a run the match restarts from the sampled suffixes.
+        Inside a run, a suffix's neighbour has the same byte before it, so one byte back the match grows by
+        one and ends where it did. At the end of a run the match restarts from the sampled suffixes.
         """
-        offsets = offsets_of(self.lengths)
-        statistics = np.zeros(offsets[-1], np.int32)
-        start, position, row = offsets[:-1], offsets[1:], self.end_rows
-        above = below = np.zeros_like(row)
-        while (unfinished := position > start).any():
-            start, position, row = start[unfinished], position[unfinished] - 1, row[unfinished]
-            run = np.searchsorted(self.bounds, row, "right") - 1
-            above = np.where(row == self.bounds[run], self.first_match[run], above[unfinished] + 1)
-            below = np.where(row + 1 == self.bounds[run + 1], self.last_match[run], below[unfinished] + 1)
-            statistics[position] = np.maximum(above, below)
-            row = row + self.shift[run]
-        return statistics
+        rows, position = self._stream(), np.arange(self.lengths.sum(), dtype=np.int32)
+        string_end = np.repeat(self.lengths.cumsum(dtype=np.int32), self.lengths)
+
+        def match_lengths(run_ends: np.ndarray, sampled_matches: np.ndarray) -> np.ndarray:
+            restart = np.full(self.bounds[-1], CAPACITY, np.int32)
+            restart[run_ends + self.shift] = sampled_matches
+            ends = np.minimum(position + restart[rows], string_end)
+            return np.minimum.accumulate(ends[::-1])[::-1] - position
+
+        above = match_lengths(self.bounds[:-1], self.first_match)
+        return Matches(rows, above, np.maximum(above, match_lengths(self.bounds[1:] - 1, self.last_match)))
+
+    def _stream(self) -> np.ndarray:
+        """The row of every suffix, from walking all strings backwards through the index, side by side."""
+        one_back = np.repeat(self.shift, np.diff(self.bounds)) + np.arange(self.bounds[-1])
+        longest_first = np.argsort(-self.lengths)
+        position, row = self.lengths.cumsum()[longest_first], self.end_rows[longest_first]
+        rows = np.empty(self.lengths.sum(), np.int64)
+        for n_unfinished in (len(row) - np.bincount(self.lengths).cumsum()[:-1]).tolist():
+            position, row = position[:n_unfinished] - 1, one_back[row[:n_unfinished]]
+            rows[position] = row
+        return rows
 
 
 def _suffix_ranks(symbols: np.ndarray) -> np.ndarray:

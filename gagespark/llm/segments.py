@@ -12,11 +12,47 @@ from typing import NamedTuple
 import numpy as np
 
 from gagespark.llm.arrays import offsets_of, portions, ranges, run_bounds
+from gagespark.llm.text_counts import WHITE_SPACE
 
 # A long text is hashed in pieces of so many windows, which stay in the processor's cache.
 PIECE_WINDOWS = 2**15
 
 _ODD_BASE = 0x9E3779B97F4A7C15
+_IN_WORD = bytes(byte not in WHITE_SPACE for byte in range(256))
+
+
+class Passages(NamedTuple):
+    """Strings that just reach into their `words`-th word, but have from half a `window` to a whole one."""
+
+    words: int
+    window: int
+
+    @property
+    def shortest(self) -> int:
+        return (self.window + 1) // 2
+
+    def lengths(self, data: np.ndarray) -> np.ndarray:
+        """The length of the passage from each byte on. It depends on no byte outside that passage."""
+        last_bytes, ends = self._word_reach(data)
+        reach = np.repeat(ends, np.diff(last_bytes, prepend=-1)) - np.arange(len(data))
+        return reach.clip(self.shortest, self.window)
+
+    def spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, start and end of every passage that begins at the last byte of a word and fits its text."""
+        starts, ends = self._word_reach(data)
+        ends = starts + (ends - starts).clip(self.shortest, self.window)
+        text = np.searchsorted(offsets, starts, "right") - 1
+        fits = np.flatnonzero(ends[:-1] <= offsets[text[:-1] + 1])
+        return text[fits], starts[fits], ends[fits]
+
+    def _word_reach(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last byte of each word and of the data, and where enough words have begun from there on."""
+        in_word = np.frombuffer(b"\0" + data.tobytes().translate(_IN_WORD) + b"\0", bool)
+        firsts, afters = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+        ends = np.full(len(firsts) + 1, len(data) + self.window)
+        reached = firsts[self.words - 1 :]
+        ends[: len(reached)] = reached + 1
+        return np.append(afters, len(data)) - 1, ends
 
 
 class Segments(NamedTuple):
@@ -30,24 +66,31 @@ class Segments(NamedTuple):
 
 
 class Segmenter:
-    """Cuts texts into segments for windows of `window` bytes, with anchors of `anchor` bytes."""
+    """Cuts texts into segments for windows of `window` bytes, with anchors of `anchor` bytes.
+
+    With `passages`, a window's anchor is sought only in the passage that it opens with, so that equal passages
+    share an anchor too. An anchor must then be no longer than a quarter of a window.
+    """
 
-    def __init__(self, window: int, anchor: int):
-        self.window, self.anchor = window, anchor
+    def __init__(self, window: int, anchor: int, passages: Passages | None = None):
+        self.window, self.anchor, self.passages = window, anchor, passages
+        self.shortest = passages.shortest if passages else window
         longest_chunk = 2 * PIECE_WINDOWS + window
         self.positions = np.arange(longest_chunk, dtype=np.uint64)
         self.position_mask = np.uint64(2 ** longest_chunk.bit_length() - 1)
-        self.powers = np.uint64(_ODD_BASE) ** (self.positions + 1)
-        self.inverse_powers = np.uint64(pow(_ODD_BASE, -1, 2**64)) ** self.positions
+        self.powers, self.inverse_powers = (
+            np.full(longest_chunk, pow(_ODD_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1)
+        )
+        self.powers *= np.uint64(_ODD_BASE)
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Segments]:
-        """The segments of all texts, given end to end. A text shorter than a window has none."""
-        n_windows = np.maximum(np.diff(offsets) - self.window + 1, 0)
-        n_pieces = -(-n_windows // PIECE_WINDOWS)
+        """The segments of all texts, given end to end. A text that holds no window or passage has none."""
+        n_starts = np.maximum(np.diff(offsets) - self.shortest + 1, 0)
+        n_pieces = -(-n_starts // PIECE_WINDOWS)
         text = np.repeat(np.arange(len(n_pieces)), n_pieces)
         start = ranges(0, n_pieces) * PIECE_WINDOWS
-        length = np.minimum(n_windows[text] - start, PIECE_WINDOWS) + self.window - 1
         begin = offsets[text] + start
+        length = np.minimum(offsets[text + 1] - begin, PIECE_WINDOWS + self.window - 1)
         for first, end in portions(length, PIECE_WINDOWS):
             chunk = np.concatenate([data[at : at + size] for at, size in zip(begin[first:end], length[first:end])])
             found = self._cut_pieces(chunk, offsets_of(length[first:end]))
@@ -55,19 +98,27 @@ class Segmenter:
 
     def _cut_pieces(self, data: np.ndarray, offsets: np.ndarray) -> Segments:
         hashes = self._anchor_hashes(data)
-        chosen = self._least_positions(hashes)
-        starts = np.sort(np.concatenate([run_bounds(chosen)[:-1], offsets[:-1]]))
+        least = self._least_hashes(hashes)
+        last = np.arange(len(least))
+        if self.passages:
+            # Three stretches of the shortest length cover a passage of any length.
+            extra = self.passages.lengths(data)[: len(least)] - self.shortest
+            middle, last = last + (extra >> 1), last + extra
+            least = np.minimum(least, np.minimum(least.take(middle, mode="clip"), least.take(last, mode="clip")))
+        piece_ends = np.minimum(last.searchsorted(offsets[1:] - self.shortest, "right"), offsets[:-1] + PIECE_WINDOWS)
+
+        starts = np.sort(np.concatenate([run_bounds(least)[:-1], offsets[:-1]]))
         piece = np.searchsorted(offsets, starts, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(chosen)), offsets[piece + 1] - self.window + 1)
+        ends = np.minimum(np.append(starts[1:], len(least)), piece_ends[piece])
         inside = starts < ends
         starts, ends, piece = starts[inside], ends[inside], piece[inside]
-        anchors = hashes[chosen[starts]].view(np.int64)
+        anchors = hashes[least[starts] & self.position_mask].view(np.int64)
         starts, ends = starts - offsets[piece], ends - offsets[piece]
 
         # In periodic text one anchor recurs every few bytes. Those stretches are joined, up to a bounded length.
         bounds = run_bounds(piece, anchors, starts // (self.window - self.anchor + 1))
-        first, last = bounds[:-1], bounds[1:] - 1
-        length = ends[last] - starts[first] + self.window - 1
+        first, final = bounds[:-1], bounds[1:] - 1
+        length = np.minimum(ends[final] + self.window - 1, np.diff(offsets)[piece[first]]) - starts[first]
         return Segments(piece[first], starts[first], length, anchors[first], np.diff(bounds))
 
     def _anchor_hashes(self, data: np.ndarray) -> np.ndarray:
@@ -77,11 +128,11 @@ class Segmenter:
         hashes = sums[self.anchor :] - sums[: -self.anchor]
         return hashes * self.inverse_powers[: len(hashes)]
 
-    def _least_positions(self, hashes: np.ndarray) -> np.ndarray:
-        """For each window, the leftmost position of its least hash."""
+    def _least_hashes(self, hashes: np.ndarray) -> np.ndarray:
+        """For each stretch of the shortest length, its least hash with the leftmost position of it in the low bits."""
         least = hashes & ~self.position_mask | self.positions[: len(hashes)]
-        covered, wanted = 1, self.window - self.anchor + 1
+        covered, wanted = 1, self.shortest - self.anchor + 1
         while step := min(covered, wanted - covered):
             least = np.minimum(least[:-step], least[step:])
             covered += step
-        return least & self.position_mask
+        return least

@@ -1,7 +1,7 @@
 """Slow and obviously right versions of the operators that SQL cannot state."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 
@@ -33,3 +33,24 @@ def repeats(texts, length):
         spans = [match.span() for match in re.finditer(b"x+", marks)]
         expected[number] = (len(text), spans, bytes(byte for byte, mark in zip(text, marks) if not mark))
     return expected
+
+
+def shared_passages(texts, length, words=51):
+    """Each text's spans of passages that another text holds too, from a table of all passages."""
+    texts, holders, places = [(text or "").encode() for text in texts], defaultdict(set), defaultdict(list)
+    for number, text in enumerate(texts):
+        spans = [word.span() for word in re.finditer(rb"\S+", text)]
+        for at, (_, after) in enumerate(spans):
+            reach = spans[at + words - 1][0] + 2 - after if at + words <= len(spans) else length
+            start, end = after - 1, after - 1 + min(max(reach, (length + 1) // 2), length)
+            if end <= len(text):
+                holders[text[start:end]].add(number)
+                places[number].append((start, end))
+    expected = {}
+    for number, text in enumerate(texts):
+        marks = bytearray(len(text))
+        for start, end in places[number]:
+            if len(holders[text[start:end]]) > 1:
+                marks[start:end] = b"x" * (end - start)
+        expected[number] = [match.span() for match in re.finditer(b"x+", marks)]
+    return expected

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from gagespark.llm.arrays import flat_bytes
 from gagespark.llm.repeats import remove_repeats
 from gagespark.llm.run_length_index import RunLengthIndex
-from gagespark.llm.segments import PIECE_WINDOWS, Segmenter
+from gagespark.llm.segments import PIECE_WINDOWS, Passages, Segmenter
+from gagespark.llm.sharding import shard_members
 from tests.comparing import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose
@@ -24,6 +25,13 @@ def index_of(strings, copies):
     return RunLengthIndex(*flat_bytes(pa.array(strings)), np.array(copies))
 
 
+def assert_equals_brute_force(result, texts, length, words=51):
+    found = by_id(result, "n_bytes", "removed", "kept", "shared")
+    assert {number: row[:3] for number, row in found.items()} == brute_force.repeats(texts, length)
+    assert {number: row[3] for number, row in found.items()} == brute_force.shared_passages(texts, length, words)
+    return found
+
+
 @settings(max_examples=200)
 @given(BYTE_STRINGS, st.lists(st.sampled_from([1, 1, 2, 5]), min_size=6, max_size=6))
 def test_matching_statistics_equal_brute_force(strings, copies):
@@ -32,7 +40,7 @@ def test_matching_statistics_equal_brute_force(strings, copies):
 
     seen = Counter(part for text, n in zip(strings, copies) for parts in from_each_position(text) for part in parts * n)
     expected = [sum(seen[part] > 1 for part in parts) for text in strings for parts in from_each_position(text)]
-    assert index_of(strings, copies[: len(strings)]).matching_statistics().tolist() == expected
+    assert index_of(strings, copies[: len(strings)]).matching_statistics().longest.tolist() == expected
 
 
 def test_the_index_does_not_grow_with_copies():
@@ -54,6 +62,18 @@ def test_every_window_is_in_one_segment_and_equal_windows_share_their_anchor(str
     assert covered == [(number, at) for number, text in enumerate(strings) for at in range(len(text) - window + 1)]
 
 
+@settings(max_examples=200)
+@given(st.lists(st.text("ab ", max_size=60).map(str.encode), min_size=1), st.integers(2, 13), st.integers(2, 4))
+def test_equal_passages_lie_whole_in_segments_with_one_anchor(strings, window, words):
+    passages, (data, offsets) = Passages(words, window), flat_bytes(pa.array(strings))
+    found = Segmenter(window, max(1, window // 4), passages).cut(data, offsets)
+    segments = [(offsets[text] + start, length, own) for part in found for text, start, length, own, _ in zip(*part)]
+    anchors = {}
+    for _, start, end in zip(*passages.spans(data, offsets)):
+        begin, length, own = max(segment for segment in segments if segment[0] <= start)
+        assert end <= begin + length and anchors.setdefault(data[start:end].tobytes(), own) == own
+
+
 def test_removed_spans_equal_brute_force(spark):
     draw = random.Random(1)
     passage, original, long = prose(draw, 300), prose(draw, 900, "fr"), prose(draw, 25_000)
@@ -61,18 +81,36 @@ def test_removed_spans_equal_brute_force(spark):
     texts += [f"A{passage[:400]}B", f"C{passage[:400]}D", f"E{passage[500:899]}F", f"G{passage[500:899]}H"]
     texts += [passage[1000:1200], passage[1200:1400], f"I{passage[1000:1400]}J", "ab" * 50_000, "é" * 150 + "!"]
     texts += [long + long[1000:1450], long[PIECE_WINDOWS - 250 : PIECE_WINDOWS + 500]]
-    found = by_id(remove_repeats(documents(spark, texts)), "n_bytes", "removed", "kept")
-    assert found == brute_force.repeats(texts, 400)
+    found = assert_equals_brute_force(remove_repeats(documents(spark, texts)), texts, 400)
     assert [found[number][1] for number in (7, 8, 9, 11, 15)] == [[], [(0, 401)], [(1, 401)], [], []]
 
 
-def test_anchors_too_crowded_for_a_shard_give_the_same_result(spark, like_a_cluster):
+def test_a_short_passage_of_over_fifty_words_is_reported_only_if_another_document_has_it(spark):
+    draw = random.Random(4)
+    over_fifty, forty, own = (prose(draw, n_words) for n_words in (55, 40, 55))
+    planted = [over_fifty, over_fifty, forty, forty, f"{own} and {own}", ""]
+    texts = [f"{prose(draw, 80)} {passage} {prose(draw, 80)}" for passage in planted]
+    found = assert_equals_brute_force(remove_repeats(documents(spark, texts)), texts, 400)
+    assert [(row[1], len(row[3])) for _, row in sorted(found.items())] == [([], 1)] * 2 + [([], 0)] * 4
+
+
+def test_every_occurrence_of_a_rare_repeat_is_indexed_in_long_stretches(spark):
+    text = prose(random.Random(5), 3000).encode()
+    copies = spark.createDataFrame([(number, text) for number in range(3)], "key long, text binary")
+    members = shard_members(copies, Passages(51, 400)).toPandas()
+    assert members.name.is_unique and 3 * len(text) <= (members.end - members.start).sum() <= 4 * len(text)
+
+
+def test_crowded_anchors_give_the_same_result_from_one_search(spark, like_a_cluster, monkeypatch):
     draw = random.Random(2)
     passage = prose(draw, 40, "de")
     parts = [passage[draw.randrange(30) :][: draw.choice([40, 60, 150])] for _ in range(150)]
     texts = [prose(draw, 12, "de") + part + prose(draw, 12, "de") for part in parts]
-    found = remove_repeats(documents(spark, texts), 64, anchor_bytes=150)
-    assert by_id(found, "n_bytes", "removed", "kept") == brute_force.repeats(texts, 64)
+    docs, steps = documents(spark, texts), []
+    in_python = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *call: steps.append(call[1].__name__) or in_python(*call))
+    assert_equals_brute_force(remove_repeats(docs, 64, shared_words=7, anchor_bytes=150), texts, 64, 7)
+    assert steps == ["cut", "cut", "cut", "search"]
 
 
 def test_a_very_long_text_with_thousands_of_spans(spark):
