@@ -2,82 +2,141 @@
 
 One page alone can be misled, for instance by a discussion that is longer than the article. Most pages
 of its host are not, and they share a template. So every page votes for the path of its best container,
-and is then read again along the paths that won.
+and names the doubtful blocks in it. A page is then extracted again along the path that won, and without
+the blocks that recur beside many different articles, unless that is just how it has been read already.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from gagespark.distributed.joins import join_lookup, with_group_totals
+from gagespark.distributed.joins import Lookup, join_lookup
+from gagespark.distributed.staging import stored
 from gagespark.llm.page_layout import PageLayout
+from gagespark.llm.text_counts import whole_text
 from gagespark.llm.urls import url_host
 
 MIN_VOTES = 2
-# A path needs this share of its host's votes, so a host has at most five templates.
-MIN_SHARE = 0.2
+# A doubtful block is furniture if so many different texts hold it, and this share of its template's pages.
+MIN_RECURRENCES = 3
+RECURRING_SHARE = 0.25
 
+_MARKS = pa.list_(pa.int64())
+_RESULT = {"text": pa.string(), "container": pa.string()}
+_FIRST_READING = pa.struct(_RESULT | {"vote": pa.int64(), "paths": _MARKS, "included": _MARKS, "doubtful": _MARKS})
+_SECOND_READING = pa.struct(_RESULT | {"by_consensus": pa.bool_()})
 
-def winning_paths(pages: DataFrame, *, min_votes: int = MIN_VOTES, min_share: float = MIN_SHARE) -> DataFrame:
-    """The `paths` that each `host` agrees on: most votes first, ties in alphabetical order.
 
-    Pages without a host in their `url`, or without prose in their `html`, do not vote.
-    """
-
-    @F.pandas_udf("string")
-    def vote(html: pd.Series) -> pd.Series:
-        return html.map(_own_path)
+def winning_paths(pages: DataFrame) -> DataFrame:
+    """One row for each `path` that a `host` agrees on, with its `votes` and its hash, the `mark`.
 
-    votes = _with_host(pages).where(F.col("host") != "").select("host", vote("html").alias("path"))
-    tally = votes.groupBy("host", "path").agg(F.count("path").alias("votes"))
-    winners = with_group_totals(tally, ["host"], F.sum("votes").alias("turnout")).where(
-        F.col("votes") >= F.greatest(F.lit(max(min_votes, 1)), min_share * F.col("turnout"))
-    )
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
+    A path wins if at least half of the pages that have prose there vote for it. Templates therefore do not
+    compete, and a host may have any number. Pages without a host or without prose do not vote.
+    """
+    return _tally(_read_alone(pages))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """For each row's whole `html`: `page_id`, `url`, the main `text`, its `container` and `by_consensus`.
 
-    A page is read at the first of its host's `paths` that it has, and else at its own best container.
+    Of its host's `paths` at which a page has prose, it is read at the one with the most votes, the first in
+    the alphabet among equals. Without one it is read at its own best container, the last among equals.
     The paths are by default the `winning_paths` of the same pages. Menus, headers, footers, sidebars,
     notices, adverts, forms, scripts and comments are left out. Character references are decoded, white
     space within a block becomes one space, and blocks are joined by an empty line.
 
-    Every input row, repeated or without an id, votes and gives one row. Null or empty markup, or a page
-    without prose, gives an empty text and no container. A page with a null URL is judged alone.
+    Every input row, repeated or without an id, votes and gives one row, and no rows give none. Null or empty
+    markup, or a page without prose, gives an empty text and no container. A page with a null URL is judged alone.
     """
 
-    @F.pandas_udf("text string, container string, by_consensus boolean")
-    def read(html: pd.Series, host_paths: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_read_page, html, host_paths), columns=["text", "container", "by_consensus"])
+    @F.arrow_udf(from_arrow_type(_SECOND_READING))
+    def read_again(html: pa.Array, winner: pa.Array, recurring: pa.Array) -> pa.Array:
+        return pa.array(map(_second_reading, *(own.to_pylist() for own in (html, winner, recurring))), _SECOND_READING)
+
+    first = stored(_read_alone(pages), "pages_read_alone")
+    winners = Lookup(_tally(first) if paths is None else paths, ["host", "mark"])
+    advice = Lookup(_advice(first, winners), ["page"])
+    as_read = advice.join(first, "left").where(~F.col("again").eqNullSafe(True))
+    corrected = advice.join(_keyed(pages)).where("again").withColumn("main", read_again("html", "winner", "recurring"))
+    return as_read.select("page_id", "url", *_RESULT, F.isnull("again").alias("by_consensus")).unionByName(
+        corrected.select("page_id", "url", "main.*")
+    )
 
-    paths = winning_paths(pages) if paths is None else paths.select("host", "paths")
-    guided = join_lookup(_with_host(pages, "page_id", "url"), paths, ["host"], "left")
-    main = read("html", F.coalesce("paths", F.array()))
-    return guided.select("page_id", "url", main.alias("main")).select("page_id", "url", "main.*")
 
+def _keyed(pages: DataFrame) -> DataFrame:
+    """Rows with one `page` hash get the same advice. Were two different pages to share one, both would cope."""
+    host, html = url_host(F.col("url")), whole_text(F.col("html"))
+    return pages.select("page_id", "url", host.alias("host"), html.alias("html"), F.xxhash64(host, html).alias("page"))
 
-def _with_host(pages: DataFrame, *columns: str) -> DataFrame:
-    html = F.coalesce(F.make_valid_utf8("html"), F.lit(""))
-    return pages.select(*columns, url_host(F.col("url")).alias("host"), html.alias("html"))
 
+def _read_alone(pages: DataFrame) -> DataFrame:
+    """Each page's own text and `vote`, the marks of all its `paths` and `doubtful` blocks, and of those `included`."""
 
-def _own_path(html: str) -> str | None:
-    page = PageLayout(html)
-    best = page.best_container()
-    return None if best is None else page.path(best)
+    @F.arrow_udf(from_arrow_type(_FIRST_READING))
+    def read(html: pa.Array) -> pa.Array:
+        return pa.array([_first_reading(page.as_py()) for page in html], _FIRST_READING)
+
+    first = _keyed(pages).withColumn("html", read("html")).select("page_id", "url", "host", "page", "html.*")
+    return first.withColumn("text_hash", F.xxhash64("text"))
 
 
-def _read_page(html: str, paths: Sequence[str]) -> tuple[str, str | None, bool]:
+def _tally(first: DataFrame) -> DataFrame:
+    is_vote = F.col("mark") == F.col("vote")
+    tally = (
+        first.where(F.col("host") != "")
+        .select("host", "vote", "container", F.explode("paths").alias("mark"))
+        .groupBy("host", "mark")
+        .agg(F.min(F.when(is_vote, F.col("container"))).alias("path"), F.count_if(is_vote).alias("votes"), F.count("*"))
+        .toDF("host", "mark", "path", "votes", "pages")
+    )
+    return tally.where((F.col("votes") >= MIN_VOTES) & (2 * F.col("votes") >= F.col("pages"))).drop("pages")
+
+
+def _recurring_blocks(first: DataFrame, winners: Lookup) -> DataFrame:
+    """The `mark` of every doubtful block that a `host` puts into many articles. Copies of one article count once."""
+    blocks = first.select("host", F.col("vote").alias("mark"), "text_hash", F.explode("included").alias("block"))
+    counted = winners.join(blocks.distinct().groupBy("host", "mark", "block").count())
+    recurring = counted.where(F.col("count") >= F.greatest(F.lit(MIN_RECURRENCES), RECURRING_SHARE * F.col("votes")))
+    return recurring.select("host", F.col("block").alias("mark")).distinct()
+
+
+def _advice(first: DataFrame, winners: Lookup) -> DataFrame:
+    """The `winner` and `recurring` blocks of each `page` that must be read `again`, and the pages without a winner."""
+    agreed = winners.table.unionByName(_recurring_blocks(first, winners), allowMissingColumns=True)
+    marks = first.select("page", "host", "vote", "included", F.explode_outer(F.concat("paths", "doubtful")))
+    marks = marks.withColumnRenamed("col", "mark").withColumn("included", F.array_contains("included", F.col("mark")))
+    is_block = F.col("agreed") & F.isnull("votes")
+    advice = (
+        join_lookup(marks, agreed.withColumn("agreed", F.lit(True)), ["host", "mark"], "left", split_by="page")
+        .groupBy("page")
+        .agg(
+            F.min(F.when(F.isnotnull("votes"), F.struct(-F.col("votes"), "path", "mark")))["mark"].alias("winner"),
+            F.collect_set(F.when(is_block, F.col("mark"))).alias("recurring"),
+            F.count_if(is_block & F.col("included")).alias("n_included"),
+            F.min("vote").alias("vote"),
+        )
+    )
+    again = F.coalesce(F.col("winner") != F.col("vote"), F.lit(False)) | (F.col("n_included") > 0)
+    return advice.select("page", "winner", "recurring", again.alias("again")).where(F.col("again") | F.isnull("winner"))
+
+
+def _first_reading(html: str) -> tuple:
     page = PageLayout(html)
     best = page.best_container()
     if best is None:
+        return "", None, None, [], [], []
+    text, included = page.read(best)
+    paths, doubtful = set(page.path_marks.values()), included.union(page.doubtful.values())
+    return text, page.path(best), page.path_marks[best], list(paths), list(included), list(doubtful)
+
+
+def _second_reading(html: str, winner: int | None, recurring: Collection[int]) -> tuple[str, str | None, bool]:
+    page = PageLayout(html)
+    agreed = page.container_at(winner)
+    container = page.best_container() if agreed is None else agreed
+    if container is None:
         return "", None, False
-    for path in paths:
-        if (container := page.container_at(path)) is not None:
-            return page.text(container), path, True
-    return page.text(best), page.path(best), False
+    return page.read(container, recurring).text, page.path(container), agreed is not None

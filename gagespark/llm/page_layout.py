@@ -1,10 +1,20 @@
-"""Scoring the containers of one page, naming them by generalised paths, and reading their text."""
+"""Scoring the containers of one page, naming them by generalised paths, and reading their text.
+
+Only a tag, a role or a hiding style rules an element out for good. A name merely lowers the score of what
+lies within, so no name can cost a page its article. Inside the chosen container, what is plainly named as
+furniture goes. Lists of links and ambiguous names are only doubtful, and stay unless they recur.
+"""
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Collection, Iterator, Sequence
+from functools import cached_property
+from itertools import groupby, takewhile
+from typing import NamedTuple
+
+import xxhash
 
-from gagespark.llm.html_tree import HEADINGS, Element, HtmlTree
+from gagespark.llm.element_names import Suspicion, announces_content, generalised, is_telling, names_of, suspicion
+from gagespark.llm.html_tree import BLOCKS, HEADINGS, HtmlTree
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
 # Tags and ARIA roles of what surrounds an article.
@@ -14,27 +24,23 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-# Words by which classes and ids commonly name such furniture, and the article itself.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-
-# Classes that tell a state or a subject, such as `has-sidebar` or `tag-cookies`, and not what an element is.
-_INCIDENTAL_CLASS = re.compile(r"^(?:is|no|tag|category|author)[-_]|(?:^|[-_])(?:has|with|and)[-_]")
-_SERIAL_NUMBER = re.compile(r"(?<=[-_])[a-f]*[0-9][0-9a-f]*$|[0-9]{3,}")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The part of a container's score that counts for the container around it.
 _INHERITED = 0.6
 _CONTENT_BONUS = 1.5
-# A list or box is a menu if it has so many links, and they make up this share of its text.
+_WEIGHTS = {Suspicion.NONE: 1.0, Suspicion.HINTED: 0.5, Suspicion.NAMED: 0.02}
+# A list or box may be a menu if it has so many links, and they make up this share of its text.
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
+_MENU_TAGS = frozenset("div ol section td ul".split())
+
+
+class Reading(NamedTuple):
+    """The `text` of a container, and the marks of the `doubtful` blocks that it includes."""
+
+    text: str
+    doubtful: set[int]
 
 
 class PageLayout:
@@ -43,29 +49,33 @@ class PageLayout:
     def __init__(self, html: str):
         tree = HtmlTree(html)
         self.elements, self.runs = tree.elements, tree.runs
-        self.names = [_names(element) for element in self.elements]
+        self.tags = [element.tag for element in self.elements]
+        self.names = [names_of(element) for element in self.elements]
+        self.worded = [run for run in self.runs if not run.text.isspace()]
         own_text = [0] * len(self.elements)
-        for run in self.runs:
+        for run in self.worded:
             own_text[run.element] += len(run.text.strip())
         in_link = self._inherited([element.tag == "a" and "href" in element.attributes for element in self.elements])
-        self.dropped = self._inherited(self._furniture(own_text, in_link))
-        self.own_prose = [0 if link or out else size for size, link, out in zip(own_text, in_link, self.dropped)]
+        self.ruled_out = self._inherited(self._furniture())
+        self.own_prose = [0 if link or out else size for size, link, out in zip(own_text, in_link, self.ruled_out)]
+        self.link_lists = self._link_lists(own_text, in_link)
+        self.suspicions = self._suspicions()
         self.scores = self._scores()
 
     def best_container(self) -> int | None:
-        """The container that this page alone takes for its article; none if it has no prose."""
+        """The container that this page alone takes for its article, the last among equals; none without prose."""
         best = max(reversed(range(len(self.scores))), key=self.scores.__getitem__)
         if not self.scores[best]:
             return None
-        around = list(self._outwards(best))
-        article = next((number for number in around if self.elements[number].tag == "article"), None)
+        around = [number for number in self._outwards_to_furniture(best) if self.scores[number]]
+        article = next((number for number in around if self.tags[number] == "article"), None)
         if article is not None:
             return article
         # A wrapper that adds nothing but headings holds the article's headline.
-        in_heading = self._inherited([element.tag in HEADINGS for element in self.elements])
-        body_text = self._totals([0 if heading else size for size, heading in zip(self.own_prose, in_heading)])
-        prose = self._totals(self.own_prose)
-        wrappers = (number for number in around[:-1] if body_text[number] == body_text[best])
+        in_heading = self._inherited([tag in HEADINGS for tag in self.tags])
+        body_text = self._readable([0 if heading else size for size, heading in zip(self.own_prose, in_heading)])
+        prose = self._readable(self.own_prose)
+        wrappers = (number for number in around if number and body_text[number] == body_text[best])
         return next((number for number in wrappers if prose[number] > prose[best]), best)
 
     def path(self, container: int) -> str:
@@ -73,86 +83,175 @@ class PageLayout:
         around = [self._step(number) for number in self._outwards(container)][1:]
         return " ".join([*reversed(around), self._last_step(container)])
 
-    def container_at(self, path: str) -> int | None:
-        """The best-scored container with this path, if there is one that is not furniture."""
-        steps = path.split(" ")
-        depths = {0: 1}
-        for number, element in enumerate(self.elements[1:], 1):
-            depth = depths.get(element.parent, len(steps))
-            step = self._last_step if depth == len(steps) - 1 else self._step
-            if depth < len(steps) and not self.dropped[number] and step(number) == steps[depth]:
-                depths[number] = depth + 1
-        found = (number for number, depth in depths.items() if depth == len(steps))
+    @cached_property
+    def path_marks(self) -> dict[int, int]:
+        """A hash of the path of every container that has prose."""
+        prose, leading, marks = self._totals(self.own_prose), {}, {}
+        for number, element in enumerate(self.elements):
+            if prose[number]:
+                before = leading.get(element.parent, 0)
+                leading[number] = _mark(self._step(number), before)
+                if self.scores[number]:
+                    marks[number] = _mark(self._last_step(number), before)
+        return marks
+
+    @cached_property
+    def doubtful(self) -> dict[int, int]:
+        """A hash of the text of every block that may or may not be furniture."""
+        hinted = {number for number, level in enumerate(self.suspicions) if level == Suspicion.HINTED}
+        return {number: self._text_mark(number) for number in hinted | self.link_lists if not self.ruled_out[number]}
+
+    def container_at(self, path_mark: int | None) -> int | None:
+        """The best-scored container with this path, the first among equals; none unless one has prose."""
+        found = (number for number, mark in self.path_marks.items() if mark == path_mark)
         return max(found, key=self.scores.__getitem__, default=None)
 
-    def text(self, container: int) -> str:
-        """The blocks of a container, and of the like-named siblings that continue it, without their furniture."""
-        chosen = self.elements[container]
-        continues = chosen.tag == "section" or (chosen.tag == "div" and bool(self.names[container]))
-        kind = (chosen.parent, chosen.tag, self.names[container])
-        inside = self._inherited(
-            [
-                element is chosen or (continues and (element.parent, element.tag, names) == kind)
-                for element, names in zip(self.elements, self.names)
-            ]
-        )
-        runs = (run for run in self.runs if inside[run.element] and not self.dropped[run.element])
+    def read(self, container: int, recurring: Collection[int] = ()) -> Reading:
+        """The blocks of a container and of the siblings that belong with it, without their furniture.
+
+        A doubtful block goes if its mark is among the `recurring` ones, or if the page shows it outside the
+        article too. A list of links also goes if it comes before all prose, or if the container is the whole body.
+        """
+        siblings = self._companions(container)
+        inside = self._inherited([number == container or number in siblings for number in range(len(self.tags))])
+        doubtful = {number: mark for number, mark in self.doubtful.items() if inside[number] and number != container}
+        doubtful |= {number: self._text_mark(number) for number in siblings}
+        elsewhere = {mark for number, mark in self.doubtful.items() if not inside[number]}.union(recurring)
+        opening = next(run.element for run in self.worded if inside[run.element] and self.own_prose[run.element])
+        menus = {number for number in self.link_lists if number < opening or container == 0}
+
+        def goes(number: int) -> bool:
+            return self.suspicions[number] == Suspicion.NAMED or number in menus or doubtful.get(number) in elsewhere
+
+        gone = self._inherited([own and number != container and goes(number) for number, own in enumerate(inside)])
+        shown = [own and not (dropped or out) for own, dropped, out in zip(inside, gone, self.ruled_out)]
+        runs = (run for run in self.runs if shown[run.element])
         blocks = ("".join(run.text for run in block) for _, block in groupby(runs, lambda run: run.paragraph))
-        return "\n\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
-
-    def _furniture(self, own_text: Sequence[int], in_link: Sequence[bool]) -> list[bool]:
-        """What its tag, role or name gives away, and menus. A wrapper of the headline and most prose is neither."""
-        tags = [element.tag for element in self.elements]
-        link_text = [size * link for size, link in zip(own_text, in_link)]
-        prose = self._totals([size - linked for size, linked in zip(own_text, link_text)])
-        landmarks = self._totals([tag in ("main", "h1") for tag in tags])
-        in_code = self._inherited([tag in ("pre", "code") for tag in tags])
-        text, links = list(own_text), [int(tag == "a") for tag in tags]
-
-        def is_furniture(number: int, tag: str) -> bool:
-            if tag in _FURNITURE_TAGS or _is_set_aside(self.elements[number].attributes):
-                return True
-            if landmarks[number] and 2 * prose[number] > prose[0]:
-                return False
-            if tag == "form" or (not in_code[number] and self._is_called(number, _FURNITURE_WORDS)):
+        text = "\n\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
+        return Reading(text, {mark for number, mark in doubtful.items() if shown[number] and mark})
+
+    def _companions(self, container: int) -> set[int]:
+        """The like-named siblings that continue a container and, in a content area, its lead and loose blocks."""
+        parent, tag, names = self.elements[container].parent, self.tags[container], self.names[container]
+        if tag not in ("div", "section"):
+            return set()
+        in_content_area = self.tags[parent] == "main" or announces_content(self.names[parent])
+
+        def belongs(number: int) -> bool:
+            if (self.tags[number], self.names[number]) == (tag, names) and (names or tag == "section"):
                 return True
-            mostly_links = links[number] >= _MENU_LINKS and link_text[number] >= _MENU_LINK_SHARE * text[number]
-            return mostly_links and tag in ("ul", "ol", "div", "td", "section")
+            is_lead_or_loose = number < container or self.tags[number] not in _CONTAINERS
+            is_suspect = self.suspicions[number] or number in self.link_lists
+            return in_content_area and not is_suspect and (is_lead_or_loose or announces_content(self.names[number]))
+
+        siblings = (number for number, element in enumerate(self.elements) if element.parent == parent)
+        return set(filter(belongs, siblings)) - {0, container}
+
+    def _furniture(self) -> list[bool]:
+        """What a tag, role or style gives away. A wrapper of `main` and an article's own titled header are not."""
+        furniture = [own.tag in _FURNITURE_TAGS or _is_set_aside(own.attributes) for own in self.elements]
+        if "main" in self.tags:
+            for number in self._outwards(self.tags.index("main")):
+                furniture[number] = False
+        if "header" in self.tags:
+            in_article = self._inherited([tag == "article" for tag in self.tags])
+            for heading in (element for element in self.elements if element.tag in HEADINGS):
+                furniture[heading.parent] &= not (self.tags[heading.parent] == "header" and in_article[heading.parent])
+        return furniture
 
-        # From the inside out, so that the links of a menu do not make the box around it one too.
-        furniture = [False] * len(tags)
-        for number in range(len(tags) - 1, 0, -1):
-            furniture[number] = is_furniture(number, tags[number])
-            if not furniture[number]:
+    def _link_lists(self, own_text: Sequence[int], in_link: Sequence[bool]) -> set[int]:
+        """From the inside out, so that the links of a list do not make the box around it one too."""
+        text, link_text = list(own_text), [size * link for size, link in zip(own_text, in_link)]
+        links, found = [int(tag == "a") for tag in self.tags], set()
+        for number in range(len(self.tags) - 1, 0, -1):
+            mostly_links = links[number] >= _MENU_LINKS and link_text[number] >= _MENU_LINK_SHARE * text[number]
+            if mostly_links and self.tags[number] in _MENU_TAGS:
+                found.add(number)
+            elif not self.ruled_out[number]:
                 for counts in (text, link_text, links):
                     counts[self.elements[number].parent] += counts[number]
-        return furniture
+        return found
+
+    def _suspicions(self) -> list[Suspicion]:
+        """What names suggest. They say nothing of code, of words in a sentence, or of a wrapper of the article."""
+        levels = [Suspicion.NONE] * len(self.tags)
+        suspects = [n for n, names in enumerate(self.names) if self.tags[n] == "form" or any(map(suspicion, names))]
+        if not suspects:
+            return levels
+        prose, in_code = self._totals(self.own_prose), self._inherited([tag in ("pre", "code") for tag in self.tags])
+        landmarks = self._totals([tag in ("main", "h1") for tag in self.tags])
+        articles = self._totals([tag == "article" for tag in self.tags])
+        for number in suspects:
+            holds_article = landmarks[number] or (articles[number] and not is_telling(self.names[number]))
+            if in_code[number] or self._is_in_sentence(number) or (holds_article and 2 * prose[number] > prose[0]):
+                continue
+            heading = self._opening_heading(number)
+            level = max((suspicion(name, heading) for name in self.names[number]), default=Suspicion.NONE)
+            only_links = number in self.link_lists or not prose[number]
+            levels[number] = Suspicion.NAMED if self.tags[number] == "form" or (level and only_links) else level
+        return levels
 
     def _scores(self) -> list[float]:
-        """Each container's prose, counting less the deeper it is nested in other containers."""
-        gathered = list(map(float, self.own_prose))
-        scores = [0.0] * len(gathered)
+        """Each container's prose, counting less the deeper it is nested and the more suspect its surroundings are."""
+        weights = [_WEIGHTS[level] for level in self.suspicions]
+        for number, element in enumerate(self.elements):
+            weights[number] = min(weights[number], weights[element.parent])
+        gathered, scores = list(map(float, self.own_prose)), [0.0] * len(weights)
         headlined = {element.parent for element in self.elements if element.tag == "h1"}
         for number, element in reversed(list(enumerate(self.elements))):
             if element.tag in _CONTAINERS:
-                announced = element.tag in ("article", "main") or self._is_called(number, _CONTENT_WORDS)
-                scores[number] = gathered[number] * (_CONTENT_BONUS if announced or number in headlined else 1)
+                announced = element.tag in ("article", "main") or announces_content(self.names[number])
+                bonus = _CONTENT_BONUS if announced or number in headlined else 1
+                scores[number] = gathered[number] * bonus * weights[number]
                 gathered[number] *= _INHERITED
-            gathered[element.parent] += gathered[number]
+            if self.suspicions[number] != Suspicion.NAMED:
+                gathered[element.parent] += gathered[number] * _WEIGHTS[self.suspicions[number]]
         return scores
 
-    def _is_called(self, number: int, words: frozenset[str]) -> bool:
-        return any(word.lower() in words for name in self.names[number] for word in _words(name))
+    @cached_property
+    def _run_spans(self) -> tuple[list[int], list[int]]:
+        """The first of the `worded` runs within each element, and the one after its last."""
+        first, after = [len(self.worded)] * len(self.tags), [0] * len(self.tags)
+        for place, run in enumerate(self.worded):
+            first[run.element], after[run.element] = min(first[run.element], place), place + 1
+        for number in range(len(self.tags) - 1, 0, -1):
+            parent = self.elements[number].parent
+            first[parent], after[parent] = min(first[parent], first[number]), max(after[parent], after[number])
+        return first, after
+
+    @cached_property
+    def _text_hashes(self) -> list[int]:
+        own = [0] * len(self.tags)
+        for run in self.worded:
+            own[run.element] += _mark(run.text.strip())
+        return self._totals(own)
+
+    def _text_mark(self, number: int) -> int:
+        return self._text_hashes[number] % 2**63
+
+    def _is_in_sentence(self, number: int) -> bool:
+        """Whether an inline element shares a paragraph with words outside it."""
+        if self.tags[number] in BLOCKS:
+            return False
+        edges = [own[number] for own in self._run_spans if 0 < own[number] < len(self.worded)]
+        return any(self.worded[edge - 1].paragraph == self.worded[edge].paragraph for edge in edges)
+
+    def _opening_tag(self, number: int) -> str | None:
+        return next((child.tag for child in self.elements[number + 1 : number + 2] if child.parent == number), None)
+
+    def _opening_heading(self, number: int) -> str:
+        if self._opening_tag(number) not in HEADINGS:
+            return ""
+        first, after = (own[number + 1] for own in self._run_spans)
+        return " ".join(run.text for run in self.worded[first:after])
 
     def _step(self, number: int) -> str:
-        general = {_SERIAL_NUMBER.sub("*", name) for name in self.names[number]}
-        return ".".join([self.elements[number].tag, *sorted(general)])
+        return ".".join([self.tags[number], *generalised(self.names[number])])
 
     def _last_step(self, number: int) -> str:
         """A box without a name is told from its like by the tag that it opens with, as in `div>h1`."""
-        step = self._step(number)
-        opening = [child.tag for child in self.elements[number + 1 : number + 2] if child.parent == number]
-        return ">".join([step, *opening]) if step in ("div", "section", "td") else step
+        step, opening = self._step(number), self._opening_tag(number)
+        return f"{step}>{opening}" if opening and step in ("div", "section", "td") else step
 
     def _outwards(self, number: int) -> Iterator[int]:
         while number:
@@ -160,33 +259,30 @@ class PageLayout:
             number = self.elements[number].parent
         yield 0
 
+    def _outwards_to_furniture(self, number: int) -> Iterator[int]:
+        """The element and those around it from which it would still be read."""
+        return takewhile(lambda outer: self.suspicions[outer] != Suspicion.NAMED, self._outwards(number))
+
     def _inherited(self, flags: list[bool]) -> list[bool]:
         """Whether each element, or one around it, is flagged."""
         for number, element in enumerate(self.elements):
             flags[number] |= flags[element.parent]
         return flags
 
-    def _totals(self, own: Sequence[int]) -> list[int]:
-        """The sum over each element and all within it."""
+    def _totals(self, own: Sequence[int], apart: Collection[int] = ()) -> list[int]:
+        """The sum over each element and all within it, except what lies in one that is set `apart`."""
         totals = list(own)
         for number in range(len(totals) - 1, 0, -1):
-            totals[self.elements[number].parent] += totals[number]
+            if number not in apart:
+                totals[self.elements[number].parent] += totals[number]
         return totals
 
-
-def _names(element: Element) -> list[str]:
-    """The classes and id that tell what an element is. A heading's id only repeats its words."""
-    if not element.attributes:
-        return []
-    identifier = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    names = f"{element.attributes.get('class', '')} {identifier}".split()
-    return [name for name in names if not _INCIDENTAL_CLASS.search(name)]
+    def _readable(self, own: Sequence[int]) -> list[int]:
+        return self._totals(own, {number for number, level in enumerate(self.suspicions) if level == Suspicion.NAMED})
 
 
-def _words(name: str) -> list[str]:
-    """The words of a name like `ad-slot2` or `cookieBar`. Generated parts, like `x7ad3`, have none."""
-    parts = (part.rstrip("0123456789") for part in re.split("[-_]", name))
-    return [word for part in parts if part.isalpha() for word in _WORD.findall(part)]
+def _mark(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
 def _is_set_aside(attributes: dict[str, str]) -> bool:

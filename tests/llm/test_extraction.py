@@ -1,6 +1,7 @@
 """Main-text extraction by consensus host paths. All pages are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -15,7 +16,7 @@ STORY = "The story itself, told at some length."
 def alone(html):
     page = PageLayout(html)
     best = page.best_container()
-    return "" if best is None else page.text(best)
+    return "" if best is None else page.read(best).text
 
 
 @pytest.mark.parametrize(
@@ -60,6 +61,28 @@ def test_furniture_goes_inside_and_beside_the_article(furniture):
     assert alone(f"<body>{noise}<div><p>{STORY}</p>{noise}<p>End.</p></div>{noise}") == f"{STORY}\n\nEnd."
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        (f"<div>Hi</div><div class=layout-sidebar-left><article><h2>Head</h2><p>{STORY}</article>", ["Head", STORY]),
+        (f"<div class=sidebar><div class=ad-wrapper><p>{STORY}</div></div>", [STORY]),
+        (f"<header>never closed <main><p>{STORY}</main>", [STORY]),
+        (f"<article><header><h1>Head</h1></header><p>{STORY}</article>", ["Head", STORY]),
+        (f"<article><p>{STORY}<section id=related-work><p>Others tried.</section></article>", [STORY, "Others tried."]),
+        (f"<article><p>{STORY}<section id=cookie-dough><h2>Cookie dough</h2>Mix.", [STORY, "Cookie dough", "Mix."]),
+        ("<article><p>It fell to <span class=share-price>9 euros</span> today.", ["It fell to 9 euros today."]),
+        ("<article><p>The <i class=menu>plat du jour</i></p><span class=ad>Buy</span>", ["The plat du jour"]),
+        (f"<article><p>{STORY}<ul>{'<li><a href=/x>Source</a>' * 3}</ul></article>", [STORY, *["Source"] * 3]),
+        (f"<article><ul>{'<li><a href=/x>Home</a>' * 3}</ul><p>{STORY}</article>", [STORY]),
+        (f"<main><div class=lead>Lead.</div><div class=story>{STORY}</div><div>Nice!</div></main>", ["Lead.", STORY]),
+        (f"<article><p>{STORY}<div class=related-posts>More</div><div class=comment-thread>Nice!</div>", [STORY]),
+        ("<td><div class=k1>first</div><td><div class=k2>final</div>", ["final"]),
+    ],
+)
+def test_names_and_links_alone_cost_an_article_nothing(html, blocks):
+    assert alone(html).split("\n\n") == blocks
+
+
 def test_the_hosts_vote_corrects_pages_that_would_be_misread_alone(spark, like_a_cluster):
     draw, rows, expected = random.Random(0), [], {}
     for number in range(44):
@@ -71,13 +94,43 @@ def test_the_hosts_vote_corrects_pages_that_would_be_misread_alone(spark, like_a
     assert alone(rows[0][2]) != expected[0]
     pages = rows_of(spark, rows, SCHEMA)
     paths = winning_paths(pages)
-    assert by_id(paths, "paths") == {
-        "a.org": ["body div.item-*.k1", "body div.item-*.k3"],
-        "b.org": ["body div.item-*.k2", "body div.item-*.k3"],
-    }
+    assert sorted(map(tuple, paths.select("host", "path", "votes").collect())) == [
+        *[("a.org", "body div.item-*.k1", 14), ("a.org", "body div.item-*.k3", 6)],
+        *[("b.org", "body div.item-*.k2", 14), ("b.org", "body div.item-*.k3", 6)],
+    ]
     assert by_id(extract_main_text(pages, paths), "text") == expected
 
 
+def test_the_vote_over_many_hosts_and_templates_equals_a_plain_tally(spark):
+    draw, rows, offers = random.Random(3), [], {}
+    for number in range(900):
+        host, (own, other) = f"h{draw.choice([0] * 20 + list(range(40)))}.org", draw.sample("abcdefgh", 2)
+        offers[number] = host, {f"body div.{own}": prose(draw, 60), f"body div.{other}": prose(draw, 5)}
+        boxes = (f"<div class={path[-1]}>{text}</div>" for path, text in offers[number][1].items())
+        rows.append((number, f"http://{host}/", "".join(boxes)))
+    votes = Counter((host, next(iter(texts))) for host, texts in offers.values())
+    present = Counter((host, path) for host, texts in offers.values() for path in texts)
+
+    def expected(host, texts):
+        winners = [(-votes[host, path], path) for path in texts if votes[host, path] >= max(2, present[host, path] / 2)]
+        return texts[min(winners)[1] if winners else next(iter(texts))], bool(winners)
+
+    found = by_id(extract_main_text(rows_of(spark, rows, SCHEMA)), "text", "by_consensus")
+    assert found == {number: expected(*offer) for number, offer in offers.items()}
+
+
+def test_eight_templates_agree_an_empty_winner_is_passed_over_and_recurring_blocks_go(spark):
+    draw = random.Random(4)
+    follow = f"<ul>{'<li><a href=/x>Follow us</a>' * 3}</ul><p class=legal-notice>No liability."
+    texts = [prose(draw, 40) for _ in range(32)]
+    bodies = [f"<div class={'abcdefgh'[number % 8]}><p>{text}{follow}</div>" for number, text in enumerate(texts)]
+    bodies += [f"<div class=a> </div><div class=z>{STORY}</div>"]
+    bodies += [f"<div class=b><p>{STORY}<p class=legal-notice>Its own note.</div>"] * 3
+    pages = rows_of(spark, [(number, "http://a.org/", body) for number, body in enumerate(bodies)], SCHEMA)
+    expected = [(text, True) for text in texts] + [(STORY, False)] + [(f"{STORY}\n\nIts own note.", True)] * 3
+    assert by_id(extract_main_text(pages), "text", "by_consensus") == dict(enumerate(expected))
+
+
 def test_boxes_without_names_are_told_apart_by_how_they_open(spark):
     draw = random.Random(2)
     stories = [prose(draw, 2 if number == 0 else 60) for number in range(6)]
