@@ -1,39 +1,29 @@
 """Language identification: a text belongs to the language whose byte model compresses it best."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
-from gagespark.distributed.staging import staged
+from gagespark.distributed.staging import staged_with_totals
 from gagespark.llm.arrays import Batches
-from gagespark.llm.ppm import MAX_ORDER, ContextTree, gram_windows
+from gagespark.llm.code_lengths import UNITS_PER_BIT, LanguageModel, with_code_lengths
+from gagespark.llm.ppm import MAX_ORDER, gram_windows
 
 UNDETERMINED = "und"
 ORDER = 3
-# The nodes of all trees together. A node takes at most 32 bytes, so a model stays below 64 MB.
-MAX_NODES = 2_000_000
+# The nodes that a task holds at once. A node takes at most 32 bytes, so that is about 64 MB.
+TASK_NODES = 2_000_000
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """A frozen context tree for each language, with contexts of up to `order` bytes."""
-
-    order: int
-    trees: Mapping[str, ContextTree]
-
-
-def train_language_model(docs: DataFrame, *, order: int = ORDER, max_nodes: int = MAX_NODES) -> LanguageModel:
+def train_language_model(docs: DataFrame, *, order: int = ORDER) -> LanguageModel:
     """Count the byte contexts of every whole `text` by its `lang`.
 
-    Rows with a null language or a null or empty text teach nothing, and repeated rows count each time.
-    The languages share `max_nodes` equally. One that needs more keeps its most frequent grams, and
-    predicts the others from shorter contexts.
+    Every context is kept, so a language's tree depends on its own texts alone. Rows with a null language or a
+    null or empty text teach nothing, repeated rows count each time, and no rows give a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -47,57 +37,42 @@ def train_language_model(docs: DataFrame, *, order: int = ORDER, max_nodes: int
 
     labelled = docs.select("lang", F.col("text").cast("binary")).dropna()
     longest = _summed(labelled.mapInArrow(count_grams, "lang string, gram long, n long"))
-    counts = staged(_summed(longest.withColumn("gram", F.explode(_suffixes(F.col("gram"), order)))))
-    nodes = _most_frequent(counts, max_nodes).toArrow().to_pandas().sort_values("gram")
-    trees = {
-        lang: ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
-        for lang, own in nodes.groupby("lang")
-    }
-    return LanguageModel(order, trees)
+    counts, totals = staged_with_totals(
+        _summed(longest.withColumn("gram", F.explode(_suffixes(F.col("gram"), order)))),
+        nodes=F.count("*"),
+        names=F.to_json(F.collect_set("lang")),
+    )
+    return LanguageModel(order, tuple(sorted(json.loads(totals["names"]))), counts, totals["nodes"])
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, *, task_nodes: int = TASK_NODES) -> DataFrame:
     """`docs` with `lang_pred`, `score` and `bits_per_byte` for each whole `text`, replacing columns so named.
 
     The prediction is the language with the shortest code, the first by name among equals. The score is
     its probability given the text, with all languages equally likely beforehand. A text that is null
     or has no letter, like any text under a model without languages, gets `und`, a score of 0 and no
-    bits. Every row is judged alone, whatever its other columns hold, and nothing is shuffled.
-    """
-    names, order = sorted(model.trees), model.order
-    shipped = docs.sparkSession.sparkContext.broadcast([tuple(model.trees[name]) for name in names])
-
-    @F.arrow_udf("lang string, score double, bits double")
-    def shortest_code(texts: pa.Array) -> pa.Array:
-        bits = _code_lengths(texts, [ContextTree(*tree) for tree in shipped.value], order)
-        least = bits.min(axis=0)
-        fields = [pa.array(names).take(bits.argmin(axis=0)), 1 / np.exp2(least - bits).sum(axis=0), least]
-        return pa.StructArray.from_arrays(fields, ["lang", "score", "bits"], mask=texts.is_null())
+    bits. Every row is judged alone, whatever its other columns hold, and no rows give none.
 
+    A model of up to `task_nodes` is broadcast, and nothing is shuffled. A larger one gives exactly the same
+    results from parts of that size.
+    """
     with_letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
-    # Marked like this, the function is not run a second time for a later filter on its result.
-    best = shortest_code.asNondeterministic()(with_letters) if names else F.lit(None).cast(shortest_code.returnType)
-    return docs.withColumn("lang_pred", best).withColumns(
-        {
-            "lang_pred": F.coalesce("lang_pred.lang", F.lit(UNDETERMINED)),
-            "score": F.coalesce("lang_pred.score", F.lit(0.0)),
-            "bits_per_byte": F.try_divide("lang_pred.bits", F.octet_length("text")),
-        }
+    lengths, least = F.col("lang_pred"), F.array_min("lang_pred")
+    odds = F.aggregate(lengths, F.lit(0.0), lambda total, own: total + F.pow(2, (F.col("score") - own) / UNITS_PER_BIT))
+    best = F.get(F.lit(list(model.names)).cast("array<string>"), F.array_position(lengths, least).cast("int") - 1)
+    return (
+        with_code_lengths(docs, "lang_pred", with_letters, model, task_nodes)
+        .withColumn("score", least)
+        .withColumns(
+            {
+                "lang_pred": F.coalesce(best, F.lit(UNDETERMINED)),
+                "score": F.coalesce(F.try_divide(F.lit(1.0), odds), F.lit(0.0)),
+                "bits_per_byte": F.try_divide(least / UNITS_PER_BIT, F.octet_length("text")),
+            }
+        )
     )
 
 
-def _code_lengths(texts: pa.Array, trees: Sequence[ContextTree], order: int) -> np.ndarray:
-    """The bits of each text (columns) under each tree (rows). A tree is walked once per distinct gram."""
-    bits = np.zeros((len(trees), len(texts)))
-    for grams, offsets in gram_windows(texts, order):
-        coded = pc.dictionary_encode(grams)
-        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        present = np.flatnonzero(np.diff(offsets))
-        for tree_bits, tree in zip(bits, trees):
-            tree_bits[present] += np.add.reduceat(tree.code_lengths(distinct)[codes], offsets[present])
-    return bits
-
-
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
@@ -105,16 +80,3 @@ def _summed(counts: DataFrame) -> DataFrame:
 def _suffixes(gram: Column, order: int) -> Column:
     leading_ones = [1 << (8 * length) for length in range(1, order + 2)]
     return F.array_compact(F.array(*(F.when(gram >= one, gram % one + one) for one in leading_ones)))
-
-
-def _most_frequent(counts: DataFrame, max_nodes: int) -> DataFrame:
-    """Each language's grams from the least count on at which they fit its share of `max_nodes`.
-
-    No suffix is rarer than its gram, so what remains is still a tree. Counts are taken in steps of 4%,
-    which leaves at most a thousand rows per language to rank.
-    """
-    share = max_nodes // max(1, counts.select("lang").distinct().count())
-    counts = counts.withColumn("step", F.floor(16 * F.log2("n")))
-    at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("step")))
-    steps = counts.groupBy("lang", "step").count().withColumn("nodes", at_least).where(F.col("nodes") <= share)
-    return join_lookup(counts, steps, ["lang", "step"], "left_semi").drop("step")

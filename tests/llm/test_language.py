@@ -62,10 +62,25 @@ def test_code_lengths_equal_those_of_a_textbook_coder(spark, order):
         assert row.score == pytest.approx(1 / sum(2 ** (least - other) for other in bits.values()))
 
 
-def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(spark):
-    pruned = train_language_model(rows_of(spark, labelled(0, 20, 80), SCHEMA), max_nodes=900)
-    for tree in pruned.trees.values():
-        assert 200 < len(tree.grams) <= 300
+@pytest.mark.parametrize("order, task_nodes", [(0, 10), (3, 900)])
+def test_a_model_too_large_for_a_task_scores_exactly_like_a_whole_one(spark, like_a_cluster, order, task_nodes):
+    model = train_language_model(rows_of(spark, labelled(0, 20, 80), SCHEMA), order=order)
+    odd = [(None, text, None) for text in (None, "", "12", "t", "t", "\x00Zoo \N{GRINNING FACE}", "the ü " * 400_000)]
+    docs = rows_of(spark, labelled(5, 9, 30) + odd, SCHEMA)
+    whole, in_parts = (identify_language(docs, model, task_nodes=nodes) for nodes in (model.n_nodes, task_nodes))
+    assert model.n_nodes > 3 * task_nodes and sorted(in_parts.columns) == sorted(whole.columns)
+    assert Counter(in_parts.select(whole.columns).collect()) == Counter(whole.collect())
+
+
+def test_further_languages_change_no_other_tree(spark, model):
+    others = [(None, f"x{number}", f"z{number}") for number in range(96)]
+    larger = train_language_model(rows_of(spark, labelled(0, 20, 80) + others, SCHEMA))
+    assert len(larger.names) == 99
+    np.testing.assert_equal(larger.trees()[:3], model.trees())
+
+
+def test_every_context_predicts_a_distribution(model):
+    for tree in model.trees():
         for context in (b"", b"th", b"ion", b"e e", b"qqq"):
             grams = int.from_bytes(b"\x01" + context + b"\x00", "big") + np.arange(256)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
