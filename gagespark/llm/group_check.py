@@ -1,117 +1,230 @@
 """The exact links within groups of candidate sets, counted without writing out any pair.
 
-A group is compared in tiles of bounded size. In a large one, the sets that differ little from the group's
-first are provably linked to each other. That core is only counted, so a tight group of near copies costs
-in proportion to its size, however large it is.
+A small group is compared in one task. In a large one, each text is shingled once and replaced by its
+difference from a pivot, the shingles that most of the group has. Two sets then differ in all their differences
+but those that they share. So each has an `excess`, and two are linked exactly if
+
+    excess + other excess <= weight * shared differences.
+
+1. Differences that no other set has only add to the excess. Sets that agree in all else have the same
+   partners, and go on as one profile.
+2. Pairs whose excesses add up to 0 or less are linked whatever they share. A running total counts them.
+3. Any other linked pair shares a difference. Profiles are dealt into blocks, and each is only sent to the blocks
+   in which one of its differences occurs.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import Lookup, join_lookup
-from gagespark.distributed.staging import over_all_cores, staged
+from gagespark.distributed.staging import over_all_cores, staged, stored
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
-from gagespark.llm.shingles import jaccard_matrix, shingle_sets
+from gagespark.llm.shingles import overlap_matrix, shingle_sets
 
-# A tile compares two blocks of a group, each of about so many sets and shingles at most.
-BLOCK_SETS = 512
+# A tile compares two blocks of a group, each of about so many profiles and shingles at most.
+# A group with up to a quarter of these sets is small.
+BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2**19
 
+# About so many sets of a group decide on its pivot. A poor pivot costs time, but no link.
+_PIVOT_SETS = 15
 _SLICE_BYTES = 2**21
 _TILE = ["group", "low", "high"]
+_LINKS = "set_id long, linked_to long, partners long"
 
 
-def exact_links(members: DataFrame, threshold: float, words: int, block_sets: int = BLOCK_SETS) -> DataFrame:
+def exact_links(
+    members: DataFrame, threshold: float, words: int, block_sets: int = BLOCK_SETS, *, count_all: bool = True
+) -> DataFrame:
     """Rows of `set_id`, `linked_to` and `partners` for all links at `threshold` within each `group`.
 
     `members` has a `set_id` with its `text`, `n_shingles` and `copies`, and a group is named after one of
     its sets. A set's `partners` add up to the documents of the other sets that it is linked to, and the
-    `linked_to` of all rows connect exactly what the links connect.
+    `linked_to` of all rows connect exactly what the links connect. Without `count_all`, sets that are already
+    known to be connected are not compared, and `partners` may be too low.
     """
-    members = _with_core(staged(members), threshold, words, block_sets)
-    in_core, outer, core = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
-    layout = members.groupBy("group").agg(
-        _n_blocks(~in_core, block_sets).alias("outer_blocks"),
-        _n_blocks(in_core, block_sets).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+    members, ratio = staged(members), Fraction(threshold).limit_denominator(10**6)
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("size"))
+    is_large = (F.col("n_sets") > block_sets // 4) | (F.col("size") > BLOCK_SHINGLES)
+    large = Lookup(sizes.where(is_large).drop("size"), ["group"])
+    links = _compare_whole_groups(large.join(members, "left_anti"), ratio, words)
+    if large.is_empty:
+        return links
+    sets = stored(_with_profile(staged(_differences(large.join(members), ratio, words))), "profiles")
+    return links.union(_links_of_profiles(sets, 2 * (ratio.numerator + ratio.denominator), block_sets, count_all))
+
+
+def _compare_whole_groups(members: DataFrame, ratio: Fraction, words: int) -> DataFrame:
+    def compare_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.whole_groups(arrays.text_slices(batches, _SLICE_BYTES), ["group"]):
+            sets, tally = shingle_sets(batch["text"], words), _Tally(batch)
+            sizes = np.array(list(map(len, sets)))
+            for start, end in pairwise(arrays.group_bounds(batch, ["group"])):
+                every = np.arange(end - start)
+                common = overlap_matrix(sets[start:end], every, every)
+                united = sizes[start:end, None] + sizes[start:end] - common
+                tally.add(start, end, every, every, np.triu(common * ratio.denominator >= united * ratio.numerator, 1))
+            yield tally.rows()
+
+    by_group = over_all_cores(members.select("group", "set_id", "copies", "text"), "group")
+    return by_group.sortWithinPartitions("group", "set_id").mapInArrow(compare_groups, _LINKS)
+
+
+def _differences(members: DataFrame, ratio: Fraction, words: int) -> DataFrame:
+    """Each set's `differences` from the pivot of its group, and its `excess`."""
+
+    def majority(sample: pa.Table) -> pa.Table:
+        shingles, counts = np.unique_counts(np.concatenate(shingle_sets(sample["text"].combine_chunks(), words)))
+        return pa.table({"group": sample["group"][:1], "pivot": [shingles[2 * counts > len(sample)].tobytes()]})
+
+    def subtract(batches: Batches) -> Iterator[pa.RecordBatch]:
+        p, q = ratio.as_integer_ratio()
+        for batch in arrays.text_slices(batches, _SLICE_BYTES):
+            sets = shingle_sets(batch["text"], words)
+            pivots = (np.frombuffer(pivot.as_py(), np.uint64) for pivot in batch["pivot"])
+            differences = [np.setxor1d(*both, assume_unique=True).view(np.int64) for both in zip(sets, pivots)]
+            excess = [(q + p) * len(apart) - (q - p) * len(own) for apart, own in zip(differences, sets)]
+            rows = batch.select(["group", "set_id", "copies"]).append_column("excess", pa.array(excess))
+            yield rows.append_column("differences", pa.array(differences, pa.list_(pa.int64())))
+
+    votes = (F.pmod(F.xxhash64("set_id"), "n_sets") < _PIVOT_SETS) | (F.col("set_id") == F.col("group"))
+    pivots = members.where(votes).groupBy("group").applyInArrow(majority, "group long, pivot binary")
+    return join_lookup(members, pivots, ["group"], split_by="set_id").mapInArrow(
+        subtract, "group long, set_id long, copies long, excess long, differences array<long>"
     )
-    members = join_lookup(members, layout.where((outer > 1) | (core > 0)), ["group"], "left")
-    members = members.fillna({"outer_blocks": 1, "core_blocks": 0})
-
-    draw, n_others = F.xxhash64("set_id"), F.when(in_core, outer).otherwise(outer + core)
-    tiles = (
-        members.where(n_others > 0)
-        .withColumn("block", F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "set_id", "copies", "text")
+
+
+def _with_profile(sets: DataFrame) -> DataFrame:
+    """Each set with the differences that it has `shared` with others, the `holders` of the first, and its `profile`."""
+    held = sets.withColumn("shingle", F.explode_outer("differences")).drop("differences")
+    holders = held.groupBy("group", "shingle").agg(F.count("shingle").alias("holders")).where(F.col("holders") > 1)
+    shared = F.when(F.isnotnull("holders"), F.col("shingle"))
+    return (
+        join_lookup(held, holders, ["group", "shingle"], "left", split_by="set_id")
+        .groupBy("group", "set_id", "copies", "excess")
+        .agg(F.sort_array(F.collect_list(shared)).alias("shared"), F.min_by("holders", shared).alias("holders"))
+        .withColumn("profile", F.md5(F.to_json(F.struct("group", "excess", "shared"))))
     )
-    within_core = members.where(in_core).select("set_id", "group", F.col("core_copies") - F.col("copies"))
-    return _compare(tiles, threshold, words).union(within_core)
 
 
-def _n_blocks(condition: Column, block_sets: int) -> Column:
-    """Aggregate: the blocks that the sets which meet `condition` need."""
-    n_sets, n_shingles = F.count_if(condition), F.sum(F.when(condition, F.col("n_shingles")))
-    return F.least(F.ceil(F.greatest(n_sets / block_sets, n_shingles / BLOCK_SHINGLES)), n_sets)
+def _links_of_profiles(sets: DataFrame, weight: int, block_sets: int, count_all: bool) -> DataFrame:
+    profiles = sets.groupBy("group", "excess", "profile").agg(
+        F.min("set_id").alias("set_id"),
+        F.sum("copies").alias("copies"),
+        *(F.any_value(name).alias(name) for name in ("shared", "holders")),
+    )
+    profiles = staged(profiles)
+    profiles = stored(join_lookup(profiles, _levels(profiles, block_sets, count_all), ["group", "excess"]), "profiles")
+    compared = stored(_compare(_tiles(profiles, block_sets), weight), "links")
+
+    # The sets of one profile share all its shared differences.
+    among_themselves = 2 * F.col("excess") <= weight * F.size("shared")
+    own = F.when(among_themselves & (F.col("excess") > 0), F.col("copies"))
+    found = compared.groupBy("set_id").agg(F.sum("partners").alias("found"))
+    totals = profiles.join(found, "set_id", "left").select(
+        "profile",
+        F.col("set_id").alias("linked_to"),
+        among_themselves.alias("includes_itself"),
+        sum(map(F.zeroifnull, ("sure", "found", own))).alias("total"),
+    )
+    partners = F.col("total") - F.when(F.col("includes_itself"), F.col("copies")).otherwise(0)
+    of_sets = join_lookup(sets.select("profile", "set_id", "copies"), totals, ["profile"], split_by="set_id")
+    return (
+        of_sets.select("set_id", "linked_to", partners.alias("partners"))
+        .where(F.col("partners") > 0)
+        .union(profiles.where(F.col("sure") > 0).select("set_id", "hub", F.lit(0)))
+        .union(compared.withColumn("partners", F.lit(0)))
+    )
 
 
-def _with_core(members: DataFrame, threshold: float, words: int, block_sets: int) -> DataFrame:
-    """Mark as `in_core` the sets of a large group that are sure to be linked to all others so marked.
+def _levels(profiles: DataFrame, block_sets: int, count_all: bool) -> DataFrame:
+    """For each group and excess: the documents that are `sure` partners, and the group's `hub` and blocks.
 
-    If two sets lack a and b of the first set's n shingles and add c and d, their similarity is at least
-    (n - a - b) / (n + c + d). Each may use up half of what the threshold allows.
+    The hub has the least excess, and so is among any sure partners. Profiles `in_core` need no comparison with
+    each other. A group's levels are bounded by the length of its texts, not by their number.
     """
-    sizes = members.groupBy("group").agg(_n_blocks(F.lit(True), block_sets).alias("n_blocks"))
-    large = Lookup(sizes.where(F.col("n_blocks") > 1), ["group"])
-    members = members.withColumn("in_core", F.lit(False))
-    if large.is_empty:
-        return members
+    levels = profiles.groupBy("group", "excess").agg(
+        F.sum("copies").alias("copies"),
+        F.min("set_id").alias("first"),
+        F.count_if(F.size("shared") > 0).alias("n_sets"),
+        F.sum(F.size("shared")).alias("n_shingles"),
+    )
+    excess, asks, group = F.col("excess"), F.col("asks"), Window.partitionBy("group")
+    offered = F.sum(F.when(~asks, F.col("copies"))).over(group.orderBy(F.when(asks, -excess).otherwise(excess)))
+    side = Window.partitionBy("group", "in_core")
+    n_sets, n_shingles = (F.sum(name).over(side) for name in ("n_sets", "n_shingles"))
+    return (
+        levels.withColumn("asks", F.explode(F.lit([False, True])))
+        .withColumns({"sure": F.zeroifnull(offered), "hub": F.min_by("first", excess).over(group)})
+        .where(asks)
+        .withColumn("in_core", excess <= 0 if count_all else F.col("sure") > 0)
+        .withColumn("n_blocks", F.ceil(F.greatest(n_sets / block_sets, n_shingles / BLOCK_SHINGLES, F.lit(1))))
+        .select("group", "excess", "sure", "hub", "in_core", "n_blocks")
+    )
 
-    def is_close(own: np.ndarray, first: np.ndarray) -> bool:
-        common = len(np.intersect1d(own, first, assume_unique=True))
-        return len(first) - common + threshold * (len(own) - common) < (1 - threshold) * len(first) / 2
 
-    def mark_core(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches, _SLICE_BYTES):
-            coded = batch["first"].dictionary_encode()
-            sets, firsts = shingle_sets(batch["text"], words), shingle_sets(coded.dictionary, words)
-            in_core = [is_close(own, firsts[code]) for own, code in zip(sets, coded.indices.to_numpy())]
-            yield batch.drop_columns(["in_core", "first"]).append_column("in_core", pa.array(in_core))
+def _tiles(profiles: DataFrame, block_sets: int) -> DataFrame:
+    """Each profile, once for every block that it must be compared with. Blocks of the core have negative numbers.
 
-    of_large = large.join(members, "left_semi")
-    firsts = of_large.where(F.col("set_id") == F.col("group")).select("group", F.col("text").alias("first"))
-    paired = join_lookup(of_large, firsts, ["group"]).select(*members.columns, "first")
-    marked = staged(paired.mapInArrow(mark_core, members.schema.toNullable()))
-    return large.join(members, "left_anti").unionByName(marked)
+    Profiles with the same first difference are likely to be close, and stay together in small clumps.
+    """
+    clump = F.pmod(F.xxhash64("set_id"), F.ceil(8 * F.col("holders") / block_sets))
+    number = F.pmod(F.xxhash64(F.get("shared", 0), clump), "n_blocks")
+    block = F.when(F.col("in_core"), -1 - number).otherwise(number)
+    placed = profiles.where(F.size("shared") > 0).withColumn("block", block)
+    held = placed.select("group", "set_id", "block", F.explode("shared").alias("shingle"))
+    spread = held.groupBy("group", "shingle").agg(F.collect_set("block").alias("blocks"), F.count("*").alias("n"))
+    spread = spread.where((F.col("n") > 1) & (F.array_max("blocks") >= 0)).drop("n")
+    others = F.array_distinct(F.flatten(F.collect_set(F.sort_array("blocks")))).alias("others")
+    wanted = join_lookup(held, spread, ["group", "shingle"], split_by="set_id").groupBy("set_id").agg(others)
+    return (
+        placed.join(wanted, "set_id")
+        .withColumn("other", F.explode("others"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .where(F.col("high") >= 0)
+        .select(*_TILE, "block", "set_id", "copies", "excess", "shared")
+    )
 
 
-def _compare(tiles: DataFrame, threshold: float, words: int) -> DataFrame:
-    """For each tile's linked sets: the smallest set they reach, and the documents they are linked to there."""
+def _compare(tiles: DataFrame, weight: int) -> DataFrame:
+    """For each tile's profiles, the links that are not sure from their excesses alone."""
 
     def compare_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.whole_groups(arrays.text_slices(batches, _SLICE_BYTES), _TILE):
-            sets = shingle_sets(batch["text"], words)
-            ids, copies, block, low, high = (
-                batch[name].to_numpy() for name in ("set_id", "copies", "block", "low", "high")
-            )
-            partners, linked_to = np.zeros(len(ids), np.int64), ids.copy()
+        for batch in arrays.whole_groups(batches, _TILE):
+            ends = batch["shared"].value_lengths().to_numpy().cumsum()
+            shared, tally = np.split(batch["shared"].flatten().to_numpy(), ends[:-1]), _Tally(batch)
+            excess, block, low, high = (batch[name].to_numpy() for name in ("excess", "block", "low", "high"))
             for start, end in pairwise(arrays.group_bounds(batch, _TILE)):
                 left, right = (np.flatnonzero(block[start:end] == side[start]) for side in (low, high))
-                similar = jaccard_matrix(sets[start:end], left, right) >= threshold
-                if low[start] == high[start]:
-                    similar = np.triu(similar, 1)
-                partners[start + left] += similar @ copies[start + right]
-                partners[start + right] += copies[start + left] @ similar
-                row, column = similar.nonzero()
-                linked_to[start:end] = ids[start + arrays.smallest_linked(end - start, left[row], right[column])]
-            yield pa.record_batch({"set_id": ids, "linked_to": linked_to, "partners": partners}).filter(partners > 0)
-
-    by_tile = over_all_cores(tiles, *_TILE).sortWithinPartitions(*_TILE, "set_id")
-    return by_tile.mapInArrow(compare_tiles, "set_id long, linked_to long, partners long")
+                needed = excess[start + left, None] + excess[start + right]
+                linked = (needed > 0) & (needed <= weight * overlap_matrix(shared[start:end], left, right))
+                tally.add(start, end, left, right, np.triu(linked, 1) if low[start] == high[start] else linked)
+            yield tally.rows()
+
+    return over_all_cores(tiles, *_TILE).sortWithinPartitions(*_TILE, "set_id").mapInArrow(compare_tiles, _LINKS)
+
+
+class _Tally:
+    """For the sets of a batch: the documents that each is linked to, and the smallest set that it reaches."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.ids, self.copies = batch["set_id"].to_numpy(), batch["copies"].to_numpy()
+        self.partners, self.linked_to = np.zeros(len(batch), np.int64), self.ids.copy()
+
+    def add(self, start: int, end: int, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+        """Enter a matrix of links among the rows from `start` to `end`, in which `left` and `right` are places."""
+        self.partners[start + left] += linked @ self.copies[start + right]
+        self.partners[start + right] += self.copies[start + left] @ linked
+        row, column = linked.nonzero()
+        self.linked_to[start:end] = self.ids[start + arrays.smallest_linked(end - start, left[row], right[column])]
+
+    def rows(self) -> pa.RecordBatch:
+        rows = pa.record_batch({"set_id": self.ids, "linked_to": self.linked_to, "partners": self.partners})
+        return rows.filter(self.partners > 0)

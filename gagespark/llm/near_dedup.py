@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.components import smallest_reachable
-from gagespark.distributed.joins import Lookup, join_lookup
+from gagespark.distributed.joins import Lookup, broadcast_if_small
 from gagespark.distributed.staging import LoopTable, over_all_cores, staged, staged_with_totals
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
@@ -37,18 +37,24 @@ _DENSITY_SAMPLE = 128
 
 
 def find_near_copies(
-    docs: DataFrame, search: ChosenPaths = ChosenPaths(), *, words: int = SHINGLE_WORDS, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    search: ChosenPaths = ChosenPaths(),
+    *,
+    words: int = SHINGLE_WORDS,
+    count_links: bool = True,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """For each integer `doc_id`: `class_id`, `n_links` and `kept`.
 
     Two documents are linked if the sets of all `words` consecutive words of their whole `text` have a
     Jaccard similarity of `search.threshold` or more. Every link is verified on the full sets. `n_links`
     counts a document's partners, copies included. A class is what links connect; it is named after its
-    smallest id, and that document is `kept`.
+    smallest id, and that document is `kept`. Without `count_links` there is no `n_links`, and links that
+    cannot change a class are not verified.
 
     Case and the kind of white space are ignored. A text with fewer than `words` words is linked only to
-    its copies, and a null or blank one to nothing. Rows without an id are left out, and rows that share
-    an id count once.
+    its copies, and a null or blank one to nothing. Rows without an id are left out, rows that share
+    an id count once, and no rows give none.
     """
     texts = one_row_per_id(docs, "doc_id", "text").select(
         F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")
@@ -66,8 +72,8 @@ def find_near_copies(
     groups = smallest_reachable(_candidate_links(sets, search))
     members = groups.union(groups.select("root", "root").distinct()).toDF("set_id", "group")
     members = members.join(sets.select("set_id", "copies", "n_shingles"), "set_id")
-    members = join_lookup(texts.toDF("set_id", "text"), members, ["set_id"])
-    verified = staged(exact_links(members, search.threshold, words, block_sets))
+    members = texts.toDF("set_id", "text").join(broadcast_if_small(members), "set_id")
+    verified = staged(exact_links(members, search.threshold, words, block_sets, count_all=count_links))
     classes = smallest_reachable(verified.select("set_id", "linked_to")).toDF("set_id", "class_id")
     partners = verified.groupBy("set_id").agg(F.sum("partners").alias("partners"))
 
@@ -82,7 +88,7 @@ def find_near_copies(
     return sketched.join(by_set, "fingerprint", "left").select(
         "doc_id",
         class_id.alias("class_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
         (class_id == F.col("doc_id")).alias("kept"),
     )
 

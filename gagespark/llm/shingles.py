@@ -43,8 +43,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [np.unique_counts(shingles[start:end]).values for start, end in pairwise(offsets)]
 
 
-def jaccard_matrix(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of each of the sets numbered in `left` with each other one in `right`."""
+def overlap_matrix(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the sets numbered in `left` shares with each other one in `right`."""
     sizes = np.array([len(members) for members in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
@@ -58,4 +58,4 @@ def jaccard_matrix(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarr
         incidence = np.zeros((len(sets), column[end - 1] + 1), np.float32)
         incidence[owner[start:end], column[start:end]] = 1
         common += incidence[left] @ incidence[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
+    return common

@@ -42,14 +42,46 @@ def test_buckets_and_groups_too_large_for_a_task_give_the_same_result(spark, lik
     assert by_id(found, "class_id", "n_links", "kept") == brute_force.near_copies(texts)
 
 
+@pytest.fixture
+def sent(monkeypatch):
+    """The tables of profiles that are sent to be compared."""
+    compare, tables = group_check._compare, []
+    monkeypatch.setattr(group_check, "_compare", lambda tiles, *rest: tables.append(tiles) or compare(tiles, *rest))
+    return tables
+
+
+def links_in_one_group(spark, texts):
+    members = spark.createDataFrame(enumerate(texts), "set_id long, text string")
+    links = group_check.exact_links(members.selectExpr("*", "0L AS group", "1L AS copies", "99 AS n_shingles"), 0.8, 5)
+    return links.toPandas().groupby("set_id").partners.sum().reindex(range(len(texts)), fill_value=0).tolist()
+
+
+def test_classes_alone_are_those_of_all_links(spark, texts):
+    found = find_near_copies(documents(spark, texts), count_links=False, block_sets=40)
+    assert found.columns == ["doc_id", "class_id", "kept"]
+    assert by_id(found, "class_id") == {number: row[0] for number, row in brute_force.near_copies(texts).items()}
+
+
+def test_a_loose_group_is_compared_by_its_few_profiles_and_without_its_texts(spark, sent):
+    slots = np.random.default_rng(0).permuted(np.tile(np.arange(5, 145, 5), (8000, 1)), axis=1)[:, :2].tolist()
+    texts = [" ".join(f"own{n}.{at}" if at in own else f"w{at}" for at in range(150)) for n, own in enumerate(slots)]
+    filled = np.eye(150, dtype=np.float32)[slots].sum(axis=1)
+    assert links_in_one_group(spark, texts) == (np.count_nonzero(filled @ filled.T, axis=1) - 1).tolist()
+    assert "text" not in sent[0].columns and sent[0].count() <= 28 * 27 / 2
+
+
+def test_a_long_chain_is_only_sent_to_the_blocks_of_its_neighbours(spark, sent):
+    texts = [" ".join(f"w{at}" for at in range(8 * number, 8 * number + 100)) for number in range(8000)]
+    assert links_in_one_group(spark, texts) == [1, *[2] * 7998, 1]
+    assert sent[0].count() <= 3.5 * len(texts)
+
+
 @pytest.mark.parametrize("n_loose", [0, 12])
-def test_the_core_of_a_large_group_is_counted_and_not_compared(spark, monkeypatch, n_loose):
+def test_the_core_of_a_large_group_is_counted_and_not_compared(spark, sent, n_loose):
     draw = random.Random(1)
     page = prose(draw, 300)
     texts = [f"{page} visitor {number}" for number in range(400)] + [f"{page} visitor 7"]
     texts += [edited(draw, page, 3 + number // 2) for number in range(n_loose)]
-    compare, sent = group_check._compare, []
-    monkeypatch.setattr(group_check, "_compare", lambda tiles, *rest: sent.append(tiles) or compare(tiles, *rest))
     found = find_near_copies(documents(spark, texts), block_sets=20)
     assert by_id(found, "class_id", "n_links", "kept") == brute_force.near_copies(texts)
     assert sent[0].count() <= (400 + 22 * n_loose if n_loose else 0)
