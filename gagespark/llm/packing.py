@@ -1,49 +1,64 @@
 """Packing pieces of documents into training sequences by best-fit decreasing.
 
-See Ding et al., "Fewer Truncations Improve Language Modeling" (2024).
+See Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Best fit treats pieces of one length
+alike, and likewise consecutive sequences with the same room. One packing of the whole corpus can
+therefore be worked out from the number of pieces of each length, in a time that depends on the capacity
+alone. Spark then ranks the pieces within their length, and a piece's rank gives its place.
 """
 
-import math
+import heapq
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import per_group, stored
+from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.ordering import with_position
+from gagespark.distributed.staging import staged, stored
+from gagespark.llm.sorted_arrays import count_up_to
 
 SEQUENCE_TOKENS = 2048
-# Pieces that one task packs together. So many leave almost no more gaps than packing all at once.
-SHARD_PIECES = 50_000
 
 _PIECE = ["doc_id", "piece"]
 
 
+class Run(NamedTuple):
+    """From `first_rank` on, pieces of `length` go `each` into the sequences from `first_sequence` on, after `used`."""
+
+    length: int
+    first_rank: int
+    first_sequence: int
+    each: int
+    used: int
+
+
 class OpenSequences:
-    """Sequences by their remaining room, under a segment tree whose nodes hold the greatest room below them."""
+    """Ranges of sequences by their room, under a segment tree whose nodes hold the greatest room below them."""
 
     def __init__(self, capacity: int):
         self.n_leaves = 1 << capacity.bit_length()
         self.greatest = [0] * (2 * self.n_leaves)
-        self.by_room: dict[int, list[int]] = defaultdict(list)
+        self.by_room: dict[int, list[tuple[int, int]]] = defaultdict(list)
 
-    def add(self, sequence: int, room: int) -> None:
-        self.by_room[room].append(sequence)
-        self._refresh(room)
+    def add(self, sequences: range, room: int) -> None:
+        if sequences and room:
+            heapq.heappush(self.by_room[room], (sequences.start, sequences.stop))
+            self._refresh(room)
 
-    def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove and return the sequence with the least room that still holds `length`, and that room."""
+    def take_tightest(self, length: int) -> tuple[range, int] | None:
+        """Remove and return the first sequences with the least room that still holds `length`, and that room."""
         if self.greatest[1] < length:
             return None
         node = 1
         while node < self.n_leaves:
             node = 2 * node + (self.greatest[2 * node] < length)
         room = node - self.n_leaves
-        sequence = self.by_room[room].pop()
+        sequences = range(*heapq.heappop(self.by_room[room]))
         self._refresh(room)
-        return sequence, room
+        return sequences, room
 
     def _refresh(self, room: int) -> None:
         node, value = self.n_leaves + room, room if self.by_room[room] else 0
@@ -52,42 +67,56 @@ class OpenSequences:
             node, value = node // 2, max(value, self.greatest[node ^ 1])
 
 
-def best_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
-    """Place each length in turn in the tightest open sequence, or a new one. Returns sequences and offsets."""
-    open_sequences, n_sequences, places = OpenSequences(capacity), 0, []
-    for length in lengths:
-        sequence, room = open_sequences.take_tightest(length) or (n_sequences, capacity)
-        n_sequences = max(n_sequences, sequence + 1)
-        places.append((sequence, capacity - room))
-        if room > length:
-            open_sequences.add(sequence, room - length)
-    return places
-
+def best_fit(counts: Iterable[tuple[int, int]], capacity: int) -> Iterator[Run]:
+    """Place so many pieces of each length in turn, each in the tightest open sequence or else in a new one.
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, *, shard_pieces: int = SHARD_PIECES) -> DataFrame:
-    """`pieces` with a `sequence_id` and a gapless `offset` in that sequence, replacing columns so named.
-
-    A piece is named by `doc_id` and `piece`, and has a `length`. Pieces are dealt evenly into shards,
-    and each shard is packed longest first, ties by name, so the result does not depend on the input's
-    order or partitioning. Only names and lengths reach the packing tasks.
+    Among equally tight sequences the first is taken. It then stays the tightest while it has room for one more.
+    """
+    open_sequences, n_sequences = OpenSequences(capacity), 0
+    for length, count in counts:
+        rank = 0
+        while rank < count:
+            new = range(n_sequences, n_sequences - (rank - count) // (capacity // length))
+            sequences, room = open_sequences.take_tightest(length) or (new, capacity)
+            n_sequences, each = max(n_sequences, sequences.stop), room // length
+            yield Run(length, rank, sequences.start, each, capacity - room)
+            n_placed = min(count - rank, each * len(sequences))
+            n_filled, n_touched = n_placed // each, -(-n_placed // each)
+            open_sequences.add(sequences[:n_filled], room - each * length)
+            open_sequences.add(sequences[n_filled:n_touched], room - n_placed % each * length)
+            open_sequences.add(sequences[n_touched:], room)
+            rank += n_placed
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """`pieces` with a `sequence_id` from 0 and a gapless `offset` in that sequence, replacing columns so named.
+
+    A piece is named by `doc_id` and `piece`, and has a `length`. At any size the result is that of one
+    best fit over all pieces, longest first and ties by name, so it does not depend on the input's order or
+    partitioning. Only names and lengths are sorted.
 
     A piece whose name or length is null, or whose length is not from 1 to `capacity`, gets no place.
-    Repeated rows of a piece share one place.
+    Repeated rows of a piece share one place, and no rows give none.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    n_shards = max(1, math.ceil(pieces.count() / shard_pieces))
     sizes = pieces.select(*_PIECE, "length").dropna().where(F.col("length").between(1, capacity))
-    sizes = sizes.groupBy(*_PIECE).agg(F.max("length").alias("length"))
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in _PIECE)])
-        sequences, offsets = np.array(best_fit(shard["length"].to_numpy().tolist(), capacity)).T
-        ids = sequences * n_shards + shard["shard"].to_numpy()
-        return shard.select(_PIECE).append_column("sequence_id", [ids]).append_column("offset", [offsets])
-
-    schema = sizes.select(*_PIECE).schema.add("sequence_id", "long").add("offset", "long")
-    dealt = sizes.withColumn("shard", F.pmod(F.xxhash64(*_PIECE), n_shards))
-    return pieces.join(per_group(dealt, "shard").applyInArrow(pack_shard, schema), _PIECE, "left")
+    sizes = staged(sizes.groupBy(*_PIECE).agg(F.max("length").cast("long").alias("length")))
+    runs = list(best_fit(sorted(sizes.groupBy("length").count().collect(), reverse=True), capacity))
+
+    plan = pa.Table.from_pylist([run._asdict() for run in runs], pa.schema(dict.fromkeys(Run._fields, pa.int64())))
+    in_order = F.sort_array(F.collect_list(F.struct(*Run._fields)))
+    by_length = pieces.sparkSession.createDataFrame(plan).groupBy("length").agg(in_order.alias("runs"))
+    by_length = by_length.withColumn("first_ranks", F.col("runs.first_rank"))
+    ranked = join_lookup(with_position(sizes, ["length"], _PIECE, "rank"), by_length, ["length"], split_by="rank")
+
+    run, number = F.col("run"), F.col("rank") - F.col("run.first_rank")
+    own_run = F.get("runs", count_up_to(F.col("first_ranks"), F.col("rank"), len(runs)) - 1)
+    places = ranked.withColumn("run", own_run).select(
+        *_PIECE,
+        (run["first_sequence"] + F.floor(number / run["each"])).alias("sequence_id"),
+        (run["used"] + number % run["each"] * F.col("length")).alias("offset"),
+    )
+    return pieces.join(places, _PIECE, "left")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,27 +1,40 @@
 """Tokenising documents into pieces that fit a training sequence."""
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.identity import one_row_per_id
+from gagespark.llm.text_counts import whole_text
 
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 # Each Python worker remembers the ids of words up to this many bytes in all.
 MEMORY_BYTES = 40 * 2**20
+# Texts are best encoded in slices of this size.
+SLICE_BYTES = 2**22
 
-_SLICE_BYTES = 2**22
 _ENCODED_AT_ONCE = 4096
-_PROBE = " Two  words,\tit's 42\r\nlines.\x0b\x0cEnd "
+
+# Steps of a tokenizer that never look across white space, and first steps that cut at it and drop it.
+_LOCAL_NORMALIZERS = [
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,17 +51,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, max_tokens: int, end_i
     Returns `doc_id`, `piece` from 0, `start` (the document's tokens before it), `length` and the binary
     `ids`. The file is one of the `tokenizers` library, and need only be on the submitting machine.
 
-    A null or empty text gives one piece that holds `end_id`. Rows without an id are left out, and rows
-    that share an id count once.
+    A null or empty text gives one piece that holds `end_id`. Rows without an id are left out, rows that
+    share an id count once, and no rows give none.
     """
-    texts = one_row_per_id(docs, "doc_id", "text").withColumn("text", F.make_valid_utf8("text")).fillna({"text": ""})
-    # A worker keeps its copy of a broadcast value between tasks, and with it the encoder and its memory.
-    shipped = docs.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_path)})
+    texts = one_row_per_id(docs, "doc_id", "text").withColumn("text", whole_text(F.col("text")))
+    own_encoder = ship_encoder(docs.sparkSession, tokenizer_path)
 
     def cut_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = shipped.value.setdefault("encoder", Encoder(shipped.value["tokenizer"]))
-        for batch in arrays.text_slices(batches, _SLICE_BYTES):
-            ids, offsets = encoder.encode(batch["text"])
+        for batch in arrays.text_slices(batches, SLICE_BYTES):
+            ids, offsets = own_encoder().encode(batch["text"])
             totals = np.diff(offsets).astype(np.int64) + 1
             n_pieces = -(-totals // max_tokens)
             doc, piece = np.repeat(np.arange(len(batch)), n_pieces), arrays.ranges(0, n_pieces)
@@ -68,8 +79,34 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, max_tokens: int, end_i
     return texts.mapInArrow(cut_pieces, f"doc_id {id_type}, piece int, start long, length long, ids binary")
 
 
+def ship_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], "Encoder"]:
+    """A function that gives a task the encoder of its Python worker, which keeps it and its memory between tasks."""
+    shipped = spark.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_path)})
+
+    def own_encoder() -> Encoder:
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["tokenizer"])
+        return shipped.value["encoder"]
+
+    return own_encoder
+
+
+def encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's settings prove that a text's ids are those of its words, one after another."""
+    settings = json.loads(tokenizer.to_str())
+    normalizer, splitter = settings["normalizer"] or {"normalizers": []}, settings["pre_tokenizer"] or {}
+    first, *later = splitter.get("pretokenizers") or [splitter]
+    return (
+        all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        and first in _WORD_SPLITTERS
+        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation", "Split") for step in later)
+        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and not settings["model"].get("dropout")
+    )
+
+
 class Encoder:
-    """Gives a tokenizer's own ids. If it drops white space, each distinct word is only encoded once."""
+    """Gives a tokenizer's own ids. If it `encodes_by_word`, each distinct word is only encoded once."""
 
     def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one task per core.
@@ -77,9 +114,9 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
-        self.words = pa.array(_PROBE.split())
+        self.words = pa.array([""])
         self.word_ids = self._encode_each(self.words)
-        self.by_word = self.word_ids.flatten() == self._encode_each(pa.array([_PROBE])).flatten()
+        self.by_word = encodes_by_word(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""

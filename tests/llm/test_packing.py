@@ -14,25 +14,49 @@ from gagespark.llm import tokens
 from gagespark.llm.packing import assemble_sequences, best_fit, pack_pieces
 from gagespark.llm.recipe import TOKENIZER_NAME
 from gagespark.llm.tokens import ID_TYPE, Encoder, token_pieces, tokenizer_file
-from tests.llm.corpus import documents, prose, rows_of
+from tests.llm.corpus import by_id, documents, prose, rows_of
 
 PIECES = "doc_id long, piece int, length long"
 # Made-up fragments that normalisers and word splitters treat specially.
 AWKWARD = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2028\u0301\x00Σσİé4.'", "it", "'s", "ΟΔΟΣ", "<|endoftext|>", "\U0001f600"]
 
 
-@settings(max_examples=200)
-@given(st.integers(1, 70).flatmap(lambda capacity: st.tuples(st.lists(st.integers(1, capacity)), st.just(capacity))))
-def test_every_piece_goes_to_the_tightest_sequence_that_holds_it(case):
-    lengths, capacity = case
-    used = []
-    for length, (sequence, offset) in zip(lengths, best_fit(lengths, capacity), strict=True):
-        assert offset == max((fill for fill in used if fill + length <= capacity), default=0)
-        used += [0] * (sequence == len(used))
-        assert used[sequence] == offset
+def one_by_one(lengths, capacity):
+    """Best fit by looking at every open sequence for every piece."""
+    used = np.zeros(len(lengths), int)
+    for length in lengths:
+        sequence = np.where(used + length <= capacity, used, -1).argmax()
+        yield sequence, used[sequence]
         used[sequence] += length
 
 
+@settings(max_examples=200)
+@given(st.integers(1, 70), st.lists(st.tuples(st.integers(0, 69), st.sampled_from([1, 1, 2, 7, 30]))))
+def test_every_piece_goes_to_the_tightest_sequence_that_holds_it(capacity, drawn):
+    counts = [(length % capacity + 1, count) for length, count in drawn]
+    runs, places = list(best_fit(counts, capacity)), []
+    for length, count in counts:
+        for rank in range(count):
+            if runs and runs[0].first_rank == rank:
+                run = runs.pop(0)
+            sequence, place = divmod(rank - run.first_rank, run.each)
+            places.append((run.first_sequence + sequence, run.used + place * length))
+    assert places == list(one_by_one([length for length, count in counts for _ in range(count)], capacity))
+
+
+def test_the_plan_for_a_hundred_billion_pieces_is_small():
+    counts = np.random.default_rng(0).integers(1, 10**8, 2048).tolist()
+    assert len(list(best_fit(zip(range(2048, 0, -1), counts), 2048))) < 20_000
+
+
+@pytest.mark.parametrize("name, by_word", [(TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)])
+def test_only_a_tokenizer_that_cannot_see_across_white_space_is_applied_by_word(name, by_word):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    assert tokens.encodes_by_word(tokenizer) == by_word
+    tokenizer.add_tokens(["new york"])
+    assert not tokens.encodes_by_word(tokenizer)
+
+
 @pytest.mark.parametrize("memory", [0, 3000, tokens.MEMORY_BYTES])
 def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, memory):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", memory)
@@ -53,7 +77,7 @@ def test_sequences_give_every_document_back(spark, name):
     texts.append(prose(draw, 20_000))
     pieces = token_pieces(documents(spark, texts), path, max_tokens=64, end_id=7)
     restored = {}
-    for sequence in assemble_sequences(pack_pieces(pieces, 64, shard_pieces=400)).collect():
+    for sequence in assemble_sequences(pack_pieces(pieces, 64)).collect():
         ids = np.frombuffer(sequence.ids, ID_TYPE).tolist()
         assert sum(piece.length for piece in sequence.pieces) == len(ids) <= 64
         restored |= {(own.doc_id, own.piece): ids[own.offset : own.offset + own.length] for own in sequence.pieces}
@@ -66,15 +90,15 @@ def test_sequences_give_every_document_back(spark, name):
     }
 
 
-def test_shards_waste_little_and_ignore_the_partitioning(spark):
+@pytest.mark.parametrize("hot_length", [None, 300])
+def test_many_tasks_give_one_global_best_fit_decreasing(spark, like_a_cluster, hot_length):
     lengths = np.random.default_rng(0).lognormal(6, 1, 20_000).astype(int) % 2048 + 1
+    lengths[::3] = hot_length or lengths[::3]
     pieces = rows_of(spark, [(number, 0, size) for number, size in enumerate(lengths.tolist())], PIECES)
-    first, second = (
-        sorted(pack_pieces(rows, shard_pieces=5000).select("doc_id", "sequence_id", "offset").collect())
-        for rows in (pieces, pieces.repartition(7))
-    )
-    assert first == second
-    assert len({row.sequence_id for row in first}) <= 1.002 * math.ceil(lengths.sum() / 2048)
+    found, order = by_id(pack_pieces(pieces.repartition(5)), "sequence_id", "offset"), np.argsort(-lengths, stable=True)
+    assert found == dict(zip(order, one_by_one(lengths[order], 2048)))
+    if not hot_length:
+        assert len({sequence for sequence, _ in found.values()}) <= 1.002 * math.ceil(lengths.sum() / 2048)
 
 
 def test_unusable_pieces_get_no_place_and_repeated_ones_share_theirs(spark):
