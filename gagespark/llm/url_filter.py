@@ -2,28 +2,33 @@
 
 Each host's tree grows one path segment at a time, all hosts together. Numbers, identifiers and rare
 segments become wildcards. Sibling branches whose labels cannot be told apart are merged, as in CHAID
-decision trees, so that they pool their evidence. Only aggregates and joins are used; no host is ever
-gathered in one task.
+decision trees, so that they pool their evidence. Aggregates and joins grow a node until what lies below it
+fits a task, and that task grows the rest, to any depth.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import count, groupby, islice
+from operator import itemgetter
 from typing import Literal, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
-from gagespark.distributed.staging import LoopTable, staged, staged_with_totals
+from gagespark.distributed.joins import Lookup, join_lookup
+from gagespark.distributed.staging import over_all_cores, staged, stored
+from gagespark.llm.arrays import Batches
+from gagespark.llm.template_tree import BANDS, WILDCARD, Shape, TemplateSettings, grow_subtree
 from gagespark.llm.urls import url_host, url_path
 
-WILDCARD = "*"
-
 # UUIDs and long hexadecimal identifiers, then any other number.
 _VARIABLE = r"\b\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\b|\b\p{XDigit}{16,}\b|[0-9]+"
-# Siblings are pooled in so many bands of their unwanted share, which bounds the comparisons per branch.
-_BANDS = 20
 _NODE = ["host", "template"]
+_COUNTS = ["urls", "labels", "bad"]
+# What a path costs in a task besides its characters.
+_SHAPE_BYTES = 64
+_BATCH_SHAPES = 4096
 
 
 class Rule(NamedTuple):
@@ -34,25 +39,6 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-@dataclass(frozen=True)
-class TemplateSettings:
-    """How the tree is grown and judged."""
-
-    # A segment with fewer URLs under its parent is a variable.
-    min_urls: int = 5
-    # A branch with fewer labels has too little evidence to be merged.
-    min_labels: int = 5
-    # Siblings differ if their chi-squared statistic exceeds this; 3.84 is the 5% level.
-    critical_value: float = 3.84
-    # Imaginary labels that every template starts with.
-    prior_unwanted: float = 1.0
-    prior_wanted: float = 2.0
-    # A template is rejected from this smoothed share of unwanted URLs on.
-    reject_purity: float = 0.8
-    # The tree's last level takes all that is left of a longer path as one segment.
-    levels: int = 8
-
-
 def filter_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), settings: TemplateSettings = TemplateSettings()
 ) -> DataFrame:
@@ -63,8 +49,8 @@ def filter_urls(
     the URL's label. Any other URL is blocked if its template's purity, the smoothed share of unwanted
     labels, is high enough.
 
-    Every input row, repeated or without an id, counts and gives one row. A null or malformed URL has
-    an empty host and path. Without labels and rules everything is allowed.
+    Every input row, repeated or without an id, counts and gives one row, and no rows give none. A null or
+    malformed URL has an empty host and path. Without labels and rules everything is allowed.
     """
     url = F.col("url")
     rows = pages.select("page_id", "unwanted", url_host(url).alias("host"), url_path(url).alias("path"))
@@ -93,23 +79,49 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 def _judge_shapes(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The `template` and `purity` of every host's path shapes."""
-    segments = F.split(F.substr("shape", F.lit(2)), "/", settings.levels)
-    paths, totals = staged_with_totals(shapes.withColumn("template", F.lit("")), depth=F.max(F.size(segments)))
-    grown = LoopTable("url_templates")
-    for level in range(totals["depth"] or 0):
-        paths = paths.withColumn("segment", F.get(segments, level))
-        branches = _branches(paths.where(F.col("segment").isNotNull()), settings)
-        paths = join_lookup(paths, branches, [*_NODE, "segment"], "left")
-        paths = grown.replace(paths.withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch"))
+    paths, fitting, ended = stored(shapes.withColumn("template", F.lit("")), "url_shapes"), [], []
+    is_large = (F.sum(F.length("shape") + _SHAPE_BYTES) > settings.task_bytes) & (F.count("*") > 1)
+    segments = F.split(F.substr("shape", F.lit(2)), "/")
+    for level in count():
+        large = Lookup(paths.groupBy(*_NODE).agg(is_large.alias("large")).where("large").drop("large"), _NODE)
+        fitting.append(large.join(paths, "left_anti").withColumn("level", F.lit(level)))
+        if large.is_empty:
+            break
+        paths = large.join(paths, "left_semi").withColumn("segment", F.get(segments, level))
+        paths = join_lookup(paths, _branches(paths, settings), [*_NODE, "segment"])
+        paths = paths.withColumn("template", F.concat_ws("/", "template", "branch")).drop("segment", "branch")
+        paths = stored(paths, "url_shapes")
+        ended.append(paths.where(F.size(segments) == level + 1))
+        paths = paths.where(F.size(segments) > level + 1)
+    finished = _finish_in_tasks(reduce(DataFrame.unionByName, fitting), settings)
+    paths = stored(reduce(DataFrame.unionByName, ended, finished), "url_shapes")
     prior = settings.prior_unwanted + settings.prior_wanted
     purity = (F.sum("bad") + settings.prior_unwanted) / (F.sum("labels") + prior)
     templates = paths.groupBy(*_NODE).agg(purity.alias("purity"))
     return join_lookup(paths, templates, _NODE).select("host", "shape", "template", "purity")
 
 
+def _finish_in_tasks(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The same rows with their whole `template`, which so far covers `level` segments."""
+
+    def finish_node(rows: list[dict]) -> Iterator[dict]:
+        shapes = [Shape(row["shape"][1:].split("/")[row["level"] :], *map(row.get, _COUNTS)) for row in rows]
+        for row, branches in zip(rows, grow_subtree(shapes, settings)):
+            yield row | {"template": "/".join([row["template"], *branches])}
+
+    def finish(batches: Batches) -> Iterator[pa.RecordBatch]:
+        nodes = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*_NODE))
+        finished = (row for _, rows in nodes for row in finish_node(list(rows)))
+        while some := list(islice(finished, _BATCH_SHAPES)):
+            yield pa.RecordBatch.from_pylist(some).drop_columns(["level"])
+
+    by_node = over_all_cores(paths, *_NODE).sortWithinPartitions(*_NODE)
+    return by_node.mapInArrow(finish, paths.drop("level").schema.toNullable())
+
+
 def _branches(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The `branch` that each `segment` under each node leads to."""
-    sums = [F.sum(count).alias(count) for count in ("urls", "labels", "bad")]
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
     name = F.when(F.col("urls") >= settings.min_urls, F.col("segment")).otherwise(WILDCARD)
     segments = paths.groupBy(*_NODE, "segment").agg(*sums).withColumn("name", name)
     siblings = segments.groupBy(*_NODE, "name").agg(*sums).where(F.col("labels") >= settings.min_labels)
@@ -122,7 +134,7 @@ def _merge_similar(siblings: DataFrame, settings: TemplateSettings) -> DataFrame
 
     A merged branch is named after its first and last member, as in `{en..fr}`.
     """
-    siblings = siblings.withColumn("band", F.round(_BANDS * F.col("bad") / F.col("labels")))
+    siblings = siblings.withColumn("band", F.floor(BANDS * F.col("bad") / F.col("labels") + 0.5))
     bands = siblings.groupBy(*_NODE, "band").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
     bands = bands.groupBy(*_NODE).agg(F.collect_list(F.struct("labels", "bad", "band")).alias("bands"))
 

@@ -54,3 +54,40 @@ def shared_passages(texts, length, words=51):
                 marks[start:end] = b"x" * (end - start)
         expected[number] = [match.span() for match in re.finditer(b"x+", marks)]
     return expected
+
+
+def url_templates(labelled_urls):
+    """Each URL's template, purity and verdict under the default settings, from one recursion over single URLs."""
+    parts = [re.sub("[0-9]+", "*", url).split("/")[2:] for url, _ in labelled_urls]
+    expected = {}
+
+    def tally(members):
+        labels = [labelled_urls[number][1] for number in members if labelled_urls[number][1] is not None]
+        return len(labels), sum(labels)
+
+    def differ(one, other):
+        (n, a), (m, c) = one, other
+        return (n + m) * (a * (m - c) - c * (n - a)) ** 2 > 3.84 * n * m * (a + c) * (n + m - a - c)
+
+    def grow(members, level, template):
+        ended = [number for number in members if len(parts[number]) == level]
+        purity = (tally(ended)[1] + 1) / (tally(ended)[0] + 3)
+        expected.update(dict.fromkeys(ended, (template, purity, "block" if purity >= 0.8 else "allow")))
+        deeper = [number for number in members if len(parts[number]) > level]
+        sizes, branches = Counter(parts[number][level] for number in deeper), defaultdict(list)
+        for number in deeper:
+            branches[parts[number][level] if sizes[parts[number][level]] >= 5 else "*"].append(number)
+        counts = {name: tally(own) for name, own in branches.items()}
+        band = {name: (40 * bad + labels) // (2 * labels) for name, (labels, bad) in counts.items() if labels >= 5}
+        pools = {own: tally(n for name in band if band[name] == own for n in branches[name]) for own in band.values()}
+        groups = defaultdict(list)
+        for name in sorted(branches):
+            alike = [(pool, at) for at, pool in pools.items() if at == band.get(name) or not differ(counts[name], pool)]
+            groups[max(alike) if name in band else name].append(name)
+        for names in groups.values():
+            step = names[0] if len(names) == 1 else f"{{{names[0]}..{names[-1]}}}"
+            grow([number for name in names for number in branches[name]], level + 1, f"{template}/{step}")
+
+    for host in {own[0] for own in parts}:
+        grow([number for number, own in enumerate(parts) if own[0] == host], 1, "")
+    return expected

@@ -1,9 +1,12 @@
 """URL rules and path templates."""
 
+import random
+
 import pytest
 
 from gagespark.llm.recipe import URL_RULES
-from gagespark.llm.url_filter import TemplateSettings, filter_urls
+from gagespark.llm.url_filter import Rule, TemplateSettings, filter_urls
+from tests.llm import brute_force
 from tests.llm.corpus import by_id, rows_of
 
 SCHEMA = "page_id long, url string, unwanted boolean"
@@ -31,6 +34,35 @@ def test_the_longest_rule_that_fits_decides(spark):
     assert by_id(filter_urls(pages, URL_RULES), "host", "path", "rule", "verdict") == dict(enumerate(cases.values()))
 
 
+def test_of_equally_long_rules_the_first_listed_decides(spark):
+    rules = [Rule("allow", "a.org", "/"), Rule("block", "org", "/x/")]
+    pages = rows_of(spark, [(1, "http://a.org/x/1", None)], SCHEMA)
+    assert [filter_urls(pages, listed).first().verdict for listed in (rules, rules[::-1])] == ["allow", "block"]
+
+
+@pytest.mark.parametrize("task_bytes", [2**20, 6000], ids=["in tasks", "on the cluster"])
+def test_the_tree_equals_a_plain_one_where_templates_block(spark, task_bytes):
+    draw, rows = random.Random(0), []
+    shares = {"tag": 0.95, "label": 0.9, "news": 0.05, "blog": 0.1, "shop": 0.5, "": 0.3}
+    for number in range(3000):
+        folders = draw.choices(list(shares), k=draw.randint(1, 4))
+        path = "/".join([*folders, draw.choice([slug(number), f"{number}.html", "index"])])
+        unwanted = draw.random() < shares[folders[-1]] if draw.random() < 0.7 else None
+        rows.append((number, f"http://{draw.choice('aaabbc')}.org/{path}", unwanted))
+    judged = filter_urls(rows_of(spark, rows, SCHEMA), settings=TemplateSettings(task_bytes=task_bytes))
+    expected = brute_force.url_templates([row[1:] for row in rows])
+    assert by_id(judged, "template", "purity", "verdict") == expected
+    assert 100 < sum(verdict == "block" for *_, verdict in expected.values()) < 1500
+
+
+def test_a_variable_segment_at_depth_twelve_becomes_a_wildcard(spark):
+    folders = "".join(f"/{slug(level)}" for level in range(11))
+    rows = [(n, f"http://a.org{folders}/{slug(n)}/{'bad' if n % 2 else 'good'}", bool(n % 2)) for n in range(20)]
+    verdicts = [(f"{folders}/*/good", "allow"), (f"{folders}/*/bad", "block")]
+    judged = filter_urls(rows_of(spark, rows, SCHEMA))
+    assert by_id(judged, "template", "verdict") == {n: verdicts[n % 2] for n in range(20)}
+
+
 def test_templates_pool_similar_branches_and_judge_unlabelled_urls(spark, like_a_cluster):
     labelled = [(f"http://a.org/{part}/{slug(n)}", True) for part in ("label", "tag") for n in range(5)]
     labelled += [(f"http://a.org/news/{n}.html", n < 3) for n in range(30)]
@@ -51,14 +83,14 @@ def test_templates_pool_similar_branches_and_judge_unlabelled_urls(spark, like_a
 def test_a_very_deep_path_is_judged_whole_and_repeated_rows_all_count(spark):
     deep = "http://a.org" + "/loop" * 5000
     rows = [(1, f"{deep}/bad", True)] * 8 + [(2, f"{deep}/good", False)] * 8
-    judged = filter_urls(rows_of(spark, rows, SCHEMA), settings=TemplateSettings(levels=2))
+    judged = filter_urls(rows_of(spark, rows, SCHEMA))
     assert sorted((row.page_id, row.verdict) for row in judged.collect()) == [(1, "block")] * 8 + [(2, "allow")] * 8
 
 
 def test_every_level_of_a_deep_tree_keeps_its_own_segment(spark):
     folders = "".join(f"/{slug(level)}" for level in range(9))
     rows = [(n, f"http://a.org{folders}/{'bad' if n % 2 else 'good'}", bool(n % 2)) for n in range(16)]
-    judged = filter_urls(rows_of(spark, rows, SCHEMA), settings=TemplateSettings(levels=10))
+    judged = filter_urls(rows_of(spark, rows, SCHEMA))
     verdicts = [(f"{folders}/good", "allow"), (f"{folders}/bad", "block")]
     assert by_id(judged, "template", "verdict") == {n: verdicts[n % 2] for n in range(16)}
 
