@@ -6,14 +6,14 @@ All of that is decided from the headers. Payloads are only moved once, at the en
 revisits share is copied to several tasks, so that they restore it side by side.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import join_lookup, salted_join
 from gagespark.distributed.staging import staged
 from gagespark.llm.identity import one_row_per_id, repeated_ids
 from gagespark.llm.urls import canonical_url
-from gagespark.llm.warc import header_value
+from gagespark.llm.warc import header_value, parse_records, read_archives
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 # Headers that a 304 may not update: they describe the stored bytes, or only one connection.
@@ -38,6 +38,11 @@ PROTECTED_HEADERS = (
 _FIELDS = ("record_type", "url", "fetched_at", "profile", "payload_digest", "truncated", "status", "headers")
 
 
+def resolve_archives(spark: SparkSession, path: str) -> DataFrame:
+    """`resolve_revisits` over all the `.warc.gz` and `.warc` files at or below `path`."""
+    return resolve_revisits(parse_records(read_archives(spark, path)))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each not-modified revisit among `records`, which have the columns of `parse_records`.
 
@@ -52,6 +57,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Of responses at the same instant, the one with the greatest id counts. Records without an id are left
     out, and records that share an id are taken for copies. A payload is returned whole, even an empty one.
+    No revisits give no rows.
     """
     is_response = (F.col("record_type") == "response") & (F.col("status") == 200) & ~F.col("truncated").eqNullSafe(True)
     is_revisit = (F.col("record_type") == "revisit") & F.coalesce(

@@ -1,44 +1,86 @@
-"""Reading web archives (WARC, ISO 28500) and taking their records apart."""
+"""Reading and writing web archives (WARC, ISO 28500), and taking their records apart."""
 
-import re
+import gzip
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gagespark.distributed.joins import Lookup
+from gagespark.distributed.staging import over_all_cores, staged
 from gagespark.llm.arrays import Batches
+from gagespark.sources.folders import list_names, move
+
+# No value in Spark can be much longer.
+MAX_RECORD_BYTES = 2_000_000_000
 
 _BLANK_LINE = "\r\n\r\n"
 # What precedes every record but the first. A payload may hold the same bytes.
 _RECORD_MARK = b"\nWARC/1."
-_DECLARED_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*0*([0-9]{1,9})[ \t]*(?:\r\n|\Z)", re.IGNORECASE)
-_BATCH_RECORDS = 64
+_DECLARED_LENGTH = r"(?i)\r\ncontent-length:[ \t]*([0-9]+)[ \t]*(?:\r\n|\z)"
+# A gzip member of fewer bytes than this ends with a zero byte, the highest of its size.
+_MEMBER_BYTES = 2**24 - 1
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The `file` and the binary `record` of every record in the `.warc.gz` and `.warc` files at or below `path`.
 
     Spark's text reader streams each file, on any file system, in pieces that end where a record seems to start.
-    Declared lengths then tell which pieces belong together, so a payload may itself be an archive. A record that
-    declares no length, or one of a gigabyte or more, ends where the next seems to start. The last record of a plain
-    file may be cut short, but a damaged compressed file fails the job. An empty file gives no rows.
+    A large plain file is read by many tasks. Usually every piece is a record, and nothing is shuffled. Otherwise
+    the declared lengths tell which pieces belong together, so a payload may itself be an archive.
+
+    A record that declares no length ends where the next seems to start, and one that declares more than
+    `MAX_RECORD_BYTES` fails the job. The last record of a plain file may be cut short, but a damaged compressed
+    file fails the job too. An empty file gives no rows.
     """
+    options = {"lineSep": _RECORD_MARK.decode(), "pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    piece, record = F.col("piece"), F.col("record")
+    follows_mark = F.substring(piece, 2, 2) == F.lit(b"\r\n")
+    declared = F.regexp_extract(_as_text(_head(record)), _DECLARED_LENGTH, 1).try_cast("double")
+    pieces = spark.read.text(path, **options).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").cast("binary").alias("piece"),
+    )
 
-    def pieces(names: str) -> DataFrame:
-        texts = spark.read.text(path, lineSep=_RECORD_MARK.decode(), pathGlobFilter=names, recursiveFileLookup=True)
-        return texts.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").cast("binary").alias("piece"),
-        )
+    def as_records(rows: DataFrame) -> DataFrame:
+        """Each piece as the start of a `record` of `size` bytes."""
+        restored = F.when(follows_mark, F.concat(F.lit(_RECORD_MARK.lstrip()), piece)).otherwise(piece)
+        size = F.least(F.coalesce(_body_start(record) - 1 + declared, F.length(record)), F.lit(MAX_RECORD_BYTES + 1))
+        return rows.withColumn("record", restored).withColumn("size", size.cast("int"))
+
+    tangled = Lookup(as_records(pieces).where(F.col("size") > F.length(record)).select("file").distinct(), ["file"])
+    if not tangled.is_empty:
+        numbered = staged(pieces.withColumn("position", F.monotonically_increasing_id()).transform(tangled.join))
+        joined = _join_pieces(numbered, as_records(numbered).withColumn("missing", F.col("size") - F.length(record)))
+        pieces = tangled.join(pieces, "left_anti").select("file", "piece").union(joined)
+    return as_records(pieces).select("file", F.substr(record, F.lit(1), "size").alias("record"))
+
+
+def write_archives(records: DataFrame, path: str, level: int = 6) -> None:
+    """Write every binary `record` that is not null to `.warc.gz` files in the new folder `path`, one per task.
+
+    Each record is compressed on its own, as the standard recommends, so that a reader can start at any of them.
+    """
+
+    def compress(record: bytes) -> bytes:
+        ended = record + _BLANK_LINE.encode()
+        members = (ended[start : start + _MEMBER_BYTES] for start in range(0, len(ended), _MEMBER_BYTES))
+        return b"".join(gzip.compress(member, level, mtime=0) for member in members)
+
+    @F.arrow_udf("binary")
+    def all_but_the_last_byte(values: pa.Array) -> pa.Array:
+        return pa.array([compress(record.as_py())[:-1] for record in values], pa.binary())
 
-    # Spark never splits a compressed file, so only the pieces of plain ones must be brought back in order.
-    plain = pieces("*.warc").repartition("file").sortWithinPartitions("file", "split", "position")
-    return pieces("*.warc.gz").union(plain).mapInArrow(_join_pieces, "file string, record binary")
+    # The text writer ends every value with its separator, which puts that zero byte back.
+    present = records.select(F.col("record").cast("binary")).dropna()
+    present.select(all_but_the_last_byte("record").cast("string")).write.text(path, "none", lineSep="\0")
+    for name in list_names(records.sparkSession, path):
+        if name.endswith(".txt"):
+            move(records.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -79,24 +121,35 @@ def header_value(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda header: header["name"] == name), 0)["value"]
 
 
-def _join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
-    for file, own_rows in groupby(rows, itemgetter(0)):
-        records = _whole_records(piece.as_py() for _, piece in own_rows)
-        while some := list(islice(records, _BATCH_RECORDS)):
-            yield pa.record_batch({"file": [file] * len(some), "record": some})
-
-
-def _whole_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
-    """The records of one file, from the pieces between its record marks."""
-    for number, piece in enumerate(pieces):
-        record = bytearray(_RECORD_MARK.lstrip() if number else b"") + piece
-        head_end = record.find(_BLANK_LINE.encode())
-        declared = _DECLARED_LENGTH.search(record, 0, head_end)
-        size = head_end + len(_BLANK_LINE) + int(declared[1]) if declared else len(record)
-        while len(record) < size and (continued := next(pieces, None)) is not None:
-            record += _RECORD_MARK + continued
-        yield bytes(record[:size])
+def _join_pieces(pieces: DataFrame, measured: DataFrame) -> DataFrame:
+    """One `piece` per record. A file's lengths pass through one task, but only pieces that must be joined are moved."""
+
+    def follow_lengths(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
+            for number, own in enumerate(_pieces_by_record(rows)):
+                if len(own) > 1:
+                    yield pa.RecordBatch.from_pylist(own).select(place).append_column("number", [number] * len(own))
+
+    place = ["file", "split", "position"]
+    lengths = over_all_cores(measured.select(*place, "size", "missing", F.length("piece").alias("length")), "file")
+    schema = "file string, split long, position long, number long"
+    continued = Lookup(lengths.sortWithinPartitions(*place).mapInArrow(follow_lengths, schema), place)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", F.col("piece").cast("string").alias("text"))))
+    whole = F.array_join(in_order["text"], _RECORD_MARK.decode()).cast("binary")
+    joined = continued.join(pieces).groupBy("file", "number").agg(whole).drop("number")
+    return continued.join(pieces, "left_anti").select("file", "piece").union(joined)
+
+
+def _pieces_by_record(pieces: Iterator[dict]) -> Iterator[list[dict]]:
+    """The pieces of one file, in order: each record's first one takes on as many more as it has bytes `missing`."""
+    for first in pieces:
+        if first["size"] > MAX_RECORD_BYTES:
+            raise ValueError(f"a record of {first['file']} declares more than {MAX_RECORD_BYTES} bytes")
+        own, missing = [first], first["missing"]
+        while missing > 0 and (piece := next(pieces, None)):
+            own.append(piece)
+            missing -= len(_RECORD_MARK) + piece["length"]
+        yield own
 
 
 def _field(name: str) -> Column:

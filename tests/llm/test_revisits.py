@@ -2,11 +2,16 @@
 
 import gzip
 import random
+import zlib
 from collections import Counter
 
-from gagespark.llm.revisits import resolve_revisits
+import pytest
+from pyspark.errors import PythonException
+
+from gagespark.llm.revisits import resolve_archives, resolve_revisits
 from gagespark.llm.urls import canonical_url
-from gagespark.llm.warc import parse_records, read_archives
+from gagespark.llm.warc import parse_records, read_archives, write_archives
+from tests.comparing import physical_plan
 from tests.llm.corpus import by_id, rows_of
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
@@ -158,9 +163,42 @@ def test_revisits_are_resolved_across_damaged_archive_files(spark, tmp_path):
     (tmp_path / "first.warc").write_bytes(without_length + response("full", url, 1) + cut_short)
     (tmp_path / "later").mkdir()
     (tmp_path / "later" / "second.warc.gz").write_bytes(gzip.compress(revisit("again", url, 3)))
-    resolved = resolve_revisits(parse_records(read_archives(spark, str(tmp_path))))
+    resolved = resolve_archives(spark, str(tmp_path))
     assert by_id(resolved, "outcome", "response_id", "payload") == {"again": ("resolved", "full", b"page")}
 
 
+def test_a_large_plain_archive_is_read_by_many_tasks_without_a_shuffle(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    records = [response(f"r{number}", "http://a.org/", 1) for number in range(300)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    found = read_archives(spark, str(tmp_path))
+    rows = found.selectExpr("record", "spark_partition_id() AS task").collect()
+    assert sorted(row.record + b"\r\n\r\n" for row in rows) == sorted(records)
+    assert len({row.task for row in rows}) > 8 and "Exchange" not in physical_plan(found)
+
+
+@pytest.mark.parametrize("length", [3 * 10**9, 10**400], ids=["gigabytes", "endless"])
+def test_a_length_that_no_value_can_hold_is_refused(spark, tmp_path, length):
+    (tmp_path / "huge.warc").write_bytes(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n\r\n" % length + response("r", "", 1))
+    with pytest.raises(PythonException, match="huge.warc declares more than"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
+def test_a_declared_gigabyte_is_honoured(spark, tmp_path):
+    content = b"WARC/1.1\r\nContent-Length: 1500000000\r\n\r\n\r\n" + response("inside", "", 1)
+    (tmp_path / "cut.warc").write_bytes(content)
+    assert [row.record for row in read_archives(spark, str(tmp_path)).collect()] == [content]
+
+
+def test_written_archives_compress_each_record_alone_and_resolve(spark, tmp_path):
+    url, payload = "http://a.org/", random.Random(0).randbytes(1000) * 17_000
+    records = [revisit("again", url, 2), response("full", url, 1, payload=payload)]
+    table = rows_of(spark, [(own[:-4],) for own in records] + [(None,)], "record binary")
+    write_archives(table.coalesce(1), str(tmp_path / "crawl"), level=1)
+    (written,) = (file.read_bytes() for file in tmp_path.glob("crawl/*.warc.gz"))
+    assert gzip.decompress(written) == b"".join(records) and zlib.decompressobj(31).decompress(written) == records[0]
+    assert by_id(resolve_archives(spark, str(tmp_path)), "payload") == {"again": payload}
+
+
 def test_a_folder_without_archives_has_no_records(spark, tmp_path):
     assert read_archives(spark, str(tmp_path)).isEmpty()
