@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 from gagespark.llm.arrays import offsets_of, ranges, run_bounds
+from gagespark.llm.grid import as_integers
 
 # The ratio of the covering radii of two successive levels.
 BASE = 1.3
@@ -19,7 +20,9 @@ DIRECT_PAIRS = 2**16
 # Until a group has its k scores nothing can be pruned, so those are taken from its most promising pairs.
 FIRST_PAIRS = 2**12
 # Relative widening of every bound, so that rounding never prunes a true result.
-_SLACK = 1e-9
+SLACK = 1e-9
+# Doubles add up whole numbers exactly while they stay below this.
+_EXACT_BELOW = 2.0**52
 
 
 class CoverTree(NamedTuple):
@@ -99,70 +102,93 @@ def _cover(around: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 class DualTreeSearch:
-    """The `k` best points of `data` for every point of `queries`; ties go to the smaller id."""
+    """The `k` best points of the visited trees for every point of `queries`; ties go to the smaller id.
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, exclude_self: bool):
-        self.queries, self.data, self.k, self.exclude_self = queries, data, k, exclude_self
+    All components are whole numbers, and scores are exact. `floors` holds for each query a score that its
+    kth best is known to reach, so that a search of other trees can go on from there.
+    """
+
+    def __init__(self, queries: CoverTree, k: int, exclude_self: bool, floors: np.ndarray | float = -np.inf):
+        self.queries, self.k, self.exclude_self = queries, k, exclude_self
+        self.floors = np.full(len(queries.ids), floors)
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.scored_pairs = 0
 
-    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Descend both trees together, and return query ids, data ids and scores.
+    def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, data ids and scores."""
+        found = self.scores > -np.inf
+        return self.queries.ids[found.nonzero()[0]], self.ids[found], self.scores[found]
+
+    def visit(self, data: CoverTree) -> None:
+        """Descend the queries' tree and this one together.
 
         Of a query node and a data node, the wider one is opened first. Small siblings travel in batches.
         """
-        queries, data = self.queries, self.data
+        queries = self.queries
         pending = [(np.array([0]), np.array([0]))]
         while pending:
-            groups, nodes = self._prune(*pending.pop())
+            groups, nodes = self._prune(data, *pending.pop())
             members = queries.members(groups)
             if len(members) == 0:
                 continue
             wider = (data.radius[nodes] > queries.radius[groups[0]]) & (data.n_children[nodes] > 0)
-            has_scores = self.scores[members, -1].min() > -np.inf
+            has_scores = self.floors[members].min() > -np.inf
             if len(members) * data.size[nodes].sum() <= (DIRECT_PAIRS if has_scores else FIRST_PAIRS):
-                self._score(members, data.members(nodes))
+                self._score(members, data, data.members(nodes))
             elif len(members) <= LEAF_POINTS:
                 pending.extend((groups, part) for part in data.divide(nodes))
             elif len(groups) == 1 and wider.any():
                 pending.append((groups, np.concatenate([nodes[~wider], data.children(nodes[wider])])))
             else:
                 pending.extend((part, nodes) for part in queries.divide(groups))
-        found = self.scores > -np.inf
-        return self.queries.ids[found.nonzero()[0]], self.ids[found], self.scores[found]
 
-    def _prune(self, groups: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _prune(self, data: CoverTree, groups: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The query groups and data nodes of those pairs that may still reach the group's worst kth score.
 
         The most promising data nodes come last, and are therefore visited first.
         """
-        queries, data = self.queries, self.data
+        queries = self.queries
         left, right = queries.points[queries.start[groups]], data.points[data.start[nodes]]
         left_norm, right_norm = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
         reach = np.outer(left_norm + queries.radius[groups], right_norm + data.radius[nodes])
         central = left @ right.T
-        bound = central + reach * (1 + _SLACK) - np.outer(left_norm, right_norm)
-        worst = np.minimum.reduceat(self.scores[queries.members(groups), -1], offsets_of(queries.size[groups])[:-1])
+        bound = central + reach * (1 + SLACK) - np.outer(left_norm, right_norm)
+        worst = np.minimum.reduceat(self.floors[queries.members(groups)], offsets_of(queries.size[groups])[:-1])
         hopeless = bound < worst[:, None]
         by_promise = np.argsort(central.max(axis=0), kind="stable")
         return groups[~hopeless.all(axis=1)], nodes[by_promise[~hopeless.all(axis=0)[by_promise]]]
 
-    def _score(self, queries: np.ndarray, points: np.ndarray) -> None:
-        """Score all pairs of these queries and points, and merge them into the best found so far."""
-        k, ids = self.k, self.data.ids[points]
-        scores = self.queries.points[queries] @ self.data.points[points].T
+    def _score(self, queries: np.ndarray, data: CoverTree, points: np.ndarray) -> None:
+        """Score all pairs of these queries and points, and merge them into the best found so far.
+
+        Where doubles could round, they only select the pairs that may matter, and those are scored in integers.
+        """
+        k, ids = self.k, data.ids[points]
+        left, right = self.queries.points[queries], data.points[points]
+        scores, norms = left @ right.T, [np.linalg.norm(side, axis=1) for side in (left, right)]
         self.scored_pairs += scores.size
         if self.exclude_self:
             scores[self.queries.ids[queries, None] == ids] = -np.inf
-        needed = self.scores[queries, -1]
+        may_round = norms[0].max() * norms[1].max() >= _EXACT_BELOW
+        least, most = (scores + sign * SLACK * np.outer(*norms) for sign in (-1, 1)) if may_round else (scores, scores)
+        needed = np.fmax(self.floors[queries], np.finfo(float).min)
         if len(points) > k:
-            needed = np.fmax(needed, np.partition(scores, -k, axis=1)[:, -k])
-        row, column = np.nonzero(scores >= needed[:, None])
+            needed = np.fmax(needed, np.partition(least, -k, axis=1)[:, -k])
+        row, column = np.nonzero(most >= needed[:, None])
+        exact = scores[row, column]
+        if may_round:
+            exact = np.multiply(*as_integers(left[row], right[column], n_terms=left.shape[1])).sum(axis=1)
+            self.scores = self.scores.astype(object, copy=False)
 
         all_rows = np.concatenate([np.repeat(np.arange(len(queries)), k), row])
-        all_scores = np.concatenate([self.scores[queries].ravel(), scores[row, column]])
+        all_scores = np.concatenate([self.scores[queries].ravel(), exact])
         all_ids = np.concatenate([self.ids[queries].ravel(), ids[column]])
         order = np.lexsort((all_ids, -all_scores, all_rows))
         best = order[run_bounds(all_rows[order])[:-1, None] + np.arange(k)]
         self.scores[queries], self.ids[queries] = all_scores[best], all_ids[best]
+        self.floors[queries] = np.fmax(self.floors[queries], _not_above(self.scores[queries, -1]))
+
+
+def _not_above(scores: np.ndarray) -> np.ndarray:
+    return np.nextafter(scores.astype(np.float64), -np.inf) if scores.dtype == object else scores

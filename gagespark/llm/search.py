@@ -1,29 +1,52 @@
-"""Exact top-k search by inner product, with cover trees over blocks of queries and of data."""
+"""Exact top-k search by inner product, with cover trees of the queries and of the data under one top level.
 
-import math
+1. Queries and data go to the cells of the top level, and every block of a cell is indexed by its own tree.
+2. Each tree of queries searches the part of the data that promises most, which gives it first kth scores.
+3. With those, the covering radii rule out whole cells. The tree is only sent to the parts that remain, and
+   takes its kth scores along to prune there too.
+
+The data are shuffled three times however many queries there are.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.ordering import top_rows
-from gagespark.distributed.staging import per_group
+from gagespark.distributed.staging import run_together, staged, task_count
+from gagespark.llm.arrays import Batches
+from gagespark.llm.cells import Cells, choose_centres, index_vectors
 from gagespark.llm.cover_tree import CoverTree, DualTreeSearch
-from gagespark.llm.identity import one_row_per_id
+from gagespark.llm.grid import as_longs, usable_vectors
+from gagespark.llm.visits import stream_past
+from gagespark.sources.tables import empty_table
+
+BLOCK_ROWS = 4096
+# Where there are more blocks than tasks, a task holds up to so many, and queries travel to them together.
+MAX_PART_BLOCKS = 32
 
-BLOCK_ROWS = 8192
+_HIT = "query_id long, vec_id long, score long, terms array<double>"
+_OUTCOME = f"hits array<struct<{_HIT}>>, queries binary, floors binary, parts array<long>"
 
 
 def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int, *, exclude_self: bool = False, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    *,
+    scale: float = 1,
+    exclude_self: bool = False,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's `k` greatest inner products with the data: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both tables have an integer `vec_id` and a numeric array `embedding`. They are dealt by id into
-    blocks of about `block_rows`, so that copies of one vector spread evenly. Every block is indexed
-    once, every query tree searches every data tree, and the best of their results are kept. Scores
-    are doubles, and exact for integer vectors while they stay below 2**53.
+    Both tables have an integer `vec_id` and a numeric array `embedding`, whose components are taken as
+    floor(`scale` * x). Ranks follow the exact integer scores at any magnitude. A score that does not fit
+    64 bits is returned as null, at its true rank.
 
     Ties go to the smaller `vec_id`, and a query with fewer than `k` candidates gets them all, which
     is none for empty data. With `exclude_self`, the row with the query's own id is no candidate. Rows
@@ -32,48 +55,73 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_trees, query_blocks = _index_blocks(queries, block_rows, "query_block")
-    data_trees, data_blocks = _index_blocks(data, block_rows, "data_block")
-
-    def search_pair(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not (len(left) and len(right)):
-            return pa.table({})
-        trees = [CoverTree.from_bytes(side["tree"][0].as_py()) for side in (left, right)]
-        shared_width = min(tree.points.shape[1] for tree in trees)
-        trees = [tree._replace(points=tree.points[:, :shared_width]) for tree in trees]
-        return pa.table(list(DualTreeSearch(*trees, k, exclude_self).run()), ["query_id", "vec_id", "score"])
-
-    found = (
-        _for_every(query_trees, "data_block", data_blocks)
-        .cogroup(_for_every(data_trees, "query_block", query_blocks))
-        .applyInArrow(search_pair, "query_id long, vec_id long, score double")
+    data, spark = usable_vectors(data, scale), data.sparkSession
+    centres = choose_centres(data, scale, block_rows)
+    if len(centres) == 0:
+        return empty_table(spark, "query_id long, rank int, vec_id long, score long")
+    (data_trees, cells), (query_trees, _) = run_together(
+        spark,
+        lambda: index_vectors(data, scale, centres, block_rows),
+        lambda: index_vectors(usable_vectors(queries, scale), scale, centres, block_rows),
     )
-    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    part_blocks = int(np.clip(cells.first_block[-1] // task_count(spark), 1, MAX_PART_BLOCKS))
+    search = _Search(cells, part_blocks, k, exclude_self)
+    held = staged(data_trees.withColumn("part", F.floor(F.col("block") / part_blocks)))
+
+    starts = query_trees.mapInArrow(search.start, "part long, queries binary, floors binary")
+    first = staged(stream_past(held, starts, search.host, _OUTCOME, split_by="queries"))
+    onward = first.select(F.explode("parts").alias("part"), "queries", "floors")
+    second = stream_past(held, onward, search.host, _OUTCOME, split_by="queries")
+    best = top_rows(first.union(second).select(F.inline("hits")), ["query_id"], [F.desc("terms"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _index_blocks(vectors: DataFrame, block_rows: int, block: str) -> tuple[DataFrame, int]:
-    """One serialised `tree` for each non-empty block, and the number of blocks."""
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    n_blocks = max(1, math.ceil(vectors.count() / block_rows))
-    usable = vectors.where(F.forall("embedding", lambda component: F.abs(component) < math.inf))
-    dealt = one_row_per_id(usable, "vec_id", "embedding").withColumn(block, F.pmod(F.xxhash64("vec_id"), n_blocks))
-
-    def build_tree(rows: pa.Table) -> pa.Table:
-        tree = CoverTree.build(rows["vec_id"].to_numpy(), _as_matrix(rows["embedding"].combine_chunks()))
-        return pa.table({block: rows[block][:1], "tree": [tree.to_bytes()]})
-
-    return per_group(dealt, block).applyInArrow(build_tree, f"{block} long, tree binary"), n_blocks
-
-
-def _for_every(trees: DataFrame, other_block: str, n_blocks: int) -> GroupedData:
-    """Send each tree to every block of the other side."""
-    sent = trees.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long"))))
-    return per_group(sent, "query_block", "data_block")
-
-
-def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks do. A part is `part_blocks` consecutive blocks of the data."""
+
+    cells: Cells
+    part_blocks: int
+    k: int
+    exclude_self: bool
+
+    def start(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Address each tree of queries to its most promising part, as yet without floors."""
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            blocks = self.cells.most_promising(CoverTree.from_bytes(row["tree"]).points, self.k)
+            part = blocks[row["block"] % len(blocks)] // self.part_blocks
+            yield pa.record_batch({"part": [part], "queries": [row["tree"]], "floors": pa.nulls(1, pa.binary())})
+
+    def host(self, held: Batches) -> Callable[[pa.RecordBatch], Batches]:
+        """Load the trees of one part."""
+        trees = [CoverTree.from_bytes(tree.as_py()) for batch in held for tree in batch["tree"]]
+        return lambda visitors: (self._visit(trees, visitor.as_py()) for visitor in visitors.to_struct_array())
+
+    def _visit(self, trees: list[CoverTree], visitor: dict) -> pa.RecordBatch:
+        """The `hits` of one tree of queries and, after its first visit, what it takes to which other `parts`."""
+        queries, is_first = CoverTree.from_bytes(visitor["queries"]), visitor["floors"] is None
+        floors = -np.inf if is_first else np.frombuffer(visitor["floors"])
+        search, direction = DualTreeSearch(queries, self.k, self.exclude_self, floors), queries.points.mean(axis=0)
+        for tree in sorted(trees, key=lambda tree: -tree.points[0] @ direction):
+            search.visit(tree)
+        query_ids, ids, scores = search.results()
+        terms = pa.array(map(_as_terms, scores), pa.list_(pa.float64()))
+        hits = pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": as_longs(scores), "terms": terms})
+        parts = self.cells.within_reach(queries.points, search.floors) // self.part_blocks if is_first else []
+        return pa.record_batch(
+            {
+                "hits": pa.ListArray.from_arrays([0, len(hits)], hits.to_struct_array()),
+                "queries": [visitor["queries"] if is_first else b""],
+                "floors": [search.floors.tobytes()],
+                "parts": pa.array([sorted(set(parts) - {visitor["part"]})], pa.list_(pa.int64())),
+            }
+        )
+
+
+def _as_terms(score: float | int) -> list[float]:
+    """A whole number as its nearest double, then that of the rest, down to 0. Such lists sort like the numbers."""
+    rest, terms = int(score), [float(score)]
+    while terms[-1]:
+        rest -= int(terms[-1])
+        terms.append(float(rest))
+    return terms

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from gagespark.llm import search as block_search
 from gagespark.llm.cover_tree import LEAF_POINTS, CoverTree, DualTreeSearch
 from gagespark.llm.search import top_inner_products
 from tests.llm.corpus import rows_of
@@ -42,10 +43,10 @@ def test_children_nest_in_cover_and_divide_their_parent():
 @pytest.mark.parametrize("spread, most_scored", [(0, 0.2), (3, 0.2), (300, 1.0)])
 def test_the_search_is_exact_and_prunes_clustered_data(spread, most_scored):
     points, query_ids = clustered(1, 8000, spread), np.arange(0, 8000, 4)
-    trees = CoverTree.build(query_ids, points[query_ids]), CoverTree.build(np.arange(8000), points)
-    search = DualTreeSearch(*trees, k=5, exclude_self=True)
+    search = DualTreeSearch(CoverTree.build(query_ids, points[query_ids]), k=5, exclude_self=True)
+    search.visit(CoverTree.build(np.arange(8000), points))
     expected = {(query, other, score) for query, _, other, score in brute_force(points, query_ids, 5)}
-    assert set(zip(*search.run())) == expected
+    assert set(zip(*search.results())) == expected
     assert search.scored_pairs <= most_scored * len(query_ids) * len(points)
 
 
@@ -57,6 +58,29 @@ def test_blocks_give_the_brute_force_result_when_a_third_of_the_vectors_are_one(
     assert sorted(map(tuple, found.collect())) == list(brute_force(points, range(0, 600, 4), 5))
 
 
+def test_most_pairs_of_blocks_of_clustered_data_are_never_shuffled(spark, monkeypatch):
+    points, meetings, meet = clustered(3, 4000, 2), [], block_search.stream_past
+    monkeypatch.setattr(block_search, "MAX_PART_BLOCKS", 1)
+    monkeypatch.setattr(block_search, "stream_past", lambda *call, **how: meetings.append(call) or meet(*call, **how))
+    vectors = rows_of(spark, enumerate(points.tolist()), SCHEMA)
+    found = top_inner_products(vectors.where("vec_id % 8 = 0"), vectors, 5, exclude_self=True, block_rows=150)
+    assert sorted(map(tuple, found.collect())) == list(brute_force(points, range(0, 4000, 8), 5))
+    (data_blocks, query_blocks, *_), (_, sent_on, *_) = meetings
+    assert sent_on.count() < 0.1 * data_blocks.count() * query_blocks.count()
+
+
+def test_scores_beyond_the_precision_of_doubles_keep_their_exact_order(spark):
+    large, huge = 256_000_000, 2**130
+    points = [[large, 1], [large, 0], [large, 1], [large, -1], [huge, 0], [huge, 1], [-huge, 5], [0, 7]]
+    vectors = rows_of(spark, enumerate(np.array(points, float).tolist()), SCHEMA)
+    expected = []
+    for query, (x, y) in enumerate(points):
+        best = sorted((-(x * a + y * b), other) for other, (a, b) in enumerate(points) if other != query)[:5]
+        expected += [(query, at + 1, other, -own if abs(own) < 2**63 else None) for at, (own, other) in enumerate(best)]
+    found = top_inner_products(vectors, vectors, 5, exclude_self=True, block_rows=7)
+    assert sorted(map(tuple, found.collect())) == expected and (0, 3, 2, large**2 + 1) in expected
+
+
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     unusable = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [-math.inf]), (None, [9.0, 9.0])]
     vectors = rows_of(spark, [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, []), *unusable], SCHEMA)
