@@ -5,12 +5,10 @@ are raked until all marginals are met, and each document is then drawn at the ra
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import join_lookup
@@ -51,7 +49,8 @@ def mix_to_targets(
     categories: cells that take more than `memory_bytes` are raked on the cluster.
 
     Null is a category like any other. A null or negative token count is 0, and such a document is
-    still drawn at its cell's rate. Rows without an id are left out, and rows that share an id count once.
+    still drawn at its cell's rate. Rows without an id are left out, rows that share an id count once, and
+    no rows give none.
     """
     dimensions = list(targets)
     rows = one_row_per_id(docs, "doc_id", *dimensions, "n_tokens")
@@ -68,14 +67,3 @@ def mix_to_targets(
     if not mixture.converged:
         _logger.warning("the corpus cannot meet all targets: one is off by %.2g%% of the budget", 100 * worst_gap)
     return mixture
-
-
-def word_count(text: Column) -> Column:
-    """The words between white space, as a token count that needs no vocabulary; null for a null text."""
-    return F.regexp_count(text, F.lit(r"\S+"))
-
-
-def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]], otherwise: str = "general") -> Column:
-    """The first topic with a keyword that `text` holds as written, for a corpus that has no topics of its own."""
-    topics = [F.when(reduce(or_, map(text.contains, words)), topic) for topic, words in keywords.items()]
-    return F.coalesce(*topics, F.lit(otherwise))

@@ -28,12 +28,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest inner product, on a grid of 1/256."""
-    on_grid = F.transform(
-        F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x))
-    )
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", on_grid.alias("embedding"))
-    best = top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5, exclude_self=True)
-    return best.withColumn("score", F.col("score").try_cast("long"))
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5, scale=256, exclude_self=True)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +93,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's calibrated probability under the target mix, and whether it is drawn."""
-    drawn = recipe.mixture(read_corpus_table(spark, data_dir, "documents"))
-    kept = (F.col("copies") > 0).alias("kept")
-    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", F.col("rate").alias("probability"), kept)
+    """Every document's calibrated probability under the target mix, and whether it is drawn.
+
+    Every row also says whether the corpus can meet all targets, and by what share of the budget the worst is off.
+    """
+    mixture = recipe.mixture(read_corpus_table(spark, data_dir, "documents"))
+    return mixture.documents.select(
+        *("doc_id", "source", "lang", "topic", "n_tokens"),
+        F.col("rate").alias("probability"),
+        (F.col("copies") > 0).alias("kept"),
+        F.lit(mixture.converged).alias("targets_met"),
+        F.lit(mixture.worst_gap).alias("worst_gap"),
+    )
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:

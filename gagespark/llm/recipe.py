@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.llm.exact_dedup import find_exact_copies
-from gagespark.llm.mixing import keyword_topic, mix_to_targets, word_count
+from gagespark.llm.mixing import Mixture, mix_to_targets
 from gagespark.llm.packing import SEQUENCE_TOKENS
 from gagespark.llm.raking import Target
 from gagespark.llm.text_counts import vocabulary_counts
 from gagespark.llm.tokens import token_pieces, tokenizer_file
+from gagespark.llm.topics import describe_documents
 from gagespark.llm.url_filter import Rule
 
 URL_RULES = (
@@ -23,12 +24,7 @@ URL_RULES = (
 MIN_LANGUAGE_SCORE = 0.5
 MAX_BITS_PER_BYTE = 8.0
 
-# Telltale strings of a few broad topics. Anything else is `general`.
-TOPIC_KEYWORDS = {
-    "legal": ("Copyright", "License", "rights reserved"),
-    "software": ("#include", "();", " = "),
-    "web": ("://", "@"),
-}
+N_TOPICS = 8
 # Topics keep their shares, half of the tokens are English, and large sources are damped.
 MIX_TARGETS = {
     "topic": Target(),
@@ -46,11 +42,10 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     return find_exact_copies(docs, rank=-F.zeroifnull(F.length("text")))
 
 
-def mixture(docs: DataFrame) -> DataFrame:
-    """Each document's draw for the target mix of sources, languages and topics, weighed by its words."""
-    topic, words = keyword_topic(F.col("text"), TOPIC_KEYWORDS), word_count(F.col("text"))
-    described = docs.select("doc_id", "source", "lang", topic.alias("topic"), words.alias("n_tokens"))
-    return mix_to_targets(described, MIX_TARGETS, budget_share=MIX_BUDGET_SHARE).documents
+def mixture(docs: DataFrame, tokenizer_dir: str | None = None) -> Mixture:
+    """Each document's draw for the target mix of sources, languages and learnt topics, weighed by its tokens."""
+    described = describe_documents(docs, tokenizer_file(TOKENIZER_NAME, tokenizer_dir), N_TOPICS, "source")
+    return mix_to_targets(described, MIX_TARGETS, budget_share=MIX_BUDGET_SHARE)
 
 
 def pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

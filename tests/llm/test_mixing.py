@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gagespark.llm.mixing import keyword_topic, mix_to_targets, word_count
+from gagespark.llm.mixing import mix_to_targets
 from gagespark.llm.raking import Target
 from tests.llm.corpus import by_id, rows_of
 
@@ -37,6 +37,21 @@ def test_all_marginals_are_met_in_expectation_and_nearly_in_the_sample(docs, lik
         assert (weight * drawn.copies).groupby(drawn[name]).sum().to_dict() == pytest.approx(wanted, abs=0.015)
 
 
+def test_the_rates_equal_those_of_a_plain_raking_loop(docs):
+    shares = {
+        "topic": {"science": 0.5, "news": 0.5},
+        "lang": {"en": 0.55, "de": 0.45},
+        "source": {"web": 0.45, "books": 0.35, "code": 0.2},
+    }
+    plain = docs.toPandas().set_index("doc_id").assign(rate=0.3)
+    budget = 0.3 * plain.n_tokens.sum()
+    for name in list(shares) * 30:
+        drawn = (plain.rate * plain.n_tokens).groupby(plain[name]).transform("sum")
+        plain["rate"] *= budget * plain[name].map(shares[name]) / drawn
+    mixture = mix_to_targets(docs, {name: Target(own) for name, own in shares.items()}, budget_share=0.3)
+    np.testing.assert_allclose(mixture.documents.toPandas().sort_values("doc_id").rate, plain.sort_index().rate, 1e-8)
+
+
 def test_raking_keeps_the_odds_ratio_of_a_two_by_two_table(spark):
     rows = [(0, "a", "en", 400), (1, "a", "de", 100), (2, "b", "en", 100), (3, "b", "de", 100)]
     even = {"source": Target(exponent=0), "lang": Target(exponent=0)}
@@ -91,10 +106,3 @@ def test_nulls_empty_cells_and_unmet_targets_are_raked_alike_on_the_cluster(spar
 def test_no_documents_give_no_rows(spark):
     mixture = mix_to_targets(rows_of(spark, [], SCHEMA), {"source": Target()}, budget_share=0.5)
     assert mixture.converged and mixture.documents.collect() == []
-
-
-def test_words_and_topics_come_from_the_whole_text(spark):
-    texts = spark.createDataFrame([(" a\tb\n",), ("w " * 300_000 + "y x",), ("y",), ("",), (None,)], "text string")
-    found = texts.select(word_count(F.col("text")), keyword_topic(F.col("text"), {"first": ["x"], "second": ["y"]}))
-    expected = [(2, "general"), (300_002, "first"), (1, "second"), (0, "general"), (None, "general")]
-    assert list(map(tuple, found.collect())) == expected
