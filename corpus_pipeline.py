@@ -8,7 +8,7 @@ rows that share one count once, texts of any length are read whole, and no rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.joins import broadcast_if_small
 from gagespark.distributed.staging import stored
 from gagespark.llm import recipe
 from gagespark.llm.identity import one_row_per_id
@@ -24,6 +24,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Learn the languages from the labelled documents, and set every `lang`, null or not, to the one identified.
 
     A document goes if its text is null, has no letter or fits no language clearly. Without any label, all go.
+    Of two languages that fit equally well, the first by name is taken.
     """
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
     identified = identify_language(docs, train_language_model(docs))
@@ -38,16 +39,22 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep the smallest id. Null and blank texts are near nothing, and stay."""
-    return _without(docs, find_near_copies(docs).where(~F.col("kept")))
+    return _without(docs, find_near_copies(docs, count_links=False).where(~F.col("kept")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents drawn for the target mix. A null source or language is a category of its own."""
-    return _without(docs, recipe.mixture(docs).where(F.col("copies") == 0))
+    """Keep the documents drawn for the target mix of tokens. A null source or language is a category of its own.
+
+    A null or blank text weighs nothing, and is drawn like the other documents of its source and language.
+    """
+    return _without(docs, recipe.mixture(docs).documents.where(F.col("copies") == 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence. Null counts as empty."""
+    """Every piece of every document, with its token ids and its place in a sequence.
+
+    A null text counts as empty. Pieces of equal length are placed in the order of their ids.
+    """
     return pack_pieces(recipe.pieces(docs))
 
 
@@ -69,4 +76,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return join_lookup(one_row_per_id(docs, *DOCUMENT_COLUMNS), dropped.select("doc_id"), ["doc_id"], "left_anti")
+    """Ids are unique, so the join has no hot key. Texts are only shuffled if the dropped ids are too many to send."""
+    ids = broadcast_if_small(dropped.select("doc_id"))
+    return one_row_per_id(docs, *DOCUMENT_COLUMNS).join(ids, "doc_id", "left_anti")
