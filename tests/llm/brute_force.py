@@ -91,3 +91,36 @@ def url_templates(labelled_urls):
     for host in {own[0] for own in parts}:
         grow([number for number, own in enumerate(parts) if own[0] == host], 1, "")
     return expected
+
+
+def vector_codes(points, n_parts, n_entries, n_rounds):
+    """Each integer point's code and error, and the codebooks, from comparing every part with every entry."""
+    width, codes, errors, codebooks = len(points[0]) // n_parts, [b""] * len(points), [0] * len(points), []
+
+    def nearest(part, entries):
+        return min((sum((x - y) ** 2 for x, y in zip(part, entry)), index) for index, entry in enumerate(entries))
+
+    for position in range(n_parts):
+        parts = [point[position * width : (position + 1) * width] for point in points]
+        entries = parts[:n_entries]
+        for _ in range(n_rounds):
+            members = defaultdict(list)
+            for part in parts:
+                members[nearest(part, entries)[1]].append(part)
+            for index, own in members.items():
+                entries[index] = [sum(column) // len(own) for column in zip(*own)]
+        codebooks.append(entries)
+        for number, (error, index) in enumerate(nearest(part, entries) for part in parts):
+            codes[number], errors[number] = codes[number] + bytes([index]), errors[number] + error
+    return dict(enumerate(zip(codes, errors))), codebooks
+
+
+def quality_counts(text, width=8):
+    """A text's words, their characters, its symbols, its repeated lines and its repeated words."""
+    word = r"[^\x20\x09-\x0D]+"
+    words, lines = re.findall(word, text), [line for line in text.split("\n") if re.search(word, line)]
+    windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+    seen = Counter(windows)
+    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(width)}
+    n_symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, alone and chained."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -54,6 +55,12 @@ def test_mixing_thins_the_large_source(spark, docs):
     assert 0 < sources.count("big") / 64 < sources.count("small") / 41
 
 
+def test_mixing_draws_null_and_blank_texts_like_any_others(spark):
+    rows = [(n, [None, " ", "words"][n % 3], "en", "web", 0) for n in range(900)]
+    kept = Counter(by_id(corpus_pipeline.mix_sources(spark, rows_of(spark, rows, SCHEMA), ""), "text").values())
+    assert kept == pytest.approx(dict.fromkeys([None, " ", "words"], 0.6 * 300), abs=30)
+
+
 def test_packing_places_every_document_once(spark, docs):
     first_pieces = by_id(corpus_pipeline.pack_sequences(spark, docs, "").where("piece = 0"), "length")
     assert first_pieces.keys() == set(range(108))

@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 import zlib
+from functools import partial
 
 import duckdb
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from gagespark.distributed.staging import run_together
 from gagespark.llm import definitions, queries
 from gagespark.llm.recipe import MIX_BUDGET_SHARE, TOKENIZER_NAME
 from gagespark.llm.tokens import ID_TYPE, tokenizer_file
@@ -27,11 +29,24 @@ STATEMENTS = {
     queries.quality_verdicts: definitions.QUALITY_COUNTS,
     queries.filter_interactions: definitions.FILTER_INTERACTIONS,
 }
+OTHER_QUERIES = [
+    queries.document_languages,
+    queries.near_copies,
+    queries.page_texts,
+    queries.packed_pieces,
+    queries.repeated_passages,
+    queries.source_mixture,
+]
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_corpus_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def texts(small_dir):
-    table = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")
+def texts(data_dir):
+    table = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")
     assert table["doc_id"].to_pylist() == list(range(len(table)))
     return table["text"].to_pylist()
 
@@ -53,6 +68,39 @@ def test_a_query_returns_what_its_statement_defines(spark, request, tables, quer
     assert_same_rows(result, (row.values() for row in expected.to_pylist()))
 
 
+def test_empty_tables_give_every_query_no_rows(spark, empty_corpus_dir):
+    def run(query):
+        return query(spark, empty_corpus_dir).collect()
+
+    assert not any(run_together(spark, *(partial(run, query) for query in [*STATEMENTS, *OTHER_QUERIES])))
+
+
+def test_odd_documents_get_a_language_if_they_have_a_letter(spark, odd_corpus_dir):
+    texts = pq.read_table(f"{odd_corpus_dir}/documents.parquet")["text"].to_pylist()
+    found = by_id(queries.document_languages(spark, odd_corpus_dir), "lang_pred")
+    assert [found[number] != "und" for number in sorted(found)] == [any(map(str.isalpha, text or "")) for text in texts]
+
+
+def test_odd_pages_get_their_text_or_an_empty_one(spark, odd_corpus_dir):
+    expected = {number: ["", "", "", "a & b", "\x00 é"][number % 5] for number in range(35)}
+    assert by_id(queries.page_texts(spark, odd_corpus_dir), "text") == expected
+
+
+def test_the_mixture_counts_real_tokens_and_shows_how_far_a_target_is_missed(spark, data_dir, texts):
+    drawn = queries.source_mixture(spark, data_dir).toPandas().sort_values("doc_id")
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_NAME))
+    assert drawn.n_tokens.tolist() == [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    gaps = (drawn.n_tokens * (drawn.probability / MIX_BUDGET_SHARE - 1)).groupby(drawn.topic).sum()
+    assert gaps.abs().max() / drawn.n_tokens.sum() <= drawn.worst_gap.min() + 1e-12
+    assert drawn.probability.between(0, 1).all() and (drawn.targets_met == (drawn.worst_gap <= 1e-7)).all()
+
+
+def test_the_compression_bands_keep_the_documents_that_are_labelled_good(spark, medium_dir):
+    labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pandas()
+    judged = queries.quality_verdicts(spark, medium_dir).toPandas().merge(labels, on="doc_id")
+    assert judged.kept[~judged.base_failed & (judged.quality == 1)].mean() >= 0.99
+
+
 def test_a_page_whose_document_has_several_labels_is_judged_once(spark, tmp_path):
     pages = {"page_id": [1, 2], "url": ["http://a.org/doc/7", None]}
     labels = {"doc_id": [7, 7, None], "quality": [1, 0, 0], "toxic": [0, 0, 0]}
@@ -69,24 +117,25 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.98
 
 
-def test_near_copies_equal_brute_force(spark, small_dir, texts):
-    found = by_id(queries.near_copies(spark, small_dir), "class_id", "n_links", "kept")
+def test_near_copies_equal_brute_force(spark, data_dir, texts):
+    found = by_id(queries.near_copies(spark, data_dir), "class_id", "n_links", "kept")
     assert found == brute_force.near_copies(texts)
 
 
-def test_repeated_passages_equal_brute_force(spark, small_dir, texts):
-    assert by_id(queries.repeated_passages(spark, small_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
+def test_repeated_passages_equal_brute_force(spark, data_dir, texts):
+    assert by_id(queries.repeated_passages(spark, data_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
         number: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for number, (size, spans, kept) in brute_force.repeats(texts, 400).items()
     }
 
 
-def test_packed_pieces_hold_every_token_without_gaps(spark, small_dir, texts):
-    packed = queries.packed_pieces(spark, small_dir).toPandas().sort_values(["sequence_id", "offset"])
+def test_packed_pieces_hold_every_token_without_gaps(spark, data_dir, texts):
+    packed = queries.packed_pieces(spark, data_dir).toPandas().sort_values(["sequence_id", "offset"])
     ends = packed.groupby("sequence_id").length.cumsum()
     assert (packed.offset + packed.length == ends).all() and ends.max() <= 2048
     assert packed.sequence_id.nunique() <= packed.length.sum() / 2048 + 2
-    encoded = Tokenizer.from_file(tokenizer_file(TOKENIZER_NAME)).encode_batch(texts, add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_NAME))
+    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     expected = [
         (number, start // 2048, start, len(ids[start:][:2048]), zlib.crc32(ids[start:][:2048]))
         for number, ids in enumerate(np.array([*own.ids, 0], ID_TYPE) for own in encoded)
