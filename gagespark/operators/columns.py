@@ -38,7 +38,7 @@ FIELD_COLUMNS = [field.column for field in FIELDS]
 # Charts need fewer fields than a study does.
 CHART_FIELDS = ("serial", "parameter_name", "description", "value", "lower_limit", "upper_limit")
 
-# The column in which a reader numbers the rows of a log that has no `row_ord` of its own.
+# The last column, in which a reader numbers the rows of a log.
 FILE_POSITION = "_file_position"
 
 
@@ -69,22 +69,23 @@ def bind_log(raw: DataFrame, required: Collection[str] | None = None) -> DataFra
     """
     header = raw.columns
     positions = header_positions(header, required)
-    order = next((name for name in (FILE_POSITION, "row_ord") if name in header), None)
-    if order is None:
+    is_numbered = header[-1] == FILE_POSITION
+    if not is_numbered and "row_ord" not in header:
         raise MissingColumnsError(["row_ord"], header)
 
     cells = [f"_{position}" for position in range(len(header))]
     named = {name: cells[header.index(name)] for name in header}
+    order, own_header = (cells[-1], header[:-1]) if is_numbered else (named["row_ord"], header)
     # Removing nulls in a step of its own halves the code that Spark generates for trimming.
     texts = [
         f"'' AS {column}" if at is None else f"coalesce(CAST({cells[at]} AS STRING), '') AS {column}"
         for column, at in positions.items()
     ]
     arrival = [f"{named['loaded_at']} AS loaded_at"] if "loaded_at" in header else []
-    source = F.struct(*[F.expr(cell).alias(name) for cell, name in zip(cells, header) if name != FILE_POSITION])
+    source = F.struct(*[F.expr(cell).alias(name) for cell, name in zip(cells, own_header)])
     return (
         raw.toDF(*cells)
         .withColumn("source", source)
-        .selectExpr(f"CAST({named[order]} AS BIGINT) AS row_ord", *texts, *arrival, "source")
+        .selectExpr(f"CAST({order} AS BIGINT) AS row_ord", *texts, *arrival, "source")
         .withColumns({column: trimmed(column) for column in FIELD_COLUMNS})
     )

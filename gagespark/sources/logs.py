@@ -69,23 +69,34 @@ def read_log(spark: SparkSession, path: str, file_format: str | None = None) ->
 
     Without `file_format`, a path that ends in `.parquet` is Parquet and any other is CSV. CSV is
     parsed here, once, strictly and by many tasks, and raises `StudyError` if it is malformed. Its
-    empty cells are null, and its rows are ordered by their record number unless they have a `row_ord`.
+    empty cells are null, and its rows are ordered by their record number, whatever columns they have.
     """
     file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if file_format != "csv":
         return with_row_order(spark.read.format(file_format).load(path))
     header, records = read_records(spark, path)
     cells = [f"nullif(cells[{number}], '')" for number in range(len(header))]
-    rows = records.selectExpr(*cells, "position").toDF(*header, FILE_POSITION)
-    return rows.drop(FILE_POSITION) if "row_ord" in header else rows
+    return records.selectExpr(*cells, "position").toDF(*header, FILE_POSITION)
+
+
+def in_logged_order(filtered: DataFrame) -> DataFrame:
+    """A filtered CSV from `read_log`, ordered by its column `row_ord` if that holds nothing but whole numbers.
+
+    Many tasks write a filtered CSV, so only that column still tells the order of the table that it came from.
+    """
+    if "row_ord" not in filtered.columns:
+        return filtered
+    cells = filtered.toDF(*map(str, range(len(filtered.columns))))
+    is_numbered = cells.where(cells[filtered.columns.index("row_ord")].try_cast("bigint").isNull()).isEmpty()
+    return cells.select(cells.columns[:-1]).toDF(*filtered.columns[:-1]) if is_numbered else filtered
 
 
 def with_row_order(rows: DataFrame) -> DataFrame:
-    """Number the rows of a file source in file order, unless they carry their own `row_ord`.
+    """Number the rows of a file source in file order, unless they carry their own integer `row_ord`.
 
     Only the splits of the files are sorted; the rows themselves are not shuffled.
     """
-    if "row_ord" in rows.columns:
+    if dict(rows.dtypes).get("row_ord") in ("int", "bigint"):
         return rows
     cells = [f"_{position}" for position in range(len(rows.columns))]
     split = ["file_path", "file_block_start"]
