@@ -17,7 +17,7 @@ from dataclasses import asdict
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -58,6 +58,9 @@ MANIFEST_SCHEMA = "folder string, table_name string, n_rows bigint"
 
 REPORTS = ("totals", "run_retention", "serial_summary", "rejected_rows", "faulty_cells", "failed_checks", "tester")
 
+_BUNDLE_PREFIX = "grr_summary_"
+_UNSAFE_CHARACTER = "[^A-Za-z0-9_-]"
+
 
 class Study:
     """The tables of one study. The log's outline is computed at once, and each other one when it is first used."""
@@ -126,20 +129,22 @@ def run_study(
 ) -> StudyResult:
     """Run a study on a log, given as a DataFrame or as the path of a table or headed CSV.
 
-    The results of the last run in `output` are set aside first. Raises `StudyError` on malformed CSV, a
-    missing column, an empty log, no valid row, no tester name or, unless forced, differing limits. The
-    filtered rows and the reports are written even if a check fails. The summary stands without charts,
-    so their failure only warns, and is recorded in the stored manifest as `chart_error`.
+    The results of the last run in `output` are set aside first, and so is any bundle of this log's tester. Raises
+    `StudyError` on malformed CSV, a missing column, an empty log, no valid row, no tester name or, unless forced,
+    differing limits. The filtered rows are written first and then the reports, all before the gate. The summary
+    stands without charts, so their failure only warns, and is recorded in the stored manifest as `chart_error`.
     """
-    _set_aside_last_run(spark, output, [source] if isinstance(source, str) else source.inputFiles()[:1])
+    inputs = [source] if isinstance(source, str) else source.inputFiles()[:1]
+    _set_aside(spark, output, _last_run(spark, output), inputs)
     study = Study(read_log(spark, source, file_format) if isinstance(source, str) else source, settings)
-    run_together(spark, lambda: study.classified, lambda: study.tester)
-    bundle, *_ = run_together(
+    run_together(
         spark,
-        lambda: _check_and_write_bundle(study, output, needs_charts=False),
         lambda: write_filtered(study.classified, output),
-        lambda: write_reports(study, output),
+        lambda: _set_aside(spark, output, _bundle_tables(study.tester.tester_name), inputs),
     )
+    findings, _ = run_together(spark, lambda: _write_findings(study, output), lambda: write_reports(study, output))
+    checks.enforce(findings)
+    bundle = _write_bundle(study, output, needs_charts=False)
     summary = bundle.tables["summary"]
     write_summary(summary, output)
     return StudyResult(summary, _write_manifest(bundle, output, settings))
@@ -151,7 +156,8 @@ def publish_study(study: Study, output: str) -> DataFrame:
     Other testers' bundles in `output` stay as they are. Any failure raises, and leaves the manifest empty.
     """
     run_together(study.spark, lambda: study.classified, lambda: study.tester)
-    return _write_manifest(_check_and_write_bundle(study, output, needs_charts=True), output, study.settings)
+    checks.enforce(_write_findings(study, output))
+    return _write_manifest(_write_bundle(study, output, needs_charts=True), output, study.settings)
 
 
 def write_filtered(retained: DataFrame, output: str) -> str:
@@ -166,10 +172,9 @@ def write_rejects(classified: DataFrame, output: str) -> DataFrame:
 
 
 def write_reports(study: Study, output: str) -> None:
-    """Write the tester, the runs per unit, the skipped rows and the totals, and log the totals."""
+    """Write the runs per unit, the skipped rows and the totals, and log the totals."""
     classified, reports = study.classified, f"{output}/reports"
     retention = selection.run_retention(study.runs, study.settings.max_runs)
-    tester = study.spark.sql("SELECT string(:name) AS tester_name", {"name": study.tester.tester_name})
     totals, *_ = run_together(
         study.spark,
         lambda: write_table(validation.processing_totals(classified), f"{reports}/totals").first(),
@@ -177,7 +182,6 @@ def write_reports(study: Study, output: str) -> None:
         lambda: write_table(selection.serial_summary(classified), f"{reports}/serial_summary"),
         lambda: write_rejects(classified, output),
         lambda: write_table(validation.faulty_cells(classified), f"{reports}/faulty_cells"),
-        lambda: write_table(tester, f"{reports}/tester"),
     )
     logger.info("%d rows retained, %d processed, %d skipped, %d units", *totals)
 
@@ -187,33 +191,60 @@ def write_summary(summary: DataFrame, output: str) -> str:
 
     The file has one line per parameter, so one task can write it.
     """
-    numbers = [name for name, kind in summary.dtypes if kind == "double"]
-    as_text = {name: F.when(F.isnotnull(name), F.format_string("%.5f", name)) for name in numbers}
-    lines = summary.repartition(1).sortWithinPartitions(*worst_first()).withColumns(as_text)
-    write_csv(lines.select(*SUMMARY_HEADER).toDF(*SUMMARY_HEADER.values()), f"{output}/summary", records_per_file=0)
+    lines = summary.repartition(1).sortWithinPartitions(*worst_first()).select(summary_cells())
+    write_csv(lines.toDF(*SUMMARY_HEADER.values()), f"{output}/summary", records_per_file=0)
     return f"{output}/summary"
 
 
+def summary_cells() -> list[Column]:
+    """The cells of a line of the summary file, as text."""
+    name, count, *numbers = map(F.col, SUMMARY_HEADER)
+    return [name, count.cast("string"), *(F.when(own.isNotNull(), F.format_string("%.5f", own)) for own in numbers)]
+
+
 def bundle_name(tester_name: str) -> str:
     """The folder of a tester's bundle. No name can lead out of the output folder."""
-    return "grr_summary_" + re.sub("[^A-Za-z0-9_-]", "_", tester_name)
+    return _BUNDLE_PREFIX + re.sub(_UNSAFE_CHARACTER, "_", tester_name)
+
+
+def bundle_name_of(tester_name: Column) -> Column:
+    """The same for a column of names."""
+    return F.concat(F.lit(_BUNDLE_PREFIX), F.regexp_replace(tester_name, _UNSAFE_CHARACTER, "_"))
+
+
+def _bundle_tables(tester_name: str | None) -> list[str]:
+    """All that a tester's bundle may hold, its manifest first."""
+    in_bundle = ["manifest", "summary", "filtered", "raw", *distribution.CHART_OUTPUTS]
+    return [f"{bundle_name(tester_name)}/{name}" for name in in_bundle] if tester_name else []
 
 
-def _set_aside_last_run(spark: SparkSession, output: str, inputs: list[str]) -> None:
-    """Clear `output` of what the last run left there, its manifest first."""
-    tables = ["summary", "filtered", *[f"reports/{name}" for name in REPORTS]]
-    if list_names(spark, f"{output}/reports/tester"):
-        for (tester,) in spark.read.schema("tester_name string").parquet(f"{output}/reports/tester").dropna().take(1):
-            in_bundle = ["manifest", "summary", "filtered", "raw", *distribution.CHART_OUTPUTS]
-            tables = [f"{bundle_name(tester)}/{name}" for name in in_bundle] + tables
+def _last_run(spark: SparkSession, output: str) -> list[str]:
+    """All that the last run or publication may have left in `output`."""
+    report = f"{output}/reports/tester"
+    testers = spark.read.schema("tester_name string").parquet(report).take(1) if list_names(spark, report) else []
+    bundle = [table for (tester,) in testers for table in _bundle_tables(tester)]
+    return [*bundle, "summary", "filtered", *(f"reports/{name}" for name in REPORTS)]
+
+
+def _set_aside(spark: SparkSession, output: str, tables: list[str], inputs: list[str]) -> None:
     if any(lies_within(spark, path, f"{output}/{table}") for path in inputs for table in tables):
         raise StudyError(f"the log is a result of the last run in {output}; give this run another folder")
     set_aside(spark, output, tables)
 
 
-def _check_and_write_bundle(study: Study, output: str, needs_charts: bool) -> _Bundle:
-    """Pass the gate, then empty the manifest of the tester's bundle and replace its tables."""
-    checks.enforce(write_table(study.findings, f"{output}/reports/failed_checks"))
+def _write_findings(study: Study, output: str) -> DataFrame:
+    """Write the failed checks, which are returned, and the tester, by which the next run finds this one's bundle."""
+    tester = study.spark.sql("SELECT string(:name) AS tester_name", {"name": study.tester.tester_name})
+    findings, _ = run_together(
+        study.spark,
+        lambda: write_table(study.findings, f"{output}/reports/failed_checks"),
+        lambda: write_table(tester, f"{output}/reports/tester"),
+    )
+    return findings
+
+
+def _write_bundle(study: Study, output: str, needs_charts: bool) -> _Bundle:
+    """Empty the manifest of the tester's bundle, and replace its tables."""
     if study.tester.inconsistent:
         logger.warning("tester names differ: %s and %s", study.tester.tester_name, study.tester.conflicting_name)
     name = bundle_name(study.tester.tester_name)
@@ -243,17 +274,15 @@ def _write_manifest(bundle: _Bundle, output: str, settings: StudySettings) -> Da
 
 
 def _write_charts(study: Study, folder: str, needed: bool) -> tuple[dict[str, DataFrame], str | None]:
-    """The written chart tables. If they fail and are not `needed`, empty ones and the reason."""
-    try:
-        charts = Charts(study.classified, bin_fraction=study.settings.bin_fraction, stored=True)
-        return distribution.write_charts(charts, folder, study.settings.draw), None
-    except Exception as error:
-        if needed:
-            raise
-        logger.warning("the distribution analysis failed; the bundle has no charts", exc_info=True)
-        set_aside(study.spark, folder, ["chart_pages"])
-        tables = {
-            name: write_table(empty_table(study.spark, schema), f"{folder}/{name}")
-            for name, schema in distribution.CHART_SCHEMAS.items()
-        }
-        return tables, f"{type(error).__name__}: {error}"
+    """The written chart tables, and why any failed. Unless all are `needed`, one that fails is left empty."""
+    charts, errors = Charts(study.classified, bin_fraction=study.settings.bin_fraction, stored=True), []
+
+    def leave_out(name: str, error: Exception) -> DataFrame | None:
+        logger.warning("the distribution analysis failed; the bundle has no %s", name, exc_info=error)
+        errors.append(f"{type(error).__name__}: {error}")
+        if name in distribution.CHART_SCHEMAS:
+            return write_table(empty_table(study.spark, distribution.CHART_SCHEMAS[name]), f"{folder}/{name}")
+        return set_aside(study.spark, folder, [name])
+
+    tables = distribution.write_charts(charts, folder, study.settings.draw, None if needed else leave_out)
+    return tables, min(errors, default=None)

@@ -56,6 +56,10 @@ class Charts:
         """Each unit's position `x_pos` on the scatter axis of each chart."""
         return serial_axis(self.rows, self.keys)
 
+    def where(self, condition: Column) -> "Charts":
+        """The charts whose keys meet a condition."""
+        return Charts(self.rows.where(condition), self.keys[:-1], self.bin_fraction, stored=True)
+
     def specs(self) -> DataFrame:
         """Every chart with its description and its limits as they stand, null if it has none."""
         return self._descriptions().join(self._first_limits(), self.keys, "left")

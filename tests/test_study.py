@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from gagespark import MissingColumnsError, StudyError, StudySettings
 from gagespark.jobs import study as job
-from gagespark.operators.columns import bind_log
+from gagespark.operators.columns import FILE_POSITION, bind_log
 from gagespark.operators.repeatability import grr_summary
 from gagespark.operators.selection import passing_rows, retained_rows
 from gagespark.operators.validation import valid_measurements
@@ -149,7 +149,7 @@ def test_a_forced_study_warns_and_a_rerun_replaces_its_bundle(spark, output, cap
     assert "tester names differ: ../a b and other" in caplog.text
     assert "limits of volt are inverted: 11.0 > 10.0" in caplog.text
 
-    monkeypatch.setattr(job.distribution, "write_chart_tables", lambda *_: 1 / 0)
+    monkeypatch.setattr(job.distribution, "write_chart_table", lambda *_: 1 / 0)
     result = job.run_study(spark, table(spark, "raw_measurements", rows[:1]), output, forced)
     assert "the distribution analysis failed" in caplog.text
     counts = {"raw": 1, "filtered": 1, "summary": 1, "chart_catalog": 0, "scatter_points": 0, "histogram": 0}
@@ -166,20 +166,58 @@ def test_failed_charts_keep_the_schemas_of_real_ones(spark, example):
 
 
 def test_publishing_raises_on_a_chart_failure_and_leaves_the_manifest_empty(spark, output, monkeypatch):
-    monkeypatch.setattr(job.distribution, "write_chart_tables", lambda *_: 1 / 0)
+    monkeypatch.setattr(job.distribution, "write_chart_table", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         job.publish_study(job.Study(table(spark, "raw_measurements", [{}])), output)
     assert spark.read.parquet(f"{output}/grr_summary_BENCH/manifest").isEmpty()
 
 
-@pytest.mark.parametrize("step", ["write_filtered", "write_summary"])
-def test_a_study_that_fails_beside_its_bundle_leaves_the_manifest_empty(spark, output, monkeypatch, step):
+@pytest.mark.parametrize("step, written", [("write_filtered", []), ("write_rejects", ["filtered", "reports"])])
+def test_the_gate_waits_for_the_filtered_rows_and_then_the_rejects(spark, output, monkeypatch, step, written):
+    gates = []
     monkeypatch.setattr(job, step, lambda *_: 1 / 0)
+    monkeypatch.setattr(job.checks, "enforce", gates.append)
+    with pytest.raises(ZeroDivisionError):
+        job.run_study(spark, table(spark, "raw_measurements", [{}]), output)
+    assert not gates and sorted(path.name for path in Path(output).glob("*")) == written
+
+
+def test_a_study_that_fails_after_its_bundle_leaves_the_manifest_empty(spark, output, monkeypatch):
+    monkeypatch.setattr(job, "write_summary", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         job.run_study(spark, table(spark, "raw_measurements", [{}]), output)
     assert spark.read.parquet(f"{output}/grr_summary_BENCH/manifest").isEmpty()
 
 
+def test_failed_images_cost_no_chart_table(spark, output, monkeypatch):
+    monkeypatch.setattr(job.distribution, "write_chart_pages", lambda *_: 1 / 0)
+    result = job.run_study(spark, table(spark, "raw_measurements", [{}]), output, StudySettings(draw=True))
+    assert all(row.n_rows for row in result.manifest.collect())
+    assert spark.read.parquet(f"{output}/grr_summary_BENCH/manifest").first().chart_error.startswith("ZeroDivision")
+
+
+@pytest.mark.parametrize("log", [csv_text([{}, {"upper_limit": "11"}]), csv_text([{}]) + "ragged\n"], ids=len)
+def test_a_failed_run_leaves_no_published_bundle_of_its_tester(spark, tmp_path, output, log):
+    published = ["BENCH"] if "ragged" in log else ["BENCH", "later"]
+    for tester in published:
+        job.publish_study(job.Study(table(spark, "raw_measurements", [{"tester_name": tester}])), output)
+    (tmp_path / "log.csv").write_text(log)
+    with pytest.raises(StudyError):
+        job.run_study(spark, str(tmp_path / "log.csv"), output)
+    assert not list(Path(output).glob("grr_summary_BENCH/*"))
+
+
+@pytest.mark.parametrize("cell", ["seventh", "70"])
+def test_extra_columns_of_any_name_pass_through_and_do_not_number_the_records(spark, tmp_path, output, cell):
+    header, record = csv_text([{"param_value_float": "x"}]).splitlines()
+    text = f"{header},row_ord,{FILE_POSITION},status,source\n{record},{cell},{cell},a,b\n"
+    (tmp_path / "log.csv").write_text(text)
+    with pytest.raises(StudyError, match="no_valid_measurement"):
+        job.run_study(spark, str(tmp_path / "log.csv"), output)
+    assert text in [file.read_text() for file in Path(output).glob("filtered/*.csv")]
+    assert spark.read.parquet(f"{output}/reports/faulty_cells").first().row_no == 2
+
+
 @pytest.mark.parametrize("log", [csv_text([{}, {"upper_limit": "11"}]), csv_text([{}]) + "ragged\n"])
 def test_a_failed_rerun_leaves_no_old_result(spark, example, tmp_path, log):
     output = Path(shutil.copytree(example[1], tmp_path / "output"))
