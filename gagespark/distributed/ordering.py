@@ -109,6 +109,17 @@ def with_stretch_number(
     )
 
 
+def with_last_known(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Fill every null in the column `name` with the last value before it in its group, as an as-of join needs."""
+    so_far = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged(_in_chunks(rows, keys, order).withColumn(name, F.last(name, ignorenulls=True).over(so_far)))
+    chunks = local.groupBy(*keys, "_chunk").agg(F.max_by(name, F.struct(*order)).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = chunks.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_earlier"))
+    filled = join_lookup(local, handed_on, [*keys, "_chunk"]).withColumn(name, F.coalesce(name, "_earlier"))
+    return filled.select(*rows.columns)
+
+
 def _in_chunks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Cut the sorted rows into chunks. The cuts are sampled, so stage the result before using it twice."""
     return rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())

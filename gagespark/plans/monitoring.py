@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gagespark.analyses import approximate, production, testers, verdicts
+from gagespark.analyses import approximate, corrections, production, testers, verdicts
 from gagespark.jobs.database import count_units_tested, recall_suspect_units
 from gagespark.operators.database import run_levels
 from gagespark.plans.inputs import read_database, read_readings
@@ -20,6 +20,12 @@ def check_unit_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return testers.control_chart(read_readings(spark, data_dir))
 
 
+def self_check_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading corrected for the offset in its tester's latest self-checks, and whether its verdict changes."""
+    offsets = corrections.tester_offsets(read_table(spark, data_dir, "monitor_readings"))
+    return corrections.corrected_readings(*read_database(spark, data_dir), offsets)
+
+
 def tester_pair_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far two testers disagree on the units that both have measured."""
     return testers.pair_bias(read_readings(spark, data_dir))
