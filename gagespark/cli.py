@@ -8,8 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gagespark.errors import StudyError
+from gagespark.jobs.archives import archive_studies
 from gagespark.jobs.database import read_extract
 from gagespark.jobs.distribution import analyse_distributions
 from gagespark.jobs.exports import run_export_studies
@@ -58,6 +60,13 @@ def _exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_export_studies(files, options.output, settings.max_runs, settings.d2).orderBy("file_id", "rank")
 
 
+def _archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    settings = StudySettings(options.max_runs, options.d2)
+    # A file that is saved again keeps its folder, and so replaces its earlier outputs.
+    files = read_export_folder(spark, options.input).withColumn("file_id", F.col("file_name"))
+    return archive_studies(files, options.output, settings.max_runs, settings.d2).select("path").orderBy("path")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = named_queries()[options.name]
     writes = "output" in inspect.signature(query).parameters
@@ -103,6 +112,11 @@ def _parser() -> argparse.ArgumentParser:
     exports.add_argument("output", help="folder for the summaries, charts and quarantine")
     exports.set_defaults(run=_exports)
 
+    archives = commands.add_parser("archives", parents=[common, selection], help="zip the study of each CSV file")
+    archives.add_argument("input", help="folder of exported CSV files")
+    archives.add_argument("output", help="folder for each file's filtered CSV and zip")
+    archives.set_defaults(run=_archives)
+
     query = commands.add_parser("query", parents=[common], help="run a named query on the plant's tables")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the command list")
     query.add_argument("input", help="folder of the plant's Parquet tables")

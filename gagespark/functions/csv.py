@@ -1,4 +1,4 @@
-"""Expressions that take one record of comma-separated text apart, and forgive no broken quoting."""
+"""Expressions that write one record of comma-separated text, or take it apart and forgive no broken quoting."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def record_cells(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",", -1)).when(record.rlike(_WELL_QUOTED), unescaped)
 
 
+def record_text(cells: Column) -> Column:
+    """The record that is read as these cells, of which null is empty. Reading takes a CR off every CRLF."""
+
+    def quoted(cell: Column) -> Column:
+        escaped = F.replace(F.replace(cell, F.lit('"'), F.lit('""')), F.lit("\r\n"), F.lit("\r\r\n"))
+        return F.when(cell.rlike('[",\r\n]'), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quoted), ",", "")
+
+
 def is_left_open(text: Column) -> Column:
     """Whether `text` is the sound beginning of a record that ends inside a quoted cell."""
     return text.rlike(_LEFT_OPEN)

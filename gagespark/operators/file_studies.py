@@ -16,6 +16,14 @@ from gagespark.settings import D2, MAX_RUNS
 from gagespark.sources.exports import scan_files
 
 
+class SelectedFiles(NamedTuple):
+    """Before any validation: the `files` with the verdicts of reading them, their `log`, and its `retained` rows."""
+
+    files: DataFrame
+    log: DataFrame
+    retained: DataFrame
+
+
 class FileStudies(NamedTuple):
     """The studies of a set of files.
 
@@ -58,12 +66,22 @@ def study_files(
     export_files: DataFrame, max_runs: int = MAX_RUNS, d2: float = D2, keep_rows: bool = False
 ) -> FileStudies:
     """Judge and summarise each file alone. With `keep_rows`, retained rows are staged with their `cells`."""
+    return judge_files(select_in_files(export_files, max_runs, keep_rows), d2)
+
+
+def select_in_files(export_files: DataFrame, max_runs: int = MAX_RUNS, keep_rows: bool = False) -> SelectedFiles:
+    """The first half of `study_files`: read each file, and keep the rows of its units' latest passing runs."""
     files, records = scan_files(export_files, [*FIELD_COLUMNS, "cells"] if keep_rows else FIELD_COLUMNS)
     log = records.withColumnRenamed("record_no", "row_ord")
     retained = retained_rows(passing_rows(log), max_runs, ["file_id"])
-    retained = staged(retained) if keep_rows else retained
+    return SelectedFiles(with_read_verdict(files), log, staged(retained) if keep_rows else retained)
+
+
+def judge_files(selected: SelectedFiles, d2: float = D2) -> FileStudies:
+    """The second half: validate, pass the gate and summarise."""
+    files, log, retained = selected
     versions = staged(_limit_versions(retained, d2))
-    verdicts = staged(_verdicts(with_read_verdict(files), log, versions))
+    verdicts = staged(_verdicts(files, log, versions))
     summaries = (
         versions.where(F.isnotnull("parameter_name"))
         .join(verdicts.where(F.col("verdict") == OK), "file_id", "left_semi")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gagespark.jobs import export_loads, exports
+from gagespark.jobs import archives, export_loads, exports
 from gagespark.plans.inputs import read_exports
 from gagespark.sources.folders import new_folder
 from gagespark.sources.replay import split_into_loads
@@ -33,6 +33,12 @@ def studies_from_files(spark: SparkSession, data_dir: str, output: str | None =
     return exports.run_export_studies(read_exports(spark, data_dir), output)
 
 
+def archive_export_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hand over every file's study as one zip named after its tester, and list the members as read back."""
+    output = output or new_folder(spark, "archive_export_studies")
+    return archives.list_members(archives.archive_studies(read_exports(spark, data_dir), output), output)
+
+
 def upsert_tester_bundles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each tester's current study, after loading the files in two batches."""
     output = output or new_folder(spark, "upsert_tester_bundles")

@@ -63,12 +63,23 @@ def set_aside(spark: SparkSession, output: str, tables: Sequence[str]) -> None:
     present = [table for table in tables if list_names(spark, f"{output}/{table}")]
     for table in present:
         _refuse_foreign_files(spark, f"{output}/{table}")
-    archive = f"{output}/{SUPERSEDED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    archive = f"{output}/{superseded_folder()}"
     for table in present:
         make_folder(spark, posixpath.dirname(f"{archive}/{table}"))
         move(spark, f"{output}/{table}", f"{archive}/{table}")
 
 
+def superseded_folder() -> str:
+    """A new place, relative to an output folder, for what an earlier run left there."""
+    return f"{SUPERSEDED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """`folder` with its scheme and whole path, so that it means the same on every machine."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether `location` is `folder` or something below it, however each is spelt."""
     located = _locate(spark, location), _locate(spark, folder)
