@@ -17,6 +17,7 @@ from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.cover_tree import SLACK, CoverTree
 from gagespark.llm.grid import grid_points
+from gagespark.llm.sampling import sample_by_id
 
 # The centres hold at most so many components, 2 MiB, and are chosen from so many sampled vectors each.
 MAX_COMPONENTS = 2**18
@@ -58,7 +59,7 @@ def choose_centres(vectors: DataFrame, scale: float, block_rows: int) -> np.ndar
     """About two centres per block, each the sampled vector farthest from those before it; none without vectors."""
     n_vectors, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))).first()
     n_cells = max(1, min(2 * n_vectors // block_rows, MAX_CELLS, MAX_COMPONENTS // width))
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLES_PER_CELL * n_cells).toArrow()
+    sample = sample_by_id(vectors, "vec_id", SAMPLES_PER_CELL * n_cells, n_vectors)
     points = grid_points(sample["embedding"].combine_chunks(), scale, width)
     chosen, distances = [], np.full(len(points), np.inf)
     while len(chosen) < n_cells and distances.any():

@@ -9,7 +9,7 @@ the blocks that recur beside many different articles, unless that is just how it
 from collections.abc import Collection
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -84,13 +84,12 @@ def _read_alone(pages: DataFrame) -> DataFrame:
 
 
 def _tally(first: DataFrame) -> DataFrame:
-    is_vote = F.col("mark") == F.col("vote")
-    tally = (
-        first.where(F.col("host") != "")
-        .select("host", "vote", "container", F.explode("paths").alias("mark"))
-        .groupBy("host", "mark")
-        .agg(F.min(F.when(is_vote, F.col("container"))).alias("path"), F.count_if(is_vote).alias("votes"), F.count("*"))
-        .toDF("host", "mark", "path", "votes", "pages")
+    def ballot(mark: Column) -> Column:
+        return F.struct(mark.alias("mark"), F.when(mark == F.col("vote"), F.col("container")).alias("path"))
+
+    ballots = first.where(F.col("host") != "").select("host", F.inline(F.transform("paths", ballot)))
+    tally = ballots.groupBy("host", "mark").agg(
+        F.min("path").alias("path"), F.count("path").alias("votes"), F.count("*").alias("pages")
     )
     return tally.where((F.col("votes") >= MIN_VOTES) & (2 * F.col("votes") >= F.col("pages"))).drop("pages")
 

@@ -19,6 +19,7 @@ from gagespark.distributed.staging import stored
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.identity import one_row_per_id
+from gagespark.llm.sampling import sample_by_id
 from gagespark.llm.text_counts import whole_text
 from gagespark.llm.tokens import SLICE_BYTES, ship_encoder
 
@@ -49,7 +50,7 @@ def describe_documents(docs: DataFrame, tokenizer_path: str, n_topics: int, *car
     direction = F.arrow_udf(_own_direction, "binary")("_sketch", "_common").alias("_direction")
     directed = stored(beside_common.select(*columns, "n_tokens", direction), "directions")
 
-    seeds = directed.orderBy(F.xxhash64("doc_id")).select("_direction").limit(SEED_DOCUMENTS).toArrow()
+    seeds = sample_by_id(directed.select("_direction", "doc_id"), "doc_id", SEED_DOCUMENTS, directed.count())
     centres = _first_centres(_as_matrix(seeds[0].combine_chunks()), n_topics)
     for _ in range(N_PASSES):
         centres = _moved(centres, _sum_over_all(directed, centres))
