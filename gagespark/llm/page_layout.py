@@ -116,7 +116,8 @@ class PageLayout:
         inside = self._inherited([number == container or number in siblings for number in range(len(self.tags))])
         doubtful = {number: mark for number, mark in self.doubtful.items() if inside[number] and number != container}
         doubtful |= {number: self._text_mark(number) for number in siblings}
-        elsewhere = {mark for number, mark in self.doubtful.items() if not inside[number]}.union(recurring)
+        beside = self.doubtful.keys() - doubtful.keys() - set(self._outwards(container))
+        elsewhere = {self.doubtful[number] for number in beside}.union(recurring)
         opening = next(run.element for run in self.worded if inside[run.element] and self.own_prose[run.element])
         menus = {number for number in self.link_lists if number < opening or container == 0}
 

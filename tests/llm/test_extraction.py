@@ -66,6 +66,8 @@ def test_furniture_goes_inside_and_beside_the_article(furniture):
     [
         (f"<div>Hi</div><div class=layout-sidebar-left><article><h2>Head</h2><p>{STORY}</article>", ["Head", STORY]),
         (f"<div class=sidebar><div class=ad-wrapper><p>{STORY}</div></div>", [STORY]),
+        (f"<div class=sticky-header><article><div class=social-history><p>{STORY}", [STORY]),
+        (f"<div class=sticky-header><p><section><div class=social-history><p>{STORY}", [STORY]),
         (f"<header>never closed <main><p>{STORY}</main>", [STORY]),
         (f"<article><header><h1>Head</h1></header><p>{STORY}</article>", ["Head", STORY]),
         (f"<article><p>{STORY}<section id=related-work><p>Others tried.</section></article>", [STORY, "Others tried."]),
