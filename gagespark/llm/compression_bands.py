@@ -18,6 +18,8 @@ STEPS_PER_OCTAVE = 128
 
 # Rough zstandard ratios of prose in Latin letters, by its length in bytes.
 _PROSE_RATIOS = {16: 1.55, 64: 1.05, 128: 0.8, 256: 0.68, 1024: 0.55, 4096: 0.46, 16384: 0.41, 131072: 0.37}
+# How far such texts scatter to either side, in octaves.
+_PROSE_SCATTER = 0.08
 # Turns the median absolute deviation of a normal law into its standard deviation.
 _DEVIATION_SCALE = 1.4826
 
@@ -29,7 +31,7 @@ class BandSettings:
     # A band reaches so many robust standard deviations of the log ratio to either side of the median,
     deviations: float = 5.0
     # but no less than the first of these factors and no more than the second.
-    least_factor: float = 1.25
+    least_factor: float = 1.1
     greatest_factor: float = 1.6
     # Imaginary texts of ordinary prose in every class, so that a lone text is not its own yardstick.
     prior_texts: int = 10
@@ -60,10 +62,10 @@ def fit_bands(sizes: DataFrame, settings: BandSettings = BandSettings()) -> Band
 
     middles = (np.arange(N_CLASSES) + 0.5) / 2
     prose = np.interp(middles, np.log2(list(_PROSE_RATIOS)), np.log2(list(_PROSE_RATIOS.values())))
-    limits = []
+    scatter, limits = np.linspace(-_PROSE_SCATTER, _PROSE_SCATTER, settings.prior_texts), []
     for number, expected in enumerate(prose):
-        logs = np.append(steps[classes == number] / STEPS_PER_OCTAVE, expected)
-        weights = np.append(counts[classes == number], settings.prior_texts)
+        logs = np.append(steps[classes == number] / STEPS_PER_OCTAVE, expected + scatter)
+        weights = np.append(counts[classes == number], np.ones_like(scatter))
         centre = _median(logs, weights)
         reach = settings.deviations * _DEVIATION_SCALE * _median(np.abs(logs - centre), weights)
         factor = np.clip(2**reach, settings.least_factor, settings.greatest_factor)
