@@ -1,21 +1,24 @@
 """The study job on logs that are small enough to check by hand."""
 
 import shutil
+from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from gagespark import MissingColumnsError, StudyError, StudySettings
+from gagespark.errors import FailedChecksError
 from gagespark.jobs import study as job
 from gagespark.operators.columns import FILE_POSITION, bind_log
 from gagespark.operators.repeatability import grr_summary
 from gagespark.operators.selection import passing_rows, retained_rows
 from gagespark.operators.validation import valid_measurements
 from gagespark.sources.logs import read_csv
-from tests.comparing import assert_same_rows, counting_reads
+from tests.comparing import assert_same_rows, counting_reads, defined_frame
 from tests.plant import LOG_ROW, WORKED_EXAMPLE, csv_text, table
 
 
@@ -230,6 +233,18 @@ def test_a_failed_rerun_leaves_no_old_result(spark, example, tmp_path, log):
     assert written_text(*output.glob("_superseded/*/summary")) == written_text(example[1] / "summary")
 
 
+def test_every_faulty_record_of_a_large_csv_log_is_reported_by_its_number(spark, small_dir, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "100k")
+    rows = pq.read_table(f"{small_dir}/raw_measurements.parquet").sort_by("row_ord").to_pylist()
+    (tmp_path / "log.csv").write_bytes(csv_text(rows, [*LOG_ROW, "remark"], lineterminator="\r\n").encode())
+    with suppress(FailedChecksError):
+        job.run_study(spark, str(tmp_path / "log.csv"), str(tmp_path))
+    numbers = {row["row_ord"]: number for number, row in enumerate(rows, 2)}
+    faulty = defined_frame("classify_rows", small_dir).query("status.str.match('invalid|missing')")
+    reported = spark.read.parquet(f"{tmp_path}/reports/faulty_cells").select("row_no", "status")
+    assert len(faulty) and sorted(reported.collect()) == sorted(zip(faulty.row_ord.map(numbers), faulty.status))
+
+
 def test_a_study_never_clears_its_own_input(spark, example):
     with pytest.raises(StudyError, match="another folder"):
         job.run_study(spark, str(example[1] / "filtered"), str(example[1]))
