@@ -6,6 +6,7 @@ and its matching statistics mark the long matches.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from gagespark.llm.arrays import Batches
 from gagespark.llm.identity import one_row_per_id
 from gagespark.llm.run_length_index import Matches, RunLengthIndex
 from gagespark.llm.segments import Passages
-from gagespark.llm.sharding import ANCHOR_BYTES, by_text, cut_out, joined_spans, shard_members
+from gagespark.llm.sharding import ANCHOR_BYTES, Holds, by_text, cut_out, joined_spans, shard_members
 
 MIN_LENGTH = 400
 # A passage of over fifty words is worth reporting, even if it has too few bytes to be removed.
@@ -71,13 +72,13 @@ def remove_repeats(
 def _long_matches(texts: DataFrame, passages: Passages, anchor_bytes: int) -> DataFrame:
     """The maximal spans (`key`, `start`, `end`) of repeated windows, and of passages that are `shared`."""
     members = shard_members(texts, passages, anchor_bytes)
-    distinct = members.groupBy("shard", "name", (F.col("end") - F.col("start")).alias("length")).agg(
+    distinct = members.groupBy("shard", "holds", "name", (F.col("end") - F.col("start")).alias("length")).agg(
         F.min(F.struct("key", "start")).alias("first"),
         # A third copy would change no match.
         F.least(F.count("*"), F.lit(2)).alias("copies"),
         (F.min("key") != F.max("key")).alias("in_several"),
     )
-    stretches = cut_out(texts, by_text(distinct.select("first.*", "length", "shard", "name", "copies", "in_several")))
+    stretches = cut_out(texts, by_text(distinct.select("first.*", *distinct.drop("first").columns)))
     in_texts = members.join(_search_shards(stretches, passages), "name").select(
         "key", "shared", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
     )
@@ -88,13 +89,15 @@ def _search_shards(stretches: DataFrame, passages: Passages) -> DataFrame:
     """Fill indexes with whole shards, and mark the long matches in each stretch `from` and `to` a byte of it."""
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.whole_groups(arrays.text_slices(batches, 16 * INDEX_BYTES), ["shard"]):
-            bounds = arrays.group_bounds(batch, ["shard"])
-            loads = pc.binary_length(batch["text"]).to_numpy() + 1
-            for first, end in arrays.portions(np.add.reduceat(loads, bounds[:-1]), INDEX_BYTES):
-                yield _mark(batch[bounds[first] : bounds[end]], passages)
-
-    by_shard = over_all_cores(stretches.drop("start", "length"), "shard").sortWithinPartitions("shard")
+        for batch in arrays.whole_groups(arrays.text_slices(batches, 16 * INDEX_BYTES), ["holds", "shard"]):
+            # Stretches that were cut for passages alone overlap the others, and must not meet them in an index.
+            for alike in (batch[start:end] for start, end in pairwise(arrays.group_bounds(batch, ["holds"]))):
+                bounds = arrays.group_bounds(alike, ["shard"])
+                loads = pc.binary_length(alike["text"]).to_numpy() + 1
+                for first, end in arrays.portions(np.add.reduceat(loads, bounds[:-1]), INDEX_BYTES):
+                    yield _mark(alike[bounds[first] : bounds[end]], passages)
+
+    by_shard = over_all_cores(stretches.drop("start", "length"), "shard").sortWithinPartitions("holds", "shard")
     return by_shard.mapInArrow(search, "name binary, shared boolean, from int, to int")
 
 
@@ -111,7 +114,8 @@ def _mark(stretches: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
         columns = [stretches["name"].take(owner), np.full(len(owner), shared), *within]
         return pa.record_batch(columns, ["name", "shared", "from", "to"])
 
-    repeated = np.flatnonzero(matches.longest >= passages.window)
+    holds_windows = Holds.WINDOWS in Holds(stretches["holds"][0].as_py())
+    repeated = np.flatnonzero(holds_windows & (matches.longest >= passages.window))
     shared = _in_several_documents(stretches, matches, *passages.spans(data, offsets))
     return pa.concat_batches([as_spans(repeated, repeated + passages.window, False), as_spans(*shared, True)])
 

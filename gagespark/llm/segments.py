@@ -6,7 +6,7 @@ window's bytes alone, and neighbouring windows mostly share it. A segment is a s
 one anchor, and every window lies in exactly one segment.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -69,19 +69,31 @@ class Segmenter:
     """Cuts texts into segments for windows of `window` bytes, with anchors of `anchor` bytes.
 
     With `passages`, a window's anchor is sought only in the passage that it opens with, so that equal passages
-    share an anchor too. An anchor must then be no longer than a quarter of a window.
+    share an anchor too. An anchor must then be no longer than a quarter of a window. Without `whole_windows`,
+    a segment ends with its last passage.
     """
 
-    def __init__(self, window: int, anchor: int, passages: Passages | None = None):
-        self.window, self.anchor, self.passages = window, anchor, passages
+    def __init__(self, window: int, anchor: int, passages: Passages | None = None, *, whole_windows: bool = True):
+        self.window, self.anchor, self.passages, self.whole_windows = window, anchor, passages, whole_windows
         self.shortest = passages.shortest if passages else window
-        longest_chunk = 2 * PIECE_WINDOWS + window
+        longest_chunk = 2 * (PIECE_WINDOWS + window)
         self.positions = np.arange(longest_chunk, dtype=np.uint64)
         self.position_mask = np.uint64(2 ** longest_chunk.bit_length() - 1)
         self.powers, self.inverse_powers = (
             np.full(longest_chunk, pow(_ODD_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1)
         )
         self.powers *= np.uint64(_ODD_BASE)
+        self.common, self.levels = np.zeros((2, 0), np.uint64)
+
+    def avoid_common(self, sample: Sequence[bytes]) -> None:
+        """From now on prefer the anchors that the fewest of these texts hold, and among those an edge.
+
+        An edge is where a common passage gives way to rarer text. It stays the choice for as long as a window
+        holds it, which keeps the segments few.
+        """
+        held = [np.unique(self._hashes(np.frombuffer(text, np.uint8), self.anchor - 1)) for text in sample]
+        hashes, counts = np.unique_counts(np.concatenate(held))
+        self.common, self.levels = hashes[counts > 1], np.ceil(np.log2(counts[counts > 1]) / 3).astype(np.uint64)
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Segments]:
         """The segments of all texts, given end to end. A text that holds no window or passage has none."""
@@ -97,8 +109,8 @@ class Segmenter:
             yield found._replace(text=text[first + found.text], start=start[first + found.text] + found.start)
 
     def _cut_pieces(self, data: np.ndarray, offsets: np.ndarray) -> Segments:
-        hashes = self._anchor_hashes(data)
-        least = self._least_hashes(hashes)
+        hashes = self._hashes(data, self.anchor)
+        least = self._least_keys(self._commonness(data) << 56 | hashes >> 8 if len(self.common) else hashes)
         last = np.arange(len(least))
         if self.passages:
             # Three stretches of the shortest length cover a passage of any length.
@@ -113,24 +125,31 @@ class Segmenter:
         inside = starts < ends
         starts, ends, piece = starts[inside], ends[inside], piece[inside]
         anchors = hashes[least[starts] & self.position_mask].view(np.int64)
-        starts, ends = starts - offsets[piece], ends - offsets[piece]
+        ends = ends + self.window - 1 if self.whole_windows else last[ends - 1] + self.shortest
+        starts, ends = starts - offsets[piece], np.minimum(ends, offsets[piece + 1]) - offsets[piece]
 
         # In periodic text one anchor recurs every few bytes. Those stretches are joined, up to a bounded length.
         bounds = run_bounds(piece, anchors, starts // (self.window - self.anchor + 1))
         first, final = bounds[:-1], bounds[1:] - 1
-        length = np.minimum(ends[final] + self.window - 1, np.diff(offsets)[piece[first]]) - starts[first]
-        return Segments(piece[first], starts[first], length, anchors[first], np.diff(bounds))
+        return Segments(piece[first], starts[first], ends[final] - starts[first], anchors[first], np.diff(bounds))
 
-    def _anchor_hashes(self, data: np.ndarray) -> np.ndarray:
-        """A polynomial hash of the `anchor` bytes from each position on."""
+    def _hashes(self, data: np.ndarray, length: int) -> np.ndarray:
+        """A polynomial hash of the `length` bytes from each position on."""
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self.powers[: len(data)], out=sums[1:])
-        hashes = sums[self.anchor :] - sums[: -self.anchor]
+        hashes = sums[length:] - sums[: len(sums) - length]
         return hashes * self.inverse_powers[: len(hashes)]
 
-    def _least_hashes(self, hashes: np.ndarray) -> np.ndarray:
-        """For each stretch of the shortest length, its least hash with the leftmost position of it in the low bits."""
-        least = hashes & ~self.position_mask | self.positions[: len(hashes)]
+    def _commonness(self, data: np.ndarray) -> np.ndarray:
+        """For each anchor, from the levels of the two strings that it holds which are one byte shorter."""
+        hashes = self._hashes(data, self.anchor - 1)
+        at = np.minimum(self.common.searchsorted(hashes), len(self.common) - 1)
+        levels = self.levels[at] * (self.common[at] == hashes)
+        return 2 * np.minimum(levels[:-1], levels[1:]) + (levels[:-1] == levels[1:])
+
+    def _least_keys(self, keys: np.ndarray) -> np.ndarray:
+        """For each stretch of the shortest length, its least key with the leftmost position of it in the low bits."""
+        least = keys & ~self.position_mask | self.positions[: len(keys)]
         covered, wanted = 1, self.shortest - self.anchor + 1
         while step := min(covered, wanted - covered):
             least = np.minimum(least[:-step], least[step:])

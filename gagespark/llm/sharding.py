@@ -6,10 +6,12 @@ Only places and hashes are moved here; the bytes are fetched later, and only whe
 - A rare anchor goes where its neighbours in the text go. Consecutive segments then join up again, and
   every occurrence is searched in full, without their overlaps.
 - A frequent anchor is a shard of its own, which identical segments enter once, with their count.
-- The segments of an anchor that is too crowded even so are cut again, by longer anchors.
+- The segments of an anchor that is too crowded even so are cut again, by anchors that are rare among them;
+  see Jain et al., "Weighted Minimizer Sampling Improves Long Read Mapping" (2020).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from enum import IntFlag
 from functools import reduce
 
 import numpy as np
@@ -19,10 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import Lookup, broadcast_if_small
+from gagespark.distributed.ordering import top_rows
 from gagespark.distributed.staging import staged, stored
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.segments import Passages, Segmenter, Segments
+from gagespark.llm.visits import stream_past
 
 # An anchor whose distinct segments are larger than this is crowded.
 ANCHOR_BYTES = 2**18
@@ -33,12 +37,26 @@ FEW_SEGMENTS = 8
 _HOME_ANCHORS = 16
 # An anchor at the limit of its size has about so many segments in the sample that measures it.
 _SAMPLED_SEGMENTS = 32
+# So many segments show what is common under a crowded anchor. Cutting it again divides it about a hundredfold.
+_WITNESSES = 256
+_RARER_CUTS = 4
 _SLICE_BYTES = 2**20
 
 
+class Holds(IntFlag):
+    """What a segment is searched for.
+
+    A rare window may open with a common passage, so a crowded segment is cut again for each of the two.
+    """
+
+    WINDOWS = 1
+    PASSAGES = 2
+
+
 def shard_members(texts: DataFrame, passages: Passages, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """The stretches (`key`, `start`, `end`) of binary `text`s that may hold a repeat, with their `shard`.
 
+    Each `holds` windows, passages or both. Every window lies in just one of those that hold windows.
     Stretches with the same `name` have the same bytes, so one of them can be searched for all.
     """
     segments = _uncrowded_segments(texts, passages, min(anchor_bytes, ANCHOR_BYTES))
@@ -46,19 +64,21 @@ def shard_members(texts: DataFrame, passages: Passages, anchor_bytes: int = ANCH
     anchors = segments.groupBy("anchor").agg(
         F.sum("n_anchors").alias("occurrences"), F.when(F.count("*") <= few, F.min("home")).alias("home")
     )
-    recurring = segments.drop("home").join(anchors.where(F.col("occurrences") > 1), "anchor")
+    # Staged, the anchors are shuffled anew, which lets adaptive execution split a very frequent one.
+    recurring = segments.drop("home").join(staged(anchors.where(F.col("occurrences") > 1)), "anchor")
     is_frequent = F.isnull("home")
     placed = recurring.select(
         "key",
         "start",
         (F.col("start") + F.col("length")).alias("end"),
         F.coalesce("home", "anchor").alias("shard"),
+        "holds",
         F.when(is_frequent, F.col("digest")).alias("digest"),
         F.when(is_frequent, F.col("start")).alias("apart"),
     )
-    joined = joined_spans(placed, ["shard", "digest", "apart"], overlap=passages.window - 1)
+    joined = joined_spans(placed, ["shard", "holds", "digest", "apart"], overlap=passages.window - 1)
     name = F.coalesce("digest", F.concat_ws(" ", "key", "start", "end").cast("binary"))
-    return staged(joined.select("key", "start", "end", "shard", name.alias("name")))
+    return staged(joined.select("key", "start", "end", "shard", "holds", name.alias("name")))
 
 
 def joined_spans(spans: DataFrame, kinds: Sequence[str], overlap: int = 0) -> DataFrame:
@@ -89,20 +109,19 @@ def cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _uncrowded_segments(texts: DataFrame, passages: Passages, anchor_bytes: int) -> DataFrame:
     """Segments that hold every window once and every passage at least once, and of which no anchor is crowded.
 
-    The second cut leaves only the edges of a very common passage crowded. In the third, an anchor is a whole
-    window, so all its segments are identical.
+    What no rarer anchor divides is at last cut into single windows and passages. Each of those is its own anchor,
+    so all segments of an anchor are identical.
     """
-    window = passages.window
     segments, settled = stored(_first_cut(texts, passages), "segments"), []
-    for anchor, whole in ((window - window // 16, passages), (window, None)):
-        crowded = Lookup(_crowded_anchors(segments, window, anchor_bytes), ["anchor"])
+    for cut_again in [_cut_by_rarer_anchors] * _RARER_CUTS + [_cut_into_singles]:
+        crowded = Lookup(_crowded_anchors(segments, passages.window, anchor_bytes), ["anchor"])
         if crowded.is_empty:
             break
         settled.append(crowded.join(segments, "left_anti"))
-        again = crowded.join(segments, "left_semi")
+        again = crowded.join(segments, "left_semi").drop("n_anchors", "home", "digest")
         if "text" not in again.columns:
-            again = cut_out(texts, broadcast_if_small(by_text(again.select("key", "start", "length"))))
-        segments = stored(_cut_again(again, window, anchor, whole), "segments")
+            again = stored(cut_out(texts, broadcast_if_small(by_text(again))), "segments")
+        segments = stored(cut_again(again, passages), "segments")
     return reduce(DataFrame.unionByName, (rows.drop("text") for rows in (*settled, segments)))
 
 
@@ -118,39 +137,74 @@ def _first_cut(texts: DataFrame, passages: Passages) -> DataFrame:
     """The segments of whole texts. A `home` is named by the text's hash and by how many anchors come before."""
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(passages.window, max(1, passages.window // 4), passages)
+        segmenter = Segmenter(passages.window, _anchor_length(passages), passages)
         for batch in arrays.text_slices(batches, _SLICE_BYTES):
             if parts := list(segmenter.cut(*arrays.flat_bytes(batch["text"]))):
                 found = Segments(*map(np.concatenate, zip(*parts)))
                 in_text = np.arange(len(found.text)) - np.searchsorted(found.text, found.text)
-                yield _segment_rows(batch, found, batch["hash"].to_numpy()[found.text] + in_text // _HOME_ANCHORS)
+                homes = batch["hash"].to_numpy()[found.text] + in_text // _HOME_ANCHORS
+                yield _segment_rows(batch, found, Holds.WINDOWS | Holds.PASSAGES, homes)
 
     whole = texts.select("key", F.lit(0).alias("start"), "text", F.xxhash64("key").alias("hash"))
     return whole.mapInArrow(cut, _segment_schema(texts))
 
 
-def _cut_again(segments: DataFrame, window: int, anchor: int, passages: Passages | None) -> DataFrame:
-    """Smaller segments, and one for each of the `passages`. They keep their `text` for a further cut."""
+def _cut_by_rarer_anchors(segments: DataFrame, passages: Passages) -> DataFrame:
+    """All segments of an anchor see the same witnesses, so equal windows still get equal anchors."""
+
+    def host(witnesses: Batches) -> Callable[[pa.RecordBatch], Batches]:
+        segmenters = {
+            Holds.WINDOWS: Segmenter(passages.window, _anchor_length(passages)),
+            Holds.PASSAGES: Segmenter(passages.window, _anchor_length(passages), passages, whole_windows=False),
+        }
+        sample = [text for batch in witnesses for text in batch["witness"].to_pylist()]
+        for segmenter in segmenters.values():
+            segmenter.avoid_common(sample)
+        return lambda batch: _smaller_segments(batch, {holds: own.cut for holds, own in segmenters.items()})
+
+    parts = segments.withColumn("part", F.col("anchor"))
+    drawn = top_rows(parts, ["part"], [F.xxhash64("key", "start"), "text"], _WITNESSES)
+    witnesses = drawn.select("part", F.col("text").alias("witness"))
+    return stream_past(witnesses, parts, host, f"{_segment_schema(segments)}, text binary", split_by="key")
+
+
+def _cut_into_singles(segments: DataFrame, passages: Passages) -> DataFrame:
+    def single_passages(data: np.ndarray, offsets: np.ndarray) -> Iterator[Segments]:
+        text, starts, ends = passages.spans(data, offsets)
+        anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, _slices(data, starts, ends - starts)), np.uint64)
+        yield Segments(text, starts - offsets[text], ends - starts, anchors.view(np.int64), np.ones_like(text))
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(window, anchor)
-        # Each byte may come back hundreds of times.
+        cutters = {Holds.WINDOWS: Segmenter(passages.window, passages.window).cut, Holds.PASSAGES: single_passages}
+        # Each byte comes back hundreds of times.
         for batch in arrays.text_slices(batches, _SLICE_BYTES // 16):
-            data, offsets = arrays.flat_bytes(batch["text"])
-            whole = [_whole_passages(passages, data, offsets)] if passages else []
-            for found in (*segmenter.cut(data, offsets), *whole):
-                contents = pa.array(_slices(data, offsets[found.text] + found.start, found.length), pa.binary())
-                yield _segment_rows(batch, found, homes=found.anchor).append_column("text", contents)
+            yield from _smaller_segments(batch, cutters)
+
+    return segments.mapInArrow(cut, f"{_segment_schema(segments)}, text binary")
+
 
-    return segments.select("key", "start", "text").mapInArrow(cut, f"{_segment_schema(segments)}, text binary")
+def _smaller_segments(segments: pa.RecordBatch, cutters: dict[Holds, Callable[..., Iterator[Segments]]]) -> Batches:
+    """Their anchors also stand for the earlier ones, and they keep their `text` for a further cut."""
+    for holds, cut in cutters.items():
+        own = segments.filter(segments["holds"].to_numpy() & holds.value > 0)
+        data, offsets = arrays.flat_bytes(own["text"])
+        earlier = arrays.scramble(own["anchor"].to_numpy() + holds.value).view(np.int64)
+        for found in cut(data, offsets):
+            found = found._replace(anchor=earlier[found.text] ^ found.anchor)
+            contents = pa.array(_slices(data, offsets[found.text] + found.start, found.length), pa.binary())
+            yield _segment_rows(own, found, holds, homes=found.anchor).append_column("text", contents)
+
+
+def _anchor_length(passages: Passages) -> int:
+    return max(1, passages.window // 4)
 
 
 def _segment_schema(texts: DataFrame) -> str:
     key_type = texts.schema["key"].dataType.simpleString()
-    return f"key {key_type}, start int, length int, anchor long, n_anchors int, home long, digest binary"
+    return f"key {key_type}, start int, length int, anchor long, n_anchors int, holds byte, home long, digest binary"
 
 
-def _segment_rows(texts: pa.RecordBatch, found: Segments, homes: np.ndarray) -> pa.RecordBatch:
+def _segment_rows(texts: pa.RecordBatch, found: Segments, holds: Holds, homes: np.ndarray) -> pa.RecordBatch:
     """Segments by their place in the document, in which each `text` lies at its `start`."""
     data, offsets = arrays.flat_bytes(texts["text"])
     contents = _slices(data, offsets[found.text] + found.start, found.length)
@@ -161,20 +215,13 @@ def _segment_rows(texts: pa.RecordBatch, found: Segments, homes: np.ndarray) ->
             "length": found.length.astype(np.int32),
             "anchor": found.anchor,
             "n_anchors": found.n_anchors.astype(np.int32),
+            "holds": np.full(len(homes), holds.value, np.int8),
             "home": homes,
             "digest": pa.array(list(map(xxhash.xxh3_128_digest, contents)), pa.binary()),
         }
     )
 
 
-def _whole_passages(passages: Passages, data: np.ndarray, offsets: np.ndarray) -> Segments:
-    """Every passage that is shorter than a window, as a segment that is its own anchor."""
-    text, starts, ends = passages.spans(data, offsets)
-    text, starts, lengths = (values[ends - starts < passages.window] for values in (text, starts, ends - starts))
-    anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, _slices(data, starts, lengths)), np.uint64)
-    return Segments(text, starts - offsets[text], lengths, anchors.view(np.int64), np.ones_like(text))
-
-
 def _slices(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> list[memoryview]:
     view = memoryview(data)
     return [view[begin : begin + length] for begin, length in zip(begins.tolist(), lengths.tolist())]

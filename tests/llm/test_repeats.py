@@ -9,11 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gagespark.llm import sharding
 from gagespark.llm.arrays import flat_bytes
 from gagespark.llm.repeats import remove_repeats
 from gagespark.llm.run_length_index import RunLengthIndex
 from gagespark.llm.segments import PIECE_WINDOWS, Passages, Segmenter
-from gagespark.llm.sharding import shard_members
 from tests.comparing import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose
@@ -97,7 +97,7 @@ def test_a_short_passage_of_over_fifty_words_is_reported_only_if_another_documen
 def test_every_occurrence_of_a_rare_repeat_is_indexed_in_long_stretches(spark):
     text = prose(random.Random(5), 3000).encode()
     copies = spark.createDataFrame([(number, text) for number in range(3)], "key long, text binary")
-    members = shard_members(copies, Passages(51, 400)).toPandas()
+    members = sharding.shard_members(copies, Passages(51, 400)).toPandas()
     assert members.name.is_unique and 3 * len(text) <= (members.end - members.start).sum() <= 4 * len(text)
 
 
@@ -107,10 +107,22 @@ def test_crowded_anchors_give_the_same_result_from_one_search(spark, like_a_clus
     parts = [passage[draw.randrange(30) :][: draw.choice([40, 60, 150])] for _ in range(150)]
     texts = [prose(draw, 12, "de") + part + prose(draw, 12, "de") for part in parts]
     docs, steps = documents(spark, texts), []
+    monkeypatch.setattr(sharding, "_RARER_CUTS", 2)
     in_python = type(docs).mapInArrow
     monkeypatch.setattr(type(docs), "mapInArrow", lambda *call: steps.append(call[1].__name__) or in_python(*call))
     assert_equals_brute_force(remove_repeats(docs, 64, shared_words=7, anchor_bytes=150), texts, 64, 7)
-    assert steps == ["cut", "cut", "cut", "search"]
+    assert steps == ["cut", "receive", "receive", "cut", "search"]
+
+
+def test_a_very_common_passage_costs_each_text_a_few_segments(spark):
+    draw = random.Random(6)
+    passage = prose(draw, 62)
+    texts = [f"{prose(draw, 70)} {passage} {prose(draw, 70)}" for _ in range(1500)]
+    table = spark.createDataFrame(enumerate(map(str.encode, texts)), "key long, text binary")
+    members = sharding.shard_members(table, Passages(51, 400)).toPandas()
+    distinct = members.drop_duplicates(["shard", "name"])
+    assert len(members) < 20 * len(texts)
+    assert (distinct.end - distinct.start).groupby(distinct.shard).sum().max() < 1.5 * sharding.ANCHOR_BYTES
 
 
 def test_a_very_long_text_with_thousands_of_spans(spark):
