@@ -38,12 +38,14 @@ _SKETCHED_AT_ONCE = 2048
 def describe_documents(docs: DataFrame, tokenizer_path: str, n_topics: int, *carried: str) -> DataFrame:
     """For each `doc_id`: its `lang`, the `carried` columns, the `n_tokens` of its whole `text`, and a `topic` from 0.
 
-    A document has the topic whose centre is nearest, the lowest among equals. A null or blank text has no
-    tokens and topic 0, and a null language is one like any other. Rows without an id are left out, rows
-    that share an id count once, and no rows give none.
+    A corpus with a `topic` of its own can carry that. Otherwise a document has the topic whose centre is nearest,
+    the lowest among equals. A null or blank text has no tokens and topic 0, and a null language is one like any
+    other. Rows without an id are left out, rows that share an id count once, and no rows give none.
     """
     columns = ["doc_id", "lang", *carried]
     sketched = stored(_sketch(one_row_per_id(docs, *columns, "text"), columns, tokenizer_path), "sketches")
+    if "topic" in carried:
+        return sketched.drop("_sketch")
     in_language = sketched.withColumn("_language", F.struct("lang"))
     common = F.array(*(F.sum(F.col("_sketch")[at]) for at in range(_DIMENSIONS))).alias("_common")
     beside_common = join_lookup(in_language, in_language.groupBy("_language").agg(common), ["_language"])

@@ -14,8 +14,13 @@ SCHEMA = "doc_id long, text string, lang string"
 SUBJECTS = ["goal team match coach league", "flour sugar oven butter dough", "planet orbit rocket comet lunar"]
 
 
-def describe(docs, n_topics):
-    return by_id(topics.describe_documents(docs, tokenizer_file(TOKENIZER_NAME), n_topics), "n_tokens", "topic")
+def describe(docs, *settings):
+    return by_id(topics.describe_documents(docs, tokenizer_file(TOKENIZER_NAME), *settings), "n_tokens", "topic")
+
+
+def test_a_corpus_can_keep_its_own_topics(spark):
+    docs = rows_of(spark, [(1, "two words", "en", "sport")], f"{SCHEMA}, topic string")
+    assert describe(docs, 8, "topic") == {1: (2, "sport")}
 
 
 def test_planted_subjects_are_found_across_languages_whatever_the_partitioning(spark, monkeypatch):
