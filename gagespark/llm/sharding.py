@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import Lookup, broadcast_if_small
-from gagespark.distributed.ordering import top_rows
 from gagespark.distributed.staging import staged, stored
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
@@ -37,7 +36,7 @@ FEW_SEGMENTS = 8
 _HOME_ANCHORS = 16
 # An anchor at the limit of its size has about so many segments in the sample that measures it.
 _SAMPLED_SEGMENTS = 32
-# So many segments show what is common under a crowded anchor. Cutting it again divides it about a hundredfold.
+# About so many segments show what is common under a crowded anchor. A further cut divides it about a hundredfold.
 _WITNESSES = 256
 _RARER_CUTS = 4
 _SLICE_BYTES = 2**20
@@ -118,7 +117,7 @@ def _uncrowded_segments(texts: DataFrame, passages: Passages, anchor_bytes: int)
         if crowded.is_empty:
             break
         settled.append(crowded.join(segments, "left_anti"))
-        again = crowded.join(segments, "left_semi").drop("n_anchors", "home", "digest")
+        again = crowded.join(segments).drop("n_anchors", "home", "digest")
         if "text" not in again.columns:
             again = stored(cut_out(texts, broadcast_if_small(by_text(again))), "segments")
         segments = stored(cut_again(again, passages), "segments")
@@ -126,11 +125,13 @@ def _uncrowded_segments(texts: DataFrame, passages: Passages, anchor_bytes: int)
 
 
 def _crowded_anchors(segments: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Judged from a sample of the distinct segments. A shard has room for several times the limit."""
+    """With about how many `distinct` segments, judged from a sample. A shard has room for several times the limit."""
     sampled_of_256 = min(256, 256 * _SAMPLED_SEGMENTS * window // anchor_bytes + 1)
     sample = segments.where(F.substring("digest", 1, 1) <= F.lit(bytes([sampled_of_256 - 1])))
-    loads = sample.select("anchor", "digest", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("size"))
-    return loads.where(F.col("size") > anchor_bytes * sampled_of_256 / 256).select("anchor")
+    size, distinct = (F.ceil(total * 256 / sampled_of_256) for total in (F.sum("length"), F.count("*")))
+    by_anchor = sample.select("anchor", "digest", "length").distinct().groupBy("anchor")
+    loads = by_anchor.agg(size.alias("size"), distinct.alias("distinct"))
+    return loads.where(F.col("size") > anchor_bytes).drop("size")
 
 
 def _first_cut(texts: DataFrame, passages: Passages) -> DataFrame:
@@ -163,8 +164,8 @@ def _cut_by_rarer_anchors(segments: DataFrame, passages: Passages) -> DataFrame:
         return lambda batch: _smaller_segments(batch, {holds: own.cut for holds, own in segmenters.items()})
 
     parts = segments.withColumn("part", F.col("anchor"))
-    drawn = top_rows(parts, ["part"], [F.xxhash64("key", "start"), "text"], _WITNESSES)
-    witnesses = drawn.select("part", F.col("text").alias("witness"))
+    drawn = parts.where(F.pmod(F.xxhash64("text"), "distinct") < _WITNESSES)
+    witnesses = drawn.select("part", F.col("text").alias("witness")).distinct()
     return stream_past(witnesses, parts, host, f"{_segment_schema(segments)}, text binary", split_by="key")
 
 
