@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import join_lookup, salted_join
-from gagespark.distributed.staging import staged
+from gagespark.distributed.staging import staged, stored
 from gagespark.llm.identity import one_row_per_id, repeated_ids
 from gagespark.llm.urls import canonical_url
 from gagespark.llm.warc import header_value, parse_records, read_archives
@@ -63,7 +63,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = (F.col("record_type") == "revisit") & F.coalesce(
         F.col("profile").contains(NOT_MODIFIED_PROFILE), F.col("status") == 304
     )
-    heads = staged(records.select("record_id", *_FIELDS, canonical_url(F.col("url")).alias("canonical_url")))
+    heads = stored(records.select("record_id", *_FIELDS, canonical_url(F.col("url")).alias("canonical_url")), "heads")
     copied = repeated_ids(heads, "record_id")
     captures = one_row_per_id(heads.where(is_response | is_revisit), *heads.columns, repeated=copied)
     captures = captures.withColumn("headers", F.coalesce("headers", F.array()))
@@ -94,7 +94,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def _look_up(revisits: DataFrame, responses: DataFrame, key: str) -> DataFrame:
     """A left join that is balanced by the number of revisits. Their bytes would hide how large it gets."""
-    return salted_join(staged(revisits), responses, [key], "left", split_by="record_id")
+    return salted_join(stored(revisits, "revisits"), responses, [key], "left", split_by="record_id")
 
 
 def _latest_earlier_response(events: DataFrame) -> DataFrame:

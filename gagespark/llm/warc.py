@@ -57,7 +57,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         numbered = staged(pieces.withColumn("position", F.monotonically_increasing_id()).transform(tangled.join))
         joined = _join_pieces(numbered, as_records(numbered).withColumn("missing", F.col("size") - F.length(record)))
         pieces = tangled.join(pieces, "left_anti").select("file", "piece").union(joined)
-    return as_records(pieces).select("file", F.substr(record, F.lit(1), "size").alias("record"))
+    # A generator keeps later filters from sinking below it, where each would cut the record out several times more.
+    return as_records(pieces).select("file", F.explode(F.array(F.substr(record, F.lit(1), "size"))).alias("record"))
 
 
 def write_archives(records: DataFrame, path: str, level: int = 6) -> None:
@@ -96,7 +97,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     is_http = F.substring(block, 1, 5) == F.lit(b"HTTP/")
     return (
         records.select(record.cast("binary"))
-        .withColumn("fields", _header_fields(_head(record)))
+        .withColumn("fields", _unfolded(_head(record)))
         .withColumn("block", F.substr(record, _body_start(record), F.coalesce(declared, F.length(record))))
         .select(
             F.btrim(_field("warc-record-id"), F.lit("<>")).alias("record_id"),
@@ -153,7 +154,9 @@ def _pieces_by_record(pieces: Iterator[dict]) -> Iterator[list[dict]]:
 
 
 def _field(name: str) -> Column:
-    return header_value(F.col("fields"), name)
+    """The value of the first line with this name. A reader of a few fields does not pay for the others."""
+    line = F.regexp_substr("fields", F.lit(rf"\r\n(?i){name}:[^\r\n]*"))
+    return F.btrim(F.substr(line, F.lit(len(f"\r\n{name}:") + 1)), F.lit(" \t"))
 
 
 def _head(message: Column) -> Column:
@@ -169,6 +172,10 @@ def _as_text(head: Column) -> Column:
     return F.make_valid_utf8(head.cast("string"))
 
 
+def _unfolded(head: Column) -> Column:
+    return F.regexp_replace(_as_text(head), r"\r\n[ \t]+", " ")
+
+
 def _header_fields(head: Column) -> Column:
     """The `name: value` lines of a head, with folded lines joined."""
 
@@ -177,5 +184,4 @@ def _header_fields(head: Column) -> Column:
         value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t"))
         return F.struct(F.lower(name).alias("name"), value.alias("value"))
 
-    unfolded = F.regexp_replace(_as_text(head), r"\r\n[ \t]+", " ")
-    return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\r\n([^:\s]+:[^\r\n]*)")), as_field)
+    return F.transform(F.regexp_extract_all(_unfolded(head), F.lit(r"\r\n([^:\s]+:[^\r\n]*)")), as_field)
