@@ -99,6 +99,11 @@ class Study:
         """The ranked result of every parameter."""
         return rank_parameters(grr_summary(self.measurements, self.settings.d2))
 
+    @cached_property
+    def charts(self) -> Charts:
+        """The charts of the retained rows, valid or not."""
+        return Charts(self.classified, bin_fraction=self.settings.bin_fraction, stored=True)
+
     @cached_property
     def tester(self) -> Row:
         """The tester that names the study, and any name that conflicts with it."""
@@ -142,7 +147,12 @@ def run_study(
         lambda: write_filtered(study.classified, output),
         lambda: _set_aside(spark, output, _bundle_tables(study.tester.tester_name), inputs),
     )
-    findings, _ = run_together(spark, lambda: _write_findings(study, output), lambda: write_reports(study, output))
+    findings, *_ = run_together(
+        spark,
+        lambda: _write_findings(study, output),
+        lambda: write_reports(study, output),
+        lambda: distribution.prepare(study.charts),
+    )
     checks.enforce(findings)
     bundle = _write_bundle(study, output, needs_charts=False)
     summary = bundle.tables["summary"]
@@ -275,7 +285,7 @@ def _write_manifest(bundle: _Bundle, output: str, settings: StudySettings) -> Da
 
 def _write_charts(study: Study, folder: str, needed: bool) -> tuple[dict[str, DataFrame], str | None]:
     """The written chart tables, and why any failed. Unless all are `needed`, one that fails is left empty."""
-    charts, errors = Charts(study.classified, bin_fraction=study.settings.bin_fraction, stored=True), []
+    errors = []
 
     def leave_out(name: str, error: Exception) -> DataFrame | None:
         logger.warning("the distribution analysis failed; the bundle has no %s", name, exc_info=error)
@@ -284,5 +294,5 @@ def _write_charts(study: Study, folder: str, needed: bool) -> tuple[dict[str, Da
             return write_table(empty_table(study.spark, distribution.CHART_SCHEMAS[name]), f"{folder}/{name}")
         return set_aside(study.spark, folder, [name])
 
-    tables = distribution.write_charts(charts, folder, study.settings.draw, None if needed else leave_out)
+    tables = distribution.write_charts(study.charts, folder, study.settings.draw, None if needed else leave_out)
     return tables, min(errors, default=None)
