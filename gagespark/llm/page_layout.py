@@ -155,9 +155,8 @@ class PageLayout:
             for number in self._outwards(self.tags.index("main")):
                 furniture[number] = False
         if "header" in self.tags:
-            in_article = self._inherited([tag == "article" for tag in self.tags])
-            for heading in (element for element in self.elements if element.tag in HEADINGS):
-                furniture[heading.parent] &= not (self.tags[heading.parent] == "header" and in_article[heading.parent])
+            for titled in (element.parent for element in self.elements if element.tag in HEADINGS):
+                furniture[titled] &= not (self.tags[titled] == "header" and self._in_article[titled])
         return furniture
 
     def _link_lists(self, own_text: Sequence[int], in_link: Sequence[bool]) -> set[int]:
@@ -174,7 +173,7 @@ class PageLayout:
         return found
 
     def _suspicions(self) -> list[Suspicion]:
-        """What names suggest. They say nothing of code, of words in a sentence, or of a wrapper of the article."""
+        """What names suggest. They say nothing of code, of words in a sentence, or of what holds the article."""
         levels = [Suspicion.NONE] * len(self.tags)
         suspects = [n for n, names in enumerate(self.names) if self.tags[n] == "form" or any(map(suspicion, names))]
         if not suspects:
@@ -182,16 +181,29 @@ class PageLayout:
         prose, in_code = self._totals(self.own_prose), self._inherited([tag in ("pre", "code") for tag in self.tags])
         landmarks = self._totals([tag in ("main", "h1") for tag in self.tags])
         articles = self._totals([tag == "article" for tag in self.tags])
+
+        def holds_article_or_headline(number: int) -> bool:
+            has_most = 2 * prose[number] > prose[0]
+            if is_telling(self.names[number]):
+                return bool(landmarks[number]) and (has_most or self.tags[number] == "article")
+            return bool(landmarks[number] and (has_most or self._in_article[number]) or articles[number] and has_most)
+
         for number in suspects:
-            holds_article = landmarks[number] or (articles[number] and not is_telling(self.names[number]))
-            if in_code[number] or self._is_in_sentence(number) or (holds_article and 2 * prose[number] > prose[0]):
-                continue
-            heading = self._opening_heading(number)
-            level = max((suspicion(name, heading) for name in self.names[number]), default=Suspicion.NONE)
-            only_links = number in self.link_lists or not prose[number]
-            levels[number] = Suspicion.NAMED if self.tags[number] == "form" or (level and only_links) else level
+            if not (in_code[number] or self._is_in_sentence(number) or holds_article_or_headline(number)):
+                levels[number] = self._suspicion(number, only_links=number in self.link_lists or not prose[number])
         return levels
 
+    def _suspicion(self, number: int, only_links: bool) -> Suspicion:
+        """An article that one of its names calls content, as in `post sponsored`, is no more than doubtful."""
+        if self.tags[number] == "form":
+            return Suspicion.NAMED
+        heading = self._opening_heading(number)
+        levels = {name: suspicion(name, heading) for name in self.names[number]}
+        level, harmless = max(levels.values()), [name for name in levels if not levels[name]]
+        if self.tags[number] == "article" and announces_content(harmless):
+            return min(level, Suspicion.HINTED)
+        return Suspicion.NAMED if level and only_links else level
+
     def _scores(self) -> list[float]:
         """Each container's prose, counting less the deeper it is nested and the more suspect its surroundings are."""
         weights = [_WEIGHTS[level] for level in self.suspicions]
@@ -209,6 +221,10 @@ class PageLayout:
                 gathered[element.parent] += gathered[number] * _WEIGHTS[self.suspicions[number]]
         return scores
 
+    @cached_property
+    def _in_article(self) -> list[bool]:
+        return self._inherited([tag == "article" for tag in self.tags])
+
     @cached_property
     def _run_spans(self) -> tuple[list[int], list[int]]:
         """The first of the `worded` runs within each element, and the one after its last."""

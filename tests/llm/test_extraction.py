@@ -69,6 +69,9 @@ def test_furniture_goes_inside_and_beside_the_article(furniture):
         (f"<div class=sticky-header><article><div class=social-history><p>{STORY}", [STORY]),
         (f"<div class=sticky-header><p><section><div class=social-history><p>{STORY}", [STORY]),
         (f"<header>never closed <main><p>{STORY}</main>", [STORY]),
+        (f"<article class=comments-open><h1>Head</h1>{STORY}</article><div id=comments>{STORY * 9}", ["Head", STORY]),
+        (f"<div>A teaser.</div><article class='post sponsored'><p>{STORY}</article>", [STORY]),
+        (f"<article><div class=article-header><h1>Head</h1></div><p>{STORY}</article>", ["Head", STORY]),
         (f"<article><header><h1>Head</h1></header><p>{STORY}</article>", ["Head", STORY]),
         (f"<article><p>{STORY}<section id=related-work><p>Others tried.</section></article>", [STORY, "Others tried."]),
         (f"<article><p>{STORY}<section id=cookie-dough><h2>Cookie dough</h2>Mix.", [STORY, "Cookie dough", "Mix."]),
