@@ -23,6 +23,8 @@ from gagespark.llm.segments import Passages
 from gagespark.llm.sharding import ANCHOR_BYTES, Holds, by_text, cut_out, joined_spans, shard_members
 
 MIN_LENGTH = 400
+# With longer windows, a few segments would already crowd an anchor.
+LONGEST_WINDOW = ANCHOR_BYTES // 32
 # A passage of over fifty words is worth reporting, even if it has too few bytes to be removed.
 SHARED_WORDS = 51
 # Small shards are indexed together up to about this size, at which sorting their suffixes stays in the cache.
@@ -46,8 +48,8 @@ def remove_repeats(
     A null text counts as empty, and texts of any length are searched whole. Rows without an id are left
     out, rows that share an id count once, and no rows give none.
     """
-    if not (2 <= min_length <= ANCHOR_BYTES and shared_words >= 2):
-        raise ValueError(f"min_length must be from 2 to {ANCHOR_BYTES}, and shared_words at least 2")
+    if not (2 <= min_length <= LONGEST_WINDOW and shared_words >= 2):
+        raise ValueError(f"min_length must be from 2 to {LONGEST_WINDOW}, and shared_words at least 2")
     texts = one_row_per_id(docs, "doc_id", "text").select(
         F.col("doc_id").alias("key"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     )

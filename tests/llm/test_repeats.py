@@ -146,6 +146,12 @@ def test_without_windows_nothing_is_removed(spark, texts):
     assert by_id(found, "n_bytes", "removed", "kept") == brute_force.repeats(texts, 400)
 
 
+@pytest.mark.parametrize("setting", [{"min_length": 1}, {"min_length": 10**5}, {"shared_words": 1}])
+def test_senseless_settings_are_refused(spark, setting):
+    with pytest.raises(ValueError, match="min_length must"):
+        remove_repeats(documents(spark, []), **setting)
+
+
 def test_a_shard_beyond_the_capacity_is_refused():
     with pytest.raises(ValueError, match="fewer than"):
         index_of([bytes(2**21)], [1])
