@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gagespark.distributed.components import smallest_reachable
 from gagespark.distributed.joins import Lookup, broadcast_if_small
-from gagespark.distributed.staging import LoopTable, over_all_cores, staged, staged_with_totals
+from gagespark.distributed.staging import LoopTable, staged, staged_with_totals, task_count
 from gagespark.llm import arrays
 from gagespark.llm.arrays import Batches
 from gagespark.llm.chosen_paths import SKETCH_SIZE, ChosenPaths, agreement
@@ -34,6 +34,7 @@ SHINGLE_WORDS = 5
 _SLICE_BYTES = 2**21
 # Sets by which the density of a bucket too large for one task is estimated.
 _DENSITY_SAMPLE = 128
+_PLACED_BUCKETS = 1024
 
 
 def find_near_copies(
@@ -124,13 +125,14 @@ def _candidate_links(sets: DataFrame, search: ChosenPaths) -> DataFrame:
     """Links between sets that connect every pair which some run of the search finds."""
     sketches = sets.select("set_id", "sketch")
     members = sets.select("set_id", F.explode("buckets").alias("bucket"))
-    fitting, left_whole, children = [], [], LoopTable("buckets")
+    fitting, fitting_sizes, left_whole, children = [], [], [], LoopTable("buckets")
     for depth in range(1, search.max_depth + 1):
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("set_id").alias("first"))
         sizes, totals = staged_with_totals(sizes.where(F.col("size") > 1), largest=F.max("size"))
         members = staged(members.join(sizes, "bucket"))
         fits = F.col("size") <= search.task_bucket
         fitting.append(members.where(fits).select("bucket", "set_id", F.lit(depth).alias("depth")))
+        fitting_sizes.append(sizes.where(fits))
         if (totals["largest"] or 0) <= search.task_bucket:
             break
         if depth == search.max_depth:
@@ -141,7 +143,8 @@ def _candidate_links(sets: DataFrame, search: ChosenPaths) -> DataFrame:
         left_whole.append(dense.join(large, "left_semi"))
         members = children.replace(_split(dense.join(large, "left_anti"), search))
 
-    searched = _search_in_tasks(reduce(DataFrame.unionByName, fitting).join(sketches, "set_id"), search)
+    members, sizes = (reduce(DataFrame.unionByName, tables) for tables in (fitting, fitting_sizes))
+    searched = _search_in_tasks(_dealt_evenly(members.join(sketches, "set_id"), sizes), search)
     return reduce(DataFrame.unionByName, (rows.select("set_id", "first") for rows in left_whole), searched)
 
 
@@ -167,6 +170,16 @@ def _split(members: DataFrame, search: ChosenPaths) -> DataFrame:
     return members.select("set_id", "bucket", "sketch").mapInArrow(split_buckets, "set_id long, bucket long")
 
 
+def _dealt_evenly(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Whole buckets to tasks: one of the largest to each task, since a hash would let those meet, and then the rest."""
+    n_tasks = task_count(members.sparkSession)
+    largest = sizes.orderBy(F.desc("size"), "bucket").limit(min(n_tasks, _PLACED_BUCKETS))
+    placed = largest.agg(F.sort_array(F.collect_list("bucket")).alias("all")).select(F.posexplode("all"))
+    task = F.coalesce("task", F.pmod(F.hash("bucket"), n_tasks))
+    addressed = members.join(F.broadcast(placed.toDF("task", "bucket")), "bucket", "left").withColumn("task", task)
+    return addressed.repartitionById(n_tasks, "task").drop("task")
+
+
 def _search_in_tasks(members: DataFrame, search: ChosenPaths) -> DataFrame:
     def search_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, ["bucket"]):
@@ -176,7 +189,7 @@ def _search_in_tasks(members: DataFrame, search: ChosenPaths) -> DataFrame:
             roots = ids[arrays.smallest_linked(len(ids), *(node[np.concatenate(ends)] for ends in zip(*links)))]
             yield pa.record_batch({"set_id": ids[ids != roots], "first": roots[ids != roots]})
 
-    by_bucket = over_all_cores(members, "bucket").sortWithinPartitions("bucket", F.xxhash64("set_id"))
+    by_bucket = members.sortWithinPartitions("bucket", F.xxhash64("set_id"))
     return by_bucket.mapInArrow(search_buckets, "set_id long, first long")
 
 
