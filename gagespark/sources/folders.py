@@ -41,6 +41,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gagespark/{label}-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of `folder`; none if it does not exist."""
     file_system, path = _locate(spark, folder)

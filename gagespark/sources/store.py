@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gagespark.sources.folders import list_names, make_folder, remove_own_folder, replacing
+from gagespark.sources.folders import exists, list_names, make_folder, remove_own_folder, replacing
 
 # A keyed table is written in full every so many batches, and as changes in between. Readers start
 # at the last full version, so its older folders can be expired.
@@ -73,6 +73,7 @@ class Store:
         self.spark = spark
         self.root = root
         self.own_versions: dict[str, int] = {}
+        self._n_finished = 0
 
     @cached_property
     def n_buckets(self) -> int:
@@ -92,8 +93,15 @@ class Store:
         return [row.bucket for row in rows.select(self.bucket_of(column)).distinct().collect()]
 
     def finished_batches(self) -> int:
-        """How many batches are complete, which is also the number of the next one."""
-        return len(list_names(self.spark, f"{self.root}/{_MARKERS}"))
+        """How many batches are complete, which is also the number of the next one.
+
+        The markers are listed once. After that, only newer ones are looked for.
+        """
+        n_finished = self._n_finished or len(list_names(self.spark, f"{self.root}/{_MARKERS}"))
+        while n_finished and exists(self.spark, self._marker(n_finished)):
+            n_finished += 1
+        self._n_finished = n_finished
+        return n_finished
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table after the last finished batch; see `Batch.before`."""
@@ -104,9 +112,12 @@ class Store:
         """A batch whose writes all become visible at once when the block ends without an error."""
         batch = Batch(self, self.finished_batches())
         yield batch
-        make_folder(self.spark, f"{self.root}/{_MARKERS}/{batch.number}-{self.n_buckets}")
+        make_folder(self.spark, self._marker(batch.number))
         self._expire(before=(batch.number // FULL_VERSION_EVERY - 1) * FULL_VERSION_EVERY)
 
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/{_MARKERS}/{number}-{self.n_buckets}"
+
     def _expire(self, before: int) -> None:
         """Remove the superseded versions that this run wrote. One generation stays, for readers under way."""
         for folder in [folder for folder, number in self.own_versions.items() if number < before]:
@@ -165,6 +176,10 @@ class Batch:
         """The table with what this batch has written to it."""
         return Batch(self.store, self.number + 1).before(table, only, buckets)
 
+    def added_by(self, table: Journal, numbers: Iterable[int]) -> DataFrame:
+        """What was added to a journal by the given batches, this one included."""
+        return self._read(table, numbers)
+
     def parts(self, table: Journal, places: Iterable[tuple[int, int]]) -> DataFrame:
         """What was added to a journal by the given pairs of batch and bucket, this batch included."""
         return self._read_folders(table.schema, self._bucket_folders(table, places))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,6 +21,7 @@ from gagespark.operators.database import (
 )
 from gagespark.sources.store import Batch, Journal, KeyedTable, Store
 from gagespark.sources.tables import SCHEMAS
+from gagespark.streaming.dated_journal import DatedJournal, days_within, load_days
 from gagespark.streaming.runner import into_store
 
 SHIFT = timedelta(hours=8)
@@ -56,9 +57,9 @@ SESSIONS = KeyedTable(
     bucket_by="serial",
 )
 
-SEEN_RUNS = Journal("seen_runs", SCHEMAS["test_runs"] + ", load_date date")
+SEEN_RUNS = DatedJournal("seen_runs", SCHEMAS["test_runs"] + ", load_date date")
 
-EARLY_OUTCOMES = Journal("early_outcomes", SCHEMAS["test_outcomes"] + ", load_date date")
+EARLY_OUTCOMES = DatedJournal("early_outcomes", SCHEMAS["test_outcomes"] + ", load_date date")
 
 EXTRACT = Journal(
     "extract",
@@ -123,29 +124,19 @@ def _update_alerts(batch: Batch, changed: DataFrame) -> None:
     batch.upsert(LIMIT_ALERTS, pairs.where(F.col("n_pairs") > 1).withColumn("is_first", arrival == F.col("earliest")))
 
 
-def _with_load_date(rows: DataFrame) -> DataFrame:
-    """Parquet can skip row groups by a date, but not by a timestamp without a zone."""
-    return rows.withColumn("load_date", F.col("loaded_at").cast("date"))
-
-
-def _loaded_near(rows: DataFrame, reach: timedelta = timedelta(0)) -> Column:
-    """Whether a stored row's `load_date` is within `reach` of the span in which `rows` were loaded."""
-    ends = [(F.min("loaded_at") - reach).cast("date"), (F.max("loaded_at") + reach).cast("date")]
-    return F.col("load_date").between(*rows.select(*ends).first())
-
-
 def _first_seen(batch: Batch, test_runs: DataFrame) -> DataFrame:
     """The runs that no earlier batch brought, each once. Copies are exact, so they share their load time."""
-    seen = batch.before(SEEN_RUNS).where(_loaded_near(test_runs))
-    return batch.write(SEEN_RUNS, _with_load_date(test_runs.distinct().join(seen, "test_id", "left_anti")))
+    days = load_days(test_runs)
+    unseen = test_runs.distinct().join(SEEN_RUNS.loaded_on(batch, days), "test_id", "left_anti")
+    return SEEN_RUNS.add(batch, unseen, days)
 
 
 def _update_extract(batch: Batch, arrived: DataFrame) -> None:
     arrived = staged(arrived)
     runs, outcomes = (arrived.where(F.isnotnull(side)).select(f"{side}.*") for side in ("run", "outcome"))
-    new_runs = _first_seen(batch, runs)
-    known_runs = batch.after(SEEN_RUNS).where(_loaded_near(outcomes, MATCH_WINDOW))
-    waiting = batch.before(EARLY_OUTCOMES).where(_loaded_near(new_runs, MATCH_WINDOW))
+    new_runs, days = _first_seen(batch, runs), load_days(outcomes)
+    known_runs = SEEN_RUNS.loaded_on(batch, days_within(days, MATCH_WINDOW)).unionByName(new_runs)
+    waiting = EARLY_OUTCOMES.loaded_on(batch, days_within(load_days(new_runs), MATCH_WINDOW))
 
     def matches(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
         pairs = outcomes.join(runs.withColumnRenamed("loaded_at", "run_loaded_at"), "test_id").drop("load_date")
@@ -154,7 +145,7 @@ def _update_extract(batch: Batch, arrived: DataFrame) -> None:
     run_together(
         batch.store.spark,
         lambda: batch.write(EXTRACT, matches(outcomes, known_runs).unionByName(matches(waiting, new_runs))),
-        lambda: batch.write(EARLY_OUTCOMES, _with_load_date(outcomes.join(known_runs, "test_id", "left_anti"))),
+        lambda: EARLY_OUTCOMES.add(batch, outcomes.join(known_runs, "test_id", "left_anti"), days),
     )
 
 
