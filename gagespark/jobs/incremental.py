@@ -19,6 +19,9 @@ from gagespark.operators.validation import OK, classify_rows
 from gagespark.settings import MAX_RUNS, StudySettings
 from gagespark.sources.store import Batch, Journal, KeyedTable, Snapshot, Store
 
+# A load picks out up to so many folders of one batch and bucket each. One that needs more reads whole batches.
+MAX_PICKED_FOLDERS = 4096
+
 APPLIED_LOADS = Journal("applied_loads", "load_id string")
 
 PASSING_ROWS = Journal(
@@ -95,10 +98,9 @@ def update_study(batch: Batch, passing: DataFrame, settings: StudySettings = Stu
         lambda: batch.store.buckets_of(arrived, "serial"),
         lambda: batch.upsert(RUN_BATCHES, brought),
     )
-    holding = batch.after(RUN_BATCHES, latest.select(*run), buckets)
-    places = holding.select("batch_no", batch.store.bucket_of("serial")).distinct().collect()
+    readings = _stored_with(batch, batch.after(RUN_BATCHES, latest.select(*run), buckets))
     ranges = unit_ranges(
-        join_lookup(batch.parts(PASSING_ROWS, places).where(is_valid), latest.select(*run), run, "left_semi"),
+        join_lookup(readings.where(is_valid), latest.select(*run), run, "left_semi"),
         BY_PARAMETER,
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -109,6 +111,15 @@ def update_study(batch: Batch, passing: DataFrame, settings: StudySettings = Stu
     _refresh_summary(batch, buckets, settings.d2)
 
 
+def _stored_with(batch: Batch, run_batches: DataFrame) -> DataFrame:
+    """The passing rows of all folders that hold one of these runs."""
+    places = run_batches.select("batch_no", batch.store.bucket_of("serial")).distinct().orderBy("batch_no")
+    earliest = places.take(MAX_PICKED_FOLDERS + 1)
+    if len(earliest) <= MAX_PICKED_FOLDERS:
+        return batch.parts(PASSING_ROWS, earliest)
+    return batch.added_by(PASSING_ROWS, range(earliest[0].batch_no, batch.number + 1))
+
+
 def _refresh_summary(batch: Batch, buckets: list[int], d2: float) -> None:
     """Add up the ranges of the touched buckets afresh, and the summary from the sums of all buckets."""
     sums = (

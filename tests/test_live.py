@@ -130,7 +130,9 @@ def test_a_folder_of_csv_files_can_be_watched(spark, tmp_path, output):
     assert_same_rows(job.result(spark, output).select("verdict"), [("ok",), ("no_valid_rows",)])
 
 
-def test_a_displaced_run_leaves_and_can_return_with_all_its_readings(spark, output):
+@pytest.mark.parametrize("max_picked", [incremental.MAX_PICKED_FOLDERS, 1])
+def test_a_displaced_run_leaves_and_can_return_with_all_its_readings(spark, output, monkeypatch, max_picked):
+    monkeypatch.setattr(incremental, "MAX_PICKED_FOLDERS", max_picked)
     store = Store(spark, output)
 
     def ranges_after(load_id, row):
