@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 class StudyError(ValueError):
     """The input or the settings cannot give a trustworthy study."""
@@ -17,4 +19,5 @@ class MissingColumnsError(StudyError):
     def __init__(self, missing: Sequence[str], available: Sequence[str]):
         self.missing = list(missing)
         self.available = list(available)
-        super().__init__(f"missing columns: {', '.join(missing)}; available: {', '.join(available)}")
+        visible = ", ".join(available).replace(BYTE_ORDER_MARK, "<byte-order mark>")
+        super().__init__(f"missing columns: {', '.join(missing)}; available: {visible}")

@@ -64,17 +64,18 @@ def read_csv(spark: SparkSession, path: str, header: list[str] | None = None) ->
     return reader.csv(path, schema, header=True, enforceSchema=names != header).toDF(*header)
 
 
-def read_log(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str, file_format: str | None = None, keep_mark: bool = True) -> DataFrame:
     """A measurement log from CSV or any table format of Spark, with its rows in a defined order.
 
     Without `file_format`, a path that ends in `.parquet` is Parquet and any other is CSV. CSV is
     parsed here, once, strictly and by many tasks, and raises `StudyError` if it is malformed. Its
     empty cells are null, and its rows are ordered by their record number, whatever columns they have.
+    A leading byte-order mark belongs to the first header, as in an exported file, unless `keep_mark` is off.
     """
     file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if file_format != "csv":
         return with_row_order(spark.read.format(file_format).load(path))
-    header, records = read_records(spark, path)
+    header, records = read_records(spark, path, keep_mark)
     cells = [f"nullif(cells[{number}], '')" for number in range(len(header))]
     return records.selectExpr(*cells, "position").toDF(*header, FILE_POSITION)
 
