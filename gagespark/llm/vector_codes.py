@@ -87,6 +87,21 @@ def compress_vectors(vectors: DataFrame, quantiser: Quantiser = Quantiser()) ->
     return Compression(codes, codebooks, failures)
 
 
+def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, quantiser: Quantiser = Quantiser()) -> DataFrame:
+    """The `code` and `error` of each `vec_id` under codebooks that were fitted before, in one pass.
+
+    Codes of later loads are so comparable with the first. Ties, unusable rows, shared ids, short vectors and no
+    rows are treated as in `compress_vectors`. A vector that is longer than the codebooks has neither code nor error.
+    """
+    n_parts, n_entries, part_width = codebooks.shape
+    if n_parts != quantiser.n_parts or not n_entries:
+        raise ValueError(f"the quantiser needs {quantiser.n_parts} codebooks with at least one entry")
+    rows, fits = usable_vectors(vectors, quantiser.scale), F.size("embedding") <= n_parts * part_width
+    coded = _assign(rows.where(fits), quantiser, codebooks, np.zeros((n_parts, n_entries)), b=0)
+    too_long = rows.where(~fits).select("vec_id")
+    return coded.select("vec_id", "code", "error").unionByName(too_long, allowMissingColumns=True)
+
+
 def restore_vectors(codes: DataFrame, codebooks: np.ndarray, quantiser: Quantiser = Quantiser()) -> DataFrame:
     """Each row's `vec_id` with the `embedding` that its `code` stands for, at the middle of its grid cell.
 

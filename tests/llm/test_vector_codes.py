@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gagespark.llm.adaptive_bounds import Bounds, adapted_width
-from gagespark.llm.vector_codes import Quantiser, compress_vectors, restore_vectors
+from gagespark.llm.vector_codes import Quantiser, compress_vectors, encode_vectors, restore_vectors
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, rows_of
 
@@ -91,3 +91,25 @@ def test_no_vectors_give_no_codes_and_an_empty_one_the_first(spark, rows, expect
 def test_a_codebook_beyond_one_byte_is_refused():
     with pytest.raises(ValueError, match="256"):
         Quantiser(n_entries=257)
+
+
+def test_a_later_load_is_encoded_by_the_nearest_entries_of_the_first(spark):
+    draw, quantiser = np.random.default_rng(0), Quantiser(scale=4, n_parts=2, n_entries=5, n_rounds=1)
+    points = draw.integers(-3, 4, (90, 4))
+    vectors = spark.createDataFrame(list(enumerate((points / 4).tolist())), SCHEMA)
+    first = compress_vectors(vectors.where("vec_id < 30"), quantiser)
+    encoded = sorted(map(tuple, encode_vectors(vectors, first.codebooks, quantiser).collect()))
+    squares = ((points.reshape(90, 2, 1, 2) - first.codebooks.astype(int)) ** 2).sum(axis=3)
+    assert encoded == [(n, bytes(own.argmin(axis=1).tolist()), own.min(axis=1).sum()) for n, own in enumerate(squares)]
+    assert encoded[:30] == sorted(map(tuple, first.codes.collect()))
+
+
+def test_odd_vectors_of_a_later_load(spark):
+    quantiser, codebooks = Quantiser(scale=1, n_parts=2), np.array([[[0], [2]], [[5], [0]]], object)
+    rows = [(1, [1.0]), (1, [1.0]), (2, []), (3, [2.0, 5.0, 0.0]), (4, None), (5, [math.nan]), (None, [1.0])]
+    vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'clash' AS code")
+    encoded = sorted(map(tuple, encode_vectors(vectors, codebooks, quantiser).collect()))
+    assert encoded == [(1, b"\0\1", 1), (2, b"\0\1", 0), (3, None, None)]
+    assert encode_vectors(vectors.limit(0), codebooks, quantiser).isEmpty()
+    with pytest.raises(ValueError, match="at least one entry"):
+        encode_vectors(vectors, codebooks[:, :0], quantiser)
