@@ -272,14 +272,12 @@ def _write_bundle(study: Study, output: str, needs_charts: bool) -> _Bundle:
 
 def _write_manifest(bundle: _Bundle, output: str, settings: StudySettings) -> DataFrame:
     """Mark the bundle as finished. This is the last write of a run."""
-    folder = F.lit(bundle.name).alias("folder")
-    counts = [
-        table.select(folder, F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, table in bundle.tables.items()
-    ]
+    names = (table.select(F.lit(name).alias("name")) for name, table in bundle.tables.items())
+    counts = [F.count_if(F.col("name") == name).alias(name) for name in bundle.tables]
+    counted = reduce(DataFrame.union, names).select(F.lit(bundle.name).alias("folder"), *counts)
     provenance = {name: F.lit(value) for name, value in {"version": __version__, **asdict(settings)}.items()}
     provenance["chart_error"] = F.lit(bundle.chart_error).cast("string")
-    manifest = reduce(DataFrame.union, counts).withColumns(provenance)
+    manifest = counted.unpivot("folder", None, "table_name", "n_rows").withColumns(provenance)
     return write_table(manifest, f"{output}/{bundle.name}/manifest").drop(*provenance)
 
 
