@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gagespark.distributed.staging import staged
+from gagespark.distributed.staging import packed
 from gagespark.errors import StudyError
 from gagespark.jobs import study as job
 from gagespark.operators import checks, selection, validation
@@ -107,7 +107,7 @@ def classify_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or new_folder(spark, "classify_rows")
     columns = ["row_ord", "serial", "parameter_name", *NUMBERS, "status"]
     classified = validation.classify_rows(read_retained(spark, data_dir))
-    classified = staged(classified.select(*columns, validation.rejected_cells()))
+    classified = packed(classified.select(*columns, validation.rejected_cells()), "classified")
     job.write_rejects(classified, output)
     return classified.select(*columns)
 

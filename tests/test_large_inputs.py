@@ -44,3 +44,7 @@ def test_a_unit_of_many_studies_is_only_repeated_after_the_last_shuffle(spark, o
     files = Path(output).glob("extract/*/*.csv.gz")
     assert sum(len(gzip.decompress(file.read_bytes()).splitlines()) - 1 for file in files) == 1000
     assert study.Study(database.read_extract(spark, output, 7)).summary.first()["count"] == 20
+
+
+def test_classified_rows_are_kept_packed(spark, odd_dir):
+    assert "FileScan parquet" in checked_plan(spark, "classify_rows", odd_dir)
