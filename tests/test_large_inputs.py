@@ -48,3 +48,8 @@ def test_a_unit_of_many_studies_is_only_repeated_after_the_last_shuffle(spark, o
 
 def test_classified_rows_are_kept_packed(spark, odd_dir):
     assert "FileScan parquet" in checked_plan(spark, "classify_rows", odd_dir)
+
+
+def test_a_large_study_keeps_its_tables_compressed(spark, odd_dir, output):
+    checked_plan(spark, "run_study", odd_dir, output)
+    assert {file.suffixes[-2] for file in Path(output).glob("grr_summary_*/*/part-*")} == {".zstd"}
