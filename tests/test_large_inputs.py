@@ -53,3 +53,9 @@ def test_classified_rows_are_kept_packed(spark, odd_dir):
 def test_a_large_study_keeps_its_tables_compressed(spark, odd_dir, output):
     checked_plan(spark, "run_study", odd_dir, output)
     assert {file.suffixes[-2] for file in Path(output).glob("grr_summary_*/*/part-*")} == {".zstd"}
+
+
+def test_published_points_are_placed_in_counted_tasks(spark, odd_dir):
+    checked_plan(spark, "publish_study", odd_dir)
+    plan = checked_plan(spark, "scatter_points", odd_dir)
+    assert len(re.findall(r"hashpartitioning\(parameter_name, serial, \d+\), REPARTITION_BY_NUM", plan)) == 2
