@@ -80,3 +80,17 @@ def test_a_failing_chart_costs_only_itself_and_the_greatest_name_gets_a_stem(spa
     images = archives.list_members(written, output).where(F.isnull("header")).select("member", "n_rows").collect()
     assert images == [("scatter_plots/a_b_Voltage_png", 2)]
     assert caplog.text.count("failed and is left out") == 1 and "'bad'" in caplog.text
+
+
+def test_python_holds_one_archive_at_a_time(spark, output, monkeypatch):
+    pack = archives._zipped
+
+    def pack_one(members):
+        assert len(members["file_id"].unique()) == 1
+        return pack(members)
+
+    monkeypatch.setattr(archives, "_zipped", pack_one)
+    written = archives.archive_studies(table(spark, "export_files", [{"content": WORKED_EXAMPLE}] * 6), output)
+    members = archives.read_members(written.where(F.col("path").endswith(".zip")), output).collect()
+    assert len(members) == 6 * 6
+    assert [row.content.decode() for row in members if row.member == archives.RAW] == [WORKED_EXAMPLE] * 6
