@@ -59,3 +59,9 @@ def test_published_points_are_placed_in_counted_tasks(spark, odd_dir):
     checked_plan(spark, "publish_study", odd_dir)
     plan = checked_plan(spark, "scatter_points", odd_dir)
     assert len(re.findall(r"hashpartitioning\(parameter_name, serial, \d+\), REPARTITION_BY_NUM", plan)) == 2
+
+
+def test_the_records_of_an_analysed_file_are_kept_packed(spark, odd_dir, output):
+    checked_plan(spark, "distribution_analysis", odd_dir, output)
+    files = study.read_log(spark, f"{output}/filtered").inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
