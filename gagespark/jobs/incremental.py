@@ -9,7 +9,8 @@ bucket. All loads of a store must keep the same number of runs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.sieve import sieve
+from gagespark.distributed.sizing import in_tasks, is_large, tasks_for
 from gagespark.distributed.staging import run_together, staged
 from gagespark.functions.numbers import percent_of_tolerance
 from gagespark.operators.columns import bind_log
@@ -47,6 +48,7 @@ UNIT_RANGES = KeyedTable(
     "newest struct<test_time: string, row_ord: bigint, lower_limit: double, upper_limit: double>",
     key=("serial",),
     bucket_by="serial",
+    many_rows=True,
 )
 
 BUCKET_SUMS = KeyedTable(
@@ -99,15 +101,17 @@ def update_study(batch: Batch, passing: DataFrame, settings: StudySettings = Stu
         lambda: batch.upsert(RUN_BATCHES, brought),
     )
     readings = _stored_with(batch, batch.after(RUN_BATCHES, latest.select(*run), buckets))
+    n_tasks = tasks_for(batch.store.spark, readings.count()) if is_large(readings) else 1
+    current = sieve(readings.where(is_valid), latest.select(*run))
     ranges = unit_ranges(
-        join_lookup(readings.where(is_valid), latest.select(*run), run, "left_semi"),
+        in_tasks(current, n_tasks, "serial"),
         BY_PARAMETER,
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.max("loaded_at").alias("last_loaded_at"),
         newest_limits(),
     )
-    batch.upsert(UNIT_RANGES, ranges, touched=latest.where(F.col("run_rank") == 1))
+    batch.upsert(UNIT_RANGES, ranges, touched=latest.where(F.col("run_rank") == 1), gather=n_tasks == 1)
     _refresh_summary(batch, buckets, settings.d2)
 
 

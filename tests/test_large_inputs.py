@@ -65,3 +65,7 @@ def test_the_records_of_an_analysed_file_are_kept_packed(spark, odd_dir, output)
     checked_plan(spark, "distribution_analysis", odd_dir, output)
     files = study.read_log(spark, f"{output}/filtered").inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_stored_ranges_are_read_without_a_shuffle(spark, odd_dir):
+    assert "hashpartitioning" not in checked_plan(spark, "incremental_unit_ranges", odd_dir)
