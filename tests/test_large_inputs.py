@@ -69,3 +69,10 @@ def test_the_records_of_an_analysed_file_are_kept_packed(spark, odd_dir, output)
 
 def test_stored_ranges_are_read_without_a_shuffle(spark, odd_dir):
     assert "hashpartitioning" not in checked_plan(spark, "incremental_unit_ranges", odd_dir)
+
+
+def test_a_longer_axis_has_more_chunks_and_not_larger_ones(spark, odd_dir):
+    checked_plan(spark, "serial_axis", odd_dir)
+    chunks = spark.read.parquet(*QUERIES["serial_axis"](spark, odd_dir).inputFiles()).groupBy("_chunk").count()
+    sizes = [size for _, size in chunks.collect()]
+    assert len(sizes) > 1 and max(sizes) <= 200
