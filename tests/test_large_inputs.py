@@ -76,3 +76,10 @@ def test_a_longer_axis_has_more_chunks_and_not_larger_ones(spark, odd_dir):
     chunks = spark.read.parquet(*QUERIES["serial_axis"](spark, odd_dir).inputFiles()).groupBy("_chunk").count()
     sizes = [size for _, size in chunks.collect()]
     assert len(sizes) > 1 and max(sizes) <= 200
+
+
+def test_retained_rows_are_not_shuffled_although_their_runs_are_too_many_to_broadcast(spark, odd_dir, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    configure("spark.gagespark.broadcastBytes", "1500")
+    plan = checked_plan(spark, "retained_rows", odd_dir)
+    assert "_word" in plan and "hashpartitioning" not in plan
