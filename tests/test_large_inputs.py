@@ -83,3 +83,8 @@ def test_retained_rows_are_not_shuffled_although_their_runs_are_too_many_to_broa
     configure("spark.gagespark.broadcastBytes", "1500")
     plan = checked_plan(spark, "retained_rows", odd_dir)
     assert "_word" in plan and "hashpartitioning" not in plan
+
+
+def test_a_large_filtered_file_is_gzipped(spark, odd_dir, output):
+    checked_plan(spark, "write_filtered", odd_dir, output)
+    assert {file.suffix for file in Path(output).glob("filtered/part-*")} == {".gz"}
