@@ -88,3 +88,11 @@ def test_retained_rows_are_not_shuffled_although_their_runs_are_too_many_to_broa
 def test_a_large_filtered_file_is_gzipped(spark, odd_dir, output):
     checked_plan(spark, "write_filtered", odd_dir, output)
     assert {file.suffix for file in Path(output).glob("filtered/part-*")} == {".gz"}
+
+
+def test_a_scatter_sample_is_the_same_from_packed_rows_of_a_large_log(spark, odd_dir):
+    with session_settings(spark, {"spark.gagespark.largeInputBytes": "1000000000"}):
+        expected = QUERIES["scatter_sample"](spark, odd_dir).collect()
+    sample = QUERIES["scatter_sample"](spark, odd_dir)
+    assert "FileScan parquet" in physical_plan(sample)
+    assert_same_rows(sample, expected)
