@@ -96,3 +96,7 @@ def test_a_scatter_sample_is_the_same_from_packed_rows_of_a_large_log(spark, odd
     sample = QUERIES["scatter_sample"](spark, odd_dir)
     assert "FileScan parquet" in physical_plan(sample)
     assert_same_rows(sample, expected)
+
+
+def test_a_histogram_reads_only_names_and_values(spark, odd_dir):
+    assert "ReadSchema: struct<parameter_name:string,value:double>" in checked_plan(spark, "histogram", odd_dir)
