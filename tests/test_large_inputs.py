@@ -100,3 +100,7 @@ def test_a_scatter_sample_is_the_same_from_packed_rows_of_a_large_log(spark, odd
 
 def test_a_histogram_reads_only_names_and_values(spark, odd_dir):
     assert "ReadSchema: struct<parameter_name:string,value:double>" in checked_plan(spark, "histogram", odd_dir)
+
+
+def test_limit_windows_come_from_packed_rows(spark, odd_dir):
+    assert "ExistingRDD" not in checked_plan(spark, "limit_windows", odd_dir)
