@@ -104,3 +104,7 @@ def test_a_histogram_reads_only_names_and_values(spark, odd_dir):
 
 def test_limit_windows_come_from_packed_rows(spark, odd_dir):
     assert "ExistingRDD" not in checked_plan(spark, "limit_windows", odd_dir)
+
+
+def test_parameter_specs_come_from_packed_rows(spark, odd_dir):
+    assert "ExistingRDD" not in checked_plan(spark, "parameter_specs", odd_dir)
