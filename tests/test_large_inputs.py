@@ -108,3 +108,7 @@ def test_limit_windows_come_from_packed_rows(spark, odd_dir):
 
 def test_parameter_specs_come_from_packed_rows(spark, odd_dir):
     assert "ExistingRDD" not in checked_plan(spark, "parameter_specs", odd_dir)
+
+
+def test_the_catalog_counts_from_names_and_values_alone(spark, odd_dir):
+    assert "ReadSchema: struct<parameter_name:string,value:double>" in checked_plan(spark, "chart_catalog", odd_dir)
