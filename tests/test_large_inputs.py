@@ -50,6 +50,11 @@ def test_classified_rows_are_kept_packed(spark, odd_dir):
     assert "FileScan parquet" in checked_plan(spark, "classify_rows", odd_dir)
 
 
+def test_temperature_cells_are_grouped_in_counted_tasks(spark, odd_dir):
+    plan = checked_plan(spark, "temperature_compensation_model", odd_dir)
+    assert re.search(r"hashpartitioning\(serial, tester_name, parameter_name, \d+\), REPARTITION_BY_NUM", plan)
+
+
 def test_a_large_study_keeps_its_tables_compressed(spark, odd_dir, output):
     checked_plan(spark, "run_study", odd_dir, output)
     assert {file.suffixes[-2] for file in Path(output).glob("grr_summary_*/*/part-*")} == {".zstd"}
