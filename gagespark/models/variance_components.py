@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import Lookup
+from gagespark.distributed.sizing import in_tasks, tasks_for
 from gagespark.distributed.staging import per_group, staged
 from gagespark.functions.numbers import has_tolerance, near_limits
 from gagespark.models.routes import unit_routes
@@ -48,7 +49,8 @@ def variance_components(readings: DataFrame) -> DataFrame:
     parameters = Lookup(rows.groupBy("parameter_name").agg(*totals), ["parameter_name"])
     # Values near 0 let the sums of products keep their digits.
     centred = parameters.join(rows.dropna()).withColumn("value", F.col("value") - F.col("centre"))
-    sums = _tester_pair_sums(unit_routes(centred, ["parameter_name"]))
+    by_unit = in_tasks(centred, tasks_for(rows.sparkSession, rows.count()), "serial", "parameter_name")
+    sums = _tester_pair_sums(unit_routes(by_unit, ["parameter_name"]))
     gauge = F.col("var_repeat") + F.zeroifnull("var_tester") + F.zeroifnull("var_interaction")
     return (
         per_group(sums, "parameter_name")

@@ -66,6 +66,17 @@ def test_published_points_are_placed_in_counted_tasks(spark, odd_dir):
     assert len(re.findall(r"hashpartitioning\(parameter_name, serial, \d+\), REPARTITION_BY_NUM", plan)) == 2
 
 
+def test_the_routes_of_units_are_found_in_counted_tasks(spark, odd_dir, monkeypatch):
+    with session_settings(spark, {"spark.gagespark.rowsPerTask": "1000000"}):
+        expected = QUERIES["tester_bias_fit"](spark, odd_dir).collect()
+    plans = []
+    monkeypatch.setattr(
+        "gagespark.models.bias.staged", lambda rows: plans.append(physical_plan(rows)) or rows.checkpoint()
+    )
+    assert_same_rows(QUERIES["tester_bias_fit"](spark, odd_dir), expected)
+    assert re.findall(r"hashpartitioning\(serial.*\), (\w+)", plans[0]) == ["REPARTITION_BY_NUM"]
+
+
 def test_the_records_of_an_analysed_file_are_kept_packed(spark, odd_dir, output):
     checked_plan(spark, "distribution_analysis", odd_dir, output)
     files = study.read_log(spark, f"{output}/filtered").inputFiles()
