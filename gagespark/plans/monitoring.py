@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gagespark.analyses import approximate, corrections, production, testers, verdicts
 from gagespark.jobs.database import count_units_tested, recall_suspect_units
-from gagespark.operators.database import run_levels
+from gagespark.operators.database import readings_by, run_levels
 from gagespark.plans.inputs import read_database, read_readings
 from gagespark.sources.folders import new_folder
 from gagespark.sources.tables import read_table
@@ -64,7 +64,7 @@ def suspect_unit_recall(spark: SparkSession, data_dir: str, output: str | None =
 
 def process_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread and centring of the units against each parameter's tolerance."""
-    return production.process_capability(read_readings(spark, data_dir))
+    return production.process_capability(read_readings(spark, data_dir, readings_by))
 
 
 def sigma_clipped_limits(spark: SparkSession, data_dir: str) -> DataFrame:

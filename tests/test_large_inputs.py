@@ -106,6 +106,11 @@ def test_a_large_filtered_file_is_gzipped(spark, odd_dir, output):
     assert {file.suffix for file in Path(output).glob("filtered/part-*")} == {".gz"}
 
 
+def test_the_newest_readings_are_found_in_counted_tasks(spark, odd_dir):
+    plan = checked_plan(spark, "process_capability", odd_dir)
+    assert re.findall(r"hashpartitioning\(.*serial.*\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
+
+
 def test_a_scatter_sample_is_the_same_from_packed_rows_of_a_large_log(spark, odd_dir):
     with session_settings(spark, {"spark.gagespark.largeInputBytes": "1000000000"}):
         expected = QUERIES["scatter_sample"](spark, odd_dir).collect()
