@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gagespark.distributed.joins import join_lookup
+from gagespark.distributed.joins import broadcast_if_small, join_lookup
 from gagespark.distributed.ordering import with_neighbours, with_stretch_number
-from gagespark.distributed.staging import staged
+from gagespark.distributed.sizing import in_tasks, tasks_for
+from gagespark.distributed.staging import staged, staged_with_totals
 from gagespark.functions.clock import loaded_late
 from gagespark.functions.numbers import has_tolerance, ordered_limits, percent_of_tolerance, within_limits
 from gagespark.functions.text import trimmed
@@ -167,7 +168,7 @@ def incomplete_runs(
 def integrity_findings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFrame:
     """One row per check and offending `test_id` or `outcome_id`, with the `n_rows` that it counts for.
 
-    One aggregate of the outcomes finds their runs and their repeated contents. Only those are joined back.
+    Nearly all outcomes differ, so repeated ones are found by sorting them in tasks of bounded size.
     """
     runs = test_runs.groupBy(
         "test_id",
@@ -178,15 +179,16 @@ def integrity_findings(test_runs: DataFrame, test_outcomes: DataFrame) -> DataFr
     ).agg((F.count("*") - 1).alias("copied_run_rows"))
     of_runs = runs.unpivot("test_id", None, "check_name", "n_rows").where(F.col("n_rows") > 0)
 
-    content = F.struct(*[name for name in test_outcomes.columns if name not in ("outcome_id", "loaded_at")])
-    outcomes = test_outcomes.select("test_id", "outcome_id", content.alias("content"))
-    groups = outcomes.groupBy("content").agg(F.when(F.count("*") > 1, F.min("outcome_id")).alias("original"))
-    repeated = F.when(F.isnotnull("original"), F.col("content")).alias("content")
-    seen = staged(groups.select("content.test_id", repeated, "original").distinct())
+    seen, totals = staged_with_totals(test_outcomes.groupBy("test_id").count(), rows=F.sum("count"))
+    n_tasks = tasks_for(seen.sparkSession, totals["rows"] or 0)
+    content = [name for name in test_outcomes.columns if name not in ("outcome_id", "loaded_at")]
+    original = F.min("outcome_id").over(Window.partitionBy("_digest", *content))
+    digested = test_outcomes.withColumn("_digest", F.hash(*content))
+    copies = in_tasks(digested, n_tasks, "_digest").select("test_id", "outcome_id", original.alias("original"))
 
-    run_ids, measured_ids = test_runs.select("test_id").distinct(), seen.select("test_id").distinct()
-    unknown = staged(measured_ids.join(run_ids, "test_id", "left_anti").toDF("unknown_id"))
-    copies = outcomes.join(seen.drop("test_id").dropna(), "content")
+    outcomes = test_outcomes.select("test_id", "outcome_id")
+    run_ids, measured_ids = test_runs.select("test_id").distinct(), seen.select("test_id")
+    unknown = broadcast_if_small(measured_ids.join(run_ids, "test_id", "left_anti").toDF("unknown_id"))
     offenders = {
         "runs_without_outcomes": run_ids.join(measured_ids, "test_id", "left_anti"),
         "outcomes_without_run": outcomes.join(unknown, F.col("test_id").eqNullSafe(F.col("unknown_id")), "left_semi"),

@@ -111,6 +111,15 @@ def test_the_newest_readings_are_found_in_counted_tasks(spark, odd_dir):
     assert re.findall(r"hashpartitioning\(.*serial.*\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
 
 
+def test_repeated_outcomes_are_found_in_counted_tasks(spark, odd_dir):
+    checked_plan(spark, "source_integrity_audit", odd_dir)
+    values = [0.0, -0.0, float("nan"), -float("nan"), None, None, *map(float, range(1, 500))]
+    outcomes = table(spark, "test_outcomes", [{"test_id": 0, "param_value_float": value} for value in values])
+    findings = database.integrity_findings(table(spark, "test_runs", [{}]), outcomes)
+    assert "REPARTITION_BY_NUM" in physical_plan(findings)
+    assert_same_rows(findings, [("repeated_outcomes", 0, outcome_id, 1) for outcome_id in (1, 3, 5)])
+
+
 def test_a_scatter_sample_is_the_same_from_packed_rows_of_a_large_log(spark, odd_dir):
     with session_settings(spark, {"spark.gagespark.largeInputBytes": "1000000000"}):
         expected = QUERIES["scatter_sample"](spark, odd_dir).collect()
