@@ -120,6 +120,18 @@ def test_repeated_outcomes_are_found_in_counted_tasks(spark, odd_dir):
     assert_same_rows(findings, [("repeated_outcomes", 0, outcome_id, 1) for outcome_id in (1, 3, 5)])
 
 
+def test_a_live_summary_shuffles_its_readings_once_and_its_ranges_not_at_all(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def writer(rows, folder):
+        plans.extend([physical_plan(rows)] if "/unit_ranges/" in folder else [])
+        return rows.write.mode("overwrite").option("path", folder)
+
+    monkeypatch.setattr("gagespark.sources.store.replacing", writer)
+    checked_plan(spark, "stream_grr_summary", odd_dir)
+    assert plans[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_a_scatter_sample_is_the_same_from_packed_rows_of_a_large_log(spark, odd_dir):
     with session_settings(spark, {"spark.gagespark.largeInputBytes": "1000000000"}):
         expected = QUERIES["scatter_sample"](spark, odd_dir).collect()
