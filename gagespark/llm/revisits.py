@@ -13,7 +13,7 @@ from gagespark.distributed.joins import join_lookup, salted_join
 from gagespark.distributed.staging import staged, stored
 from gagespark.llm.identity import one_row_per_id, repeated_ids
 from gagespark.llm.urls import canonical_url
-from gagespark.llm.warc import header_value, parse_records, read_archives
+from gagespark.llm.warc import header_value, index_archives, parse_records, read_archives
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 # Headers that a 304 may not update: they describe the stored bytes, or only one connection.
@@ -39,11 +39,18 @@ _FIELDS = ("record_type", "url", "fetched_at", "profile", "payload_digest", "tru
 
 
 def resolve_archives(spark: SparkSession, path: str) -> DataFrame:
-    """`resolve_revisits` over all the `.warc.gz` and `.warc` files at or below `path`."""
-    return resolve_revisits(parse_records(read_archives(spark, path)))
+    """`resolve_revisits` over all the `.warc.gz` and `.warc` files at or below `path`.
+
+    The files are read once for their headers and once for their payloads, unless pieces of records must be joined.
+    """
+    heads, tangled = index_archives(spark, path, *_head_columns())
+    records = read_archives(spark, path, tangled)
+    if not tangled.is_empty:
+        heads = heads.unionByName(_stored_heads(parse_records(tangled.join(records))))
+    return resolve_revisits(parse_records(records), heads)
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
+def resolve_revisits(records: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """One row for each not-modified revisit among `records`, which have the columns of `parse_records`.
 
     Returns `record_id`, `url`, `canonical_url`, `fetched_at`, `outcome`, the `response_id` and
@@ -57,13 +64,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Of responses at the same instant, the one with the greatest id counts. Records without an id are left
     out, and records that share an id are taken for copies. A payload is returned whole, even an empty one.
-    No revisits give no rows.
+    No revisits give no rows. A caller that has stored the `heads` of all records, which are their columns with
+    `canonical_url` in place of `payload`, saves a pass over them.
     """
     is_response = (F.col("record_type") == "response") & (F.col("status") == 200) & ~F.col("truncated").eqNullSafe(True)
     is_revisit = (F.col("record_type") == "revisit") & F.coalesce(
         F.col("profile").contains(NOT_MODIFIED_PROFILE), F.col("status") == 304
     )
-    heads = stored(records.select("record_id", *_FIELDS, canonical_url(F.col("url")).alias("canonical_url")), "heads")
+    heads = _stored_heads(records) if heads is None else heads
     copied = repeated_ids(heads, "record_id")
     captures = one_row_per_id(heads.where(is_response | is_revisit), *heads.columns, repeated=copied)
     captures = captures.withColumn("headers", F.coalesce("headers", F.array()))
@@ -75,7 +83,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matched = captures.where(is_revisit).join(_latest_earlier_response(events), "record_id", "left")
     judged = (
         _look_up(matched, responses, "response_id")
-        .withColumn("outcome", _outcome(F.col("response")))
+        .withColumns({"outcome": _outcome(F.col("response")), "updates": _permitted_updates(F.col("headers"))})
         .select(
             "record_id",
             "url",
@@ -84,7 +92,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "outcome",
             "response_id",
             F.col("response.fetched_at").alias("response_fetched_at"),
-            F.when(resolved, _merged_headers(F.col("response.headers"), F.col("headers"))).alias("headers"),
+            F.when(resolved, _merged_headers(F.col("response.headers"), F.col("updates"))).alias("headers"),
             F.when(resolved, F.col("response_id")).alias("payload_id"),
         )
     )
@@ -92,6 +100,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return _look_up(judged, payloads, "payload_id").drop("payload_id")
 
 
+def _head_columns() -> list[Column | str]:
+    return ["record_id", *_FIELDS, canonical_url(F.col("url")).alias("canonical_url")]
+
+
+def _stored_heads(records: DataFrame) -> DataFrame:
+    return stored(records.select(*_head_columns()), "heads")
+
+
 def _look_up(revisits: DataFrame, responses: DataFrame, key: str) -> DataFrame:
     """A left join that is balanced by the number of revisits. Their bytes would hide how large it gets."""
     return salted_join(stored(revisits, "revisits"), responses, [key], "left", split_by="record_id")
@@ -144,15 +160,18 @@ def _outcome(response: Column) -> Column:
     )
 
 
-def _merged_headers(stored_headers: Column, new_headers: Column) -> Column:
-    """The stored headers, with all lines of a name replaced where the revisit may update that name."""
-    connection = F.lower(F.coalesce(header_value(new_headers, "connection"), F.lit("")))
+def _permitted_updates(new_headers: Column) -> Column:
+    """The headers that a revisit may update."""
+    per_connection = F.split(F.lower(header_value(new_headers, "connection")), r"\s*,\s*")
 
     def is_permitted(header: Column) -> Column:
-        per_connection = F.array_contains(F.split(connection, r"\s*,\s*"), header["name"])
-        return ~(header["name"].isin(*PROTECTED_HEADERS) | per_connection)
+        name = header["name"]
+        return ~(name.isin(*PROTECTED_HEADERS) | F.array_contains(per_connection, name).eqNullSafe(True))
+
+    return F.filter(new_headers, is_permitted)
 
-    def is_replaced(header: Column) -> Column:
-        return F.array_contains(new_headers["name"], header["name"]) & is_permitted(header)
 
-    return F.concat(F.filter(stored_headers, lambda header: ~is_replaced(header)), F.filter(new_headers, is_permitted))
+def _merged_headers(stored_headers: Column, updates: Column) -> Column:
+    """The stored headers, with all lines of a name replaced by the updates of that name."""
+    kept = F.filter(stored_headers, lambda header: ~F.array_contains(updates["name"], header["name"]))
+    return F.concat(kept, updates)

@@ -33,7 +33,8 @@ def canonical_url(url: Column) -> Column:
     path = F.regexp_replace(url_path(url), "^$", "/")
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "^(?=.)", "?")
-    return F.when(origin.rlike(".://."), F.concat(origin, path, query))
+    complete_origin = F.regexp_substr(origin, F.lit("^[^:]+://.(?s:.*)"))
+    return F.concat(complete_origin, path, F.when(url.contains("?"), query).otherwise(""))
 
 
 def _part(url: Column, group: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gagespark.distributed.joins import Lookup
-from gagespark.distributed.staging import over_all_cores, staged
+from gagespark.distributed.staging import over_all_cores, staged, stored
 from gagespark.llm.arrays import Batches
 from gagespark.sources.folders import list_names, move
 
@@ -20,12 +20,12 @@ MAX_RECORD_BYTES = 2_000_000_000
 _BLANK_LINE = "\r\n\r\n"
 # What precedes every record but the first. A payload may hold the same bytes.
 _RECORD_MARK = b"\nWARC/1."
-_DECLARED_LENGTH = r"(?i)\r\ncontent-length:[ \t]*([0-9]+)[ \t]*(?:\r\n|\z)"
+_DECLARED_LENGTH = r"\r\n(?i)content-length:[ \t]*([0-9]+)[ \t]*(?:\r\n|\z)"
 # A gzip member of fewer bytes than this ends with a zero byte, the highest of its size.
 _MEMBER_BYTES = 2**24 - 1
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, tangled: Lookup | None = None) -> DataFrame:
     """The `file` and the binary `record` of every record in the `.warc.gz` and `.warc` files at or below `path`.
 
     Spark's text reader streams each file, on any file system, in pieces that end where a record seems to start.
@@ -35,30 +35,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A record that declares no length ends where the next seems to start, and one that declares more than
     `MAX_RECORD_BYTES` fails the job. The last record of a plain file may be cut short, but a damaged compressed
     file fails the job too. An empty file gives no rows.
-    """
-    options = {"lineSep": _RECORD_MARK.decode(), "pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
-    piece, record = F.col("piece"), F.col("record")
-    follows_mark = F.substring(piece, 2, 2) == F.lit(b"\r\n")
-    declared = F.regexp_extract(_as_text(_head(record)), _DECLARED_LENGTH, 1).try_cast("double")
-    pieces = spark.read.text(path, **options).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").cast("binary").alias("piece"),
-    )
 
-    def as_records(rows: DataFrame) -> DataFrame:
-        """Each piece as the start of a `record` of `size` bytes."""
-        restored = F.when(follows_mark, F.concat(F.lit(_RECORD_MARK.lstrip()), piece)).otherwise(piece)
-        size = F.least(F.coalesce(_body_start(record) - 1 + declared, F.length(record)), F.lit(MAX_RECORD_BYTES + 1))
-        return rows.withColumn("record", restored).withColumn("size", size.cast("int"))
-
-    tangled = Lookup(as_records(pieces).where(F.col("size") > F.length(record)).select("file").distinct(), ["file"])
+    A caller that has the `tangled` files from `index_archives` saves a pass over all files.
+    """
+    pieces = _read_pieces(spark, path)
+    tangled = tangled or _tangled_files(_measured(pieces))
     if not tangled.is_empty:
         numbered = staged(pieces.withColumn("position", F.monotonically_increasing_id()).transform(tangled.join))
-        joined = _join_pieces(numbered, as_records(numbered).withColumn("missing", F.col("size") - F.length(record)))
+        joined = _join_pieces(numbered, _measured(numbered))
         pieces = tangled.join(pieces, "left_anti").select("file", "piece").union(joined)
-    # A generator keeps later filters from sinking below it, where each would cut the record out several times more.
-    return as_records(pieces).select("file", F.explode(F.array(F.substr(record, F.lit(1), "size"))).alias("record"))
+    return _as_records(pieces).select("file", "record")
+
+
+def index_archives(spark: SparkSession, path: str, *columns: Column | str) -> tuple[DataFrame, Lookup]:
+    """Store `columns` of the parsed records at or below `path`, and find the tangled files in the same pass.
+
+    A file is tangled if some of its pieces must be joined, as `read_archives` does. The index leaves these files out.
+    """
+    parsed = parse_records(_as_records(_read_pieces(spark, path)), "file", "missing")
+    index = stored(parsed.select("file", "missing", *columns), "archive_index")
+    tangled = _tangled_files(index)
+    return (index if tangled.is_empty else tangled.join(index, "left_anti")).drop("file", "missing"), tangled
 
 
 def write_archives(records: DataFrame, path: str, level: int = 6) -> None:
@@ -84,35 +81,41 @@ def write_archives(records: DataFrame, path: str, level: int = 6) -> None:
             move(records.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """The fields of each uncompressed binary `record`.
+def parse_records(records: DataFrame, *kept: str) -> DataFrame:
+    """The fields of each uncompressed binary `record`, after any columns that are to be `kept`.
 
     Returns `record_id`, `record_type`, `url`, `fetched_at`, `profile`, `payload_digest`, `truncated`,
     and the HTTP `status`, `headers` (names in lower case, in order) and `payload`. Whatever a record
     lacks or garbles is null, and all of it for a null record. A record is truncated if it says so, is
     the first segment of several, or is shorter than it declares.
     """
-    record, block = F.col("record"), F.col("block")
-    declared = _field("content-length").try_cast("int")
+    record, head, declared, block, http_head = map(F.col, ["record", "head", "declared", "block", "http_head"])
     is_http = F.substring(block, 1, 5) == F.lit(b"HTTP/")
+    # What several fields need is a column of its own, so that it is computed once per record.
     return (
-        records.select(record.cast("binary"))
-        .withColumn("fields", _unfolded(_head(record)))
-        .withColumn("block", F.substr(record, _body_start(record), F.coalesce(declared, F.length(record))))
+        records.select(*kept, record.cast("binary"))
+        .withColumn("head", _head(record))
+        .withColumn("folded", _as_text(head))
+        .withColumn("fields", _unfolded(F.col("folded")))
+        .withColumns({"lowered": F.lower("fields"), "declared": _field("content-length").try_cast("int")})
+        .withColumn("block", F.substr(record, _body_start(head), F.coalesce(declared, F.length(record))))
+        .withColumn("http_head", F.when(is_http, _head(block)))
+        .withColumn("http_lines", _as_text(http_head))
         .select(
+            *kept,
             F.btrim(_field("warc-record-id"), F.lit("<>")).alias("record_id"),
             F.lower(_field("warc-type")).alias("record_type"),
             F.btrim(_field("warc-target-uri"), F.lit("<>")).alias("url"),
             _field("warc-date").try_cast("timestamp").alias("fetched_at"),
-            _field("warc-profile").alias("profile"),
-            _field("warc-payload-digest").alias("payload_digest"),
+            _optional_field("warc-profile").alias("profile"),
+            _optional_field("warc-payload-digest").alias("payload_digest"),
             (
-                F.coalesce(_field("warc-truncated"), _field("warc-segment-number")).isNotNull()
+                F.coalesce(_optional_field("warc-truncated"), _optional_field("warc-segment-number")).isNotNull()
                 | (F.length(block) < declared)
             ).alias("truncated"),
-            F.regexp_extract(_as_text(_head(block)), r"^HTTP/\S+ +([0-9]{3})\b", 1).try_cast("int").alias("status"),
-            F.when(is_http, _header_fields(_head(block))).alias("headers"),
-            F.when(is_http, F.substr(block, _body_start(block))).otherwise(block).alias("payload"),
+            F.regexp_extract("http_lines", r"^HTTP/\S+ +([0-9]{3})\b", 1).try_cast("int").alias("status"),
+            _header_fields(F.col("http_lines")).alias("headers"),
+            F.when(is_http, F.substr(block, _body_start(http_head))).otherwise(block).alias("payload"),
         )
     )
 
@@ -122,6 +125,39 @@ def header_value(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda header: header["name"] == name), 0)["value"]
 
 
+def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    options = {"lineSep": _RECORD_MARK.decode(), "pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    return spark.read.text(path, **options).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").cast("binary").alias("piece"),
+    )
+
+
+def _measured(pieces: DataFrame) -> DataFrame:
+    """Each piece as the start of a `record` of `size` bytes, of which some may be `missing`."""
+    piece, record, head = map(F.col, ["piece", "record", "head"])
+    follows_mark = F.substring(piece, 2, 2) == F.lit(b"\r\n")
+    declared = F.regexp_extract(_as_text(head), _DECLARED_LENGTH, 1).try_cast("double")
+    size = F.least(F.coalesce(_body_start(head) - 1 + declared, F.length(record)), F.lit(MAX_RECORD_BYTES + 1))
+    return (
+        pieces.withColumn("record", F.when(follows_mark, F.concat(F.lit(_RECORD_MARK[1:]), piece)).otherwise(piece))
+        .withColumn("head", _head(record))
+        .withColumn("size", size.cast("int"))
+        .withColumn("missing", F.greatest(F.col("size") - F.length(record), F.lit(0)))
+    )
+
+
+def _tangled_files(measured: DataFrame) -> Lookup:
+    return Lookup(measured.where(F.col("missing") > 0).select("file").distinct(), ["file"])
+
+
+def _as_records(pieces: DataFrame) -> DataFrame:
+    # A generator keeps later filters from sinking below it, where each would cut the record out several times more.
+    record = F.explode(F.array(F.substr("record", F.lit(1), "size")))
+    return _measured(pieces).select("file", "missing", record.alias("record"))
+
+
 def _join_pieces(pieces: DataFrame, measured: DataFrame) -> DataFrame:
     """One `piece` per record. A file's lengths pass through one task, but only pieces that must be joined are moved."""
 
@@ -159,24 +195,30 @@ def _field(name: str) -> Column:
     return F.btrim(F.substr(line, F.lit(len(f"\r\n{name}:") + 1)), F.lit(" \t"))
 
 
+def _optional_field(name: str) -> Column:
+    """The same for a field that most records lack, which a plain search tells much sooner than a pattern."""
+    return F.when(F.col("lowered").contains(f"\n{name}:"), _field(name))
+
+
 def _head(message: Column) -> Column:
     """The bytes before the first blank line. The casts only relabel bytes, so the body need not be text."""
     return F.substring_index(message.cast("string"), _BLANK_LINE, 1).cast("binary")
 
 
-def _body_start(message: Column) -> Column:
-    return F.length(_head(message)) + len(_BLANK_LINE) + 1
+def _body_start(head: Column) -> Column:
+    return F.length(head) + len(_BLANK_LINE) + 1
 
 
 def _as_text(head: Column) -> Column:
     return F.make_valid_utf8(head.cast("string"))
 
 
-def _unfolded(head: Column) -> Column:
-    return F.regexp_replace(_as_text(head), r"\r\n[ \t]+", " ")
+def _unfolded(lines: Column) -> Column:
+    is_folded = lines.contains("\n ") | lines.contains("\n\t")
+    return F.when(is_folded, F.regexp_replace(lines, r"\r\n[ \t]+", " ")).otherwise(lines)
 
 
-def _header_fields(head: Column) -> Column:
+def _header_fields(lines: Column) -> Column:
     """The `name: value` lines of a head, with folded lines joined."""
 
     def as_field(line: Column) -> Column:
@@ -184,4 +226,4 @@ def _header_fields(head: Column) -> Column:
         value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t"))
         return F.struct(F.lower(name).alias("name"), value.alias("value"))
 
-    return F.transform(F.regexp_extract_all(_unfolded(head), F.lit(r"\r\n([^:\s]+:[^\r\n]*)")), as_field)
+    return F.transform(F.regexp_extract_all(_unfolded(lines), F.lit(r"\r\n([^:\s]+:[^\r\n]*)")), as_field)

@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from gagespark.llm.revisits import resolve_archives, resolve_revisits
 from gagespark.llm.urls import canonical_url
@@ -202,3 +204,22 @@ def test_written_archives_compress_each_record_alone_and_resolve(spark, tmp_path
 
 def test_a_folder_without_archives_has_no_records(spark, tmp_path):
     assert read_archives(spark, str(tmp_path)).isEmpty()
+
+
+def test_archives_are_read_once_for_headers_and_once_for_payloads(spark, tmp_path, monkeypatch):
+    records = [response("full", "http://a.org/", 1), revisit("again", "http://a.org/", 2)]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    n_read, read_text = spark.sparkContext.accumulator(0), DataFrameReader.text
+    counted = F.udf(lambda _: n_read.add(1) or True, "boolean").asNondeterministic()(F.octet_length("value"))
+    monkeypatch.setattr(DataFrameReader, "text", lambda *args, **options: read_text(*args, **options).where(counted))
+    assert by_id(resolve_archives(spark, str(tmp_path)), "payload") == {"again": b"page"}
+    assert n_read.value == 2 * len(records)
+
+
+def test_records_within_a_payload_are_not_taken_for_captures(spark, tmp_path):
+    url, other = "http://a.org/", "http://b.org/"
+    nested = response("inner", url, 2, payload=b"inner") + revisit("inner again", url, 4)
+    (tmp_path / "plain.warc").write_bytes(response("a", url, 1) + revisit("b again", other, 3))
+    (tmp_path / "nested.warc").write_bytes(response("b", other, 1, payload=nested) + revisit("a again", url, 3))
+    resolved = by_id(resolve_archives(spark, str(tmp_path)), "response_id", "payload")
+    assert resolved == {"a again": ("a", b"page"), "b again": ("b", nested)}
