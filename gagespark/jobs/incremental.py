@@ -93,19 +93,20 @@ def update_study(batch: Batch, passing: DataFrame, settings: StudySettings = Stu
     """Fold new passing rows into `UNIT_RANGES` and refresh the forced `SUMMARY` from the ranges."""
     run, is_valid = ["serial", "test_id"], F.col("status") == OK
     arrived = batch.write(PASSING_ROWS, classify_rows(passing))
-    brought = arrived.where(is_valid).select(*run, F.lit(batch.number).alias("batch_no")).distinct()
+    starts = staged(arrived.groupBy(*run, "test_time").agg(F.bool_or(is_valid).alias("has_valid")))
+    brought = starts.where("has_valid").select(*run, F.lit(batch.number).alias("batch_no")).distinct()
     latest, buckets, _ = run_together(
         batch.store.spark,
-        lambda: update_latest_runs(batch, arrived, settings.max_runs),
-        lambda: batch.store.buckets_of(arrived, "serial"),
+        lambda: update_latest_runs(batch, starts, settings.max_runs),
+        lambda: batch.store.buckets_of(starts, "serial"),
         lambda: batch.upsert(RUN_BATCHES, brought),
     )
     readings = _stored_with(batch, batch.after(RUN_BATCHES, latest.select(*run), buckets))
     n_tasks = tasks_for(batch.store.spark, readings.count()) if is_large(readings) else 1
     current = sieve(readings.where(is_valid), latest.select(*run))
     ranges = unit_ranges(
-        in_tasks(current, n_tasks, "serial"),
-        BY_PARAMETER,
+        _with_sort_hash(in_tasks(current, n_tasks, "serial"), "serial"),
+        ["sort_hash", *BY_PARAMETER],
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.max("loaded_at").alias("last_loaded_at"),
@@ -115,6 +116,15 @@ def update_study(batch: Batch, passing: DataFrame, settings: StudySettings = Stu
     _refresh_summary(batch, buckets, settings.d2)
 
 
+def _with_sort_hash(rows: DataFrame, key: str) -> DataFrame:
+    """Add `sort_hash`, to lead the keys of a grouping by `key` and others. It changes no group.
+
+    The least or greatest struct of a group is found by sorting. Serials and names often begin alike, so the
+    sort would fetch both rows for most comparisons, whereas it has a leading number at hand.
+    """
+    return rows.withColumn("sort_hash", F.xxhash64(key))
+
+
 def _stored_with(batch: Batch, run_batches: DataFrame) -> DataFrame:
     """The passing rows of all folders that hold one of these runs."""
     places = run_batches.select("batch_no", batch.store.bucket_of("serial")).distinct().orderBy("batch_no")
@@ -127,8 +137,8 @@ def _stored_with(batch: Batch, run_batches: DataFrame) -> DataFrame:
 def _refresh_summary(batch: Batch, buckets: list[int], d2: float) -> None:
     """Add up the ranges of the touched buckets afresh, and the summary from the sums of all buckets."""
     sums = (
-        batch.after(UNIT_RANGES, buckets=buckets)
-        .groupBy(batch.store.bucket_of("serial"), "parameter_name")
+        _with_sort_hash(batch.after(UNIT_RANGES, buckets=buckets), "parameter_name")
+        .groupBy("sort_hash", batch.store.bucket_of("serial"), "parameter_name")
         .agg(
             F.sum("n").alias("n"),
             F.count("*").alias("n_units"),

@@ -132,6 +132,20 @@ def test_a_live_summary_shuffles_its_readings_once_and_its_ranges_not_at_all(spa
     assert plans[-1].count("Exchange hashpartitioning") == 1
 
 
+def test_a_live_summary_sorts_by_hashes_and_lists_runs_without_reading_rows_again(spark, odd_dir, monkeypatch):
+    plans = {}
+
+    def writer(rows, folder):
+        plans[Path(folder).parent.name] = physical_plan(rows)
+        return rows.write.mode("overwrite").option("path", folder)
+
+    monkeypatch.setattr("gagespark.sources.store.replacing", writer)
+    checked_plan(spark, "stream_grr_summary", odd_dir)
+    assert "FileScan" not in plans["run_batches"]
+    for name in ("unit_ranges", "bucket_sums"):
+        assert set(re.findall(r"Sort \[(\w+)", plans[name])) == {"sort_hash"}
+
+
 def test_a_scatter_sample_is_the_same_from_packed_rows_of_a_large_log(spark, odd_dir):
     with session_settings(spark, {"spark.gagespark.largeInputBytes": "1000000000"}):
         expected = QUERIES["scatter_sample"](spark, odd_dir).collect()
