distribution_analysis: work on the chart rows only once

Symptom: The histogram, the catalog, the overview and the task sizing each read all chart rows just to count them, and storing those rows was the costliest stage.
Evidence: On 6.06 million log rows the 3.7 million chart rows were scanned nine times. The storing stage trimmed every name twice, which made its generated method 8,710 bytes, too long for the JVM to compile.
Fix: The rows are trimmed once and counted while they are stored, and one small table of counts per chart and bin feeds the histogram, the catalog and the overview. A study shares these counts too, and prepares its charts only after its gate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3371 -> 2539 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.74 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 17275 -> 11008 s, shuffle 12.98 -> 12.96 GB, spill 0.00 -> 0.00 GB, read 35.41 -> 34.35 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2341 -> 2067 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.29 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from gagespark.distributed.joins import Lookup
 from gagespark.distributed.ordering import distinct_positions, top_rows
 from gagespark.distributed.sizing import in_tasks, is_large, tasks_for
-from gagespark.distributed.staging import packed
+from gagespark.distributed.staging import packed, staged
 from gagespark.functions.numbers import ordered_limits
 from gagespark.functions.text import file_stem
 from gagespark.settings import BIN_FRACTION, CHART_MARGIN
 
 ZONES = ("below", "in", "above")
 
+# What charts need of a row, besides their keys.
+ROW_COLUMNS = ("row_ord", "serial", "test_id", "test_time", "description", "value", "lower_limit", "upper_limit")
+
 # Points inside the window that a thinned scatter keeps of each parameter.
 SAMPLE_POINTS = 200
 
@@ -26,23 +29,29 @@ class Charts:
     Charts show more than the summary does: every row with a parameter name, whatever its comparator
     or description. A chart takes its limits and description from its first row that has them, the
     smallest serial's newest row coming first. The rows are read several times, so they are packed
-    unless the caller says that they are already `stored`.
+    unless the caller says that they are already `stored`. A caller that knows their number `n_rows` saves a count.
     """
 
     def __init__(
-        self, parsed: DataFrame, scope: Sequence[str] = (), bin_fraction: float = BIN_FRACTION, stored: bool = False
+        self,
+        parsed: DataFrame,
+        scope: Sequence[str] = (),
+        bin_fraction: float = BIN_FRACTION,
+        stored: bool = False,
+        n_rows: int | None = None,
     ):
         self.keys = [*scope, "parameter_name"]
         self.bin_fraction = bin_fraction
-        columns = ["row_ord", "serial", "test_id", "test_time", "description", "value"]
         named = parsed.where(F.col("parameter_name") != "")
-        rows = named.select(*self.keys, *columns, "lower_limit", "upper_limit")
+        rows = named.select(*self.keys, *ROW_COLUMNS)
         self.rows = rows if stored else packed(rows, "chart_rows")
+        self._n_rows = n_rows
+        self._kept_counts: DataFrame | None = None
 
     @cached_property
     def n_tasks(self) -> int:
         """The tasks that it takes to sort or group all rows."""
-        return tasks_for(self.rows.sparkSession, self.rows.count())
+        return tasks_for(self.rows.sparkSession, self.rows.count() if self._n_rows is None else self._n_rows)
 
     @cached_property
     def windows(self) -> Lookup:
@@ -62,6 +71,14 @@ class Charts:
         """Each unit's position `x_pos` on the scatter axis of each chart."""
         return serial_axis(self.rows, self.keys, self.n_tasks)
 
+    def keep_counts(self) -> None:
+        """Count the values now, so that the histogram, the catalog and the overview share one pass over them.
+
+        Without this, each makes a pass of its own for just what it needs, which suits a caller that wants only one.
+        """
+        if self._kept_counts is None:
+            self._kept_counts = staged(self._count_values())
+
     def where(self, condition: Column) -> "Charts":
         """The charts whose keys meet a condition."""
         return Charts(self.rows.where(condition), self.keys[:-1], self.bin_fraction, stored=True)
@@ -121,21 +138,23 @@ class Charts:
 
         A bin holds its lower edge, and the last one also its upper edge. Values off the chart count nowhere.
         """
-        frequencies = (
-            self.zoned_rows()
-            .where(F.isnotnull("value") & F.isnotnull("n_bins"))
-            .groupBy(*self.keys, _bin_of(F.col("value")).alias("bin"))
-            .count()
-            .groupBy(*self.keys)
-            .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("by_bin"))
-        )
+        if self._kept_counts is None:
+            bins = self.zoned_rows().where(_has_bin()).groupBy(*self.keys, _bin_of(F.col("value")).alias("bin"))
+            counts = bins.agg(F.count("*").alias("n_values"))
+        else:
+            counts = self._kept_counts.where(F.isnotnull("bin"))
+        by_bin = F.map_from_entries(F.collect_list(F.struct("bin", "n_values")))
+        frequencies = counts.groupBy(*self.keys).agg(by_bin.alias("by_bin"))
         frequency = F.zeroifnull(F.try_element_at("by_bin", "bin"))
         return frequencies.join(self.bins(), self.keys).withColumn("frequency", frequency).drop("by_bin")
 
     def catalog(self) -> DataFrame:
         """One row per chart: its title, a file-safe name, and how many values it shows."""
         name, description = F.col("parameter_name"), F.col("description")
-        counts = self.rows.groupBy(*self.keys).agg(F.count("value").alias("n_values"))
+        if self._kept_counts is None:
+            counts = self.rows.groupBy(*self.keys).agg(F.count("value").alias("n_values"))
+        else:
+            counts = self._kept_counts.groupBy(*self.keys).agg(_total("n_values").alias("n_values"))
         return counts.join(self._descriptions(), self.keys).select(
             *self.keys,
             F.format_string("Scatter Plot for %s - %s", name, description).alias("title"),
@@ -146,20 +165,23 @@ class Charts:
 
     def overview(self) -> DataFrame:
         """One row per chart: its window, its units, its values by zone and its number of bins."""
-        n_values = F.count("value")
+        by_bin = self._count_values() if self._kept_counts is None else self._kept_counts
+        n_values = _total("n_values")
         units = self.axis.groupBy(*self.keys).agg(F.count("*").alias("n_serials"))
         window = [*self.keys, "y_min", "y_max"]
-        counts = (
-            self.zoned_rows()
-            .groupBy(*window)
-            .agg(
-                n_values.alias("n_values"),
-                *_zone_counts(),
-                F.zeroifnull(F.when(n_values > 0, F.max("n_bins"))).alias("n_bins"),
-            )
+        counts = by_bin.groupBy(*window).agg(
+            n_values.alias("n_values"),
+            *[_total(f"n_{zone}").alias(f"n_{zone}") for zone in ZONES],
+            F.zeroifnull(F.when(n_values > 0, F.max("n_bins"))).alias("n_bins"),
         )
         return counts.join(units, self.keys).select(*window, "n_serials", *counts.drop(*window).columns)
 
+    def _count_values(self) -> DataFrame:
+        """Per chart and `bin`, which is null without a value or bins: the window, and the values in all and by zone."""
+        window = [F.any_value(name).alias(name) for name in ("y_min", "y_max", "n_bins")]
+        bins = self.zoned_rows().groupBy(*self.keys, F.when(_has_bin(), _bin_of(F.col("value"))).alias("bin"))
+        return bins.agg(*window, F.count("value").alias("n_values"), *_zone_counts())
+
     def _first_rows(self, rows: DataFrame, *preference: Column) -> DataFrame:
         return top_rows(rows, self.keys, [*preference, "serial", F.desc("test_time"), F.desc("row_ord")], 1)
 
@@ -198,6 +220,14 @@ def _zone_counts() -> list[Column]:
     return [F.count_if(F.col("zone") == zone).alias(f"n_{zone}") for zone in ZONES]
 
 
+def _total(count: str) -> Column:
+    return F.zeroifnull(F.sum(count))
+
+
+def _has_bin() -> Column:
+    return F.isnotnull("value") & F.isnotnull("n_bins")
+
+
 def _edge(number: Column) -> Column:
     inner_edge = number * F.col("bin_width") + F.col("y_min")
     return F.when(number < F.col("n_bins"), inner_edge).otherwise(F.col("y_max"))

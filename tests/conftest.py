@@ -2,11 +2,14 @@
 
 import os
 from contextlib import ExitStack
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from gagespark.session import build_session
+from gagespark.sources.folders import replacing
+from tests.comparing import physical_plan
 from tests.plant import odd_plant, write_tables
 from tests.sessions import LIKE_A_CLUSTER, session_settings
 
@@ -75,3 +78,26 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure):
+    """The plan of each result that is written during a test, by the name of its folder."""
+    plans = {}
+
+    def writer(rows, folder):
+        plans[Path(folder).name] = physical_plan(rows)
+        return replacing(rows, folder)
+
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    monkeypatch.setattr("gagespark.sources.logs.replacing", writer)
+    return plans
+
+
+@pytest.fixture
+def counted_tables(spark, monkeypatch):
+    """The columns of each table whose rows are counted by a job of their own during a test."""
+    counted, frame = [], type(spark.range(0))
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: counted.append(rows.columns) or count(rows))
+    return counted

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -5,13 +6,14 @@ import numpy as np
 import pytest
 
 from gagespark import MissingColumnsError, StudyError
-from gagespark.jobs.distribution import analyse_distributions, write_chart_pages
+from gagespark.distributed import staging
+from gagespark.jobs.distribution import analyse_distributions, prepare, write_chart_pages
 from gagespark.operators import drawing
 from gagespark.operators.charts import Charts
 from gagespark.operators.columns import bind_log
 from gagespark.operators.validation import parse_numbers
 from gagespark.plans.charts import chart_images, scatter_sample
-from tests.comparing import assert_same_rows, defined_frame
+from tests.comparing import assert_same_rows, defined_frame, physical_plan
 from tests.plant import csv_text, table
 
 
@@ -52,6 +54,54 @@ def test_charts_without_limits_tolerance_or_values_have_no_bins(spark):
     )
 
 
+def test_the_tables_of_an_analysis_share_one_count_of_values(spark, tmp_path, output, written_plans, counted_tables):
+    (tmp_path / "filtered.csv").write_text(csv_text([{}]))
+    analyse_distributions(spark, str(tmp_path / "filtered.csv"), output)
+    assert [name for name, plan in written_plans.items() if "value:double" in plan] == ["scatter_points"]
+    assert not counted_tables
+
+
+def test_a_filtered_file_is_parsed_by_code_that_the_jvm_compiles(spark, tmp_path, output, configure, monkeypatch):
+    plans, store = [], staging._through_parquet
+
+    def recording(rows, folder, **options):
+        plans.extend([physical_plan(rows, "codegen")] if "/chart_rows-" in folder else [])
+        return store(rows, folder, **options)
+
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(staging, "_through_parquet", recording)
+    (tmp_path / "filtered.csv").write_text(csv_text([{}]))
+    analyse_distributions(spark, str(tmp_path / "filtered.csv"), output)
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plans[0]))) <= 8000
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_null_repeated_and_off_chart_rows_count_alike_alone_and_in_shared_counts(spark, shared):
+    rows = [
+        *[{"row_ord": 0, "param_value_float": "5.2"}] * 2,
+        {"serial_num": None, "param_value_float": None, "description": None},
+        {"parameter_name": None},
+        *[{"parameter_name": "off", "param_value_float": value} for value in ("-5", "50")],
+        *[{"parameter_name": "equal", "upper_limit": "0", "param_value_float": value} for value in ("-1", "0", "1")],
+        {"parameter_name": "unlimited", "lower_limit": None},
+        {"parameter_name": "unread", "param_value_float": ""},
+    ]
+    charts = charts_of(spark, rows)
+    if shared:
+        prepare(charts)
+    overview = [
+        ("volt", -1.0, 11.0, 2, 2, 0, 2, 0, 24),
+        ("off", -1.0, 11.0, 1, 2, 1, 0, 1, 24),
+        ("equal", 0.0, 0.0, 1, 3, 1, 1, 1, 0),
+        ("unlimited", None, None, 1, 1, 0, 0, 0, 0),
+        ("unread", -1.0, 11.0, 1, 0, 0, 0, 0, 0),
+    ]
+    assert_same_rows(charts.overview(), overview)
+    assert_same_rows(charts.catalog().select("parameter_name", "n_values"), [(row[0], row[4]) for row in overview])
+    bins = [(name, number, 2 * ((name, number) == ("volt", 12))) for name in ("volt", "off") for number in range(24)]
+    assert_same_rows(charts.histogram().select("parameter_name", "bin", "frequency"), bins)
+
+
 def test_a_filtered_file_needs_only_the_columns_that_charts_use(spark, tmp_path, output):
     header = ["serial_num", "parameter_name", "description", "param_value_float", "lower_limit", "upper_limit"]
     file = tmp_path / "filtered.csv"
