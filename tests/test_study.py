@@ -69,6 +69,35 @@ def test_the_reports_account_for_every_row(spark, example):
     assert report("failed_checks").isEmpty()
 
 
+def test_only_the_reject_report_reads_the_retained_rows(spark, output, written_plans):
+    job.write_reports(job.Study(table(spark, "raw_measurements", [{}])), output)
+    assert [name for name, plan in written_plans.items() if "/retained-" in plan] == ["rejected_rows"]
+
+
+def test_reports_account_for_null_padded_and_repeated_rows(spark, output):
+    # The damaged cells are made up for this test.
+    rows = [
+        *[{"row_ord": 0, "serial_num": " A\t", "test_id": " 1", "param_value_float": " x "}] * 2,
+        {"test_id": None},
+        {"serial_num": "B", "test_id": None, "parameter_name": None},
+        {"serial_num": None, "lower_limit": "x"},
+        *[{"serial_num": "C", "test_id": run, "param_value_float": None} for run in "1234"],
+        {"serial_num": "D", "result": None},
+    ]
+    job.write_reports(job.Study(table(spark, "raw_measurements", rows)), output)
+    faulty = [*[(0, "A", "1", "volt", "invalid_value", " x ")] * 2, (3, "B", "", "", "missing_field", None)]
+    expected = {"totals": [(7, 1, 6, 2)], "serial_summary": [("A", 1, 1), ("C", 3, 3)], "faulty_cells": faulty}
+    for name, report in expected.items():
+        assert_same_rows(spark.read.parquet(f"{output}/reports/{name}"), report)
+
+
+@pytest.mark.parametrize("rows", [[], [{"result": "fail"}]])
+def test_the_totals_of_no_retained_rows_are_zero(spark, output, rows):
+    job.write_reports(job.Study(table(spark, "raw_measurements", rows)), output)
+    totals = spark.read.parquet(f"{output}/reports/totals")
+    assert totals.collect() == [(0, 0, 0, 0)] and {kind for _, kind in totals.dtypes} == {"bigint"}
+
+
 def test_the_bundle_is_named_after_the_first_tester(example):
     counts = {"raw": 16, "filtered": 13, "summary": 2, "chart_catalog": 3, "scatter_points": 11, "histogram": 73}
     assert_same_rows(example[0].manifest, [("grr_summary_BENCH-1", *count) for count in counts.items()])
