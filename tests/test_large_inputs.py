@@ -66,6 +66,16 @@ def test_published_points_are_placed_in_counted_tasks(spark, odd_dir):
     assert len(re.findall(r"hashpartitioning\(parameter_name, serial, \d+\), REPARTITION_BY_NUM", plan)) == 2
 
 
+def test_a_publication_sizes_its_tasks_without_counting_again(spark, output, written_plans, counted_tables):
+    odd = [{"parameter_name": None}, {"serial_num": None}, {"param_value_float": None}, *[{"row_ord": 0}] * 2]
+    log = table(spark, "raw_measurements", [{}] * 1000 + odd)
+    manifest = study.publish_study(study.Study(log), output)
+    counts = {"raw": 1005, "filtered": 1004, "summary": 1, "chart_catalog": 1, "scatter_points": 1002, "histogram": 24}
+    assert_same_rows(manifest.drop("folder"), counts.items())
+    assert re.search(r"serial#\d+, 6\), REPARTITION_BY_NUM", written_plans["scatter_points"])
+    assert not counted_tables
+
+
 def test_the_routes_of_units_are_found_in_counted_tasks(spark, odd_dir, monkeypatch):
     with session_settings(spark, {"spark.gagespark.rowsPerTask": "1000000"}):
         expected = QUERIES["tester_bias_fit"](spark, odd_dir).collect()
